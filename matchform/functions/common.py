@@ -1,0 +1,21 @@
+"""Small expressions that many steps share."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def flag(condition: Column) -> Column:
+    """1 where the condition holds; 0 where it fails or is unknown."""
+    return F.when(condition, 1).otherwise(0)
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Alias each expression with its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def one_row_each(rows: Iterable[Mapping[str, Column]]) -> Column:
+    """Expand an input row into one row per mapping, in a single pass. All mappings have the same keys."""
+    return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))

@@ -1,0 +1,54 @@
+"""Calendar arithmetic, including the estimate of the day on which a match was played."""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Seasons in which the log gives the day of each match instead of the start of its tournament.
+EXACT_DATE_YEARS = (2026,)
+
+_EPOCH = date(1970, 1, 1)
+_FIRST_DAY = (date.min - _EPOCH).days
+_LAST_DAY = (date.max - _EPOCH).days
+
+
+def days_into_tournament(
+    start: Column,
+    round_name: Column,
+    draw_size: Column,
+    match_num: Column,
+    exact_years: Collection[int] = EXACT_DATE_YEARS,
+) -> Column:
+    """Estimate how many days after the tournament's start a match took place.
+
+    Qualifying fills the weekend before the start. The main draw is spread evenly, by match number, over
+    14 days for 128 players, 12 days for 96 and a week otherwise. An unknown draw gives the week's last day.
+    """
+    length = F.when(draw_size == 128, 14).when(draw_size == 96, 12).otherwise(7)
+    progress = match_num.cast("double") / (draw_size.cast("double") - 1)
+    return (
+        F.when(F.year(start).isin(list(exact_years)), 0)
+        .when(round_name == "Q1", -2)
+        .when(round_name == "Q2", -1)
+        .when((round_name == "Q3") | (draw_size <= 1) | match_num.isNull(), 0)
+        .when(draw_size.isNull(), 6)
+        .otherwise(F.least(F.floor(progress * length), length - 1))
+    )
+
+
+def try_add_days(start: Column, days: Column) -> Column:
+    """Add a 64-bit number of days to a date; null if the result leaves the years 1 to 9999."""
+    day = F.unix_date(start) + days.cast("bigint")
+    return F.date_from_unix_date(F.when(day.between(_FIRST_DAY, _LAST_DAY), day).cast("int"))
+
+
+def days_between(later: Column, earlier: Column, default: int) -> Column:
+    """Whole days from ``earlier`` to ``later``, or ``default`` if either is null."""
+    return F.coalesce(F.datediff(later, earlier), F.lit(default))
+
+
+def week_start(day: Column) -> Column:
+    """The Monday on or before a day."""
+    return F.date_sub(day, F.weekday(day))

@@ -1,0 +1,47 @@
+"""Aggregates that judge forecasts."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The floor on a probability in log loss, so that one confident miss does not make the loss infinite.
+MIN_PROBABILITY = 1e-15
+
+
+def logistic(log_odds: Column) -> Column:
+    """The probability that belongs to natural log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def accuracy(label: Column, prediction: Column) -> Column:
+    """The share of right predictions."""
+    return F.avg((label == prediction).cast("int"))
+
+
+def chance_of_outcome(label: Column, probability_of_one: Column) -> Column:
+    """The probability that a forecast gave to what happened."""
+    return F.when(label == 1, probability_of_one).otherwise(1 - probability_of_one)
+
+
+def log_loss(chance: Column) -> Column:
+    """The mean negative natural logarithm of the probability given to what happened. Nulls are skipped."""
+    return F.avg(-F.log(F.when(chance < MIN_PROBABILITY, MIN_PROBABILITY).otherwise(chance)))
+
+
+def upset_scores(happened: Column, called: Column, matches: Column) -> dict[str, Column]:
+    """The counts of upsets that happened and were called, and the rates that follow; null for a zero divisor."""
+    actual, predicted, hits = F.count_if(happened), F.count_if(called), F.count_if(happened & called)
+    return {
+        "actual_upsets": actual,
+        "predicted_upsets": predicted,
+        "hits": hits,
+        "misses": actual - hits,
+        "false_alarms": predicted - hits,
+        "upset_rate": F.try_divide(actual, matches),
+        "upset_precision": F.try_divide(hits, predicted),
+        "upset_recall": F.try_divide(hits, actual),
+    }
+
+
+def scopes() -> dict[str, Column]:
+    """The sets of matches that upset calls are judged on. Nobody can foresee a retirement or a walkover."""
+    return {"all": F.lit(True), "completed": ~F.col("retirement_or_wo")}

@@ -1,0 +1,32 @@
+"""Lenient parsing: a value that is not what it should be becomes null and never fails a job."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Spark's own casts also take forms such as "NaN", "12d" and "0x1p3", which are not numbers here.
+_PLAIN_NUMBER = r"\A *+[+-]?+[0-9]++(?:\.[0-9]*+)?+ *+\z"
+_ANY_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+
+
+def finite(number: Column) -> Column:
+    """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
+    return F.when(F.abs(number) < math.inf, number)
+
+
+def parse_double(text: Column) -> Column:
+    """Read an ASCII decimal number with optional sign, fraction, exponent and surrounding spaces."""
+    return F.when(text.rlike(_ANY_NUMBER), finite(text.cast("double")))
+
+
+def parse_int(text: Column) -> Column:
+    """Read a number as :func:`parse_double` does and cut it toward zero; null beyond 32 bits."""
+    whole_part = F.substring_index(text, ".", 1).try_cast("int")
+    via_double = text.cast("double").try_cast("int")
+    return F.when(text.rlike(_PLAIN_NUMBER), whole_part).when(text.rlike(_ANY_NUMBER), via_double)
+
+
+def parse_yyyymmdd(number: Column) -> Column:
+    """The day that an integer such as 20240108 names; null unless it has eight digits and is a real day."""
+    return F.when(number.between(10_000_000, 99_999_999), F.try_to_date(number.cast("string"), "yyyyMMdd"))

@@ -1,0 +1,72 @@
+"""What a match record says: its place in the draw, its ranks and its score."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The stages of a knockout tournament in playing order. They are numbered from 1.
+ROUND_NAMES = ("Q1", "Q2", "Q3", "R128", "R64", "R32", "R16", "QF", "SF", "F")
+FIRST_MAIN_DRAW_ROUND = 4
+FINAL = 10
+CHAMPION = 11
+
+# The rank that stands for a player without one.
+UNRANKED = 2000
+
+
+def round_number(round_name: Column, names: Sequence[str] = ROUND_NAMES) -> Column:
+    """The position of a round among ``names``. Anything else, such as a group stage, counts as 1."""
+    return F.greatest(F.array_position(F.lit(list(names)), round_name).cast("int"), F.lit(1))
+
+
+def is_main_draw() -> Column:
+    """Whether the row's ``round_num`` lies past qualifying."""
+    return F.col("round_num") >= FIRST_MAIN_DRAW_ROUND
+
+
+def underdog_won() -> Column:
+    """Whether the row's winner has the larger rank number."""
+    return F.col("winner_rank") > F.col("loser_rank")
+
+
+def ranks_differ() -> Column:
+    """Whether the row's match has a favourite at all."""
+    return F.col("winner_rank") != F.col("loser_rank")
+
+
+def known_rank(rank: Column) -> Column:
+    """The rank, or null where it only stands for an unranked player."""
+    return F.when(rank != UNRANKED, rank)
+
+
+def is_team_tie(tourney_name: Column) -> Column:
+    """Whether a tournament is a Davis Cup tie, in any ASCII case. A nameless one is not."""
+    return F.coalesce(tourney_name.rlike("(?i)davis cup"), F.lit(False))
+
+
+def is_walkover(score: Column) -> Column:
+    """Whether the match was given away before it began."""
+    return F.coalesce(score.contains("W/O"), F.lit(False))
+
+
+def is_unfinished(score: Column) -> Column:
+    """Whether the match ended in a retirement or a walkover."""
+    return F.coalesce(score.contains("RET"), F.lit(False)) | is_walkover(score)
+
+
+def sets_played(score: Column) -> Column:
+    """The number of sets begun: every set has one hyphen in the score."""
+    return F.coalesce(F.octet_length(score) - F.octet_length(F.replace(score, F.lit("-"))), F.lit(0))
+
+
+def sets_dropped(score: Column, best_of: Column) -> tuple[Column, Column]:
+    """The sets lost by the winner and by the loser.
+
+    A match is best of three unless stated. A loser who retires is charged a full defeat, and nobody drops
+    a set in a walkover.
+    """
+    needed = ((F.coalesce(best_of, F.lit(3)).cast("double") + 1) / 2).cast("int")
+    walkover = is_walkover(score)
+    by_winner = F.when(walkover, 0).otherwise(F.greatest(sets_played(score) - needed, F.lit(0)))
+    return by_winner, F.when(walkover, 0).otherwise(needed)

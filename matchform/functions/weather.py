@@ -1,0 +1,41 @@
+"""Weather conditions that affect play, and the precision at which they are judged."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+class Condition(NamedTuple):
+    """A kind of weather that holds when a measure reaches a threshold."""
+
+    name: str
+    measure: str
+    threshold: float
+    flag: str
+    win_rate: str
+
+    def holds(self) -> Column:
+        """True or false, or null where the measure is unknown."""
+        return F.col(self.measure) >= self.threshold
+
+
+# Temperatures are in degrees Celsius and wind in km/h.
+EXTREME_HEAT = Condition("extreme_heat", "max_temp", 30.0, "is_extreme_heat", "extreme_heat_win_pct")
+HOT = Condition("hot", "average_temp", 25.0, "is_hot_weather", "hot_weather_win_pct")
+WINDY = Condition("windy", "wind_speed_kmh", 20.0, "is_windy_weather", "windy_weather_win_pct")
+CONDITIONS = (EXTREME_HEAT, HOT, WINDY)
+
+
+def is_outdoor() -> Column:
+    """Whether the row's match is known to be played in the open."""
+    return F.col("indoor") == "O"
+
+
+def to_one_decimal(measure: Column) -> Column:
+    """Keep one decimal, with halves going away from zero.
+
+    Going to ten decimals first removes binary noise, so that the mean of 20.2 and 20.9 gives 20.6. Most
+    readings have one decimal already and skip the decimal arithmetic.
+    """
+    return F.when(F.rint(measure * 10) / 10 == measure, measure).otherwise(F.round(F.round(measure, 10), 1))

@@ -1,0 +1 @@
+"""Batch jobs that take DataFrames and keep their results in an output folder."""

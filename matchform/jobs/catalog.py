@@ -1,0 +1,75 @@
+"""Publishing matches and weather as catalog tables, with the enriched view on top for SQL users."""
+
+import logging
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchform.operators import weather_audits
+from matchform.operators.enrichment import enrich
+from matchform.sources.csv_tables import write_csv
+from matchform.sources.filesystem import join
+
+log = logging.getLogger(__name__)
+
+CITY_MAPPING_AUDIT = "city_mapping_audit"
+MISSING_WEATHER_AUDIT = "missing_weather_audit"
+
+
+class CatalogNames(NamedTuple):
+    """The names under which SQL finds the two tables and the view."""
+
+    matches: str = "tennis_matches"
+    weather: str = "tennis_weather"
+    enriched: str = "tennis_matches_with_weather"
+
+
+DEFAULT_NAMES = CatalogNames()
+
+
+def publish_view(enriched: DataFrame, name: str = DEFAULT_NAMES.enriched) -> DataFrame:
+    """Offer the enriched matches to SQL under ``name``, replacing an older view. No rows are stored."""
+    enriched.createOrReplaceTempView(name)
+    return enriched.sparkSession.table(name)
+
+
+def preview(matches: DataFrame, count: int = 5) -> DataFrame:
+    """The first ``count`` matches by id."""
+    return matches.orderBy("match_id").limit(count)
+
+
+def sync_tables(
+    matches: DataFrame, weather: DataFrame, rules: DataFrame, output_dir: str, names: CatalogNames = DEFAULT_NAMES
+) -> DataFrame:
+    """Replace both tables, rebuild the view over them, audit it and describe what can be read back.
+
+    Every step replaces its result, so a stopped run is repaired by running again.
+    """
+    spark = matches.sparkSession
+    spark.catalog.dropTempView(names.enriched)
+    for name, rows in ((names.matches, matches), (names.weather, weather)):
+        rows.write.mode("overwrite").format("parquet").option("path", join(output_dir, name)).saveAsTable(name)
+    view = publish_view(enrich(spark.table(names.matches), rules, spark.table(names.weather)), names.enriched)
+
+    log.info("First rows of %s:\n%s", names.enriched, "\n".join(map(str, preview(view).collect())))
+    write_csv(weather_audits.city_mapping(view), join(output_dir, CITY_MAPPING_AUDIT))
+    write_csv(weather_audits.missing_weather(view), join(output_dir, MISSING_WEATHER_AUDIT))
+    return describe_catalog(spark, names)
+
+
+def describe_catalog(spark: SparkSession, names: CatalogNames = DEFAULT_NAMES) -> DataFrame:
+    """The size and date range of the two tables and of the view."""
+    dates = {"matches": "clean_tourney_date", "weather": "weather_date", "enriched": "estimated_match_date"}
+    summaries = [
+        spark.table(name).agg(
+            F.lit(role).alias("object_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(dates[role]).isNull()).alias("undated_rows"),
+            F.min(dates[role]).alias("first_date"),
+            F.max(dates[role]).alias("last_date"),
+        )
+        for role, name in names._asdict().items()
+    ]
+    return reduce(lambda left, right: left.unionByName(right), summaries)

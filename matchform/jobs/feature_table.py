@@ -1,0 +1,66 @@
+"""Building, exporting and reading the stored table of player features."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchform.functions.tennis import CHAMPION
+from matchform.operators.features import all_groups, venue_timeline, with_features
+from matchform.operators.history import LongHistories, find_long_histories
+from matchform.operators.matches import clean
+from matchform.operators.ordering import MATCH_ORDER, number_matches
+from matchform.operators.timeline import player_names
+from matchform.schemas import ENRICHED_MATCH, STORED_FEATURES
+from matchform.sources.csv_tables import read_csv, write_csv
+from matchform.sources.filesystem import join
+from matchform.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+ENRICHED_SNAPSHOT = "enriched_matches"
+PLAYER_FEATURES = "player_features"
+PLAYER_HISTORY = "player_history"
+
+
+def feature_table(enriched: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The rows of the stored feature table: two per cleaned match, numbered in playing order."""
+    cleaned = number_matches(clean(enriched.select(*ENRICHED_MATCH)))
+    missing = cleaned.agg(*[F.count_if(F.col(name).isNull()) for name in ("winner_rank", "loser_rank")]).first()
+    log.info("Ranks still missing after defaults: %d of winners, %d of losers", *missing)
+    timeline = venue_timeline(cleaned, hosts, carry=["match_row_id"])
+    return with_features(timeline, all_groups(), find_long_histories(player_names(cleaned))).select(*STORED_FEATURES)
+
+
+def build_player_features(enriched: DataFrame, hosts: DataFrame, output_dir: str) -> DataFrame:
+    """Save a snapshot of the enriched matches, overwrite the ``player_features`` CSV and return its rows."""
+    enriched = materialize(enriched)
+    write_csv(enriched, join(output_dir, ENRICHED_SNAPSHOT))
+    return _export_in_order(feature_table(enriched, hosts), join(output_dir, PLAYER_FEATURES))
+
+
+def read_player_features(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The ``player_features`` CSV, read with its declared schema."""
+    return read_csv(spark, join(output_dir, PLAYER_FEATURES), STORED_FEATURES)
+
+
+def most_titled_player(timeline: DataFrame) -> str | None:
+    """The player with the most titles, the first by name on a tie; None if nobody has one."""
+    champions = timeline.where((F.col("round_num") == CHAMPION) & F.col("player").isNotNull())
+    best = champions.groupBy("player").count().orderBy(F.desc("count"), "player").first()
+    return best.player if best else None
+
+
+def export_player_history(
+    timeline: DataFrame, player: str | None, output_dir: str, long: LongHistories | None = None
+) -> DataFrame:
+    """Overwrite the ``player_history`` CSV with one player's features. Only that history is computed."""
+    own = timeline.where(F.col("player") == player)
+    return _export_in_order(with_features(own, all_groups(), long), join(output_dir, PLAYER_HISTORY))
+
+
+def _export_in_order(features: DataFrame, path: str) -> DataFrame:
+    # A global sort samples its input first, which would run every window twice.
+    features = materialize(features)
+    write_csv(features.orderBy(*MATCH_ORDER, "match_won"), path)
+    return features

@@ -1,0 +1,85 @@
+"""Building the master list of matches and the city weather table from raw deliveries."""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchform.operators import weather_audits
+from matchform.operators.joins import attach
+from matchform.operators.matches import parse_numbers
+from matchform.operators.ordering import number_rows
+from matchform.schemas import MATCH
+from matchform.sources.csv_tables import write_csv
+from matchform.sources.filesystem import join
+from matchform.sources.match_files import accepted_records, is_match_file, match_records, rejected_records
+from matchform.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+COMBINED_MATCHES = "combined_matches"
+REJECTED_RECORDS = "rejected_records"
+CITY_WEATHER = "city_weather"
+STATION_COVERAGE = "station_coverage"
+
+# Extra columns beyond this many share one JSON column in the combined CSV.
+MAX_EXTRA_COLUMNS = 500
+
+
+class NoMatchFilesError(FileNotFoundError):
+    """None of the delivered files is a match file."""
+
+
+def parse_match_files(files: DataFrame, output_dir: str) -> DataFrame:
+    """The accepted records of all match files, typed. The others go to ``rejected_records``."""
+    records = materialize(parse_numbers(match_records(files)))
+    write_csv(rejected_records(records), join(output_dir, REJECTED_RECORDS))
+    return accepted_records(records)
+
+
+def combine_match_files(files: DataFrame, output_dir: str, max_extra_columns: int = MAX_EXTRA_COLUMNS) -> DataFrame:
+    """Overwrite the ``combined_matches`` CSV with the records of all match files, and return those records."""
+    if files.select("file_name").where(is_match_file()).isEmpty():
+        raise NoMatchFilesError("No match files: a name must end in '.csv' and hold neither 'combined' nor 'final'")
+    records = parse_match_files(files, output_dir)
+    write_csv(_with_extras_as_columns(records, max_extra_columns), join(output_dir, COMBINED_MATCHES))
+    log.info("Combined %d matches", records.count())
+    return records
+
+
+def with_match_ids(records: DataFrame) -> DataFrame:
+    """Add a unique ``match_id`` from the file's place in name order and the record's place in the file."""
+    files = number_rows(records.select("file_name").distinct(), ["file_name"], "file_number").rows
+    match_id = F.shiftleft("file_number", 32) + F.col("record_number")
+    return attach(records, files, ["file_name"]).withColumn("match_id", match_id).drop("file_number")
+
+
+def store_city_weather(weather: DataFrame, stations: DataFrame, output_dir: str) -> DataFrame:
+    """Overwrite the ``city_weather`` CSV and report each city's station in ``station_coverage``.
+
+    Weather without any row points to a failed fetch, so it leaves the earlier CSV alone.
+    """
+    weather = materialize(weather)
+    write_csv(weather_audits.station_coverage(stations, weather), join(output_dir, STATION_COVERAGE))
+    if days := weather.count():
+        write_csv(weather, join(output_dir, CITY_WEATHER))
+        log.info("Stored %d days of city weather", days)
+    else:
+        log.warning("No station has readings in the date range; the stored city weather is unchanged")
+    return weather
+
+
+def _with_extras_as_columns(records: DataFrame, limit: int) -> DataFrame:
+    found = records.select(F.explode(F.map_keys("extras")).alias("name")).distinct()
+    names = [row.name for row in found.orderBy("name").limit(limit + 1).collect()]
+    extras = [(name, F.col("extras")[name]) for name in names[:limit]]
+    if len(names) > limit:
+        extras.append(("other_columns", F.to_json(F.map_filter("extras", lambda name, _: name >= names[limit]))))
+
+    columns = {name: F.col(name) for name in ("file_name", *MATCH)}
+    for name, value in extras:
+        # Spark cannot write two columns whose names differ only in case.
+        while not name or name.lower() in columns:
+            name += "_extra"
+        columns[name.lower()] = value.alias(name)
+    return records.select(*columns.values())

@@ -1,0 +1,66 @@
+"""Keeping a stored feature table current without rebuilding it.
+
+A new match changes only its two players' rows from that match on. The table stores the timeline columns next
+to the features, so a refresh needs the new matches and the table but not the old log.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchform.operators.features import FeatureGroup, result_groups, with_features
+from matchform.operators.history import MAX, Earlier
+from matchform.operators.joins import attach
+from matchform.schemas import RESULT_FEATURES, TIMELINE
+from matchform.sources.filesystem import join
+from matchform.sources.scratch import materialize
+from matchform.sources.versioned_table import VersionedTable, by_month
+
+RESULT_FEATURE_TABLE = "result_features"
+
+_KEY = ["match_id", "match_won"]
+
+
+class FeatureStore:
+    """The stored result features of every timeline row.
+
+    It is partitioned by month, so a refresh rewrites no month before its earliest new match.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self._table = VersionedTable(spark, join(output_dir, RESULT_FEATURE_TABLE), by_month("estimated_match_date"))
+
+    def create_if_absent(self, timeline: DataFrame) -> None:
+        """Store the features of ``timeline`` unless the table is there already."""
+        if not self._table.exists():
+            self._store(with_features(timeline, result_groups()).withColumn("status", F.lit("kept")))
+
+    def refresh(self, arrivals: DataFrame) -> None:
+        """Add the timeline rows of new matches and revise the later rows of their players.
+
+        Rows that the table already holds are ignored, so repeating a refresh changes nothing.
+        """
+        stored = self._table.read().select(*TIMELINE)
+        new = materialize(arrivals.select(*TIMELINE).join(self._table.read_near(arrivals), _KEY, "left_anti"))
+        if new.isEmpty():
+            return
+        histories = attach(stored, new.select("player").distinct(), ["player"], "left_semi")
+        together = histories.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        status = F.when(F.col("is_new"), "new").when(F.col("_follows_new"), "revised")
+        change = FeatureGroup([Earlier("_follows_new", MAX, F.col("is_new"))], {"status": status})
+        self._store(with_features(together, [*result_groups(), change]).where(F.col("status").isNotNull()))
+
+    def read(self) -> DataFrame:
+        """The table. ``status`` tells what the last refresh did to each row: ``new``, ``revised`` or ``kept``."""
+        status = F.when(F.col("written_in") == self._table.version, F.col("status")).otherwise("kept")
+        return self._table.read().withColumn("status", status).drop("written_in")
+
+    def _store(self, rows: DataFrame) -> None:
+        rows = rows.select(*TIMELINE, *RESULT_FEATURES, "status", F.lit(self._table.version + 1).alias("written_in"))
+        self._table.upsert(rows, _KEY)
+
+
+def split_by_arrival(match_log: DataFrame, days: int = 90) -> tuple[DataFrame, DataFrame]:
+    """The records that arrived more than ``days`` times 24 hours before the latest one, and the rest."""
+    since = match_log.agg((F.max("received_at") - F.make_dt_interval(F.lit(days))).cast("string")).first()[0]
+    is_recent = F.col("received_at") >= F.lit(since).cast(match_log.schema["received_at"].dataType)
+    return match_log.where(~is_recent), match_log.where(is_recent)

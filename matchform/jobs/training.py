@@ -1,0 +1,77 @@
+"""Building the training set, fitting and storing the model, and scoring fixtures with it."""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchform.model import evaluation
+from matchform.model.boosting import DEFAULT_SETTINGS, PROBABILITY, BoostingSettings, OutcomeModel, fit, predict
+from matchform.operators.pairs import PAIR_COLUMNS, label_balance, label_pairs, pair_sides
+from matchform.operators.splits import find_cut, is_training
+from matchform.schemas import MODEL_INPUTS
+from matchform.sources.csv_tables import write_csv
+from matchform.sources.filesystem import join
+from matchform.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+MODEL = "outcome_model"
+FEATURE_IMPORTANCES = "feature_importances"
+UNDATED_FIXTURES = "undated_fixtures"
+
+
+def build_training_set(features: DataFrame) -> DataFrame:
+    """One labelled row per main-draw match, with its ``split``. The result is cheap to read many times."""
+    labelled = materialize(label_pairs(pair_sides(features)))
+    cut = find_cut(labelled)
+    rows = labelled.select(*PAIR_COLUMNS, cut.split().alias("split"), "p1_won", "p1_is_underdog", *MODEL_INPUTS)
+    log.info("%d pairs: %d to train on, %d to test on", cut.train_rows + cut.test_rows, cut.train_rows, cut.test_rows)
+    shares = label_balance(rows).where(F.col("p1_won") == 1).select("split", "share")
+    log.info("Share of pairs won by player 1: %s", dict(shares.collect()))
+    return rows
+
+
+def train_model(
+    training_set: DataFrame, output_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> OutcomeModel | None:
+    """Fit on the training rows, and store the model and its ten most important features. None without rows."""
+    model = fit(training_set.where(is_training()), settings)
+    if model is None:
+        log.warning("There are no training rows, so no model was fitted")
+        return None
+    model.save(join(output_dir, MODEL))
+    top = evaluation.top_importances(training_set.sparkSession, model)
+    write_csv(top.orderBy("place"), join(output_dir, FEATURE_IMPORTANCES))
+    log.info("Most important features: %s", dict(top.select("feature", "importance").collect()))
+    return model
+
+
+def load_model(output_dir: str) -> OutcomeModel:
+    """The model that :func:`train_model` stored."""
+    return OutcomeModel.load(join(output_dir, MODEL))
+
+
+def train_and_evaluate(
+    training_set: DataFrame, output_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Run :func:`train_model` and sum up how the model does on the test rows."""
+    return evaluation.summary(train_model(training_set, output_dir, settings), training_set)
+
+
+def set_undated_aside(fixtures: DataFrame, output_dir: str) -> DataFrame:
+    """Write the fixtures without a date to ``undated_fixtures`` and return the others."""
+    undated = F.col("match_date").isNull()
+    write_csv(fixtures.where(undated), join(output_dir, UNDATED_FIXTURES))
+    return fixtures.where(~undated)
+
+
+def score_fixtures(model: OutcomeModel | None, differences: DataFrame) -> DataFrame:
+    """Add side 1's chance, the ``underdog`` side and its ``upset_probability``; both null for equal ranks."""
+    first, second, chance = F.col("rank_diff") > 0, F.col("rank_diff") < 0, F.col(PROBABILITY)
+    return predict(model, differences).withColumns(
+        {
+            "underdog": F.when(first, 1).when(second, 2),
+            "upset_probability": F.when(first, chance).when(second, 1 - chance),
+        }
+    )

@@ -1,0 +1,63 @@
+"""Keeping stored matches and readings current as corrections and revisions are delivered."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchform.jobs.ingest import parse_match_files
+from matchform.operators.versions import latest_versions
+from matchform.operators.weather import newest_readings
+from matchform.schemas import MATCH
+from matchform.sources.filesystem import join
+from matchform.sources.versioned_table import Delivery, VersionedTable, by_hash, by_month
+
+CURRENT_MATCHES = "current_matches"
+CURRENT_DAILY_READINGS = "current_daily_readings"
+
+
+def match_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The table of current matches. A file holds few tournaments, so it touches few partitions."""
+    return VersionedTable(spark, join(output_dir, CURRENT_MATCHES), by_hash(spark, "tourney_id"))
+
+
+def upsert_match_files(matches: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
+    """Merge match files into the stored matches, which start out as the typed log ``matches``.
+
+    The version received last wins. On a tie a file beats the log, then the last file name wins, then the later
+    record or higher ``match_id``. So the order of deliveries does not matter and repeating one changes nothing.
+    """
+    table = match_table(matches.sparkSession, output_dir)
+    if not table.exists():
+        origin = [F.lit(None).cast("string").alias("source_file"), F.col("match_id").alias("position")]
+        table.merge(matches.select(*MATCH, "received_at", *origin, F.lit(True).alias("in_log")), _newest_matches)
+    origin = [F.col("file_name").alias("source_file"), F.col("record_number").alias("position")]
+    records = parse_match_files(files, output_dir)
+    table.merge(records.select(*MATCH, "received_at", *origin, F.lit(False).alias("in_log")), _newest_matches)
+
+    action = F.when(F.col("source_file").isNull(), "kept").when(F.col("in_log"), "updated").otherwise("inserted")
+    return table.read().select(*MATCH, "source_file", action.alias("action"))
+
+
+def upsert_daily_readings(daily: DataFrame, output_dir: str) -> DataFrame:
+    """Merge daily readings into the stored ones, as one delivery per year of ``fetched_at``, oldest first.
+
+    A delivery is known by a checksum of its rows, so a restart skips the finished ones but not one that has
+    changed since. An older fetch never replaces a newer one.
+    """
+    daily = daily.select("station_id", "time", "temp", "tmax", "wspd", "fetched_at")
+    table = VersionedTable(daily.sparkSession, join(output_dir, CURRENT_DAILY_READINGS), by_month("time"))
+    table.create_if_absent(daily.schema)
+
+    fetched = F.col("fetched_at")
+    checksum = F.sum(F.xxhash64(*daily.columns).cast("decimal(20, 0)")).cast("string")
+    for year, stamp in sorted(daily.groupBy(F.year(fetched)).agg(checksum).collect()):
+        start, end = (F.make_date(F.lit(each), F.lit(1), F.lit(1)) for each in (year, year + 1))
+        delivery = Delivery(f"fetched in {year}", stamp)
+        table.merge(daily.where((fetched >= start) & (fetched < end)), newest_readings, delivery)
+    return table.read().select(
+        "station_id", F.col("time").alias("weather_date"), "temp", "tmax", "wspd", fetched.cast("date").alias("fetched_on")
+    )
+
+
+def _newest_matches(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    precedence = ["received_at", "source_file", "position"]
+    return latest_versions(stored.unionByName(delivered), precedence, {"in_log": F.bool_or("in_log")})

@@ -1,0 +1,93 @@
+"""The whole way from raw match files and station readings to model scores, as one restartable job."""
+
+import logging
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchform import schemas
+from matchform.jobs import ingest, training
+from matchform.jobs.feature_table import feature_table
+from matchform.model.boosting import DEFAULT_SETTINGS, BoostingSettings
+from matchform.operators.enrichment import enrich, has_full_weather
+from matchform.operators.matches import type_matches
+from matchform.operators.splits import is_training
+from matchform.operators.weather import city_weather, tournament_span
+from matchform.sources.filesystem import exists, join
+from matchform.sources.journal import Journal
+from matchform.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+
+class Stages:
+    """Stores each stage of a job as Parquet, and skips the stages that an earlier run finished.
+
+    A stage is recorded as finished only after its write. Building a stage forgets all that came after it.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, resume: bool = True) -> None:
+        self._spark, self._folder = spark, join(output_dir, "stages")
+        self._journal = Journal(spark, join(self._folder, "progress"))
+        self._reusable = set(self._journal.latest.get("finished", [])) if resume else set()
+        self._finished: list[str] = []
+
+    def run(self, name: str, build: Callable[[], DataFrame], provides: Iterable[str]) -> DataFrame:
+        """The stored output of a stage, checked for the columns that later stages need from it."""
+        path = join(self._folder, name)
+        if name in self._reusable and exists(self._spark, join(path, "_SUCCESS")):
+            log.info("Stage %s is already finished", name)
+        else:
+            log.info("Building stage %s", name)
+            self._reusable.clear()
+            self._journal.append({"finished": self._finished})
+            build().write.mode("overwrite").parquet(path)
+            self._journal.append({"finished": [*self._finished, name]})
+        self._finished.append(name)
+        return schemas.require_columns(self._spark.read.parquet(path), provides, f"The output of stage {name}")
+
+
+def run_all_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    resume: bool = True,
+) -> DataFrame:
+    """Run the six stages and return one row with the size of each output and the model's quality.
+
+    A second run on the same ``output_dir`` resumes at the first unfinished stage. Pass ``resume=False`` after
+    the inputs or the settings have changed.
+    """
+
+    def table(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name)
+
+    def combine() -> DataFrame:
+        return type_matches(ingest.with_match_ids(ingest.combine_match_files(table("match_files"), output_dir)))
+
+    def build_weather() -> DataFrame:
+        stations = table("city_stations")
+        days = city_weather(stations, table("station_daily"), table("station_hourly"), tournament_span(matches))
+        return ingest.store_city_weather(days, stations, output_dir)
+
+    stage = Stages(spark, output_dir, resume).run
+    matches = stage("matches", combine, ["match_id", *schemas.MATCH, "clean_tourney_date"])
+    weather = stage("weather", build_weather, schemas.CITY_WEATHER)
+    enriched = stage("enriched", lambda: enrich(matches, table("city_rules"), weather), schemas.ENRICHED_MATCH)
+    features = stage("features", lambda: feature_table(enriched, table("host_countries")), schemas.STORED_FEATURES)
+    pairs = stage("training_set", lambda: training.build_training_set(features), ["split", "p1_won", *settings.inputs])
+    scores = stage("scores", lambda: training.train_and_evaluate(pairs, output_dir, settings), ["accuracy", "log_loss"])
+
+    outputs = {
+        "combined_rows": matches,
+        "weather_rows": weather,
+        "enriched_rows": enriched,
+        "matches_with_weather": enriched.where(has_full_weather()),
+        "feature_rows": features,
+        "train_rows": pairs.where(is_training()),
+        "test_rows": pairs.where(~is_training()),
+    }
+    sizes = [F.lit(rows.count()).cast("bigint").alias(name) for name, rows in outputs.items()]
+    return scores.agg(*sizes, F.max("accuracy").alias("accuracy"), F.max("log_loss").alias("log_loss"))

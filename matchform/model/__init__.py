@@ -1,0 +1 @@
+"""The match outcome model: fitting, evaluation, experiments and the baselines it has to beat."""

@@ -1,0 +1,82 @@
+"""Simple forecasters that set the bar for the trained model."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions import metrics
+from matchform.functions.common import one_row_each
+from matchform.functions.tennis import ranks_differ, underdog_won
+from matchform.operators.joins import attach
+from matchform.operators.splits import is_training
+from matchform.sources.scratch import LoopState, materialize
+
+WIN_RATES = ("surface_win_pct", "win_pct_against_opponent_hand", "h2h_win_pct")
+FORM_RULES = ("surface_win_pct", "h2h_win_pct", "main_draw_wins_last_tournament")
+
+
+def win_rate_forecasts(pairs: DataFrame, rates: Sequence[str] = WIN_RATES) -> DataFrame:
+    """Per split, the quality of a coin and of giving a player one half plus half their edge in a win rate.
+
+    An even forecast counts as half right.
+    """
+    chances = {"coin": F.lit(0.5), **{name: 0.5 + F.col(f"{name}_edge") / 2 for name in rates}}
+    scores = one_row_each(
+        {
+            "forecaster": F.lit(name),
+            "pairs": F.count("*"),
+            "accuracy": F.avg((F.signum(chance - 0.5) + 1) / 2),
+            "log_loss": metrics.log_loss(chance),
+        }
+        for name, chance in chances.items()
+    )
+    return pairs.groupBy("split").agg(scores)
+
+
+def form_rule_upset_calls(pairs: DataFrame, features: Sequence[str] = FORM_RULES) -> DataFrame:
+    """How well it works to call an upset whenever the underdog leads in one feature."""
+
+    def rule(feature: str, name: str, scope: Column) -> dict[str, Column]:
+        edge, matches = F.col(f"{feature}_edge"), F.count_if(scope)
+        called = F.when(underdog_won(), edge > 0).otherwise(edge < 0)
+        scores = metrics.upset_scores(scope & underdog_won(), scope & called, matches)
+        return {"feature": F.lit(feature), "scope": F.lit(name), "matches": matches, **scores}
+
+    rules = [rule(feature, name, scope) for feature in features for name, scope in metrics.scopes().items()]
+    return pairs.where(ranks_differ()).select(one_row_each(rules))
+
+
+def rank_only_model(matches: DataFrame, tolerance: float = 1e-6, max_steps: int = 100) -> DataFrame:
+    """Per surface, a logistic model of the result on the log ratio of the ranks, for matches with a ``split``.
+
+    The slope has a standard normal prior and there is no intercept. All surfaces take Newton steps together,
+    over one row per pair of ranks. The likelihood curves most at slope 0, so steps from there never overshoot,
+    and the error after a step below ``tolerance`` is about its square.
+    """
+    winner, loser = F.col("winner_rank"), F.col("loser_rank")
+    x, weight, slope = F.col("x"), F.col("count"), F.col("slope")
+    usable = matches.where(F.col("surface").isNotNull() & (winner > 0) & (loser > 0))
+    cells = materialize(usable.groupBy("surface", "split", F.log(loser / winner).alias("x")).count())
+    training = cells.where(is_training())
+
+    miss = metrics.logistic(-slope * x)
+    step = (F.sum(weight * x * miss) - slope) / (F.sum(weight * x * x * miss * (1 - miss)) + 1)
+    state = LoopState(training.select("surface").distinct().withColumn("slope", F.lit(0.0)))
+    for _ in range(max_steps):
+        surfaces = attach(training, state.rows.select("surface", slope), ["surface"]).groupBy("surface", slope)
+        state.advance(surfaces.agg(step.alias("step")).withColumn("slope", slope + F.col("step")))
+        if state.rows.where(F.abs("step") > tolerance).isEmpty():
+            break
+    else:
+        raise RuntimeError(f"The slopes did not settle in {max_steps} steps")
+
+    log_odds, tested = slope * x, F.when(is_training(), 0).otherwise(weight)
+    loss = F.greatest(-log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    fitted = attach(cells, state.rows.select("surface", slope), ["surface"], "inner")
+    return fitted.groupBy("surface").agg(
+        F.sum(weight - tested).alias("train_rows"),
+        F.sum(tested).alias("test_rows"),
+        F.max(slope).alias("slope"),
+        F.try_divide(F.sum(tested * loss), F.sum(tested)).alias("test_log_loss"),
+    )

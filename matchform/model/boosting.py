@@ -1,0 +1,140 @@
+"""The gradient-boosted model of who wins a match, on MLlib."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.common import flag
+from matchform.functions.metrics import logistic
+from matchform.schemas import MODEL_INPUTS
+from matchform.sources.scratch import shared_folder
+
+LABEL = "p1_won"
+PROBABILITY = "p1_win_probability"
+
+# Every tree level is a Spark job, so small training sets get few tasks and large ones bounded tasks.
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+_VECTOR = "_inputs"
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """What to fit on, and how."""
+
+    inputs: Sequence[str] = MODEL_INPUTS
+    trees: int = 150
+    max_depth: int = 4
+    learning_rate: float = 0.03
+    row_sample: float = 0.8
+    feature_sample: float = 0.8
+    min_rows_per_leaf: int = 4
+    max_bins: int = 64
+    seed: int = 42
+
+
+DEFAULT_SETTINGS = BoostingSettings()
+
+
+class OutcomeModel:
+    """A fitted model that gives the probability that player 1 wins."""
+
+    def __init__(self, stages: PipelineModel) -> None:
+        self._stages = stages
+        self._assembler, self._ensemble = stages.stages
+
+    @classmethod
+    def load(cls, path: str) -> "OutcomeModel":
+        """Read a model that :meth:`save` stored."""
+        return cls(PipelineModel.load(path))
+
+    def save(self, path: str) -> None:
+        """Store the model in MLlib's format, replacing an earlier one."""
+        self._stages.write().overwrite().save(path)
+
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that the model reads."""
+        return self._assembler.getInputCols()
+
+    @property
+    def trees(self) -> int:
+        """The number of trees."""
+        return self._ensemble.getNumTrees
+
+    def importances(self) -> dict[str, float]:
+        """Each input's share of the gain of all splits."""
+        return dict(zip(self.inputs, self._ensemble.featureImportances.toArray().tolist()))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``p1_win_probability`` and ``prediction``, which is 1 where that exceeds one half."""
+        probability = vector_to_array(F.col("probability"))[1]
+        scored = self._stages.transform(rows).select(*rows.columns, probability.alias(PROBABILITY))
+        return scored.withColumn("prediction", predicted_label(F.col(PROBABILITY)))
+
+    def predict_in_stages(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """One row per input row and size in ``trees``, predicted by only that many of the first trees."""
+        trees, weights = self._ensemble.trees[: max(sizes)], self._ensemble.treeWeights
+        scored, margin, margins = self._assembler.transform(rows), "0", []
+        for number, (tree, weight) in enumerate(zip(trees, weights), start=1):
+            scored = tree.setFeaturesCol(_VECTOR).setPredictionCol(f"_tree_{number}").transform(scored)
+            margin += f" + _tree_{number} * {weight!r}D"
+            if number in sizes:
+                scored = scored.select(*rows.columns, _VECTOR, *margins, F.expr(margin).alias(f"_margin_{number}"))
+                margin = f"_margin_{number}"
+                margins.append(margin)
+        stages = F.map_from_arrays(F.lit(sorted(sizes)), F.array(*margins))
+        staged = scored.select(*rows.columns, F.explode(stages).alias("trees", "_margin"))
+        # MLlib's margin is half the log odds.
+        staged = staged.withColumn(PROBABILITY, logistic(2 * F.col("_margin"))).drop("_margin")
+        return staged.withColumn("prediction", predicted_label(F.col(PROBABILITY)))
+
+
+def predicted_label(probability: Column) -> Column:
+    """1 if player 1 is more likely to win than not."""
+    return flag(probability > 0.5)
+
+
+def fit(rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> OutcomeModel | None:
+    """Fit a model to labelled rows, which should be stored since they are read twice. None without rows.
+
+    Row samples depend on where each row lies, so rows are laid out by ``match_id``. That makes the model the
+    same for any input order, and after any lost executor.
+    """
+    spark, count = rows.sparkSession, rows.count()
+    if not count:
+        return None
+    shared_folder(spark)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(ceil(count / MIN_ROWS_PER_TASK), max(cores, ceil(count / MAX_ROWS_PER_TASK)))
+    laid_out = rows.select("match_id", LABEL, *settings.inputs).repartition(tasks, "match_id")
+    assembler = VectorAssembler(inputCols=list(settings.inputs), outputCol=_VECTOR)
+    classifier = GBTClassifier(
+        featuresCol=_VECTOR,
+        labelCol=LABEL,
+        maxIter=settings.trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_sample,
+        featureSubsetStrategy=str(float(settings.feature_sample)),
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+    )
+    ensemble = classifier.fit(assembler.transform(laid_out.sortWithinPartitions("match_id")))
+    return OutcomeModel(PipelineModel([assembler, ensemble]))
+
+
+def predict(model: OutcomeModel | None, rows: DataFrame) -> DataFrame:
+    """:meth:`OutcomeModel.predict`, or the same columns without rows if no model could be fitted."""
+    if model is None:
+        return rows.limit(0).withColumns({PROBABILITY: F.lit(None).cast("double"), "prediction": F.lit(0)})
+    return model.predict(rows)

@@ -1,0 +1,104 @@
+"""How good the model is. Most reports take predictions, so they work for any forecaster with those columns."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchform.functions import metrics
+from matchform.functions.common import named, one_row_each
+from matchform.functions.tennis import ranks_differ, underdog_won
+from matchform.model.boosting import LABEL, PROBABILITY, OutcomeModel, predict
+from matchform.operators.splits import is_training
+
+
+def forecast_quality() -> dict[str, Column]:
+    """Accuracy and log loss of predicted rows."""
+    label = F.col(LABEL)
+    return {
+        "accuracy": metrics.accuracy(label, F.col("prediction")),
+        "log_loss": metrics.log_loss(metrics.chance_of_outcome(label, F.col(PROBABILITY))),
+    }
+
+
+def upset_probability() -> Column:
+    """The underdog's chance of winning. With equal ranks player 1 counts as the favourite."""
+    return metrics.chance_of_outcome(F.col("p1_is_underdog"), F.col(PROBABILITY))
+
+
+def summary(model: OutcomeModel | None, training_set: DataFrame) -> DataFrame:
+    """One row with both split sizes and the model's quality and upset calls on the test rows."""
+    train_rows = training_set.where(is_training()).count()
+    scores = {
+        "train_rows": F.lit(train_rows).cast("bigint"),
+        "test_rows": F.count("*"),
+        **forecast_quality(),
+        **_upset_scores(F.lit(True)),
+    }
+    row = predict(model, training_set.where(~is_training())).agg(*named(scores))
+    return row if model else row.limit(0)
+
+
+def upset_report(predictions: DataFrame) -> DataFrame:
+    """Upset precision and catch rate over all matches and over the completed ones."""
+    return predictions.select(
+        one_row_each(
+            {
+                "scope": F.lit(name),
+                "matches": F.count_if(scope),
+                "underdog_wins": F.count_if(scope & underdog_won()),
+                "equal_ranks": F.count_if(scope & ~ranks_differ()),
+                **_upset_scores(scope),
+            }
+            for name, scope in metrics.scopes().items()
+        )
+    )
+
+
+def calibration(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against actual upset rates in equal bands of probability, empty bands included."""
+    chance = F.col("chance")
+    rows = predictions.where(ranks_differ()).select(upset_probability().alias("chance"), underdog_won().alias("upset"))
+    rows = rows.withColumn("band", F.least(F.floor(chance * bands), F.lit(bands - 1)))
+
+    def band_row(band: int) -> dict[str, Column]:
+        inside = F.col("band") == band
+        matches, upsets = F.count_if(inside), F.count_if(inside & F.col("upset"))
+        return {
+            "band": F.lit(band),
+            "total_matches": F.count("*"),
+            "matches": matches,
+            "upsets": upsets,
+            "mean_probability": F.avg(F.when(inside, chance)),
+            "upset_rate": F.try_divide(upsets, matches),
+        }
+
+    return rows.select(one_row_each(map(band_row, range(bands))))
+
+
+def top_importances(spark: SparkSession, model: OutcomeModel | None, count: int = 10) -> DataFrame:
+    """The ``count`` inputs with the largest share of the model's split gain."""
+    ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0])) if model else []
+    rows = [(place, name, share) for place, (name, share) in enumerate(ranked[:count], start=1)]
+    return spark.createDataFrame(rows, "place int, feature string, importance double")
+
+
+def learning_curve(model: OutcomeModel | None, training_set: DataFrame, step: int = 10) -> DataFrame:
+    """Training and test quality after every ``step`` trees of one model, from one pass over the rows."""
+    if model is None:
+        staged = predict(None, training_set).withColumn("trees", F.lit(0))
+    else:
+        staged = model.predict_in_stages(training_set, sorted({*range(step, model.trees, step), model.trees}))
+    label, training = F.col(LABEL), is_training()
+    chance = metrics.chance_of_outcome(label, F.col(PROBABILITY))
+    return staged.groupBy("trees").agg(
+        F.count_if(training).alias("train_rows"),
+        F.count_if(~training).alias("test_rows"),
+        metrics.log_loss(F.when(training, chance)).alias("train_log_loss"),
+        metrics.log_loss(F.when(~training, chance)).alias("test_log_loss"),
+        metrics.accuracy(F.when(~training, label), F.col("prediction")).alias("test_accuracy"),
+    )
+
+
+def _upset_scores(scope: Column) -> dict[str, Column]:
+    underdog = F.col("p1_is_underdog")
+    happened, called = underdog == F.col(LABEL), underdog == F.col("prediction")
+    return metrics.upset_scores(scope & happened, scope & called, F.count_if(scope))

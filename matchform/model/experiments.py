@@ -1,0 +1,131 @@
+"""Comparisons that fit several models: by season, by feature group and by setting.
+
+Boosting is a long chain of short Spark jobs that leaves cores idle in between, so the fits run side by side.
+"""
+
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from itertools import product
+from typing import NamedTuple
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from matchform.functions.common import flag, named
+from matchform.model.boosting import DEFAULT_SETTINGS, BoostingSettings, fit
+from matchform.model.evaluation import forecast_quality
+from matchform.operators.splits import find_cut, is_training
+from matchform.sources.scratch import shared_folder
+
+CONCURRENT_FITS = 4
+
+FEATURE_GROUPS = {
+    "weather": ("extreme_heat_win_pct", "hot_weather_win_pct", "windy_weather_win_pct"),
+    "fatigue": (
+        "days_since_last_match",
+        "time_on_court_last_match",
+        "time_on_court_this_tournament",
+        "sets_dropped_this_tournament",
+    ),
+    "ranking": ("rank", "avg_career_rank", "career_high_rank", "days_since_career_high"),
+}
+
+
+class Trial(NamedTuple):
+    """A model to fit on some rows and to score on others."""
+
+    fit_on: DataFrame
+    score_on: DataFrame
+    settings: BoostingSettings
+
+
+def run_trials[Key](trials: Mapping[Key, Trial]) -> dict[Key, Row]:
+    """Fit and score each trial, leaving out those with nothing to fit on.
+
+    A result has ``fitted`` and ``scored`` row counts, ``favourite_win_rate``, ``accuracy`` and ``log_loss``.
+    """
+    if not trials:
+        return {}
+    spark = next(iter(trials.values())).fit_on.sparkSession
+    shared_folder(spark)
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        running = {key: pool.submit(inheritable_thread_target(spark)(_run), trial) for key, trial in trials.items()}
+    return {key: result for key, future in running.items() if (result := future.result())}
+
+
+def walk_forward(training_set: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Score each season with a model fitted on the seasons before it."""
+    year = F.year("estimated_match_date")
+    seasons = sorted(season for (season,) in training_set.select(year).distinct().collect())
+    results = run_trials(
+        {
+            season: Trial(training_set.where(year < season), training_set.where(year == season), settings)
+            for season in seasons[1:]
+        }
+    )
+    return training_set.sparkSession.createDataFrame(
+        [(season, r.fitted, r.scored, r.favourite_win_rate, r.accuracy, r.log_loss) for season, r in results.items()],
+        "test_year int, train_rows bigint, test_rows bigint, favourite_win_rate double, accuracy double, "
+        "log_loss double",
+    )
+
+
+def ablation(
+    training_set: DataFrame,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    groups: Mapping[str, Sequence[str]] = FEATURE_GROUPS,
+) -> DataFrame:
+    """Refit without each group of features, and report how much the test log loss rises."""
+    train, test = training_set.where(is_training()), training_set.where(~is_training())
+    inputs = {
+        group: [name for name in settings.inputs if name.removesuffix("_diff") not in dropped]
+        for group, dropped in {"none": (), **groups}.items()
+    }
+    results = run_trials({group: Trial(train, test, replace(settings, inputs=kept)) for group, kept in inputs.items()})
+    return training_set.sparkSession.createDataFrame(
+        [
+            (group, len(inputs[group]), r.fitted, r.scored, r.accuracy, r.log_loss, r.log_loss - results["none"].log_loss)
+            for group, r in results.items()
+        ],
+        "dropped_group string, features_used int, train_rows bigint, test_rows bigint, accuracy double, "
+        "log_loss double, log_loss_increase double",
+    )
+
+
+def tune(
+    training_set: DataFrame,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    depths: Sequence[int] = (2, 4),
+    rate_percents: Sequence[int] = (3, 10),
+) -> DataFrame:
+    """Try each depth and learning rate on the newest fifth of the training rows. Test rows are never read."""
+    train = training_set.where(is_training())
+    inner = train.withColumn("split", find_cut(train).split())
+    fit_on, validate_on = inner.where(is_training()), inner.where(~is_training())
+    results = run_trials(
+        {
+            (depth, percent): Trial(fit_on, validate_on, replace(settings, max_depth=depth, learning_rate=percent / 100))
+            for depth, percent in product(depths, rate_percents)
+        }
+    )
+    best = min(results, key=lambda choice: (results[choice].log_loss, choice), default=None)
+    return training_set.sparkSession.createDataFrame(
+        [(*choice, r.fitted, r.scored, r.accuracy, r.log_loss, choice == best) for choice, r in results.items()],
+        "max_depth int, learning_rate_percent int, fit_rows bigint, validation_rows bigint, accuracy double, "
+        "log_loss double, chosen boolean",
+    )
+
+
+def _run(trial: Trial) -> Row | None:
+    model = fit(trial.fit_on, trial.settings)
+    if model is None:
+        return None
+    scores = {
+        "fitted": F.lit(trial.fit_on.count()),
+        "scored": F.count("*"),
+        "favourite_win_rate": F.avg(flag(F.col("winner_rank") < F.col("loser_rank"))),
+        **forecast_quality(),
+    }
+    return model.predict(trial.score_on).agg(*named(scores)).first()

@@ -1,0 +1,48 @@
+"""Why the model favours an underdog."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from matchform.functions.common import named
+from matchform.functions.tennis import ranks_differ, underdog_won
+from matchform.model.boosting import PROBABILITY, OutcomeModel, predict
+from matchform.model.evaluation import upset_probability
+from matchform.schemas import MODEL_INPUTS
+
+
+def explain_upset_calls(model: OutcomeModel | None, rows: DataFrame, names: DataFrame, reasons: int = 3) -> DataFrame:
+    """The ``reasons`` features that do most for the underdog in each upset the model calls among ``rows``.
+
+    The match is predicted again once per feature, with the two players made level in it. ``probability_lift``
+    is how much of the underdog's chance is lost that way, and ``underdog_edge`` the underdog's actual lead in
+    the feature. Features interact, so lifts need not add up. ``names`` has the players of each ``match_id``.
+    """
+    inputs = model.inputs if model else list(MODEL_INPUTS)
+    underdog_is_first = F.col("p1_is_underdog") == 1
+    called = predict(model, rows.where(ranks_differ())).where(F.col("prediction") == F.col("p1_is_underdog"))
+    called = called.withColumn("upset_probability", upset_probability()).drop(PROBABILITY, "prediction")
+
+    each_input = F.explode(F.map_from_arrays(F.lit(inputs), F.array(*inputs))).alias("feature", "diff")
+    levelled = called.select("*", each_input).withColumns(
+        {name: F.when(F.col("feature") == name, 0.0).otherwise(F.col(name)) for name in inputs}
+    )
+    lifts = predict(model, levelled).withColumn("probability_lift", F.col("upset_probability") - upset_probability())
+    strongest = Window.partitionBy("match_id").orderBy(F.desc("probability_lift"), "feature")
+    top = lifts.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= reasons)
+
+    winner, loser = F.col("winner_name"), F.col("loser_name")
+    match = {
+        "underdog": F.when(underdog_won(), winner).otherwise(loser),
+        "favourite": F.when(underdog_won(), loser).otherwise(winner),
+        "upset_happened": underdog_won(),
+    }
+    return top.join(names.select("match_id", winner, loser), "match_id").select(
+        "match_id",
+        "estimated_match_date",
+        *named(match),
+        "upset_probability",
+        "place",
+        "feature",
+        F.when(underdog_is_first, F.col("diff")).otherwise(0.0 - F.col("diff")).alias("underdog_edge"),
+        "probability_lift",
+    )

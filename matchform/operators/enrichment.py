@@ -1,0 +1,57 @@
+"""Matches with their city, their estimated day and the weather they were played in."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.common import flag
+from matchform.functions.weather import CONDITIONS, Condition, is_outdoor, to_one_decimal
+from matchform.operators.cities import with_city
+from matchform.operators.joins import attach
+from matchform.operators.matches import with_estimated_date
+from matchform.operators.weather import FALLBACKS, monthly_baselines
+from matchform.schemas import WEATHER_MEASURES
+
+OBSERVED = {measure: f"observed_{measure}" for measure in WEATHER_MEASURES}
+
+
+def enrich(matches: DataFrame, rules: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add city, estimated day and outdoor weather to typed matches. No match is added or lost."""
+    located = with_city(matches, rules).drop("rule_priority")
+    return with_weather(with_estimated_date(located), weather)
+
+
+def with_weather(matches: DataFrame, weather: DataFrame) -> DataFrame:
+    """Give outdoor matches each measure from their day, or else from their city's mean for that month."""
+    chosen = {name: F.when(is_outdoor(), F.coalesce(OBSERVED[name], FALLBACKS[name])) for name in WEATHER_MEASURES}
+    return with_weather_candidates(matches, weather).withColumns(chosen).drop(*OBSERVED.values(), *FALLBACKS.values())
+
+
+def with_weather_candidates(matches: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the observed value and the monthly fallback of each measure, both to one decimal."""
+    days = weather.select(
+        "target_city",
+        F.col("weather_date").alias("estimated_match_date"),
+        *[to_one_decimal(F.col(measure)).alias(name) for measure, name in OBSERVED.items()],
+    )
+    months = monthly_baselines(weather).select(
+        "target_city",
+        F.col("weather_month").alias("_month"),
+        *[to_one_decimal(F.col(name)).alias(name) for name in FALLBACKS.values()],
+    )
+    observed = attach(matches, days, ["target_city", "estimated_match_date"])
+    observed = observed.withColumn("_month", F.month("estimated_match_date"))
+    return attach(observed, months, ["target_city", "_month"]).drop("_month")
+
+
+def with_weather_flags(enriched: DataFrame, conditions: Sequence[Condition] = CONDITIONS) -> DataFrame:
+    """Add a 0 or 1 for each condition. Indoor matches and unknown weather give 0."""
+    return enriched.withColumns({condition.flag: flag(condition.holds()) for condition in conditions})
+
+
+def has_full_weather() -> Column:
+    """Whether the row has all three measures."""
+    return reduce(and_, [F.col(measure).isNotNull() for measure in WEATHER_MEASURES])

@@ -1,0 +1,79 @@
+"""Features for matches that are announced but not yet played.
+
+Each side of a fixture becomes a timeline row without a result, placed before all matches of its day. It then
+passes through the same feature code as the training data, so that serving cannot drift from training.
+"""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.common import named, one_row_each
+from matchform.functions.parsing import finite
+from matchform.functions.tennis import known_rank
+from matchform.operators.cities import with_city
+from matchform.operators.enrichment import with_weather, with_weather_flags
+from matchform.operators.features import FeatureGroup, with_features
+from matchform.operators.history import LongHistories
+from matchform.operators.joins import attach
+from matchform.operators.pairs import difference
+from matchform.operators.timeline import with_home_ground, with_host_country
+from matchform.schemas import MODEL_FEATURES, WEATHER_FLAGS
+
+_BEFORE_FIRST_ROUND = 0
+
+
+def fixture_sides(fixtures: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Two timeline-shaped rows per fixture. ``name`` is the player as listed.
+
+    ``player`` is null for an undated fixture, since no history can be placed before it.
+    """
+
+    def side(number: int, own: str, other: str) -> dict[str, Column]:
+        return {
+            "side": F.lit(number),
+            "name": F.col(f"{own}_name"),
+            "player": F.when(F.col("match_date").isNotNull(), F.col(f"{own}_name")),
+            "rank": known_rank(F.col(f"{own}_rank")),
+            "age": finite(F.col(f"{own}_age")),
+            "player_ioc": F.col(f"{own}_ioc"),
+            "opponent": F.col(f"{other}_name"),
+            "opponent_hand": F.col(f"{other}_hand"),
+        }
+
+    place = {
+        "match_id": F.col("fixture_id"),
+        "estimated_match_date": F.col("match_date"),
+        "match_year": F.year("match_date"),
+        "round_num": F.lit(_BEFORE_FIRST_ROUND),
+    }
+    sides = one_row_each([side(1, "p1", "p2"), side(2, "p2", "p1")])
+    return fixtures.select("fixture_id", *named(place), "tourney_id", "surface", *carry, sides)
+
+
+def venue_fixture_sides(fixtures: DataFrame, rules: DataFrame, weather: DataFrame, hosts: DataFrame) -> DataFrame:
+    """:func:`fixture_sides` with weather flags and home ground. Days still to come get monthly means."""
+    located = with_city(fixtures, rules).withColumn("estimated_match_date", F.col("match_date"))
+    hosted = with_host_country(with_weather_flags(with_weather(located, weather)), hosts)
+    return with_home_ground(fixture_sides(hosted, ["tourney_ioc", *WEATHER_FLAGS]))
+
+
+def histories_needed(timeline: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The timeline rows of the players who have a fixture."""
+    players = fixtures.select(F.explode(F.array("p1_name", "p2_name")).alias("player")).distinct()
+    return attach(timeline, players, ["player"], "left_semi")
+
+
+def features_as_of(
+    sides: DataFrame, timeline: DataFrame, groups: Iterable[FeatureGroup], long: LongHistories | None = None
+) -> DataFrame:
+    """Add features to fixture sides from their players' matches on strictly earlier days."""
+    together = timeline.unionByName(sides, allowMissingColumns=True)
+    return with_features(together, groups, long).where(F.col("side").isNotNull())
+
+
+def fixture_differences(sides: DataFrame) -> DataFrame:
+    """One row per fixture with the model's inputs: each feature of side 1 minus that of side 2."""
+    sign = F.when(F.col("side") == 1, 1.0).otherwise(-1.0)
+    return sides.groupBy("fixture_id").agg(*[difference(name, sign).alias(f"{name}_diff") for name in MODEL_FEATURES])

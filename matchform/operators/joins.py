@@ -1,0 +1,20 @@
+"""Lookup joins that stay fast when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts`` to a lookup that has at most one row per key. Null keys match nothing.
+
+    There is no broadcast hint: Spark broadcasts the lookup only while its size is under the session's
+    threshold. Beyond that both sides are shuffled and adaptive execution splits the partitions of hot keys.
+    It can only split a shuffle that the join does not share with an aggregation before or after it, so a hash
+    of the keys is added to the join keys, which gives the join a shuffle of its own.
+    """
+    theirs = [f"_lookup_{key}" for key in keys]
+    condition = [F.xxhash64(*keys) == F.xxhash64(*theirs)]
+    condition += [F.col(ours) == F.col(other) for ours, other in zip(keys, theirs)]
+    return facts.join(lookup.withColumnsRenamed(dict(zip(keys, theirs))), condition, how).drop(*theirs)

@@ -1,0 +1,64 @@
+"""Checks on what was delivered: missing values, values that do not parse, and the shape of each file."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.common import one_row_each
+from matchform.functions.parsing import parse_int, parse_yyyymmdd
+from matchform.schemas import MATCH, MATCH_INTEGERS, quoted
+from matchform.sources.match_files import is_match_file, match_records, with_header
+
+
+def null_profile(rows: DataFrame) -> DataFrame:
+    """The type, row count and null count of every column of any table, from one pass."""
+    fields = rows.schema.fields
+    filled = F.array(*[F.count(quoted(field.name)) for field in fields])
+    counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+    return counts.select("row_count", F.posexplode("filled").alias("index", "filled")).select(
+        F.get(F.lit([field.name for field in fields]), "index").alias("column_name"),
+        F.get(F.lit([field.dataType.simpleString() for field in fields]), "index").alias("data_type"),
+        "row_count",
+        (F.col("row_count") - F.col("filled")).alias("null_count"),
+    )
+
+
+def bad_values(match_log: DataFrame) -> DataFrame:
+    """The raw values that parsing turns into nulls. Values are counted first, so each is parsed only once."""
+    cells = one_row_each({"column_name": F.lit(name), "raw_value": F.col(name).cast("string")} for name in MATCH_INTEGERS)
+    values = (
+        match_log.select("match_id", cells)
+        .where(F.col("raw_value").isNotNull())
+        .groupBy("column_name", "raw_value")
+    )
+    number = parse_int(F.col("raw_value"))
+    is_bad = F.when(F.col("column_name") == "tourney_date", parse_yyyymmdd(number).isNull()).otherwise(number.isNull())
+    counted = values.agg(F.when(is_bad, F.count("*")).alias("occurrences"), F.min("match_id").alias("first_match_id"))
+    return counted.where(F.col("occurrences").isNotNull())
+
+
+def file_headers(files: DataFrame) -> DataFrame:
+    """Per delivered file: whether it is read, how its header deviates and how many records it yields."""
+    header, expected = F.col("header"), F.lit(list(MATCH))
+    status = F.when(~is_match_file(), "skipped").when(header.isNull(), "empty").otherwise("read")
+    was_read = F.col("status") == "read"
+
+    def listing(names: Column) -> Column:
+        return F.when(was_read, F.array_join(F.sort_array(names), ","))
+
+    headers = (
+        with_header(files)
+        .withColumn("status", status)
+        .select(
+            "file_name",
+            "status",
+            listing(F.array_except(expected, header)).alias("missing_columns"),
+            listing(F.array_except(header, expected)).alias("extra_columns"),
+        )
+    )
+    by_file = match_records(files).groupBy("file_name")
+    counts = by_file.agg(
+        F.count_if(F.col("rejected_record").isNull()).alias("accepted_records"),
+        F.count("rejected_record").alias("rejected_records"),
+    )
+    totals = {name: F.when(was_read, F.coalesce(name, F.lit(0))) for name in ("accepted_records", "rejected_records")}
+    return headers.join(counts, "file_name", "left").withColumns(totals)

@@ -1,0 +1,135 @@
+"""From two timeline rows per match to one labelled training row."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.common import flag, named
+from matchform.functions.tennis import CHAMPION, UNRANKED, is_main_draw
+from matchform.operators.joins import attach
+from matchform.schemas import MODEL_FEATURES
+from matchform.session import shuffle_width
+
+COIN_SEED = 42
+
+# How many winner rows of one name-based key a single task pairs with that key's loser rows.
+WINNERS_PER_TASK = 256
+
+PAIR_COLUMNS = ("match_id", "estimated_match_date", "round_num", "winner_rank", "loser_rank", "retirement_or_wo")
+
+_SLOT = ("estimated_match_date", "tourney_id", "round_num")
+_NAMED_SLOT = (*_SLOT, "winner", "loser")
+
+
+def difference(feature: str, sign: Column, unranked: int = UNRANKED) -> Column:
+    """Aggregate the two sides of a match to the value of the side with ``sign`` 1 minus that with -1.
+
+    A missing rank counts as ``unranked`` and any other missing value as 0.
+    """
+    return F.sum(F.coalesce(feature, F.lit(unranked if feature == "rank" else 0)) * sign)
+
+
+def pair_sides(features: DataFrame, names: Sequence[str] = MODEL_FEATURES, unranked: int = UNRANKED) -> DataFrame:
+    """One row per main-draw match, with ``NAME_edge``, the winner's value minus the loser's, for each name.
+
+    Grouping by ``match_id`` reads the features once, keeps finals and cannot multiply rows.
+    """
+    won = F.col("match_won") == 1
+    sign, rank = F.when(won, 1.0).otherwise(-1.0), F.coalesce("rank", F.lit(unranked))
+    summary = {
+        "estimated_match_date": F.min("estimated_match_date"),
+        "round_num": F.min("round_num"),
+        "winner_rank": F.max(F.when(won, rank)),
+        "loser_rank": F.max(F.when(~won, rank)),
+        "retirement_or_wo": F.max("injury_loss") == 1,
+        **{f"{name}_edge": difference(name, sign, unranked) for name in names},
+    }
+    return features.where(is_main_draw()).groupBy("match_id").agg(*named(summary))
+
+
+def side_coin(seed: int = COIN_SEED) -> Column:
+    """A fair 0 or 1 per ``match_id``. Being a hash, it is the same for any row order and after any retry."""
+    return flag(F.md5(F.concat_ws(":", F.lit(seed), "match_id")) < "8")
+
+
+def label_pairs(pairs: DataFrame, names: Sequence[str] = MODEL_FEATURES, seed: int = COIN_SEED) -> DataFrame:
+    """Let a coin make the winner player 1 or player 2, and turn each edge into player 1's ``NAME_diff``."""
+    first = F.col("p1_won") == 1
+    winner, loser = F.col("winner_rank"), F.col("loser_rank")
+    sign = F.when(first, 1.0).otherwise(-1.0)
+    return pairs.withColumn("p1_won", side_coin(seed)).select(
+        *PAIR_COLUMNS,
+        "p1_won",
+        flag(F.when(first, winner > loser).otherwise(loser > winner)).alias("p1_is_underdog"),
+        # Adding zero turns a negated zero back into a plain one.
+        *[(F.col(f"{name}_edge") * sign + 0.0).alias(f"{name}_diff") for name in names],
+    )
+
+
+def label_balance(labelled: DataFrame) -> DataFrame:
+    """Per ``split``, the count and share of each label, including a label that never occurs."""
+    label, ones, size = F.col("p1_won"), F.col("ones"), F.col("split_pairs")
+    splits = labelled.groupBy("split").agg(F.sum(label).alias("ones"), F.count("*").alias("split_pairs"))
+    pairs = F.when(label == 1, ones).otherwise(size - ones)
+    return splits.withColumn("p1_won", F.explode(F.lit([0, 1]))).select(
+        "split", label, pairs.alias("pairs"), size, (pairs / size).alias("share")
+    )
+
+
+def pair_by_name(timeline: DataFrame, winners_per_task: int = WINNERS_PER_TASK) -> DataFrame:
+    """Pair main-draw winner and loser rows by date, tournament, round and crossed names; null equals null.
+
+    This is for feature files whose ids cannot be trusted. It loses finals, whose two rows differ in
+    ``round_num``, and a match logged k times gives k * k rows. The winner rows of such a key are salted, so
+    that many tasks share its output. A missing rank counts as 0 here.
+    """
+    sides = _with_crossed_names(timeline).withColumns(
+        {"key": F.struct(*_NAMED_SLOT), "rank": F.coalesce("rank", F.lit(0)).cast("bigint")}
+    )
+    sides = sides.select("key", F.xxhash64("key").alias("key_hash"), "match_id", "match_won", "rank")
+    won = F.col("match_won") == 1
+    crowded = sides.where(won).groupBy("key_hash").agg(F.ceil(F.count("*") / winners_per_task).alias("salts"))
+    crowded = crowded.where(F.col("salts") > 1)
+
+    def side(rows: DataFrame, role: str, salt: Column) -> DataFrame:
+        own = {f"{role}_match_id": F.col("match_id"), f"{role}_rank": F.col("rank")}
+        return rows.select("key_hash", "key", salt.alias("salt"), *named(own))
+
+    if crowded.isEmpty():
+        winners, losers = side(sides.where(won), "winner", F.lit(0)), side(sides.where(~won), "loser", F.lit(0))
+    else:
+        sides, salts = attach(sides, crowded, ["key_hash"]), F.coalesce("salts", F.lit(1))
+        winners = side(sides.where(won), "winner", F.pmod(F.xxhash64("match_id"), salts))
+        # A fixed width keeps adaptive execution from merging partitions whose input is small but output large.
+        winners = winners.repartition(shuffle_width(timeline.sparkSession), "key_hash", "salt", "key")
+        losers = side(sides.where(~won), "loser", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return winners.join(losers, ["key_hash", "salt", "key"]).select(
+        "winner_match_id", "loser_match_id", "key.*", (F.col("winner_rank") - F.col("loser_rank")).alias("rank_edge")
+    )
+
+
+def pairing_fanout(timeline: DataFrame) -> DataFrame:
+    """Per season, the rows that pairing by slot alone or by slot and names would give.
+
+    A slot is a date, tournament and round. The pairs are counted as products of group sizes, never formed.
+    """
+    won, winners, losers = F.col("match_won") == 1, F.col("winners"), F.col("losers")
+    by_name = _with_crossed_names(timeline).groupBy("match_year", *_NAMED_SLOT)
+    by_name = by_name.agg(F.count_if(won).alias("winners"), F.count_if(~won).alias("losers"))
+    by_slot = by_name.groupBy("match_year", *_SLOT).agg(
+        F.sum(winners).alias("winners"), F.sum(losers).alias("losers"), F.sum(winners * losers).alias("named_pairs")
+    )
+    return by_slot.groupBy("match_year").agg(
+        F.sum(winners).alias("matches"),
+        F.sum(F.when(F.col("round_num") == CHAMPION, winners).otherwise(0)).alias("finals"),
+        F.sum(winners * losers).alias("loose_pairs"),
+        F.sum("named_pairs").alias("named_pairs"),
+    )
+
+
+def _with_crossed_names(timeline: DataFrame) -> DataFrame:
+    won, player, opponent = F.col("match_won") == 1, F.col("player"), F.col("opponent")
+    return timeline.where(is_main_draw()).withColumns(
+        {"winner": F.when(won, player).otherwise(opponent), "loser": F.when(won, opponent).otherwise(player)}
+    )

@@ -1,0 +1,105 @@
+"""Summaries of players, countries and rivalries. All reduce their rows before any shuffle by name."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.common import named, one_row_each
+from matchform.functions.tennis import CHAMPION
+from matchform.functions.weather import CONDITIONS, Condition
+from matchform.operators.history import SUM, Earlier, LongHistories, history_place, with_history
+from matchform.operators.ordering import MATCH_ORDER
+
+
+def weather_tolerance(timeline: DataFrame, conditions: Sequence[Condition] = CONDITIONS) -> DataFrame:
+    """Each player's record in and out of each condition, from timeline rows that carry the weather measures."""
+    states = one_row_each({"condition": F.lit(each.name), "holds": each.holds()} for each in conditions)
+    known = _named_players(timeline).select("player", "match_won", states).where(F.col("holds").isNotNull())
+    matches_in, wins_in, rate_in = _record(F.col("holds"))
+    matches_out, wins_out, rate_out = _record(~F.col("holds"))
+    summary = {
+        "matches_in": matches_in,
+        "wins_in": wins_in,
+        "matches_out": matches_out,
+        "wins_out": wins_out,
+        "win_rate_in": rate_in,
+        "win_rate_out": rate_out,
+    }
+    return known.groupBy("player", "condition").agg(*named(summary))
+
+
+def home_advantage(timeline: DataFrame) -> DataFrame:
+    """Each country's record at home and abroad, over the rows whose host country is known."""
+    home_matches, home_wins, home_rate = _record(F.col("is_home_ground") == 1)
+    away_matches, away_wins, away_rate = _record(F.col("is_home_ground") == 0)
+    summary = {
+        "home_matches": home_matches,
+        "home_wins": home_wins,
+        "away_matches": away_matches,
+        "away_wins": away_wins,
+        "home_win_rate": home_rate,
+        "away_win_rate": away_rate,
+    }
+    return timeline.dropna(subset=["player_ioc", "tourney_ioc"]).groupBy("player_ioc").agg(*named(summary))
+
+
+def season_summary(timeline: DataFrame) -> DataFrame:
+    """Workload, wins, titles, injuries and rank of each player in each season."""
+    summary = {
+        "matches": F.count("*"),
+        "wins": F.sum("match_won"),
+        "titles": F.count_if(F.col("round_num") == CHAMPION),
+        "injury_losses": F.sum("injury_loss"),
+        "tournaments": F.count_distinct("tourney_id"),
+        "minutes_played": F.sum("minutes"),
+        "best_rank": F.min("rank"),
+        "closing_rank": F.max_by("rank", F.when(F.col("rank").isNotNull(), history_place())),
+    }
+    return _named_players(timeline).groupBy("player", "match_year").agg(*named(summary))
+
+
+def rivalries(cleaned: DataFrame, min_meetings: int = 2) -> DataFrame:
+    """The standing record of every two players who met at least ``min_meetings`` times."""
+    winner, loser = F.col("winner_name"), F.col("loser_name")
+    pair = {"player_a": F.least(winner, loser), "player_b": F.greatest(winner, loser)}
+    summary = {
+        "meetings": F.count("*"),
+        "wins_a": F.count_if(winner < loser),
+        "wins_b": F.count_if(winner > loser),
+        "first_meeting": F.min("estimated_match_date"),
+        "last_meeting": F.max("estimated_match_date"),
+        "last_winner": F.max_by(winner, F.struct(*MATCH_ORDER)),
+    }
+    pairs = cleaned.where(winner != loser).groupBy(*named(pair)).agg(*named(summary))
+    return pairs.where(F.col("meetings") >= min_meetings)
+
+
+def longest_surface_streaks(timeline: DataFrame, long: LongHistories | None = None) -> DataFrame:
+    """Each player's longest run of wins on each surface; the earliest if several are as long.
+
+    The wins of one run, and the loss that ends it, share the number of losses that came before them.
+    """
+    won = F.col("match_won") == 1
+    losses = Earlier("losses", SUM, 1 - F.col("match_won"), by=("surface",))
+    rows = with_history(timeline.dropna(subset=["player", "surface"]), [losses], long)
+    run = {
+        "streak": F.count_if(won),
+        "start_date": F.min(F.when(won, F.col("estimated_match_date"))),
+        "end_date": F.max(F.when(won, F.col("estimated_match_date"))),
+        "still_running": F.bool_and(won),
+    }
+    runs = rows.groupBy("player", "surface", F.coalesce("losses", F.lit(0)).alias("run")).agg(*named(run))
+    longest = F.max_by(F.struct(*run), F.struct("streak", -F.col("run"))).alias("longest")
+    best = runs.where(F.col("streak") > 0).groupBy("player", "surface").agg(longest)
+    return best.select("player", "surface", "longest.*")
+
+
+def _named_players(timeline: DataFrame) -> DataFrame:
+    return timeline.where(F.col("player").isNotNull())
+
+
+def _record(where: Column) -> tuple[Column, Column, Column]:
+    """Matches, wins and win rate over the timeline rows that meet a condition."""
+    matches, wins = F.count_if(where), F.count_if(where & (F.col("match_won") == 1))
+    return matches, wins, F.try_divide(wins, matches)

@@ -1,0 +1,108 @@
+"""Ratings that allow for the strength of a player's opponents.
+
+Both methods iterate over one row per pair of players who met. The ratings stay a distributed table: a step
+joins them to the pairs and sums the outcome per player, and nothing but a stop signal is collected.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.common import named, one_row_each
+from matchform.functions.metrics import logistic
+from matchform.operators.joins import attach
+from matchform.sources.scratch import LoopState, materialize
+
+# All players move at once, so two who mostly play each other would swap places forever on a full step.
+_STEP_SHARE = 0.85
+
+
+def bradley_terry(cleaned: DataFrame, tolerance: float = 0.004, max_steps: int = 1_000) -> DataFrame:
+    """Fit ratings under which a player rated a beats one rated b with probability 1 / (1 + e^(b - a)).
+
+    Everyone is given one win and one loss against a fixed rating of 0, which keeps ratings finite. The fit ends
+    when every player's expected wins are within ``tolerance`` per game of their actual wins. The update is
+    that of Newman, "Efficient computation of rankings from pairwise comparisons" (2023).
+    """
+    pairs = materialize(_meetings(cleaned))
+    players = pairs.select(F.explode(F.array("player_a", "player_b")).alias("player")).distinct()
+    state = LoopState(players.withColumn("next_rating", F.lit(0.0)))
+
+    games, wins, rating = F.col("games"), F.col("wins"), F.col("rating")
+    chance, against_zero = logistic(rating - F.col("opponent_rating")), logistic(rating)
+    surprise_of_wins = F.sum(wins * (1 - chance)) + (1 - against_zero)
+    surprise_of_losses = F.sum((games - wins) * chance) + against_zero
+    summary = {
+        "games": F.sum(games),
+        "wins": F.sum(wins),
+        "expected_wins": F.sum(games * chance) + 2 * against_zero,
+        "next_rating": rating + _STEP_SHARE * F.log(surprise_of_wins / surprise_of_losses),
+    }
+    unsettled = F.abs(F.col("expected_wins") - wins - 1) > tolerance * (games + 2)
+    for _ in range(max_steps):
+        sides = _rated_sides(pairs, state.rows, "next_rating", 0.0)
+        state.advance(sides.groupBy("player", "rating").agg(*named(summary)))
+        if state.rows.where(unsettled).isEmpty():
+            return state.rows.select("player", "games", "wins", "rating", "expected_wins")
+    raise RuntimeError(f"The ratings did not settle in {max_steps} steps")
+
+
+def monthly_elo(cleaned: DataFrame, initial: float = 1500.0, k: float = 32.0, monthly_k: float = 700.0) -> DataFrame:
+    """Elo ratings with one update per player and month, from the ratings at the start of that month.
+
+    A game weighs ``k``, or less where a player's games of the month would weigh more than ``monthly_k`` in all.
+    Months depend on each other and run in turn; each reads only its own partition of the pairs.
+    """
+    pairs = _meetings(cleaned, F.trunc("estimated_match_date", "month").alias("month_start"))
+    pairs = materialize(pairs.hint("rebalance", "month_start"), partition_by=["month_start"])
+    months = sorted(month for (month,) in pairs.select("month_start").distinct().collect())
+
+    games, wins, before = F.sum("games"), F.sum("wins"), F.col("rating")
+    expected = F.sum(F.col("games") / (1 + F.pow(10.0, (F.col("opponent_rating") - before) / 400)))
+    change = F.least(F.lit(k), monthly_k / games) * (wins - expected)
+    summary = {
+        "month_start": F.max("month_start"),
+        "games": games,
+        "wins": wins,
+        "rating_after": before + F.coalesce(change, F.lit(0.0)),
+    }
+
+    def play(games_of_month: DataFrame, standings: DataFrame) -> DataFrame:
+        """The new standings. Players who sat the month out keep their rating and have null games."""
+        sides = _rated_sides(games_of_month, standings, "rating_after", initial, "month_start")
+        everyone = standings.select("player", F.col("rating_after").alias("rating"))
+        return sides.unionByName(everyone, allowMissingColumns=True).groupBy("player", "rating").agg(*named(summary))
+
+    nobody = pairs.limit(0).select(F.col("player_a").alias("player"), F.lit(initial).alias("rating_after"))
+    state = LoopState(play(pairs.limit(0), nobody), keep_steps=True)
+    for month in months:
+        state.advance(play(pairs.where(F.col("month_start") == month.isoformat()), state.rows))
+    played = state.all_steps().where(F.col("games").isNotNull())
+    return played.select("player", "month_start", "games", "wins", before.alias("rating_before"), "rating_after")
+
+
+def _meetings(cleaned: DataFrame, *periods: Column) -> DataFrame:
+    """The completed matches between two different named players, counted per pair."""
+    winner, loser = F.col("winner_name"), F.col("loser_name")
+    completed = cleaned.where((winner != loser) & ~F.col("retirement_or_wo"))
+    pair = {"player_a": F.least(winner, loser), "player_b": F.greatest(winner, loser)}
+    counts = {"games": F.count("*"), "wins_a": F.count_if(winner < loser), "wins_b": F.count_if(winner > loser)}
+    return completed.groupBy(*periods, *named(pair)).agg(*named(counts))
+
+
+def _rated_sides(pairs: DataFrame, ratings: DataFrame, column: str, default: float, *carry: str) -> DataFrame:
+    """Each pair from both sides, with the player's ``rating`` and the ``opponent_rating``."""
+    rating = {}
+    for side in "ab":
+        lookup = ratings.select(F.col("player").alias(f"player_{side}"), F.col(column).alias(f"rating_{side}"))
+        pairs = attach(pairs, lookup, [f"player_{side}"])
+        rating[side] = F.coalesce(f"rating_{side}", F.lit(default))
+    sides = (
+        {
+            "player": F.col(f"player_{own}"),
+            "wins": F.col(f"wins_{own}"),
+            "rating": rating[own],
+            "opponent_rating": rating[other],
+        }
+        for own, other in ("ab", "ba")
+    )
+    return pairs.select(*carry, "games", one_row_each(sides))

@@ -1,0 +1,76 @@
+"""Quick profiles of large tables from mergeable summaries."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.common import one_row_each
+from matchform.schemas import MODEL_FEATURES, WEATHER_MEASURES
+
+# 2 ** 15 registers give a standard error of 0.6%.
+HLL_LOG_REGISTERS = 15
+
+# A percentile is off by at most 1 / accuracy of the values.
+PERCENTILE_ACCURACY = 1_000
+
+
+def distinct_players(timeline: DataFrame) -> DataFrame:
+    """HyperLogLog estimates of the players and ordered match-ups per season and surface."""
+
+    def distinct(hashed: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, HLL_LOG_REGISTERS))
+
+    matchup = F.when(F.col("opponent").isNotNull(), F.xxhash64("player", "opponent"))
+    seasons = timeline.where(F.col("player").isNotNull()).groupBy("match_year", "surface")
+    return seasons.agg(
+        F.count("*").alias("appearances"),
+        distinct(F.xxhash64("player")).alias("players"),
+        distinct(matchup).alias("matchups"),
+    )
+
+
+def feature_gap_quantiles(pairs: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
+    """Percentiles of the absolute gap between the two players in each model feature."""
+    gaps = F.array(*[_percentiles(F.abs(f"{name}_edge"), percentiles) for name in MODEL_FEATURES])
+    summary = pairs.agg(F.count("*").alias("pairs"), F.map_from_arrays(F.lit(list(MODEL_FEATURES)), gaps).alias("gaps"))
+    features = summary.select("pairs", F.explode("gaps").alias("feature", "gaps"))
+    rows = features.select("feature", "pairs", F.explode("gaps").alias("percentile", "gap"))
+    return rows.select("feature", "percentile", "pairs", "gap")
+
+
+def weather_percentiles(weather: DataFrame, percentiles: Sequence[int] = (50, 90, 95)) -> DataFrame:
+    """Percentiles of each measure per city, which show how rare the heat and wind thresholds are there."""
+    measures = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("days"),
+            _percentiles(F.col(name), percentiles).alias("estimates"),
+        )
+        for name in WEATHER_MEASURES
+    ]
+    cities = weather.groupBy("target_city").agg(F.array(*measures).alias("measures"))
+    rows = cities.select("target_city", F.inline("measures"))
+    rows = rows.select("*", F.explode("estimates").alias("percentile", "estimate"))
+    return rows.select("target_city", "measure", "percentile", "days", "estimate")
+
+
+def frequent_names(
+    match_log: DataFrame,
+    columns: Sequence[str] = ("winner_name", "loser_name", "tourney_name"),
+    one_in: int = 500,
+) -> DataFrame:
+    """The names that fill at least one row in ``one_in``, such as placeholders for unknown players.
+
+    The counts are exact: each task sums its own rows first, which shuffles little more than a sketch would.
+    """
+    total = match_log.count()
+    names = match_log.select(one_row_each({"column_name": F.lit(name), "name": F.col(name)} for name in columns))
+    counts = names.dropna().groupBy("column_name", "name").agg(F.count("*").alias("estimated_rows"))
+    return counts.where(F.col("estimated_rows") * one_in >= total).withColumn("total_rows", F.lit(total).cast("bigint"))
+
+
+def _percentiles(values: Column, percentiles: Sequence[int]) -> Column:
+    """A map from percentile to one of the values; null if there are none."""
+    estimates = F.percentile_approx(values, [percentile / 100 for percentile in percentiles], PERCENTILE_ACCURACY)
+    return F.map_from_arrays(F.lit(list(percentiles)), estimates)

@@ -1,0 +1,43 @@
+"""Splitting matches by time, so that a model is always judged on matches later than those it learned from."""
+
+from fractions import Fraction
+from math import floor
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from matchform.operators.ordering import MATCH_ORDER, number_rows
+
+TRAIN, TEST = "train", "test"
+TRAIN_SHARE = Fraction(4, 5)
+
+
+class Cut(NamedTuple):
+    """The place in playing order where training ends. It labels any table of the same matches without a join."""
+
+    last_training_match: Row | None
+    train_rows: int
+    test_rows: int
+
+    def split(self) -> Column:
+        """``'train'`` up to and including the last training match, and ``'test'`` after it."""
+        if self.last_training_match is None:
+            return F.lit(TEST)
+        day, round_num, match_id = self.last_training_match
+        values = (F.lit(day.isoformat()).cast("date"), F.lit(round_num), F.lit(match_id).cast("bigint"))
+        last = F.struct(*[value.alias(name) for value, name in zip(values, MATCH_ORDER)])
+        return F.when(F.struct(*MATCH_ORDER) <= last, TRAIN).otherwise(TEST)
+
+
+def find_cut(matches: DataFrame, train_share: Fraction = TRAIN_SHARE) -> Cut:
+    """Find the exact cut after the oldest ``floor(n * train_share)`` matches. It may fall inside a day."""
+    numbered, total = number_rows(matches.select(*MATCH_ORDER), MATCH_ORDER, "position")
+    train_rows = floor(total * train_share)
+    last = numbered.where(F.col("position") == train_rows - 1).select(*MATCH_ORDER).collect()
+    return Cut(last[0] if last else None, train_rows, total - train_rows)
+
+
+def is_training() -> Column:
+    """Whether the row's ``split`` is the training one."""
+    return F.col("split") == TRAIN

@@ -1,0 +1,73 @@
+"""The player timeline: every match seen once from the winner's side and once from the loser's."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from matchform.functions.common import flag, named
+from matchform.functions.tennis import CHAMPION, FINAL, known_rank
+from matchform.operators.history import history_place
+from matchform.operators.joins import attach
+from matchform.schemas import TIMELINE
+
+
+def to_timeline(cleaned: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Two rows per cleaned match, in one pass. The match columns named in ``carry`` go to both."""
+    won = F.col("match_won") == 1
+
+    def own(name: str) -> Column:
+        return F.when(won, F.col(f"winner_{name}")).otherwise(F.col(f"loser_{name}"))
+
+    def other(name: str) -> Column:
+        return F.when(won, F.col(f"loser_{name}")).otherwise(F.col(f"winner_{name}"))
+
+    sides = cleaned.withColumn("match_won", F.explode(F.lit([1, 0]))).withColumns(
+        {
+            "player": own("name"),
+            "opponent": other("name"),
+            "round_num": F.when(won & (F.col("round_num") == FINAL), CHAMPION).otherwise(F.col("round_num")),
+            "rank": known_rank(own("rank")),
+            "opponent_rank": other("rank"),
+            "age": own("age"),
+            "opponent_age": other("age"),
+            "opponent_hand": other("hand"),
+            "player_ioc": own("ioc"),
+            "sets_dropped_this_match": own("sets_dropped"),
+            "injury_loss": flag(~won & F.col("retirement_or_wo")),
+        }
+    )
+    return sides.select(*TIMELINE, *carry)
+
+
+def player_names(matches: DataFrame) -> DataFrame:
+    """One ``player`` row per side of each raw or typed match: a cheap way to size the histories."""
+    return matches.select(F.explode(F.array("winner_name", "loser_name")).alias("player"))
+
+
+def with_host_country(located: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Add ``tourney_ioc``, the country of ``target_city``; null if the city is not listed."""
+    return attach(located.drop("tourney_ioc"), hosts.select("target_city", "tourney_ioc"), ["target_city"])
+
+
+def with_home_ground(timeline: DataFrame) -> DataFrame:
+    """Add ``is_home_ground`` to rows that carry ``tourney_ioc``. An unknown country on either side gives 0."""
+    return timeline.withColumn("is_home_ground", flag(F.col("player_ioc") == F.col("tourney_ioc")))
+
+
+def first_match_per_day(timeline: DataFrame) -> DataFrame:
+    """Each player's first row on every day they played, with the number of their rows that day."""
+    kept = F.struct("match_id", "match_won", "opponent", "round_num", "rank")
+    summary = {"first": F.min_by(kept, history_place()), "rows_that_day": F.count("*")}
+    days = timeline.groupBy("player", "estimated_match_date").agg(*named(summary))
+    return days.select("player", "estimated_match_date", "first.*", "rows_that_day")
+
+
+def latest_matches(timeline: DataFrame, count: int = 10) -> DataFrame:
+    """Each player's last ``count`` rows, with ``recency`` 1 for the newest.
+
+    Spark applies the limit before the shuffle too, so a player sends at most ``count`` rows from each task.
+    """
+    newest_first = Window.partitionBy("player").orderBy(history_place().desc())
+    ranked = timeline.where(F.col("player").isNotNull()).withColumn("recency", F.row_number().over(newest_first))
+    return ranked.where(F.col("recency") <= count)

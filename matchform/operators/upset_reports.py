@@ -1,0 +1,95 @@
+"""When underdogs win: by weather, by the gap in rank, and by court time against rest."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from matchform.functions.common import one_row_each
+from matchform.functions.tennis import UNRANKED, is_main_draw, ranks_differ, underdog_won
+from matchform.functions.weather import CONDITIONS, Condition, is_outdoor
+
+# The lower ends of the bands of rank difference.
+GAP_BANDS = (1, 10, 25, 50, 100, 250, 500)
+
+
+def upsets_by_weather(cleaned: DataFrame, conditions: Sequence[Condition] = CONDITIONS) -> DataFrame:
+    """Upsets and retirements in outdoor main-draw matches with, without and with unknown heat and wind."""
+
+    def state(condition: Condition) -> dict[str, Column]:
+        holds = condition.holds()
+        return {"condition": F.lit(condition.name), "state": F.when(holds, "yes").when(~holds, "no").otherwise("unknown")}
+
+    contests = cleaned.where(is_main_draw() & is_outdoor() & ranks_differ())
+    states = contests.select(underdog_won().alias("upset"), "retirement_or_wo", one_row_each(map(state, conditions)))
+    matches, upsets, retirements = F.count("*"), F.count_if("upset"), F.count_if("retirement_or_wo")
+    return states.groupBy("condition", "state").agg(
+        matches.alias("matches"),
+        upsets.alias("upsets"),
+        retirements.alias("retirements"),
+        (upsets / matches).alias("upset_rate"),
+        (retirements / matches).alias("retirement_rate"),
+    )
+
+
+def upsets_by_rank_gap(cleaned: DataFrame, bands: Sequence[int] = GAP_BANDS) -> DataFrame:
+    """How often the underdog wins a main-draw match, per surface and band of rank difference."""
+    contests = cleaned.where(is_main_draw() & ranks_differ()).withColumn("gap", F.abs(_rank_gap()))
+    band = F.coalesce(*[F.when(F.col("gap") >= start, start) for start in sorted(bands, reverse=True)])
+    matches, upsets = F.count("*"), F.count_if(underdog_won())
+    return contests.groupBy("surface", band.alias("gap_from")).agg(
+        matches.alias("matches"), upsets.alias("upsets"), (upsets / matches).alias("upset_rate")
+    )
+
+
+def biggest_upsets(cleaned: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` completed main-draw wins over the widest gap in rank, per season and surface.
+
+    Spark applies the limit before the shuffle too, so the few groups receive ``count`` rows from each task.
+    """
+    both_ranked = (F.col("winner_rank") != UNRANKED) & (F.col("loser_rank") != UNRANKED)
+    completed = is_main_draw() & F.col("surface").isNotNull() & ~F.col("retirement_or_wo")
+    upsets = cleaned.where(completed & both_ranked & underdog_won()).withColumn("rank_gap", _rank_gap())
+    widest = Window.partitionBy("match_year", "surface").orderBy(F.desc("rank_gap"), "estimated_match_date", "match_id")
+    ranked = upsets.select(
+        "match_year",
+        "surface",
+        F.row_number().over(widest).alias("place"),
+        "match_id",
+        "estimated_match_date",
+        "winner_name",
+        "loser_name",
+        "winner_rank",
+        "loser_rank",
+        "rank_gap",
+    )
+    return ranked.where(F.col("place") <= count)
+
+
+def court_time_versus_rest(pairs: DataFrame, max_hours: int = 4) -> DataFrame:
+    """Win rates by a player's extra hours on court in the tournament and by who had more days of rest.
+
+    ``pairs`` needs the edges of ``time_on_court_this_tournament`` and ``days_since_last_match``. Matches are
+    counted from the winner's side, and each cell is then mirrored for the losers.
+    """
+    hours = (F.col("time_on_court_this_tournament_edge") / 60).cast("bigint")
+    cells = pairs.groupBy(
+        F.greatest(F.least(hours, F.lit(max_hours)), F.lit(-max_hours)).cast("int").alias("hours"),
+        F.signum("days_since_last_match_edge").cast("int").alias("rested"),
+    ).count()
+
+    def side(sign: int) -> dict[str, Column]:
+        rested = F.col("rested") * sign
+        return {
+            "extra_hours": F.col("hours") * sign,
+            "rest": F.when(rested > 0, "more").when(rested < 0, "less").otherwise("same"),
+            "won": F.col("count") * int(sign > 0),
+        }
+
+    appearances, wins = F.sum("count"), F.sum("won")
+    sides = cells.select("count", one_row_each([side(1), side(-1)])).groupBy("extra_hours", "rest")
+    return sides.agg(appearances.alias("appearances"), wins.alias("wins"), (wins / appearances).alias("win_rate"))
+
+
+def _rank_gap() -> Column:
+    return F.col("winner_rank").cast("bigint") - F.col("loser_rank")

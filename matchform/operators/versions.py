@@ -1,0 +1,53 @@
+"""Recognising the same match across repeated and corrected deliveries."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from matchform.functions.common import named
+from matchform.schemas import MATCH
+
+
+def group_by_match(rows: DataFrame) -> GroupedData:
+    """Group by tournament, match number, round and the two names in either order; null equals null.
+
+    The order of the names is ignored because a correction may reverse the winner.
+    """
+    winner, loser = F.col("winner_name"), F.col("loser_name")
+    # least() skips nulls, which would make a half-named match equal to a player facing themself.
+    lower = F.when(winner.isNotNull() & loser.isNotNull(), F.least(winner, loser))
+    names = {"lower_name": lower, "higher_name": F.greatest(winner, loser)}
+    return rows.groupBy("tourney_id", "match_num", "round", *named(names))
+
+
+def latest_versions(rows: DataFrame, precedence: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Keep, whole, the version of each match that is highest in ``precedence``, where null is lowest.
+
+    The columns in ``totals`` are aggregated over all versions instead. Versions are reduced before the shuffle,
+    so a match that is sent endlessly costs one row per task.
+    """
+    own = [name for name in rows.columns if name not in totals]
+    latest = F.max_by(F.struct(*own), F.struct(*precedence)).alias("latest")
+    return group_by_match(rows).agg(latest, *named(totals)).select("latest.*", *totals)
+
+
+def duplicate_matches(matches: DataFrame) -> DataFrame:
+    """The typed matches that were logged more than once, with their number of copies and distinct versions."""
+    versions = matches.groupBy(*MATCH).agg(
+        F.min("match_id").alias("first_match_id"),
+        F.max("match_id").alias("last_match_id"),
+        F.count("*").alias("copies"),
+    )
+    higher_name_won = F.col("winner_name").eqNullSafe(F.greatest("winner_name", "loser_name"))
+    summary = {
+        "first_match_id": F.min("first_match_id"),
+        "last_match_id": F.max("last_match_id"),
+        "copies": F.sum("copies"),
+        "versions": F.count("*"),
+        "winner_disputed": F.bool_or(higher_name_won) & F.bool_or(~higher_name_won),
+    }
+    repeated = group_by_match(versions).agg(*named(summary)).where(F.col("copies") > 1)
+    return repeated.select(
+        "first_match_id", "last_match_id", "tourney_id", "match_num", "round", "copies", "versions", "winner_disputed"
+    )

@@ -1,0 +1,92 @@
+"""Checks on the way from tournament name to city, station and weather."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from matchform.functions.common import flag, named, one_row_each
+from matchform.functions.weather import is_outdoor
+from matchform.operators.enrichment import OBSERVED, has_full_weather, with_weather_candidates
+from matchform.operators.weather import FALLBACKS, DateRange
+from matchform.schemas import WEATHER_MEASURES
+
+
+def station_coverage(stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """For every listed city, whether its station delivered weather and for which days."""
+    days = weather.groupBy("target_city").agg(
+        F.count("*").alias("days"),
+        F.count_if(has_full_weather()).alias("complete_days"),
+        F.min("weather_date").alias("first_day"),
+        F.max("weather_date").alias("last_day"),
+    )
+    listed = stations.select("target_city", "station_id", "resolution").join(days, "target_city", "left")
+    status = F.when(F.col("days") > 0, "retrieved").otherwise("empty")
+    return listed.fillna(0, ["days", "complete_days"]).withColumn("status", status)
+
+
+def city_mapping(located: DataFrame) -> DataFrame:
+    """The city and match count of each outdoor tournament name, sorted by name."""
+    names = located.where(is_outdoor()).groupBy("tourney_name", "target_city").agg(F.count("*").alias("matches"))
+    return names.orderBy(F.asc_nulls_last("tourney_name"))
+
+
+def missing_weather(enriched: DataFrame) -> DataFrame:
+    """The outdoor tournament days that lack a measure even after the monthly fallback, sorted by name."""
+    lacking = enriched.where(is_outdoor() & ~has_full_weather())
+    days = lacking.select("tourney_name", "target_city", "estimated_match_date", *WEATHER_MEASURES).distinct()
+    return days.orderBy(F.asc_nulls_last("tourney_name"), F.asc_nulls_last("estimated_match_date"))
+
+
+def weather_sources(matches: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per city and measure, how many located and dated outdoor matches get a reading, a fallback or nothing."""
+    counts = {"matches": F.count("*")}
+    for measure in WEATHER_MEASURES:
+        counts[f"{measure}_observed"] = F.count(OBSERVED[measure])
+        counts[f"{measure}_known"] = F.count(F.coalesce(OBSERVED[measure], FALLBACKS[measure]))
+
+    def sources(measure: str) -> dict[str, Column]:
+        total, observed, known = F.col("matches"), F.col(f"{measure}_observed"), F.col(f"{measure}_known")
+        return {
+            "measure": F.lit(measure),
+            "matches": total,
+            "observed": observed,
+            "imputed": known - observed,
+            "missing": total - known,
+        }
+
+    cities = with_weather_candidates(matches.where(is_outdoor()), weather).groupBy("target_city").agg(*named(counts))
+    return cities.select("target_city", one_row_each(map(sources, WEATHER_MEASURES)))
+
+
+def temperature_gaps(stations: DataFrame, weather: DataFrame, span: DateRange) -> DataFrame:
+    """Each city's runs of days in ``span`` without a mean temperature.
+
+    A gap lies between two neighbouring known days, so no calendar is generated. A city has at most one row
+    per day, which bounds its window.
+    """
+    first, last = span.columns()
+    known = weather.where(F.col("average_temp").isNotNull()).select("target_city", "weather_date")
+    fences = known.unionByName(stations.select("target_city", F.date_add(last, 1).alias("weather_date")))
+    previous = F.lag("weather_date").over(Window.partitionBy("target_city").orderBy("weather_date"))
+    runs = fences.select(
+        "target_city",
+        F.coalesce(F.date_add(previous, 1), first).alias("gap_start"),
+        F.date_sub("weather_date", 1).alias("gap_end"),
+    )
+    return runs.withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1).where(F.col("gap_days") > 0)
+
+
+def lookup_gaps(located: DataFrame, stations: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The cities that have no station, no host country or no match."""
+    mentions = (
+        located.select("target_city", flag(is_outdoor()).alias("outdoor"))
+        .unionByName(stations.select("target_city", "station_id"), allowMissingColumns=True)
+        .unionByName(hosts.select("target_city", "tourney_ioc"), allowMissingColumns=True)
+    )
+    cities = mentions.groupBy("target_city").agg(
+        F.count("outdoor").alias("matches"),
+        F.count_if(F.col("outdoor") == 1).alias("outdoor_matches"),
+        (F.count("station_id") > 0).alias("has_station"),
+        (F.count("tourney_ioc") > 0).alias("has_host"),
+    )
+    complete = F.col("has_station") & F.col("has_host") & (F.col("matches") > 0)
+    return cities.where(F.col("target_city").isNotNull() & ~complete)

@@ -1,0 +1,209 @@
+"""Column names and types of the input tables and of the tables that the jobs store.
+
+A schema is an ordered mapping from column name to Spark SQL type.
+"""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+
+Schema = Mapping[str, str]
+
+MATCH = {
+    "tourney_id": "string",
+    "tourney_name": "string",
+    "tourney_date": "int",
+    "surface": "string",
+    "indoor": "string",
+    "draw_size": "int",
+    "match_num": "int",
+    "round": "string",
+    "best_of": "int",
+    "score": "string",
+    "minutes": "int",
+    "winner_name": "string",
+    "loser_name": "string",
+    "winner_rank": "int",
+    "loser_rank": "int",
+    "winner_age": "double",
+    "loser_age": "double",
+    "winner_hand": "string",
+    "loser_hand": "string",
+    "winner_ioc": "string",
+    "loser_ioc": "string",
+}
+
+MATCH_INTEGERS = tuple(name for name, kind in MATCH.items() if kind == "int")
+
+WEATHER_MEASURES = ("average_temp", "max_temp", "wind_speed_kmh")
+
+CITY_WEATHER = {"target_city": "string", "weather_date": "date", **dict.fromkeys(WEATHER_MEASURES, "double")}
+
+ENRICHED_MATCH = {
+    "match_id": "bigint",
+    **MATCH,
+    "clean_tourney_date": "date",
+    "target_city": "string",
+    "estimated_match_date": "date",
+    **dict.fromkeys(WEATHER_MEASURES, "double"),
+}
+
+TIMELINE = {
+    "match_id": "bigint",
+    "match_won": "int",
+    "player": "string",
+    "opponent": "string",
+    "estimated_match_date": "date",
+    "match_year": "int",
+    "tourney_id": "string",
+    "surface": "string",
+    "round_num": "int",
+    "minutes": "int",
+    "rank": "int",
+    "opponent_rank": "int",
+    "age": "double",
+    "opponent_age": "double",
+    "opponent_hand": "string",
+    "player_ioc": "string",
+    "sets_dropped_this_match": "int",
+    "injury_loss": "int",
+}
+
+WEATHER_FLAGS = ("is_extreme_heat", "is_hot_weather", "is_windy_weather")
+
+# The features that follow from match results alone, without weather or venue.
+RESULT_FEATURES = {
+    "avg_career_rank": "double",
+    "career_high_rank": "int",
+    "days_since_career_high": "int",
+    "days_since_last_match": "int",
+    "time_on_court_last_match": "int",
+    "time_on_court_this_tournament": "bigint",
+    "sets_dropped_this_tournament": "bigint",
+    "best_win_this_tournament": "int",
+    "matches_on_surface_this_season": "bigint",
+    "surface_win_pct": "double",
+    "surface_win_streak": "bigint",
+    "win_pct_against_opponent_hand": "double",
+    "h2h_wins": "bigint",
+    "h2h_total_matches": "bigint",
+    "h2h_win_pct": "double",
+    "main_draw_wins_last_tournament": "bigint",
+    "days_since_last_injury": "int",
+    "best_win_last_30_days": "int",
+}
+
+PLAYER_FEATURES = {
+    **TIMELINE,
+    "target_city": "string",
+    **dict.fromkeys(WEATHER_FLAGS, "int"),
+    **RESULT_FEATURES,
+    "extreme_heat_win_pct": "double",
+    "hot_weather_win_pct": "double",
+    "windy_weather_win_pct": "double",
+    "is_home_ground": "int",
+}
+
+# The stored feature table also holds the values that make a feature easy to check by eye.
+STORED_FEATURES = {
+    "match_row_id": "bigint",
+    **PLAYER_FEATURES,
+    "career_high_date": "date",
+    "previous_match_date": "date",
+    "last_injury_date": "date",
+    "tourney_ioc": "string",
+    "beaten_opponent_rank": "int",
+}
+
+# The values that the model compares between the two players, in the order of its input vector.
+MODEL_FEATURES = (
+    "rank",
+    "age",
+    "avg_career_rank",
+    "career_high_rank",
+    "days_since_career_high",
+    "days_since_last_match",
+    "main_draw_wins_last_tournament",
+    "time_on_court_last_match",
+    "time_on_court_this_tournament",
+    "sets_dropped_this_tournament",
+    "best_win_this_tournament",
+    "best_win_last_30_days",
+    "days_since_last_injury",
+    "matches_on_surface_this_season",
+    "surface_win_pct",
+    "surface_win_streak",
+    "win_pct_against_opponent_hand",
+    "h2h_wins",
+    "h2h_total_matches",
+    "h2h_win_pct",
+    "is_home_ground",
+    "extreme_heat_win_pct",
+    "hot_weather_win_pct",
+    "windy_weather_win_pct",
+)
+
+MODEL_INPUTS = tuple(f"{name}_diff" for name in MODEL_FEATURES)
+
+_FIXTURE_SIDE = {"name": "string", "rank": "int", "age": "double", "hand": "string", "ioc": "string"}
+
+INPUT_TABLES: Mapping[str, Schema] = {
+    "match_log": {
+        "match_id": "bigint",
+        **MATCH,
+        **dict.fromkeys(MATCH_INTEGERS, "string"),
+        "received_at": "timestamp_ntz",
+    },
+    "match_files": {"file_name": "string", "received_at": "timestamp_ntz", "content": "string"},
+    "station_daily": {
+        "station_id": "string",
+        "time": "date",
+        "temp": "double",
+        "tmax": "double",
+        "wspd": "double",
+        "fetched_at": "timestamp_ntz",
+    },
+    "station_hourly": {
+        "station_id": "string",
+        "time": "timestamp_ntz",
+        "temp": "double",
+        "wspd": "double",
+        "fetched_at": "timestamp_ntz",
+    },
+    "city_stations": {"target_city": "string", "station_id": "string", "resolution": "string"},
+    "host_countries": {"target_city": "string", "tourney_ioc": "string"},
+    "city_rules": {"priority": "bigint", "kind": "string", "pattern": "string", "target_city": "string"},
+    "scheduled_matches": {
+        "fixture_id": "bigint",
+        "tourney_id": "string",
+        "tourney_name": "string",
+        "match_date": "date",
+        "surface": "string",
+        "indoor": "string",
+        "round": "string",
+        **{f"{side}_{name}": kind for side in ("p1", "p2") for name, kind in _FIXTURE_SIDE.items()},
+    },
+}
+
+
+class MissingColumnsError(ValueError):
+    """A table lacks columns that a step needs."""
+
+
+def ddl(schema: Schema) -> str:
+    """Spell a schema the way Spark's readers take it."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
+
+
+def quoted(name: str) -> str:
+    """Quote a column name, so that dots and spaces in it mean nothing to Spark."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> DataFrame:
+    """Return ``rows``, or raise an error that names every column that ``table`` lacks."""
+    present = set(rows.columns)
+    missing = [name for name in names if name not in present]
+    if missing:
+        raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
+    return rows

@@ -1,0 +1,28 @@
+"""A Spark session with the settings that suit these jobs. Any other session works as well."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every Column costs more than planning a wide query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return the running session or start one. Without ``master``, ``spark-submit`` decides."""
+    builder = SparkSession.builder.appName("matchform").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle can spread its rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

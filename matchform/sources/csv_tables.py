@@ -1,0 +1,42 @@
+"""CSV tables that read back exactly as they were written. A table is a folder of part files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchform.schemas import Schema, ddl
+
+# Files with quoted line breaks cannot be split between tasks, so no file may grow large.
+ROWS_PER_FILE = 1_000_000
+
+# A Unicode noncharacter. Telling the reader that it means null keeps "" apart from an absent value.
+_NULL_MARKER = "\uffff"
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Overwrite ``path``. Every file has a header, and sorted rows stay sorted in file name order."""
+    rows.write.mode("overwrite").options(
+        header=True,
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=ROWS_PER_FILE,
+    ).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read what :func:`write_csv` wrote. A header or value that does not fit ``schema`` fails the job."""
+    reader = spark.read.schema(ddl(schema)).options(
+        header=True,
+        escape='"',
+        lineSep="\n",
+        multiLine=True,
+        nullValue=_NULL_MARKER,
+        enforceSchema=False,
+        mode="FAILFAST",
+    )
+    return reader.csv(path)
+
+
+def read_foreign_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Read a CSV table from elsewhere by its header. Columns are text unless ``infer_types`` is set."""
+    return spark.read.options(header=True, escape='"', multiLine=True, inferSchema=infer_types).csv(path)

@@ -1,0 +1,23 @@
+"""A small record of progress that survives a stop at any moment."""
+
+import json
+
+from pyspark.sql import SparkSession
+
+from matchform.sources.filesystem import join, list_names, publish_text, read_text
+
+
+class Journal:
+    """A folder of numbered JSON documents, of which the last one counts."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        names = [name for name in list_names(spark, folder) if name.endswith(".json")]
+        self.number = int(names[-1].removesuffix(".json")) if names else 0
+        self.latest: dict = json.loads(read_text(spark, join(folder, names[-1]))) if names else {}
+
+    def append(self, document: dict) -> None:
+        """Publish the next document; fails if another writer has done so since this journal was opened."""
+        publish_text(self._spark, join(self._folder, f"{self.number + 1:010d}.json"), json.dumps(document))
+        self.number += 1
+        self.latest = document

@@ -1,0 +1,40 @@
+"""The input tables in a data folder.
+
+A table is ``NAME.parquet``, a file or a folder of files. Failing that it may be ``NAME.csv``, and
+``match_files`` may be a folder that holds the delivered CSV files themselves.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchform.schemas import INPUT_TABLES, ddl, require_columns
+from matchform.sources.csv_tables import read_foreign_csv
+from matchform.sources.filesystem import exists, join
+from matchform.sources.match_files import file_stream_options, read_drop_folder, watch_drop_folder
+
+FILES_PER_BATCH = 10_000
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table and check that it has its required columns. Further columns are kept."""
+    schema, stem = INPUT_TABLES[name], join(data_dir, name)
+    if exists(spark, f"{stem}.parquet"):
+        return require_columns(spark.read.parquet(f"{stem}.parquet"), schema, name)
+    if exists(spark, f"{stem}.csv"):
+        text = require_columns(read_foreign_csv(spark, f"{stem}.csv"), schema, name)
+        return text.withColumns({column: F.col(column).try_cast(kind) for column, kind in schema.items()})
+    if name == "match_files" and exists(spark, stem):
+        return read_drop_folder(spark, stem)
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read a Parquet input table, or the folder of match files, as a stream with its declared schema."""
+    stem = join(data_dir, name)
+    if name == "match_files" and not exists(spark, f"{stem}.parquet"):
+        return watch_drop_folder(spark, stem, files_per_batch)
+    if not exists(spark, f"{stem}.parquet"):
+        raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**file_stream_options(files_per_batch))
+    # A stream takes a folder or a pattern. Spelt as a pattern, the table may also be a single file.
+    return reader.parquet(f"{stem}[.]parquet")

@@ -1,0 +1,153 @@
+"""A partitioned Parquet table whose merges happen completely or not at all.
+
+Spark's dynamic partition overwrite can leave old and new partitions mixed when a job stops. Here a merge
+writes the partitions it touches to a new folder, and then publishes one small version file that names the
+current folder of every partition. A table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from matchform.sources.filesystem import join, list_names
+from matchform.sources.journal import Journal
+from matchform.sources.scratch import TemporaryTables
+
+Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+
+BUCKETS_SETTING = "spark.matchform.table.buckets"
+
+_PART = "part"
+
+
+class Delivery(NamedTuple):
+    """Names a set of changes. A table skips the delivery that it last took from the same source."""
+
+    source: str
+    stamp: str
+
+
+def by_month(date_column: str) -> str:
+    """Partition by calendar month, for tables whose changes cluster in recent dates."""
+    return f"coalesce(year({date_column}) * 100 + month({date_column}), 0)"
+
+
+def by_hash(spark: SparkSession, column: str) -> str:
+    """Partition by a hash of one column, into as many buckets as configured or else one per core."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
+class VersionedTable:
+    """The table at ``path``.
+
+    ``partition_by`` is a SQL expression that gives each row an integer from a bounded range, and the same one
+    to all versions of a row. It is fixed by the first merge, so a table keeps its layout on any cluster.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str) -> None:
+        self._spark, self._path = spark, path
+        self._journal = Journal(spark, join(path, "versions"))
+        self._partition_by = self._journal.latest.get("partition_by", partition_by)
+
+    @property
+    def version(self) -> int:
+        """The number of versions published so far."""
+        return self._journal.number
+
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self.version > 0
+
+    def has_applied(self, delivery: Delivery) -> bool:
+        """Whether ``delivery`` is the last one taken from its source."""
+        return self._entry("applied").get(delivery.source) == delivery.stamp
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been stored at {self._path}")
+        return self._read(self._entry("folders"), StructType.fromJson(self._entry("schema")))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those partitions into which ``rows`` fall."""
+        return self._read(self._partitions_of(rows), StructType.fromJson(self._entry("schema")))
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Make the table readable before its first rows arrive."""
+        if not self.exists():
+            self._publish(schema, {}, None)
+
+    def merge(self, changes: DataFrame, resolve: Resolver, delivery: Delivery | None = None) -> None:
+        """Replace the partitions that ``changes`` touch with ``resolve(their stored rows, changes)``."""
+        if delivery and self.has_applied(delivery):
+            return
+        touched = self._partitions_of(changes)
+        schema = StructType.fromJson(self._entry("schema")) if self.exists() else changes.schema
+        merged = resolve(self._read(touched, schema), changes)
+
+        folder = uuid.uuid4().hex
+        target = join(self._path, "data", folder)
+        # Rebalancing gives small partitions one file each and splits large ones between tasks.
+        parted = merged.withColumn(_PART, F.expr(self._partition_by)).hint("rebalance", _PART)
+        parted.write.partitionBy(_PART).parquet(target)
+
+        kept = {part: old for part, old in self._entry("folders").items() if part not in touched}
+        written = {name: folder for name in list_names(self._spark, target) if name.startswith(f"{_PART}=")}
+        self._publish(merged.schema, kept | written, delivery)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], delivery: Delivery | None = None) -> None:
+        """Insert ``changes``, replacing the stored rows with the same keys. Null keys equal each other."""
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            replaced = new.select(*[F.col(key).alias(f"new_{key}") for key in keys])
+            same_key = [F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys]
+            return stored.join(replaced, same_key, "left_anti").unionByName(new)
+
+        if delivery and self.has_applied(delivery):
+            return
+        # Against stored rows the changes are read three times: for their partitions, their keys and their values.
+        with TemporaryTables() as temporary:
+            self.merge(temporary.store(changes) if self._entry("folders") else changes, replace, delivery)
+
+    def superseded_folders(self) -> list[str]:
+        """Partition folders that the current version no longer uses. They may go once no job is running."""
+        data, current = join(self._path, "data"), self._entry("folders")
+        return [
+            join(data, folder, part)
+            for folder in list_names(self._spark, data)
+            for part in list_names(self._spark, join(data, folder))
+            if part.startswith(f"{_PART}=") and current.get(part) != folder
+        ]
+
+    def _entry(self, name: str) -> dict:
+        return self._journal.latest.get(name, {})
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """The stored partitions into which ``rows`` fall."""
+        stored = self._entry("folders")
+        if not stored:
+            return set()
+        values = rows.select(F.expr(self._partition_by)).distinct().collect()
+        return {f"{_PART}={value}" for (value,) in values} & stored.keys()
+
+    def _read(self, parts: Collection[str], schema: StructType) -> DataFrame:
+        if not parts:
+            return self._spark.createDataFrame([], schema).limit(0)
+        folders = self._entry("folders")
+        paths = [join(self._path, "data", folders[part], part) for part in parts]
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _publish(self, schema: StructType, folders: dict[str, str], delivery: Delivery | None) -> None:
+        self._journal.append(
+            {
+                "partition_by": self._partition_by,
+                "schema": schema.jsonValue(),
+                "folders": folders,
+                "applied": self._entry("applied") | ({delivery.source: delivery.stamp} if delivery else {}),
+            }
+        )

@@ -1,0 +1,64 @@
+"""What all streaming jobs share: a folder, a checkpoint in it, and a result that can be read at any time."""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from matchform.sources.filesystem import join
+from matchform.sources.versioned_table import Delivery, VersionedTable
+
+
+class StreamJob(ABC):
+    """A stream with its checkpoint and tables in ``folder``. Started again there, it carries on where it stopped."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+
+    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the stream. With an ``interval`` such as ``"1 minute"`` it runs until stopped."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.writer(arrivals).option("checkpointLocation", join(self.folder, "checkpoint"))
+        return writer.trigger(**trigger).start()
+
+    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+        """Take in everything that has arrived, stop, and return the result."""
+        self.start(arrivals).awaitTermination()
+        return self.result()
+
+    @abstractmethod
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        """The steps and the sink of the stream."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The stored result as of the last finished micro-batch."""
+
+
+class MergingStreamJob(StreamJob):
+    """A stream that merges each micro-batch into versioned tables.
+
+    The batch number goes into each table with the merge, so a batch replayed after a stop counts once.
+    """
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        rows = self.prepare(arrivals)
+        self.create_tables(rows)
+        sink = rows.writeStream.outputMode("update")
+        return sink.foreachBatch(lambda batch, number: self.merge(batch, Delivery("stream", str(number))))
+
+    def table(self, name: str, partition_by: str) -> VersionedTable:
+        """One of the job's tables, at its current version."""
+        return VersionedTable(self.spark, join(self.folder, name), partition_by)
+
+    @abstractmethod
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """The streaming steps before the merge."""
+
+    @abstractmethod
+    def create_tables(self, prepared: DataFrame) -> None:
+        """Make the tables readable before the first batch. Only the schema of ``prepared`` is used."""
+
+    @abstractmethod
+    def merge(self, batch: DataFrame, delivery: Delivery) -> None:
+        """Bring the tables up to date with one micro-batch of prepared rows."""

@@ -1,0 +1,42 @@
+"""Daily station weather, kept current from hourly readings that come late and get revised."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchform.operators.joins import attach
+from matchform.operators.weather import current_readings, newest_readings, roll_up_hours
+from matchform.sources.versioned_table import Delivery, VersionedTable, by_month
+from matchform.streaming.base import MergingStreamJob
+
+_DAY_KEY = ["station_id", "weather_date"]
+
+
+class DailyWeatherStream(MergingStreamJob):
+    """Keeps the current reading of every hour, and rolls up again each day that a batch touches.
+
+    A revision can lower a day's maximum, so the daily row alone would not be enough to update.
+    """
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("station_id", "time", "temp", "wspd", "fetched_at")
+
+    def create_tables(self, prepared: DataFrame) -> None:
+        self._hours().create_if_absent(current_readings(prepared).schema)
+        self._days().create_if_absent(roll_up_hours(prepared).schema)
+
+    def merge(self, batch: DataFrame, delivery: Delivery) -> None:
+        hours = self._hours()
+        hours.merge(batch, newest_readings, delivery)
+        day = F.col("time").cast("date").alias("weather_date")
+        changed = batch.select("station_id", day).distinct()
+        current = attach(hours.read_near(batch).select("*", day), changed, _DAY_KEY, "left_semi")
+        self._days().upsert(roll_up_hours(current), _DAY_KEY, delivery)
+
+    def result(self) -> DataFrame:
+        return self._days().read()
+
+    def _hours(self) -> VersionedTable:
+        return self.table("hours", by_month("time"))
+
+    def _days(self) -> VersionedTable:
+        return self.table("days", by_month("weather_date"))

@@ -1,0 +1,50 @@
+"""Matches enriched as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from matchform.operators.enrichment import enrich, with_weather_flags
+from matchform.operators.matches import type_matches
+from matchform.schemas import ENRICHED_MATCH, WEATHER_FLAGS, ddl
+from matchform.sources.filesystem import join
+from matchform.sources.journal import Journal
+from matchform.sources.scratch import materialize
+from matchform.streaming.base import StreamJob
+
+_STORED = {**ENRICHED_MATCH, **dict.fromkeys(WEATHER_FLAGS, "int")}
+
+
+class EnrichedMatchStream(StreamJob):
+    """Appends each arriving match with its city, estimated day, weather and weather flags.
+
+    ``rules`` and the city ``weather`` are at rest; the weather is computed once per start, not once per batch.
+    A long list of rules is applied by grouping the batch's names, which an appending stream cannot do itself.
+    So each micro-batch is enriched as a batch and written to its own partition, which a replay overwrites.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: DataFrame, weather: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self._rules, self._weather = rules, weather
+        self._path = join(folder, "matches")
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        weather, finished = materialize(self._weather), self._finished()
+
+        def append(batch: DataFrame, number: int) -> None:
+            if finished.latest.get("batch") != number:
+                rows = with_weather_flags(enrich(batch, self._rules, weather)).select(*_STORED)
+                rows.write.mode("overwrite").parquet(join(self._path, f"batch={number}"))
+                finished.append({"batch": number})
+
+        return type_matches(arrivals).writeStream.foreachBatch(append)
+
+    def result(self) -> DataFrame:
+        finished = self._finished().latest
+        if not finished:
+            return self.spark.createDataFrame([], ddl(_STORED))
+        stored = self.spark.read.schema(ddl({**_STORED, "batch": "bigint"})).parquet(self._path)
+        return stored.where(F.col("batch") <= finished["batch"]).drop("batch")
+
+    def _finished(self) -> Journal:
+        return Journal(self.spark, join(self.folder, "finished"))

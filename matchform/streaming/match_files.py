@@ -1,0 +1,44 @@
+"""The master list of matches, fed by files as they land."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from matchform.operators.matches import parse_numbers
+from matchform.schemas import MATCH, ddl
+from matchform.sources.filesystem import join
+from matchform.sources.match_files import accepted_records, match_records, rejected_records
+from matchform.streaming.base import StreamJob
+
+_STORED = {
+    "file_name": "string",
+    "record_number": "bigint",
+    **MATCH,
+    "extras": "map<string, string>",
+    "rejected_record": "string",
+    "outcome": "string",
+}
+
+
+class MatchFileStream(StreamJob):
+    """Appends the records of arriving match files, each file lined up by its own header.
+
+    Accepted and rejected records are two partitions of one file sink, so a file is parsed once and both are
+    committed together. Extra columns are kept in a map, so a new one never changes the schema.
+    """
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        outcome = F.when(F.col("rejected_record").isNull(), "accepted").otherwise("rejected")
+        records = parse_numbers(match_records(arrivals)).withColumn("outcome", outcome).select(*_STORED)
+        return records.writeStream.format("parquet").partitionBy("outcome").option("path", join(self.folder, "records"))
+
+    def result(self) -> DataFrame:
+        return accepted_records(self._stored("accepted"))
+
+    def rejected(self) -> DataFrame:
+        """The records that had more fields than their header, with their file names."""
+        return rejected_records(self._stored("rejected"))
+
+    def _stored(self, outcome: str) -> DataFrame:
+        records = self.spark.read.schema(ddl(_STORED)).parquet(join(self.folder, "records"))
+        return records.where(F.col("outcome") == outcome).drop("outcome")

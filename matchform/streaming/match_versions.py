@@ -1,0 +1,35 @@
+"""The current version of every match, from a stream with repeats and corrections."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchform.operators.matches import parse_numbers
+from matchform.operators.versions import latest_versions
+from matchform.schemas import MATCH
+from matchform.sources.versioned_table import Delivery, VersionedTable, by_hash
+from matchform.streaming.base import MergingStreamJob
+
+
+class MatchVersionStream(MergingStreamJob):
+    """Keeps each match's record with the latest ``received_at``, then ``match_id``, and counts its deliveries."""
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        once = F.lit(1).cast("bigint").alias("deliveries")
+        return parse_numbers(arrivals).select("match_id", *MATCH, "received_at", once)
+
+    def create_tables(self, prepared: DataFrame) -> None:
+        self._matches().create_if_absent(prepared.schema)
+
+    def merge(self, batch: DataFrame, delivery: Delivery) -> None:
+        self._matches().merge(batch, _newest, delivery)
+
+    def result(self) -> DataFrame:
+        return self._matches().read()
+
+    def _matches(self) -> VersionedTable:
+        return self.table("matches", by_hash(self.spark, "tourney_id"))
+
+
+def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    versions = stored.unionByName(arrived)
+    return latest_versions(versions, ["received_at", "match_id"], {"deliveries": F.sum("deliveries")})

@@ -1,0 +1,98 @@
+"""Every player's current form, kept right when results arrive out of order."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.common import flag, named
+from matchform.functions.tennis import UNRANKED
+from matchform.operators.history import history_place
+from matchform.operators.joins import attach
+from matchform.operators.matches import clean_records
+from matchform.operators.timeline import to_timeline
+from matchform.sources.scratch import TemporaryTables
+from matchform.sources.versioned_table import Delivery, VersionedTable, by_hash
+from matchform.streaming.base import MergingStreamJob
+
+# How two partial summaries of a player combine. None of these depends on the order of arrival.
+_COMBINE = {
+    "matches": F.sum,
+    "wins": F.sum,
+    "rank_total": F.sum,
+    "ranked_matches": F.sum,
+    "best_rank": F.min,
+    "last_match": F.max,
+    "last_loss": F.max,
+    "last_injury_date": F.max,
+}
+
+
+class PlayerFormStream(MergingStreamJob):
+    """Keeps one summary per player, and beside it the wins since each player's last loss.
+
+    A late loss can cut a winning streak anywhere, so the streak is kept as rows and not as a number. The last
+    loss only ever moves forward, so wins before it are dropped for good and no full history is stored.
+    """
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """Each timeline row as the summary of a one-match history."""
+        place, won = history_place(), F.col("match_won")
+        summary = {
+            "matches": F.lit(1),
+            "wins": won,
+            "rank_total": F.col("rank"),
+            "ranked_matches": flag(F.col("rank").isNotNull()),
+            "best_rank": F.col("rank"),
+            "last_match": F.struct(place.alias("place"), "estimated_match_date", "minutes"),
+            "last_loss": F.when(won == 0, place),
+            "last_injury_date": F.when(F.col("injury_loss") == 1, F.col("estimated_match_date")),
+        }
+        return to_timeline(clean_records(arrivals)).dropna(subset=["player"]).select("player", *named(summary))
+
+    def create_tables(self, prepared: DataFrame) -> None:
+        self._players().create_if_absent(_combine(prepared).withColumn("win_streak", F.col("wins")).schema)
+        self._open_wins().create_if_absent(_wins(prepared).schema)
+
+    def merge(self, batch: DataFrame, delivery: Delivery) -> None:
+        """The summaries are stored last, so that a stop in between replays the batch against the old ones."""
+        players, open_wins = self._players(), self._open_wins()
+        if players.has_applied(delivery):
+            return
+        with TemporaryTables() as temporary:
+            batch = temporary.store(batch)
+            known = attach(players.read_near(batch), batch.select("player").distinct(), ["player"], "left_semi")
+            changed = temporary.store(_combine(known.drop("win_streak").unionByName(batch)))
+
+            def still_open(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+                wins = attach(stored.unionByName(_wins(arrived)), changed.select("player", "last_loss"), ["player"])
+                return wins.where(F.coalesce(F.col("place") > F.col("last_loss"), F.lit(True))).drop("last_loss")
+
+            open_wins.merge(batch, still_open, delivery)
+            streaks = open_wins.read_near(changed).groupBy("player").agg(F.count("*").alias("win_streak"))
+            players.upsert(changed.join(streaks, "player", "left").fillna(0, ["win_streak"]), ["player"], delivery)
+
+    def result(self) -> DataFrame:
+        def or_unranked(rank: Column) -> Column:
+            return F.coalesce(rank, F.lit(UNRANKED))
+
+        form = {
+            "avg_career_rank": or_unranked(F.try_divide("rank_total", "ranked_matches")),
+            "career_high_rank": or_unranked(F.col("best_rank")),
+            "last_match_date": F.col("last_match.estimated_match_date"),
+            "last_match_minutes": F.col("last_match.minutes"),
+        }
+        players = self._players().read()
+        return players.select("player", "matches", "wins", *named(form), "win_streak", "last_injury_date")
+
+    def _players(self) -> VersionedTable:
+        return self.table("players", by_hash(self.spark, "player"))
+
+    def _open_wins(self) -> VersionedTable:
+        return self.table("open_wins", by_hash(self.spark, "player"))
+
+
+def _combine(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("player").agg(*[combine(name).alias(name) for name, combine in _COMBINE.items()])
+
+
+def _wins(prepared: DataFrame) -> DataFrame:
+    return prepared.where(F.col("wins") == 1).select("player", "last_match.place")

@@ -1,0 +1,50 @@
+"""Upsets and late reports per week and surface, counted as results arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchform.functions.dates import week_start
+from matchform.functions.tennis import is_main_draw, underdog_won
+from matchform.operators.matches import clean_records
+from matchform.sources.versioned_table import Delivery, VersionedTable
+from matchform.streaming.base import MergingStreamJob
+
+# A result that arrives more than this many days after its match is late.
+LATE_AFTER_DAYS = 14
+
+
+class WeeklyUpsetStream(MergingStreamJob):
+    """Counts main-draw matches in the week they were played, however late they come.
+
+    The counts are a streaming aggregation whose state is one row per week and surface. Each batch upserts only
+    the weeks that it changed.
+    """
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        day = F.col("estimated_match_date")
+        is_late = F.datediff(F.col("received_at").cast("date"), day) > LATE_AFTER_DAYS
+        matches, upsets = F.count("*"), F.count_if(underdog_won())
+        weeks = clean_records(arrivals).where(is_main_draw()).groupBy(week_start(day).alias("week_start"), "surface")
+        return weeks.agg(
+            matches.alias("matches"),
+            upsets.alias("upsets"),
+            F.count_if(is_late).alias("late_matches"),
+            (upsets / matches).alias("upset_rate"),
+        )
+
+    def create_tables(self, prepared: DataFrame) -> None:
+        self._weeks().create_if_absent(prepared.schema)
+
+    def merge(self, batch: DataFrame, delivery: Delivery) -> None:
+        weeks = self._weeks()
+        if weeks.has_applied(delivery):
+            # Spark saves the aggregation's state only when the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            weeks.upsert(batch, ["week_start", "surface"], delivery)
+
+    def result(self) -> DataFrame:
+        return self._weeks().read()
+
+    def _weeks(self) -> VersionedTable:
+        return self.table("weeks", "year(week_start)")
