@@ -1,3 +1,3 @@
-"""Point-in-time tennis match analytics on Apache Spark."""
+"""Tennis match analytics on Spark: match logs and weather in, player form and upset forecasts out."""
 
 __version__ = "0.1.0"

@@ -1 +1 @@
-"""Column expressions: each function maps values of one row to a value, inside the JVM."""
+"""Column expressions that several jobs share."""

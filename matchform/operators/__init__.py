@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps, from raw match records to training pairs and reports."""
+"""Batch jobs on matches, weather and player histories."""

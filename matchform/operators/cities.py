@@ -1,98 +1,143 @@
-"""Where a match was played: tournament names to cities, and suggestions for names that fit no city."""
+"""Which city a tournament is held in, and audits of the rules and lookups that say so."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.functions.weather import is_outdoor
-from matchform.operators.joins import attach
+from matchform.sources.storage import require_columns
 
-# Up to this many rules become one CASE expression. More are applied with joins.
-MAX_INLINE_RULES = 64
+RULE_COLUMNS = ["priority", "kind", "pattern", "target_city"]
+
+# Up to this many rules become one CASE expression, which needs no join. More are applied by joining.
+MAX_INLINE_RULES = 100
+
+# A listed city is suggested for a name that is at most this many edits away.
+MAX_EDITS = 2
 
 
 def with_city(matches: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
-    """Add ``target_city`` and ``rule_priority`` from the fitting rule with the lowest priority.
+    """Add ``target_city`` and the ``rule_priority`` of the rule that gave it.
 
-    An ``equals`` rule fits the whole tournament name and a ``contains`` rule any part of it, both literally.
-    A name that fits no rule is its own city.
+    A rule of kind ``equals`` or ``contains`` tests ``tourney_name`` against its literal pattern, case included.
+    The fitting rule with the lowest priority wins. A name that no rule fits is taken to be the city itself.
     """
-    rules = rules.where(F.col("kind").isin("equals", "contains"))
-    few = rules.orderBy("priority").limit(max_inline_rules + 1).collect()
-    if len(few) <= max_inline_rules:
-        ruled = _apply_inline(matches, few)
-    else:
-        ruled = attach(matches.drop("rule_priority"), _best_rule_per_name(matches, rules), ["tourney_name"])
-    return ruled.withColumn("target_city", F.coalesce("_rule_city", "tourney_name")).drop("_rule_city")
+    require_columns(rules, RULE_COLUMNS, "the city rules")
+    rules = rules.where(F.col("kind").isin("equals", "contains")).select(*RULE_COLUMNS)
+    name = F.col("tourney_name")
 
+    first_rules = rules.orderBy("priority").take(max_inline_rules + 1)
+    if len(first_rules) > max_inline_rules:
+        fitted = _best_rule_per_name(matches.select("tourney_name").distinct(), rules)
+        return matches.join(fitted, "tourney_name", "left").withColumn("target_city", F.coalesce("target_city", name))
 
-def suggest_cities(located: DataFrame, stations: DataFrame, max_distance: int = 2) -> DataFrame:
-    """For each outdoor city that has no station, the listed city within ``max_distance`` edits of it.
+    city, priority = F.when(name.isNull(), None), F.when(name.isNull(), None)
+    for rule in first_rules:
+        fits = name == rule.pattern if rule.kind == "equals" else name.contains(rule.pattern)
+        city, priority = city.when(fits, rule.target_city), priority.when(fits, rule.priority)
+    return matches.withColumns({"target_city": city.otherwise(name), "rule_priority": priority.cast("long")})
 
-    Case and surrounding spaces are ignored. Two spellings within that distance become equal after at most
-    that many deletions from each, so an equi-join on the shortened spellings finds every candidate without
-    comparing all names with all cities.
-    """
-    used = located.where(is_outdoor()).groupBy(F.col("target_city").alias("unmatched_name"))
-    used = used.agg(F.count("*").alias("matches")).where(F.col("unmatched_name").isNotNull())
-    listed = stations.select(F.col("target_city").alias("suggested_city"))
-    unmatched = used.join(listed, F.col("unmatched_name") == F.col("suggested_city"), "left_anti")
-
-    name, city = F.lower(F.trim("unmatched_name")), F.lower(F.trim("suggested_city"))
-    reach = F.sequence(F.length(city) - max_distance, F.length(city) + max_distance)
-    lengths = listed.select(F.explode(reach).alias("length")).distinct()
-    plausible = attach(unmatched.withColumn("length", F.length(name)), lengths, ["length"], "left_semi")
-
-    candidates = _shortened(plausible, "unmatched_name", name, max_distance).join(
-        _shortened(listed, "suggested_city", city, max_distance), "spelling"
+
+def _best_rule_per_name(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Apply any number of rules with an equi-join: a pattern can only equal a piece of the name of its own length."""
+    name, length = F.col("tourney_name"), F.col("length")
+    pattern_lengths = rules.agg(F.collect_set(F.length("pattern"))).scalar()
+    pieces = (
+        names.withColumn("lengths", pattern_lengths)
+        .withColumn("length", F.explode("lengths"))
+        .where(length <= F.length(name))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name) - length + 1)))
+        .select(name, name.substr(F.col("start"), length).alias("pattern"))
     )
-    nearest = (
-        candidates.withColumn("distance", F.levenshtein(name, city))
-        .where(F.col("distance") <= max_distance)
-        .groupBy("unmatched_name")
-        .agg(F.min(F.struct("distance", "suggested_city")).alias("nearest"))
+    return (
+        pieces.join(rules, "pattern")
+        .where((F.col("kind") == "contains") | (F.col("pattern") == name))
+        .groupBy(name)
+        .agg(F.min_by("target_city", "priority").alias("target_city"), F.min("priority").alias("rule_priority"))
     )
-    return unmatched.join(nearest, "unmatched_name", "left").select(
-        "unmatched_name", "matches", "nearest.suggested_city", "nearest.distance"
+
+
+def tournament_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match's city, found from its free-text tournament name by ordered rules."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    return with_city(log, rules).select("match_id", "tourney_name", "target_city", "rule_priority")
+
+
+def city_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city that each outdoor tournament name was mapped to, sorted by name, for checking by eye."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    names = log.where(F.col("indoor") == "O").groupBy("tourney_name").agg(F.count("*").alias("matches"))
+    mapped = with_city(names, rules).select("tourney_name", "target_city", "matches")
+    return mapped.orderBy(F.asc_nulls_last("tourney_name"))
+
+
+def lookup_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that lack a weather station or a host country, and lookup entries that no match uses."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
+    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
+
+    mentions = (
+        with_city(log, rules)
+        .select("target_city", F.lit("match").alias("source"), "indoor")
+        .unionByName(stations.select("target_city", F.lit("station").alias("source")), allowMissingColumns=True)
+        .unionByName(hosts.select("target_city", F.lit("host").alias("source")), allowMissingColumns=True)
+    )
+    source = F.col("source")
+    cities = mentions.groupBy("target_city").agg(
+        F.count_if(source == "match").alias("matches"),
+        F.count_if(F.col("indoor") == "O").alias("outdoor_matches"),
+        F.bool_or(source == "station").alias("has_station"),
+        F.bool_or(source == "host").alias("has_host"),
     )
+    is_complete = F.col("has_station") & F.col("has_host") & (F.col("matches") > 0)
+    return cities.where(F.col("target_city").isNotNull() & ~is_complete)
 
 
-def _apply_inline(matches: DataFrame, rules: list[Row]) -> DataFrame:
-    name = F.col("tourney_name")
-    first_fit = F.when(name.isNull(), -1)
-    for index, rule in enumerate(rules):
-        fits = name == rule.pattern if rule.kind == "equals" else name.contains(rule.pattern)
-        first_fit = first_fit.when(fits, index)
-    cities = F.lit([rule.target_city for rule in rules]).cast("array<string>")
-    priorities = F.lit([rule.priority for rule in rules]).cast("array<bigint>")
-    chosen = {"_rule_city": F.get(cities, "_rule"), "rule_priority": F.get(priorities, "_rule")}
-    return matches.withColumn("_rule", first_fit).withColumns(chosen).drop("_rule")
+def city_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each outdoor venue without a station, the listed city that it is probably a misspelling of.
 
+    Names are not compared with every city. Two texts within ``MAX_EDITS`` edits of each other become equal when
+    at most that many characters are deleted from each, so joining on those shortened forms finds every
+    candidate, and the true distance is computed for the candidates alone.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
+
+    comparable = F.lower(F.trim("target_city"))
+    cities = stations.select(F.col("target_city").alias("suggested_city"), comparable.alias("city_text"))
+    unmatched = (
+        with_city(log.where(F.col("indoor") == "O").dropna(subset=["tourney_name"]), rules)
+        .groupBy("target_city")
+        .agg(F.count("*").alias("matches"))
+        .join(stations, "target_city", "left_anti")
+        .select(F.col("target_city").alias("unmatched_name"), "matches", comparable.alias("name_text"))
+    )
 
-def _best_rule_per_name(matches: DataFrame, rules: DataFrame) -> DataFrame:
-    """Equi-join each distinct name, and each part of it that is as long as some pattern, to the patterns."""
-    name, length = F.col("tourney_name"), F.col("length")
-    names = matches.where(name.isNotNull()).select(name).distinct()
-    lengths = rules.where(F.col("kind") == "contains").agg(F.collect_set(F.length("pattern"))).first()[0]
-    parts = (
-        names.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(length <= F.length(name))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name) - length + 1)))
-        .select(name, F.lit("contains").alias("kind"), name.substr(F.col("start"), length).alias("pattern"))
+    # A name much longer than every city is near none of them, and would have very many shortened forms.
+    longest_city = cities.agg(F.max(F.length("city_text"))).scalar()
+    names = unmatched.where(F.length("name_text") <= longest_city + MAX_EDITS)
+    nearest = (
+        _with_shortened_forms(names, "name_text")
+        .join(_with_shortened_forms(cities, "city_text"), "shortened")
+        .withColumn("distance", F.levenshtein("name_text", "city_text"))
+        .where(F.col("distance") <= MAX_EDITS)
+        .groupBy("unmatched_name")
+        .agg(F.min(F.struct("distance", "suggested_city")).alias("nearest"))
     )
-    probes = parts.unionByName(names.select(name, F.lit("equals").alias("kind"), name.alias("pattern")))
-    patterns = rules.groupBy("kind", "pattern").agg(F.min(F.struct("priority", "target_city")).alias("rule"))
-    best = attach(probes, patterns, ["kind", "pattern"], "inner").groupBy(name).agg(F.min("rule").alias("rule"))
-    return best.select(
-        name, F.col("rule.target_city").alias("_rule_city"), F.col("rule.priority").alias("rule_priority")
+    return unmatched.join(nearest, "unmatched_name", "left").select(
+        "unmatched_name", "matches", "nearest.suggested_city", "nearest.distance"
     )
 
 
-def _shortened(rows: DataFrame, key: str, text: Column, deletions: int) -> DataFrame:
-    """For each ``key``, a hash of every ``spelling`` that up to ``deletions`` deletions leave of ``text``."""
-    spelling, place = F.col("spelling"), F.col("place")
-    rows = rows.select(key, text.alias("spelling"), F.lit(1).alias("place"))
-    for _ in range(deletions):
-        # Deletions go from left to right, and the place past the end deletes nothing.
-        rows = rows.withColumn("place", F.explode(F.sequence(place, F.length(spelling) + 1)))
-        rows = rows.withColumn("spelling", F.concat(F.left(spelling, place - 1), F.substr(spelling, place + 1)))
-    return rows.select(key, F.xxhash64(spelling).alias("spelling"))
+def _with_shortened_forms(rows: DataFrame, column: str) -> DataFrame:
+    """One row for each way to delete up to ``MAX_EDITS`` characters from a text, working from left to right."""
+    text, cut = F.col("shortened"), F.col("cut")
+    rows = rows.withColumns({"shortened": F.col(column), "cut": F.lit(1)})
+    for _ in range(MAX_EDITS):
+        # Cutting just past the end deletes nothing.
+        rows = rows.withColumn("cut", F.explode(F.sequence(cut, F.length(text) + 1)))
+        rows = rows.withColumn("shortened", F.overlay(text, F.lit(""), cut, 1))
+    return rows.drop("cut")

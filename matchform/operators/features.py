@@ -1,247 +1,487 @@
-"""What is known about a player going into a match.
+"""What is known about each player going into a match: rank history, rest, form, rivalries and weather record.
 
-Each feature group names the aggregates it needs over the player's earlier rows and the columns it derives from
-them. Any mix of groups shares one shuffle. Only the rank of the match itself is ever used, because that alone
-is known before play.
+Features are computed on the timeline, which has one row per player and match. They use the player's earlier rows
+only. The one exception is the player's current rank, which is known before play. Qualifying counts as history,
+names are compared exactly, and a row without a player name gets the defaults.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.functions.common import flag
-from matchform.functions.dates import days_between
-from matchform.functions.tennis import UNRANKED, is_main_draw
-from matchform.functions.weather import CONDITIONS, Condition
-from matchform.operators.enrichment import with_weather_flags
-from matchform.operators.history import FIRST, LAST, MAX, MIN, SUM, Earlier, LongHistories, with_history
-from matchform.operators.timeline import to_timeline, with_home_ground, with_host_country
-from matchform.schemas import WEATHER_FLAGS
+from matchform.functions.columns import finite
+from matchform.operators.cities import with_city
+from matchform.operators.history import with_earlier, with_history, with_recent_lowest
+from matchform.operators.matches import (
+    FINAL,
+    FIRST_MAIN_DRAW_ROUND,
+    HISTORY_ORDER,
+    MATCH_ORDER,
+    UNRANKED,
+    clean,
+    to_timeline,
+    with_position,
+)
+from matchform.operators.weather import WEATHER_FLAGS, enriched_log, with_weather_flags
+from matchform.sources.match_log import parse_matches
+from matchform.sources.storage import CSV_WRITE_OPTIONS, ensure_checkpoint_dir, new_scratch_dir, require_columns
+
+logger = logging.getLogger(__name__)
 
 # What a player without the relevant history is assumed to have.
 EVEN_WIN_RATE = 0.5
 FRESH_REST_DAYS = 30
 NEVER_INJURED_DAYS = 9999
 
-_TOURNAMENT = ("tourney_id",)
-_SURFACE = ("surface",)
-
-
-class FeatureGroup(NamedTuple):
-    """Aggregates over earlier rows, and the feature columns computed from them."""
-
-    history: Sequence[Earlier]
-    columns: Mapping[str, Column]
-
-
-def with_features(timeline: DataFrame, groups: Iterable[FeatureGroup], long: LongHistories | None = None) -> DataFrame:
-    """Add the columns of ``groups`` to timeline rows."""
-    groups = list(groups)
-    measures = [measure for group in groups for measure in group.history]
-    columns = {name: column for group in groups for name, column in group.columns.items()}
-    return with_history(timeline, measures, long).withColumns(columns).drop(*{measure.name for measure in measures})
-
-
-def venue_timeline(cleaned: DataFrame, hosts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The timeline of cleaned, enriched matches, with city, weather flags and home ground."""
-    hosted = with_host_country(with_weather_flags(cleaned), hosts)
-    return with_home_ground(to_timeline(hosted, ["target_city", "tourney_ioc", *WEATHER_FLAGS, *carry]))
-
-
-def result_groups() -> list[FeatureGroup]:
-    """The groups that need only match results."""
-    return [
-        tournament_load(),
-        surface_form(),
-        opponent_hand(),
-        head_to_head(),
-        career_rank(),
-        rest(),
-        injury_recency(),
-        best_recent_win(),
-        last_tournament(),
-    ]
-
-
-def all_groups() -> list[FeatureGroup]:
-    """The groups behind the model's inputs. They need the columns of :func:`venue_timeline`."""
-    return [*result_groups(), weather_form()]
-
-
-def experience() -> FeatureGroup:
-    """The number of earlier matches, and this row's position in the history, from 1."""
-    earlier = _or("_matches", 0)
-    return FeatureGroup(
-        [Earlier("_matches", SUM, F.lit(1))],
-        {"prior_matches": earlier, "history_position": F.when(F.col("player").isNotNull(), earlier + 1)},
-    )
-
-
-def career_rank() -> FeatureGroup:
-    """Mean rank, best rank and days since the best was last held, this match's rank included."""
+ROW_KEY = ["match_id", "match_won"]
+TIMELINE_COLUMNS = {
+    "match_id": "bigint",
+    "match_won": "int",
+    "player": "string",
+    "opponent": "string",
+    "estimated_match_date": "date",
+    "match_year": "int",
+    "tourney_id": "string",
+    "surface": "string",
+    "round_num": "int",
+    "minutes": "int",
+    "rank": "int",
+    "opponent_rank": "int",
+    "age": "double",
+    "opponent_age": "double",
+    "opponent_hand": "string",
+    "player_ioc": "string",
+    "sets_dropped_this_match": "int",
+    "injury_loss": "int",
+}
+
+# The features that need nothing but match results.
+RESULT_FEATURES = {
+    "avg_career_rank": "double",
+    "career_high_rank": "int",
+    "days_since_career_high": "int",
+    "days_since_last_match": "int",
+    "time_on_court_last_match": "int",
+    "time_on_court_this_tournament": "bigint",
+    "sets_dropped_this_tournament": "bigint",
+    "best_win_this_tournament": "int",
+    "matches_on_surface_this_season": "bigint",
+    "surface_win_pct": "double",
+    "surface_win_streak": "bigint",
+    "win_pct_against_opponent_hand": "double",
+    "h2h_wins": "bigint",
+    "h2h_total_matches": "bigint",
+    "h2h_win_pct": "double",
+    "main_draw_wins_last_tournament": "bigint",
+    "days_since_last_injury": "int",
+    "best_win_last_30_days": "int",
+}
+FEATURE_TABLE_COLUMNS = {
+    **TIMELINE_COLUMNS,
+    "target_city": "string",
+    **dict.fromkeys(WEATHER_FLAGS, "int"),
+    **RESULT_FEATURES,
+    "extreme_heat_win_pct": "double",
+    "hot_weather_win_pct": "double",
+    "windy_weather_win_pct": "double",
+    "is_home_ground": "int",
+}
+
+# The stored table also shows what some features were worked out from.
+STORED_FEATURE_COLUMNS = {
+    "match_row_id": "bigint",
+    **FEATURE_TABLE_COLUMNS,
+    "career_high_date": "date",
+    "previous_match_date": "date",
+    "last_injury_date": "date",
+    "tourney_ioc": "string",
+    "beaten_opponent_rank": "int",
+}
+STORED_FEATURE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in STORED_FEATURE_COLUMNS.items())
+
+
+def _win_rate(wins: Column | str, matches: Column | str) -> Column:
+    return F.coalesce(F.try_divide(wins, matches), F.lit(EVEN_WIN_RATE))
+
+
+def add_match_count(rows: DataFrame) -> DataFrame:
+    """The number of earlier matches."""
+    return with_earlier(rows, total={"prior_matches": F.lit(1)})
+
+
+def add_career_rank(rows: DataFrame) -> DataFrame:
+    """Mean rank, best rank and days since the best was last held, the current rank included."""
     rank = F.when(F.col("player").isNotNull(), F.col("rank"))
-    ranked = flag(rank.isNotNull())
-    # The smallest of these is the best rank on the latest day.
-    standing = F.when(rank.isNotNull(), F.struct(rank.alias("rank"), (-F.unix_date(_today())).alias("minus_day")))
-    peak = F.least("_peak", standing)
-    peak_date = F.date_from_unix_date(-peak["minus_day"])
-    mean = F.try_divide(_or("_rank_total", 0) + _or(rank, 0), _or("_ranked_matches", 0) + ranked)
-    return FeatureGroup(
-        [Earlier("_rank_total", SUM, rank), Earlier("_ranked_matches", SUM, ranked), Earlier("_peak", MIN, standing)],
+    is_ranked = rank.isNotNull().cast("int")
+    # The lowest of these is the best rank, on the latest day it was held.
+    standing = F.when(rank.isNotNull(), F.struct(rank.alias("rank"), (-F.col("day_number")).alias("minus_day")))
+    rows = with_earlier(rows, total={"rank_sum": rank, "ranked_matches": is_ranked}, lowest={"peak": standing})
+
+    mean_rank = F.try_divide(F.col("rank_sum") + F.coalesce(rank, F.lit(0)), F.col("ranked_matches") + is_ranked)
+    peak = F.least("peak", standing)
+    return rows.withColumns(
         {
-            "avg_career_rank": _or(mean, float(UNRANKED)),
-            "career_high_rank": _or(peak["rank"], UNRANKED),
-            "career_high_date": peak_date,
-            "days_since_career_high": days_between(_today(), peak_date, 0),
+            "avg_career_rank": F.coalesce(mean_rank, F.lit(UNRANKED)),
+            "career_high_rank": F.coalesce(peak["rank"], F.lit(UNRANKED)),
+            "career_high_date": F.date_from_unix_date(-peak["minus_day"]),
+            "days_since_career_high": F.coalesce(F.col("day_number") + peak["minus_day"], F.lit(0)),
+        }
+    ).drop("rank_sum", "ranked_matches", "peak")
+
+
+def add_rest_and_injury(rows: DataFrame) -> DataFrame:
+    """Date and length of the previous match, and days since the player last lost by retirement or walkover."""
+    today = F.col("estimated_match_date")
+    rows = with_earlier(
+        rows,
+        latest={
+            "previous_match_date": today,
+            "time_on_court_last_match": F.col("minutes"),
+            "last_injury_date": F.when(F.col("injury_loss") == 1, today),
         },
     )
-
-
-def rest(default_days: int = FRESH_REST_DAYS) -> FeatureGroup:
-    """The date and length of the previous match, in any tournament."""
-    previous = F.col("_previous_date")
-    return FeatureGroup(
-        [Earlier("_previous_date", MAX, _today()), Earlier("_previous_minutes", LAST, F.col("minutes"))],
+    return rows.withColumns(
         {
-            "previous_match_date": previous,
-            "days_since_last_match": days_between(_today(), previous, default_days),
-            "time_on_court_last_match": _or("_previous_minutes", 0),
-        },
+            "days_since_last_match": F.coalesce(F.datediff(today, "previous_match_date"), F.lit(FRESH_REST_DAYS)),
+            "time_on_court_last_match": F.coalesce("time_on_court_last_match", F.lit(0)),
+            "days_since_last_injury": F.coalesce(F.datediff(today, "last_injury_date"), F.lit(NEVER_INJURED_DAYS)),
+        }
     )
 
 
-def tournament_load() -> FeatureGroup:
+def add_tournament_load(rows: DataFrame) -> DataFrame:
     """Minutes played, sets dropped and best rank beaten earlier in this tournament."""
-    return FeatureGroup(
-        [
-            Earlier("_event_minutes", SUM, F.col("minutes"), _TOURNAMENT, stage=0),
-            Earlier("_event_sets", SUM, F.col("sets_dropped_this_match"), _TOURNAMENT, stage=0),
-            Earlier("_event_best_win", MIN, _beaten_rank(), _TOURNAMENT, stage=0),
-        ],
-        {
-            "time_on_court_this_tournament": _or("_event_minutes", 0),
-            "sets_dropped_this_tournament": _or("_event_sets", 0),
-            "best_win_this_tournament": _or("_event_best_win", UNRANKED),
-            "beaten_opponent_rank": _beaten_rank(),
+    rows = with_earlier(
+        rows,
+        same=["tourney_id"],
+        total={
+            "time_on_court_this_tournament": F.col("minutes"),
+            "sets_dropped_this_tournament": F.col("sets_dropped_this_match"),
         },
+        lowest={"best_win_this_tournament": F.col("beaten_opponent_rank")},
     )
+    return rows.fillna({"best_win_this_tournament": UNRANKED})
 
 
-def surface_record() -> FeatureGroup:
-    """The win rate on this match's surface."""
-    return FeatureGroup(_record("_surface", _SURFACE, stage=0), {"surface_win_pct": _win_rate("_surface")})
+def add_last_tournament_wins(rows: DataFrame) -> DataFrame:
+    """Main-draw wins in the tournament the player came from, as they stood on arrival at this one.
+
+    Estimated dates let tournaments overlap, so the other tournament's final total could lie in the future.
+    """
+    has_tournament = F.col("tourney_id").isNotNull()
+    is_win = has_tournament & (F.col("match_won") == 1) & (F.col("round_num") >= FIRST_MAIN_DRAW_ROUND)
+    rows = with_earlier(rows, same=["tourney_id"], total={"event_matches": F.lit(1), "event_wins": is_win.cast("int")})
+    rows = with_earlier(rows, latest={"wins_after_previous_match": F.col("event_wins") + is_win.cast("int")})
+
+    # The value is fixed at the player's first row in the tournament and copied to the later ones.
+    on_arrival = F.when(has_tournament & (F.col("event_matches") == 0), F.col("wins_after_previous_match"))
+    rows = with_earlier(rows, same=["tourney_id"], latest={"wins_on_arrival": on_arrival})
+    return rows.withColumn("main_draw_wins_last_tournament", F.coalesce(on_arrival, "wins_on_arrival", F.lit(0))).drop(
+        "event_matches", "event_wins", "wins_after_previous_match", "wins_on_arrival"
+    )
 
 
-def surface_form() -> FeatureGroup:
-    """Matches this season, win rate and winning streak, all on this match's surface.
+def add_surface_form(rows: DataFrame) -> DataFrame:
+    """Win rate and winning streak on this match's surface.
 
     The streak is the number of wins so far minus the number there was at the last loss.
     """
-    record, wins = surface_record(), _or("_surface_wins", 0)
-    return FeatureGroup(
-        [
-            *record.history,
-            Earlier("_wins_at_last_loss", MAX, F.when(F.col("match_won") == 0, wins), _SURFACE),
-            Earlier("_season_matches", SUM, F.lit(1), ("surface", "match_year")),
-        ],
+    won, wins = F.col("match_won"), F.col("surface_wins")
+    rows = with_earlier(rows, same=["surface"], total={"surface_matches": F.lit(1), "surface_wins": won})
+    rows = with_earlier(rows, same=["surface"], latest={"wins_at_last_loss": F.when(won == 0, wins)})
+    return rows.withColumns(
         {
-            "matches_on_surface_this_season": _or("_season_matches", 0),
-            **record.columns,
-            "surface_win_streak": wins - _or("_wins_at_last_loss", 0),
-        },
-    )
+            "surface_win_pct": _win_rate(wins, "surface_matches"),
+            "surface_win_streak": wins - F.coalesce("wins_at_last_loss", F.lit(0)),
+        }
+    ).drop("surface_matches", "surface_wins", "wins_at_last_loss")
+
 
+def add_surface_season(rows: DataFrame) -> DataFrame:
+    """Earlier matches on this match's surface in this calendar year."""
+    return with_earlier(rows, same=["surface", "match_year"], total={"matches_on_surface_this_season": F.lit(1)})
 
-def opponent_hand() -> FeatureGroup:
-    """The win rate against opponents who play with the same hand as this one."""
-    return FeatureGroup(_record("_hand", ("opponent_hand",)), {"win_pct_against_opponent_hand": _win_rate("_hand")})
 
+def add_opponent_hand_form(rows: DataFrame) -> DataFrame:
+    """Win rate against opponents who play with the same hand as this one."""
+    rows = with_earlier(rows, same=["opponent_hand"], total={"hand_matches": F.lit(1), "hand_wins": F.col("match_won")})
+    rows = rows.withColumn("win_pct_against_opponent_hand", _win_rate("hand_wins", "hand_matches"))
+    return rows.drop("hand_matches", "hand_wins")
 
-def head_to_head() -> FeatureGroup:
+
+def add_head_to_head(rows: DataFrame) -> DataFrame:
     """Wins, meetings and win rate against this opponent."""
-    return FeatureGroup(
-        _record("_h2h", ("opponent",)),
-        {
-            "h2h_wins": _or("_h2h_wins", 0),
-            "h2h_total_matches": _or("_h2h_matches", 0),
-            "h2h_win_pct": _win_rate("_h2h"),
-        },
-    )
+    rows = with_earlier(rows, same=["opponent"], total={"h2h_wins": F.col("match_won"), "h2h_total_matches": F.lit(1)})
+    return rows.withColumn("h2h_win_pct", _win_rate("h2h_wins", "h2h_total_matches"))
 
 
-def last_tournament() -> FeatureGroup:
-    """Main-draw wins in the tournament the player came from, as they stood on arrival at this one.
+def add_best_recent_win(rows: DataFrame) -> DataFrame:
+    """The best rank beaten in the 30 days before this match's day."""
+    rows = with_recent_lowest(rows, "best_win_last_30_days", F.col("beaten_opponent_rank"), days=30)
+    return rows.fillna({"best_win_last_30_days": UNRANKED})
 
-    Estimated dates let tournaments overlap, so the other tournament's final total could lie in the future.
+
+def add_weather_form(rows: DataFrame) -> DataFrame:
+    """Per weather flag, the win rate in matches whose flag was the same as this match's, be it 1 or 0.
+
+    The record without a condition is the whole record minus the record with it, which saves a sort per flag.
+    """
+    won = F.col("match_won")
+    totals = {"all_matches": F.lit(1), "all_wins": won}
+    for flag in WEATHER_FLAGS:
+        totals |= {f"{flag}_matches": F.col(flag), f"{flag}_wins": F.col(flag) * won}
+    rows = with_earlier(rows, total=totals)
+
+    rates = {}
+    for flag in WEATHER_FLAGS:
+        wins, matches = F.col(f"{flag}_wins"), F.col(f"{flag}_matches")
+        rate_with = _win_rate(wins, matches)
+        rate_without = _win_rate(F.col("all_wins") - wins, F.col("all_matches") - matches)
+        rates[f"{flag.removeprefix('is_')}_win_pct"] = F.when(F.col(flag) == 1, rate_with).otherwise(rate_without)
+    return rows.withColumns(rates).drop(*totals)
+
+
+# Neighbouring steps that look at the same rows in the same order share one sort.
+RESULT_STEPS = [
+    add_career_rank,
+    add_rest_and_injury,
+    add_best_recent_win,
+    add_tournament_load,
+    add_last_tournament_wins,
+    add_surface_form,
+    add_surface_season,
+    add_opponent_hand_form,
+    add_head_to_head,
+]
+ALL_STEPS = [add_weather_form, *RESULT_STEPS]
+
+
+def with_home_ground(timeline: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Add the host country of each row's city, and whether it is the player's own."""
+    require_columns(hosts, ["target_city", "tourney_ioc"], "the host countries")
+    hosted = timeline.join(hosts.select("target_city", "tourney_ioc"), "target_city", "left")
+    return hosted.withColumn("is_home_ground", F.when(F.col("player_ioc") == F.col("tourney_ioc"), 1).otherwise(0))
+
+
+def player_features(cleaned: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The timeline of cleaned, enriched matches with all 22 features. A ``match_row_id`` is carried along."""
+    keep = ["target_city", *WEATHER_FLAGS, *({"match_row_id"} & set(cleaned.columns))]
+    timeline = with_home_ground(to_timeline(with_weather_flags(cleaned), keep), hosts)
+    return with_history(timeline, ALL_STEPS)
+
+
+def to_fixture_timeline(fixtures: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Turn each scheduled match into two timeline rows without a result, told apart by ``side``.
+
+    Mixed in with played matches, these rows go through the very code that builds the training features. They
+    sort before every match of their day and never count as history.
+    """
+    is_first = F.col("side") == 1
+    own, other = {}, {}
+    for name in ["name", "rank", "age", "hand", "ioc"]:
+        first, second = F.col(f"p1_{name}"), F.col(f"p2_{name}")
+        own[name], other[name] = F.when(is_first, first).otherwise(second), F.when(is_first, second).otherwise(first)
+
+    return fixtures.withColumn("side", F.explode(F.lit([1, 2]))).select(
+        F.col("fixture_id").alias("match_id"),
+        "side",
+        own["name"].alias("player"),
+        other["name"].alias("opponent"),
+        F.col("match_date").alias("estimated_match_date"),
+        F.year("match_date").alias("match_year"),
+        "tourney_id",
+        "surface",
+        F.when(own["rank"] != UNRANKED, own["rank"]).alias("rank"),
+        finite(own["age"]).alias("age"),
+        other["hand"].alias("opponent_hand"),
+        own["ioc"].alias("player_ioc"),
+        F.unix_date("match_date").alias("day_number"),
+        F.lit(0).alias("round_order"),
+        *(keep or []),
+    )
+
+
+def store_player_features(enriched: DataFrame, hosts: DataFrame, path: str) -> DataFrame:
+    """Build the feature table from enriched matches and overwrite ``path`` with it, as CSV in playing order."""
+    ensure_checkpoint_dir(enriched.sparkSession)
+    ranks = Observation()
+    cleaned = clean(enriched).observe(
+        ranks,
+        F.count("*").alias("matches"),
+        F.count_if(F.col("winner_rank").isNull()).alias("missing_winner_ranks"),
+        F.count_if(F.col("loser_rank").isNull()).alias("missing_loser_ranks"),
+    )
+    numbered = with_position(cleaned, MATCH_ORDER).withColumnRenamed("position", "match_row_id")
+    logger.info("After filling in defaults: %s", ranks.get)
+
+    # The sort samples its input first, which without the checkpoint would run every window twice.
+    features = player_features(numbered, hosts).select(*STORED_FEATURE_COLUMNS).checkpoint()
+    in_playing_order = features.orderBy("estimated_match_date", "round_num", *ROW_KEY)
+    in_playing_order.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    return features
+
+
+def build_player_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the feature table and store it as the ``player_features`` CSV, beside a snapshot of its input."""
+    output_dir = output_dir or new_scratch_dir(spark, "player-features")
+    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
+    ensure_checkpoint_dir(spark)
+    enriched = enriched_log(spark, data_dir).checkpoint()
+    enriched.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/enriched_matches")
+    features = store_player_features(enriched, hosts, f"{output_dir}/player_features")
+    return features.select(*FEATURE_TABLE_COLUMNS)
+
+
+def player_history_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, player: str | None = None
+) -> DataFrame:
+    """Write one player's whole feature history as the ``player_history`` CSV, for checking by eye.
+
+    Without a ``player`` it is the one with the most titles. Features depend on a player's own rows alone, so
+    only those are computed.
     """
-    in_event = F.col("tourney_id").isNotNull()
-    win = flag((F.col("match_won") == 1) & is_main_draw())
-    wins_so_far = F.when(in_event, _or("_event_wins", 0) + win).otherwise(0)
-    on_arrival = F.when(in_event, F.coalesce("_wins_on_arrival", "_wins_at_previous_match"))
-    return FeatureGroup(
-        [
-            Earlier("_event_wins", SUM, win, _TOURNAMENT, stage=0),
-            Earlier("_wins_at_previous_match", LAST, wins_so_far),
-            Earlier("_wins_on_arrival", FIRST, _or("_wins_at_previous_match", 0), _TOURNAMENT, stage=2),
-        ],
-        {"main_draw_wins_last_tournament": _or(on_arrival, 0)},
+    output_dir = output_dir or new_scratch_dir(spark, "player-history")
+    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
+    cleaned = clean(enriched_log(spark, data_dir))
+    if player is None:
+        finals = cleaned.where((F.col("round_num") == FINAL) & F.col("winner_name").isNotNull())
+        most_titles = finals.groupBy("winner_name").count().orderBy(F.desc("count"), "winner_name").first()
+        player = most_titles.winner_name if most_titles else None
+
+    own_matches = cleaned.where((F.col("winner_name") == player) | (F.col("loser_name") == player))
+    timeline = to_timeline(with_weather_flags(own_matches), ["target_city", *WEATHER_FLAGS])
+    own_rows = with_home_ground(timeline.where(F.col("player") == player), hosts)
+    ensure_checkpoint_dir(spark)
+    history = with_history(own_rows, ALL_STEPS).checkpoint().orderBy(*HISTORY_ORDER).select(*FEATURE_TABLE_COLUMNS)
+    history.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/player_history")
+    return history
+
+
+def player_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A winner's and a loser's row per match, with each row's position in its player's history, from 1."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    timeline = with_history(to_timeline(clean(parse_matches(log))), [add_match_count])
+    position = F.when(F.col("player").isNotNull(), F.col("prior_matches") + 1)
+    return timeline.select(*TIMELINE_COLUMNS, position.alias("history_position"))
+
+
+def career_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's running mean rank, best rank and days since that best, at every match."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_career_rank])
+    return features.select(
+        *ROW_KEY, "player", "avg_career_rank", "career_high_rank", "career_high_date", "days_since_career_high"
     )
 
 
-def injury_recency(default_days: int = NEVER_INJURED_DAYS) -> FeatureGroup:
+def rest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of rest since, and minutes played in, the player's previous match."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_rest_and_injury])
+    return features.select(
+        *ROW_KEY, "player", "previous_match_date", "days_since_last_match", "time_on_court_last_match"
+    )
+
+
+def injury_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the player last lost by retirement or walkover."""
-    injured = F.col("_injury_date")
-    return FeatureGroup(
-        [Earlier("_injury_date", MAX, F.when(F.col("injury_loss") == 1, _today()))],
-        {"last_injury_date": injured, "days_since_last_injury": days_between(_today(), injured, default_days)},
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_rest_and_injury])
+    return features.select(*ROW_KEY, "player", "last_injury_date", "days_since_last_injury")
+
+
+def tournament_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes played, sets dropped and best opponent beaten so far in the current tournament."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_tournament_load])
+    return features.select(
+        *ROW_KEY,
+        "player",
+        "time_on_court_this_tournament",
+        "sets_dropped_this_tournament",
+        "best_win_this_tournament",
+        "beaten_opponent_rank",
     )
 
 
-def best_recent_win(days: int = 30) -> FeatureGroup:
-    """The best rank beaten in the ``days`` days before this match's day."""
-    name = f"_best_win_{days}"
-    return FeatureGroup(
-        [Earlier(name, MIN, _beaten_rank(), within_days=days)], {f"best_win_last_{days}_days": _or(name, UNRANKED)}
+def last_tournament_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main-draw wins in the tournament the player came from."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_last_tournament_wins])
+    return features.select(*ROW_KEY, "player", "tourney_id", "main_draw_wins_last_tournament")
+
+
+def surface_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's season match count, win rate and winning streak on the surface of the coming match."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_surface_form, add_surface_season])
+    return features.select(
+        *ROW_KEY, "player", "matches_on_surface_this_season", "surface_win_pct", "surface_win_streak"
     )
 
 
-def weather_form(conditions: Sequence[Condition] = CONDITIONS) -> FeatureGroup:
-    """Per condition, the win rate in matches whose flag equals this match's, whether it is 1 or 0.
+def opponent_hand_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's earlier win rate against opponents of the coming opponent's handedness."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_opponent_hand_form])
+    return features.select(*ROW_KEY, "player", "opponent_hand", "win_pct_against_opponent_hand")
 
-    The record without the condition is the whole record minus the one with it, which saves a sort per flag.
-    """
-    history, columns = _record(""), {}
-    for condition in conditions:
-        holds, prefix = F.col(condition.flag), f"_{condition.name}"
-        history += [Earlier(f"{prefix}_matches", SUM, holds), Earlier(f"{prefix}_wins", SUM, holds * F.col("match_won"))]
-        wins, matches = (
-            F.when(holds == 1, F.col(prefix + total)).otherwise(F.col(total) - F.col(prefix + total))
-            for total in ("_wins", "_matches")
-        )
-        columns[condition.win_rate] = _or(F.try_divide(wins, matches), EVEN_WIN_RATE)
-    return FeatureGroup(history, columns)
 
+def head_to_head_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's earlier meetings with, and wins against, the coming opponent."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_head_to_head])
+    return features.select(*ROW_KEY, "player", "opponent", "h2h_wins", "h2h_total_matches", "h2h_win_pct")
 
-def _record(prefix: str, by: tuple[str, ...] = (), stage: int = 1) -> list[Earlier]:
-    return [
-        Earlier(f"{prefix}_matches", SUM, F.lit(1), by, stage=stage),
-        Earlier(f"{prefix}_wins", SUM, F.col("match_won"), by, stage=stage),
-    ]
 
+def best_recent_win(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-ranked opponent each player beat in the 30 days before a match."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_best_recent_win])
+    return features.select(*ROW_KEY, "player", "estimated_match_date", "best_win_last_30_days")
 
-def _win_rate(prefix: str) -> Column:
-    return _or(F.try_divide(f"{prefix}_wins", f"{prefix}_matches"), EVEN_WIN_RATE)
 
+def weather_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's earlier win rate in heat and wind conditions like those of the coming match."""
+    timeline = to_timeline(with_weather_flags(clean(enriched_log(spark, data_dir))), WEATHER_FLAGS)
+    return with_history(timeline, [add_weather_form]).select(
+        *ROW_KEY, "player", *WEATHER_FLAGS, "extreme_heat_win_pct", "hot_weather_win_pct", "windy_weather_win_pct"
+    )
 
-def _beaten_rank() -> Column:
-    return F.when(F.col("match_won") == 1, F.col("opponent_rank"))
 
+def home_ground(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which players compete in their own country."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
+    timeline = to_timeline(with_city(clean(parse_matches(log)), rules), ["target_city"])
+    return with_home_ground(timeline, hosts).select(
+        *ROW_KEY, "player", "player_ioc", "target_city", "tourney_ioc", "is_home_ground"
+    )
 
-def _today() -> Column:
-    return F.col("estimated_match_date")
 
+def scheduled_match_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both players' rest, surface form and head-to-head record as of the morning of each scheduled match.
 
-def _or(value: Column | str, default: float) -> Column:
-    return F.coalesce(value, F.lit(default))
+    Fixtures are sorted in among the played matches and not joined to them, so a player with many fixtures and a
+    long history costs their sum and not their product.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    fixtures = spark.read.parquet(f"{data_dir}/scheduled_matches.parquet")
+    played = to_timeline(clean(parse_matches(log)))
+    timeline = played.unionByName(to_fixture_timeline(fixtures), allowMissingColumns=True)
+    steps = [add_match_count, add_rest_and_injury, add_best_recent_win, add_surface_form, add_head_to_head]
+    form = with_history(timeline, steps).where(F.col("side").isNotNull())
+    return form.select(
+        F.col("match_id").alias("fixture_id"),
+        "side",
+        "player",
+        "prior_matches",
+        "days_since_last_match",
+        "time_on_court_last_match",
+        "surface_win_pct",
+        "h2h_wins",
+        "h2h_total_matches",
+        "best_win_last_30_days",
+    )

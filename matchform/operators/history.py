@@ -1,190 +1,126 @@
-"""Aggregates over each player's earlier matches, exact even when one name holds a third of all rows.
+"""Aggregates over each player's earlier matches that stay exact when one name holds a third of all rows.
 
-Ordinary histories are shuffled once, by player, and every window reuses that partitioning. A history too long
-for one task, such as that of a placeholder name, is cut into consecutive slices. Each slice is summed up, the
-summaries of the slices before it are folded into *opening rows*, and the same windows then run per slice with
-those rows in front. Rows without a player have no history and are spread evenly.
+A real career is a few thousand rows, and a window partitioned by player handles it well. A placeholder name is
+another matter: its window would sort a large share of the table in one task. So the two are treated apart.
+
+* Ordinary histories are shuffled once, by player, and every window reuses that partitioning.
+* Long histories are cut into consecutive slices. Each slice is summed up, the summaries of the slices before it
+  are folded into an opening row, like a balance brought forward, and the windows then run within slices.
+
+Feature code does not see the difference. It is written against :func:`with_earlier` and :func:`with_recent_lowest`
+and applied through :func:`with_history`.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from math import ceil
-from operator import and_
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.functions.tennis import FINAL
-from matchform.operators.joins import attach
-from matchform.session import shuffle_width
-from matchform.sources.scratch import materialize
-
-# A history of at most this many rows is never sliced: one task sorts it faster than slices can be set up.
-UNSLICED_ROWS_SETTING = "spark.matchform.history.unslicedRows"
-DEFAULT_UNSLICED_ROWS = 50_000
-
-_SLICE, _DAY, _ROUND = "_slice", "_day", "_round"
-_ORDER = (_DAY, _ROUND, "match_id", "match_won")
-
-
-class Fold(NamedTuple):
-    """An associative way to combine values that skips nulls: in a window, and over unordered rows."""
-
-    ordered: Callable[[str], Column]
-    unordered: Callable[[str], Column]
-
-
-def _place_if_present(name: str) -> Column:
-    return F.when(F.col(name).isNotNull(), F.struct(*_ORDER))
-
-
-SUM = Fold(F.sum, F.sum)
-MIN = Fold(F.min, F.min)
-MAX = Fold(F.max, F.max)
-FIRST = Fold(lambda name: F.first(name, ignorenulls=True), lambda name: F.min_by(name, _place_if_present(name)))
-LAST = Fold(lambda name: F.last(name, ignorenulls=True), lambda name: F.max_by(name, _place_if_present(name)))
+from matchform.operators.matches import HISTORY_ORDER
+from matchform.sources.storage import new_scratch_dir
 
+# One task sorts a history of this many rows faster than slices can be set up.
+LONG_HISTORY_SETTING = "spark.matchform.longHistoryRows"
+DEFAULT_LONG_HISTORY_ROWS = 100_000
 
-@dataclass(frozen=True, eq=False)
-class Earlier:
-    """A column that folds ``value`` over the player's earlier rows; null if they hold no value.
-
-    ``by`` narrows those rows to the ones that equal this row in the given columns, where null equals nothing.
-    ``within_days`` narrows them to that many days before this row's day, without the day itself. ``value`` may
-    use the columns of a lower ``stage``.
-    """
-
-    name: str
-    fold: Fold
-    value: Column
-    by: tuple[str, ...] = ()
-    within_days: int | None = None
-    stage: int = 1
-
-
-class LongHistories(NamedTuple):
-    """The players whose rows would overload one task, and the number of slices to cut those rows into."""
-
-    players: Sequence[str] = ()
-    slices: int = 0
-
-
-def history_place() -> Column:
-    """A value that orders timeline rows as a player's history does.
-
-    The champion's row counts as a final, so that the order never depends on who won.
-    """
-    return F.struct(*[column.alias(name) for name, column in _order_columns().items()], "match_id", "match_won")
+# The columns that only the rows of long histories have: their slice, and a number that grows in history order.
+SLICE = "history_slice"
+ROW_ID = "history_row_id"
 
 
-def find_long_histories(rows: DataFrame) -> LongHistories:
-    """Find the values of ``player`` that hold more rows than an even share of one shuffle partition.
+def with_history(timeline: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply feature steps to timeline rows. Each step adds columns, and none uses those of another.
 
-    There are fewer such players than shuffle partitions, which bounds what is collected.
+    The long histories are found first, by a count per player. No more of them are taken than there are shuffle
+    partitions, which bounds what is collected; any history after those holds less than one partition's share.
     """
-    spark = rows.sparkSession
-    floor, width = int(spark.conf.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS))), shuffle_width(spark)
-    sizes = rows.where(F.col("player").isNotNull()).groupBy("player").count()
-    largest = sizes.where(F.col("count") > floor).orderBy(F.desc("count")).limit(width).collect()
-    if not largest:
-        return LongHistories()
-    share = max(floor, rows.count() / width)
-    heavy = {player: size for player, size in largest if size > share}
-    return LongHistories(list(heavy), ceil(4 * sum(heavy.values()) / share))
-
-
-def with_history(rows: DataFrame, measures: Iterable[Earlier], long: LongHistories | None = None) -> DataFrame:
-    """Add one column per measure to timeline rows. Measures of the same name are computed once.
-
-    A row with a null ``match_won`` only looks at the history: it gets values but never counts for other rows.
-    ``long`` affects speed alone, and is worked out from ``rows`` if left out.
+    spark = timeline.sparkSession
+    long_history_rows = int(spark.conf.get(LONG_HISTORY_SETTING, str(DEFAULT_LONG_HISTORY_ROWS)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = timeline.groupBy("player").count().where(F.col("count") > long_history_rows)
+    long_histories = dict(sizes.orderBy(F.desc("count")).take(partitions))
+
+    player, names = F.col("player"), [name for name in long_histories if name is not None]
+    is_long = F.when(player.isNull(), None in long_histories).otherwise(player.isin(names))
+    ordinary = timeline.where(~is_long).repartition("player")
+    for step in steps:
+        ordinary = step(ordinary)
+    if not long_histories:
+        return ordinary
+
+    # Range bounds are sampled and differ between runs, so the slices are stored before anything relies on them.
+    slices = min(partitions, math.ceil(4 * sum(long_histories.values()) / long_history_rows))
+    slices_path = new_scratch_dir(spark, "history-slices")
+    (
+        timeline.where(is_long)
+        .repartitionByRange(slices, "player", *HISTORY_ORDER)
+        .sortWithinPartitions("player", *HISTORY_ORDER)
+        .withColumns({SLICE: F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()})
+        .write.parquet(slices_path)
+    )
+    sliced = spark.read.parquet(slices_path)
+
+    # Each step starts from the stored slices, so it reads and shuffles only the columns it needs.
+    finished = sliced
+    for step in steps:
+        finished = finished.join(step(sliced).drop(*timeline.columns, SLICE), ROW_ID)
+    return ordinary.unionByName(finished.drop(SLICE, ROW_ID))
+
+
+def with_earlier(
+    rows: DataFrame,
+    same: Sequence[str] = (),
+    total: Mapping[str, Column] | None = None,
+    lowest: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add aggregates over the player's earlier rows that have the ``same`` values in the given columns.
+
+    ``total``, ``lowest`` and ``latest`` map new column names to the value to aggregate. All three skip nulls.
+    Without any value a total is 0 and the others are null, and so they are for a null player or a null in one
+    of the ``same`` columns. A row without ``match_won`` is a match yet to be played: it gets its aggregates but
+    never counts for another row.
     """
-    measures = list({measure.name: measure for measure in measures}.values())
-    stages = [group for _, group in sorted(_grouped(measures, lambda measure: measure.stage).items())]
-    if long is None:
-        long = find_long_histories(rows)
-    rows = rows.withColumns(_order_columns())
-    if long.players:
-        is_long = F.coalesce(F.col("player").isin(list(long.players)), F.lit(False))
-        sliced = _fold_sliced(rows.where(is_long), stages, long.slices)
-        folded = _fold_whole(rows.where(~is_long), stages).unionByName(sliced)
-    else:
-        folded = _fold_whole(rows, stages)
-    return folded.drop(_SLICE, _DAY, _ROUND)
-
-
-def _order_columns() -> dict[str, Column]:
-    return {_DAY: F.unix_date("estimated_match_date"), _ROUND: F.least("round_num", F.lit(FINAL))}
-
-
-def _fold_whole(rows: DataFrame, stages: Sequence[Sequence[Earlier]]) -> DataFrame:
-    spread = F.when(F.col("player").isNull(), F.hash("match_id")).otherwise(0)
-    rows = rows.withColumn(_SLICE, spread).repartition("player", _SLICE)
-    for stage in stages:
-        rows = _fold_within_slices(_with_values(rows, stage), stage)
-    return rows
-
-
-def _fold_sliced(rows: DataFrame, stages: Sequence[Sequence[Earlier]], slices: int) -> DataFrame:
-    rows = rows.repartitionByRange(slices, "player", *_ORDER).withColumn(_SLICE, F.spark_partition_id())
-    for stage in stages:
-        # Storing the rows fixes the slice bounds and lets each summary read only its own columns.
-        rows = _with_values(materialize(rows), stage)
-        unbounded = [measure for measure in stage if measure.within_days is None]
-        openings = [_opening_rows(rows, by, group) for by, group in _grouped(unbounded, lambda m: m.by).items()]
-        folded = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), openings, rows)
-        folded = _fold_within_slices(folded.repartitionById(slices, _SLICE), unbounded)
-        folded = folded.where(F.col("match_id").isNotNull())
-        for measure in stage:
-            if measure.within_days is not None:
-                folded = attach(folded.drop(measure.name), _fold_days(rows, measure), ["player", *measure.by, _DAY])
-        rows = folded
-    return rows
-
-
-def _with_values(rows: DataFrame, measures: Sequence[Earlier]) -> DataFrame:
-    """Put what each row contributes to a measure into the measure's column."""
-    counts = {
-        by: reduce(and_, [F.col(name).isNotNull() for name in ("player", "match_won", *by)])
-        for by in {measure.by for measure in measures}
-    }
-    return rows.withColumns({measure.name: F.when(counts[measure.by], measure.value) for measure in measures})
-
-
-def _fold_within_slices(rows: DataFrame, measures: Sequence[Earlier]) -> DataFrame:
-    """Replace each contribution by the fold of the contributions before it. Costs one sort per ``by``."""
-    for by, group in _grouped(measures, lambda measure: measure.by).items():
-        history = Window.partitionBy("player", _SLICE, *by)
-        all_earlier = history.orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-        folded = {}
-        for measure in group:
-            days = measure.within_days
-            frame = all_earlier if days is None else history.orderBy(_DAY).rangeBetween(-days, -1)
-            folded[measure.name] = measure.fold.ordered(measure.name).over(frame)
-        rows = rows.withColumns(folded)
-    return rows
-
-
-def _opening_rows(rows: DataFrame, by: Sequence[str], measures: Sequence[Earlier]) -> DataFrame:
-    """One row per slice and ``by`` group that contributes all earlier slices. Having no day, it sorts first."""
-    totals = rows.groupBy("player", _SLICE, *by).agg(*[m.fold.unordered(m.name).alias(m.name) for m in measures])
-    before = Window.partitionBy("player", *by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.withColumns({m.name: m.fold.ordered(m.name).over(before) for m in measures})
-
-
-def _fold_days(rows: DataFrame, measure: Earlier) -> DataFrame:
-    """A measure over recent days, from one row per day, so that the calendar bounds the window."""
-    name = measure.name
-    days = rows.groupBy("player", *measure.by, _DAY).agg(measure.fold.unordered(name).alias(name))
-    recent = Window.partitionBy("player", *measure.by).orderBy(_DAY).rangeBetween(-measure.within_days, -1)
-    return days.withColumn(name, measure.fold.ordered(name).over(recent))
-
-
-def _grouped(measures: Iterable[Earlier], key: Callable) -> dict:
-    groups = defaultdict(list)
-    for measure in measures:
-        groups[key(measure)].append(measure)
-    return groups
+    total, lowest, latest = total or {}, lowest or {}, latest or {}
+    keys = ["player", *same]
+    counts = F.col("match_won").isNotNull()
+    for key in keys:
+        counts &= F.col(key).isNotNull()
+    rows = rows.withColumns({name: F.when(counts, value) for name, value in {**total, **lowest, **latest}.items()})
+
+    unordered = {name: F.sum(name) for name in total} | {name: F.min(name) for name in lowest}
+    aggregates = unordered | {name: F.last(name, ignorenulls=True) for name in latest}
+
+    def over_earlier(partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+        earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate.over(earlier) for name, aggregate in aggregates.items()}
+
+    if SLICE not in rows.columns:
+        return rows.withColumns(over_earlier(keys, HISTORY_ORDER)).fillna(0, list(total))
+
+    slice_summaries = rows.groupBy(*keys, SLICE).agg(
+        *[aggregate.alias(name) for name, aggregate in unordered.items()],
+        *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col(ROW_ID))).alias(name) for name in latest],
+    )
+    opening_rows = slice_summaries.withColumns(over_earlier(keys, [SLICE]))
+    # Having no row id, an opening row sorts before the rows of its slice.
+    return (
+        rows.unionByName(opening_rows, allowMissingColumns=True)
+        .withColumns(over_earlier([*keys, SLICE], [ROW_ID]))
+        .where(F.col(ROW_ID).isNotNull())
+        .fillna(0, list(total))
+    )
+
+
+def with_recent_lowest(rows: DataFrame, name: str, value: Column, days: int) -> DataFrame:
+    """Add the lowest ``value`` among the player's rows dated 1 to ``days`` days before this one; null if none."""
+    value = F.when(F.col("player").isNotNull(), value)
+    recent_days = Window.partitionBy("player").orderBy("day_number").rangeBetween(-days, -1)
+    if SLICE not in rows.columns:
+        return rows.withColumn(name, F.min(value).over(recent_days))
+
+    # With one row per day and slice, the calendar bounds the window.
+    day_keys = ["player", "day_number", SLICE]
+    per_day = rows.groupBy(*day_keys).agg(F.min(value).alias(name))
+    return rows.join(per_day.withColumn(name, F.min(name).over(recent_days)), day_keys, "left")

@@ -1,73 +1,244 @@
-"""From raw match records to typed, dated and cleaned matches. Extra columns pass through every step."""
+"""From typed match records to dated, cleaned matches, and from those to one row per player and match."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchform.functions import tennis
-from matchform.functions.dates import EXACT_DATE_YEARS, days_into_tournament, try_add_days
-from matchform.functions.parsing import finite, parse_double, parse_int, parse_yyyymmdd
-from matchform.schemas import MATCH, require_columns
-
-
-def parse_numbers(records: DataFrame) -> DataFrame:
-    """Give the numeric match columns their types, whether they come as text or as numbers."""
-    types = dict(require_columns(records, MATCH, "The match table").dtypes)
-    numeric = {name: kind for name, kind in MATCH.items() if kind != "string"}
-    return records.withColumns({name: _to_number(F.col(name), types[name], kind) for name, kind in numeric.items()})
-
-
-def type_matches(records: DataFrame) -> DataFrame:
-    """Parse the numbers and add ``clean_tourney_date``. Bad values become null and every row stays."""
-    return parse_numbers(records).withColumn("clean_tourney_date", parse_yyyymmdd(F.col("tourney_date")))
-
+from matchform.sources.match_log import parse_matches
+from matchform.sources.storage import ensure_checkpoint_dir
+
+# The rounds of a tournament in playing order. round_num counts them from 1.
+ROUNDS = ["Q1", "Q2", "Q3", "R128", "R64", "R32", "R16", "QF", "SF", "F"]
+FIRST_MAIN_DRAW_ROUND = 4
+FINAL = 10
+CHAMPION = 11
+
+# The rank of a player who has none.
+UNRANKED = 2000
+
+# Seasons in which the log gives the day of each match instead of the start of its tournament.
+EXACT_DATE_YEARS = (2026,)
+
+# The order in which matches were played, as far as the log tells, and the order of one player's rows.
+MATCH_ORDER = ["estimated_match_date", "round_num", "match_id"]
+HISTORY_ORDER = ["day_number", "round_order", "match_id", "match_won"]
+
+
+def with_estimated_date(matches: DataFrame, exact_date_years: Sequence[int] = EXACT_DATE_YEARS) -> DataFrame:
+    """Add ``estimated_match_date`` to typed matches, which mostly carry only their tournament's start.
+
+    Qualifying fills the weekend before the start. The main draw is spread evenly, by match number, over 14 days
+    for 128 players, 12 days for 96 and a week otherwise. An unknown draw size gives the last day of that week.
+    """
+    start, round_name = F.col("clean_tourney_date"), F.col("round")
+    draw_size, match_num = F.col("draw_size"), F.col("match_num")
+    days_of_play = F.when(draw_size == 128, 14).when(draw_size == 96, 12).otherwise(7)
+    offset = (
+        F.when(F.year(start).isin(list(exact_date_years)), 0)
+        .when(round_name == "Q1", -2)
+        .when(round_name == "Q2", -1)
+        .when((round_name == "Q3") | (draw_size <= 1) | match_num.isNull(), 0)
+        .when(draw_size.isNull(), 6)
+        .otherwise(F.least(F.floor(match_num / (draw_size - 1) * days_of_play), days_of_play - 1))
+    )
 
-def with_estimated_date(matches: DataFrame, exact_years: Collection[int] = EXACT_DATE_YEARS) -> DataFrame:
-    """Add ``estimated_match_date`` to typed matches."""
-    start = F.col("clean_tourney_date")
-    days = days_into_tournament(start, F.col("round"), F.col("draw_size"), F.col("match_num"), exact_years)
-    offset = matches.withColumn("_days", days)
-    return offset.withColumn("estimated_match_date", try_add_days(start, F.col("_days"))).drop("_days")
+    # An absurd match number must not push the date off the calendar.
+    epoch, day_number = date(1970, 1, 1), F.unix_date(start) + offset
+    on_calendar = day_number.between((date.min - epoch).days, (date.max - epoch).days)
+    return matches.withColumn(
+        "estimated_match_date", F.when(on_calendar, F.date_from_unix_date(day_number.cast("int")))
+    )
 
 
 def with_score_breakdown(matches: DataFrame) -> DataFrame:
-    """Add what the score text tells: walkover, retirement, sets played and sets dropped by each side."""
-    score = F.col("score")
-    by_winner, by_loser = tennis.sets_dropped(score, F.col("best_of"))
+    """Add what the score text says about retirements, walkovers and the sets each side dropped.
+
+    Every hyphen counts as a set, finished or not. The loser is charged a full defeat even after retiring, and
+    nobody drops a set in a walkover.
+    """
+    score = F.coalesce("score", F.lit(""))
+    walkover = score.contains("W/O")
+    sets_played = F.length(score) - F.length(F.replace(score, F.lit("-")))
+    sets_to_win = ((F.coalesce("best_of", F.lit(3)) + 1.0) / 2).cast("int")
     return matches.withColumns(
         {
-            "is_walkover": tennis.is_walkover(score),
-            "retirement_or_wo": tennis.is_unfinished(score),
-            "total_sets_played": tennis.sets_played(score),
-            "winner_sets_dropped": by_winner,
-            "loser_sets_dropped": by_loser,
+            "is_walkover": walkover,
+            "retirement_or_wo": score.contains("RET") | walkover,
+            "total_sets_played": sets_played,
+            "winner_sets_dropped": F.when(walkover, 0).otherwise(F.greatest(sets_played - sets_to_win, F.lit(0))),
+            "loser_sets_dropped": F.when(walkover, 0).otherwise(sets_to_win),
         }
     )
 
 
 def clean(matches: DataFrame) -> DataFrame:
-    """Keep the individual matches that have an estimated date, fill their gaps and add ``round_num``."""
-    individual = matches.where(~tennis.is_team_tie(F.col("tourney_name")))
-    return with_score_breakdown(_drop_undated(individual)).withColumns(
-        {
-            "match_year": F.year("estimated_match_date"),
-            "round_num": tennis.round_number(F.col("round")),
-            "minutes": F.coalesce("minutes", F.lit(0)),
-            "winner_rank": F.coalesce("winner_rank", F.lit(tennis.UNRANKED)),
-            "loser_rank": F.coalesce("loser_rank", F.lit(tennis.UNRANKED)),
-        }
+    """Keep the dated individual matches among typed or enriched ones, fill their gaps and number their rounds.
+
+    A round outside the knockout ladder, such as a round robin, is numbered 1: it counts as history but not as
+    part of the main draw.
+    """
+    if "estimated_match_date" not in matches.columns:
+        matches = with_estimated_date(matches)
+    is_team_tie = F.coalesce(F.col("tourney_name").rlike("(?i)davis cup"), F.lit(False))
+    round_num = F.greatest(F.array_position(F.lit(ROUNDS), F.col("round")).cast("int"), F.lit(1))
+
+    # Exploding a one-element array changes no row. It keeps Spark from pushing the date filter below the parsing,
+    # where the filter would parse the raw text again for every mention of a number in the date estimate.
+    dated = (
+        matches.where(~is_team_tie)
+        .withColumn("estimated_match_date", F.explode(F.array("estimated_match_date")))
+        .where(F.col("estimated_match_date").isNotNull())
+    )
+    return (
+        with_score_breakdown(dated)
+        .fillna({"winner_rank": UNRANKED, "loser_rank": UNRANKED, "minutes": 0})
+        .withColumns({"match_year": F.year("estimated_match_date"), "round_num": round_num})
     )
 
 
-def _drop_undated(matches: DataFrame) -> DataFrame:
-    # Catalyst would push a plain filter below the parsing and repeat the parsing for every use of a parsed
-    # value in the estimate. Exploding zero or one dates drops the same rows and evaluates it once.
-    day = F.col("estimated_match_date")
-    return matches.withColumn("estimated_match_date", F.explode(F.when(day.isNotNull(), F.array(day))))
+def to_timeline(cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn each cleaned match into a winner's and a loser's row, in one pass. ``keep`` names further columns.
+
+    The winner of a final gets the round ``CHAMPION``. Histories are sorted by ``day_number`` and ``round_order``
+    instead, so that their order never depends on who won.
+    """
+    won = F.col("match_won") == 1
+    own, other = {}, {}
+    for name in ["name", "rank", "age", "hand", "ioc", "sets_dropped"]:
+        winner, loser = F.col(f"winner_{name}"), F.col(f"loser_{name}")
+        own[name], other[name] = F.when(won, winner).otherwise(loser), F.when(won, loser).otherwise(winner)
+
+    return cleaned.withColumn("match_won", F.explode(F.lit([1, 0]))).select(
+        "match_id",
+        "match_won",
+        own["name"].alias("player"),
+        other["name"].alias("opponent"),
+        "estimated_match_date",
+        "match_year",
+        "tourney_id",
+        "surface",
+        F.when(won & (F.col("round_num") == FINAL), CHAMPION).otherwise(F.col("round_num")).alias("round_num"),
+        "minutes",
+        F.when(own["rank"] != UNRANKED, own["rank"]).alias("rank"),
+        other["rank"].alias("opponent_rank"),
+        own["age"].alias("age"),
+        other["age"].alias("opponent_age"),
+        other["hand"].alias("opponent_hand"),
+        own["ioc"].alias("player_ioc"),
+        own["sets_dropped"].alias("sets_dropped_this_match"),
+        (~won & F.col("retirement_or_wo")).cast("int").alias("injury_loss"),
+        F.when(won, F.col("loser_rank")).alias("beaten_opponent_rank"),
+        F.unix_date("estimated_match_date").alias("day_number"),
+        F.col("round_num").alias("round_order"),
+        *keep,
+    )
 
 
-def _to_number(column: Column, given: str, wanted: str) -> Column:
-    if given == "string":
-        return parse_int(column) if wanted == "int" else parse_double(column)
-    return column.try_cast("int") if wanted == "int" else finite(column.cast("double"))
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's exact ``position``, from 0, in an ``order`` without ties, and the ``row_count`` of all rows.
+
+    A global ``row_number()`` would pass every row through one task. Instead the rows are sorted into ranges and
+    numbered within each, and only the size of each range is collected, to shift the ranges after it. Range
+    bounds are sampled and differ between runs, so the ranges are checkpointed before they are counted. The
+    result is sorted.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    ranges = (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"range_id": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+        .checkpoint()
+    )
+    sizes = sorted(ranges.groupBy("range_id").agg(F.count("*"), F.min("position")).collect())
+
+    shifts, row_count = [0] * (sizes[-1].range_id + 1 if sizes else 1), 0
+    for range_id, size, first_position in sizes:
+        shifts[range_id] = row_count - first_position
+        row_count += size
+    position = F.col("position") + F.get(F.lit(shifts), "range_id")
+    return ranges.withColumns({"position": position, "row_count": F.lit(row_count).cast("long")}).drop("range_id")
+
+
+def estimated_match_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated day of each match, from the tournament start, round, draw size and match number."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    return with_estimated_date(parse_matches(log)).select(
+        "match_id",
+        "clean_tourney_date",
+        "estimated_match_date",
+        F.year("estimated_match_date").alias("match_year"),
+        F.month("estimated_match_date").alias("match_month"),
+    )
+
+
+def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retirements, walkovers and the sets each side dropped, read from the score text."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    return with_score_breakdown(parse_matches(log)).select(
+        "match_id", "is_walkover", "retirement_or_wo", "total_sets_played", "winner_sets_dropped", "loser_sets_dropped"
+    )
+
+
+def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated individual matches, with missing ranks and minutes filled and rounds numbered."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    return clean(parse_matches(log)).select(
+        "match_id",
+        "estimated_match_date",
+        "match_year",
+        "tourney_id",
+        "tourney_name",
+        "surface",
+        "indoor",
+        "round_num",
+        "minutes",
+        *[f"{side}_{name}" for name in ["name", "rank", "age", "hand", "ioc"] for side in ["winner", "loser"]],
+        "retirement_or_wo",
+        "winner_sets_dropped",
+        "loser_sets_dropped",
+    )
+
+
+def chronological_match_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cleaned matches numbered from 0 by date, round and match id."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    numbered = with_position(clean(parse_matches(log)).select(*MATCH_ORDER), MATCH_ORDER)
+    return numbered.select("match_id", "estimated_match_date", "round_num", F.col("position").alias("match_row_id"))
+
+
+def first_match_per_player_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's first match and rank on every day they played. Rows without a name count as one player."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    timeline = to_timeline(clean(parse_matches(log)))
+    first_row = F.min(F.struct("round_order", "match_id", "match_won", "opponent", "round_num", "rank"))
+    return (
+        timeline.groupBy("player", "estimated_match_date")
+        .agg(first_row.alias("first"), F.count("*").alias("rows_that_day"))
+        .select("player", "estimated_match_date", "first.*", "rows_that_day")
+        .drop("round_order")
+    )
+
+
+def latest_ten_matches(spark: SparkSession, data_dir: str, matches: int = 10) -> DataFrame:
+    """Every player's most recent matches; ``recency`` is 1 for the last one.
+
+    Spark applies the limit on the row number before the shuffle, so a long history never reaches one task.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    timeline = to_timeline(clean(parse_matches(log))).where(F.col("player").isNotNull())
+    newest_first = Window.partitionBy("player").orderBy(*[F.desc(name) for name in HISTORY_ORDER])
+    latest = timeline.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= matches)
+    return latest.select(
+        "player",
+        "recency",
+        "match_id",
+        "match_won",
+        "estimated_match_date",
+        "opponent",
+        "surface",
+        "round_num",
+        "rank",
+        "opponent_rank",
+    )

@@ -1,101 +1,317 @@
-"""From station readings to daily city weather."""
+"""From station readings to daily weather per city, from there onto matches, and audits of what is missing.
 
+Temperatures are in degrees Celsius and wind speeds in km/h. Windows in this module run over one row per city
+and day, so the calendar bounds them however many matches a city hosts.
+"""
+
+import logging
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchform.functions.parsing import finite
-from matchform.functions.weather import EXTREME_HEAT, WINDY
-from matchform.operators.joins import attach
+from matchform.functions.columns import finite
+from matchform.operators.cities import with_city
+from matchform.operators.matches import with_estimated_date
+from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
+from matchform.sources.storage import CSV_WRITE_OPTIONS, ensure_checkpoint_dir, new_scratch_dir, require_columns
+
+logger = logging.getLogger(__name__)
 
-# A station's name for each daily measure, and the name of its monthly mean.
-STATION_MEASURES = {"temp": "average_temp", "tmax": "max_temp", "wspd": "wind_speed_kmh"}
-FALLBACKS = {"average_temp": "fallback_avg_temp", "max_temp": "fallback_max_temp", "wind_speed_kmh": "fallback_wspd"}
+MEASURES = ["average_temp", "max_temp", "wind_speed_kmh"]
+CITY_WEATHER_SCHEMA = (
+    "target_city string, weather_date date, average_temp double, max_temp double, wind_speed_kmh double"
+)
 
+EXTREME_HEAT_CELSIUS = 30
+HOT_CELSIUS = 25
+WINDY_KMH = 20
+WEATHER_FLAGS = ["is_extreme_heat", "is_hot_weather", "is_windy_weather"]
 
-class DateRange(NamedTuple):
-    """A span of whole days with both ends included. Without ends it holds no day."""
+ENRICHED_VIEW = "enriched_matches"
+ENRICHED_COLUMNS = ["match_id", *MATCH_COLUMNS, "clean_tourney_date", "target_city", "estimated_match_date", *MEASURES]
 
-    first_day: date | None
-    last_day: date | None
+DateRange = tuple[date | None, date | None]
 
-    def columns(self) -> tuple[Column, Column]:
-        """Both ends as literals."""
-        first, last = (F.lit(day and day.isoformat()).cast("date") for day in self)
-        return first, last
 
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """One row per station and time: the last fetch, whole, so a revised null replaces an earlier value."""
+    measures = [name for name in ["temp", "tmax", "wspd"] if name in readings.columns]
+    return readings.groupBy("station_id", "time").agg(
+        *[finite(F.max_by(name, "fetched_at")).alias(name) for name in measures],
+        F.max("fetched_at").alias("fetched_at"),
+    )
 
-def date_bounds(matches: DataFrame) -> DataFrame:
-    """One row with the earliest and the latest tournament start among typed matches."""
-    return matches.agg(F.min("clean_tourney_date").alias("first_day"), F.max("clean_tourney_date").alias("last_day"))
+
+def roll_up_hours(hours: DataFrame) -> DataFrame:
+    """Sum up current hourly readings per station and calendar day, with the number of hot and windy hours."""
+    return hours.groupBy("station_id", F.to_date("time").alias("weather_date")).agg(
+        F.count("*").alias("readings"),
+        F.avg("temp").alias("temp"),
+        F.max("temp").alias("tmax"),
+        F.avg("wspd").alias("wspd"),
+        F.count_if(F.col("temp") >= EXTREME_HEAT_CELSIUS).alias("hot_hours"),
+        F.count_if(F.col("wspd") >= WINDY_KMH).alias("windy_hours"),
+    )
 
 
 def tournament_span(matches: DataFrame) -> DateRange:
-    """:func:`date_bounds` as plain values, so that filters on them reach the Parquet scan."""
-    return DateRange(*date_bounds(matches).first())
+    """The earliest and latest tournament start among typed matches; both None if no match is dated."""
+    first_day, last_day = matches.agg(F.min("clean_tourney_date"), F.max("clean_tourney_date")).first()
+    return first_day, last_day
+
+
+def city_weather(spark: SparkSession, data_dir: str, span: DateRange | None = None) -> DataFrame:
+    """One row per listed city and day on which its station has a reading, within ``span`` if one is given.
+
+    The station lookup says whether a city's weather comes from daily or from hourly readings. Cities that share
+    a station each get its days.
+    """
+    stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
+    daily = spark.read.parquet(f"{data_dir}/station_daily.parquet")
+    hourly = spark.read.parquet(f"{data_dir}/station_hourly.parquet")
+    require_columns(stations, ["target_city", "station_id", "resolution"], "the station lookup")
+    require_columns(daily, ["station_id", "time", "temp", "tmax", "wspd", "fetched_at"], "the daily readings")
+    require_columns(hourly, ["station_id", "time", "temp", "wspd", "fetched_at"], "the hourly readings")
+
+    if span is not None:
+        first_day, last_day = (F.lit(day).cast("date") for day in span)
+        daily = daily.where(F.col("time").between(first_day, last_day))
+        hourly = hourly.where(F.col("time").cast("date").between(first_day, last_day))
 
+    from_days = latest_readings(daily).withColumns({"weather_date": F.col("time"), "is_hourly": F.lit(False)})
+    from_hours = roll_up_hours(latest_readings(hourly)).withColumn("is_hourly", F.lit(True))
+    station_days = from_days.unionByName(from_hours, allowMissingColumns=True)
+    cities = stations.withColumn("is_hourly", F.col("resolution") == "hourly")
+    return station_days.join(cities, ["station_id", "is_hourly"]).select(
+        "target_city",
+        "weather_date",
+        F.col("temp").alias("average_temp"),
+        F.col("tmax").alias("max_temp"),
+        F.col("wspd").alias("wind_speed_kmh"),
+    )
 
-def readings_within(readings: DataFrame, span: DateRange) -> DataFrame:
-    """The daily or hourly readings whose ``time`` falls on a day of ``span``."""
-    first, last = span.columns()
-    kind = readings.schema["time"].dataType
-    return readings.where((F.col("time") >= first.cast(kind)) & (F.col("time") < F.date_add(last, 1).cast(kind)))
 
+def with_weather(matches: DataFrame, weather: DataFrame) -> DataFrame:
+    """Give outdoor matches the three measures of their city and day, rounded to one decimal.
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """Per station and time, the most recently fetched reading, whole. NaN and infinite values become null.
+    A measure that the day lacks falls back on the city's mean for that month of the year; the ``*_observed``
+    columns are false where it did. Matches not marked as outdoor get nulls, and no match is added or lost.
 
-    Rows fetched at the same moment are copies, so each measure can be picked on its own in a hash aggregate.
+    The choice is made once per city and day and then joined on, so the matches are shuffled at most once. That
+    join shares its shuffle with no aggregation, which lets adaptive execution split a hot city and day.
     """
-    measures = [name for name in STATION_MEASURES if name in readings.columns]
-    latest = [F.max_by(finite(F.col(name)), "fetched_at").alias(name) for name in measures]
-    return readings.groupBy("station_id", "time").agg(*latest, F.max("fetched_at").alias("fetched_at"))
+    require_columns(weather, ["target_city", "weather_date", *MEASURES], "the city weather")
+    is_outdoor = F.col("indoor") == "O"
+    match_days = matches.where(is_outdoor).select("target_city", F.col("estimated_match_date").alias("weather_date"))
+    days = (
+        weather.unionByName(match_days, allowMissingColumns=True)
+        .groupBy(F.col("target_city").alias("weather_city"), "weather_date")
+        .agg(*[F.max(name).alias(name) for name in MEASURES])
+    )
 
+    # Rounding to ten places first undoes binary error: the mean of 20.2 and 20.9 is 20.55, not 20.5499...
+    same_month = Window.partitionBy("weather_city", "weather_month")
+    filled = days.withColumn("weather_month", F.month("weather_date")).select(
+        "weather_city",
+        "weather_date",
+        *[F.round(F.round(F.coalesce(name, F.avg(name).over(same_month)), 10), 1).alias(name) for name in MEASURES],
+        *[F.col(name).isNotNull().alias(f"{name}_observed") for name in MEASURES],
+    )
+    same_city = F.col("target_city") == F.col("weather_city")
+    same_day = F.col("estimated_match_date") == F.col("weather_date")
+    return matches.join(filled, is_outdoor & same_city & same_day, "left").drop("weather_city", "weather_date")
 
-def newest_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Resolve stored and delivered readings in favour of the later fetch."""
-    return current_readings(stored.unionByName(delivered))
 
+def with_weather_flags(matches: DataFrame) -> DataFrame:
+    """Flag extreme heat, hot weather and strong wind as 1 or 0. Unknown and indoor weather gives 0."""
+    return matches.withColumns(
+        {
+            "is_extreme_heat": F.when(F.col("max_temp") >= EXTREME_HEAT_CELSIUS, 1).otherwise(0),
+            "is_hot_weather": F.when(F.col("average_temp") >= HOT_CELSIUS, 1).otherwise(0),
+            "is_windy_weather": F.when(F.col("wind_speed_kmh") >= WINDY_KMH, 1).otherwise(0),
+        }
+    )
 
-def roll_up_hours(current: DataFrame) -> DataFrame:
-    """Sum up current hourly readings per station and day, with the hours of extreme heat and of strong wind."""
-    return current.groupBy("station_id", F.col("time").cast("date").alias("weather_date")).agg(
-        F.count("*").alias("readings"),
-        F.avg("temp").alias("temp"),
-        F.max("temp").alias("tmax"),
-        F.avg("wspd").alias("wspd"),
-        F.count_if(F.col("temp") >= EXTREME_HEAT.threshold).alias("hot_hours"),
-        F.count_if(F.col("wspd") >= WINDY.threshold).alias("windy_hours"),
+
+def enrich(matches: DataFrame, rules: DataFrame, weather: DataFrame) -> DataFrame:
+    """Give typed matches their city, estimated day and outdoor weather. All their columns pass through."""
+    located = with_city(with_estimated_date(matches), rules)
+    return with_weather(located, weather).drop("rule_priority", *[f"{name}_observed" for name in MEASURES])
+
+
+def enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole match log, extra columns included, enriched with the weather of the span it covers."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    matches = parse_matches(log)
+    return enrich(matches, rules, city_weather(spark, data_dir, tournament_span(matches)))
+
+
+def coverage_by_city(stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """For every listed city, how many days of weather its station delivered."""
+    is_complete = F.col("average_temp").isNotNull() & F.col("max_temp").isNotNull() & F.isnotnull("wind_speed_kmh")
+    delivered = weather.groupBy("target_city").agg(
+        F.count("*").alias("days"),
+        F.count_if(is_complete).alias("complete_days"),
+        F.min("weather_date").alias("first_day"),
+        F.max("weather_date").alias("last_day"),
+    )
+    return (
+        stations.select("target_city", "station_id", "resolution")
+        .join(delivered, "target_city", "left")
+        .fillna(0, ["days", "complete_days"])
+        .withColumn("status", F.when(F.col("days") > 0, "retrieved").otherwise("empty"))
+    )
+
+
+def days_without_weather(enriched: DataFrame) -> DataFrame:
+    """The distinct outdoor tournament days of enriched matches that lack a measure, sorted by name."""
+    lacks_measure = F.col("average_temp").isNull() | F.col("max_temp").isNull() | F.col("wind_speed_kmh").isNull()
+    return (
+        enriched.where((F.col("indoor") == "O") & lacks_measure)
+        .select("tourney_name", "target_city", "estimated_match_date", *MEASURES)
+        .distinct()
+        .orderBy(F.asc_nulls_last("tourney_name"), "estimated_match_date")
     )
 
 
-def city_weather(stations: DataFrame, daily: DataFrame, hourly: DataFrame, span: DateRange | None = None) -> DataFrame:
-    """One row per city and day on which its station has a reading, within ``span`` if one is given.
+def hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly station readings rolled up to daily mean temperature, peak temperature and mean wind."""
+    hourly = spark.read.parquet(f"{data_dir}/station_hourly.parquet")
+    return roll_up_hours(latest_readings(hourly)).drop("hot_hours", "windy_hours")
+
+
+def build_city_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build daily weather per city over the span of the match log, and write it as the ``city_weather`` CSV.
 
-    A city's ``resolution`` says which readings it uses. Cities that share a station each get its days.
+    ``station_coverage`` beside it says which stations had data. If none had, earlier weather is left in place.
     """
-    if span is not None:
-        daily, hourly = readings_within(daily, span), readings_within(hourly, span)
-    cities = stations.select("target_city", "station_id", (F.col("resolution") == "hourly").alias("is_hourly"))
-
-    def listed(readings: DataFrame, is_hourly: bool) -> DataFrame:
-        wanted = cities.where(F.col("is_hourly") == is_hourly).select("station_id")
-        return current_readings(attach(readings, wanted, ["station_id"], "left_semi"))
-
-    columns = ["station_id", "weather_date", *STATION_MEASURES]
-    by_day = listed(daily, False).withColumnRenamed("time", "weather_date")
-    by_hour = roll_up_hours(listed(hourly, True))
-    days = by_day.select(*columns, F.lit(False).alias("is_hourly")).unionByName(
-        by_hour.select(*columns, F.lit(True).alias("is_hourly"))
+    output_dir = output_dir or new_scratch_dir(spark, "city-weather")
+    ensure_checkpoint_dir(spark)
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
+    weather = city_weather(spark, data_dir, tournament_span(parse_matches(log))).checkpoint()
+
+    coverage = coverage_by_city(stations, weather)
+    coverage.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/station_coverage")
+    if weather.isEmpty():
+        logger.warning("No station has readings in the span of the match log; the city weather was not replaced")
+    else:
+        weather.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/city_weather")
+    return weather
+
+
+def monthly_weather_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weather per city and month of the year, over all years: what a day without readings falls back on."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    weather = city_weather(spark, data_dir, tournament_span(parse_matches(log)))
+    return weather.groupBy("target_city", F.month("weather_date").alias("weather_month")).agg(
+        F.count("*").alias("days"),
+        F.avg("average_temp").alias("fallback_avg_temp"),
+        F.avg("max_temp").alias("fallback_max_temp"),
+        F.avg("wind_speed_kmh").alias("fallback_wspd"),
+    )
+
+
+def enrich_matches(spark: SparkSession, data_dir: str, view: str = ENRICHED_VIEW) -> DataFrame:
+    """Every match with its city, estimated day and outdoor weather; also offered as a view with all log columns."""
+    enriched = enriched_log(spark, data_dir)
+    enriched.createOrReplaceTempView(view)
+    return enriched.select(*ENRICHED_COLUMNS)
+
+
+def match_weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which matches were played in extreme heat, hot weather or strong wind, judged on the rounded measures."""
+    return with_weather_flags(enriched_log(spark, data_dir)).select("match_id", *WEATHER_FLAGS)
+
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listed city, whether its station delivered weather in the span of the log, and for how many days."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
+    return coverage_by_city(stations, city_weather(spark, data_dir, tournament_span(parse_matches(log))))
+
+
+def missing_weather_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outdoor tournament days that still lack a weather measure after the monthly fallback."""
+    return days_without_weather(enriched_log(spark, data_dir))
+
+
+def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and measure, how many outdoor matches had it observed, taken from the monthly mean, or missing."""
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    matches = parse_matches(log)
+    weather = city_weather(spark, data_dir, tournament_span(matches))
+    outdoor = with_city(with_estimated_date(matches.where(F.col("indoor") == "O")), rules)
+
+    per_measure = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count("*").alias("matches"),
+            F.count_if(f"{name}_observed").alias("observed"),
+            (F.count(name) - F.count_if(f"{name}_observed")).alias("imputed"),
+            (F.count("*") - F.count(name)).alias("missing"),
+        )
+        for name in MEASURES
+    ]
+    cities = with_weather(outdoor, weather).groupBy("target_city").agg(F.array(*per_measure).alias("measures"))
+    return cities.select("target_city", F.inline("measures"))
+
+
+def weather_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days in the span of the log for which a city has no temperature: what to fetch again.
+
+    A gap is the space between two neighbouring days that do have one, so the missing days are never listed.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
+    span = tournament_span(parse_matches(log))
+    first_day, last_day = (F.lit(day).cast("date") for day in span)
+
+    known_days = city_weather(spark, data_dir, span).where(F.col("average_temp").isNotNull())
+    # The day after the span closes every city's last gap.
+    closing_days = stations.select("target_city", F.date_add(last_day, 1).alias("weather_date"))
+    previous_day = F.lag("weather_date").over(Window.partitionBy("target_city").orderBy("weather_date"))
+    gaps = closing_days.unionByName(known_days.select("target_city", "weather_date")).select(
+        "target_city",
+        F.coalesce(F.date_add(previous_day, 1), first_day).alias("gap_start"),
+        F.date_sub("weather_date", 1).alias("gap_end"),
+    )
+    return gaps.withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1).where(F.col("gap_days") > 0)
+
+
+def approx_weather_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme weather per city, to see how rare the fixed heat and wind thresholds are there.
+
+    The estimates come from mergeable sketches and are within 0.1% of the true rank.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    weather = city_weather(spark, data_dir, tournament_span(parse_matches(log)))
+    percentiles = [50, 90, 95]
+    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy=1_000)
+    return (
+        weather.unpivot("target_city", MEASURES, "measure", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("target_city", "measure")
+        .agg(F.count("*").alias("days"), F.map_from_arrays(F.lit(percentiles), estimates).alias("estimates"))
+        .select("*", F.explode("estimates").alias("percentile", "estimate"))
+        .select("target_city", "measure", "percentile", "days", "estimate")
     )
-    labelled = days.join(cities, ["station_id", "is_hourly"]).withColumnsRenamed(STATION_MEASURES)
-    return labelled.select("target_city", "weather_date", *STATION_MEASURES.values())
 
 
-def monthly_baselines(weather: DataFrame) -> DataFrame:
-    """The mean of each measure per city and month of the year, over all years."""
-    means = [F.avg(measure).alias(fallback) for measure, fallback in FALLBACKS.items()]
-    months = weather.groupBy("target_city", F.month("weather_date").alias("weather_month"))
-    return months.agg(F.count("*").alias("days"), *means)
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, type and number of missing values for every column of the enriched matches, in one pass."""
+    enriched = enriched_log(spark, data_dir).select(*ENRICHED_COLUMNS)
+    counts = enriched.agg(F.count("*").alias("row_count"), *[F.count(name).alias(name) for name in ENRICHED_COLUMNS])
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            "row_count",
+            (F.col("row_count") - F.col(name)).alias("null_count"),
+        )
+        for name, data_type in enriched.dtypes
+    ]
+    return counts.select(F.inline(F.array(*per_column)))

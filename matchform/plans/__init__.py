@@ -1,5 +1 @@
-"""Named queries. Each takes ``(spark, data_dir)`` and wires operators to the tables in that folder.
-
-The ``sql`` folder states the result of each exactly defined query in plain SQL; the tests hold the
-queries to those statements.
-"""
+"""Jobs of several steps that keep stored tables up to date and can be restarted."""

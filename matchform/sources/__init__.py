@@ -1 +1 @@
-"""Reading and writing: input tables, match files, CSV outputs and tables that take merges."""
+"""Getting data in and keeping it: the match log, delivered match files and stored tables."""

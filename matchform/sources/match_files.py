@@ -1,131 +1,170 @@
-"""Match CSV files whose headers differ from file to file.
+"""Delivered match files: CSV texts whose headers differ from file to file.
 
 Spark's CSV reader lines columns up by position, so one read over such files swaps values silently, and one
-read per header does not work on a stream. Here a file is a row of ``file_name`` and ``content``, and column
-expressions line its records up with its own header.
+read per distinct header does not work on a stream. Here a file is a row with its ``file_name``, ``received_at``
+and ``content``, and column expressions line every record up with the header of its own file.
 """
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.schemas import MATCH
+from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
+from matchform.sources.storage import CSV_WRITE_OPTIONS, new_scratch_dir, require_columns
 
-# Names with these words are outputs of earlier runs, not deliveries.
-EXCLUDED_WORDS = ("combined", "final")
+# A name with one of these words, in any case, marks the output of an earlier run and not a delivery.
+OUTPUT_NAME_WORDS = ["combined", "final"]
 
-RECORDS_PER_CHUNK = 1_000
+# A field is an optional quoted part, then anything up to the next comma or line end. A record is a non-empty
+# run of fields, found after any byte order mark and empty lines. Nothing backtracks, whatever the text's length.
+FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Records are dealt out to tasks in runs of this length, so that a huge file is not parsed by a single task.
+RECORDS_PER_RUN = 1_000
 
+# More distinct header names than this means that data lines are being taken for headers.
+MAX_EXTRA_COLUMNS = 1_000
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly inside a folder, as ``file_name``, ``received_at`` and ``content``."""
-    return _as_deliveries(spark.read.format("binaryFile").load(folder))
 
+def is_match_file(file_name: Column) -> Column:
+    """Whether a file counts as a delivery of matches."""
+    is_output = file_name.rlike("(?i)" + "|".join(map(re.escape, OUTPUT_NAME_WORDS)))
+    return file_name.endswith(".csv") & ~is_output
 
-def watch_drop_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files that land in a folder, as a stream with the columns of :func:`read_drop_folder`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_deliveries(reader.options(**file_stream_options(files_per_batch)).load(folder))
 
+def split_fields(record: Column) -> Column:
+    """The unquoted fields of one CSV record. Most records have no quotes and need only a plain split."""
 
-def file_stream_options(files_per_batch: int) -> dict[str, str]:
-    """Options for a file stream. By default Spark would skip files dated a week before the newest one."""
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+    def unquote(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inside).otherwise(field)
 
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(record, ","))
 
-def is_match_file(excluded_words: Sequence[str] = EXCLUDED_WORDS) -> Column:
-    """Whether ``file_name`` ends in ``.csv`` and holds none of the excluded words, in any case."""
-    name = F.col("file_name")
-    wanted = name.endswith(".csv")
-    for word in excluded_words:
-        wanted &= ~F.lower(name).contains(word.lower())
-    return wanted
 
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per record of every match file, with typed match columns. Works on a stream as well.
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Add ``header``: the column names in a file's first record, or null if it has no record."""
-    line = F.col("header")
-    files = files.withColumn("header", F.regexp_extract("content", _RECORD, 1))
-    return files.withColumn("header", F.when(line != "", _fields(line)))
-
-
-def match_records(files: DataFrame, excluded_words: Sequence[str] = EXCLUDED_WORDS) -> DataFrame:
-    """One row per record of every match file, with the match columns as text.
-
-    ``record_number`` counts from 1 within a file. ``extras`` maps the file's other columns to their values.
-    ``rejected_record`` holds the text of a record with more fields than its header, and is otherwise null.
+    ``record_number`` counts from 1 within a file, and ``extras`` maps the file's other columns to their values.
+    A record with more fields than its header cannot be lined up: its text is in ``rejected_record``, which is
+    null for every accepted record.
     """
-    header, fields = F.col("header"), F.col("fields")
-    chunks = _chunks(files.where(is_match_file(excluded_words))).withColumns(
-        {
-            "places": F.transform(F.lit(list(MATCH)), lambda name: _place(header, name)),
-            "extra_names": F.array_except(header, F.lit(list(MATCH))),
-        }
+    require_columns(files, ["file_name", "received_at", "content"], "the match files")
+    lines, header, fields = F.col("lines"), F.col("header"), F.col("fields")
+
+    run_starts = F.when(F.size(lines) > 1, F.sequence(F.lit(2), F.size(lines), F.lit(RECORDS_PER_RUN)))
+    runs_of_file = F.transform(run_starts, lambda start: F.slice(lines, start, RECORDS_PER_RUN))
+    runs = (
+        files.where(is_match_file(F.col("file_name")))
+        .withColumn("lines", F.regexp_extract_all("content", F.lit(RECORD), 1))
+        .withColumn("header", split_fields(F.get(lines, 0)))
+        .select("file_name", "received_at", "header", F.posexplode(runs_of_file).alias("run", "records"))
+        .repartition("file_name", "run")
     )
-    records = chunks.select("*", F.posexplode("records").alias("offset", "record"))
-    records = records.withColumn("fields", _fields(F.col("record")))
-    extra_values = F.transform("extra_names", lambda name: _value(fields, _place(header, name)))
+
+    # The header is searched once per run, not once per record. An absent column gets position -1.
+    expected = F.lit(MATCH_COLUMNS)
+    records = (
+        runs.withColumn("extra_names", F.array_except(header, expected))
+        .withColumn(
+            "positions",
+            F.transform(F.concat(expected, "extra_names"), lambda name: F.array_position(header, name).cast("int") - 1),
+        )
+        .select("*", F.posexplode("records").alias("offset", "record"))
+        .withColumn("fields", split_fields(F.col("record")))
+        .withColumn("values", F.transform("positions", lambda position: F.get(fields, position)))
+        .withColumn("values", F.transform("values", lambda value: F.when(value != "", value)))
+    )
+    extra_values = F.slice("values", len(MATCH_COLUMNS) + 1, F.size("extra_names"))
     aligned = records.select(
         "file_name",
         "received_at",
-        (F.col("chunk").cast("bigint") * RECORDS_PER_CHUNK + F.col("offset") + 1).alias("record_number"),
-        F.when(F.size(fields) > F.size(header), F.col("record")).alias("rejected_record"),
+        (F.col("run").cast("long") * RECORDS_PER_RUN + F.col("offset") + 1).alias("record_number"),
+        *[F.col("values")[index].alias(name) for index, name in enumerate(MATCH_COLUMNS)],
         F.map_from_arrays("extra_names", extra_values).alias("extras"),
-        F.transform("places", lambda place: _value(fields, place)).alias("values"),
+        F.when(F.size(fields) > F.size(header), F.col("record")).alias("rejected_record"),
     )
-    return aligned.withColumns({name: F.get("values", index) for index, name in enumerate(MATCH)}).drop("values")
-
-
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The rows of :func:`match_records` that fit their header."""
-    return records.where(F.col("rejected_record").isNull()).drop("rejected_record")
+    return parse_matches(aligned)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The text and origin of the rows of :func:`match_records` that have too many fields."""
-    return records.where(F.col("rejected_record").isNotNull()).select("file_name", "record_number", "rejected_record")
+def combine_files(files: DataFrame, output_dir: str) -> DataFrame:
+    """Write the ``combined_matches`` CSV and the ``rejected_records`` table, and return the accepted records.
 
+    The CSV has a column for every name found in any header. Both outputs replace those of an earlier run.
+    """
+    spark = files.sparkSession
+    if files.where(is_match_file(F.col("file_name"))).isEmpty():
+        raise ValueError(f"No match file found: a name must end in .csv and not hold {' or '.join(OUTPUT_NAME_WORDS)}")
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("content"),
-    )
-
+    # Parsing is the costly step and its result is used four times.
+    records_path = new_scratch_dir(spark, "match-records")
+    parse_files(files).write.parquet(records_path)
+    records = spark.read.parquet(records_path)
 
-def _chunks(files: DataFrame) -> DataFrame:
-    """Cut files into runs of records and deal those out, so that a huge file is parsed by many tasks."""
-    lines = F.col("lines")
-    files = files.select("file_name", "received_at", F.regexp_extract_all("content", F.lit(_RECORD), 1).alias("lines"))
-    starts = F.when(F.size(lines) > 1, F.sequence(F.lit(2), F.size(lines), F.lit(RECORDS_PER_CHUNK)))
-    runs = F.transform(starts, lambda start: F.slice(lines, start, RECORDS_PER_CHUNK))
-    return (
-        files.withColumn("header", _fields(F.get(lines, 0)))
-        .select("file_name", "received_at", "header", F.posexplode(runs).alias("chunk", "records"))
-        .repartition("file_name", "chunk")
-    )
+    rejected = records.where(F.col("rejected_record").isNotNull())
+    rejected = rejected.select("file_name", "record_number", "rejected_record")
+    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_records")
 
+    accepted = records.where(F.col("rejected_record").isNull()).drop("rejected_record")
+    extra_names = accepted.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
+    if len(extra_names) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"The match files add over {MAX_EXTRA_COLUMNS} columns; file_header_audit shows which do")
 
-def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    # Spark ignores case in column names, so an extra "Surface" has to be told apart from "surface".
+    taken, extra_columns = {"", "file_name", *MATCH_COLUMNS}, []
+    for (name,) in sorted(extra_names):
+        heading = name
+        while heading.lower() in taken:
+            heading += "_extra"
+        taken.add(heading.lower())
+        extra_columns.append(F.col("extras")[name].alias(heading))
 
+    combined = accepted.select("file_name", *MATCH_COLUMNS, *extra_columns)
+    combined.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/combined_matches")
+    return accepted
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
 
+def combine_match_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine the table of delivered match files into one typed master list, also written as CSV."""
+    files = spark.read.parquet(f"{data_dir}/match_files.parquet")
+    accepted = combine_files(files, output_dir or new_scratch_dir(spark, "combined-matches"))
+    return accepted.select("file_name", *MATCH_COLUMNS)
 
-def _place(header: Column, name: Column) -> Column:
-    return F.array_position(header, name).cast("int") - 1
 
+def combine_match_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine the match CSV files that lie directly in a folder into one typed master list, also written as CSV.
 
-def _value(fields: Column, place: Column) -> Column:
-    text = F.get(fields, place)
-    return F.when(text != "", text)
+    The outputs are subfolders and are never read as input, so ``output_dir`` may be the folder itself.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(data_dir)
+    files = listing.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").cast("string").alias("content"),
+    )
+    accepted = combine_files(files, output_dir or new_scratch_dir(spark, "combined-matches"))
+    return accepted.select("file_name", *MATCH_COLUMNS)
+
+
+def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: whether it is read, how its header deviates and how many records it yields."""
+    files = spark.read.parquet(f"{data_dir}/match_files.parquet")
+    lines, header, expected = F.col("lines"), F.col("header"), F.lit(MATCH_COLUMNS)
+    wanted = is_match_file(F.col("file_name"))
+    inspected = (
+        files.withColumn("lines", F.when(wanted, F.regexp_extract_all("content", F.lit(RECORD), 1)))
+        .withColumn("header", split_fields(F.get(lines, 0)))
+        .withColumn("too_long", F.size(F.filter(lines, lambda line: F.size(split_fields(line)) > F.size(header))))
+    )
+    is_read = header.isNotNull()
+    return inspected.select(
+        "file_name",
+        F.when(is_read, "read").when(wanted, "empty").otherwise("skipped").alias("status"),
+        F.array_join(F.sort_array(F.array_except(expected, header)), ",").alias("missing_columns"),
+        F.array_join(F.sort_array(F.array_except(header, expected)), ",").alias("extra_columns"),
+        F.when(is_read, F.size(lines) - 1 - F.col("too_long")).cast("long").alias("accepted_records"),
+        F.when(is_read, F.col("too_long")).cast("long").alias("rejected_records"),
+    )

@@ -1,5 +1 @@
-"""Structured Streaming jobs that keep stored tables current as matches and readings arrive.
-
-Results and revisions can be more than a year late and must still count, so no job sets a watermark.
-Whatever grows with the data is kept in stored tables rather than in streaming state.
-"""
+"""Structured Streaming jobs that keep tables current as matches and readings arrive."""
