@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from matchform.functions.columns import mean_log_loss, upset_scores
 from matchform.operators.features import (
     add_head_to_head,
-    add_last_tournament_wins,
     add_opponent_hand_form,
     add_surface_form,
+    add_tournament_form,
 )
 from matchform.operators.history import with_history
 from matchform.operators.matches import FIRST_MAIN_DRAW_ROUND, MATCH_ORDER, clean, to_timeline
@@ -51,7 +51,7 @@ def baseline_upset_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     names = ["surface_win_pct", "h2h_win_pct", "main_draw_wins_last_tournament"]
-    steps = [add_surface_form, add_head_to_head, add_last_tournament_wins]
+    steps = [add_surface_form, add_head_to_head, add_tournament_form]
     pairs = with_split(pair_sides(with_history(to_timeline(clean(parse_matches(log))), steps), names))
     test = pairs.where((F.col("split") == "test") & (F.col("winner_rank") != F.col("loser_rank")))
 

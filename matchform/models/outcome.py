@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.columns import mean_log_loss, upset_scores
 from matchform.operators.cities import with_city
-from matchform.operators.features import ALL_STEPS, player_features, to_fixture_timeline, with_home_ground
-from matchform.operators.history import with_history
+from matchform.operators.features import VENUE_COLUMNS, player_features, to_fixture_timeline, with_features, with_venue
 from matchform.operators.matches import clean, to_timeline
 from matchform.operators.training_set import (
     MISSING_VALUES,
@@ -32,15 +31,7 @@ from matchform.operators.training_set import (
     build_training_set,
     to_training_set,
 )
-from matchform.operators.weather import (
-    WEATHER_FLAGS,
-    city_weather,
-    enrich,
-    enriched_log,
-    tournament_span,
-    with_weather,
-    with_weather_flags,
-)
+from matchform.operators.weather import city_weather, enrich, tournament_span, with_weather
 from matchform.sources.match_log import parse_matches
 from matchform.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
@@ -143,8 +134,7 @@ def _upset_probability() -> Column:
 
 def holdout_predictions(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit the model on the older matches and give a win probability for each newer one."""
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    rows = to_training_set(player_features(clean(enriched_log(spark, data_dir)), hosts))
+    rows = to_training_set(player_features(spark, data_dir))
     model = fit_model(rows.where(F.col("split") == "train"), settings)
     return with_predictions(rows.where(F.col("split") == "test"), model).select(
         "match_id",
@@ -194,8 +184,7 @@ def top_feature_importances(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The ten features that weigh most in the model."""
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    rows = to_training_set(player_features(clean(enriched_log(spark, data_dir)), hosts))
+    rows = to_training_set(player_features(spark, data_dir))
     model = fit_model(rows.where(F.col("split") == "train"), settings)
     top_ten = [(place, *entry) for place, entry in enumerate(ranked_importances(model)[:10], start=1)]
     return spark.createDataFrame(top_ten, "place int, feature string, importance double")
@@ -249,8 +238,7 @@ def boosting_learning_curve(
     One model is fitted and each of its trees is applied once. A running sum of their weighted outputs gives the
     forecast of every shorter ensemble.
     """
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    rows = to_training_set(player_features(clean(enriched_log(spark, data_dir)), hosts))
+    rows = to_training_set(player_features(spark, data_dir))
     model = fit_model(rows.where(F.col("split") == "train"), settings)
     if model is None:
         return spark.createDataFrame(
@@ -291,8 +279,7 @@ def walk_forward_backtest(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Test the model season by season, each time trained on the earlier seasons only."""
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    rows = to_training_set(player_features(clean(enriched_log(spark, data_dir)), hosts))
+    rows = to_training_set(player_features(spark, data_dir))
     season = F.year("estimated_match_date")
     season_sizes = dict(rows.groupBy(season).count().collect())
 
@@ -316,8 +303,7 @@ def feature_group_ablation(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """What the weather, fatigue and ranking features each add: the test log loss of a model fitted without them."""
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    rows = to_training_set(player_features(clean(enriched_log(spark, data_dir)), hosts))
+    rows = to_training_set(player_features(spark, data_dir))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     sizes = dict(rows.groupBy("split").count().collect())
 
@@ -340,8 +326,7 @@ def feature_group_ablation(
 
 def tune_model_settings(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Choose tree depth and learning rate on the latest fifth of the training matches, leaving the test set alone."""
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    rows = to_training_set(player_features(clean(enriched_log(spark, data_dir)), hosts))
+    rows = to_training_set(player_features(spark, data_dir))
     train = rows.where(F.col("split") == "train")
     train_rows = train.count()
     fit_rows = train_rows * TRAIN_PERCENT // 100
@@ -385,11 +370,10 @@ def score_scheduled_matches(
     fixtures.where(F.col("match_date").isNull()).write.mode("overwrite").parquet(f"{output_dir}/undated_fixtures")
     dated = fixtures.where(F.col("match_date").isNotNull()).withColumn("estimated_match_date", F.col("match_date"))
 
-    venue_columns = ["target_city", *WEATHER_FLAGS]
-    played = to_timeline(with_weather_flags(clean(enrich(matches, rules, weather))), venue_columns)
-    scheduled = to_fixture_timeline(with_weather_flags(with_weather(with_city(dated, rules), weather)), venue_columns)
-    timeline = with_home_ground(played.unionByName(scheduled, allowMissingColumns=True), hosts)
-    features = with_history(timeline, ALL_STEPS).checkpoint()
+    played = to_timeline(with_venue(clean(enrich(matches, rules, weather)), hosts), VENUE_COLUMNS)
+    scheduled = to_fixture_timeline(with_venue(with_weather(with_city(dated, rules), weather), hosts), VENUE_COLUMNS)
+    timeline = played.unionByName(scheduled, allowMissingColumns=True).checkpoint()
+    features = with_features(timeline).checkpoint()
 
     rows = to_training_set(features.where(F.col("side").isNull()))
     model = fit_model(rows.where(F.col("split") == "train"), settings)
@@ -426,8 +410,7 @@ def explain_upset_calls(
     favourite's. Features interact, so the lifts need not add up.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    rows = to_training_set(player_features(clean(enriched_log(spark, data_dir)), hosts))
+    rows = to_training_set(player_features(spark, data_dir))
     model = fit_model(rows.where(F.col("split") == "train"), settings)
 
     test = rows.where((F.col("split") == "test") & (F.col("winner_rank") != F.col("loser_rank")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.sources.storage import require_columns
+from matchform.sources.storage import ensure_checkpoint_dir, require_columns
 
 RULE_COLUMNS = ["priority", "kind", "pattern", "target_city"]
 
@@ -26,7 +26,9 @@ def with_city(matches: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_
 
     first_rules = rules.orderBy("priority").take(max_inline_rules + 1)
     if len(first_rules) > max_inline_rules:
-        fitted = _best_rule_per_name(matches.select("tourney_name").distinct(), rules)
+        # The checkpoint gives the join a shuffle of its own, in which adaptive execution can split a hot name.
+        ensure_checkpoint_dir(matches.sparkSession)
+        fitted = _best_rule_per_name(matches.select("tourney_name").distinct(), rules).checkpoint()
         return matches.join(fitted, "tourney_name", "left").withColumn("target_city", F.coalesce("target_city", name))
 
     city, priority = F.when(name.isNull(), None), F.when(name.isNull(), None)

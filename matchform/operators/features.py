@@ -6,14 +6,16 @@ names are compared exactly, and a row without a player name gets the defaults.
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions.columns import finite
 from matchform.operators.cities import with_city
 from matchform.operators.history import with_earlier, with_history, with_recent_lowest
 from matchform.operators.matches import (
+    CLEAN_COLUMNS,
     FINAL,
     FIRST_MAIN_DRAW_ROUND,
     HISTORY_ORDER,
@@ -35,6 +37,7 @@ FRESH_REST_DAYS = 30
 NEVER_INJURED_DAYS = 9999
 
 ROW_KEY = ["match_id", "match_won"]
+VENUE_COLUMNS = ["target_city", "tourney_ioc", *WEATHER_FLAGS]
 TIMELINE_COLUMNS = {
     "match_id": "bigint",
     "match_won": "int",
@@ -105,57 +108,51 @@ def _win_rate(wins: Column | str, matches: Column | str) -> Column:
     return F.coalesce(F.try_divide(wins, matches), F.lit(EVEN_WIN_RATE))
 
 
-def add_match_count(rows: DataFrame) -> DataFrame:
-    """The number of earlier matches."""
-    return with_earlier(rows, total={"prior_matches": F.lit(1)})
+def add_career_form(rows: DataFrame) -> DataFrame:
+    """What the player's whole history says: matches played, rank history, rest and time since an injury.
 
-
-def add_career_rank(rows: DataFrame) -> DataFrame:
-    """Mean rank, best rank and days since the best was last held, the current rank included."""
-    rank = F.when(F.col("player").isNotNull(), F.col("rank"))
+    The mean and best rank include the current one, and equalling the best rank counts as holding it again. An
+    injury is a loss by retirement or walkover.
+    """
+    today, rank = F.col("estimated_match_date"), F.when(F.col("player").isNotNull(), F.col("rank"))
     is_ranked = rank.isNotNull().cast("int")
     # The lowest of these is the best rank, on the latest day it was held.
     standing = F.when(rank.isNotNull(), F.struct(rank.alias("rank"), (-F.col("day_number")).alias("minus_day")))
-    rows = with_earlier(rows, total={"rank_sum": rank, "ranked_matches": is_ranked}, lowest={"peak": standing})
-
-    mean_rank = F.try_divide(F.col("rank_sum") + F.coalesce(rank, F.lit(0)), F.col("ranked_matches") + is_ranked)
-    peak = F.least("peak", standing)
-    return rows.withColumns(
-        {
-            "avg_career_rank": F.coalesce(mean_rank, F.lit(UNRANKED)),
-            "career_high_rank": F.coalesce(peak["rank"], F.lit(UNRANKED)),
-            "career_high_date": F.date_from_unix_date(-peak["minus_day"]),
-            "days_since_career_high": F.coalesce(F.col("day_number") + peak["minus_day"], F.lit(0)),
-        }
-    ).drop("rank_sum", "ranked_matches", "peak")
-
-
-def add_rest_and_injury(rows: DataFrame) -> DataFrame:
-    """Date and length of the previous match, and days since the player last lost by retirement or walkover."""
-    today = F.col("estimated_match_date")
     rows = with_earlier(
         rows,
+        total={"prior_matches": F.lit(1), "rank_sum": rank, "ranked_matches": is_ranked},
+        lowest={"peak": standing},
         latest={
             "previous_match_date": today,
             "time_on_court_last_match": F.col("minutes"),
             "last_injury_date": F.when(F.col("injury_loss") == 1, today),
         },
     )
+
+    mean_rank = F.try_divide(F.col("rank_sum") + F.coalesce(rank, F.lit(0)), F.col("ranked_matches") + is_ranked)
+    peak = F.least("peak", standing)
+    peak_date = F.date_from_unix_date(-peak["minus_day"])
     return rows.withColumns(
         {
+            "avg_career_rank": F.coalesce(mean_rank, F.lit(UNRANKED)),
+            "career_high_rank": F.coalesce(peak["rank"], F.lit(UNRANKED)),
+            "career_high_date": peak_date,
+            "days_since_career_high": F.coalesce(F.datediff(today, peak_date), F.lit(0)),
             "days_since_last_match": F.coalesce(F.datediff(today, "previous_match_date"), F.lit(FRESH_REST_DAYS)),
             "time_on_court_last_match": F.coalesce("time_on_court_last_match", F.lit(0)),
             "days_since_last_injury": F.coalesce(F.datediff(today, "last_injury_date"), F.lit(NEVER_INJURED_DAYS)),
         }
-    )
+    ).drop("rank_sum", "ranked_matches", "peak")
 
 
 def add_tournament_load(rows: DataFrame) -> DataFrame:
-    """Minutes played, sets dropped and best rank beaten earlier in this tournament."""
+    """Matches, main-draw wins, minutes, sets dropped and best rank beaten earlier in this tournament."""
     rows = with_earlier(
         rows,
         same=["tourney_id"],
         total={
+            "tournament_matches": F.lit(1),
+            "tournament_wins": F.when(F.col("round_num") >= FIRST_MAIN_DRAW_ROUND, F.col("match_won")),
             "time_on_court_this_tournament": F.col("minutes"),
             "sets_dropped_this_tournament": F.col("sets_dropped_this_match"),
         },
@@ -164,43 +161,47 @@ def add_tournament_load(rows: DataFrame) -> DataFrame:
     return rows.fillna({"best_win_this_tournament": UNRANKED})
 
 
-def add_last_tournament_wins(rows: DataFrame) -> DataFrame:
-    """Main-draw wins in the tournament the player came from, as they stood on arrival at this one.
+def add_tournament_form(rows: DataFrame) -> DataFrame:
+    """The load of this tournament, and the main-draw wins in the tournament the player came from.
 
-    Estimated dates let tournaments overlap, so the other tournament's final total could lie in the future.
+    Those wins are taken as they stood on arrival here. Estimated dates let tournaments overlap, so the other
+    tournament's final total could lie in the future.
     """
     has_tournament = F.col("tourney_id").isNotNull()
     is_win = has_tournament & (F.col("match_won") == 1) & (F.col("round_num") >= FIRST_MAIN_DRAW_ROUND)
-    rows = with_earlier(rows, same=["tourney_id"], total={"event_matches": F.lit(1), "event_wins": is_win.cast("int")})
-    rows = with_earlier(rows, latest={"wins_after_previous_match": F.col("event_wins") + is_win.cast("int")})
+    rows = add_tournament_load(rows)
+    rows = with_earlier(rows, latest={"wins_after_previous_match": F.col("tournament_wins") + is_win.cast("int")})
 
     # The value is fixed at the player's first row in the tournament and copied to the later ones.
-    on_arrival = F.when(has_tournament & (F.col("event_matches") == 0), F.col("wins_after_previous_match"))
+    on_arrival = F.when(has_tournament & (F.col("tournament_matches") == 0), F.col("wins_after_previous_match"))
     rows = with_earlier(rows, same=["tourney_id"], latest={"wins_on_arrival": on_arrival})
-    return rows.withColumn("main_draw_wins_last_tournament", F.coalesce(on_arrival, "wins_on_arrival", F.lit(0))).drop(
-        "event_matches", "event_wins", "wins_after_previous_match", "wins_on_arrival"
-    )
+    rows = rows.withColumn("main_draw_wins_last_tournament", F.coalesce(on_arrival, "wins_on_arrival", F.lit(0)))
+    return rows.drop("tournament_matches", "tournament_wins", "wins_after_previous_match", "wins_on_arrival")
 
 
 def add_surface_form(rows: DataFrame) -> DataFrame:
-    """Win rate and winning streak on this match's surface.
+    """Win rate, winning streak and number of matches this season, all on this match's surface.
 
-    The streak is the number of wins so far minus the number there was at the last loss.
+    The streak is the wins so far minus the wins there were at the last loss. Likewise, the season's matches are
+    the matches so far minus those there were when the season began, which saves sorting again by season.
     """
-    won, wins = F.col("match_won"), F.col("surface_wins")
-    rows = with_earlier(rows, same=["surface"], total={"surface_matches": F.lit(1), "surface_wins": won})
-    rows = with_earlier(rows, same=["surface"], latest={"wins_at_last_loss": F.when(won == 0, wins)})
+    won, wins, matches = F.col("match_won"), F.col("surface_wins"), F.col("surface_matches")
+    rows = with_earlier(
+        rows,
+        same=["surface"],
+        total={"surface_matches": F.lit(1), "surface_wins": won},
+        latest={"previous_year": F.col("match_year")},
+    )
+    at_season_start = F.when(~F.col("match_year").eqNullSafe(F.col("previous_year")), matches)
+    marks = {"wins_at_last_loss": F.when(won == 0, wins), "matches_before_season": at_season_start}
+    rows = with_earlier(rows, same=["surface"], latest=marks)
     return rows.withColumns(
         {
-            "surface_win_pct": _win_rate(wins, "surface_matches"),
+            "matches_on_surface_this_season": matches - F.coalesce(at_season_start, "matches_before_season", F.lit(0)),
+            "surface_win_pct": _win_rate(wins, matches),
             "surface_win_streak": wins - F.coalesce("wins_at_last_loss", F.lit(0)),
         }
-    ).drop("surface_matches", "surface_wins", "wins_at_last_loss")
-
-
-def add_surface_season(rows: DataFrame) -> DataFrame:
-    """Earlier matches on this match's surface in this calendar year."""
-    return with_earlier(rows, same=["surface", "match_year"], total={"matches_on_surface_this_season": F.lit(1)})
+    ).drop("surface_matches", "surface_wins", "previous_year", *marks)
 
 
 def add_opponent_hand_form(rows: DataFrame) -> DataFrame:
@@ -242,36 +243,45 @@ def add_weather_form(rows: DataFrame) -> DataFrame:
     return rows.withColumns(rates).drop(*totals)
 
 
-# Neighbouring steps that look at the same rows in the same order share one sort.
+def add_home_ground(rows: DataFrame) -> DataFrame:
+    """Whether the host country is the player's own. An unknown country on either side gives 0."""
+    return rows.withColumn("is_home_ground", F.when(F.col("player_ioc") == F.col("tourney_ioc"), 1).otherwise(0))
+
+
+# Every window copies the row, so the steps that add most columns come last. Those also share one sort.
 RESULT_STEPS = [
-    add_career_rank,
-    add_rest_and_injury,
-    add_best_recent_win,
-    add_tournament_load,
-    add_last_tournament_wins,
-    add_surface_form,
-    add_surface_season,
     add_opponent_hand_form,
+    add_surface_form,
     add_head_to_head,
+    add_tournament_form,
+    add_career_form,
+    add_best_recent_win,
 ]
-ALL_STEPS = [add_weather_form, *RESULT_STEPS]
 
 
-def with_home_ground(timeline: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Add the host country of each row's city, and whether it is the player's own."""
+def with_venue(enriched: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Complete the ``VENUE_COLUMNS`` of enriched matches with the host country and the weather flags."""
     require_columns(hosts, ["target_city", "tourney_ioc"], "the host countries")
-    hosted = timeline.join(hosts.select("target_city", "tourney_ioc"), "target_city", "left")
-    return hosted.withColumn("is_home_ground", F.when(F.col("player_ioc") == F.col("tourney_ioc"), 1).otherwise(0))
+    return with_weather_flags(enriched).join(hosts.select("target_city", "tourney_ioc"), "target_city", "left")
+
+
+def with_features(timeline: DataFrame) -> DataFrame:
+    """Add all 22 features to timeline rows that carry the ``VENUE_COLUMNS``.
+
+    The rows are read more than once, so the matches behind them should be checkpointed.
+    """
+    return with_history(add_home_ground(timeline), [*RESULT_STEPS, add_weather_form])
 
 
-def player_features(cleaned: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The timeline of cleaned, enriched matches with all 22 features. A ``match_row_id`` is carried along."""
-    keep = ["target_city", *WEATHER_FLAGS, *({"match_row_id"} & set(cleaned.columns))]
-    timeline = with_home_ground(to_timeline(with_weather_flags(cleaned), keep), hosts)
-    return with_history(timeline, ALL_STEPS)
+def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline of the whole match log with all 22 features, without storing it."""
+    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
+    ensure_checkpoint_dir(spark)
+    matches = with_venue(clean(enriched_log(spark, data_dir)), hosts).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
+    return with_features(to_timeline(matches.checkpoint(), VENUE_COLUMNS)).select(*FEATURE_TABLE_COLUMNS)
 
 
-def to_fixture_timeline(fixtures: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def to_fixture_timeline(fixtures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn each scheduled match into two timeline rows without a result, told apart by ``side``.
 
     Mixed in with played matches, these rows go through the very code that builds the training features. They
@@ -298,28 +308,25 @@ def to_fixture_timeline(fixtures: DataFrame, keep: list[str] | None = None) -> D
         own["ioc"].alias("player_ioc"),
         F.unix_date("match_date").alias("day_number"),
         F.lit(0).alias("round_order"),
-        *(keep or []),
+        *keep,
     )
 
 
-def store_player_features(enriched: DataFrame, hosts: DataFrame, path: str) -> DataFrame:
-    """Build the feature table from enriched matches and overwrite ``path`` with it, as CSV in playing order."""
-    ensure_checkpoint_dir(enriched.sparkSession)
-    ranks = Observation()
-    cleaned = clean(enriched).observe(
-        ranks,
-        F.count("*").alias("matches"),
-        F.count_if(F.col("winner_rank").isNull()).alias("missing_winner_ranks"),
-        F.count_if(F.col("loser_rank").isNull()).alias("missing_loser_ranks"),
+def feature_table(enriched: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The features of enriched matches as they are stored: in playing order, and with the matches numbered."""
+    matches = with_venue(clean(enriched), hosts).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
+    numbered = with_position(matches, MATCH_ORDER).withColumnRenamed("position", "match_row_id")
+    total, winner_ranks, loser_ranks = numbered.agg(F.count("*"), F.count("winner_rank"), F.count("loser_rank")).first()
+    logger.info("%d matches; %d winner and %d loser ranks missing", total, total - winner_ranks, total - loser_ranks)
+
+    # The match numbers give the sorted ranges directly. orderBy() would run every window twice, once to sample.
+    partitions = int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        with_features(to_timeline(numbered, ["match_row_id", *VENUE_COLUMNS]))
+        .select(*STORED_FEATURE_COLUMNS)
+        .repartitionById(partitions, F.floor(F.col("match_row_id") * partitions / max(total, 1)).cast("int"))
+        .sortWithinPartitions("match_row_id", "match_won")
     )
-    numbered = with_position(cleaned, MATCH_ORDER).withColumnRenamed("position", "match_row_id")
-    logger.info("After filling in defaults: %s", ranks.get)
-
-    # The sort samples its input first, which without the checkpoint would run every window twice.
-    features = player_features(numbered, hosts).select(*STORED_FEATURE_COLUMNS).checkpoint()
-    in_playing_order = features.orderBy("estimated_match_date", "round_num", *ROW_KEY)
-    in_playing_order.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-    return features
 
 
 def build_player_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -328,8 +335,10 @@ def build_player_features(spark: SparkSession, data_dir: str, output_dir: str |
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
     ensure_checkpoint_dir(spark)
     enriched = enriched_log(spark, data_dir).checkpoint()
-    enriched.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/enriched_matches")
-    features = store_player_features(enriched, hosts, f"{output_dir}/player_features")
+    enriched.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/enriched_snapshot")
+
+    features = feature_table(enriched, hosts).checkpoint()
+    features.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/player_features")
     return features.select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -350,10 +359,9 @@ def player_history_export(
         player = most_titles.winner_name if most_titles else None
 
     own_matches = cleaned.where((F.col("winner_name") == player) | (F.col("loser_name") == player))
-    timeline = to_timeline(with_weather_flags(own_matches), ["target_city", *WEATHER_FLAGS])
-    own_rows = with_home_ground(timeline.where(F.col("player") == player), hosts)
     ensure_checkpoint_dir(spark)
-    history = with_history(own_rows, ALL_STEPS).checkpoint().orderBy(*HISTORY_ORDER).select(*FEATURE_TABLE_COLUMNS)
+    own_rows = to_timeline(with_venue(own_matches, hosts), VENUE_COLUMNS).where(F.col("player") == player).checkpoint()
+    history = with_features(own_rows).checkpoint().orderBy(*HISTORY_ORDER).select(*FEATURE_TABLE_COLUMNS)
     history.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/player_history")
     return history
 
@@ -361,7 +369,7 @@ def player_history_export(
 def player_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A winner's and a loser's row per match, with each row's position in its player's history, from 1."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    timeline = with_history(to_timeline(clean(parse_matches(log))), [add_match_count])
+    timeline = with_history(to_timeline(clean(parse_matches(log))), [add_career_form])
     position = F.when(F.col("player").isNotNull(), F.col("prior_matches") + 1)
     return timeline.select(*TIMELINE_COLUMNS, position.alias("history_position"))
 
@@ -369,7 +377,7 @@ def player_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def career_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's running mean rank, best rank and days since that best, at every match."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_career_rank])
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_career_form])
     return features.select(
         *ROW_KEY, "player", "avg_career_rank", "career_high_rank", "career_high_date", "days_since_career_high"
     )
@@ -378,7 +386,7 @@ def career_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of rest since, and minutes played in, the player's previous match."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_rest_and_injury])
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_career_form])
     return features.select(
         *ROW_KEY, "player", "previous_match_date", "days_since_last_match", "time_on_court_last_match"
     )
@@ -387,7 +395,7 @@ def rest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def injury_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the player last lost by retirement or walkover."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_rest_and_injury])
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_career_form])
     return features.select(*ROW_KEY, "player", "last_injury_date", "days_since_last_injury")
 
 
@@ -408,14 +416,14 @@ def tournament_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_tournament_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main-draw wins in the tournament the player came from."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_last_tournament_wins])
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_tournament_form])
     return features.select(*ROW_KEY, "player", "tourney_id", "main_draw_wins_last_tournament")
 
 
 def surface_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season match count, win rate and winning streak on the surface of the coming match."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_surface_form, add_surface_season])
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_surface_form])
     return features.select(
         *ROW_KEY, "player", "matches_on_surface_this_season", "surface_win_pct", "surface_win_streak"
     )
@@ -455,8 +463,8 @@ def home_ground(spark: SparkSession, data_dir: str) -> DataFrame:
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    timeline = to_timeline(with_city(clean(parse_matches(log)), rules), ["target_city"])
-    return with_home_ground(timeline, hosts).select(
+    matches = with_city(clean(parse_matches(log)), rules).join(hosts, "target_city", "left")
+    return add_home_ground(to_timeline(matches, ["target_city", "tourney_ioc"])).select(
         *ROW_KEY, "player", "player_ioc", "target_city", "tourney_ioc", "is_home_ground"
     )
 
@@ -471,7 +479,7 @@ def scheduled_match_form(spark: SparkSession, data_dir: str) -> DataFrame:
     fixtures = spark.read.parquet(f"{data_dir}/scheduled_matches.parquet")
     played = to_timeline(clean(parse_matches(log)))
     timeline = played.unionByName(to_fixture_timeline(fixtures), allowMissingColumns=True)
-    steps = [add_match_count, add_rest_and_injury, add_best_recent_win, add_surface_form, add_head_to_head]
+    steps = [add_surface_form, add_head_to_head, add_career_form, add_best_recent_win]
     form = with_history(timeline, steps).where(F.col("side").isNotNull())
     return form.select(
         F.col("match_id").alias("fixture_id"),

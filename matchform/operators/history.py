@@ -11,7 +11,6 @@ Feature code does not see the difference. It is written against :func:`with_earl
 and applied through :func:`with_history`.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,21 +49,21 @@ def with_history(timeline: DataFrame, steps: Sequence[Callable[[DataFrame], Data
         return ordinary
 
     # Range bounds are sampled and differ between runs, so the slices are stored before anything relies on them.
-    slices = min(partitions, math.ceil(4 * sum(long_histories.values()) / long_history_rows))
     slices_path = new_scratch_dir(spark, "history-slices")
     (
         timeline.where(is_long)
-        .repartitionByRange(slices, "player", *HISTORY_ORDER)
+        .repartitionByRange(partitions, "player", *HISTORY_ORDER)
         .sortWithinPartitions("player", *HISTORY_ORDER)
         .withColumns({SLICE: F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()})
         .write.parquet(slices_path)
     )
     sliced = spark.read.parquet(slices_path)
 
-    # Each step starts from the stored slices, so it reads and shuffles only the columns it needs.
-    finished = sliced
+    # Each step starts from the stored slices, so it reads and shuffles only the columns it needs. All results come
+    # back with one slice per partition, and are joined where they lie.
+    finished = sliced.repartitionById(partitions, SLICE)
     for step in steps:
-        finished = finished.join(step(sliced).drop(*timeline.columns, SLICE), ROW_ID)
+        finished = finished.join(step(sliced).drop(*timeline.columns).hint("merge"), [SLICE, ROW_ID])
     return ordinary.unionByName(finished.drop(SLICE, ROW_ID))
 
 
@@ -104,9 +103,11 @@ def with_earlier(
         *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col(ROW_ID))).alias(name) for name in latest],
     )
     opening_rows = slice_summaries.withColumns(over_earlier(keys, [SLICE]))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Having no row id, an opening row sorts before the rows of its slice.
     return (
         rows.unionByName(opening_rows, allowMissingColumns=True)
+        .repartitionById(partitions, SLICE)
         .withColumns(over_earlier([*keys, SLICE], [ROW_ID]))
         .where(F.col(ROW_ID).isNotNull())
         .fillna(0, list(total))
@@ -123,4 +124,7 @@ def with_recent_lowest(rows: DataFrame, name: str, value: Column, days: int) ->
     # With one row per day and slice, the calendar bounds the window.
     day_keys = ["player", "day_number", SLICE]
     per_day = rows.groupBy(*day_keys).agg(F.min(value).alias(name))
-    return rows.join(per_day.withColumn(name, F.min(name).over(recent_days)), day_keys, "left")
+    per_day = per_day.withColumn(name, F.min(name).over(recent_days))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_day = per_day.repartitionById(partitions, SLICE).hint("shuffle_hash")
+    return rows.repartitionById(partitions, SLICE).join(per_day, day_keys, "left")

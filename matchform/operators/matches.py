@@ -25,6 +25,22 @@ EXACT_DATE_YEARS = (2026,)
 MATCH_ORDER = ["estimated_match_date", "round_num", "match_id"]
 HISTORY_ORDER = ["day_number", "round_order", "match_id", "match_won"]
 
+CLEAN_COLUMNS = [
+    "match_id",
+    "estimated_match_date",
+    "match_year",
+    "tourney_id",
+    "tourney_name",
+    "surface",
+    "indoor",
+    "round_num",
+    "minutes",
+    *[f"{side}_{name}" for name in ["name", "rank", "age", "hand", "ioc"] for side in ["winner", "loser"]],
+    "retirement_or_wo",
+    "winner_sets_dropped",
+    "loser_sets_dropped",
+]
+
 
 def with_estimated_date(matches: DataFrame, exact_date_years: Sequence[int] = EXACT_DATE_YEARS) -> DataFrame:
     """Add ``estimated_match_date`` to typed matches, which mostly carry only their tournament's start.
@@ -184,21 +200,7 @@ def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated individual matches, with missing ranks and minutes filled and rounds numbered."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    return clean(parse_matches(log)).select(
-        "match_id",
-        "estimated_match_date",
-        "match_year",
-        "tourney_id",
-        "tourney_name",
-        "surface",
-        "indoor",
-        "round_num",
-        "minutes",
-        *[f"{side}_{name}" for name in ["name", "rank", "age", "hand", "ioc"] for side in ["winner", "loser"]],
-        "retirement_or_wo",
-        "winner_sets_dropped",
-        "loser_sets_dropped",
-    )
+    return clean(parse_matches(log)).select(*CLEAN_COLUMNS)
 
 
 def chronological_match_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,3 +244,31 @@ def latest_ten_matches(spark: SparkSession, data_dir: str, matches: int = 10) ->
         "rank",
         "opponent_rank",
     )
+
+
+def round_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tournament rounds whose estimated days start before an earlier round has ended.
+
+    The estimate assumes that match numbers rise with the round. Where they do not, a later match enters a player's
+    history first and gives away the result of the earlier one. ``early_matches`` counts the round's matches that
+    are dated before the last day of the earlier rounds.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    days = (
+        clean(parse_matches(log))
+        .where(F.col("round").isin(ROUNDS) & F.col("tourney_id").isNotNull())
+        .groupBy("tourney_id", "round_num", "estimated_match_date")
+        .count()
+    )
+    earlier_rounds = Window.partitionBy("tourney_id").orderBy("round_num").rangeBetween(Window.unboundedPreceding, -1)
+    is_early = F.col("estimated_match_date") < F.col("earlier_rounds_end")
+    return (
+        days.withColumn("earlier_rounds_end", F.max("estimated_match_date").over(earlier_rounds))
+        .groupBy("tourney_id", "round_num", "earlier_rounds_end")
+        .agg(
+            F.min("estimated_match_date").alias("round_start"),
+            F.sum("count").alias("matches"),
+            F.sum(F.when(is_early, F.col("count"))).alias("early_matches"),
+        )
+        .where(F.col("early_matches") > 0)
+    )

@@ -7,7 +7,7 @@ that fills a third of the log costs no more than any other.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchform.operators.features import add_rest_and_injury, add_tournament_load, home_ground
+from matchform.operators.features import add_career_form, add_tournament_load, home_ground
 from matchform.operators.history import with_earlier, with_history
 from matchform.operators.matches import (
     CHAMPION,
@@ -113,7 +113,7 @@ def court_time_versus_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     Every match is counted from both sides.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_rest_and_injury, add_tournament_load])
+    features = with_history(to_timeline(clean(parse_matches(log))), [add_career_form, add_tournament_load])
     pairs = pair_sides(features, ["time_on_court_this_tournament", "days_since_last_match"])
 
     sign = F.when(F.col("match_won") == 1, 1).otherwise(-1)

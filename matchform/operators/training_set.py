@@ -15,8 +15,8 @@ from matchform.operators.features import (
     RESULT_STEPS,
     ROW_KEY,
     STORED_FEATURE_SCHEMA,
+    feature_table,
     player_features,
-    store_player_features,
 )
 from matchform.operators.history import with_history
 from matchform.operators.matches import (
@@ -30,7 +30,7 @@ from matchform.operators.matches import (
 )
 from matchform.operators.weather import enriched_log
 from matchform.sources.match_log import parse_matches
-from matchform.sources.storage import CSV_READ_OPTIONS, new_scratch_dir, require_columns
+from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, new_scratch_dir, require_columns
 
 logger = logging.getLogger(__name__)
 
@@ -135,8 +135,7 @@ def count_labels(labelled: DataFrame) -> DataFrame:
 
 def match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two sides of each main-draw match put together, with the winner's edge in all 24 model features."""
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    return pair_sides(player_features(clean(enriched_log(spark, data_dir)), hosts))
+    return pair_sides(player_features(spark, data_dir))
 
 
 def build_training_set(spark: SparkSession, data_dir: str, feature_csv: str | None = None) -> DataFrame:
@@ -147,7 +146,7 @@ def build_training_set(spark: SparkSession, data_dir: str, feature_csv: str | No
     if feature_csv is None:
         feature_csv = new_scratch_dir(spark, "player-features")
         hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-        store_player_features(enriched_log(spark, data_dir), hosts, feature_csv)
+        feature_table(enriched_log(spark, data_dir), hosts).write.options(**CSV_WRITE_OPTIONS).csv(feature_csv)
     features = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(feature_csv)
     training_set = to_training_set(features).drop("position")
 
@@ -226,6 +225,26 @@ def pairing_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unranked_default_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, how much the upset labels of the main draw depend on the rank assumed for unranked players.
+
+    They are labelled here as rank 2000. Filled with 0, like other missing values, they would be the favourite in
+    every match; ``relabelled`` counts the matches that would then change between upset and expected result.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    main_draw = clean(parse_matches(log)).where(F.col("round_num") >= FIRST_MAIN_DRAW_ROUND)
+    winner_rank, loser_rank = F.col("winner_rank"), F.col("loser_rank")
+    winner_or_zero, loser_or_zero = (F.when(rank == UNRANKED, 0).otherwise(rank) for rank in [winner_rank, loser_rank])
+    is_upset, is_upset_with_zero = winner_rank > loser_rank, winner_or_zero > loser_or_zero
+    return main_draw.groupBy("match_year").agg(
+        F.count("*").alias("matches"),
+        F.count_if((winner_rank == UNRANKED) | (loser_rank == UNRANKED)).alias("with_unranked_player"),
+        F.count_if(is_upset).alias("upsets"),
+        F.count_if(is_upset_with_zero).alias("upsets_with_rank_zero"),
+        F.count_if(is_upset != is_upset_with_zero).alias("relabelled"),
+    )
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model feature in the training and the test matches, to spot constant, drifting or too telling ones."""
     pairs = with_split(match_pairs(spark, data_dir))

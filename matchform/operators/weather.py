@@ -103,19 +103,23 @@ def with_weather(matches: DataFrame, weather: DataFrame) -> DataFrame:
     """
     require_columns(weather, ["target_city", "weather_date", *MEASURES], "the city weather")
     is_outdoor = F.col("indoor") == "O"
-    match_days = matches.where(is_outdoor).select("target_city", F.col("estimated_match_date").alias("weather_date"))
+    match_days = matches.where(is_outdoor).select(
+        "target_city", F.col("estimated_match_date").alias("weather_date"), F.lit(True).alias("has_match")
+    )
     days = (
         weather.unionByName(match_days, allowMissingColumns=True)
         .groupBy(F.col("target_city").alias("weather_city"), "weather_date")
-        .agg(*[F.max(name).alias(name) for name in MEASURES])
+        .agg(*[F.max(name).alias(name) for name in [*MEASURES, "has_match"]])
+        .withColumn("weather_month", F.month("weather_date"))
     )
+    same_month = Window.partitionBy("weather_city", "weather_month")
+    days = days.withColumns({f"{name}_fallback": F.avg(name).over(same_month) for name in MEASURES})
 
     # Rounding to ten places first undoes binary error: the mean of 20.2 and 20.9 is 20.55, not 20.5499...
-    same_month = Window.partitionBy("weather_city", "weather_month")
-    filled = days.withColumn("weather_month", F.month("weather_date")).select(
+    filled = days.where(F.col("has_match")).select(
         "weather_city",
         "weather_date",
-        *[F.round(F.round(F.coalesce(name, F.avg(name).over(same_month)), 10), 1).alias(name) for name in MEASURES],
+        *[F.round(F.round(F.coalesce(name, f"{name}_fallback"), 10), 1).alias(name) for name in MEASURES],
         *[F.col(name).isNotNull().alias(f"{name}_observed") for name in MEASURES],
     )
     same_city = F.col("target_city") == F.col("weather_city")
@@ -221,6 +225,11 @@ def enrich_matches(spark: SparkSession, data_dir: str, view: str = ENRICHED_VIEW
     return enriched.select(*ENRICHED_COLUMNS)
 
 
+def enriched_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The enriched matches with the lowest ids: a quick look at whether cities and weather were attached."""
+    return enriched_log(spark, data_dir).select(*ENRICHED_COLUMNS).orderBy("match_id").limit(rows)
+
+
 def match_weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which matches were played in extreme heat, hot weather or strong wind, judged on the rounded measures."""
     return with_weather_flags(enriched_log(spark, data_dir)).select("match_id", *WEATHER_FLAGS)
@@ -260,6 +269,58 @@ def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.select("target_city", F.inline("measures"))
 
 
+def weather_span_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The span for which weather is built, and how many outdoor matches fall outside it.
+
+    The span runs between tournament starts, but qualifying is played before a start and finals up to two weeks
+    after it. Such matches get monthly means even where the station has readings.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    matches = with_estimated_date(parse_matches(log))
+    first_day, last_day = (F.lit(day).cast("date") for day in tournament_span(matches))
+    played_on = F.col("estimated_match_date")
+    return matches.where(F.col("indoor") == "O").agg(
+        first_day.alias("first_start"),
+        last_day.alias("last_start"),
+        F.min(played_on).alias("first_match_day"),
+        F.max(played_on).alias("last_match_day"),
+        F.count(played_on).alias("outdoor_matches"),
+        F.count_if(played_on < first_day).alias("before_span"),
+        F.count_if(played_on > last_day).alias("after_span"),
+    )
+
+
+def weather_fallback_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and measure, how good a stand-in the monthly mean is for a missing reading.
+
+    Each observed day is compared with the mean of the other days of that month of the year. ``missed_alerts``
+    counts the days that reach the measure's heat or wind threshold while that mean does not, and ``false_alerts``
+    the reverse.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    weather = city_weather(spark, data_dir, tournament_span(parse_matches(log)))
+    value, mean = F.col("value"), F.col("mean_of_others")
+    same_month = Window.partitionBy("target_city", "measure", "weather_month")
+    days = (
+        weather.withColumn("weather_month", F.month("weather_date"))
+        .unpivot(["target_city", "weather_month"], MEASURES, "measure", "value")
+        .where(value.isNotNull())
+        .withColumns({"month_sum": F.sum(value).over(same_month), "month_days": F.count("*").over(same_month)})
+        .where(F.col("month_days") > 1)
+        .withColumn("mean_of_others", F.round((F.col("month_sum") - value) / (F.col("month_days") - 1), 10))
+    )
+    thresholds = F.map_from_arrays(F.lit(MEASURES), F.lit([HOT_CELSIUS, EXTREME_HEAT_CELSIUS, WINDY_KMH]))
+    threshold = thresholds[F.col("measure")]
+    is_alert = F.round(value, 10) >= threshold
+    return days.groupBy("target_city", "measure").agg(
+        F.count("*").alias("days"),
+        F.avg(F.abs(value - mean)).alias("mean_error"),
+        F.count_if(is_alert).alias("alert_days"),
+        F.count_if(is_alert & (mean < threshold)).alias("missed_alerts"),
+        F.count_if(~is_alert & (mean >= threshold)).alias("false_alerts"),
+    )
+
+
 def weather_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days in the span of the log for which a city has no temperature: what to fetch again.
 

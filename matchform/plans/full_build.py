@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.models.outcome import DEFAULT_SETTINGS, BoostingSettings, evaluate_model, fit_model
-from matchform.operators.features import STORED_FEATURE_SCHEMA, store_player_features
+from matchform.operators.features import STORED_FEATURE_SCHEMA, feature_table
 from matchform.operators.matches import with_position
 from matchform.operators.training_set import MODEL_INPUTS, to_training_set
 from matchform.operators.weather import (
@@ -84,7 +84,7 @@ def run_all_stages(
     feature_csv = f"{output_dir}/player_features"
     if "player_features" in pending:
         hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-        store_player_features(enriched, hosts, feature_csv)
+        feature_table(enriched, hosts).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(feature_csv)
     features = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(feature_csv)
 
     if "training_set" in pending:

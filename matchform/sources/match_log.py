@@ -1,10 +1,10 @@
 """The match log: one row per delivered match record, with its numbers still as text.
 
-This module types the log and audits what is wrong with it: values that cannot be parsed, and matches that
-were delivered more than once.
+This module types the log and audits what is wrong with it: values that cannot be parsed, matches that were
+delivered more than once, and players whose name is spelt in several ways.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.columns import finite, parse_number
@@ -111,3 +111,26 @@ def duplicate_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.where(F.col("copies") > 1).select(
         "first_match_id", "last_match_id", "tourney_id", "match_num", "round", "copies", "versions", "winner_disputed"
     )
+
+
+def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that differ from a player's usual name only in case, padding or Unicode form.
+
+    The name is a player's only identity, so each variant starts a history of its own. ``usual_name`` is the most
+    frequent spelling, or the first in code point order on a tie.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    spellings = (
+        log.select(F.explode(F.array("winner_name", "loser_name")).alias("variant"))
+        .where(F.col("variant").isNotNull())
+        .groupBy("variant")
+        .agg(F.count("*").alias("appearances"))
+    )
+    same_player = Window.partitionBy(F.collate(F.trim("variant"), "UNICODE_CI"))
+    most_frequent_first = same_player.orderBy(F.desc("appearances"), "variant")
+    return spellings.withColumns(
+        {
+            "usual_name": F.first("variant").over(most_frequent_first),
+            "usual_appearances": F.first("appearances").over(most_frequent_first),
+        }
+    ).where(F.col("variant") != F.col("usual_name"))

@@ -127,6 +127,8 @@ class KeyedTable:
         if version is None:
             version = last_version + 1
         if version <= last_version:
+            # A stateful stream commits its state only if the batch is computed, even when nothing is stored.
+            changes.write.format("noop").mode("append").save()
             return
         if last_version < 0:
             rows, kind = changes, "snapshot"
