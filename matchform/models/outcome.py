@@ -351,13 +351,17 @@ def tune_model_settings(spark: SparkSession, data_dir: str, settings: BoostingSe
 
 
 def score_scheduled_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Give every dated fixture a win probability and an upset probability.
 
-    The model is stored as ``outcome_model`` and the reloaded copy does the scoring. Fixtures without a date have
-    no history to look at and are set aside in ``undated_fixtures``. Played and scheduled matches go through the
-    feature code together, once.
+    ``model_dir`` names a model stored earlier. Without it, one is fitted and stored as ``outcome_model``, and the
+    reloaded copy does the scoring. Fixtures without a date have no history to look at and are set aside in
+    ``undated_fixtures``. Played and scheduled matches go through the feature code together, once.
     """
     output_dir = output_dir or new_scratch_dir(spark, "fixture-scores")
     ensure_checkpoint_dir(spark)
@@ -375,11 +379,13 @@ def score_scheduled_matches(
     timeline = played.unionByName(scheduled, allowMissingColumns=True).checkpoint()
     features = with_features(timeline).checkpoint()
 
-    rows = to_training_set(features.where(F.col("side").isNull()))
-    model = fit_model(rows.where(F.col("split") == "train"), settings)
-    if model is not None:
-        model.write().overwrite().save(f"{output_dir}/outcome_model")
-        model = PipelineModel.load(f"{output_dir}/outcome_model")
+    if model_dir is None:
+        rows = to_training_set(features.where(F.col("side").isNull()))
+        fitted = fit_model(rows.where(F.col("split") == "train"), settings)
+        if fitted is not None:
+            model_dir = f"{output_dir}/outcome_model"
+            fitted.write().overwrite().save(model_dir)
+    model = PipelineModel.load(model_dir) if model_dir else None
 
     sign = F.when(F.col("side") == 1, 1.0).otherwise(-1.0)
     differences = (

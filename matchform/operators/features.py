@@ -103,6 +103,9 @@ STORED_FEATURE_COLUMNS = {
 }
 STORED_FEATURE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in STORED_FEATURE_COLUMNS.items())
 
+# Keeps a small feature table from being written as one tiny file per shuffle partition.
+MIN_MATCHES_PER_FILE = 1_000
+
 
 def _win_rate(wins: Column | str, matches: Column | str) -> Column:
     return F.coalesce(F.try_divide(wins, matches), F.lit(EVEN_WIN_RATE))
@@ -321,10 +324,11 @@ def feature_table(enriched: DataFrame, hosts: DataFrame) -> DataFrame:
 
     # The match numbers give the sorted ranges directly. orderBy() would run every window twice, once to sample.
     partitions = int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matches_per_range = max(MIN_MATCHES_PER_FILE, total // partitions + 1)
     return (
         with_features(to_timeline(numbered, ["match_row_id", *VENUE_COLUMNS]))
         .select(*STORED_FEATURE_COLUMNS)
-        .repartitionById(partitions, F.floor(F.col("match_row_id") * partitions / max(total, 1)).cast("int"))
+        .repartitionById(total // matches_per_range + 1, (F.col("match_row_id") / matches_per_range).cast("int"))
         .sortWithinPartitions("match_row_id", "match_won")
     )
 
@@ -453,7 +457,9 @@ def best_recent_win(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's earlier win rate in heat and wind conditions like those of the coming match."""
     timeline = to_timeline(with_weather_flags(clean(enriched_log(spark, data_dir))), WEATHER_FLAGS)
-    return with_history(timeline, [add_weather_form]).select(
+    ensure_checkpoint_dir(spark)
+    flagged = timeline.select("player", *HISTORY_ORDER, *WEATHER_FLAGS).checkpoint()
+    return with_history(flagged, [add_weather_form]).select(
         *ROW_KEY, "player", *WEATHER_FLAGS, "extreme_heat_win_pct", "hot_weather_win_pct", "windy_weather_win_pct"
     )
 

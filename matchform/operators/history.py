@@ -11,6 +11,7 @@ Feature code does not see the difference. It is written against :func:`with_earl
 and applied through :func:`with_history`.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from matchform.operators.matches import HISTORY_ORDER
 from matchform.sources.storage import new_scratch_dir
 
-# One task sorts a history of this many rows faster than slices can be set up.
+# One task sorts a history of this many rows faster than slices can be set up. A history just over the limit is cut
+# in four, and a longer one into more slices, up to one per shuffle partition.
 LONG_HISTORY_SETTING = "spark.matchform.longHistoryRows"
 DEFAULT_LONG_HISTORY_ROWS = 100_000
+SLICES_PER_LONG_HISTORY = 4
 
 # The columns that only the rows of long histories have: their slice, and a number that grows in history order.
 SLICE = "history_slice"
@@ -49,19 +52,20 @@ def with_history(timeline: DataFrame, steps: Sequence[Callable[[DataFrame], Data
         return ordinary
 
     # Range bounds are sampled and differ between runs, so the slices are stored before anything relies on them.
+    slices = min(partitions, math.ceil(SLICES_PER_LONG_HISTORY * sum(long_histories.values()) / long_history_rows))
     slices_path = new_scratch_dir(spark, "history-slices")
     (
         timeline.where(is_long)
-        .repartitionByRange(partitions, "player", *HISTORY_ORDER)
+        .repartitionByRange(slices, "player", *HISTORY_ORDER)
         .sortWithinPartitions("player", *HISTORY_ORDER)
         .withColumns({SLICE: F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()})
         .write.parquet(slices_path)
     )
-    sliced = spark.read.parquet(slices_path)
+    sliced = spark.read.parquet(slices_path).withMetadata(SLICE, {"slices": slices})
 
     # Each step starts from the stored slices, so it reads and shuffles only the columns it needs. All results come
     # back with one slice per partition, and are joined where they lie.
-    finished = sliced.repartitionById(partitions, SLICE)
+    finished = sliced.repartitionById(slices, SLICE)
     for step in steps:
         finished = finished.join(step(sliced).drop(*timeline.columns).hint("merge"), [SLICE, ROW_ID])
     return ordinary.unionByName(finished.drop(SLICE, ROW_ID))
@@ -103,11 +107,11 @@ def with_earlier(
         *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col(ROW_ID))).alias(name) for name in latest],
     )
     opening_rows = slice_summaries.withColumns(over_earlier(keys, [SLICE]))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = rows.schema[SLICE].metadata["slices"]
     # Having no row id, an opening row sorts before the rows of its slice.
     return (
         rows.unionByName(opening_rows, allowMissingColumns=True)
-        .repartitionById(partitions, SLICE)
+        .repartitionById(slices, SLICE)
         .withColumns(over_earlier([*keys, SLICE], [ROW_ID]))
         .where(F.col(ROW_ID).isNotNull())
         .fillna(0, list(total))
@@ -125,6 +129,6 @@ def with_recent_lowest(rows: DataFrame, name: str, value: Column, days: int) ->
     day_keys = ["player", "day_number", SLICE]
     per_day = rows.groupBy(*day_keys).agg(F.min(value).alias(name))
     per_day = per_day.withColumn(name, F.min(name).over(recent_days))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_day = per_day.repartitionById(partitions, SLICE).hint("shuffle_hash")
-    return rows.repartitionById(partitions, SLICE).join(per_day, day_keys, "left")
+    slices = rows.schema[SLICE].metadata["slices"]
+    per_day = per_day.repartitionById(slices, SLICE).hint("shuffle_hash")
+    return rows.repartitionById(slices, SLICE).join(per_day, day_keys, "left")

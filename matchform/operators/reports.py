@@ -7,6 +7,7 @@ that fills a third of the log costs no more than any other.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchform.operators.cities import with_city
 from matchform.operators.features import add_career_form, add_tournament_load, home_ground
 from matchform.operators.history import with_earlier, with_history
 from matchform.operators.matches import (
@@ -19,7 +20,15 @@ from matchform.operators.matches import (
     to_timeline,
 )
 from matchform.operators.training_set import pair_sides
-from matchform.operators.weather import EXTREME_HEAT_CELSIUS, HOT_CELSIUS, WINDY_KMH, enriched_log
+from matchform.operators.weather import (
+    EXTREME_HEAT_CELSIUS,
+    HOT_CELSIUS,
+    WINDY_KMH,
+    city_weather,
+    enriched_log,
+    tournament_span,
+    with_weather,
+)
 from matchform.sources.match_log import parse_matches
 
 # The lower bounds of the bands into which the gap between two ranks is sorted.
@@ -27,7 +36,7 @@ RANK_GAP_BANDS = [1, 10, 25, 50, 100, 250, 500]
 
 
 def _per_weather_condition(matches: DataFrame) -> DataFrame:
-    """Three rows per enriched match, one for each ``condition``; ``holds`` is null if its measure is unknown."""
+    """Three rows per row with weather, one for each ``condition``; ``holds`` is null if its measure is unknown."""
     conditions = F.map_from_arrays(
         F.lit(["extreme_heat", "hot", "windy"]),
         F.array(
@@ -41,20 +50,28 @@ def _per_weather_condition(matches: DataFrame) -> DataFrame:
 
 def upsets_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether heat and wind bring more upsets and retirements in outdoor main-draw matches."""
-    matches = clean(enriched_log(spark, data_dir)).where(
-        (F.col("round_num") >= FIRST_MAIN_DRAW_ROUND)
-        & (F.col("indoor") == "O")
-        & (F.col("winner_rank") != F.col("loser_rank"))
-    )
-    state = F.when(F.col("holds"), "yes").when(~F.col("holds"), "no").otherwise("unknown")
-    return (
-        _per_weather_condition(matches)
-        .groupBy("condition", state.alias("state"))
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    matches = parse_matches(log)
+    weather = city_weather(spark, data_dir, tournament_span(matches))
+
+    # All matches of a tournament day share their weather, so they are counted before it is joined on.
+    tournament_days = (
+        clean(matches)
+        .where((F.col("round_num") >= FIRST_MAIN_DRAW_ROUND) & (F.col("indoor") == "O"))
+        .where(F.col("winner_rank") != F.col("loser_rank"))
+        .groupBy("tourney_name", "estimated_match_date", "indoor")
         .agg(
             F.count("*").alias("matches"),
             F.count_if(F.col("winner_rank") > F.col("loser_rank")).alias("upsets"),
             F.count_if("retirement_or_wo").alias("retirements"),
         )
+    )
+    state = F.when(F.col("holds"), "yes").when(~F.col("holds"), "no").otherwise("unknown")
+    return (
+        _per_weather_condition(with_weather(with_city(tournament_days, rules), weather))
+        .groupBy("condition", state.alias("state"))
+        .agg(*[F.sum(name).alias(name) for name in ["matches", "upsets", "retirements"]])
         .withColumn("upset_rate", F.col("upsets") / F.col("matches"))
         .withColumn("retirement_rate", F.col("retirements") / F.col("matches"))
     )

@@ -154,7 +154,7 @@ def enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_by_city(stations: DataFrame, weather: DataFrame) -> DataFrame:
     """For every listed city, how many days of weather its station delivered."""
-    is_complete = F.col("average_temp").isNotNull() & F.col("max_temp").isNotNull() & F.isnotnull("wind_speed_kmh")
+    is_complete = F.isnotnull("average_temp") & F.isnotnull("max_temp") & F.isnotnull("wind_speed_kmh")
     delivered = weather.groupBy("target_city").agg(
         F.count("*").alias("days"),
         F.count_if(is_complete).alias("complete_days"),
@@ -244,7 +244,13 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_weather_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outdoor tournament days that still lack a weather measure after the monthly fallback."""
-    return days_without_weather(enriched_log(spark, data_dir))
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    matches = parse_matches(log)
+    weather = city_weather(spark, data_dir, tournament_span(matches))
+    outdoor = with_estimated_date(matches).where(F.col("indoor") == "O")
+    tournament_days = outdoor.select("tourney_name", "estimated_match_date", "indoor").distinct()
+    return days_without_weather(with_weather(with_city(tournament_days, rules), weather))
 
 
 def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,20 +259,24 @@ def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     matches = parse_matches(log)
     weather = city_weather(spark, data_dir, tournament_span(matches))
-    outdoor = with_city(with_estimated_date(matches.where(F.col("indoor") == "O")), rules)
+    outdoor = with_estimated_date(matches).where(F.col("indoor") == "O")
+    tournament_days = outdoor.groupBy("tourney_name", "estimated_match_date", "indoor").count()
 
-    per_measure = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count("*").alias("matches"),
-            F.count_if(f"{name}_observed").alias("observed"),
-            (F.count(name) - F.count_if(f"{name}_observed")).alias("imputed"),
-            (F.count("*") - F.count(name)).alias("missing"),
-        )
+    sources = {
+        name: F.when(F.col(f"{name}_observed"), "observed").when(F.isnotnull(name), "imputed").otherwise("missing")
         for name in MEASURES
+    }
+    per_source = [
+        F.sum(F.when(F.col("source") == source, F.col("count")).otherwise(0)).alias(source)
+        for source in ["observed", "imputed", "missing"]
     ]
-    cities = with_weather(outdoor, weather).groupBy("target_city").agg(F.array(*per_measure).alias("measures"))
-    return cities.select("target_city", F.inline("measures"))
+    return (
+        with_weather(with_city(tournament_days, rules), weather)
+        .withColumns(sources)
+        .unpivot(["target_city", "count"], MEASURES, "measure", "source")
+        .groupBy("target_city", "measure")
+        .agg(F.sum("count").alias("matches"), *per_source)
+    )
 
 
 def weather_span_audit(spark: SparkSession, data_dir: str) -> DataFrame:

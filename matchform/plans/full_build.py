@@ -20,7 +20,7 @@ from matchform.operators.weather import (
     enrich,
     tournament_span,
 )
-from matchform.sources.match_files import combine_files
+from matchform.sources.match_files import combine_files, drop_folder_files
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
 from matchform.sources.storage import (
     CSV_READ_OPTIONS,
@@ -51,19 +51,27 @@ def pending_stages(spark: SparkSession, output_dir: str) -> list[str]:
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    match_folder: str | None = None,
 ) -> DataFrame:
     """Go from raw match files and station readings to model scores, and return one row of counts and scores.
 
     Every stage stores its output under ``output_dir`` and the next reads it from there. Started again with the
-    same folder, the job resumes at the first unfinished stage. Give new input a new folder.
+    same folder, the job resumes at the first unfinished stage. Give new input a new folder. With ``match_folder``,
+    the CSV files in that folder take the place of the ``match_files`` table.
     """
     output_dir = output_dir or new_scratch_dir(spark, "full-build")
     pending = pending_stages(spark, output_dir)
     logger.info("Stages to run: %s", ", ".join(pending) or "none")
 
     if "matches" in pending:
-        files = spark.read.parquet(f"{data_dir}/match_files.parquet")
+        if match_folder:
+            files = drop_folder_files(spark, match_folder)
+        else:
+            files = spark.read.parquet(f"{data_dir}/match_files.parquet")
         records = combine_files(files, output_dir).drop("extras")
         numbered = with_position(records, ["file_name", "record_number"]).withColumnRenamed("position", "match_id")
         numbered.drop("row_count").write.mode("overwrite").parquet(f"{output_dir}/matches")

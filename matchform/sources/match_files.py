@@ -34,6 +34,16 @@ def is_match_file(file_name: Column) -> Column:
     return file_name.endswith(".csv") & ~is_output
 
 
+def drop_folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files that lie directly in a folder, one per row, in the shape of the ``match_files`` table."""
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    return listing.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").cast("string").alias("content"),
+    )
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one CSV record. Most records have no quotes and need only a plain split."""
 
@@ -93,7 +103,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 def combine_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the ``combined_matches`` CSV and the ``rejected_records`` table, and return the accepted records.
 
-    The CSV has a column for every name found in any header. Both outputs replace those of an earlier run.
+    The CSV keeps the extra columns of all files. Both outputs replace those of an earlier run.
     """
     spark = files.sparkSession
     if files.where(is_match_file(F.col("file_name"))).isEmpty():
@@ -139,12 +149,7 @@ def combine_match_folder(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The outputs are subfolders and are never read as input, so ``output_dir`` may be the folder itself.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(data_dir)
-    files = listing.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+    files = drop_folder_files(spark, data_dir)
     accepted = combine_files(files, output_dir or new_scratch_dir(spark, "combined-matches"))
     return accepted.select("file_name", *MATCH_COLUMNS)
 

@@ -7,24 +7,26 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A Unicode noncharacter, for the CSV settings that need a character which no text holds.
+UNUSED_CHARACTER = "\uffff"
+
+# Quotes are doubled. By default the parser would also treat a NUL beside a quote as an escape, and drop it.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": UNUSED_CHARACTER, "lineSep": "\n"}
+
 # Text is written exactly as it is. A file with quoted line breaks is read by a single task, so files stay small.
 CSV_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
+    **CSV_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 500_000,
 }
 
-# Reads those files back, and fails on a header or value that does not fit the schema. Naming a Unicode
-# noncharacter as the null marker keeps a quoted empty string apart from an absent value.
+# Reads those files back, and fails on a header or value that does not fit the schema. With a null marker that never
+# occurs, a quoted empty string stays apart from an absent value.
 CSV_READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
+    **CSV_DIALECT,
     "multiLine": True,
-    "nullValue": "\uffff",
+    "nullValue": UNUSED_CHARACTER,
     "enforceSchema": False,
     "mode": "FAILFAST",
 }

@@ -58,7 +58,7 @@ def stream_match_files(
     files = (
         spark.readStream.schema(MATCH_FILES_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .parquet(data_dir + "/{match_files.parquet}")
+        .parquet(f"{data_dir}/{{match_files.parquet}}")
     )
     outcome = F.when(F.col("rejected_record").isNull(), "accepted").otherwise("rejected")
     records = parse_files(files).withColumn("outcome", outcome)
@@ -90,7 +90,7 @@ def stream_enrich_matches(
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .parquet(data_dir + "/{match_log.parquet}")
+        .parquet(f"{data_dir}/{{match_log.parquet}}")
     )
 
     def append_batch(records: DataFrame, batch_id: int) -> None:
@@ -122,7 +122,7 @@ def stream_hourly_to_daily(
     readings = (
         spark.readStream.schema(STATION_HOURLY_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .parquet(data_dir + "/{station_hourly.parquet}")
+        .parquet(f"{data_dir}/{{station_hourly.parquet}}")
     )
 
     def upsert_batch(arrived: DataFrame, batch_id: int) -> None:
@@ -154,7 +154,7 @@ def stream_latest_match_versions(
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .parquet(data_dir + "/{match_log.parquet}")
+        .parquet(f"{data_dir}/{{match_log.parquet}}")
     )
     version = F.struct("received_at", "match_id", "winner_name", "loser_name", "score", "minutes")
     current = (
@@ -189,7 +189,7 @@ def stream_weekly_upsets(
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .parquet(data_dir + "/{match_log.parquet}")
+        .parquet(f"{data_dir}/{{match_log.parquet}}")
     )
     played_on = F.col("estimated_match_date")
     weeks = (
@@ -228,7 +228,7 @@ def stream_player_form(
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .parquet(data_dir + "/{match_log.parquet}")
+        .parquet(f"{data_dir}/{{match_log.parquet}}")
     )
 
     # Each arriving row becomes the summary of a history of one match.

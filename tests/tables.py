@@ -169,16 +169,20 @@ def messy_tables(seed=7, matches=420):
             day = datetime(2024, 1, 1) + timedelta(days=offset)
             for delay in rng.sample([1, 30, 400], pick([1, 1, 2])):
                 fetched = day + timedelta(days=delay)
-                daily += [(station, day.date(), measure(18, 30), measure(24, 36), measure(5, 30), fetched)] * pick([1, 2])
+                reading = (station, day.date(), measure(18, 30), measure(24, 36), measure(5, 30), fetched)
+                daily += [reading] * pick([1, 2])
                 for hour in rng.sample([0, 12, 23], 2):
                     reading = (station, day + timedelta(hours=hour), measure(20, 34), measure(5, 30), fetched)
                     hourly += [reading] * pick([1, 2])
 
+    def side():
+        return pick([*names, "New"]), pick([3, 50, 2000, None]), pick(ages), pick(hands), pick(countries)
+
     fixtures = []
     for _ in range(30):
         day = pick([date(2024, 1, 8), date(2024, 1, 21), date(2026, 1, 12), date(2026, 2, 4), None])
-        sides = [(pick(names + ["New"]), pick([3, 50, 2000, None]), pick(ages), pick(hands), pick(countries)) for _ in "12"]
-        fixtures.append((pick(events), pick(venues), day, pick(surfaces), pick(indoors), "QF", *sides[0], *sides[1]))
+        players = [*side(), *side()]
+        fixtures.append((pick(events), pick(venues), day, pick(surfaces), pick(indoors), "QF", *players))
 
     return {
         "match_log": [{"match_id": match_id, **values} for match_id, values in zip(ids, records)],

@@ -18,7 +18,7 @@ from matchform.sources.match_files import (
 from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from tests.tables import RECEIVED, assert_same_rows, defined_rows, messy_tables, write_tables
 
-AWKWARD_TEXT = st.text(alphabet='ab é😀,"\r\n\\#\t', max_size=6)
+AWKWARD_TEXT = st.text(alphabet='ab é😀,"\r\n\\#\t\x00\x0b\u2028\ufeff', max_size=6)
 
 
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT, AWKWARD_TEXT), min_size=80, max_size=80))
@@ -49,11 +49,13 @@ def test_outputs_hold_extra_columns_and_rejected_records(spark, tmp_path):
     data_dir, output_dir = write_tables(tmp_path / "in", match_files=files), str(tmp_path / "out")
     for _ in range(2):
         combined = combine_match_files(spark, data_dir, output_dir)
-    assert set(combined.select("minutes", "score").collect()) == {(95, "6-4"), (61, None), (None, "score"), (48, "6-0, 6-0")}
+    values = set(combined.select("minutes", "score").collect())
+    assert values == {(95, "6-4"), (61, None), (None, "score"), (48, "6-0, 6-0")}
 
     stored = spark.read.options(**CSV_READ_OPTIONS).csv(f"{output_dir}/combined_matches")
     assert stored.count() == 4
-    assert stored.where(F.col("file_name") == "b.csv").select("w_ace", "Score_extra", "_extra").first() == ("4", "x", "y")
+    extras = stored.where(F.col("file_name") == "b.csv").select("w_ace", "Score_extra", "_extra")
+    assert extras.collect() == [("4", "x", "y")]
     assert spark.read.parquet(f"{output_dir}/rejected_records").collect() == [("a.csv", 3, "1,2,3")]
 
 

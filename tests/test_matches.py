@@ -12,9 +12,9 @@ from tests.tables import numbered, record, write_tables
 
 
 def test_numbers_are_cut_toward_zero_and_anything_else_is_null(spark, tmp_path):
-    numbers = {"95.7": 95, "-95.7": -95, " 32.0 ": 32, "007": 7, "+1e2": 100, ".9": 0, "5.": 5, "2147483647.9": 2**31 - 1}
+    numbers = {"95.7": 95, "-95.7": -95, " 32.0 ": 32, "007": 7, "+1e2": 100, ".9": 0, "5.": 5}
     others = ["", "NaN", "Infinity", "1:42", "12T", "12d", "0x10", "1 2", "٣", "7\n", "2147483648", "1e999", None]
-    cases = numbers | dict.fromkeys(others)
+    cases = numbers | {"2147483647.9": 2**31 - 1} | dict.fromkeys(others)
     data_dir = write_tables(tmp_path, match_log=numbered(record(minutes=text) for text in cases))
     assert [row.minutes for row in sorted(typed_matches(spark, data_dir).collect())] == list(cases.values())
 
@@ -57,7 +57,8 @@ def test_match_days_are_estimated_from_round_draw_and_number(spark, tmp_path):
         (None, "F", "32", "31", None),
     ]
     log = numbered(
-        record(tourney_date=start, round=name, draw_size=draw, match_num=number) for start, name, draw, number, _ in cases
+        record(tourney_date=start, round=name, draw_size=draw, match_num=number)
+        for start, name, draw, number, _ in cases
     )
     rows = sorted(estimated_match_dates(spark, write_tables(tmp_path, match_log=log)).collect())
     assert [row.estimated_match_date for row in rows] == [case[-1] for case in cases]

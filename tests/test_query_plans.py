@@ -60,7 +60,8 @@ def test_a_hot_city_and_day_is_split_when_the_weather_is_too_large_to_broadcast(
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     city = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000).cast("string").alias("target_city")
     day = F.lit("2026-01-01").cast("date")
-    played = session.range(0, 30_000, 1, 8).select("id", city, day.alias("estimated_match_date"), F.lit("O").alias("indoor"))
+    outdoor = F.lit("O").alias("indoor")
+    played = session.range(0, 30_000, 1, 8).select("id", city, day.alias("estimated_match_date"), outdoor)
     measures = [F.lit(20.0).alias(name) for name in weather.MEASURES]
     joined = weather.with_weather(played, session.range(1_000).select(city, day.alias("weather_date"), *measures))
     assert len(joined.collect()) == 30_000

@@ -45,8 +45,9 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
 def test_a_failed_or_replayed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(8).withColumn("value", F.lit("old")))
+    fails_at_the_end = F.when(F.col("id") < 7, "new").otherwise(F.raise_error("lost"))
     with pytest.raises(Exception, match="lost"):
-        table.upsert(spark.range(8).withColumn("value", F.when(F.col("id") < 7, "new").otherwise(F.raise_error("lost"))))
+        table.upsert(spark.range(8).withColumn("value", fails_at_the_end))
     table.upsert(spark.range(8).withColumn("value", F.lit("replayed")), version=0)
     assert [row.value for row in table.read().collect()] == ["old"] * 8
 
@@ -105,7 +106,8 @@ def test_a_refresh_writes_only_new_and_revised_rows_and_can_be_repeated(spark, t
 
 
 def test_syncing_replaces_the_tables_and_rebuilds_the_view(spark, messy_dir, empty_dir, tmp_path):
-    summary = {row.object_name: row[1:] for row in full_build.sync_stored_tables(spark, messy_dir, str(tmp_path)).collect()}
+    synced = full_build.sync_stored_tables(spark, messy_dir, str(tmp_path))
+    summary = {row.object_name: row[1:] for row in synced.collect()}
     for name, definition, column in [
         ("matches", "typed_matches", "clean_tourney_date"),
         ("weather", "build_city_weather", "weather_date"),
@@ -138,7 +140,8 @@ def test_the_full_build_resumes_at_the_first_unfinished_stage(spark, messy_dir,
     before = finished_outputs(spark, output_dir)
     assert full_build.pending_stages(spark, output_dir) == ["training_set", "model_scores"]
 
-    assert tuple(full_build.run_all_stages(spark, messy_dir, output_dir, settings).first()) == pytest.approx(unbroken[:])
+    resumed = full_build.run_all_stages(spark, messy_dir, output_dir, settings).first()
+    assert tuple(resumed) == pytest.approx(tuple(unbroken))
     assert before.items() <= finished_outputs(spark, output_dir).items()
 
 
@@ -150,6 +153,12 @@ def test_a_stage_older_than_its_input_is_run_again(spark, tmp_path):
     assert full_build.pending_stages(spark, str(tmp_path)) == full_build.STAGES[2:]
 
 
+def test_a_full_build_from_a_folder_without_dated_matches_gives_counts_and_no_scores(spark, empty_dir, tmp_path):
+    (tmp_path / "a.csv").write_text("score\n6-0 6-0\n")
+    summary = full_build.run_all_stages(spark, empty_dir, match_folder=str(tmp_path))
+    assert summary.collect() == [(1, 0, 1, 0, 0, 0, 0, None, None)]
+
+
 def test_the_full_build_without_records_gives_zero_counts_and_no_scores(spark, tmp_path):
     data_dir = write_tables(tmp_path, match_files=[("a.csv", datetime(2026, 1, 1), "score\n")])
     assert full_build.run_all_stages(spark, data_dir).collect() == [(0, 0, 0, 0, 0, 0, 0, None, None)]

@@ -42,7 +42,8 @@ def test_shuffled_deliveries_with_a_replayed_batch_give_the_batch_result(spark,
 
 
 def test_a_late_loss_cuts_a_winning_streak_where_it_belongs(spark, tmp_path):
-    log = numbered([*[record(day, "Ana", "Bo") for day in [1, 2, 4, 5]], record(3, "Cy", "Ana"), record(0, "Ana", "Cy")])
+    four_wins = [record(day, "Ana", "Bo") for day in [1, 2, 4, 5]]
+    log = numbered([*four_wins, record(3, "Cy", "Ana"), record(0, "Ana", "Cy")])
     streaks = []
     for part, delivery in enumerate([log[:4], log[4:5], log[5:]]):
         data_dir = write_tables(tmp_path / "in", part, match_log=delivery)
