@@ -34,14 +34,15 @@ ROW_ID = "history_row_id"
 def with_history(timeline: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply feature steps to timeline rows. Each step adds columns, and none uses those of another.
 
-    The long histories are found first, by a count per player. No more of them are taken than there are shuffle
-    partitions, which bounds what is collected; any history after those holds less than one partition's share.
+    The long histories are found first, by a count per player. Each holds more than an even share of one shuffle
+    partition, so there are fewer of them than partitions, which bounds what is collected.
     """
     spark = timeline.sparkSession
     long_history_rows = int(spark.conf.get(LONG_HISTORY_SETTING, str(DEFAULT_LONG_HISTORY_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = timeline.groupBy("player").count().where(F.col("count") > long_history_rows)
-    long_histories = dict(sizes.orderBy(F.desc("count")).take(partitions))
+    sizes = timeline.groupBy("player").count()
+    even_share = sizes.agg(F.sum("count") / partitions).scalar()
+    long_histories = dict(sizes.where(F.col("count") > F.greatest(even_share, F.lit(long_history_rows))).collect())
 
     player, names = F.col("player"), [name for name in long_histories if name is not None]
     is_long = F.when(player.isNull(), None in long_histories).otherwise(player.isin(names))

@@ -254,15 +254,16 @@ def longest_surface_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different players and match-ups each season and surface has.
 
-    The HyperLogLog sketches have 2^14 registers, for a standard error under 1%, and only they are shuffled.
+    Only theta sketches are shuffled. Each keeps the 2^14 smallest hashes, so it is exact up to that many values, has
+    a standard error under 1% beyond, and does not depend on the order of the rows or on repeats.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     timeline = to_timeline(clean(parse_matches(log))).where(F.col("player").isNotNull())
     matchup = F.when(F.col("opponent").isNotNull(), F.xxhash64("player", "opponent"))
     return timeline.groupBy("match_year", "surface").agg(
         F.count("*").alias("appearances"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("player"), 14)).alias("players"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(matchup, 14)).alias("matchups"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("player"), 14)).alias("players"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(matchup, 14)).alias("matchups"),
     )
 
 

@@ -41,7 +41,7 @@ WEATHER_TABLE = "stored_city_weather"
 
 def pending_stages(spark: SparkSession, output_dir: str) -> list[str]:
     """The first stage whose output is unfinished or older than its input, and every stage after it."""
-    finished = finished_outputs(spark, output_dir)
+    finished = dict(finished_outputs(spark, output_dir))
     input_time = 0
     for index, stage in enumerate(STAGES):
         if finished.get(stage, -1) < input_time:

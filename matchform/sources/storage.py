@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,22 +61,19 @@ def new_scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def finished_outputs(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The subfolders that a Spark job wrote to the end, each with the time it finished, in milliseconds.
+def finished_outputs(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The subfolders that a Spark job wrote to the end, last name first, each with its finishing time.
 
     Spark adds the ``_SUCCESS`` marker last, so the output of a job that was stopped is not listed.
     """
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    parent = hadoop_path(folder)
+    parent = hadoop_path(str(folder))
     file_system = parent.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not file_system.exists(parent):
-        return {}
-    finished = {}
-    for child in file_system.listStatus(parent):
-        marker = hadoop_path(child.getPath(), "_SUCCESS")
-        if child.isDirectory() and file_system.exists(marker):
-            finished[child.getPath().getName()] = file_system.getFileStatus(marker).getModificationTime()
-    return finished
+    children = file_system.listStatus(parent) if file_system.exists(parent) else []
+    for name in sorted((child.getPath().getName() for child in children if child.isDirectory()), reverse=True):
+        marker = hadoop_path(parent, f"{name}/_SUCCESS")
+        if file_system.exists(marker):
+            yield name, file_system.getFileStatus(marker).getModificationTime()
 
 
 class KeyedTable:
@@ -84,7 +81,7 @@ class KeyedTable:
 
     Each upsert writes only the changed rows, to a numbered subfolder that counts once it is finished. A stop
     therefore leaves the old table or the new one, and nothing that a reader may be using is ever rewritten.
-    After ``compact_after`` such folders the next upsert writes a full snapshot, and reads start from there.
+    Every ``compact_after`` upserts a full snapshot is written as well, and reads start from there.
 
     Null keys equal each other. A table has one writer at a time.
     """
@@ -94,30 +91,33 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
 
     def last_version(self) -> int:
         """The number of the last finished upsert, or -1 for a table that does not exist yet."""
-        folders = self._live_folders()
-        return int(folders[-1].partition("-")[0]) if folders else -1
+        for name, _ in finished_outputs(self.spark, self.path):
+            return int(name.partition("-")[0])
+        return -1
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
         return self.last_version() >= 0
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        snapshot = self.spark.read.parquet(f"{self.path}/{folders[0]}")
-        if len(folders) == 1:
+        """The current rows. While the changes are small enough to broadcast, the snapshot is not shuffled."""
+        snapshot_path, *change_paths = self._live_paths()
+        snapshot = self.spark.read.parquet(snapshot_path).drop("table_version")
+        if not change_paths:
             return snapshot
-        changes = self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in folders[1:]])
-        if len(folders) > 2:
-            values = F.struct(*[name for name in snapshot.columns if name not in self.keys])
-            newest = changes.groupBy(*self.keys).agg(F.max_by(values, "table_version").alias("values"))
-            changes = newest.select(*self.keys, "values.*")
-        return self._apply(changes.drop("table_version"), snapshot)
+        changes = self.spark.read.parquet(*change_paths)
+        unchanged = snapshot.alias("stored").join(changes.alias("other"), self.same_key, "left_anti")
+        return unchanged.unionByName(self._newest(changes) if len(change_paths) > 1 else changes.drop("table_version"))
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``rows``."""
+        versions = self.spark.read.parquet(*self._live_paths()).alias("stored")
+        wanted = rows.select(*self.keys).distinct().alias("other")
+        return self._newest(versions.join(wanted, self.same_key, "left_semi"))
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert ``changes``, which hold each key at most once, in place of the stored rows with the same keys.
@@ -132,21 +132,23 @@ class KeyedTable:
             # A stateful stream commits its state only if the batch is computed, even when nothing is stored.
             changes.write.format("noop").mode("append").save()
             return
-        if last_version < 0:
-            rows, kind = changes, "snapshot"
-        elif len(self._live_folders()) > self.compact_after:
-            rows, kind = self._apply(changes, self.read()).hint("rebalance"), "snapshot"
-        else:
-            rows, kind = changes.withColumn("table_version", F.lit(version).cast("long")), "changes"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
-
-    def _live_folders(self) -> list[str]:
+        path, stamp = f"{self.path}/{version:010d}", F.lit(version).cast("long")
+        kind = "changes" if last_version >= 0 else "snapshot"
+        changes.withColumn("table_version", stamp).write.mode("overwrite").parquet(f"{path}-{kind}")
+        if len(self._live_paths()) > self.compact_after:
+            self.read().withColumn("table_version", stamp).hint("rebalance").write.parquet(f"{path}-snapshot")
+
+    def _live_paths(self) -> list[str]:
         """The latest finished snapshot, followed by the changes made since."""
-        folders = sorted(finished_outputs(self.spark, self.path))
-        snapshots = [index for index, name in enumerate(folders) if name.endswith("-snapshot")]
-        return folders[snapshots[-1] :] if snapshots else []
-
-    def _apply(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        changed_keys = changes.select(*[F.col(key).alias(f"changed_{key}") for key in self.keys])
-        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self.keys]
-        return stored.join(changed_keys, same_key, "left_anti").unionByName(changes)
+        paths = []
+        for name, _ in finished_outputs(self.spark, self.path):
+            paths.insert(0, f"{self.path}/{name}")
+            if name.endswith("-snapshot"):
+                return paths
+        raise FileNotFoundError(f"No table has been stored at {self.path}")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """The last stored version of every key."""
+        values = F.struct(*versions.drop(*self.keys, "table_version").columns)
+        newest = versions.groupBy(*self.keys).agg(F.max_by(values, "table_version").alias("values"))
+        return newest.select(*self.keys, "values.*")

@@ -249,20 +249,20 @@ def stream_player_form(
     def upsert_batch(arrived: DataFrame, batch_id: int) -> None:
         if batch_id <= table.last_version():
             return
-        summaries = arrived.withColumn("arrived", F.lit(True))
+        summaries = arrived
         wins = arrived.where(F.col("wins") == 1).select("player", "last_match.place")
         # Two work folders take turns, so that a batch never overwrites what its own replay would read.
         work_dir, previous_work_dir = (f"{output_dir}/open_streaks/{turn % 2}" for turn in [batch_id, batch_id - 1])
         if table.exists():
-            summaries = summaries.unionByName(table.read(), allowMissingColumns=True)
+            summaries = summaries.unionByName(table.read_matching(arrived).drop("win_streak"))
             wins = wins.unionByName(spark.read.parquet(f"{previous_work_dir}/wins"))
 
         merged = summaries.groupBy("player").agg(
             *[F.sum(name).alias(name) for name in ["matches", "wins", "rank_sum", "ranked_matches"]],
-            *[F.max(name).alias(name) for name in ["last_match", "last_loss", "last_injury_date", "arrived"]],
+            *[F.max(name).alias(name) for name in ["last_match", "last_loss", "last_injury_date"]],
             F.min("best_rank").alias("best_rank"),
         )
-        merged.where(F.col("arrived")).drop("arrived").write.mode("overwrite").parquet(f"{work_dir}/players")
+        merged.write.mode("overwrite").parquet(f"{work_dir}/players")
         changed = spark.read.parquet(f"{work_dir}/players")
 
         wins = wins.join(changed.select("player", "last_loss"), "player", "left")

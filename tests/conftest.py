@@ -22,6 +22,8 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+QUICK_JVM_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -37,7 +39,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         # The rest suits many short jobs on tiny tables.
         .config("spark.driver.memory", "2g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM_START)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.broadcast.blockSize", "128k")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
@@ -75,7 +77,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def sliced_histories(spark):
-    """Treat every history of more than a few rows as long, so that it is cut into slices."""
+    """Have dominant histories cut into slices, however few rows they hold."""
     spark.conf.set(LONG_HISTORY_SETTING, "3")
     yield
     spark.conf.unset(LONG_HISTORY_SETTING)

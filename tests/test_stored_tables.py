@@ -39,7 +39,9 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
         table.upsert(spark.createDataFrame(list(changes.items()), "key string, value int"))
         expected |= changes
         assert sorted(table.read().collect(), key=str) == sorted(expected.items(), key=str)
-    assert sum(name.endswith("snapshot") for name in finished_outputs(spark, str(tmp_path))) == 2
+    assert [int(path.name[:10]) for path in sorted(tmp_path.glob("*-snapshot"))] == [0, 2, 4]
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders_read == {"0000000004-snapshot", "0000000005-changes"}
 
 
 def test_a_failed_or_replayed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -119,7 +121,7 @@ def test_syncing_replaces_the_tables_and_rebuilds_the_view(spark, messy_dir, emp
     view = spark.table(ENRICHED_VIEW)
     assert "notes" in view.columns
     assert_same_rows(view.select(*ENRICHED_COLUMNS).toArrow(), defined_rows("enrich_matches", messy_dir))
-    assert {"city_mapping_audit", "missing_weather_audit"} <= finished_outputs(spark, str(tmp_path)).keys()
+    assert {"city_mapping_audit", "missing_weather_audit"} <= dict(finished_outputs(spark, str(tmp_path))).keys()
 
     emptied = full_build.sync_stored_tables(spark, empty_dir, str(tmp_path))
     assert [row[1:] for row in emptied.collect()] == [(0, 0, None, None)] * 3
@@ -137,12 +139,12 @@ def test_the_full_build_resumes_at_the_first_unfinished_stage(spark, messy_dir,
     # A made-up leftover of a write that was cut short.
     Path(output_dir, "training_set").mkdir()
     Path(output_dir, "training_set", "part-0.parquet").write_bytes(b"PAR1")
-    before = finished_outputs(spark, output_dir)
+    before = dict(finished_outputs(spark, output_dir))
     assert full_build.pending_stages(spark, output_dir) == ["training_set", "model_scores"]
 
     resumed = full_build.run_all_stages(spark, messy_dir, output_dir, settings).first()
     assert tuple(resumed) == pytest.approx(tuple(unbroken))
-    assert before.items() <= finished_outputs(spark, output_dir).items()
+    assert before.items() <= dict(finished_outputs(spark, output_dir)).items()
 
 
 def test_a_stage_older_than_its_input_is_run_again(spark, tmp_path):

@@ -97,3 +97,12 @@ def test_distinct_players_are_close_to_the_exact_counts(spark, larger_sample_dir
             assert row.appearances == len(sides)
             assert row.players == pytest.approx(len({player for player, _ in sides}), rel=0.03)
             assert row.matchups == pytest.approx(len({side for side in sides if side[1] is not None}), rel=0.03)
+
+
+def test_large_estimates_are_close_and_do_not_depend_on_order_or_repeats(spark, tmp_path):
+    log = [record(0, f"W{number}", f"L{number % 500}") for number in range(40_000)]
+    estimates = [
+        approx_distinct_players(spark, write_tables(tmp_path / name, match_log=numbered(records))).first()[3:]
+        for name, records in [("plain", log), ("repeated", log[::-7] + log)]
+    ]
+    assert estimates[0] == estimates[1] == pytest.approx((40_500, 80_000), rel=0.03)
