@@ -27,7 +27,13 @@ from matchform.operators.matches import (
 )
 from matchform.operators.weather import WEATHER_FLAGS, enriched_log, with_weather_flags
 from matchform.sources.match_log import parse_matches
-from matchform.sources.storage import CSV_WRITE_OPTIONS, ensure_checkpoint_dir, new_scratch_dir, require_columns
+from matchform.sources.storage import (
+    CSV_READ_OPTIONS,
+    CSV_WRITE_OPTIONS,
+    ensure_checkpoint_dir,
+    new_scratch_dir,
+    require_columns,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -341,9 +347,10 @@ def build_player_features(spark: SparkSession, data_dir: str, output_dir: str |
     enriched = enriched_log(spark, data_dir).checkpoint()
     enriched.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/enriched_snapshot")
 
-    features = feature_table(enriched, hosts).checkpoint()
-    features.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/player_features")
-    return features.select(*FEATURE_TABLE_COLUMNS)
+    feature_csv = f"{output_dir}/player_features"
+    feature_table(enriched, hosts).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(feature_csv)
+    stored = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(feature_csv)
+    return stored.select(*FEATURE_TABLE_COLUMNS)
 
 
 def player_history_export(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.sources.match_log import parse_matches
-from matchform.sources.storage import ensure_checkpoint_dir
+from matchform.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
 # The rounds of a tournament in playing order. round_num counts them from 1.
 ROUNDS = ["Q1", "Q2", "Q3", "R128", "R64", "R32", "R16", "QF", "SF", "F"]
@@ -272,3 +272,27 @@ def round_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("early_matches") > 0)
     )
+
+
+def implausible_minutes_audit(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """Matches that took over ``factor`` times the median length of those with the same number of sets.
+
+    Such a length is a typing error, and it inflates the player's court time for the rest of the tournament. The
+    exact medians come from counts per length, of which there are few, and not from sorting the matches.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    timed = with_score_breakdown(parse_matches(log)).where((F.col("minutes") > 0) & (F.col("total_sets_played") > 0))
+    medians = (
+        timed.groupBy("total_sets_played", "minutes")
+        .count()
+        .groupBy("total_sets_played")
+        .agg(F.percentile("minutes", 0.5, F.col("count")).alias("median_minutes"))
+    )
+    # Stored, the medians have a known size, so Spark broadcasts them and the matches are not shuffled.
+    medians_path = new_scratch_dir(spark, "median-minutes")
+    medians.write.parquet(medians_path)
+    return (
+        timed.join(spark.read.parquet(medians_path), "total_sets_played")
+        .where(F.col("minutes") > factor * F.col("median_minutes"))
+        .select("match_id", "tourney_id", "score", "total_sets_played", "minutes", "median_minutes")
+    )

@@ -331,6 +331,33 @@ def weather_fallback_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_outlier_audit(spark: SparkSession, data_dir: str, spreads: float = 5.0) -> DataFrame:
+    """Daily values that lie more than ``spreads`` interquartile ranges outside the quartiles of their city and month.
+
+    No job removes outliers, so a wind speed typed ten times too large flags its day as windy and raises the monthly
+    fallback. A month with fewer than ten values says too little and is not judged.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    weather = city_weather(spark, data_dir, tournament_span(parse_matches(log)))
+    value, lower, upper = F.col("value"), F.col("lower_quartile"), F.col("upper_quartile")
+    same_month = Window.partitionBy("target_city", "measure", "weather_month")
+    distance = F.greatest(lower - value, value - upper)
+    return (
+        weather.withColumn("weather_month", F.month("weather_date"))
+        .unpivot(["target_city", "weather_date", "weather_month"], MEASURES, "measure", "value")
+        .where(value.isNotNull())
+        .withColumns(
+            {
+                "month_days": F.count("*").over(same_month),
+                "lower_quartile": F.percentile(value, 0.25).over(same_month),
+                "upper_quartile": F.percentile(value, 0.75).over(same_month),
+            }
+        )
+        .where((F.col("month_days") >= 10) & (F.round(distance - spreads * (upper - lower), 10) > 0))
+        .drop("weather_month", "month_days")
+    )
+
+
 def weather_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days in the span of the log for which a city has no temperature: what to fetch again.
 

@@ -175,6 +175,8 @@ def messy_tables(seed=7, matches=420):
                     reading = (station, day + timedelta(hours=hour), measure(20, 34), measure(5, 30), fetched)
                     hourly += [reading] * pick([1, 2])
 
+    daily.append(("01", date(2024, 1, 9), 24.0, 29.0, 214.0, datetime(2026, 6, 1)))
+
     def side():
         return pick([*names, "New"]), pick([3, 50, 2000, None]), pick(ages), pick(hands), pick(countries)
 
