@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
@@ -109,13 +110,23 @@ def with_predictions(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     return scored.withColumn("prediction", (F.col("p1_win_probability") > 0.5).cast("int"))
 
 
-def ranked_importances(model: PipelineModel | None) -> list[tuple[str, float]]:
-    """Every input with its share of the gain of all splits, the largest first."""
+def ranked_importances(model: PipelineModel | None, train: DataFrame) -> list[tuple[str, float]]:
+    """Every input with its share of the gain of all splits on the training rows, the largest first.
+
+    MLlib takes a full step with the first tree and small steps with the others, yet its own importances weigh all
+    trees alike, which hides the strongest inputs. Here each tree counts by the loss that it removed.
+    """
     if model is None:
         return []
     assembler, ensemble = model.stages
-    importances = zip(assembler.getInputCols(), ensemble.featureImportances.toArray().tolist())
-    return sorted(importances, key=lambda item: (-item[1], item[0]))
+    # MLlib's loss is twice the log loss, and before the first tree every forecast is even.
+    losses = [2 * math.log(2), *ensemble.evaluateEachIteration(assembler.transform(train))]
+    gains = sum(
+        max(before - after, 0.0) * tree.featureImportances.toArray()
+        for tree, (before, after) in zip(ensemble.trees, pairwise(losses))
+    )
+    shares = gains / gains.sum() if gains.any() else gains
+    return sorted(zip(assembler.getInputCols(), shares.tolist()), key=lambda item: (-item[1], item[0]))
 
 
 def _forecast_scores() -> list[Column]:
@@ -154,13 +165,13 @@ def evaluate_model(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
 
     With equal ranks, player 1 counts as the favourite.
     """
-    for feature, importance in ranked_importances(model)[:10]:
+    train = rows.where(F.col("split") == "train")
+    for feature, importance in ranked_importances(model, train)[:10]:
         logger.info("Importance of %s: %.4f", feature, importance)
-    train_rows = rows.where(F.col("split") == "train").count()
     upset_happened = F.col("p1_is_underdog") == F.col("p1_won")
     upset_called = F.col("p1_is_underdog") == F.col("prediction")
     scores = with_predictions(rows.where(F.col("split") == "test"), model).agg(
-        F.lit(train_rows).cast("long").alias("train_rows"),
+        F.lit(train.count()).cast("long").alias("train_rows"),
         F.count("*").alias("test_rows"),
         *_forecast_scores(),
         *upset_scores(upset_happened, upset_called, F.lit(True)),
@@ -184,9 +195,9 @@ def top_feature_importances(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The ten features that weigh most in the model."""
-    rows = to_training_set(player_features(spark, data_dir))
-    model = fit_model(rows.where(F.col("split") == "train"), settings)
-    top_ten = [(place, *entry) for place, entry in enumerate(ranked_importances(model)[:10], start=1)]
+    train = to_training_set(player_features(spark, data_dir)).where(F.col("split") == "train")
+    importances = ranked_importances(fit_model(train, settings), train)
+    top_ten = [(place, *entry) for place, entry in enumerate(importances[:10], start=1)]
     return spark.createDataFrame(top_ten, "place int, feature string, importance double")
 
 
@@ -266,13 +277,14 @@ def boosting_learning_curve(
         .agg(F.count("*").alias("rows"), *_forecast_scores())
     )
     is_train = F.col("split") == "train"
-    return per_split.groupBy("trees").agg(
+    curve = per_split.groupBy("trees").agg(
         F.max(F.when(is_train, F.col("rows"))).alias("train_rows"),
         F.max(F.when(~is_train, F.col("rows"))).alias("test_rows"),
         F.max(F.when(is_train, F.col("log_loss"))).alias("train_log_loss"),
         F.max(F.when(~is_train, F.col("log_loss"))).alias("test_log_loss"),
         F.max(F.when(~is_train, F.col("accuracy"))).alias("test_accuracy"),
     )
+    return curve.orderBy("trees")
 
 
 def walk_forward_backtest(
