@@ -110,12 +110,14 @@ def city_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     comparable = F.lower(F.trim("target_city"))
     cities = stations.select(F.col("target_city").alias("suggested_city"), comparable.alias("city_text"))
+    ensure_checkpoint_dir(spark)
     unmatched = (
         with_city(log.where(F.col("indoor") == "O").dropna(subset=["tourney_name"]), rules)
         .groupBy("target_city")
         .agg(F.count("*").alias("matches"))
         .join(stations, "target_city", "left_anti")
         .select(F.col("target_city").alias("unmatched_name"), "matches", comparable.alias("name_text"))
+        .checkpoint()
     )
 
     # A name much longer than every city is near none of them, and would have very many shortened forms.

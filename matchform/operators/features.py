@@ -43,7 +43,13 @@ FRESH_REST_DAYS = 30
 NEVER_INJURED_DAYS = 9999
 
 ROW_KEY = ["match_id", "match_won"]
+
+# What every feature step reads from the timeline, and what some of them read besides.
+HISTORY_KEY = ["player", *HISTORY_ORDER]
+CAREER_COLUMNS = ["estimated_match_date", "rank", "minutes", "injury_loss"]
+TOURNAMENT_COLUMNS = ["tourney_id", "round_num", "minutes", "sets_dropped_this_match", "beaten_opponent_rank"]
 VENUE_COLUMNS = ["target_city", "tourney_ioc", *WEATHER_FLAGS]
+
 TIMELINE_COLUMNS = {
     "match_id": "bigint",
     "match_won": "int",
@@ -388,7 +394,8 @@ def player_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def career_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's running mean rank, best rank and days since that best, at every match."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_career_form])
+    timeline = to_timeline(clean(parse_matches(log)))
+    features = with_history(timeline.select(*HISTORY_KEY, *CAREER_COLUMNS), [add_career_form])
     return features.select(
         *ROW_KEY, "player", "avg_career_rank", "career_high_rank", "career_high_date", "days_since_career_high"
     )
@@ -397,7 +404,8 @@ def career_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of rest since, and minutes played in, the player's previous match."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_career_form])
+    timeline = to_timeline(clean(parse_matches(log)))
+    features = with_history(timeline.select(*HISTORY_KEY, *CAREER_COLUMNS), [add_career_form])
     return features.select(
         *ROW_KEY, "player", "previous_match_date", "days_since_last_match", "time_on_court_last_match"
     )
@@ -406,14 +414,16 @@ def rest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def injury_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the player last lost by retirement or walkover."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_career_form])
+    timeline = to_timeline(clean(parse_matches(log)))
+    features = with_history(timeline.select(*HISTORY_KEY, *CAREER_COLUMNS), [add_career_form])
     return features.select(*ROW_KEY, "player", "last_injury_date", "days_since_last_injury")
 
 
 def tournament_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes played, sets dropped and best opponent beaten so far in the current tournament."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_tournament_load])
+    timeline = to_timeline(clean(parse_matches(log)))
+    features = with_history(timeline.select(*HISTORY_KEY, *TOURNAMENT_COLUMNS), [add_tournament_load])
     return features.select(
         *ROW_KEY,
         "player",
@@ -427,14 +437,16 @@ def tournament_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_tournament_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main-draw wins in the tournament the player came from."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_tournament_form])
+    timeline = to_timeline(clean(parse_matches(log)))
+    features = with_history(timeline.select(*HISTORY_KEY, *TOURNAMENT_COLUMNS), [add_tournament_form])
     return features.select(*ROW_KEY, "player", "tourney_id", "main_draw_wins_last_tournament")
 
 
 def surface_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season match count, win rate and winning streak on the surface of the coming match."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_surface_form])
+    timeline = to_timeline(clean(parse_matches(log)))
+    features = with_history(timeline.select(*HISTORY_KEY, "surface", "match_year"), [add_surface_form])
     return features.select(
         *ROW_KEY, "player", "matches_on_surface_this_season", "surface_win_pct", "surface_win_streak"
     )
@@ -443,21 +455,25 @@ def surface_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def opponent_hand_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's earlier win rate against opponents of the coming opponent's handedness."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_opponent_hand_form])
+    timeline = to_timeline(clean(parse_matches(log)))
+    features = with_history(timeline.select(*HISTORY_KEY, "opponent_hand"), [add_opponent_hand_form])
     return features.select(*ROW_KEY, "player", "opponent_hand", "win_pct_against_opponent_hand")
 
 
 def head_to_head_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's earlier meetings with, and wins against, the coming opponent."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_head_to_head])
+    timeline = to_timeline(clean(parse_matches(log)))
+    features = with_history(timeline.select(*HISTORY_KEY, "opponent"), [add_head_to_head])
     return features.select(*ROW_KEY, "player", "opponent", "h2h_wins", "h2h_total_matches", "h2h_win_pct")
 
 
 def best_recent_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-ranked opponent each player beat in the 30 days before a match."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    features = with_history(to_timeline(clean(parse_matches(log))), [add_best_recent_win])
+    timeline = to_timeline(clean(parse_matches(log)))
+    results = timeline.select(*HISTORY_KEY, "estimated_match_date", "beaten_opponent_rank")
+    features = with_history(results, [add_best_recent_win])
     return features.select(*ROW_KEY, "player", "estimated_match_date", "best_win_last_30_days")
 
 
@@ -465,7 +481,7 @@ def weather_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's earlier win rate in heat and wind conditions like those of the coming match."""
     timeline = to_timeline(with_weather_flags(clean(enriched_log(spark, data_dir))), WEATHER_FLAGS)
     ensure_checkpoint_dir(spark)
-    flagged = timeline.select("player", *HISTORY_ORDER, *WEATHER_FLAGS).checkpoint()
+    flagged = timeline.select(*HISTORY_KEY, *WEATHER_FLAGS).checkpoint()
     return with_history(flagged, [add_weather_form]).select(
         *ROW_KEY, "player", *WEATHER_FLAGS, "extreme_heat_win_pct", "hot_weather_win_pct", "windy_weather_win_pct"
     )

@@ -35,7 +35,8 @@ def with_history(timeline: DataFrame, steps: Sequence[Callable[[DataFrame], Data
     """Apply feature steps to timeline rows. Each step adds columns, and none uses those of another.
 
     The long histories are found first, by a count per player. Each holds more than an even share of one shuffle
-    partition, so there are fewer of them than partitions, which bounds what is collected.
+    partition, so there are fewer of them than partitions, which bounds what is collected. Their rows are stored
+    with every column of ``timeline``, so it pays to select the needed ones first.
     """
     spark = timeline.sparkSession
     long_history_rows = int(spark.conf.get(LONG_HISTORY_SETTING, str(DEFAULT_LONG_HISTORY_ROWS)))
@@ -66,8 +67,8 @@ def with_history(timeline: DataFrame, steps: Sequence[Callable[[DataFrame], Data
 
     # Each step starts from the stored slices, so it reads and shuffles only the columns it needs. All results come
     # back with one slice per partition, and are joined where they lie.
-    finished = sliced.repartitionById(slices, SLICE)
-    for step in steps:
+    finished = steps[0](sliced)
+    for step in steps[1:]:
         finished = finished.join(step(sliced).drop(*timeline.columns).hint("merge"), [SLICE, ROW_ID])
     return ordinary.unionByName(finished.drop(SLICE, ROW_ID))
 

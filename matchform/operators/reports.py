@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.operators.cities import with_city
-from matchform.operators.features import add_career_form, add_tournament_load, home_ground
+from matchform.operators.features import HISTORY_KEY, add_career_form, add_tournament_load, home_ground
 from matchform.operators.history import with_earlier, with_history
 from matchform.operators.matches import (
     CHAMPION,
@@ -30,6 +30,7 @@ from matchform.operators.weather import (
     with_weather,
 )
 from matchform.sources.match_log import parse_matches
+from matchform.sources.storage import ensure_checkpoint_dir
 
 # The lower bounds of the bands into which the gap between two ranks is sorted.
 RANK_GAP_BANDS = [1, 10, 25, 50, 100, 250, 500]
@@ -56,6 +57,7 @@ def upsets_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = city_weather(spark, data_dir, tournament_span(matches))
 
     # All matches of a tournament day share their weather, so they are counted before it is joined on.
+    ensure_checkpoint_dir(spark)
     tournament_days = (
         clean(matches)
         .where((F.col("round_num") >= FIRST_MAIN_DRAW_ROUND) & (F.col("indoor") == "O"))
@@ -66,6 +68,7 @@ def upsets_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("winner_rank") > F.col("loser_rank")).alias("upsets"),
             F.count_if("retirement_or_wo").alias("retirements"),
         )
+        .checkpoint()
     )
     state = F.when(F.col("holds"), "yes").when(~F.col("holds"), "no").otherwise("unknown")
     return (
@@ -237,7 +240,7 @@ def longest_surface_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     win_date = F.when(won, F.col("estimated_match_date"))
     runs = (
-        with_history(timeline, [add_run_number])
+        with_history(timeline.select(*HISTORY_KEY, "surface", "estimated_match_date"), [add_run_number])
         .groupBy("player", "surface", "run")
         .agg(
             F.count_if(won).alias("streak"),

@@ -249,7 +249,8 @@ def missing_weather_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = parse_matches(log)
     weather = city_weather(spark, data_dir, tournament_span(matches))
     outdoor = with_estimated_date(matches).where(F.col("indoor") == "O")
-    tournament_days = outdoor.select("tourney_name", "estimated_match_date", "indoor").distinct()
+    ensure_checkpoint_dir(spark)
+    tournament_days = outdoor.select("tourney_name", "estimated_match_date", "indoor").distinct().checkpoint()
     return days_without_weather(with_weather(with_city(tournament_days, rules), weather))
 
 
@@ -260,7 +261,8 @@ def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = parse_matches(log)
     weather = city_weather(spark, data_dir, tournament_span(matches))
     outdoor = with_estimated_date(matches).where(F.col("indoor") == "O")
-    tournament_days = outdoor.groupBy("tourney_name", "estimated_match_date", "indoor").count()
+    ensure_checkpoint_dir(spark)
+    tournament_days = outdoor.groupBy("tourney_name", "estimated_match_date", "indoor").count().checkpoint()
 
     sources = {
         name: F.when(F.col(f"{name}_observed"), "observed").when(F.isnotnull(name), "imputed").otherwise("missing")

@@ -122,13 +122,15 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert ``changes``, which hold each key at most once, in place of the stored rows with the same keys.
 
-        ``version`` defaults to the next number. A stream passes its batch id instead: a version that the table
+        ``version`` defaults to the next number. A stream passes its batch id instead: the version that the table
         already has is skipped, so a batch that is replayed after a restart counts once.
         """
         last_version = self.last_version()
         if version is None:
             version = last_version + 1
-        if version <= last_version:
+        if version < last_version:
+            raise ValueError(f"{self.path} is past version {version}; was its stream's checkpoint replaced?")
+        if version == last_version:
             # A stateful stream commits its state only if the batch is computed, even when nothing is stored.
             changes.write.format("noop").mode("append").save()
             return

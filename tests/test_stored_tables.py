@@ -55,6 +55,8 @@ def test_a_failed_or_replayed_upsert_leaves_the_table_as_it_was(spark, tmp_path)
 
     table.upsert(spark.range(8).withColumn("value", F.lit("new")))
     assert [row.value for row in table.read().collect()] == ["new"] * 8
+    with pytest.raises(ValueError, match="past version 0"):
+        table.upsert(spark.range(8).withColumn("value", F.lit("from another stream")), version=0)
 
 
 def test_match_files_can_be_merged_in_any_order_and_again(spark, messy_dir, tmp_path):
