@@ -1,7 +1,7 @@
-"""The gradient-boosted model of who wins a match: fitting it, judging it, and scoring coming matches with it.
+"""The gradient-boosted model of who wins a match: fitting it, evaluating it, and scoring coming matches with it.
 
 The model's only inputs are the 24 differences between the two players. It is fitted with MLlib on the oldest 80%
-of the main-draw matches and judged on the rest. Every job here returns no rows if there is nothing to train on.
+of the main-draw matches and tested on the rest. With nothing to train on there is no model, and so no predictions.
 """
 
 import logging
@@ -244,7 +244,7 @@ def model_calibration(spark: SparkSession, data_dir: str, settings: BoostingSett
 def boosting_learning_curve(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, every: int = 10
 ) -> DataFrame:
-    """Training and test log loss as trees are added, to judge whether there are enough.
+    """Training and test log loss as trees are added, to see whether there are enough.
 
     One model is fitted and each of its trees is applied once. A running sum of their weighted outputs gives the
     forecast of every shorter ensemble.
@@ -387,7 +387,8 @@ def score_scheduled_matches(
     dated = fixtures.where(F.col("match_date").isNotNull()).withColumn("estimated_match_date", F.col("match_date"))
 
     played = to_timeline(with_venue(clean(enrich(matches, rules, weather)), hosts), VENUE_COLUMNS)
-    scheduled = to_fixture_timeline(with_venue(with_weather(with_city(dated, rules), weather), hosts), VENUE_COLUMNS)
+    located = with_weather(with_city(dated, rules), weather, spread_by="fixture_id")
+    scheduled = to_fixture_timeline(with_venue(located, hosts), VENUE_COLUMNS)
     timeline = played.unionByName(scheduled, allowMissingColumns=True).checkpoint()
     features = with_features(timeline).checkpoint()
 
@@ -437,8 +438,7 @@ def explain_upset_calls(
         .where(F.col("prediction") == F.col("p1_is_underdog"))
         .withColumn("upset_probability", _upset_probability())
         .drop("p1_win_probability", "prediction")
-        .join(log.select("match_id", "winner_name", "loser_name"), "match_id")
-        .repartition("match_id")
+        .join(log.select("match_id", "winner_name", "loser_name").hint("merge"), "match_id")
     )
 
     inputs = list(settings.inputs)

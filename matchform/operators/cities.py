@@ -1,13 +1,16 @@
 """Which city a tournament is held in, and audits of the rules and lookups that say so."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from matchform.sources.storage import ensure_checkpoint_dir, require_columns
 
 RULE_COLUMNS = ["priority", "kind", "pattern", "target_city"]
 
-# Up to this many rules become one CASE expression, which needs no join. More are applied by joining.
+# Up to this many rules are tried on every row, which needs no join. More are applied by joining.
 MAX_INLINE_RULES = 100
 
 # A listed city is suggested for a name that is at most this many edits away.
@@ -31,11 +34,18 @@ def with_city(matches: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_
         fitted = _best_rule_per_name(matches.select("tourney_name").distinct(), rules).checkpoint()
         return matches.join(fitted, "tourney_name", "left").withColumn("target_city", F.coalesce("target_city", name))
 
-    city, priority = F.when(name.isNull(), None), F.when(name.isNull(), None)
-    for rule in first_rules:
-        fits = name == rule.pattern if rule.kind == "equals" else name.contains(rule.pattern)
-        city, priority = city.when(fits, rule.target_city), priority.when(fits, rule.priority)
-    return matches.withColumns({"target_city": city.otherwise(name), "rule_priority": priority.cast("long")})
+    # The rules are data here and not a CASE expression, whose generated code would soon be too long for the JVM to
+    # compile, and would slow down the whole scan around it.
+    rule_list = F.from_json(F.lit(json.dumps([rule.asDict() for rule in first_rules])), ArrayType(rules.schema))
+
+    def fits(rule: Column) -> Column:
+        return name.contains(rule["pattern"]) & ((rule["kind"] == "contains") | (name == rule["pattern"]))
+
+    return (
+        matches.withColumn("rule", F.get(F.filter(rule_list, fits), 0))
+        .withColumns({"target_city": F.coalesce("rule.target_city", name), "rule_priority": F.col("rule.priority")})
+        .drop("rule")
+    )
 
 
 def _best_rule_per_name(names: DataFrame, rules: DataFrame) -> DataFrame:
@@ -123,9 +133,10 @@ def city_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     # A name much longer than every city is near none of them, and would have very many shortened forms.
     longest_city = cities.agg(F.max(F.length("city_text"))).scalar()
     names = unmatched.where(F.length("name_text") <= longest_city + MAX_EDITS)
+    # Spark's size estimates ignore the rows that explode() adds, so it must not be left to broadcast either side.
     nearest = (
         _with_shortened_forms(names, "name_text")
-        .join(_with_shortened_forms(cities, "city_text"), "shortened")
+        .join(_with_shortened_forms(cities, "city_text").hint("merge"), "shortened")
         .withColumn("distance", F.levenshtein("name_text", "city_text"))
         .where(F.col("distance") <= MAX_EDITS)
         .groupBy("unmatched_name")

@@ -25,7 +25,14 @@ from matchform.operators.matches import (
     to_timeline,
     with_position,
 )
-from matchform.operators.weather import WEATHER_FLAGS, enriched_log, with_weather_flags
+from matchform.operators.weather import (
+    WEATHER_FLAGS,
+    city_weather,
+    enrich,
+    enriched_log,
+    tournament_span,
+    with_weather_flags,
+)
 from matchform.sources.match_log import parse_matches
 from matchform.sources.storage import (
     CSV_READ_OPTIONS,
@@ -368,14 +375,17 @@ def player_history_export(
     only those are computed.
     """
     output_dir = output_dir or new_scratch_dir(spark, "player-history")
+    matches = parse_matches(spark.read.parquet(f"{data_dir}/match_log.parquet"))
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    cleaned = clean(enriched_log(spark, data_dir))
+    weather = city_weather(spark, data_dir, tournament_span(matches))
     if player is None:
-        finals = cleaned.where((F.col("round_num") == FINAL) & F.col("winner_name").isNotNull())
+        finals = clean(matches).where((F.col("round_num") == FINAL) & F.col("winner_name").isNotNull())
         most_titles = finals.groupBy("winner_name").count().orderBy(F.desc("count"), "winner_name").first()
         player = most_titles.winner_name if most_titles else None
 
-    own_matches = cleaned.where((F.col("winner_name") == player) | (F.col("loser_name") == player))
+    takes_part = (F.col("winner_name") == player) | (F.col("loser_name") == player)
+    own_matches = clean(enrich(matches.where(takes_part), rules, weather))
     ensure_checkpoint_dir(spark)
     own_rows = to_timeline(with_venue(own_matches, hosts), VENUE_COLUMNS).where(F.col("player") == player).checkpoint()
     history = with_features(own_rows).checkpoint().orderBy(*HISTORY_ORDER).select(*FEATURE_TABLE_COLUMNS)

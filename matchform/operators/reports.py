@@ -72,7 +72,7 @@ def upsets_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     state = F.when(F.col("holds"), "yes").when(~F.col("holds"), "no").otherwise("unknown")
     return (
-        _per_weather_condition(with_weather(with_city(tournament_days, rules), weather))
+        _per_weather_condition(with_weather(with_city(tournament_days, rules), weather, spread_by="tourney_name"))
         .groupBy("condition", state.alias("state"))
         .agg(*[F.sum(name).alias(name) for name in ["matches", "upsets", "retirements"]])
         .withColumn("upset_rate", F.col("upsets") / F.col("matches"))

@@ -7,7 +7,7 @@ and day, so the calendar bounds them however many matches a city hosts.
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.columns import finite
@@ -28,6 +28,11 @@ HOT_CELSIUS = 25
 WINDY_KMH = 20
 WEATHER_FLAGS = ["is_extreme_heat", "is_hot_weather", "is_windy_weather"]
 
+# A city and day with more matches than this is salted in the weather join. At most MAX_BUSY_DAYS are, the busiest
+# first, so any other holds under 1% of the matches.
+BUSY_DAY_MATCHES = 5_000
+MAX_BUSY_DAYS = 100
+
 ENRICHED_VIEW = "enriched_matches"
 ENRICHED_COLUMNS = ["match_id", *MATCH_COLUMNS, "clean_tourney_date", "target_city", "estimated_match_date", *MEASURES]
 
@@ -92,39 +97,59 @@ def city_weather(spark: SparkSession, data_dir: str, span: DateRange | None = No
     )
 
 
-def with_weather(matches: DataFrame, weather: DataFrame) -> DataFrame:
+def with_weather(matches: DataFrame, weather: DataFrame, spread_by: str = "match_id") -> DataFrame:
     """Give outdoor matches the three measures of their city and day, rounded to one decimal.
 
     A measure that the day lacks falls back on the city's mean for that month of the year; the ``*_observed``
     columns are false where it did. Matches not marked as outdoor get nulls, and no match is added or lost.
 
-    The choice is made once per city and day and then joined on, so the matches are shuffled at most once. That
-    join shares its shuffle with no aggregation, which lets adaptive execution split a hot city and day.
+    The choice is made once per city and day and then joined on, so the matches are shuffled at most once.
+    ``spread_by`` names a column that tells the rows of one city and day apart.
     """
     require_columns(weather, ["target_city", "weather_date", *MEASURES], "the city weather")
-    is_outdoor = F.col("indoor") == "O"
-    match_days = matches.where(is_outdoor).select(
-        "target_city", F.col("estimated_match_date").alias("weather_date"), F.lit(True).alias("has_match")
-    )
+    match_days = matches.groupBy("target_city", F.col("estimated_match_date").alias("weather_date")).count()
+    same_month = Window.partitionBy("weather_city", "weather_month")
     days = (
         weather.unionByName(match_days, allowMissingColumns=True)
         .groupBy(F.col("target_city").alias("weather_city"), "weather_date")
-        .agg(*[F.max(name).alias(name) for name in [*MEASURES, "has_match"]])
+        .agg(*[F.max(name).alias(name) for name in [*MEASURES, "count"]])
         .withColumn("weather_month", F.month("weather_date"))
+        .withColumns({f"{name}_fallback": F.avg(name).over(same_month) for name in MEASURES})
     )
-    same_month = Window.partitionBy("weather_city", "weather_month")
-    days = days.withColumns({f"{name}_fallback": F.avg(name).over(same_month) for name in MEASURES})
-
     # Rounding to ten places first undoes binary error: the mean of 20.2 and 20.9 is 20.55, not 20.5499...
-    filled = days.where(F.col("has_match")).select(
+    filled = days.where(F.col("count") > 0).select(
         "weather_city",
         "weather_date",
         *[F.round(F.round(F.coalesce(name, f"{name}_fallback"), 10), 1).alias(name) for name in MEASURES],
         *[F.col(name).isNotNull().alias(f"{name}_observed") for name in MEASURES],
     )
-    same_city = F.col("target_city") == F.col("weather_city")
-    same_day = F.col("estimated_match_date") == F.col("weather_date")
-    return matches.join(filled, is_outdoor & same_city & same_day, "left").drop("weather_city", "weather_date")
+
+    # The matches of a busy day are spread over all partitions, each of which gets a copy of that day's weather.
+    # Adaptive execution cannot be relied on here: it measures compressed bytes, and repeats compress to very few.
+    busy_days = (
+        match_days.where(F.col("count") > BUSY_DAY_MATCHES)
+        .orderBy(F.desc("count"), "target_city", "weather_date")
+        .limit(MAX_BUSY_DAYS)
+        .agg(F.collect_list(F.xxhash64("target_city", "weather_date")))
+        .scalar()
+    )
+    partitions = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salt_count(city: str, day: str) -> Column:
+        return F.when(F.array_contains(busy_days, F.xxhash64(city, day)), partitions).otherwise(1)
+
+    salted = matches.withColumn("salt", F.pmod(F.hash(spread_by), salt_count("target_city", "estimated_match_date")))
+    copies = filled.withColumn("salts", F.sequence(F.lit(0), salt_count("weather_city", "weather_date") - 1))
+    copies = copies.withColumn("weather_salt", F.explode("salts")).drop("salts")
+    # A null city or day finds no weather either way. With plain equality Spark would filter those out of one use of
+    # match_days but not the other, and so compute it twice.
+    condition = [
+        F.col("indoor") == "O",
+        F.col("target_city").eqNullSafe(F.col("weather_city")),
+        F.col("estimated_match_date").eqNullSafe(F.col("weather_date")),
+        F.col("salt") == F.col("weather_salt"),
+    ]
+    return salted.join(copies, condition, "left").drop("weather_city", "weather_date", "salt", "weather_salt")
 
 
 def with_weather_flags(matches: DataFrame) -> DataFrame:
@@ -231,7 +256,7 @@ def enriched_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataF
 
 
 def match_weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which matches were played in extreme heat, hot weather or strong wind, judged on the rounded measures."""
+    """Which matches were played in extreme heat, hot weather or strong wind, going by the rounded measures."""
     return with_weather_flags(enriched_log(spark, data_dir)).select("match_id", *WEATHER_FLAGS)
 
 
@@ -251,7 +276,7 @@ def missing_weather_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     outdoor = with_estimated_date(matches).where(F.col("indoor") == "O")
     ensure_checkpoint_dir(spark)
     tournament_days = outdoor.select("tourney_name", "estimated_match_date", "indoor").distinct().checkpoint()
-    return days_without_weather(with_weather(with_city(tournament_days, rules), weather))
+    return days_without_weather(with_weather(with_city(tournament_days, rules), weather, spread_by="tourney_name"))
 
 
 def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +298,7 @@ def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for source in ["observed", "imputed", "missing"]
     ]
     return (
-        with_weather(with_city(tournament_days, rules), weather)
+        with_weather(with_city(tournament_days, rules), weather, spread_by="tourney_name")
         .withColumns(sources)
         .unpivot(["target_city", "count"], MEASURES, "measure", "source")
         .groupBy("target_city", "measure")
@@ -337,7 +362,7 @@ def weather_outlier_audit(spark: SparkSession, data_dir: str, spreads: float = 5
     """Daily values that lie more than ``spreads`` interquartile ranges outside the quartiles of their city and month.
 
     No job removes outliers, so a wind speed typed ten times too large flags its day as windy and raises the monthly
-    fallback. A month with fewer than ten values says too little and is not judged.
+    fallback. A month with fewer than ten values says too little and is left out.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     weather = city_weather(spark, data_dir, tournament_span(parse_matches(log)))

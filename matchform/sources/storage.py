@@ -103,6 +103,13 @@ class KeyedTable:
         """Whether any upsert has finished."""
         return self.last_version() >= 0
 
+    def has_version(self, version: int) -> bool:
+        """Whether this upsert has finished. Only the last one is ever replayed, so an earlier one is an error."""
+        last_version = self.last_version()
+        if version < last_version:
+            raise ValueError(f"{self.path} is past version {version}; was its stream's checkpoint replaced?")
+        return version == last_version
+
     def read(self) -> DataFrame:
         """The current rows. While the changes are small enough to broadcast, the snapshot is not shuffled."""
         snapshot_path, *change_paths = self._live_paths()
@@ -125,17 +132,14 @@ class KeyedTable:
         ``version`` defaults to the next number. A stream passes its batch id instead: the version that the table
         already has is skipped, so a batch that is replayed after a restart counts once.
         """
-        last_version = self.last_version()
         if version is None:
-            version = last_version + 1
-        if version < last_version:
-            raise ValueError(f"{self.path} is past version {version}; was its stream's checkpoint replaced?")
-        if version == last_version:
+            version = self.last_version() + 1
+        elif self.has_version(version):
             # A stateful stream commits its state only if the batch is computed, even when nothing is stored.
             changes.write.format("noop").mode("append").save()
             return
         path, stamp = f"{self.path}/{version:010d}", F.lit(version).cast("long")
-        kind = "changes" if last_version >= 0 else "snapshot"
+        kind = "changes" if self.exists() else "snapshot"
         changes.withColumn("table_version", stamp).write.mode("overwrite").parquet(f"{path}-{kind}")
         if len(self._live_paths()) > self.compact_after:
             self.read().withColumn("table_version", stamp).hint("rebalance").write.parquet(f"{path}-snapshot")

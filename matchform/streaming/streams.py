@@ -247,7 +247,7 @@ def stream_player_form(
     )
 
     def upsert_batch(arrived: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_version():
+        if table.has_version(batch_id):
             return
         summaries = arrived
         wins = arrived.where(F.col("wins") == 1).select("player", "last_match.place")

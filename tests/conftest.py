@@ -59,7 +59,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    """A realistic set of the input tables with enough matches to judge a model."""
+    """A realistic set of the input tables with enough matches to evaluate a model."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,17 +53,27 @@ def test_top_rows_per_group_are_chosen_before_the_shuffle(spark, sample_dir, cap
     assert re.search(r"row_number\(\), 10, Partial", plan_of(job(spark, sample_dir), capsys))
 
 
-def test_a_hot_city_and_day_is_split_when_the_weather_is_too_large_to_broadcast(spark, capsys):
+@pytest.mark.parametrize(("hot_city", "indoor"), [("0", "O"), ("0", "I"), (None, "O")])
+def test_a_hot_city_and_day_is_spread_when_the_weather_is_too_large_to_broadcast(spark, hot_city, indoor):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "64")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    city = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000).cast("string").alias("target_city")
-    day = F.lit("2026-01-01").cast("date")
-    outdoor = F.lit("O").alias("indoor")
-    played = session.range(0, 30_000, 1, 8).select("id", city, day.alias("estimated_match_date"), outdoor)
-    measures = [F.lit(20.0).alias(name) for name in weather.MEASURES]
-    joined = weather.with_weather(played, session.range(1_000).select(city, day.alias("weather_date"), *measures))
-    assert len(joined.collect()) == 30_000
-    assert "SortMergeJoin(skew=true)" in plan_of(joined, capsys)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    is_hot, day = F.col("id") % 3 == 0, F.lit("2026-01-01").cast("date")
+    played = session.range(30_000).select(
+        F.col("id").alias("match_id"),
+        F.when(is_hot, F.lit(hot_city)).otherwise((F.col("id") % 1_000).cast("string")).alias("target_city"),
+        day.alias("estimated_match_date"),
+        F.when(is_hot, indoor).otherwise("O").alias("indoor"),
+    )
+    readings = session.range(1_000).select(
+        F.col("id").cast("string").alias("target_city"),
+        day.alias("weather_date"),
+        *[F.col("id").cast("double").alias(name) for name in weather.MEASURES],
+    )
+    rows = weather.with_weather(played, readings).withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted(row.match_id for row in rows) == list(range(30_000))
+    for row in rows:
+        assert row.max_temp == (float(row.target_city) if row.target_city and row.indoor == "O" else None)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 10
