@@ -64,7 +64,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("matchform").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"matchform {name}").config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"matchform {name}")
+        .config("spark.ui.enabled", "false")
+        # Recording the Python call site of every Column nearly doubles the time it takes to build a wide plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
     result = jobs[name](spark, **options)
     if result_path:
         result.write.parquet(result_path)

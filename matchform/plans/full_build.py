@@ -25,6 +25,7 @@ from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
 from matchform.sources.storage import (
     CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
+    ensure_checkpoint_dir,
     finished_outputs,
     new_scratch_dir,
     require_columns,
@@ -150,26 +151,34 @@ def sync_stored_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     for row in enriched.select("match_id", "tourney_name", "target_city", "estimated_match_date", *MEASURES).take(5):
         logger.info("From the view: %s", row.asDict())
 
-    outdoor_venues = enriched.where(F.col("indoor") == "O").groupBy("tourney_name", "target_city")
-    audits = {
-        "city_mapping_audit": outdoor_venues.agg(F.count("*").alias("matches")).sort(F.asc_nulls_last("tourney_name")),
-        "missing_weather_audit": days_without_weather(enriched),
-    }
-    for name, audit in audits.items():
-        audit.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/{name}")
+    # One pass over the view serves both audits and the summary.
+    ensure_checkpoint_dir(spark)
+    day_columns = ["tourney_name", "target_city", "indoor", "estimated_match_date", *MEASURES]
+    tournament_days = enriched.groupBy(*day_columns).count().checkpoint()
 
+    city_mapping = (
+        tournament_days.where(F.col("indoor") == "O")
+        .groupBy("tourney_name", "target_city")
+        .agg(F.sum("count").alias("matches"))
+        .orderBy(F.asc_nulls_last("tourney_name"))
+    )
+    city_mapping.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/city_mapping_audit")
+    missing_weather = days_without_weather(tournament_days)
+    missing_weather.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/missing_weather_audit")
+
+    rows_per_day = {
+        "matches": matches.groupBy(F.col("clean_tourney_date").alias("day")).count(),
+        "weather": weather.groupBy(F.col("weather_date").alias("day")).count(),
+        "enriched": tournament_days.withColumnRenamed("estimated_match_date", "day"),
+    }
     match_summary, weather_summary, view_summary = (
-        table.agg(
+        days.agg(
             F.lit(name).alias("object_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(date_column).isNull()).alias("undated_rows"),
-            F.min(date_column).alias("first_date"),
-            F.max(date_column).alias("last_date"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("day").isNull(), F.col("count"))).alias("undated_rows"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
         )
-        for name, table, date_column in [
-            ("matches", matches, "clean_tourney_date"),
-            ("weather", weather, "weather_date"),
-            ("enriched", enriched, "estimated_match_date"),
-        ]
+        for name, days in rows_per_day.items()
     )
-    return match_summary.unionByName(weather_summary).unionByName(view_summary)
+    return match_summary.unionByName(weather_summary).unionByName(view_summary).fillna(0)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from matchform.models.outcome import BoostingSettings
 from matchform.operators.weather import ENRICHED_COLUMNS, ENRICHED_VIEW
 from matchform.plans import full_build, incremental
-from matchform.sources.storage import KeyedTable, ensure_checkpoint_dir, finished_outputs, new_scratch_dir
+from matchform.sources.storage import (
+    CSV_READ_OPTIONS,
+    KeyedTable,
+    ensure_checkpoint_dir,
+    finished_outputs,
+    new_scratch_dir,
+)
 from tests.tables import assert_same_rows, defined_rows, messy_tables, numbered, record, write_tables
 
 
@@ -123,7 +129,10 @@ def test_syncing_replaces_the_tables_and_rebuilds_the_view(spark, messy_dir, emp
     view = spark.table(ENRICHED_VIEW)
     assert "notes" in view.columns
     assert_same_rows(view.select(*ENRICHED_COLUMNS).toArrow(), defined_rows("enrich_matches", messy_dir))
-    assert {"city_mapping_audit", "missing_weather_audit"} <= dict(finished_outputs(spark, str(tmp_path))).keys()
+    for audit in ["city_mapping_audit", "missing_weather_audit"]:
+        expected = defined_rows(audit, messy_dir)
+        reader = spark.read.schema(spark.createDataFrame(expected).schema).options(**CSV_READ_OPTIONS)
+        assert_same_rows(reader.csv(f"{tmp_path}/{audit}").toArrow(), expected)
 
     emptied = full_build.sync_stored_tables(spark, empty_dir, str(tmp_path))
     assert [row[1:] for row in emptied.collect()] == [(0, 0, None, None)] * 3

@@ -41,6 +41,17 @@ def test_shuffled_deliveries_with_a_replayed_batch_give_the_batch_result(spark,
     assert_same_rows(result.toArrow(), defined_rows(name, messy_dir))
 
 
+def test_match_versions_can_keep_their_state_in_rocksdb(spark, messy_dir, tmp_path):
+    session = spark.newSession()
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    log = messy_tables()["match_log"]
+    for part in range(2):
+        data_dir = write_tables(tmp_path / "in", part, match_log=log[part::2])
+        versions = streams.stream_latest_match_versions(session, data_dir, str(tmp_path / "out"))
+    assert_same_rows(versions.toArrow(), defined_rows("stream_latest_match_versions", messy_dir))
+
+
 def test_a_late_loss_cuts_a_winning_streak_where_it_belongs(spark, tmp_path):
     four_wins = [record(day, "Ana", "Bo") for day in [1, 2, 4, 5]]
     log = numbered([*four_wins, record(3, "Cy", "Ana"), record(0, "Ana", "Cy")])
