@@ -1,18 +1,21 @@
 """Scores toxicity with a weighted finite-state grammar, which judges clauses and not isolated words.
 
 A lexicon turns words into labels with a weight. Five small transducers, for reported speech, negation, targets, threats
-and insults, are composed into one table that reads each text once. Weights are log odds and add up along the cascade,
-so "you are an idiot" scores high while "you are not an idiot" and "she called him an idiot" do not. The insults of the
-lexicon are learned from labelled documents, on top of a short general list.
+and insults, are composed into one table that reads each text once. Weights multiply along the cascade, so "you are an
+idiot" weighs much while "you are not an idiot" and "she called him an idiot" weigh little. The weights of a text's
+clauses add up to the log odds that it is toxic. The insults of the lexicon and their weights are learned from labelled
+documents, on top of a short general list.
 """
 
 import itertools
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +41,21 @@ GRAMMAR_WORDS = {
     "dummkopf trottel abschaum crétin imbécile connard idiota imbécil estúpido",
 }
 
-# Log odds that a match is toxic. A listed insult that the labels say nothing about needs a target to pass even odds.
-LISTED_INSULT = -1.0
-THREAT = -0.5
-WITH_INTENT = 2.0
+# The weight that brings a short text to even odds. A listed insult needs a target, or another insult, to reach it.
+EVEN_ODDS_WEIGHT = 3.0
+LISTED_INSULT = 2.0
+THREAT = 2.5
+
+# What the surroundings of a match multiply its weight by.
+WITH_INTENT = 2.5
 TARGETED = 2.5
-NEGATED = -7.0
-REPORTED = -6.0
+NEGATED = 0.05
+REPORTED = 0.2
+
+# A word counts this often at most in the same pattern, or a page that repeats one harmless word would look toxic.
+MAX_REPEATS = 2
+# Doubtful words turn up by chance in long texts, so beyond about this many words the sum of the weights is discounted.
+DISCOUNT_WORDS = 300
 
 # The number of plain words that a negation or a target reaches across.
 REACH = 3
@@ -52,11 +63,11 @@ REACH = 3
 # A learned term is a word, or a stem of one of these lengths followed by "*".
 STEM_LENGTHS = range(4, 8)
 MAX_LEARNED_TERMS = 5000
-# Log odds that an arbitrary term is an insult, and the share of documents with a real insult that are labelled toxic.
-TERM_PRIOR = -9.0
-INSULT_PRECISION = 0.98
+FIT_STEPS = 400
+L1_PENALTY = 0.7
+L2_PENALTY = 0.3
 
-ASSESSMENT_SCHEMA = "score double, clauses array<struct<clause string, pattern string, probability double>>"
+ASSESSMENT_SCHEMA = "score double, clauses array<struct<clause string, pattern string, weight double>>"
 
 
 class Label(NamedTuple):
@@ -90,25 +101,25 @@ def reported_speech(state: int, label: Label) -> Arc:
         (quoting, "quote"): own_words,
         (quoting, "line"): own_words,
     }
-    return moves.get((state, label.kind), state), label, 0.0
+    return moves.get((state, label.kind), state), label, 1.0
 
 
 def negation(reach: int, label: Label) -> Arc:
     """Mark abuse that closely follows a negation in the same clause."""
     if label.kind == "negation":
-        return REACH + 1, label, 0.0
+        return REACH + 1, label, 1.0
     if label.kind in ABUSIVE and reach:
         return reach, label.marked("negated"), NEGATED
-    return 0 if label.kind in CLAUSE_ENDS else max(reach - (label.kind == "word"), 0), label, 0.0
+    return 0 if label.kind in CLAUSE_ENDS else max(reach - (label.kind == "word"), 0), label, 1.0
 
 
 def target(reach: int, label: Label) -> Arc:
     """Mark abuse that closely follows a word for the person addressed."""
     if label.kind == "target":
-        return REACH + 1, label, 0.0
+        return REACH + 1, label, 1.0
     if label.kind in ABUSIVE and reach:
         return reach, label.marked("targeted"), TARGETED
-    return 0 if label.kind in CLAUSE_ENDS else max(reach - (label.kind == "word"), 0), label, 0.0
+    return 0 if label.kind in CLAUSE_ENDS else max(reach - (label.kind == "word"), 0), label, 1.0
 
 
 def threat(state: int, label: Label) -> Arc:
@@ -118,22 +129,22 @@ def threat(state: int, label: Label) -> Arc:
     """
     idle, intent, intent_and_target, violence, intended_violence = range(5)
     if label.kind == "intent":
-        return intent, label, 0.0
+        return intent, label, 1.0
     if label.kind == "violence" and {"negated", "reported"}.isdisjoint(label.marks):
         if state == intent_and_target:
-            return idle, Label("match", ("intended", "threat")), THREAT + WITH_INTENT
-        return intended_violence if state == intent else violence, label, 0.0
+            return idle, Label("match", ("intended", "threat")), THREAT * WITH_INTENT / TARGETED
+        return intended_violence if state == intent else violence, label, 1.0
     if label.kind == "target" and state == intended_violence:
-        return idle, Label("match", ("intended", "threat")), THREAT + TARGETED + WITH_INTENT
+        return idle, Label("match", ("intended", "threat")), THREAT * WITH_INTENT
     if label.kind == "target" and state == violence:
         return idle, Label("match", ("threat",)), THREAT
     moves = {(intent, "word"): intent, (intent, "target"): intent_and_target}
-    return moves.get((state, label.kind), idle), label, 0.0
+    return moves.get((state, label.kind), idle), label, 1.0
 
 
 def insult(state: int, label: Label) -> Arc:
     """Match an insult, together with what the earlier transducers found around it."""
-    return state, Label("match", (*label.marks, "insult")) if label.kind == "insult" else label, 0.0
+    return state, Label("match", (*label.marks, "insult")) if label.kind == "insult" else label, 1.0
 
 
 def compose(*transducers: Transducer) -> list[dict[str, Arc]]:
@@ -142,10 +153,10 @@ def compose(*transducers: Transducer) -> list[dict[str, Arc]]:
     while len(table) < len(states):
         arcs = {}
         for kind in ("word", "line", *GRAMMAR_WORDS):
-            label, total, following = Label(kind), 0.0, ()
+            label, total, following = Label(kind), 1.0, ()
             for transducer, state in zip(transducers, states[len(table)]):
                 state, label, weight = transducer(state, label)
-                total, following = total + weight, (*following, state)
+                total, following = total * weight, (*following, state)
             if following not in states:
                 states.append(following)
             arcs[kind] = states.index(following), label, total
@@ -167,46 +178,74 @@ class Grammar:
 
     def __init__(self, insults: dict[str, float]) -> None:
         self.table = compose(reported_speech, negation, target, threat, insult)
-        self.kinds = {word: kind for kind, words in GRAMMAR_WORDS.items() for word in words.split()} | {"\n": "line"}
-        self.insults = dict.fromkeys(GRAMMAR_WORDS["insult"].split(), LISTED_INSULT) | insults
-        self.openings = {term[: STEM_LENGTHS[0]] for term in self.insults}
+        self.listed = {"\n": ("line", 1.0)}
+        for kind, words in GRAMMAR_WORDS.items():
+            self.listed |= dict.fromkeys(words.split(), (kind, LISTED_INSULT if kind == "insult" else 1.0))
+        self.insults = insults
+        self.openings = {term[: STEM_LENGTHS[0]] for term in insults}
 
     def labels(self, tokens: Iterable[str]) -> Iterator[tuple[str, float]]:
-        """The kind and weight of each token. A word that several entries cover has the weight of the strongest."""
-        kinds, openings, opening_length = self.kinds, self.openings, STEM_LENGTHS[0]
+        """The kind and weight of each token. A learned insult has the summed weight of the terms that cover it."""
+        listed, openings, opening_length = self.listed, self.openings, STEM_LENGTHS[0]
         for token in tokens:
-            kind, weight = kinds.get(token, "word"), 0.0
+            kind, weight = listed.get(token, ("word", 0.0))
             if token[:opening_length] in openings and kind in ("word", "insult"):
-                weights = [self.insults[term] for term in terms_of(token) if term in self.insults]
-                if weights:
-                    kind, weight = "insult", max(weights)
+                learned = sum(self.insults.get(term, 0.0) for term in terms_of(token))
+                if learned > weight:
+                    kind, weight = "insult", learned
             yield kind, weight
 
     def assess(self, text: bytes) -> dict:
-        """The clauses that match, each scored by its heaviest match, and the probability that any of them is toxic."""
-        tokens, clauses = [*tokens_of(text), "\n"], []
+        """The clauses that match, each with the pattern of its heaviest match, and the probability of toxicity."""
+        tokens, clauses, seen = [*tokens_of(text), "\n"], [], Counter()
         state, clause_start, matches = 0, 0, []
         for position, (kind, weight) in enumerate(self.labels(tokens)):
             if not state and kind == "word":
                 continue
             state, label, arc_weight = self.table[state][kind]
-            if label.kind == "match":
-                matches.append((weight + arc_weight, " ".join(label.marks)))
+            if label.kind == "match" and seen[tokens[position], label] < MAX_REPEATS:
+                seen[tokens[position], label] += 1
+                matches.append((weight * arc_weight, " ".join(label.marks)))
             elif kind in CLAUSE_ENDS:
                 if matches:
-                    log_odds, pattern = max(matches)
-                    clause, probability = " ".join(tokens[clause_start:position]), 1 / (1 + math.exp(-log_odds))
-                    clauses.append({"clause": clause, "pattern": pattern, "probability": probability})
+                    words, total = " ".join(tokens[clause_start:position]), sum(weight for weight, _ in matches)
+                    clauses.append({"clause": words, "pattern": max(matches)[1], "weight": total})
                 clause_start, matches = position + 1, []
-        return {"score": 1.0 - math.prod(1 - clause["probability"] for clause in clauses), "clauses": clauses}
+        if not clauses:
+            return {"score": 0.0, "clauses": []}
+        # No length of text excuses one clause that is toxic on its own.
+        weights = [clause["weight"] for clause in clauses]
+        evidence = max(*weights, sum(weights) - math.log1p(len(tokens) / DISCOUNT_WORDS))
+        return {"score": 1 / (1 + math.exp(EVEN_ODDS_WEIGHT - evidence)), "clauses": clauses}
+
+
+def fit_weights(hits: pa.Table) -> dict[str, float]:
+    """Sparse non-negative logistic regression of ``toxic`` on the ``times`` that each ``term`` hits each ``doc_id``.
+
+    Terms compete to explain the toxic documents, so those that only happen to lie in a few of them end at zero.
+    """
+    hits = hits.sort_by([("doc_id", "ascending"), ("term", "ascending"), ("times", "ascending")])
+    vocabulary, terms = np.unique(hits["term"].to_numpy(), return_inverse=True)
+    _, docs = np.unique(hits["doc_id"].to_numpy(), return_inverse=True)
+    times, toxic, n_tokens = (hits[name].to_numpy() for name in ["times", "toxic", "n_tokens"])
+    needed = EVEN_ODDS_WEIGHT + np.log1p(n_tokens / DISCOUNT_WORDS)
+    weights, squares = np.zeros((2, len(vocabulary)))
+    for _ in range(FIT_STEPS):
+        log_odds = np.bincount(docs, weights[terms] * times)[docs] - needed
+        errors = (1 + np.tanh(log_odds / 2)) / 2 - toxic
+        gradient = np.bincount(terms, errors * times) + L1_PENALTY + L2_PENALTY * weights
+        squares = 0.95 * squares + gradient**2
+        weights = np.maximum(weights - 0.3 * gradient / np.sqrt(squares + 1), 0)
+    return {term: weight for term, weight in zip(vocabulary, weights.tolist()) if weight > 0}
 
 
 def learn_insults(docs: DataFrame, labels: DataFrame, max_training_rows: int = 30_000) -> dict[str, float]:
-    """Words and stems that mark a document as toxic, with their log odds, from ``labels`` of ``doc_id`` and ``toxic``.
+    """Words and stems that mark a document as toxic, with their weights, from ``labels`` of ``doc_id`` and ``toxic``.
 
-    At most ``max_training_rows`` labelled documents are used, chosen by a hash of their id. Null labels and ids are
-    ignored, and a document with conflicting labels is toxic. Copies and most near copies count once, so that the rare
-    words of a much-copied page are not taken for insults. Without toxic examples nothing is learned.
+    At most ``max_training_rows`` labelled documents are used, chosen by a hash of their id, and only their counts of
+    the likeliest terms reach the driver. Null labels and ids are ignored, and a document with conflicting labels is
+    toxic. Copies and most near copies count once, so that the rare words of a much-copied page are not taken for
+    insults. Without both toxic and clean examples nothing is learned.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sample = (
@@ -218,17 +257,18 @@ def learn_insults(docs: DataFrame, labels: DataFrame, max_training_rows: int = 3
         .limit(max_training_rows)
     )
 
-    @F.arrow_udf("family long, terms array<string>")
+    @F.arrow_udf("family long, n_tokens long, terms string")
     def describe(batch: pa.Array) -> pa.Array:
-        described_type, parts = pa.struct({"family": pa.int64(), "terms": pa.list_(pa.string())}), []
+        described_type, parts = pa.struct({"family": pa.int64(), "n_tokens": pa.int64(), "terms": pa.string()}), []
         for _, texts in text_slices(batch):
             described = []
-            for text in texts.to_pylist():
-                words = [token for token in tokens_of(text) if token[0].isalpha()]
+            for tokens in map(tokens_of, texts.to_pylist()):
+                words = [token for token in tokens if token[0].isalpha()]
                 phrases = map(" ".join, itertools.zip_longest(words, words[1:], words[2:], fillvalue=""))
                 # Texts that share most of their phrases probably share the two with the smallest hashes.
                 family = sum(sorted({zlib.crc32(phrase.encode()) for phrase in phrases})[:2])
-                described.append((family, list({term for word in set(words) for term in terms_of(word)})))
+                terms = (terms_of(word) * min(times, MAX_REPEATS) for word, times in Counter(words).items())
+                described.append((family, len(tokens), " ".join(itertools.chain.from_iterable(terms))))
             parts.append(pa.array(described, described_type))
         return pa.concat_arrays(parts)
 
@@ -237,50 +277,36 @@ def learn_insults(docs: DataFrame, labels: DataFrame, max_training_rows: int = 3
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "toxic", describe("text").alias("described"))
         .groupBy("described.family", "toxic")
-        .agg(F.min(F.struct("doc_id", "described.terms")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "described.n_tokens", "described.terms")).alias("first"))
         .select("toxic", "first.*")
         .checkpoint()
     )
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    occurrences = examples.select("doc_id", "toxic", F.explode("terms").alias("term"))
+    toxic_share = F.avg(F.col("toxic").cast("int"))
+    base_rate = examples.agg(toxic_share).first()[0] or 0.0
+    terms = F.split("terms", " ")
     suspects = (
-        occurrences.groupBy("term")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-        .where((F.col("in_toxic") > 1) & (F.col("in_toxic") > F.col("in_clean")))
-        .orderBy((F.col("in_toxic") - 2 * F.col("in_clean")).desc(), "term")
+        examples.select("toxic", F.explode(F.array_distinct(terms)).alias("term"))
+        .where(F.col("term") != "")
+        .groupBy("term")
+        .agg(F.count_if("toxic").alias("toxic_docs"), toxic_share.alias("share"))
+        # A suspect at least doubles the odds.
+        .where((F.col("toxic_docs") > 1) & (F.col("share") > 2 * base_rate / (1 + base_rate)))
+        .orderBy((F.col("toxic_docs") * (F.col("share") - base_rate)).desc(), "term")
         .limit(MAX_LEARNED_TERMS)
     )
-    evidence = (
-        occurrences.where(F.col("toxic"))
-        .join(F.broadcast(suspects), "term")
-        .groupBy("term", "in_clean")
-        .agg(F.collect_set("doc_id"))
-        .collect()
+    hits = (
+        examples.select("doc_id", "toxic", "n_tokens", F.explode(terms).alias("term"))
+        .join(F.broadcast(suspects), "term", "left_semi")
+        .groupBy("doc_id", "toxic", "n_tokens", "term")
+        .agg(F.count("*").alias("times"))
     )
-
-    # Each pass sets aside the toxic documents that a convincing term explains. The rest are then rarer, so a few of
-    # them weigh more, which finds the insults of the smaller languages.
-    insults, explained = {}, set()
-    for _ in range(3):
-        unexplained = n_toxic - len(explained)
-        base_rate = min((unexplained + 1) / (unexplained + n_clean + 2), INSULT_PRECISION)
-        for term, in_clean, toxic_docs in evidence:
-            log_odds = (
-                TERM_PRIOR
-                + len(set(toxic_docs) - explained) * math.log(INSULT_PRECISION / base_rate)
-                + in_clean * math.log((1 - INSULT_PRECISION) / (1 - base_rate))
-            )
-            log_odds = min(log_odds, math.log((len(toxic_docs) + 1) / (in_clean + 1)), 4.0)
-            if log_odds > insults.get(term, LISTED_INSULT):
-                insults[term] = log_odds
-        explained = {doc for term, _, toxic_docs in evidence if insults.get(term, 0) > 1 for doc in toxic_docs}
-    return insults
+    return fit_weights(hits.toArrow())
 
 
 def with_toxicity(docs: DataFrame, insults: dict[str, float] | None = None, threshold: float = 0.5) -> DataFrame:
     """Add the ``score`` of each whole text, from 0 to 1, ``predicted`` (1 from ``threshold`` on) and its ``clauses``.
 
-    ``clauses`` lists each matched clause with its pattern, such as "negated insult", and its probability. ``insults``
+    ``clauses`` lists each matched clause with its pattern, such as "negated insult", and its weight. ``insults``
     come from ``learn_insults``. A null or empty text, like any other without a match, scores 0. Every row is scored by
     its text alone, so repeated rows and null ids stay and an empty table stays empty. Input columns with the names of
     the results are replaced.
@@ -289,7 +315,7 @@ def with_toxicity(docs: DataFrame, insults: dict[str, float] | None = None, thre
 
     @F.arrow_udf(ASSESSMENT_SCHEMA)
     def assess(batch: pa.Array) -> pa.Array:
-        clause = pa.struct({"clause": pa.string(), "pattern": pa.string(), "probability": pa.float64()})
+        clause = pa.struct({"clause": pa.string(), "pattern": pa.string(), "weight": pa.float64()})
         assessed = [grammar.assess(text) for _, texts in text_slices(batch) for text in texts.to_pylist()]
         return pa.array(assessed, pa.struct({"score": pa.float64(), "clauses": pa.list_(clause)}))
 
