@@ -27,7 +27,7 @@ ADDED_COUNT = 0.1
 # The lowest count of each rung, about a factor of 1.5 apart, and the count that stands for the whole rung.
 RUNGS = np.unique(np.ceil(1.5 ** np.arange(90))).astype(np.int64)
 RUNG_COUNTS = np.concatenate([[0], np.sqrt(RUNGS[:-1] * (RUNGS[1:] - 1.0))])
-BITS_PER_ENTRY = 12
+BITS_PER_ENTRY = 10
 PROBE_BITS = 5
 
 # The weight of a bigram's own frequency against the token's probability. It is half of MAX_WEIGHT after a context seen
@@ -103,28 +103,27 @@ def shard_ranges(keys: np.ndarray, shard_bits: int) -> Iterator[tuple[int, slice
     return ((int(shards[start]), slice(start, stop)) for start, stop in zip(bounds, bounds[1:]))
 
 
-def filter_bits(keys: np.ndarray, rungs: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit word of the filter and the bits in it that stand for each key having reached its rung."""
-    hashes = scramble(keys + rungs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def filter_bits(keys: np.ndarray, rung: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit word of the filter and the bits in it that stand for each key having reached the rung."""
+    hashes = scramble(keys + np.uint64(rung * 0x9E3779B97F4A7C15 % 2**64))
     bits = np.zeros_like(hashes)
     for probe in range(PROBE_BITS):
         bits |= np.uint64(1) << ((hashes >> (6 * probe)) & 63)
     return ((hashes >> 32) * np.uint64(words) >> 32).view(np.int64), bits
 
 
-def first_rungs(keys: np.ndarray) -> np.ndarray:
-    """Tokens start at the rung of count 1. Longer n-grams start at 2: one sighting says little, and most have one."""
-    return 1 - (keys & 1).view(np.int64)
-
-
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A Bloom filter that holds every key once for each rung that its count reaches."""
-    rungs, heights = first_rungs(keys), np.searchsorted(RUNGS, counts, side="right")
-    bloom = np.zeros((heights - rungs).sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
-    while len(climbing := np.flatnonzero(rungs < heights)):
-        keys, rungs, heights = keys[climbing], rungs[climbing], heights[climbing]
-        np.bitwise_or.at(bloom, *filter_bits(keys, rungs, len(bloom)))
-        rungs += 1
+    """A Bloom filter that holds every key once for each rung that its count reaches.
+
+    Longer n-grams that were seen once are left out: they are the great majority and say little. In return, an unseen
+    n-gram is taken for a seen one only if two probes in a row err.
+    """
+    worth_keeping = (keys & 1 == 1) | (counts > 1)
+    keys, heights = keys[worth_keeping], np.searchsorted(RUNGS, counts[worth_keeping], side="right")
+    bloom = np.zeros(heights.sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    for rung in range(heights.max(initial=0)):
+        keys, heights = keys[heights > rung], heights[heights > rung]
+        np.bitwise_or.at(bloom, *filter_bits(keys, rung, len(bloom)))
     return bloom
 
 
@@ -137,12 +136,12 @@ class Shard:
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         heights, exact = np.zeros((2, len(keys)), np.int64)
-        climbing, rungs = np.arange(len(keys)), first_rungs(keys)
-        while len(climbing):
-            words, bits = filter_bits(keys[climbing], rungs, len(self.bloom))
-            present = np.flatnonzero((self.bloom[words] & bits == bits) & (rungs < len(RUNGS) - 1))
-            climbing, rungs = climbing[present], rungs[present] + 1
-            heights[climbing] = rungs
+        climbing, rung = np.arange(len(keys)), 0
+        while len(climbing) and rung < len(RUNGS) - 1:
+            words, bits = filter_bits(keys[climbing], rung, len(self.bloom))
+            climbing, rung = climbing[self.bloom[words] & bits == bits], rung + 1
+            heights[climbing] = rung
+        heights[(heights == 1) & (keys & 1 == 0)] = 0
         if len(self.tokens):
             is_token = np.flatnonzero(keys & 1)
             places = np.minimum(np.searchsorted(self.tokens, keys[is_token]), len(self.tokens) - 1)
