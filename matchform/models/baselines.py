@@ -12,6 +12,7 @@ from matchform.operators.features import (
 )
 from matchform.operators.history import with_history
 from matchform.operators.matches import FIRST_MAIN_DRAW_ROUND, MATCH_ORDER, clean, to_timeline
+from matchform.operators.skew import salted_join
 from matchform.operators.training_set import pair_sides, with_split
 from matchform.sources.match_log import parse_matches
 from matchform.sources.storage import new_scratch_dir
@@ -96,7 +97,7 @@ def rank_only_model(spark: SparkSession, data_dir: str) -> DataFrame:
         stepped = with_slopes.groupBy("surface", "slope").agg((gradient / curvature).alias("step"))
         stepped.withColumn("slope", slope + F.col("step")).write.parquet(f"{work_dir}/step-{number}")
         slopes = spark.read.schema(stepped.schema).parquet(f"{work_dir}/step-{number}")
-        with_slopes = pairings.join(slopes, "surface")
+        with_slopes = salted_join(pairings, slopes, ["surface"], spread_by=["advantage"])
         if slopes.where(F.abs("step") > SLOPE_TOLERANCE).isEmpty():
             break
     else:

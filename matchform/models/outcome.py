@@ -2,6 +2,9 @@
 
 The model's only inputs are the 24 differences between the two players. It is fitted with MLlib on the oldest 80%
 of the main-draw matches and tested on the rest. With nothing to train on there is no model, and so no predictions.
+
+``store_training_reports`` keeps the training set and the model of one run. Given that run's folder as ``run_dir``, the
+other jobs use them, and neither build the features nor fit the same model again.
 """
 
 import logging
@@ -21,8 +24,14 @@ from pyspark.sql import functions as F
 
 from matchform.functions.columns import mean_log_loss, upset_scores
 from matchform.operators.cities import with_city
-from matchform.operators.features import VENUE_COLUMNS, player_features, to_fixture_timeline, with_features, with_venue
-from matchform.operators.matches import clean, to_timeline
+from matchform.operators.features import (
+    VENUE_COLUMNS,
+    count_missing_ranks,
+    player_features,
+    to_fixture_timeline,
+    with_features,
+)
+from matchform.operators.matches import CLEAN_COLUMNS, clean, to_timeline, with_position
 from matchform.operators.training_set import (
     MISSING_VALUES,
     MODEL_FEATURES,
@@ -32,7 +41,15 @@ from matchform.operators.training_set import (
     build_training_set,
     to_training_set,
 )
-from matchform.operators.weather import city_weather, enrich, tournament_span, with_weather
+from matchform.operators.weather import (
+    city_weather,
+    coverage_by_city,
+    enrich,
+    tournament_days,
+    tournament_span,
+    with_weather,
+    with_weather_flags,
+)
 from matchform.sources.match_log import parse_matches
 from matchform.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
@@ -41,6 +58,7 @@ logger = logging.getLogger(__name__)
 # Every level of every tree is a Spark job, so a small training set gets few tasks and a large one bounded tasks.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
+PREFERRED_TASKS = 64
 
 # A fit leaves the executors idle between its many short jobs, so independent fits run side by side.
 PARALLEL_FITS = 4
@@ -76,15 +94,15 @@ DEFAULT_SETTINGS = BoostingSettings()
 def fit_model(rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> PipelineModel | None:
     """Fit the outcome model to labelled rows; None if there are none.
 
-    MLlib samples rows by where they lie, so they are laid out by match id first. That makes the model the same
-    for any order of the input, and after a lost executor.
+    MLlib samples rows by where they lie, so they are laid out by match id first, in a number of tasks that follows
+    from the rows alone. That makes the model the same for any order of the input, on any cluster, and after a lost
+    executor.
     """
     spark, row_count = rows.sparkSession, rows.count()
     if row_count == 0:
         return None
     ensure_checkpoint_dir(spark)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(math.ceil(row_count / MIN_ROWS_PER_TASK), max(cores, math.ceil(row_count / MAX_ROWS_PER_TASK)))
+    tasks = math.ceil(max(min(row_count / MIN_ROWS_PER_TASK, PREFERRED_TASKS), row_count / MAX_ROWS_PER_TASK))
     laid_out = rows.select("match_id", "p1_won", *settings.inputs).repartition(tasks, "match_id")
 
     assembler = VectorAssembler(inputCols=list(settings.inputs), outputCol="features")
@@ -129,6 +147,23 @@ def ranked_importances(model: PipelineModel | None, train: DataFrame) -> list[tu
     return sorted(zip(assembler.getInputCols(), shares.tolist()), key=lambda item: (-item[1], item[0]))
 
 
+def top_importances(model: PipelineModel | None, train: DataFrame) -> DataFrame:
+    """The ``place``, ``feature`` and ``importance`` of the ten inputs that weigh most."""
+    top_ten = [(place, *entry) for place, entry in enumerate(ranked_importances(model, train)[:10], start=1)]
+    return train.sparkSession.createDataFrame(top_ten, "place int, feature string, importance double")
+
+
+def training_run(
+    spark: SparkSession, source_dir: str, settings: BoostingSettings, run_dir: str | None
+) -> tuple[DataFrame, PipelineModel | None]:
+    """The training set and model that are stored in ``run_dir``, or without one, new ones from ``source_dir``."""
+    if run_dir:
+        model = PipelineModel.load(f"{run_dir}/outcome_model")
+        return spark.read.parquet(f"{run_dir}/training_set"), model if model.stages else None
+    rows = to_training_set(player_features(spark, source_dir))
+    return rows, fit_model(rows.where(F.col("split") == "train"), settings)
+
+
 def _forecast_scores() -> list[Column]:
     """The aggregates ``accuracy`` and ``log_loss`` of labelled predictions."""
     probability = F.col("p1_win_probability")
@@ -143,10 +178,11 @@ def _upset_probability() -> Column:
     return F.when(F.col("p1_is_underdog") == 1, probability).otherwise(1 - probability)
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def holdout_predictions(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, run_dir: str | None = None
+) -> DataFrame:
     """Fit the model on the older matches and give a win probability for each newer one."""
-    rows = to_training_set(player_features(spark, data_dir))
-    model = fit_model(rows.where(F.col("split") == "train"), settings)
+    rows, model = training_run(spark, data_dir, settings, run_dir)
     return with_predictions(rows.where(F.col("split") == "test"), model).select(
         "match_id",
         "estimated_match_date",
@@ -166,8 +202,6 @@ def evaluate_model(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     With equal ranks, player 1 counts as the favourite.
     """
     train = rows.where(F.col("split") == "train")
-    for feature, importance in ranked_importances(model, train)[:10]:
-        logger.info("Importance of %s: %.4f", feature, importance)
     upset_happened = F.col("p1_is_underdog") == F.col("p1_won")
     upset_called = F.col("p1_is_underdog") == F.col("prediction")
     scores = with_predictions(rows.where(F.col("split") == "test"), model).agg(
@@ -179,29 +213,135 @@ def evaluate_model(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     return scores.drop("matches").where(F.col("train_rows") > 0)
 
 
+def store_model(rows: DataFrame, output_dir: str, settings: BoostingSettings) -> None:
+    """Fit the model once, and replace ``outcome_model``, ``feature_importances`` and ``model_scores`` with its own.
+
+    With nothing to train on, a pipeline without stages is stored, so that no earlier model is left behind.
+    """
+    train = rows.where(F.col("split") == "train")
+    model = fit_model(train, settings)
+    (model or PipelineModel([])).write().overwrite().save(f"{output_dir}/outcome_model")
+    importances = top_importances(model, train)
+    importances.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/feature_importances")
+    evaluate_model(rows, model).write.mode("overwrite").parquet(f"{output_dir}/model_scores")
+
+
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, feature_csv: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    feature_csv: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train the model on the older matches and report accuracy, log loss and upset calls on the newer ones.
 
-    ``feature_csv`` is a feature table stored by ``build_player_features``. Without it, one is built first. The
-    label balance and the ten most important features are logged.
+    ``feature_csv`` is a feature table stored by ``build_player_features``. Without it, one is built first. The model,
+    its scores, the label balance and the ten most important features are stored in ``output_dir``.
     """
-    rows = build_training_set(spark, data_dir, feature_csv)
-    return evaluate_model(rows, fit_model(rows.where(F.col("split") == "train"), settings))
+    output_dir = output_dir or new_scratch_dir(spark, "training-run")
+    store_model(build_training_set(spark, data_dir, feature_csv, output_dir), output_dir, settings)
+    for row in spark.read.parquet(f"{output_dir}/feature_importances").collect():
+        logger.info("Importance of %s: %.4f", row.feature, row.importance)
+    return spark.read.parquet(f"{output_dir}/model_scores")
+
+
+def store_training_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Train once, and store the ``training_set``, the model and all ``reports`` of that run, replacing earlier ones.
+
+    Returns the reports as one row per ``report`` and ``item``. Station coverage, missing ranks and sizes are
+    ``counted``. Label balance, scores and importances are ``measured``, and absent if there was nothing to train on.
+    """
+    output_dir = output_dir or new_scratch_dir(spark, "training-run")
+    matches = parse_matches(spark.read.parquet(f"{data_dir}/match_log.parquet"))
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
+    stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
+
+    days = tournament_days(matches)
+    weather = city_weather(spark, data_dir, tournament_span(days)).checkpoint()
+    enriched = with_weather_flags(clean(enrich(matches, rules, weather, hosts, days)))
+    timeline = to_timeline(enriched.select(*CLEAN_COLUMNS, *VENUE_COLUMNS).checkpoint(), VENUE_COLUMNS)
+    to_training_set(with_features(timeline)).write.mode("overwrite").parquet(f"{output_dir}/training_set")
+    rows = spark.read.parquet(f"{output_dir}/training_set")
+    store_model(rows, output_dir, settings)
+    scores = spark.read.parquet(f"{output_dir}/model_scores").drop("train_rows", "test_rows")
+    importances = spark.read.parquet(f"{output_dir}/feature_importances")
+
+    sizes = {"features": timeline.count(), "pairs": rows.count(), "train": 0, "test": 0}
+    sizes |= dict(rows.groupBy("split").count().collect())
+    reports = {
+        "station_coverage": coverage_by_city(stations, weather).select(
+            F.col("target_city").alias("item"), F.col("days").alias("counted")
+        ),
+        "missing_ranks": count_missing_ranks(matches).select(
+            F.concat_ws("_", "side", "step").alias("item"), F.col("missing").alias("counted")
+        ),
+        "sizes": spark.createDataFrame(sizes.items(), "item string, counted long"),
+    }
+    if sizes["train"]:
+        labels = rows.groupBy(F.col("p1_won").cast("string").alias("item"))
+        reports["label_balance"] = labels.agg((F.count("*") / sizes["pairs"]).alias("measured"))
+        reports["scores"] = scores.unpivot([], scores.columns, "item", "measured")
+        reports["importances"] = importances.select(
+            F.col("place").cast("string").alias("item"), F.col("importance").alias("measured"), "feature"
+        )
+
+    combined = spark.createDataFrame([], "report string, item string, counted long, measured double, feature string")
+    for name, report in reports.items():
+        combined = combined.unionByName(report.withColumn("report", F.lit(name)), allowMissingColumns=True)
+    combined.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/reports")
+    return spark.read.parquet(f"{output_dir}/reports")
 
 
 def top_feature_importances(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, run_dir: str | None = None
 ) -> DataFrame:
     """The ten features that weigh most in the model."""
-    train = to_training_set(player_features(spark, data_dir)).where(F.col("split") == "train")
-    importances = ranked_importances(fit_model(train, settings), train)
-    top_ten = [(place, *entry) for place, entry in enumerate(importances[:10], start=1)]
-    return spark.createDataFrame(top_ten, "place int, feature string, importance double")
+    rows, model = training_run(spark, data_dir, settings, run_dir)
+    return top_importances(model, rows.where(F.col("split") == "train"))
+
+
+def model_feature_response(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, run_dir: str | None = None
+) -> DataFrame:
+    """Which way, and how far, an edge in each feature moves the mean win probability of the test matches.
+
+    One input at a time is ``set_to`` the same value in all of them: 0 at ``level`` 0, its exact median size at level
+    1, its exact 90th percentile at level 2, and their negatives at the levels -1 and -2.
+    """
+    rows, model = training_run(spark, data_dir, settings, run_dir)
+    test = rows.where(F.col("split") == "test").select("match_id", *MODEL_INPUTS)
+    test_rows = test.count()
+
+    # Sorted by feature and size, every feature fills the same number of positions.
+    sizes = test.unpivot("match_id", [F.abs(name).alias(name) for name in MODEL_INPUTS], "feature", "size")
+    ordered = with_position(sizes, ["feature", "size", "match_id"])
+    place = F.try_mod("position", F.lit(test_rows)) + 1
+    marks = ordered.where(place.isin((test_rows + 1) // 2, (9 * test_rows + 9) // 10))
+    levels = [
+        (feature, level, set_to)
+        for feature, typical, large in marks.groupBy("feature").agg(F.min("size"), F.max("size")).collect()
+        for level, set_to in enumerate([0.0 - large, 0.0 - typical, 0.0, typical, large], start=-2)
+    ]
+    level_table = spark.createDataFrame(levels, "feature string, level int, set_to double")
+
+    replaced = {name: F.when(F.col("feature") == name, F.col("set_to")).otherwise(F.col(name)) for name in MODEL_INPUTS}
+    per_feature = test.withColumn("feature", F.explode(F.lit(MODEL_INPUTS)))
+    varied = per_feature.join(F.broadcast(level_table), "feature").withColumns(replaced)
+    # Summed as decimals, equal probabilities have exactly equal means, in whatever order the tasks finish.
+    total = F.sum(F.col("p1_win_probability").cast("decimal(18, 17)")).cast("double")
+    return (
+        with_predictions(varied, model)
+        .groupBy("feature", "level", "set_to")
+        .agg(F.count("*").alias("test_rows"), (total / F.count("*")).alias("mean_probability"))
+    )
 
 
-def model_upset_report(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def model_upset_report(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, run_dir: str | None = None
+) -> DataFrame:
     """The model's upset precision and catch rate, over all test matches and over the completed ones."""
     upset_happened = F.col("p1_is_underdog") == F.col("p1_won")
     upset_called = F.col("p1_is_underdog") == F.col("prediction")
@@ -211,14 +351,16 @@ def model_upset_report(spark: SparkSession, data_dir: str, settings: BoostingSet
         underdog_wins = F.count_if(in_scope & (F.col("winner_rank") > F.col("loser_rank"))).alias("underdog_wins")
         equal_ranks = F.count_if(in_scope & (F.col("winner_rank") == F.col("loser_rank"))).alias("equal_ranks")
         scopes.append(F.struct(F.lit(scope).alias("scope"), matches, underdog_wins, equal_ranks, *scores))
-    predictions = holdout_predictions(spark, data_dir, settings)
+    predictions = holdout_predictions(spark, data_dir, settings, run_dir)
     return predictions.agg(F.array(*scopes).alias("scopes")).select(F.inline("scopes"))
 
 
-def model_calibration(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def model_calibration(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, run_dir: str | None = None
+) -> DataFrame:
     """Whether underdogs win as often as the model says, in ten bands of upset probability."""
     predictions = (
-        holdout_predictions(spark, data_dir, settings)
+        holdout_predictions(spark, data_dir, settings, run_dir)
         .where(F.col("winner_rank") != F.col("loser_rank"))
         .withColumn("upset_probability", _upset_probability())
         .withColumn("band", F.least(F.floor(F.col("upset_probability") * 10), F.lit(9)))
@@ -242,15 +384,18 @@ def model_calibration(spark: SparkSession, data_dir: str, settings: BoostingSett
 
 
 def boosting_learning_curve(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, every: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    every: int = 10,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Training and test log loss as trees are added, to see whether there are enough.
 
     One model is fitted and each of its trees is applied once. A running sum of their weighted outputs gives the
     forecast of every shorter ensemble.
     """
-    rows = to_training_set(player_features(spark, data_dir))
-    model = fit_model(rows.where(F.col("split") == "train"), settings)
+    rows, model = training_run(spark, data_dir, settings, run_dir)
     if model is None:
         return spark.createDataFrame(
             [],
@@ -263,7 +408,7 @@ def boosting_learning_curve(
     for number, (tree, weight) in enumerate(zip(ensemble.trees, ensemble.treeWeights), start=1):
         scored = tree.setPredictionCol(f"tree_{number}").transform(scored)
         margin += weight * F.col(f"tree_{number}")
-        if number % every == 0 or number == settings.trees:
+        if number % every == 0 or number == len(ensemble.treeWeights):
             scored = scored.select("split", "p1_won", "features", *margins.values(), margin.alias(f"margin_{number}"))
             margin = margins[number] = F.col(f"margin_{number}")
 
@@ -288,10 +433,13 @@ def boosting_learning_curve(
 
 
 def walk_forward_backtest(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, run_dir: str | None = None
 ) -> DataFrame:
     """Test the model season by season, each time trained on the earlier seasons only."""
-    rows = to_training_set(player_features(spark, data_dir))
+    if run_dir:
+        rows = spark.read.parquet(f"{run_dir}/training_set")
+    else:
+        rows = to_training_set(player_features(spark, data_dir))
     season = F.year("estimated_match_date")
     season_sizes = dict(rows.groupBy(season).count().collect())
 
@@ -312,10 +460,13 @@ def walk_forward_backtest(
 
 
 def feature_group_ablation(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, run_dir: str | None = None
 ) -> DataFrame:
     """What the weather, fatigue and ranking features each add: the test log loss of a model fitted without them."""
-    rows = to_training_set(player_features(spark, data_dir))
+    if run_dir:
+        rows = spark.read.parquet(f"{run_dir}/training_set")
+    else:
+        rows = to_training_set(player_features(spark, data_dir))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     sizes = dict(rows.groupBy("split").count().collect())
 
@@ -336,9 +487,14 @@ def feature_group_ablation(
     ).withColumn("log_loss_increase", F.col("log_loss") - full_model_loss)
 
 
-def tune_model_settings(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def tune_model_settings(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, run_dir: str | None = None
+) -> DataFrame:
     """Choose tree depth and learning rate on the latest fifth of the training matches, leaving the test set alone."""
-    rows = to_training_set(player_features(spark, data_dir))
+    if run_dir:
+        rows = spark.read.parquet(f"{run_dir}/training_set")
+    else:
+        rows = to_training_set(player_features(spark, data_dir))
     train = rows.where(F.col("split") == "train")
     train_rows = train.count()
     fit_rows = train_rows * TRAIN_PERCENT // 100
@@ -381,14 +537,15 @@ def score_scheduled_matches(
     fixtures = spark.read.parquet(f"{data_dir}/scheduled_matches.parquet")
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    weather = city_weather(spark, data_dir, tournament_span(matches)).checkpoint()
+    days = tournament_days(matches)
+    weather = city_weather(spark, data_dir, tournament_span(days)).checkpoint()
 
     fixtures.where(F.col("match_date").isNull()).write.mode("overwrite").parquet(f"{output_dir}/undated_fixtures")
     dated = fixtures.where(F.col("match_date").isNotNull()).withColumn("estimated_match_date", F.col("match_date"))
 
-    played = to_timeline(with_venue(clean(enrich(matches, rules, weather)), hosts), VENUE_COLUMNS)
-    located = with_weather(with_city(dated, rules), weather, spread_by="fixture_id")
-    scheduled = to_fixture_timeline(with_venue(located, hosts), VENUE_COLUMNS)
+    played = to_timeline(with_weather_flags(clean(enrich(matches, rules, weather, hosts, days))), VENUE_COLUMNS)
+    located = with_weather(with_city(dated, rules), weather, spread_by="fixture_id", hosts=hosts)
+    scheduled = to_fixture_timeline(with_weather_flags(located), VENUE_COLUMNS)
     timeline = played.unionByName(scheduled, allowMissingColumns=True).checkpoint()
     features = with_features(timeline).checkpoint()
 
@@ -420,17 +577,21 @@ def score_scheduled_matches(
 
 
 def explain_upset_calls(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS, reasons: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    reasons: int = 3,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """For each upset the model calls in the test matches, the features that do most for the underdog.
 
     The match is scored again once per feature, with the two players made level in it. ``probability_lift`` is how
     much of the underdog's chance is lost that way, and ``underdog_edge`` is the underdog's value minus the
-    favourite's. Features interact, so the lifts need not add up.
+    favourite's. Features interact, so the lifts need not add up. Only a feature with a positive lift ``is_reason``;
+    where a call has fewer, its other places show what came closest.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    rows = to_training_set(player_features(spark, data_dir))
-    model = fit_model(rows.where(F.col("split") == "train"), settings)
+    rows, model = training_run(spark, data_dir, settings, run_dir)
 
     test = rows.where((F.col("split") == "test") & (F.col("winner_rank") != F.col("loser_rank")))
     calls = (
@@ -441,7 +602,7 @@ def explain_upset_calls(
         .join(log.select("match_id", "winner_name", "loser_name").hint("merge"), "match_id")
     )
 
-    inputs = list(settings.inputs)
+    inputs = model.stages[0].getInputCols() if model else MODEL_INPUTS
     each_input = F.explode(F.map_from_arrays(F.lit(inputs), F.array(*inputs))).alias("feature", "difference")
     levelled = calls.select("*", each_input).withColumns(
         {name: F.when(F.col("feature") == name, 0.0).otherwise(F.col(name)) for name in inputs}
@@ -466,4 +627,5 @@ def explain_upset_calls(
         "feature",
         F.when(F.col("p1_is_underdog") == 1, difference).otherwise(0.0 - difference).alias("underdog_edge"),
         "probability_lift",
+        (F.col("probability_lift") > 0).alias("is_reason"),
     )

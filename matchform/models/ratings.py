@@ -3,13 +3,14 @@
 Both methods iterate over one row per player and opponent, however often the two met. The ratings stay a
 distributed table: a step joins them to those rows and sums up per player. Every step is written to the shared
 checkpoint folder. That cuts the lineage, survives lost executors, and shows Spark the true size of the ratings,
-so it broadcasts them while they are small and otherwise shuffles and splits the hot players.
+which are broadcast while they are small and otherwise joined with salts, so that a placeholder name is spread out.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators.matches import clean, to_timeline
+from matchform.operators.skew import salted_join
 from matchform.sources.match_log import parse_matches
 from matchform.sources.storage import new_scratch_dir
 
@@ -21,6 +22,7 @@ STEP_SHARE = 0.85
 INITIAL_ELO = 1500.0
 ELO_PER_GAME = 32.0
 ELO_PER_MONTH = 700.0
+MONTHS_PER_STANDINGS = 12
 
 
 def _meetings(log: DataFrame, *periods: Column) -> DataFrame:
@@ -33,6 +35,14 @@ def _meetings(log: DataFrame, *periods: Column) -> DataFrame:
     )
 
 
+def with_ratings(meetings: DataFrame, ratings: DataFrame, initial: float) -> DataFrame:
+    """Add the ``rating`` of the player and the ``opponent_rating``, or ``initial`` for someone who has none yet."""
+    rated = salted_join(meetings, ratings.select("player", "rating"), ["player"], ["opponent"], "left")
+    opponents = ratings.select(F.col("player").alias("opponent"), F.col("rating").alias("opponent_rating"))
+    rated = salted_join(rated, opponents, ["opponent"], ["player"], "left")
+    return rated.fillna(initial, ["rating", "opponent_rating"])
+
+
 def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float = 0.004) -> DataFrame:
     """Bradley-Terry ratings: a player rated a beats one rated b with probability 1 / (1 + e^(b - a)).
 
@@ -65,8 +75,7 @@ def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float
         if players.where(unsettled).isEmpty():
             return players.select("player", "games", "wins", "rating", "expected_wins")
 
-        ratings = players.select("player", F.col("next_rating").alias("rating"))
-        rated = meetings.join(ratings, "player").join(ratings.toDF("opponent", "opponent_rating"), "opponent")
+        rated = with_ratings(meetings, players.withColumn("rating", F.col("next_rating")), initial=0.0)
     raise RuntimeError(f"The ratings did not settle in {MAX_STEPS} steps")
 
 
@@ -74,7 +83,8 @@ def monthly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo ratings with one update per player and month, made from the ratings at the start of that month.
 
     A game is worth up to ``ELO_PER_GAME`` points, or less where a player's games of the month would together be
-    worth more than ``ELO_PER_MONTH``. Months depend on each other and run in turn; each reads only its own games.
+    worth more than ``ELO_PER_MONTH``. Months depend on each other and run in turn. Each reads only its own games and
+    stores only its own players; the standings of all players are written once in ``MONTHS_PER_STANDINGS``.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     work_dir = new_scratch_dir(spark, "elo-ratings")
@@ -83,29 +93,29 @@ def monthly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     meetings = spark.read.schema(meetings.schema).parquet(f"{work_dir}/meetings")
     months = sorted(row.month for row in meetings.select("month").distinct().collect())
 
-    games, wins, rating = F.sum("games"), F.sum("wins"), F.col("rating_before")
+    games, wins, rating = F.sum("games"), F.sum("wins"), F.col("rating")
     expected_wins = F.sum(F.col("games") / (1 + F.pow(10.0, (F.col("opponent_rating") - rating) / 400)))
     change = F.least(F.lit(ELO_PER_GAME), ELO_PER_MONTH / games) * (wins - expected_wins)
     month_result = [
         F.max(F.col("month").cast("date")).alias("month_start"),
         games.alias("games"),
         wins.alias("wins"),
-        (rating + F.coalesce(change, F.lit(0.0))).alias("rating_after"),
+        (rating + change).alias("rating_after"),
     ]
+    latest = [F.max("month_start").alias("month_start"), F.max_by("rating_after", "month_start").alias("rating_after")]
 
     schema = "player string, month_start date, games bigint, wins bigint, rating_before double, rating_after double"
-    paths = []
+    result_paths, recent_paths = [], []
     for month in months:
-        standings = spark.read.schema(schema).parquet(*paths[-1:])
-        ratings = standings.select("player", F.col("rating_after").alias("rating_before"))
-        rated = (
-            meetings.where(F.col("month") == month)
-            .join(ratings, "player", "left")
-            .join(ratings.toDF("opponent", "opponent_rating"), "opponent", "left")
-            .fillna(INITIAL_ELO, ["rating_before", "opponent_rating"])
-        )
-        # Players who sit the month out are carried along, with their rating and without games.
-        everyone = rated.unionByName(ratings, allowMissingColumns=True)
-        paths.append(f"{work_dir}/standings-{month}")
-        everyone.groupBy("player", "rating_before").agg(*month_result).write.parquet(paths[-1])
-    return spark.read.schema(schema).parquet(*paths).where(F.col("games").isNotNull())
+        standings = spark.read.schema(schema).parquet(*recent_paths).groupBy("player").agg(*latest)
+        if len(recent_paths) > MONTHS_PER_STANDINGS:
+            recent_paths = [f"{work_dir}/standings-{month}"]
+            standings.write.parquet(*recent_paths)
+            standings = spark.read.parquet(*recent_paths)
+        ratings = standings.withColumnRenamed("rating_after", "rating")
+        rated = with_ratings(meetings.where(F.col("month") == month), ratings, INITIAL_ELO)
+        results = rated.groupBy("player", "rating").agg(*month_result).withColumnRenamed("rating", "rating_before")
+        result_paths.append(f"{work_dir}/results-{month}")
+        recent_paths.append(result_paths[-1])
+        results.write.parquet(result_paths[-1])
+    return spark.read.schema(schema).parquet(*result_paths)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from matchform.operators.skew import salted_join
 from matchform.sources.storage import ensure_checkpoint_dir, require_columns
 
 RULE_COLUMNS = ["priority", "kind", "pattern", "target_city"]
@@ -29,10 +30,10 @@ def with_city(matches: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_
 
     first_rules = rules.orderBy("priority").take(max_inline_rules + 1)
     if len(first_rules) > max_inline_rules:
-        # The checkpoint gives the join a shuffle of its own, in which adaptive execution can split a hot name.
-        ensure_checkpoint_dir(matches.sparkSession)
-        fitted = _best_rule_per_name(matches.select("tourney_name").distinct(), rules).checkpoint()
-        return matches.join(fitted, "tourney_name", "left").withColumn("target_city", F.coalesce("target_city", name))
+        fitted = _best_rule_per_name(matches.select(name).distinct(), rules)
+        spread_by = ["match_id"] if "match_id" in matches.columns else matches.columns
+        located = salted_join(matches, fitted, ["tourney_name"], spread_by, "left")
+        return located.withColumn("target_city", F.coalesce("target_city", name))
 
     # The rules are data here and not a CASE expression, whose generated code would soon be too long for the JVM to
     # compile, and would slow down the whole scan around it.

@@ -25,6 +25,7 @@ from matchform.operators.matches import (
     to_timeline,
     with_position,
 )
+from matchform.operators.skew import salted_join
 from matchform.operators.weather import (
     WEATHER_FLAGS,
     city_weather,
@@ -39,7 +40,6 @@ from matchform.sources.storage import (
     CSV_WRITE_OPTIONS,
     ensure_checkpoint_dir,
     new_scratch_dir,
-    require_columns,
 )
 
 logger = logging.getLogger(__name__)
@@ -281,12 +281,6 @@ RESULT_STEPS = [
 ]
 
 
-def with_venue(enriched: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Complete the ``VENUE_COLUMNS`` of enriched matches with the host country and the weather flags."""
-    require_columns(hosts, ["target_city", "tourney_ioc"], "the host countries")
-    return with_weather_flags(enriched).join(hosts.select("target_city", "tourney_ioc"), "target_city", "left")
-
-
 def with_features(timeline: DataFrame) -> DataFrame:
     """Add all 22 features to timeline rows that carry the ``VENUE_COLUMNS``.
 
@@ -299,7 +293,7 @@ def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline of the whole match log with all 22 features, without storing it."""
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
     ensure_checkpoint_dir(spark)
-    matches = with_venue(clean(enriched_log(spark, data_dir)), hosts).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
+    matches = with_weather_flags(clean(enriched_log(spark, data_dir, hosts))).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
     return with_features(to_timeline(matches.checkpoint(), VENUE_COLUMNS)).select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -334,9 +328,9 @@ def to_fixture_timeline(fixtures: DataFrame, keep: Sequence[str] = ()) -> DataFr
     )
 
 
-def feature_table(enriched: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The features of enriched matches as they are stored: in playing order, and with the matches numbered."""
-    matches = with_venue(clean(enriched), hosts).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
+def feature_table(enriched: DataFrame) -> DataFrame:
+    """The features of matches enriched with their hosts, as stored: in playing order, and with the matches numbered."""
+    matches = with_weather_flags(clean(enriched)).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
     numbered = with_position(matches, MATCH_ORDER).withColumnRenamed("position", "match_row_id")
     total, winner_ranks, loser_ranks = numbered.agg(F.count("*"), F.count("winner_rank"), F.count("loser_rank")).first()
     logger.info("%d matches; %d winner and %d loser ranks missing", total, total - winner_ranks, total - loser_ranks)
@@ -352,17 +346,30 @@ def feature_table(enriched: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+def count_missing_ranks(matches: DataFrame) -> DataFrame:
+    """How many ranks are ``missing`` per ``side`` of typed matches, at the ``step`` "before" and "after" cleaning."""
+    before, after = (
+        rows.agg(*[F.count_if(F.isnull(f"{side}_rank")).alias(side) for side in ["winner", "loser"]])
+        .unpivot([], ["winner", "loser"], "side", "missing")
+        .withColumn("step", F.lit(step))
+        for step, rows in [("before", matches), ("after", clean(matches))]
+    )
+    return before.unionByName(after)
+
+
+def store_features(enriched: DataFrame, output_dir: str) -> None:
+    """Write the ``player_features`` CSV of matches enriched with their hosts, beside an ``enriched_snapshot`` CSV."""
+    snapshot = enriched.drop("tourney_ioc")
+    snapshot.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/enriched_snapshot")
+    feature_table(enriched).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/player_features")
+
+
 def build_player_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature table and store it as the ``player_features`` CSV, beside a snapshot of its input."""
     output_dir = output_dir or new_scratch_dir(spark, "player-features")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    ensure_checkpoint_dir(spark)
-    enriched = enriched_log(spark, data_dir).checkpoint()
-    enriched.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/enriched_snapshot")
-
-    feature_csv = f"{output_dir}/player_features"
-    feature_table(enriched, hosts).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(feature_csv)
-    stored = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(feature_csv)
+    store_features(enriched_log(spark, data_dir, hosts), output_dir)
+    stored = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{output_dir}/player_features")
     return stored.select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -385,9 +392,9 @@ def player_history_export(
         player = most_titles.winner_name if most_titles else None
 
     takes_part = (F.col("winner_name") == player) | (F.col("loser_name") == player)
-    own_matches = clean(enrich(matches.where(takes_part), rules, weather))
+    own_matches = with_weather_flags(clean(enrich(matches.where(takes_part), rules, weather, hosts)))
     ensure_checkpoint_dir(spark)
-    own_rows = to_timeline(with_venue(own_matches, hosts), VENUE_COLUMNS).where(F.col("player") == player).checkpoint()
+    own_rows = to_timeline(own_matches, VENUE_COLUMNS).where(F.col("player") == player).checkpoint()
     history = with_features(own_rows).checkpoint().orderBy(*HISTORY_ORDER).select(*FEATURE_TABLE_COLUMNS)
     history.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/player_history")
     return history
@@ -502,7 +509,9 @@ def home_ground(spark: SparkSession, data_dir: str) -> DataFrame:
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    matches = with_city(clean(parse_matches(log)), rules).join(hosts, "target_city", "left")
+    venues = with_city(log.select("tourney_name").distinct(), rules).drop("rule_priority")
+    venues = salted_join(venues, hosts, ["target_city"], spread_by=["tourney_name"], how="left")
+    matches = clean(parse_matches(salted_join(log, venues, ["tourney_name"], spread_by=["match_id"], how="left")))
     return add_home_ground(to_timeline(matches, ["target_city", "tourney_ioc"])).select(
         *ROW_KEY, "player", "player_ioc", "target_city", "tourney_ioc", "is_home_ground"
     )

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchform.operators.skew import salted_join
 from matchform.sources.match_log import parse_matches
 from matchform.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
@@ -189,6 +190,38 @@ def estimated_match_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def date_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many days the estimated match date is off, per draw size and round.
+
+    The estimate is tried on the seasons whose records carry the true day. A tournament is taken to start with its
+    first main-draw match, so one without a main draw is left out. An estimate before the true day is ``too_early``.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    known = (
+        clean(parse_matches(log))
+        .where(F.year("clean_tourney_date").isin(list(EXACT_DATE_YEARS)))
+        .groupBy("tourney_id", "draw_size", "round", "round_num", "match_num", F.col("clean_tourney_date").alias("day"))
+        .agg(F.count("*").alias("copies"))
+    )
+    main_draw = known.where(F.col("round_num") >= FIRST_MAIN_DRAW_ROUND)
+    starts = main_draw.groupBy("tourney_id").agg(F.min("day").alias("clean_tourney_date"))
+    started = salted_join(known, starts, ["tourney_id"], spread_by=["round", "match_num", "day"])
+
+    error, copies = F.datediff("estimated_match_date", "day"), F.col("copies")
+    outcomes = {"too_early": error < 0, "on_day": error == 0, "too_late": error > 0}
+    return (
+        with_estimated_date(started, exact_date_years=())
+        .where(error.isNotNull())
+        .groupBy("draw_size", "round_num")
+        .agg(
+            F.sum(copies).alias("matches"),
+            *[F.sum(F.when(outcome, copies).otherwise(0)).alias(name) for name, outcome in outcomes.items()],
+            (F.sum(copies * F.abs(error)) / F.sum(copies)).alias("mean_absolute_error"),
+            F.max(F.abs(error)).alias("max_absolute_error"),
+        )
+    )
+
+
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retirements, walkovers and the sets each side dropped, read from the score text."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")

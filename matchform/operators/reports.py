@@ -254,6 +254,35 @@ def longest_surface_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.groupBy("player", "surface").agg(longest.alias("longest")).select("player", "surface", "longest.*")
 
 
+def player_surface_adaptability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and surface, how tournaments begin after a change of surface and after staying on the same one.
+
+    Only a player's first match in each tournament counts, and it is compared with the match just before it, however
+    long ago that was. Matches without a known tournament or surface are passed over.
+    """
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    timeline = to_timeline(clean(parse_matches(log))).dropna(subset=["player", "surface", "tourney_id"])
+
+    def add_arrival(rows: DataFrame) -> DataFrame:
+        rows = with_earlier(rows, same=["tourney_id"], total={"tournament_matches": F.lit(1)})
+        return with_earlier(rows, latest={"previous_surface": F.col("surface")})
+
+    switched, won = F.col("surface") != F.col("previous_surface"), F.col("match_won") == 1
+    return (
+        with_history(timeline.select(*HISTORY_KEY, "surface", "tourney_id"), [add_arrival])
+        .where((F.col("tournament_matches") == 0) & F.col("previous_surface").isNotNull())
+        .groupBy("player", "surface")
+        .agg(
+            F.count_if(switched).alias("switched_matches"),
+            F.count_if(switched & won).alias("switched_wins"),
+            F.count_if(~switched).alias("stayed_matches"),
+            F.count_if(~switched & won).alias("stayed_wins"),
+        )
+        .withColumn("switched_win_rate", F.try_divide("switched_wins", "switched_matches"))
+        .withColumn("stayed_win_rate", F.try_divide("stayed_wins", "stayed_matches"))
+    )
+
+
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different players and match-ups each season and surface has.
 

@@ -17,8 +17,12 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key.
 
-    ``spread_by`` names columns that tell the rows of one key apart. ``how`` is an inner or any left join.
+    ``spread_by`` names columns that tell the rows of one key apart. ``how`` is an inner or any left join. A lookup
+    that Spark's size estimate puts within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast instead.
     """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("key_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "key_salt").distinct().join(lookup, list(keys))

@@ -5,11 +5,12 @@ so qualifying still counts as history.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions.columns import finite, parse_number
 from matchform.operators.features import (
     RESULT_FEATURES,
     RESULT_STEPS,
@@ -67,6 +68,9 @@ PAIR_COLUMNS = ["match_id", "estimated_match_date", "round_num", "winner_rank",
 # Filled in before subtracting. An unranked player has to come out worse than every ranked one.
 MISSING_VALUES = {"rank": UNRANKED, "age": 0.0}
 
+# What a row needs to be paired without a match id.
+NAME_PAIRING_COLUMNS = ["estimated_match_date", "tourney_id", "round_num", "player", "opponent", "match_won"]
+
 TRAIN_PERCENT = 80
 SEED = 42
 
@@ -94,6 +98,74 @@ def pair_sides(features: DataFrame, names: Sequence[str] = tuple(MODEL_FEATURES)
     )
 
 
+def pair_by_name(sides: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Combine every main-draw winner row with every loser row of the same date, tournament, round and crossed names.
+
+    Returns those five keys, and the ``carried`` columns of the two rows in the structs ``won`` and ``lost``. Null
+    equals null. A match that is there k times gives k * k pairs. Where that is a noticeable share of all pairs, they
+    are made in a grid of tasks: each winner row goes to one row of the grid and each loser row to one column.
+    """
+    spark, won = sides.sparkSession, F.col("match_won") == 1
+    match = F.struct(
+        "estimated_match_date",
+        "tourney_id",
+        "round_num",
+        F.when(won, F.col("player")).otherwise(F.col("opponent")).alias("winner"),
+        F.when(won, F.col("opponent")).otherwise(F.col("player")).alias("loser"),
+    )
+    # Stored, so that the number which tells equal rows apart stays the same if a task is run again.
+    path = new_scratch_dir(spark, "named-sides")
+    sides.where(F.col("round_num") >= FIRST_MAIN_DRAW_ROUND).select(
+        match.alias("match"),
+        "match_won",
+        F.monotonically_increasing_id().alias("row"),
+        F.struct(*carried).alias("side"),
+    ).write.parquet(path)
+    sides = spark.read.parquet(path)
+
+    # A cell makes about an eighth of a partition's share of all pairs, so under eight matches a partition have a grid.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = sides.groupBy("match").agg((F.count_if(won).cast("double") * F.count_if(~won)).alias("pairs"))
+    cells = F.try_divide(F.col("pairs") * 8 * partitions, sizes.agg(F.sum("pairs")).scalar())
+    grids = sizes.select("match", F.ceil(F.sqrt(cells)).alias("grid")).where(F.col("grid") > 1).checkpoint()
+    grid = F.coalesce("grid", F.lit(1))
+    dealt = (
+        sides.join(F.broadcast(grids), "match", "left")
+        .withColumn("own", F.pmod(F.xxhash64("row"), grid))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), grid - 1)))
+    )
+    own, other = F.col("own"), F.col("other")
+    cell = F.when(won, own * grid + other).otherwise(other * grid + own).alias("cell")
+    winners = dealt.where(won).select("match", cell, F.col("side").alias("won"))
+    losers = dealt.where(F.col("match_won") == 0).select("match", cell, F.col("side").alias("lost"))
+
+    # An explicit number of partitions keeps adaptive execution from merging cells, whose input is deceptively small.
+    winners, losers = (rows.repartition(partitions, "match", "cell").hint("merge") for rows in [winners, losers])
+    return winners.join(losers, ["match", "cell"]).select("match.*", "won", "lost")
+
+
+def pair_feature_table(features: DataFrame) -> DataFrame:
+    """The winner's edge in all 24 model features, for the pairs that ``pair_by_name`` makes of a table without ids.
+
+    The columns may be typed or text, in any order. Empty text is null, and a feature that is missing or not a number
+    counts as 0, even a rank.
+    """
+    require_columns(features, [*NAME_PAIRING_COLUMNS, *MODEL_FEATURES], "the feature table")
+    numbers = {
+        name: finite(parse_number(F.col(name)) if kind == "string" else F.col(name).cast("double"))
+        for name, kind in features.dtypes
+        if name in ["round_num", "match_won", *MODEL_FEATURES]
+    }
+    sides = features.select(
+        F.col("estimated_match_date").try_cast("date"),
+        *[F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in ["tourney_id", "player", "opponent"]],
+        *[numbers[name].try_cast("int").alias(name) for name in ["round_num", "match_won"]],
+        *[F.coalesce(numbers[name], F.lit(0.0)).alias(name) for name in MODEL_FEATURES],
+    )
+    edges = {f"{name}_edge": F.col(f"won.{name}") - F.col(f"lost.{name}") for name in MODEL_FEATURES}
+    return pair_by_name(sides, MODEL_FEATURES).withColumns(edges).drop("won", "lost")
+
+
 def with_split(matches: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
     """Add ``split``: "train" for exactly the oldest ``train_percent`` of the matches, rounded down, else "test".
 
@@ -133,27 +205,36 @@ def count_labels(labelled: DataFrame) -> DataFrame:
     return splits.select("split", per_label, "split_pairs").withColumn("share", F.col("pairs") / F.col("split_pairs"))
 
 
+def store_label_balance(training_set: DataFrame, output_dir: str) -> None:
+    """Write the sizes and label shares of both splits as ``label_balance``, and log them."""
+    count_labels(training_set).write.mode("overwrite").parquet(f"{output_dir}/label_balance")
+    stored = training_set.sparkSession.read.parquet(f"{output_dir}/label_balance")
+    balance = stored.where(F.col("p1_won") == 1).collect()
+    logger.info("Paired %d matches", sum(row.split_pairs for row in balance))
+    for row in balance:
+        logger.info("%s: %d matches, %.1f%% won by player 1", row.split, row.split_pairs, 100 * row.share)
+
+
 def match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two sides of each main-draw match put together, with the winner's edge in all 24 model features."""
     return pair_sides(player_features(spark, data_dir))
 
 
-def build_training_set(spark: SparkSession, data_dir: str, feature_csv: str | None = None) -> DataFrame:
+def build_training_set(
+    spark: SparkSession, data_dir: str, feature_csv: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """One labelled row per main-draw match, with sides drawn by a fair coin and a split by time.
 
-    ``feature_csv`` is a feature table stored by ``build_player_features``. Without it, one is built first.
+    ``feature_csv`` is a feature table stored by ``build_player_features``. Without it, one is built first. The size
+    and labels of each split are stored as ``label_balance`` in ``output_dir``.
     """
     if feature_csv is None:
         feature_csv = new_scratch_dir(spark, "player-features")
         hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-        feature_table(enriched_log(spark, data_dir), hosts).write.options(**CSV_WRITE_OPTIONS).csv(feature_csv)
+        feature_table(enriched_log(spark, data_dir, hosts)).write.options(**CSV_WRITE_OPTIONS).csv(feature_csv)
     features = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(feature_csv)
     training_set = to_training_set(features).drop("position")
-
-    balance = count_labels(training_set).where(F.col("p1_won") == 1).collect()
-    logger.info("Paired %d matches", sum(row.split_pairs for row in balance))
-    for row in balance:
-        logger.info("%s: %d matches, %.1f%% won by player 1", row.split, row.split_pairs, 100 * row.share)
+    store_label_balance(training_set, output_dir or new_scratch_dir(spark, "training-set"))
     return training_set
 
 
@@ -172,35 +253,45 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def mirror_pairs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair winner and loser rows by date, tournament, round and crossed names, for features without a match id.
 
-    This shows what such pairing costs, and nothing else in the library uses it. Finals are lost, because the
+    This shows what such pairing costs; the model is trained on ``match_pairs``. Finals are lost, because the
     champion's row has a round of its own; a match logged k times gives k * k pairs; and with a missing rank
     taken as 0, an unranked player passes for the best. ``pairing_fanout_audit`` tells the size beforehand.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    main_draw = clean(parse_matches(log)).where(F.col("round_num") >= FIRST_MAIN_DRAW_ROUND)
-    timeline = to_timeline(main_draw).fillna({"rank": 0})
-    winners = timeline.where(F.col("match_won") == 1).alias("winner")
-    losers = timeline.where(F.col("match_won") == 0).alias("loser")
-    mirrored = [
-        F.col("winner.estimated_match_date") == F.col("loser.estimated_match_date"),
-        F.col("winner.round_num") == F.col("loser.round_num"),
-        F.col("winner.tourney_id").eqNullSafe(F.col("loser.tourney_id")),
-        F.col("winner.player").eqNullSafe(F.col("loser.opponent")),
-        F.col("winner.opponent").eqNullSafe(F.col("loser.player")),
-    ]
-    # Both sides grow with the log, so neither may be broadcast, whatever its estimated size.
-    return winners.join(losers.hint("merge"), mirrored).select(
-        F.col("winner.match_id").alias("winner_match_id"),
-        F.col("loser.match_id").alias("loser_match_id"),
-        "winner.estimated_match_date",
-        "winner.tourney_id",
-        "winner.round_num",
-        F.col("winner.player").alias("winner"),
-        F.col("loser.player").alias("loser"),
-        (F.col("winner.rank").cast("long") - F.col("loser.rank")).alias("rank_edge"),
+    timeline = to_timeline(clean(parse_matches(log))).fillna({"rank": 0})
+    return pair_by_name(timeline, ["match_id", "rank"]).select(
+        F.col("won.match_id").alias("winner_match_id"),
+        F.col("lost.match_id").alias("loser_match_id"),
+        "estimated_match_date",
+        "tourney_id",
+        "round_num",
+        "winner",
+        "loser",
+        (F.col("won.rank").cast("long") - F.col("lost.rank")).alias("rank_edge"),
     )
 
 
+def pair_feature_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pair the two sides in a feature CSV that has no match id, and give the winner's edge in all 24 model features.
+
+    ``data_dir`` is the CSV file, or a folder of files with the same header. The ``pairs`` are stored in ``output_dir``
+    beside ``pairing_report``, which counts the rows loaded and the pairs made.
+    """
+    output_dir = output_dir or new_scratch_dir(spark, "feature-pairs")
+    # Files from elsewhere may end their lines in CRLF and leave out trailing fields.
+    options = CSV_READ_OPTIONS | {"mode": "PERMISSIVE"}
+    features = spark.read.options(**options).csv(data_dir)
+    if features.columns and features.columns[-1].endswith("\r"):
+        features = spark.read.options(**options | {"lineSep": "\r\n"}).csv(data_dir)
+    pair_feature_table(features).write.mode("overwrite").parquet(f"{output_dir}/pairs")
+    pairs = spark.read.parquet(f"{output_dir}/pairs")
+
+    report = pairs.agg(F.lit(features.count()).cast("long").alias("rows_loaded"), F.count("*").alias("pairs_made"))
+    report.write.mode("overwrite").parquet(f"{output_dir}/pairing_report")
+    logger.info("Loaded %d rows and made %d pairs", *report.first())
+    return pairs
+
+
 def pairing_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how many rows pairing without a match id would invent or lose.
 
@@ -279,11 +370,14 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_leakage_audit(
+    spark: SparkSession, data_dir: str, steps: Sequence[Callable[[DataFrame], DataFrame]] = tuple(RESULT_STEPS)
+) -> DataFrame:
     """Show that history features never look ahead, by building them again without the later matches.
 
     The cutoff is the last training day. A feature that used a later match would differ between the two builds,
-    so ``rows_differing`` should be 0 throughout.
+    so ``rows_differing`` should be 0 throughout. A value that is null on one side only, or a row that the full build
+    lacks, differs too. Pass other ``steps`` to audit changed feature code.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     training_days = chronological_split(spark, data_dir).where(F.col("split") == "train")
@@ -291,18 +385,22 @@ def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     timeline = to_timeline(clean(parse_matches(log)))
     until_cutoff = F.col("estimated_match_date") <= cutoff
-    shortened = with_history(timeline.where(until_cutoff), RESULT_STEPS).alias("shortened")
-    full = with_history(timeline, RESULT_STEPS).where(until_cutoff).alias("full")
+    shortened = with_history(timeline.where(until_cutoff), steps).alias("shortened")
+    full = with_history(timeline, steps).where(until_cutoff).alias("full")
+
+    def differs(name: str) -> Column:
+        short_value, full_value = F.col(f"shortened.{name}"), F.col(f"full.{name}")
+        return F.coalesce(F.abs(short_value - full_value) > 1e-9, ~short_value.eqNullSafe(full_value))
 
     per_feature = [
         F.struct(
             F.lit(name).alias("feature"),
             cutoff.alias("cutoff"),
             F.count("*").alias("rows_compared"),
-            F.count_if(F.abs(F.col(f"shortened.{name}") - F.col(f"full.{name}")) > 1e-9).alias("rows_differing"),
+            F.count_if(differs(name)).alias("rows_differing"),
             F.avg(f"shortened.{name}").alias("mean_value"),
         )
         for name in RESULT_FEATURES
     ]
-    compared = shortened.join(full, ROW_KEY).agg(F.array(*per_feature).alias("features"))
+    compared = shortened.join(full, ROW_KEY, "left").agg(F.array(*per_feature).alias("features"))
     return compared.select(F.inline("features")).where(F.col("rows_compared") > 0)

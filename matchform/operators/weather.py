@@ -7,12 +7,13 @@ and day, so the calendar bounds them however many matches a city hosts.
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.columns import finite
 from matchform.operators.cities import with_city
 from matchform.operators.matches import with_estimated_date
+from matchform.operators.skew import salted_join
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
 from matchform.sources.storage import CSV_WRITE_OPTIONS, ensure_checkpoint_dir, new_scratch_dir, require_columns
 
@@ -28,10 +29,11 @@ HOT_CELSIUS = 25
 WINDY_KMH = 20
 WEATHER_FLAGS = ["is_extreme_heat", "is_hot_weather", "is_windy_weather"]
 
-# A city and day with more matches than this is salted in the weather join. At most MAX_BUSY_DAYS are, the busiest
-# first, so any other holds under 1% of the matches.
-BUSY_DAY_MATCHES = 5_000
-MAX_BUSY_DAYS = 100
+# Up to this many listed stations are broadcast, to drop the readings of all others before anything is shuffled.
+MAX_BROADCAST_STATIONS = 1_000_000
+
+# Matches that agree in these have the same city, host country and weather.
+TOURNAMENT_DAY = ["tourney_name", "estimated_match_date", "indoor"]
 
 ENRICHED_VIEW = "enriched_matches"
 ENRICHED_COLUMNS = ["match_id", *MATCH_COLUMNS, "clean_tourney_date", "target_city", "estimated_match_date", *MEASURES]
@@ -84,10 +86,14 @@ def city_weather(spark: SparkSession, data_dir: str, span: DateRange | None = No
         daily = daily.where(F.col("time").between(first_day, last_day))
         hourly = hourly.where(F.col("time").cast("date").between(first_day, last_day))
 
+    cities = stations.withColumn("is_hourly", F.col("resolution") == "hourly")
+    if cities.count() <= MAX_BROADCAST_STATIONS:
+        daily = daily.join(F.broadcast(cities.where(~F.col("is_hourly"))), "station_id", "left_semi")
+        hourly = hourly.join(F.broadcast(cities.where(F.col("is_hourly"))), "station_id", "left_semi")
+
     from_days = latest_readings(daily).withColumns({"weather_date": F.col("time"), "is_hourly": F.lit(False)})
     from_hours = roll_up_hours(latest_readings(hourly)).withColumn("is_hourly", F.lit(True))
     station_days = from_days.unionByName(from_hours, allowMissingColumns=True)
-    cities = stations.withColumn("is_hourly", F.col("resolution") == "hourly")
     return station_days.join(cities, ["station_id", "is_hourly"]).select(
         "target_city",
         "weather_date",
@@ -97,59 +103,46 @@ def city_weather(spark: SparkSession, data_dir: str, span: DateRange | None = No
     )
 
 
-def with_weather(matches: DataFrame, weather: DataFrame, spread_by: str = "match_id") -> DataFrame:
+def with_weather(
+    matches: DataFrame, weather: DataFrame, spread_by: str = "match_id", hosts: DataFrame | None = None
+) -> DataFrame:
     """Give outdoor matches the three measures of their city and day, rounded to one decimal.
 
     A measure that the day lacks falls back on the city's mean for that month of the year; the ``*_observed``
-    columns are false where it did. Matches not marked as outdoor get nulls, and no match is added or lost.
+    columns are false where it did. Matches not marked as outdoor get nulls, and no match is added or lost. With
+    ``hosts``, every match also gets the ``tourney_ioc`` of its city.
 
-    The choice is made once per city and day and then joined on, so the matches are shuffled at most once.
-    ``spread_by`` names a column that tells the rows of one city and day apart.
+    The choice is made once per city and day and then joined on. ``spread_by`` names a column that tells the rows of
+    one city and day apart. The rows are read three times, so a large table is best reduced by ``tournament_days``.
     """
     require_columns(weather, ["target_city", "weather_date", *MEASURES], "the city weather")
-    match_days = matches.groupBy("target_city", F.col("estimated_match_date").alias("weather_date")).count()
-    same_month = Window.partitionBy("weather_city", "weather_month")
+    match_days = matches.select("target_city", F.col("estimated_match_date").alias("weather_date"))
+    same_month = Window.partitionBy("target_city", "weather_month")
     days = (
-        weather.unionByName(match_days, allowMissingColumns=True)
-        .groupBy(F.col("target_city").alias("weather_city"), "weather_date")
-        .agg(*[F.max(name).alias(name) for name in [*MEASURES, "count"]])
+        weather.unionByName(match_days.withColumn("has_matches", F.lit(True)), allowMissingColumns=True)
+        .groupBy("target_city", "weather_date")
+        .agg(*[F.max(name).alias(name) for name in [*MEASURES, "has_matches"]])
         .withColumn("weather_month", F.month("weather_date"))
         .withColumns({f"{name}_fallback": F.avg(name).over(same_month) for name in MEASURES})
     )
     # Rounding to ten places first undoes binary error: the mean of 20.2 and 20.9 is 20.55, not 20.5499...
-    filled = days.where(F.col("count") > 0).select(
-        "weather_city",
-        "weather_date",
-        *[F.round(F.round(F.coalesce(name, f"{name}_fallback"), 10), 1).alias(name) for name in MEASURES],
-        *[F.col(name).isNotNull().alias(f"{name}_observed") for name in MEASURES],
+    conditions = {name: F.round(F.round(F.coalesce(name, f"{name}_fallback"), 10), 1) for name in MEASURES}
+    conditions |= {f"{name}_observed": F.col(name).isNotNull() for name in MEASURES}
+    filled = days.where(F.col("has_matches")).select(
+        "target_city",
+        F.col("weather_date").alias("estimated_match_date"),
+        *[value.alias(name) for name, value in conditions.items()],
     )
+    if hosts is not None:
+        require_columns(hosts, ["target_city", "tourney_ioc"], "the host countries")
+        filled = filled.join(hosts.select("target_city", "tourney_ioc"), "target_city", "left")
 
-    # The matches of a busy day are spread over all partitions, each of which gets a copy of that day's weather.
-    # Adaptive execution cannot be relied on here: it measures compressed bytes, and repeats compress to very few.
-    busy_days = (
-        match_days.where(F.col("count") > BUSY_DAY_MATCHES)
-        .orderBy(F.desc("count"), "target_city", "weather_date")
-        .limit(MAX_BUSY_DAYS)
-        .agg(F.collect_list(F.xxhash64("target_city", "weather_date")))
-        .scalar()
-    )
-    partitions = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def salt_count(city: str, day: str) -> Column:
-        return F.when(F.array_contains(busy_days, F.xxhash64(city, day)), partitions).otherwise(1)
-
-    salted = matches.withColumn("salt", F.pmod(F.hash(spread_by), salt_count("target_city", "estimated_match_date")))
-    copies = filled.withColumn("salts", F.sequence(F.lit(0), salt_count("weather_city", "weather_date") - 1))
-    copies = copies.withColumn("weather_salt", F.explode("salts")).drop("salts")
-    # A null city or day finds no weather either way. With plain equality Spark would filter those out of one use of
-    # match_days but not the other, and so compute it twice.
-    condition = [
-        F.col("indoor") == "O",
-        F.col("target_city").eqNullSafe(F.col("weather_city")),
-        F.col("estimated_match_date").eqNullSafe(F.col("weather_date")),
-        F.col("salt") == F.col("weather_salt"),
-    ]
-    return salted.join(copies, condition, "left").drop("weather_city", "weather_date", "salt", "weather_salt")
+    # Inside a struct, null equals null, so an undated match still finds its host country.
+    city_day = F.struct("target_city", "estimated_match_date")
+    lookup = filled.withColumn("city_day", city_day).drop("target_city", "estimated_match_date")
+    joined = salted_join(matches.withColumn("city_day", city_day), lookup, ["city_day"], [spread_by], "left")
+    outdoors_only = {name: F.when(F.col("indoor") == "O", F.col(name)) for name in conditions}
+    return joined.withColumns(outdoors_only).drop("city_day")
 
 
 def with_weather_flags(matches: DataFrame) -> DataFrame:
@@ -163,18 +156,60 @@ def with_weather_flags(matches: DataFrame) -> DataFrame:
     )
 
 
-def enrich(matches: DataFrame, rules: DataFrame, weather: DataFrame) -> DataFrame:
-    """Give typed matches their city, estimated day and outdoor weather. All their columns pass through."""
-    located = with_city(with_estimated_date(matches), rules)
-    return with_weather(located, weather).drop("rule_priority", *[f"{name}_observed" for name in MEASURES])
+def tournament_days(matches: DataFrame) -> DataFrame:
+    """The checkpointed number of typed ``matches`` per ``TOURNAMENT_DAY`` and tournament start."""
+    ensure_checkpoint_dir(matches.sparkSession)
+    per_day = with_estimated_date(matches).groupBy(*TOURNAMENT_DAY, "clean_tourney_date")
+    return per_day.agg(F.count("*").alias("matches")).checkpoint()
+
 
+def enrich(
+    matches: DataFrame,
+    rules: DataFrame,
+    weather: DataFrame,
+    hosts: DataFrame | None = None,
+    days: DataFrame | None = None,
+) -> DataFrame:
+    """Give typed matches their city, estimated day, outdoor weather and, with ``hosts``, host country.
 
-def enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole match log, extra columns included, enriched with the weather of the span it covers."""
+    All of that is worked out on the small table of their ``tournament_days``, which a caller that has it may pass, and
+    then joined on once. All columns of the matches pass through.
+    """
+    spark = matches.sparkSession
+    days = tournament_days(matches) if days is None else days
+    counted = days.groupBy(*TOURNAMENT_DAY).agg(F.sum("matches").alias("matches"))
+    conditions = with_weather(with_city(counted, rules), weather, "tourney_name", hosts)
+
+    # Every day gets salts in proportion to its matches, four for each partition's even share of them. So fewer than
+    # four days per partition have more than one, which bounds their broadcast.
+    shares = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.col("matches") * shares / days.agg(F.sum("matches")).scalar()).cast("int")
+    day = F.struct(*TOURNAMENT_DAY)
+    added = ["target_city", *MEASURES, *([] if hosts is None else ["tourney_ioc"])]
+    # Stored, the table has a known size, and while that allows it is broadcast and the matches are not shuffled at all.
+    path = new_scratch_dir(spark, "tournament-days")
+    conditions.select(day.alias("tournament_day"), salts.alias("day_salts"), *added).write.parquet(path)
+    conditions = spark.read.parquet(path)
+
+    busy_days = conditions.where(F.col("day_salts") > 1).select("tournament_day", "day_salts")
+    copies = conditions.withColumn("day_salt", F.explode(F.sequence(F.lit(0), F.col("day_salts") - 1)))
+    return (
+        with_estimated_date(matches.drop(*added))
+        .withColumn("tournament_day", day)
+        .join(F.broadcast(busy_days), "tournament_day", "left")
+        .withColumn("day_salt", F.pmod(F.hash("match_id"), F.coalesce("day_salts", F.lit(1))))
+        .join(copies.drop("day_salts"), ["tournament_day", "day_salt"], "left")
+        .drop("tournament_day", "day_salt", "day_salts")
+    )
+
+
+def enriched_log(spark: SparkSession, data_dir: str, hosts: DataFrame | None = None) -> DataFrame:
+    """The whole match log, extra columns included, enriched with the weather of the span it covers, in two scans."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     matches = parse_matches(log)
-    return enrich(matches, rules, city_weather(spark, data_dir, tournament_span(matches)))
+    days = tournament_days(matches)
+    return enrich(matches, rules, city_weather(spark, data_dir, tournament_span(days)), hosts, days)
 
 
 def coverage_by_city(stations: DataFrame, weather: DataFrame) -> DataFrame:
@@ -211,23 +246,26 @@ def hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_hours(latest_readings(hourly)).drop("hot_hours", "windy_hours")
 
 
+def store_city_weather(weather: DataFrame, stations: DataFrame, output_dir: str, even_if_empty: bool = False) -> None:
+    """Write the ``station_coverage`` CSV and the ``city_weather`` CSV, which by default is not replaced by no rows."""
+    coverage = coverage_by_city(stations, weather)
+    coverage.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/station_coverage")
+    if not even_if_empty and weather.isEmpty():
+        logger.warning("No station has readings in the span of the match log; the city weather was not replaced")
+    else:
+        weather.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/city_weather")
+
+
 def build_city_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build daily weather per city over the span of the match log, and write it as the ``city_weather`` CSV.
 
     ``station_coverage`` beside it says which stations had data. If none had, earlier weather is left in place.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "city-weather")
     ensure_checkpoint_dir(spark)
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
     weather = city_weather(spark, data_dir, tournament_span(parse_matches(log))).checkpoint()
-
-    coverage = coverage_by_city(stations, weather)
-    coverage.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/station_coverage")
-    if weather.isEmpty():
-        logger.warning("No station has readings in the span of the match log; the city weather was not replaced")
-    else:
-        weather.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/city_weather")
+    store_city_weather(weather, stations, output_dir or new_scratch_dir(spark, "city-weather"))
     return weather
 
 
@@ -252,7 +290,12 @@ def enrich_matches(spark: SparkSession, data_dir: str, view: str = ENRICHED_VIEW
 
 def enriched_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The enriched matches with the lowest ids: a quick look at whether cities and weather were attached."""
-    return enriched_log(spark, data_dir).select(*ENRICHED_COLUMNS).orderBy("match_id").limit(rows)
+    log = spark.read.parquet(f"{data_dir}/match_log.parquet")
+    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
+    weather = city_weather(spark, data_dir, tournament_span(parse_matches(log)))
+    ensure_checkpoint_dir(spark)
+    first_records = log.select("match_id", *MATCH_COLUMNS).orderBy("match_id").limit(rows).checkpoint()
+    return enrich(parse_matches(first_records), rules, weather).select(*ENRICHED_COLUMNS).orderBy("match_id")
 
 
 def match_weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,23 +314,19 @@ def missing_weather_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outdoor tournament days that still lack a weather measure after the monthly fallback."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
-    matches = parse_matches(log)
-    weather = city_weather(spark, data_dir, tournament_span(matches))
-    outdoor = with_estimated_date(matches).where(F.col("indoor") == "O")
-    ensure_checkpoint_dir(spark)
-    tournament_days = outdoor.select("tourney_name", "estimated_match_date", "indoor").distinct().checkpoint()
-    return days_without_weather(with_weather(with_city(tournament_days, rules), weather, spread_by="tourney_name"))
+    days = tournament_days(parse_matches(log))
+    weather = city_weather(spark, data_dir, tournament_span(days))
+    outdoor_days = with_city(days.where(F.col("indoor") == "O"), rules)
+    return days_without_weather(with_weather(outdoor_days, weather, spread_by="tourney_name"))
 
 
 def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and measure, how many outdoor matches had it observed, taken from the monthly mean, or missing."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
-    matches = parse_matches(log)
-    weather = city_weather(spark, data_dir, tournament_span(matches))
-    outdoor = with_estimated_date(matches).where(F.col("indoor") == "O")
-    ensure_checkpoint_dir(spark)
-    tournament_days = outdoor.groupBy("tourney_name", "estimated_match_date", "indoor").count().checkpoint()
+    days = tournament_days(parse_matches(log))
+    weather = city_weather(spark, data_dir, tournament_span(days))
+    outdoor_days = with_city(days.where(F.col("indoor") == "O"), rules).withColumnRenamed("matches", "count")
 
     sources = {
         name: F.when(F.col(f"{name}_observed"), "observed").when(F.isnotnull(name), "imputed").otherwise("missing")
@@ -298,7 +337,7 @@ def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for source in ["observed", "imputed", "missing"]
     ]
     return (
-        with_weather(with_city(tournament_days, rules), weather, spread_by="tourney_name")
+        with_weather(outdoor_days, weather, spread_by="tourney_name")
         .withColumns(sources)
         .unpivot(["target_city", "count"], MEASURES, "measure", "source")
         .groupBy("target_city", "measure")

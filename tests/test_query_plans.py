@@ -48,6 +48,20 @@ def test_the_span_of_the_log_is_pushed_into_both_scans_of_readings(spark, sample
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(time", plan)) == 2
 
 
+def test_unlisted_stations_are_dropped_before_the_first_shuffle(spark, sample_dir, capsys):
+    tree = plan_of(weather.city_weather(spark, sample_dir), capsys).partition("\n\n")[0]
+    assert len(re.findall(r"Exchange \(\d+\)\n.*Aggregate.*\n(?:.*Sort.*\n)?.*BroadcastHashJoin LeftSemi", tree)) == 2
+
+
+def test_the_enriched_log_is_one_more_scan_without_a_shuffle(spark, sample_dir, capsys):
+    plan = plan_of(weather.enrich_matches(spark, sample_dir), capsys)
+    assert plan.count("match_log.parquet") == 1 and not re.search(r"^\(\d+\) Exchange", plan, re.MULTILINE)
+
+
+def test_the_preview_enriches_only_its_own_rows(spark, sample_dir, capsys):
+    assert "match_log.parquet" not in plan_of(weather.enriched_preview(spark, sample_dir), capsys)
+
+
 @pytest.mark.parametrize("job", [matches.latest_ten_matches, reports.biggest_upsets_per_season])
 def test_top_rows_per_group_are_chosen_before_the_shuffle(spark, sample_dir, capsys, job):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(job(spark, sample_dir), capsys))
