@@ -1,14 +1,17 @@
 """Builds from scratch: the whole way from delivered files to model scores, and the tables behind the enriched view."""
 
+import hashlib
 import logging
+from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.models.outcome import DEFAULT_SETTINGS, BoostingSettings, evaluate_model, fit_model
-from matchform.operators.features import STORED_FEATURE_SCHEMA, feature_table
+from matchform.models.outcome import DEFAULT_SETTINGS, BoostingSettings, store_model
+from matchform.operators.features import STORED_FEATURE_SCHEMA, count_missing_ranks, store_features
 from matchform.operators.matches import with_position
-from matchform.operators.training_set import MODEL_INPUTS, to_training_set
+from matchform.operators.training_set import MODEL_INPUTS, store_label_balance, to_training_set
 from matchform.operators.weather import (
     CITY_WEATHER_SCHEMA,
     ENRICHED_COLUMNS,
@@ -18,13 +21,15 @@ from matchform.operators.weather import (
     city_weather,
     days_without_weather,
     enrich,
+    store_city_weather,
     tournament_span,
 )
-from matchform.sources.match_files import combine_files, drop_folder_files
+from matchform.sources.match_files import combine_files, delivered_files
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
 from matchform.sources.storage import (
     CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
+    checksum,
     ensure_checkpoint_dir,
     finished_outputs,
     new_scratch_dir,
@@ -33,19 +38,57 @@ from matchform.sources.storage import (
 
 logger = logging.getLogger(__name__)
 
-# Each stage is named after the folder it writes.
-STAGES = ["matches", "city_weather", "enriched_matches", "player_features", "training_set", "model_scores"]
+# Each stage is named after the folder it writes, and reads these tables besides the output of the stages before it.
+STAGE_TABLES = {
+    "matches": [],
+    "city_weather": ["city_stations", "station_daily", "station_hourly"],
+    "enriched_matches": ["city_rules", "host_countries"],
+    "player_features": [],
+    "training_set": [],
+    "model_scores": [],
+}
+STAGES = list(STAGE_TABLES)
+SIGNATURE_FILE = "_INPUT"
 
 MATCH_TABLE = "stored_matches"
 WEATHER_TABLE = "stored_city_weather"
 
 
-def pending_stages(spark: SparkSession, output_dir: str) -> list[str]:
-    """The first stage whose output is unfinished or older than its input, and every stage after it."""
+def stage_signatures(files: DataFrame, data_dir: str, settings: BoostingSettings) -> dict[str, str]:
+    """For each stage, a digest of all input that it depends on. Files in a folder count by name, size and time."""
+    digest, signatures = hashlib.sha256(files.agg(checksum(files)).first()[0].encode()), {}
+    for stage, names in STAGE_TABLES.items():
+        for name in names:
+            table = files.sparkSession.read.parquet(f"{data_dir}/{name}.parquet")
+            digest.update(f"{name} {table.agg(checksum(table)).first()[0]}".encode())
+        if stage == "model_scores":
+            digest.update(repr(settings).encode())
+        signatures[stage] = digest.hexdigest()
+    return signatures
+
+
+def sign_stage(spark: SparkSession, stage_dir: str, signature: str) -> None:
+    """Record in a stage's folder which input it was finished with. The empty signature withdraws that."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{stage_dir}/{SIGNATURE_FILE}")
+    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)) as stream:
+        stream.writeBytes(signature)
+
+
+def pending_stages(spark: SparkSession, output_dir: str, signatures: Mapping[str, str] | None = None) -> list[str]:
+    """The first stage that is unfinished, older than the one before or not signed as given, and all stages after it."""
+
+    def stored_signature(stage: str) -> str | None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/{stage}/{SIGNATURE_FILE}")
+        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as stream:
+            return stream.readLine()
+
     finished = dict(finished_outputs(spark, output_dir))
     input_time = 0
     for index, stage in enumerate(STAGES):
-        if finished.get(stage, -1) < input_time:
+        if finished.get(stage, -1) < input_time or (signatures and stored_signature(stage) != signatures[stage]):
             return STAGES[index:]
         input_time = finished[stage]
     return []
@@ -60,52 +103,61 @@ def run_all_stages(
 ) -> DataFrame:
     """Go from raw match files and station readings to model scores, and return one row of counts and scores.
 
-    Every stage stores its output under ``output_dir`` and the next reads it from there. Started again with the
-    same folder, the job resumes at the first unfinished stage. Give new input a new folder. With ``match_folder``,
-    the CSV files in that folder take the place of the ``match_files`` table.
+    Every stage stores its output and reports under ``output_dir``, and the next reads them from there. Started again
+    with the same folder, the job goes on from the first stage that is unfinished or whose input or settings have
+    changed. With ``match_folder``, the CSV files in that folder take the place of the ``match_files`` table.
     """
     output_dir = output_dir or new_scratch_dir(spark, "full-build")
-    pending = pending_stages(spark, output_dir)
+    files = delivered_files(spark, data_dir, match_folder)
+    signatures = stage_signatures(files, data_dir, settings)
+    pending = pending_stages(spark, output_dir, signatures)
     logger.info("Stages to run: %s", ", ".join(pending) or "none")
+    # A stage writes several outputs, and must not pass for finished while only some of them have been replaced.
+    for stage in dict(finished_outputs(spark, output_dir)).keys() & pending:
+        sign_stage(spark, f"{output_dir}/{stage}", "")
 
     if "matches" in pending:
-        if match_folder:
-            files = drop_folder_files(spark, match_folder)
-        else:
-            files = spark.read.parquet(f"{data_dir}/match_files.parquet")
         records = combine_files(files, output_dir).drop("extras")
         numbered = with_position(records, ["file_name", "record_number"]).withColumnRenamed("position", "match_id")
         numbered.drop("row_count").write.mode("overwrite").parquet(f"{output_dir}/matches")
+        files.select("file_name", "received_at").write.mode("overwrite").parquet(f"{output_dir}/files_read")
+        sign_stage(spark, f"{output_dir}/matches", signatures["matches"])
     matches = spark.read.parquet(f"{output_dir}/matches")
     require_columns(matches, ["match_id", *MATCH_COLUMNS, "clean_tourney_date"], "the combined matches")
 
     if "city_weather" in pending:
-        weather = city_weather(spark, data_dir, tournament_span(matches))
-        weather.write.mode("overwrite").parquet(f"{output_dir}/city_weather")
-    weather = spark.read.parquet(f"{output_dir}/city_weather")
+        ensure_checkpoint_dir(spark)
+        stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
+        weather = city_weather(spark, data_dir, tournament_span(matches)).checkpoint()
+        store_city_weather(weather, stations, output_dir, even_if_empty=True)
+        sign_stage(spark, f"{output_dir}/city_weather", signatures["city_weather"])
+    weather = spark.read.schema(CITY_WEATHER_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{output_dir}/city_weather")
 
     if "enriched_matches" in pending:
         rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
-        enrich(matches, rules, weather).write.mode("overwrite").parquet(f"{output_dir}/enriched_matches")
+        hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
+        enrich(matches, rules, weather, hosts).write.mode("overwrite").parquet(f"{output_dir}/enriched_matches")
+        sign_stage(spark, f"{output_dir}/enriched_matches", signatures["enriched_matches"])
     enriched = spark.read.parquet(f"{output_dir}/enriched_matches")
-    require_columns(enriched, ENRICHED_COLUMNS, "the enriched matches")
+    require_columns(enriched, [*ENRICHED_COLUMNS, "tourney_ioc"], "the enriched matches")
 
-    feature_csv = f"{output_dir}/player_features"
     if "player_features" in pending:
-        hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-        feature_table(enriched, hosts).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(feature_csv)
-    features = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(feature_csv)
+        store_features(enriched, output_dir)
+        count_missing_ranks(enriched).write.mode("overwrite").parquet(f"{output_dir}/missing_ranks")
+        sign_stage(spark, f"{output_dir}/player_features", signatures["player_features"])
+    features = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{output_dir}/player_features")
 
     if "training_set" in pending:
-        to_training_set(features).write.mode("overwrite").parquet(f"{output_dir}/training_set")
+        training_set = to_training_set(features)
+        training_set.write.mode("overwrite").parquet(f"{output_dir}/training_set")
+        store_label_balance(training_set, output_dir)
+        sign_stage(spark, f"{output_dir}/training_set", signatures["training_set"])
     training_set = spark.read.parquet(f"{output_dir}/training_set")
     require_columns(training_set, ["match_id", "split", "p1_won", "p1_is_underdog", *MODEL_INPUTS], "the training set")
 
     if "model_scores" in pending:
-        model = fit_model(training_set.where(F.col("split") == "train"), settings)
-        if model is not None:
-            model.write().overwrite().save(f"{output_dir}/outcome_model")
-        evaluate_model(training_set, model).write.mode("overwrite").parquet(f"{output_dir}/model_scores")
+        store_model(training_set, output_dir, settings)
+        sign_stage(spark, f"{output_dir}/model_scores", signatures["model_scores"])
     scores = spark.read.parquet(f"{output_dir}/model_scores")
 
     counts = {

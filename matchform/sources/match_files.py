@@ -1,17 +1,22 @@
 """Delivered match files: CSV texts whose headers differ from file to file.
 
-Spark's CSV reader lines columns up by position, so one read over such files swaps values silently, and one
-read per distinct header does not work on a stream. Here a file is a row with its ``file_name``, ``received_at``
-and ``content``, and column expressions line every record up with the header of its own file.
+Spark's CSV reader lines columns up by position, so one read with a header over such files swaps values silently. Here
+every record is first cut into its fields, and column expressions then line it up with the header of its own file.
+
+Files in a folder are cut by Spark's CSV reader and may be of any size. The ``match_files`` table, which also arrives as
+a stream, holds each file's text in a cell, where that reader cannot reach it; regular expressions cut those.
 """
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.operators.matches import with_position
+from matchform.operators.skew import salted_join
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
-from matchform.sources.storage import CSV_WRITE_OPTIONS, new_scratch_dir, require_columns
+from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, new_scratch_dir, require_columns
 
 # A name with one of these words, in any case, marks the output of an earlier run and not a delivery.
 OUTPUT_NAME_WORDS = ["combined", "final"]
@@ -24,8 +29,8 @@ RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 # Records are dealt out to tasks in runs of this length, so that a huge file is not parsed by a single task.
 RECORDS_PER_RUN = 1_000
 
-# More distinct header names than this means that data lines are being taken for headers.
-MAX_EXTRA_COLUMNS = 1_000
+# Spark's CSV reader fails on a record with more fields than this, or than four times its header if that is more.
+MAX_FIELDS = 20_480
 
 
 def is_match_file(file_name: Column) -> Column:
@@ -34,14 +39,25 @@ def is_match_file(file_name: Column) -> Column:
     return file_name.endswith(".csv") & ~is_output
 
 
-def drop_folder_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files that lie directly in a folder, one per row, in the shape of the ``match_files`` table."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    return listing.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name``, ``received_at``, ``size`` and ``path`` of the files that lie directly in a folder."""
+    parent = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listing = [
+        (status.getPath().getName(), status.getModificationTime(), status.getLen(), status.getPath().toString())
+        for status in parent.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(parent)
+        if status.isFile()
+    ]
+    files = spark.createDataFrame(listing, "file_name string, received_at long, size long, path string")
+    return files.withColumn("received_at", F.timestamp_millis("received_at").cast("timestamp_ntz"))
+
+
+def delivered_files(spark: SparkSession, table_dir: str | None, match_folder: str | None = None) -> DataFrame:
+    """The match files in ``match_folder``, or else those of the ``match_files`` table. None at all is an error."""
+    files = list_folder(spark, match_folder) if match_folder else spark.read.parquet(f"{table_dir}/match_files.parquet")
+    files = files.where(is_match_file(F.col("file_name")))
+    if files.isEmpty():
+        raise ValueError(f"No match file found: a name must end in .csv and not hold {' or '.join(OUTPUT_NAME_WORDS)}")
+    return files
 
 
 def split_fields(record: Column) -> Column:
@@ -55,16 +71,32 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(record, ","))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per record of every match file, with typed match columns. Works on a stream as well.
+def _with_positions(headers: DataFrame) -> DataFrame:
+    """Add a header's ``extra_names``, and the ``positions`` of the match columns and those; -1 for an absent one."""
+    header, expected = F.col("header"), F.lit(MATCH_COLUMNS)
+    positions = F.transform(F.concat(expected, "extra_names"), lambda name: F.array_position(header, name) - 1)
+    with_extras = headers.withColumn("extra_names", F.array_except(header, expected))
+    return with_extras.withColumn("positions", positions.cast("array<int>"))
 
-    ``record_number`` counts from 1 within a file, and ``extras`` maps the file's other columns to their values.
-    A record with more fields than its header cannot be lined up: its text is in ``rejected_record``, which is
-    null for every accepted record.
-    """
-    require_columns(files, ["file_name", "received_at", "content"], "the match files")
-    lines, header, fields = F.col("lines"), F.col("header"), F.col("fields")
 
+def _line_up(records: DataFrame) -> DataFrame:
+    """Name the ``fields`` of records by their ``positions``. Empty fields become null."""
+    values = F.transform("positions", lambda position: F.get("fields", position))
+    extra_values = F.slice("values", len(MATCH_COLUMNS) + 1, F.size("extra_names"))
+    return records.withColumn("values", F.transform(values, lambda value: F.when(value != "", value))).select(
+        "file_name",
+        "received_at",
+        "record_number",
+        *[F.col("values")[index].alias(name) for index, name in enumerate(MATCH_COLUMNS)],
+        F.map_from_arrays("extra_names", extra_values).alias("extras"),
+        "rejected_record",
+    )
+
+
+def _records_of_cells(files: DataFrame) -> DataFrame:
+    """The records of the files whose text is in the column ``content``."""
+    require_columns(files, ["file_name", "received_at", "content"], "the match files")
+    lines = F.col("lines")
     run_starts = F.when(F.size(lines) > 1, F.sequence(F.lit(2), F.size(lines), F.lit(RECORDS_PER_RUN)))
     runs_of_file = F.transform(run_starts, lambda start: F.slice(lines, start, RECORDS_PER_RUN))
     runs = (
@@ -74,41 +106,94 @@ def parse_files(files: DataFrame) -> DataFrame:
         .select("file_name", "received_at", "header", F.posexplode(runs_of_file).alias("run", "records"))
         .repartition("file_name", "run")
     )
-
-    # The header is searched once per run, not once per record. An absent column gets position -1.
-    expected = F.lit(MATCH_COLUMNS)
-    records = (
-        runs.withColumn("extra_names", F.array_except(header, expected))
-        .withColumn(
-            "positions",
-            F.transform(F.concat(expected, "extra_names"), lambda name: F.array_position(header, name).cast("int") - 1),
-        )
+    # The header is searched once per run, not once per record.
+    return _line_up(
+        _with_positions(runs)
         .select("*", F.posexplode("records").alias("offset", "record"))
+        .withColumn("record_number", F.col("run").cast("long") * RECORDS_PER_RUN + F.col("offset") + 1)
         .withColumn("fields", split_fields(F.col("record")))
-        .withColumn("values", F.transform("positions", lambda position: F.get(fields, position)))
-        .withColumn("values", F.transform("values", lambda value: F.when(value != "", value)))
+        .withColumn("rejected_record", F.when(F.size("fields") > F.size("header"), F.col("record")))
     )
-    extra_values = F.slice("values", len(MATCH_COLUMNS) + 1, F.size("extra_names"))
-    aligned = records.select(
-        "file_name",
-        "received_at",
-        (F.col("run").cast("long") * RECORDS_PER_RUN + F.col("offset") + 1).alias("record_number"),
-        *[F.col("values")[index].alias(name) for index, name in enumerate(MATCH_COLUMNS)],
-        F.map_from_arrays("extra_names", extra_values).alias("extras"),
-        F.when(F.size(fields) > F.size(header), F.col("record")).alias("rejected_record"),
+
+
+def _records_of_paths(files: DataFrame) -> DataFrame:
+    """The records of the files that ``list_folder`` found, with one CSV read per width of header."""
+    spark, hadoop = files.sparkSession, files.sparkSession._jvm.org.apache.hadoop.fs
+    scratch, settings = new_scratch_dir(spark, "match-folder"), spark._jsc.hadoopConfiguration()
+
+    # Spark's readers pass over names that start with "_" or ".", so such files are read from copies under other names.
+    # Every path is a pattern to them, and they report names in URI form.
+    patterns, known_as = {}, []
+    for file in files.collect():
+        path = hadoop.Path(file.path)
+        if file.file_name.startswith(("_", ".")):
+            hidden, path = path, hadoop.Path(f"{scratch}/copies/{len(patterns)}")
+            source, target = hidden.getFileSystem(settings), path.getFileSystem(settings)
+            hadoop.FileUtil.copy(source, hidden, target, path, False, settings)
+        reported_name = path.toUri().getRawPath().rpartition("/")[2]
+        patterns[reported_name] = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path.toString())
+        known_as.append((reported_name, file.file_name, file.received_at))
+    known_as = spark.createDataFrame(known_as, "source string, file_name string, received_at timestamp_ntz")
+    origin = [F.col("_metadata.file_name").alias("source"), F.monotonically_increasing_id().alias("line")]
+
+    widths = (
+        spark.read.text(list(patterns.values()), lineSep="\n")
+        .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
+        .select(*origin, "value")
+        .groupBy("source")
+        .agg(F.min_by("value", "line").alias("header"))
+        .groupBy(F.size(split_fields(F.col("header"))))
+        .agg(F.collect_list("source"))
+        .collect()
     )
-    return parse_matches(aligned)
+
+    # The reader hands over the text of a record whose number of fields is off, and leaves the CR of a CRLF in place.
+    options = CSV_READ_OPTIONS | {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "uneven"}
+    uneven = F.regexp_replace("uneven", r"\A\n+|\r?\n\z", "")
+    parts = [spark.createDataFrame([], "source string, line long, fields array<string>, uneven string")]
+    for width, sources in widths:
+        names = [f"field_{number}" for number in range(width)]
+        reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "uneven"])).options(**options)
+        records = reader.csv([patterns[source] for source in sources], maxColumns=max(MAX_FIELDS, 4 * width))
+        even_fields = F.array(*names[:-1], F.regexp_replace(names[-1], r"\r\z", ""))
+        fields = F.when(F.col("uneven").isNull(), even_fields).otherwise(split_fields(uneven))
+        texts = F.transform(fields, lambda field: F.coalesce(field, F.lit("")))
+        parts.append(records.select(*origin, texts.alias("fields"), uneven.alias("uneven")))
+    reduce(DataFrame.unionByName, parts).write.parquet(f"{scratch}/fields")
+
+    records = spark.read.parquet(f"{scratch}/fields").where(F.col("fields") != F.array(F.lit("")))
+    records = with_position(records, ["source", "line"])
+    first_record = [F.min("position").alias("start"), F.min_by("fields", "position").alias("header")]
+    headers = records.groupBy("source").agg(*first_record)
+    return _line_up(
+        salted_join(records, _with_positions(headers.join(known_as, "source")), ["source"], spread_by=["line"])
+        .withColumn("record_number", F.col("position") - F.col("start"))
+        .where(F.col("record_number") > 0)
+        .withColumn("rejected_record", F.when(F.size("fields") > F.size("header"), F.col("uneven")))
+    )
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """One row per record of the ``delivered_files``, with its ``file_name``, ``received_at`` and match columns as text.
+
+    ``record_number`` counts from 1 within a file, and ``extras`` maps the file's other columns to their values.
+    A record with more fields than its header cannot be lined up: its text is in ``rejected_record``, which is
+    null for every accepted record.
+    """
+    return _records_of_paths(files) if "path" in files.columns else _records_of_cells(files)
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """The rows of ``read_records`` with typed match columns. Works on a stream of the ``match_files`` table as well."""
+    return parse_matches(read_records(files))
 
 
 def combine_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the ``combined_matches`` CSV and the ``rejected_records`` table, and return the accepted records.
 
-    The CSV keeps the extra columns of all files. Both outputs replace those of an earlier run.
+    The CSV keeps the extra columns of all files, however many. Both outputs replace those of an earlier run.
     """
     spark = files.sparkSession
-    if files.where(is_match_file(F.col("file_name"))).isEmpty():
-        raise ValueError(f"No match file found: a name must end in .csv and not hold {' or '.join(OUTPUT_NAME_WORDS)}")
-
     # Parsing is the costly step and its result is used four times.
     records_path = new_scratch_dir(spark, "match-records")
     parse_files(files).write.parquet(records_path)
@@ -119,9 +204,7 @@ def combine_files(files: DataFrame, output_dir: str) -> DataFrame:
     rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_records")
 
     accepted = records.where(F.col("rejected_record").isNull()).drop("rejected_record")
-    extra_names = accepted.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(extra_names) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"The match files add over {MAX_EXTRA_COLUMNS} columns; file_header_audit shows which do")
+    extra_names = accepted.select(F.explode(F.map_keys("extras"))).distinct().collect()
 
     # Spark ignores case in column names, so an extra "Surface" has to be told apart from "surface".
     taken, extra_columns = {"", "file_name", *MATCH_COLUMNS}, []
@@ -139,7 +222,7 @@ def combine_files(files: DataFrame, output_dir: str) -> DataFrame:
 
 def combine_match_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine the table of delivered match files into one typed master list, also written as CSV."""
-    files = spark.read.parquet(f"{data_dir}/match_files.parquet")
+    files = delivered_files(spark, data_dir)
     accepted = combine_files(files, output_dir or new_scratch_dir(spark, "combined-matches"))
     return accepted.select("file_name", *MATCH_COLUMNS)
 
@@ -149,7 +232,7 @@ def combine_match_folder(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The outputs are subfolders and are never read as input, so ``output_dir`` may be the folder itself.
     """
-    files = drop_folder_files(spark, data_dir)
+    files = delivered_files(spark, None, match_folder=data_dir)
     accepted = combine_files(files, output_dir or new_scratch_dir(spark, "combined-matches"))
     return accepted.select("file_name", *MATCH_COLUMNS)
 

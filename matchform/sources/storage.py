@@ -3,9 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # A Unicode noncharacter, for the CSV settings that need a character which no text holds.
 UNUSED_CHARACTER = "\uffff"
@@ -76,6 +78,13 @@ def finished_outputs(spark: SparkSession, folder: str) -> Iterator[tuple[str, in
             yield name, file_system.getFileStatus(marker).getModificationTime()
 
 
+def checksum(table: DataFrame) -> Column:
+    """An aggregate that changes when a row of the table is added, changed or removed, but not with their order."""
+    # The hash skips nulls, so on its own it would miss a value that moves to the next column.
+    row_hash = F.xxhash64(*[part for name in sorted(table.columns) for part in (table[name].isNull(), table[name])])
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28, 0)")))
+
+
 class KeyedTable:
     """A Parquet table with one current row per key, whose upserts happen completely or not at all.
 
@@ -83,13 +92,27 @@ class KeyedTable:
     therefore leaves the old table or the new one, and nothing that a reader may be using is ever rewritten.
     Every ``compact_after`` upserts a full snapshot is written as well, and reads start from there.
 
+    With a ``partition``, an integer that is the same in all versions of a key, each subfolder is partitioned by it and
+    a delivery reads only the partitions that it touches. Such a table needs its ``schema``, which also lets any table
+    be read as empty before its first upsert.
+
     Null keys equal each other. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 20) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        partition: Column | None = None,
+        compact_after: int = 20,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.schema = schema
+        self.partition = partition
         self.compact_after = compact_after
         self.same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
 
@@ -110,19 +133,22 @@ class KeyedTable:
             raise ValueError(f"{self.path} is past version {version}; was its stream's checkpoint replaced?")
         return version == last_version
 
-    def read(self) -> DataFrame:
-        """The current rows. While the changes are small enough to broadcast, the snapshot is not shuffled."""
-        snapshot_path, *change_paths = self._live_paths()
-        snapshot = self.spark.read.parquet(snapshot_path).drop("table_version")
-        if not change_paths:
-            return snapshot
-        changes = self.spark.read.parquet(*change_paths)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those in the partitions that the rows of ``near`` belong to.
+
+        While the changes are small enough to broadcast, the snapshot is not shuffled.
+        """
+        snapshot, *upserts = self._live_versions(near)
+        if not upserts:
+            return snapshot.drop("table_version")
+        changes = reduce(DataFrame.unionByName, upserts)
         unchanged = snapshot.alias("stored").join(changes.alias("other"), self.same_key, "left_anti")
-        return unchanged.unionByName(self._newest(changes) if len(change_paths) > 1 else changes.drop("table_version"))
+        changes = self._newest(changes) if len(upserts) > 1 else changes.drop("table_version")
+        return unchanged.drop("table_version").unionByName(changes)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``rows``."""
-        versions = self.spark.read.parquet(*self._live_paths()).alias("stored")
+        versions = reduce(DataFrame.unionByName, self._live_versions(rows)).alias("stored")
         wanted = rows.select(*self.keys).distinct().alias("other")
         return self._newest(versions.join(wanted, self.same_key, "left_semi"))
 
@@ -138,11 +164,28 @@ class KeyedTable:
             # A stateful stream commits its state only if the batch is computed, even when nothing is stored.
             changes.write.format("noop").mode("append").save()
             return
-        path, stamp = f"{self.path}/{version:010d}", F.lit(version).cast("long")
-        kind = "changes" if self.exists() else "snapshot"
-        changes.withColumn("table_version", stamp).write.mode("overwrite").parquet(f"{path}-{kind}")
+        self._write(changes, version, "changes" if self.exists() else "snapshot")
         if len(self._live_paths()) > self.compact_after:
-            self.read().withColumn("table_version", stamp).hint("rebalance").write.parquet(f"{path}-snapshot")
+            self._write(self.read().hint("rebalance"), version, "snapshot")
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        rows = rows.withColumn("table_version", F.lit(version).cast("long"))
+        writer = rows.write
+        if self.partition is not None:
+            writer = rows.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy("part")
+        writer.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+
+    def _live_versions(self, near: DataFrame | None) -> list[DataFrame]:
+        """The rows of the latest snapshot and of each upsert since, in the partitions of ``near`` if it is given."""
+        if self.schema is None:
+            return [self.spark.read.parquet(path) for path in self._live_paths()]
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("table_version", "long").add("part", "long"))
+        if not self.exists():
+            return [reader.parquet().drop("part")]
+        wanted = F.lit(True)
+        if near is not None and self.partition is not None:
+            wanted = F.col("part").isin([part for (part,) in near.select(self.partition).distinct().collect()])
+        return [reader.parquet(path).where(wanted).drop("part") for path in self._live_paths()]
 
     def _live_paths(self) -> list[str]:
         """The latest finished snapshot, followed by the changes made since."""

@@ -1,7 +1,8 @@
 """Streams that keep stored tables current as match files, match records and station readings arrive.
 
 Each job takes in whatever has arrived since its last run, in micro-batches of ``files_per_batch`` files, then
-stops and returns its table. Schedule it again with the same ``output_dir`` to carry on from its checkpoint.
+stops and returns its table. Schedule it again with the same ``output_dir`` to carry on from its checkpoint. Until
+the first file has arrived, the table is empty.
 
 Results arrive up to years late and must never be dropped, so no job has a watermark. A micro-batch that is replayed
 after a stop counts once: appends go to a folder of the batch's own, and upserts carry the batch id as their version.
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators.matches import FIRST_MAIN_DRAW_ROUND, HISTORY_ORDER, UNRANKED, clean, to_timeline
+from matchform.operators.skew import salted_join
 from matchform.operators.weather import (
     MEASURES,
     WEATHER_FLAGS,
@@ -22,10 +24,10 @@ from matchform.operators.weather import (
     roll_up_hours,
     with_weather_flags,
 )
-from matchform.plans.incremental import merge_readings
+from matchform.plans.incremental import BUCKETS, merge_readings
 from matchform.sources.match_files import parse_files
 from matchform.sources.match_log import AGE_COLUMNS, MATCH_COLUMNS, MATCH_IDENTITY, parse_matches
-from matchform.sources.storage import KeyedTable, ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.storage import KeyedTable, ensure_checkpoint_dir, finished_outputs, new_scratch_dir
 
 MATCH_LOG_SCHEMA = ", ".join(
     [
@@ -36,6 +38,16 @@ MATCH_LOG_SCHEMA = ", ".join(
 )
 MATCH_FILES_SCHEMA = "file_name string, received_at timestamp_ntz, content string"
 STATION_HOURLY_SCHEMA = "station_id string, time timestamp_ntz, temp double, wspd double, fetched_at timestamp_ntz"
+MATCH_WEATHER_SCHEMA = ", ".join(
+    [
+        "match_id bigint, target_city string, estimated_match_date date",
+        *[f"{name} double" for name in MEASURES],
+        *[f"{name} int" for name in WEATHER_FLAGS],
+    ]
+)
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 FILES_PER_BATCH = 10_000
 
@@ -84,6 +96,7 @@ def stream_enrich_matches(
     not once per micro-batch.
     """
     output_dir = output_dir or new_scratch_dir(spark, "enrichment-stream")
+    table_dir = f"{output_dir}/match_weather"
     ensure_checkpoint_dir(spark)
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     weather = city_weather(spark, data_dir).checkpoint()
@@ -96,7 +109,7 @@ def stream_enrich_matches(
     def append_batch(records: DataFrame, batch_id: int) -> None:
         enriched = with_weather_flags(enrich(parse_matches(records), rules, weather))
         enriched = enriched.select("match_id", "target_city", "estimated_match_date", *MEASURES, *WEATHER_FLAGS)
-        enriched.write.mode("overwrite").parquet(f"{output_dir}/match_weather/batch={batch_id}")
+        enriched.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     query = (
         log.writeStream.foreachBatch(append_batch)
@@ -105,7 +118,8 @@ def stream_enrich_matches(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{output_dir}/match_weather").drop("batch")
+    finished_batches = [f"{table_dir}/{name}" for name, _ in finished_outputs(spark, table_dir)]
+    return spark.read.schema(MATCH_WEATHER_SCHEMA).parquet(*finished_batches)
 
 
 def stream_hourly_to_daily(
@@ -114,21 +128,23 @@ def stream_hourly_to_daily(
     """Keep the ``station_days`` table of daily weather, hot hours and windy hours current from hourly readings.
 
     A revision can lower a day's maximum, which running totals cannot undo. So the current ``hourly_readings`` are
-    stored as well, and every day that a micro-batch touches is rolled up again from them.
+    stored as well, and every day that a micro-batch touches is rolled up again from them. They are partitioned by
+    month, and only the touched months are read.
     """
     output_dir = output_dir or new_scratch_dir(spark, "weather-stream")
-    hours = KeyedTable(spark, f"{output_dir}/hourly_readings", ["station_id", "time"])
-    days = KeyedTable(spark, f"{output_dir}/station_days", ["station_id", "weather_date"])
     readings = (
         spark.readStream.schema(STATION_HOURLY_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .parquet(f"{data_dir}/{{station_hourly.parquet}}")
     )
+    month, day_schema = F.year("time") * 100 + F.month("time"), roll_up_hours(readings).schema
+    hours = KeyedTable(spark, f"{output_dir}/hourly_readings", ["station_id", "time"], readings.schema, month)
+    days = KeyedTable(spark, f"{output_dir}/station_days", ["station_id", "weather_date"], day_schema)
 
     def upsert_batch(arrived: DataFrame, batch_id: int) -> None:
         merge_readings(hours, arrived, batch_id)
         touched_days = arrived.select("station_id", F.to_date("time").alias("weather_date")).distinct()
-        current = hours.read().withColumn("weather_date", F.to_date("time"))
+        current = hours.read(near=arrived).withColumn("weather_date", F.to_date("time"))
         days.upsert(roll_up_hours(current.join(touched_days, days.keys, "left_semi")), batch_id)
 
     query = (
@@ -146,11 +162,10 @@ def stream_latest_match_versions(
 ) -> DataFrame:
     """Keep one current version of every match in the ``match_versions`` table, with its number of deliveries.
 
-    The last record received wins, however late it comes. The state holds one small row per match, so a large log
-    needs the RocksDB state store; in return a micro-batch never reads the stored table.
+    The last record received wins, however late it comes. The state holds one small row per match, so it is kept on
+    disk in RocksDB unless the session names another store; in return a micro-batch never reads the stored table.
     """
     output_dir = output_dir or new_scratch_dir(spark, "match-version-stream")
-    table = KeyedTable(spark, f"{output_dir}/match_versions", MATCH_IDENTITY)
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
@@ -164,13 +179,21 @@ def stream_latest_match_versions(
         .agg(F.max(version).alias("latest"), F.count("*").alias("deliveries"))
         .select(*MATCH_IDENTITY, "latest.*", "deliveries")
     )
-    query = (
+    table = KeyedTable(spark, f"{output_dir}/match_versions", MATCH_IDENTITY, current.schema)
+    writer = (
         current.writeStream.outputMode("update")
         .foreachBatch(table.upsert)
         .option("checkpointLocation", f"{output_dir}/checkpoints/match_versions")
         .trigger(availableNow=True)
-        .start()
     )
+    # A query copies the session's settings when it starts, so the session itself is left as it was.
+    chosen_store = spark.conf.get(STATE_STORE_SETTING, None)
+    spark.conf.set(STATE_STORE_SETTING, chosen_store or ROCKSDB_STATE_STORE)
+    try:
+        query = writer.start()
+    finally:
+        if chosen_store is None:
+            spark.conf.unset(STATE_STORE_SETTING)
     query.awaitTermination()
     return table.read().select(
         "match_id", "tourney_id", "match_num", "round", "winner_name", "loser_name", "score", "minutes", "deliveries"
@@ -185,7 +208,6 @@ def stream_weekly_upsets(
     A late report counts in the week in which the match was played. The state is three counts per week and surface.
     """
     output_dir = output_dir or new_scratch_dir(spark, "weekly-upset-stream")
-    table = KeyedTable(spark, f"{output_dir}/weekly_upsets", ["week_start", "surface"])
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
@@ -203,6 +225,7 @@ def stream_weekly_upsets(
         )
         .withColumn("upset_rate", F.col("upsets") / F.col("matches"))
     )
+    table = KeyedTable(spark, f"{output_dir}/weekly_upsets", ["week_start", "surface"], weeks.schema)
     query = (
         weeks.writeStream.outputMode("update")
         .foreachBatch(table.upsert)
@@ -220,11 +243,11 @@ def stream_player_form(
     """Keep every player's current form in the ``player_form`` table as results arrive, in any order.
 
     Counts, sums and extremes merge whatever the order. A winning streak does not, because a late loss can cut it
-    anywhere, so the wins since each player's last loss are kept as rows. The last loss only ever moves forward:
-    wins before it are dropped for good, and no history is ever gathered in one place.
+    anywhere, so every win that arrives after its player's last known loss is added to ``streak_wins``. A batch writes
+    only its own wins and players, reads only their buckets, and never gathers a history in one place.
     """
     output_dir = output_dir or new_scratch_dir(spark, "player-form-stream")
-    table = KeyedTable(spark, f"{output_dir}/player_form", ["player"])
+    ensure_checkpoint_dir(spark)
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
@@ -236,39 +259,39 @@ def stream_player_form(
     timeline = to_timeline(clean(parse_matches(log))).where(F.col("player").isNotNull())
     one_match_summaries = timeline.select(
         "player",
-        F.lit(1).alias("matches"),
-        F.col("match_won").alias("wins"),
-        F.col("rank").alias("rank_sum"),
-        F.col("rank").isNotNull().cast("int").alias("ranked_matches"),
+        F.lit(1).cast("long").alias("matches"),
+        F.col("match_won").cast("long").alias("wins"),
+        F.col("rank").cast("long").alias("rank_sum"),
+        F.col("rank").isNotNull().cast("long").alias("ranked_matches"),
         F.col("rank").alias("best_rank"),
         F.struct(place.alias("place"), "estimated_match_date", "minutes").alias("last_match"),
         F.when(F.col("match_won") == 0, place).alias("last_loss"),
         F.when(F.col("injury_loss") == 1, F.col("estimated_match_date")).alias("last_injury_date"),
     )
+    bucket = F.pmod(F.xxhash64("player"), F.lit(BUCKETS))
+    form_schema = one_match_summaries.withColumn("win_streak", F.col("wins")).schema
+    win_schema = one_match_summaries.select("player", "last_match.place").schema
+    table = KeyedTable(spark, f"{output_dir}/player_form", ["player"], form_schema, bucket)
+    streak_wins = KeyedTable(spark, f"{output_dir}/streak_wins", ["player", "place"], win_schema, bucket)
 
     def upsert_batch(arrived: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
             return
-        summaries = arrived
-        wins = arrived.where(F.col("wins") == 1).select("player", "last_match.place")
-        # Two work folders take turns, so that a batch never overwrites what its own replay would read.
-        work_dir, previous_work_dir = (f"{output_dir}/open_streaks/{turn % 2}" for turn in [batch_id, batch_id - 1])
-        if table.exists():
-            summaries = summaries.unionByName(table.read_matching(arrived).drop("win_streak"))
-            wins = wins.unionByName(spark.read.parquet(f"{previous_work_dir}/wins"))
-
+        arrived = arrived.checkpoint()
+        summaries = arrived.unionByName(table.read_matching(arrived).drop("win_streak"))
         merged = summaries.groupBy("player").agg(
             *[F.sum(name).alias(name) for name in ["matches", "wins", "rank_sum", "ranked_matches"]],
             *[F.max(name).alias(name) for name in ["last_match", "last_loss", "last_injury_date"]],
             F.min("best_rank").alias("best_rank"),
         )
-        merged.write.mode("overwrite").parquet(f"{work_dir}/players")
-        changed = spark.read.parquet(f"{work_dir}/players")
+        changed = merged.checkpoint()
+
+        def unbroken(wins: DataFrame) -> DataFrame:
+            wins = salted_join(wins, changed.select("player", "last_loss"), ["player"], spread_by=["place"])
+            return wins.where(F.col("last_loss").isNull() | (F.col("place") > F.col("last_loss"))).drop("last_loss")
 
-        wins = wins.join(changed.select("player", "last_loss"), "player", "left")
-        unbroken = wins.where(F.col("last_loss").isNull() | (F.col("place") > F.col("last_loss")))
-        unbroken.drop("last_loss").write.mode("overwrite").parquet(f"{work_dir}/wins")
-        streaks = spark.read.parquet(f"{work_dir}/wins").groupBy("player").agg(F.count("*").alias("win_streak"))
+        streak_wins.upsert(unbroken(arrived.where(F.col("wins") == 1).select("player", "last_match.place")), batch_id)
+        streaks = unbroken(streak_wins.read(near=changed)).groupBy("player").agg(F.count("*").alias("win_streak"))
         table.upsert(changed.join(streaks, "player", "left").fillna({"win_streak": 0}), batch_id)
 
     query = (

@@ -12,8 +12,10 @@ from matchform.sources.match_files import (
     RECORDS_PER_RUN,
     combine_match_files,
     combine_match_folder,
+    delivered_files,
     file_header_audit,
     parse_files,
+    read_records,
 )
 from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from tests.tables import RECEIVED, assert_same_rows, defined_rows, messy_tables, write_tables
@@ -86,3 +88,31 @@ def test_a_large_file_is_spread_over_tasks_and_keeps_its_record_numbers(spark, t
     assert sorted(row[:2] for row in rows) == [(number, number) for number in range(1, size + 1)]
     assert len({row.task for row in rows}) > 2
     assert file_header_audit(spark, data_dir).first().accepted_records == size
+
+
+def test_files_in_a_folder_give_the_records_of_the_same_files_in_a_table(spark, tmp_path):
+    files = {name: content for name, _, content in messy_tables()["match_files"]} | {
+        "_2024.csv": "score\n6-0\n",
+        ".2025.csv": '\ufeff"score",minutes\r\n\r\n"6-1\r\n6-2","61"\r\n,\r\n#1,2,\r\n"a\nb",2,3\r\n 6-3 ',
+        "[a] {b}*100%+1.csv": "\ufeff\n\nscore,notes\n6-2,x\n",
+        "nothing.csv": "",
+    }
+    (tmp_path / "drop").mkdir()
+    for name, content in files.items():
+        (tmp_path / "drop" / name).write_bytes(content.encode())
+    data_dir = write_tables(tmp_path, match_files=[(name, RECEIVED, content) for name, content in files.items()])
+    from_table, from_folder = (
+        sorted(read_records(delivered_files(spark, data_dir, folder)).drop("received_at").collect())
+        for folder in [None, str(tmp_path / "drop")]
+    )
+    assert from_folder == from_table
+    assert [row.score for row in from_folder if row.file_name == "_2024.csv"] == ["6-0"]
+
+
+def test_a_header_may_have_any_number_of_extra_columns(spark, tmp_path):
+    names = ["score", *(f"x{number}" for number in range(1_001))]
+    content = ",".join(names) + "\n" + ",".join(name.upper() for name in names)
+    data_dir = write_tables(tmp_path / "in", match_files=[("wide.csv", RECEIVED, content)])
+    assert combine_match_files(spark, data_dir, str(tmp_path)).select("score").collect() == [("SCORE",)]
+    stored = spark.read.options(**CSV_READ_OPTIONS).csv(f"{tmp_path}/combined_matches").first()
+    assert [stored[name] for name in names] == [name.upper() for name in names]

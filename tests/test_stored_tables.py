@@ -111,8 +111,10 @@ def test_a_refresh_writes_only_new_and_revised_rows_and_can_be_repeated(spark, t
     for _ in range(2):
         refreshed = incremental.refresh_features_after_late_matches(spark, data_dir, output_dir)
         assert_same_rows(refreshed.toArrow(), defined_rows("refresh_features_after_late_matches", data_dir))
-    written = spark.read.parquet(f"{output_dir}/history_features/*-changes").select("match_id", "player", "status")
-    assert sorted(written.collect()) == [(2, "A", "revised"), (4, "A", "new"), (4, "F", "new")]
+    written = spark.read.parquet(f"{output_dir}/history_features/*-changes/*").select("match_id", "player")
+    assert sorted(written.collect()) == [(2, "A"), (4, "A"), (4, "F")]
+    touched = refreshed.where(F.col("status") != "kept").select("match_id", "player", "status")
+    assert sorted(touched.collect()) == [(2, "A", "revised"), (4, "A", "new"), (4, "F", "new")]
 
 
 def test_syncing_replaces_the_tables_and_rebuilds_the_view(spark, messy_dir, empty_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the arrival order, the batch boundaries and the stops in between."""
 
 import random
+import shutil
 
 import pytest
 
@@ -41,15 +42,28 @@ def test_shuffled_deliveries_with_a_replayed_batch_give_the_batch_result(spark,
     assert_same_rows(result.toArrow(), defined_rows(name, messy_dir))
 
 
-def test_match_versions_can_keep_their_state_in_rocksdb(spark, messy_dir, tmp_path):
-    session = spark.newSession()
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+@pytest.mark.parametrize("name", SOURCES)
+def test_before_the_first_file_the_table_is_empty(spark, empty_dir, tmp_path, name):
+    shutil.copytree(empty_dir, tmp_path / "in", ignore=shutil.ignore_patterns(f"{SOURCES[name]}.parquet"))
+    (tmp_path / "in" / f"{SOURCES[name]}.parquet").mkdir()
+    assert_same_rows(getattr(streams, name)(spark, str(tmp_path / "in")).toArrow(), defined_rows(name, empty_dir))
+
+
+def test_a_half_written_batch_is_not_read(spark, tmp_path):
+    data_dir, table_dir = write_tables(tmp_path / "in", match_log=numbered([record()])), tmp_path / "match_weather"
+    streams.stream_enrich_matches(spark, data_dir, str(tmp_path))
+    shutil.copytree(table_dir / "batch=0", table_dir / "batch=1", ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    assert streams.stream_enrich_matches(spark, data_dir, str(tmp_path)).count() == 1
+
+
+def test_match_versions_keep_their_state_in_rocksdb(spark, messy_dir, tmp_path):
     log = messy_tables()["match_log"]
     for part in range(2):
         data_dir = write_tables(tmp_path / "in", part, match_log=log[part::2])
-        versions = streams.stream_latest_match_versions(session, data_dir, str(tmp_path / "out"))
+        versions = streams.stream_latest_match_versions(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(versions.toArrow(), defined_rows("stream_latest_match_versions", messy_dir))
+    assert streams.ROCKSDB_STATE_STORE in (tmp_path / "out/checkpoints/match_versions/offsets/0").read_text()
+    assert spark.conf.get(streams.STATE_STORE_SETTING, None) is None
 
 
 def test_a_late_loss_cuts_a_winning_streak_where_it_belongs(spark, tmp_path):
