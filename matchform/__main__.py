@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,20 +35,20 @@ JOB_MODULES = [
 OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = tuple(JOB_MODULES)) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name. A job is a function whose first two parameters are ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and store or show what it returns."""
-    jobs = find_jobs()
-    parser = argparse.ArgumentParser(prog="matchform", description="Tennis match analytics on Spark.")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = tuple(JOB_MODULES)) -> None:
+    """Run the job of these modules that the arguments name, and store or show what it returns."""
+    jobs = find_jobs(modules)
+    parser = argparse.ArgumentParser(prog="matchform", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         description = inspect.getdoc(job)
