@@ -67,9 +67,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), items.unionByName(telling_lines))
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1,024 tokens; return the pieces with their token ids and a checksum of them."""
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack every row into sequences of 1,024 tokens, and return the pieces with their token ids and a checksum of them.
+
+    A null or empty text is the end token alone, and a repeated row is packed each time.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_sequences(docs, tokenizer_file, sequence_length=1024).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
