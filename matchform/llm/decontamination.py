@@ -33,20 +33,27 @@ MAX_WALKS = 512
 CALIBRATION_COPIES = 200
 WALKS_PER_BATCH = 1 << 14
 
-GRAM_TABLE_BITS = 22
+# A screen knows the grams of at most this many items and bytes. Clean text shares too many grams with a larger set.
+SCREEN_ITEMS = 16
+SCREEN_BYTES = 4096
+GRAM_TABLE_BITS = 20
+
 BLOCK_ITEMS = 2000
 BLOCK_BYTES = 1 << 20
 
 
 class Band(NamedTuple):
-    """The LSH tables of the items of similar length, merged into one sorted array of ``keys`` with their ``items``."""
+    """The LSH tables of the items of similar length, merged into one sorted array of ``keys`` with their ``items``.
+
+    Each of the ``screens`` is its number, and for a copy of one of its items the greatest length, the fewest intact
+    grams and the fewest different ones.
+    """
 
     width: int
     walks: int
     keys: np.ndarray
     items: np.ndarray
-    longest_copy: int
-    fewest_grams: int
+    screens: list[tuple[int, int, int, int]]
 
 
 def normalise(text: bytes) -> bytes:
@@ -120,56 +127,82 @@ def calibrated_embedding(items: list[bytes], max_edit_rate: float, target_recall
 
 def index_items(
     items: list[bytes], gram: int, max_edit_rate: float, target_recall: float, seed: int
-) -> tuple[list[tuple], np.ndarray]:
-    """The bands of items sorted by length, and a table whose bit ``band % 8`` marks the grams of that band's items."""
-    bands, gram_table = [], np.zeros(1 << GRAM_TABLE_BITS, np.uint8)
+) -> tuple[list[tuple], list[np.ndarray]]:
+    """The bands of items sorted by length, and the gram tables, each with one bit for each of eight screens."""
+    bands, gram_tables, screen_numbers = [], [], itertools.count()
     for _, members in itertools.groupby(enumerate(items), lambda entry: int(math.log(len(entry[1]), BAND_RATIO))):
         numbers, texts = map(list, zip(*members))
-        for text in texts:
-            gram_table[gram_slots(text, gram)[: len(text) - gram + 1]] |= 1 << len(bands) % 8
+        screens, per_screen = [], max(min(SCREEN_ITEMS, SCREEN_BYTES // len(texts[0])), 1)
+        for first in range(0, len(texts), per_screen):
+            screen, group = next(screen_numbers), texts[first : first + per_screen]
+            if screen % 8 == 0:
+                gram_tables.append(np.zeros(1 << GRAM_TABLE_BITS, np.uint8))
+            grams = [gram_slots(text, gram)[: len(text) - gram + 1] for text in group]
+            gram_tables[-1][np.concatenate(grams)] |= 1 << screen % 8
+            spoilt = np.array([[int(max_edit_rate * len(text)) * gram] for text in group])
+            kept = np.array([[len(own), len(np.unique(own))] for own in grams]) - spoilt
+            longest_copy = len(group[-1]) + int(max_edit_rate * len(group[-1]))
+            screens.append((screen, longest_copy, *kept.min(axis=0).tolist()))
+
         embedding = calibrated_embedding(texts, max_edit_rate, target_recall, seed)
         keys = embedding.keys([text[shift:] for text in texts for shift in range(STRIDE)]).ravel()
         order = np.argsort(keys)
         owners = np.array(numbers, np.int32).repeat(len(keys) // len(numbers))
-        lengths = np.array([len(text) for text in texts])
-        edits = (max_edit_rate * lengths).astype(int)
-        # An edit spoils at most ``gram`` of an item's grams.
-        longest_copy, fewest_grams = (lengths + edits).max(), (lengths - gram + 1 - edits * gram).min()
-        bands.append((embedding.width, embedding.walks, keys[order], owners[order], longest_copy, int(fewest_grams)))
-    return bands, gram_table
+        bands.append((embedding.width, embedding.walks, keys[order], owners[order], screens))
+    return bands, gram_tables
+
+
+def screened_windows(
+    screen: tuple[int, int, int, int], slots: np.ndarray, all_flags: list[np.ndarray], bounds: np.ndarray
+) -> np.ndarray:
+    """The starts of the windows around which one text holds as many of a screen's grams as a copy would."""
+    number, length, fewest_grams, fewest_different = screen
+    flags, bit = all_flags[number // 8], number % 8
+    # A copy begins up to one stride before its first window.
+    reach = math.ceil(length / STRIDE)
+    hits = np.bitwise_count(flags.view(np.uint64) & np.uint64(0x0101010101010101 << bit))
+    totals = np.cumsum(np.pad(hits, (2, reach)), dtype=np.int32)
+    starts = STRIDE * np.flatnonzero(totals[reach + 1 : -1] - totals[: len(hits)] >= fewest_grams)
+
+    # A text that repeats one common word passes that count, but not the slower one of different grams.
+    passed = []
+    for batch in np.array_split(starts[:, None], len(starts) * length // (1 << 17) + 1):
+        rows = np.searchsorted(bounds, batch, side="right") - 1
+        places = np.clip(batch + np.arange(1 - STRIDE, length), bounds[rows], bounds[rows + 1] - 1)
+        known = np.sort(np.where(flags.take(places) & (1 << bit), slots.take(places).astype(np.int32), -1))
+        passed.append(batch[np.count_nonzero(np.diff(known, prepend=-1), axis=1) >= fewest_different, 0])
+    return np.concatenate(passed)
 
 
 def candidates(
-    texts: list[bytes], bands: list[tuple[Band, Embedding]], gram_table: np.ndarray, gram: int
+    texts: list[bytes], bands: list[tuple[Band, Embedding]], gram_tables: list[np.ndarray], gram: int
 ) -> Iterator[tuple[int, int, int]]:
     """The text, window start and item of every window that shares an LSH key with an item.
 
-    A window is embedded only if enough grams around it occur somewhere in the band. Every true copy passes that count,
-    so it loses nothing and spares the walks on almost all clean text.
+    A window is embedded only if enough grams around it are known to one of the band's screens. An edit spoils at most
+    ``gram`` of them, so every true copy passes, while almost all clean text is spared the walks.
     """
     padded = [text + bytes(STRIDE - len(text) % STRIDE) for text in texts]
-    bounds = np.cumsum([0, *map(len, padded)]) // STRIDE
-    flags = gram_table.take(gram_slots(b"".join(padded), gram)).view(np.uint64)
-    for number, (band, embedding) in enumerate(bands):
-        # A copy begins up to one stride before its first window.
-        reach = math.ceil(band.longest_copy / STRIDE)
-        hits = np.bitwise_count(flags & np.uint64(0x0101010101010101 << number % 8))
-        totals = np.cumsum(np.pad(hits, (2, reach)), dtype=np.int32)
-        windows = np.flatnonzero(totals[reach + 1 : -1] - totals[: len(hits)] >= band.fewest_grams)
-        rows = np.searchsorted(bounds, windows, side="right") - 1
-        first, stop = np.maximum(windows - 1, bounds[rows]), np.minimum(windows + reach, bounds[rows + 1])
-        in_own_text = totals[stop + 1] - totals[first + 1] >= band.fewest_grams
-        places = np.column_stack([rows, (windows - bounds[rows]) * STRIDE])[in_own_text]
+    bounds = np.cumsum([0, *map(len, padded)])
+    slots = gram_slots(b"".join(padded), gram)
+    flags = [table.take(slots) for table in gram_tables]
+    for band, embedding in bands:
+        starts = np.unique(np.concatenate([screened_windows(screen, slots, flags, bounds) for screen in band.screens]))
+        rows = np.searchsorted(bounds, starts, side="right") - 1
+        places = np.column_stack([rows, starts - bounds[rows]])
 
         for offset in range(0, len(places), 1024):
             batch = places[offset : offset + 1024].tolist()
             keys = embedding.keys([texts[row][start : start + band.width] for row, start in batch])
+            # Looked up in sorted order, the keys stay in the processor's cache.
+            order = np.argsort(keys, axis=None)
+            owners, keys = order // keys.shape[1], keys.take(order)
             lows = np.searchsorted(band.keys, keys)
-            found = np.nonzero(band.keys.take(lows, mode="clip") == keys)
+            found = band.keys.take(lows, mode="clip") == keys
             highs = np.searchsorted(band.keys, keys[found], side="right")
             pairs = {
                 (window, item)
-                for window, low, high in zip(found[0].tolist(), lows[found].tolist(), highs.tolist())
+                for window, low, high in zip(owners[found].tolist(), lows[found].tolist(), highs.tolist())
                 for item in band.items[low:high].tolist()
             }
             yield from ((*batch[window], item) for window, item in sorted(pairs))
@@ -202,12 +235,12 @@ def search_block(
     index = corpus.sparkSession.sparkContext.broadcast((entries, *tables))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, band_fields, gram_table = index.value
+        items, band_fields, gram_tables = index.value
         bands = [(band, Embedding(band.width, band.walks, seed)) for band in map(Band._make, band_fields)]
         for batch in batches:
             for part, run in text_slices(batch["text"], 1 << 21):
                 texts, distances = [normalise(text) for text in run.to_pylist()], {}
-                for row, start, number in candidates(texts, bands, gram_table, gram):
+                for row, start, number in candidates(texts, bands, gram_tables, gram):
                     item = items[number][0]
                     allowed = int(max_edit_rate * len(item))
                     to_beat, margin = distances.get((row, number), allowed + 1), 2 * (allowed + STRIDE)
