@@ -11,7 +11,8 @@ The benchmark is indexed in blocks of bounded size, and the corpus is scanned on
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,9 @@ from matchform.sources.storage import new_scratch_dir
 STRIDE = 8
 # Items whose lengths are within this factor share a window width.
 BAND_RATIO = 1.25
+# Walks drift apart over longer strings, so a longer item is indexed in equal parts. One of them has at most its share
+# of a copy's edits, and leads to the whole.
+LONGEST_PART = 400
 
 KEYS_PER_WALK = 8
 SAMPLES_PER_KEY = 8
@@ -210,6 +214,8 @@ def candidates(
 
 def substring_edit_distance(item: bytes, text: bytes) -> int:
     """The fewest edits that turn ``item`` into some substring of ``text``, by Myers' bit-parallel algorithm."""
+    if item in text:
+        return 0
     places = [0] * 256
     for place, byte in enumerate(item):
         places[byte] |= 1 << place
@@ -225,29 +231,45 @@ def substring_edit_distance(item: bytes, text: bytes) -> int:
     return best
 
 
+def closest_copy(item: bytes, text: bytes, starts: Iterable[int], allowed: int) -> int:
+    """The exact edit distance of the item from the text around these likely starts, if it is at most ``allowed``."""
+    margin, regions = 2 * (allowed + STRIDE), []
+    for start in sorted(starts):
+        first = regions.pop()[0] if regions and start - margin <= regions[-1][1] else max(start - margin, 0)
+        regions.append((first, start + len(item) + margin))
+    stretches = [text[first:stop] for first, stop in regions]
+    long_enough = (stretch for stretch in stretches if len(stretch) >= len(item) - allowed)
+    return min((substring_edit_distance(item, stretch) for stretch in long_enough), default=allowed + 1)
+
+
 def search_block(
     corpus: DataFrame, entries: list[tuple[bytes, int | None]], max_edit_rate: float, target_recall: float, seed: int
 ) -> DataFrame:
     """The verified copies in ``corpus`` of one block of normalised items with their ids."""
-    entries = sorted(entries, key=lambda entry: (len(entry[0]), entry[0]))
+    parts = []
+    for number, (item, _) in enumerate(entries):
+        cuts = np.linspace(0, len(item), math.ceil(len(item) / LONGEST_PART) + 1, dtype=int).tolist()
+        parts += [(item[first:stop], number, first) for first, stop in itertools.pairwise(cuts)]
+    parts.sort(key=lambda part: (len(part[0]), part[0]))
     gram = max(length for length in range(1, 9) if length * max_edit_rate < 0.75)
-    tables = index_items([item for item, _ in entries], gram, max_edit_rate, target_recall, seed)
-    index = corpus.sparkSession.sparkContext.broadcast((entries, *tables))
+    tables = index_items([text for text, _, _ in parts], gram, max_edit_rate, target_recall, seed)
+    index = corpus.sparkSession.sparkContext.broadcast((entries, [part[1:] for part in parts], *tables))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, band_fields, gram_tables = index.value
+        items, origins, band_fields, gram_tables = index.value
         bands = [(band, Embedding(band.width, band.walks, seed)) for band in map(Band._make, band_fields)]
         for batch in batches:
-            for part, run in text_slices(batch["text"], 1 << 21):
-                texts, distances = [normalise(text) for text in run.to_pylist()], {}
-                for row, start, number in candidates(texts, bands, gram_tables, gram):
+            for rows, run in text_slices(batch["text"], 1 << 21):
+                texts, starts, distances = [normalise(text) for text in run.to_pylist()], defaultdict(set), {}
+                for row, start, part in candidates(texts, bands, gram_tables, gram):
+                    number, offset = origins[part]
+                    starts[row, number].add(start - offset)
+                for (row, number), likely_starts in starts.items():
                     item = items[number][0]
                     allowed = int(max_edit_rate * len(item))
-                    to_beat, margin = distances.get((row, number), allowed + 1), 2 * (allowed + STRIDE)
-                    around = texts[row][max(start - margin, 0) : start + len(item) + margin]
-                    if to_beat and (distance := substring_edit_distance(item, around)) < to_beat:
+                    if (distance := closest_copy(item, texts[row], likely_starts, allowed)) <= allowed:
                         distances[row, number] = distance
-                found = pa.array([part.start + row for row, _ in distances], pa.int64())
+                found = pa.array([rows.start + row for row, _ in distances], pa.int64())
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].take(found),
@@ -272,7 +294,7 @@ def find_leaks(
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case and the kind of white space are ignored. A document
     holds an item if some stretch of it is within ``max_edit_rate`` byte edits per byte of the item. Unedited copies are
-    always found, wherever they lie in however long a text. ``target_recall`` applies to copies with all allowed edits.
+    always found, however long the item or the text. ``target_recall`` applies to copies with all allowed edits.
 
     Items that are null or shorter than ``min_item_bytes`` would match by chance and are ignored. Null and empty texts
     hold nothing, and an empty table on either side gives no rows. Repeated rows count once, null ids are reported as
