@@ -11,6 +11,7 @@ the anchor, whose hash names their bucket.
 4. Walk the LCP intervals of that suffix array, extending the matches to the left, and cut the repeats out of the texts.
 """
 
+import itertools
 import math
 import random
 from bisect import bisect_left
@@ -31,6 +32,7 @@ KEY_BYTES = 8
 SHALLOW_DEPTH = 32
 
 WINDOWS_PER_SCAN = 1 << 20
+PIECES_PER_BATCH = 50_000
 PIECES_PER_SHARD = 20_000
 SPLIT_WAYS = 4
 
@@ -201,10 +203,12 @@ def repeated_spans(texts: DataFrame, min_length: int, max_bucket_pieces: int) ->
         for batch in batches:
             for rows, run in text_slices(batch["text"]):
                 numbered = enumerate(run.to_pylist(), rows.start)
-                found = [(row, *piece) for row, text in numbered for piece in cut_pieces(text, min_length, choices)]
-                row, bucket, digest, *place = np.array(found, np.uint64).reshape(-1, 6).view(np.int64).T
-                columns = [batch["doc"].take(row), bucket, digest, *(column.astype(np.int32) for column in place)]
-                yield pa.record_batch(columns, ["doc", "bucket", "digest", "start", "length", "anchor"])
+                found = ((row, *piece) for row, text in numbered for piece in cut_pieces(text, min_length, choices))
+                # A text that repeats one byte has a piece per byte.
+                while some := list(itertools.islice(found, PIECES_PER_BATCH)):
+                    row, bucket, digest, *place = np.array(some, np.uint64).view(np.int64).T
+                    columns = [batch["doc"].take(row), bucket, digest, *(column.astype(np.int32) for column in place)]
+                    yield pa.record_batch(columns, ["doc", "bucket", "digest", "start", "length", "anchor"])
 
     def fetch_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,8 +43,8 @@ def test_measurements_by_hand(spark, tmp_path):
 
 
 def test_each_policy_version_reads_its_own_bits(ledger):
-    kept = {version: {row.doc_id for row in apply_policy(ledger, version).collect() if row.kept} for version in [1, 2, 3]}
-    assert kept == {1: {0, 1, 2, 3, 5}, 2: {0, 1, 5}, 3: {0, 5}}
+    for version, kept in {1: {0, 1, 2, 3, 5}, 2: {0, 1, 5}, 3: {0, 5}}.items():
+        assert {row.doc_id for row in apply_policy(ledger, version).collect() if row.kept} == kept
     assert sorted(apply_policy(ledger).collect())[3].failed_rules == ["many_symbols", "mostly_capitals"]
 
 
