@@ -254,13 +254,15 @@ def search_block(
     gram = max(length for length in range(1, 9) if length * max_edit_rate < 0.75)
     tables = index_items([text for text, _, _ in parts], gram, max_edit_rate, target_recall, seed)
     index = corpus.sparkSession.sparkContext.broadcast((entries, [part[1:] for part in parts], *tables))
+    # A copy that lacks its first bytes may open a text, so windows start earlier, in bytes that no item holds.
+    lead = b"\n" * int(max_edit_rate * LONGEST_PART)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, origins, band_fields, gram_tables = index.value
         bands = [(band, Embedding(band.width, band.walks, seed)) for band in map(Band._make, band_fields)]
         for batch in batches:
             for rows, run in text_slices(batch["text"], 1 << 21):
-                texts, starts, distances = [normalise(text) for text in run.to_pylist()], defaultdict(set), {}
+                texts, starts, distances = [lead + normalise(text) for text in run.to_pylist()], defaultdict(set), {}
                 for row, start, part in candidates(texts, bands, gram_tables, gram):
                     number, offset = origins[part]
                     starts[row, number].add(start - offset)
