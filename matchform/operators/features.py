@@ -510,7 +510,10 @@ def home_ground(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
     venues = with_city(log.select("tourney_name").distinct(), rules).drop("rule_priority")
-    venues = salted_join(venues, hosts, ["target_city"], spread_by=["tourney_name"], how="left")
+    # Stored, the venues have a known size, and while that allows they are broadcast and the log is not shuffled.
+    venues_path = new_scratch_dir(spark, "venues")
+    salted_join(venues, hosts, ["target_city"], spread_by=["tourney_name"], how="left").write.parquet(venues_path)
+    venues = spark.read.parquet(venues_path)
     matches = clean(parse_matches(salted_join(log, venues, ["tourney_name"], spread_by=["match_id"], how="left")))
     return add_home_ground(to_timeline(matches, ["target_city", "tourney_ioc"])).select(
         *ROW_KEY, "player", "player_ioc", "target_city", "tourney_ioc", "is_home_ground"

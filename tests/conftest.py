@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
         .config("spark.buffer.pageSize", "1m")
         .config("spark.broadcast.blockSize", "128k")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
