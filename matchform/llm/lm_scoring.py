@@ -9,7 +9,8 @@ scores the corpus in one pass. A larger one stays in its shards and the probes t
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,10 @@ PROBE_BITS = 5
 MAX_WEIGHT = 0.4
 HALF_WEIGHT_COUNT = 10
 
-SLICE_BYTES = 1 << 22
+# The text that a task counts, or scores, at a time.
+COUNTING_BYTES = 1 << 21
+SCORING_BYTES = 1 << 18
+
 TEXT_BYTES_PER_SHARD = 1 << 23
 MIN_SHARDS = 64
 
@@ -103,7 +107,7 @@ def shard_ranges(keys: np.ndarray, shard_bits: int) -> Iterator[tuple[int, slice
     return ((int(shards[start]), slice(start, stop)) for start, stop in zip(bounds, bounds[1:]))
 
 
-def filter_bits(keys: np.ndarray, rung: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+def filter_bits(keys: np.ndarray, rung: int, words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit word of the filter and the bits in it that stand for each key having reached the rung."""
     hashes = scramble(keys + np.uint64(rung * 0x9E3779B97F4A7C15 % 2**64))
     bits = np.zeros_like(hashes)
@@ -127,19 +131,23 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return bloom
 
 
-class Shard:
-    """One shard of a model: its filter, and the exact counts of its tokens."""
+class Tables(NamedTuple):
+    """Consecutive shards in memory: their filters end to end, and the exact counts of their tokens."""
 
-    def __init__(self, bloom: bytes, vocabulary: bytes) -> None:
-        self.bloom = np.frombuffer(bloom, np.uint64)
-        self.tokens, self.counts = np.frombuffer(vocabulary, np.uint64).reshape(2, -1)
+    first_shard: int
+    bloom_starts: np.ndarray
+    bloom: np.ndarray
+    tokens: np.ndarray
+    counts: np.ndarray
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, keys: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        shards = (keys >> 1 >> (63 - shard_bits)).view(np.int64) - self.first_shard
+        starts, sizes = self.bloom_starts[shards], np.diff(self.bloom_starts)[shards]
         heights, exact = np.zeros((2, len(keys)), np.int64)
         climbing, rung = np.arange(len(keys)), 0
         while len(climbing) and rung < len(RUNGS) - 1:
-            words, bits = filter_bits(keys[climbing], rung, len(self.bloom))
-            climbing, rung = climbing[self.bloom[words] & bits == bits], rung + 1
+            words, bits = filter_bits(keys[climbing], rung, sizes[climbing])
+            climbing, rung = climbing[self.bloom[starts[climbing] + words] & bits == bits], rung + 1
             heights[climbing] = rung
         heights[(heights == 1) & (keys & 1 == 0)] = 0
         if len(self.tokens):
@@ -149,6 +157,16 @@ class Shard:
         return heights, exact
 
 
+def load_tables(stored: Iterable[tuple[int, bytes, bytes]], shards: range) -> Tables:
+    """Put rows of shard, filter and vocabulary together. A shard without a row is empty."""
+    entries = {shard: (bloom, vocabulary) for shard, bloom, vocabulary in stored}
+    blooms, vocabularies = zip(*(entries.get(shard, (bytes(8), b"")) for shard in shards))
+    tokens, counts = map(np.concatenate, zip(*(np.frombuffer(part, np.uint64).reshape(2, -1) for part in vocabularies)))
+    bloom_starts = np.cumsum([0, *map(len, blooms)]) // 8
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return Tables(shards.start, bloom_starts, np.frombuffer(b"".join(blooms), np.uint64), tokens, counts)
+
+
 def fit_ngram_model(docs: DataFrame, order: int = 3) -> NgramModel:
     """Count the n-grams of up to ``order`` tokens in all texts, and store the model in the shared checkpoint folder.
 
@@ -165,7 +183,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 3) -> NgramModel:
     # However frequent an n-gram is, it leaves each slice of text only once.
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch["text"], SLICE_BYTES):
+            for _, texts in text_slices(batch["text"], COUNTING_BYTES):
                 keys, _ = ngram_keys(texts, order, shard_bits)
                 keys, counts = np.unique(keys[keys != 0], return_counts=True)
                 parts = {shard: pack(keys[part], counts[part]) for shard, part in shard_ranges(keys, shard_bits)}
@@ -192,7 +210,9 @@ def fit_ngram_model(docs: DataFrame, order: int = 3) -> NgramModel:
 
     path = new_scratch_dir(spark, "ngram-model")
     subtotals = docs.select("text").mapInArrow(count_slices, "shard long, counts binary")
-    subtotals.groupBy("shard").applyInArrow(build_shard, SHARD_SCHEMA).write.parquet(path)
+    tasks = min(1 << shard_bits, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = subtotals.withColumn("number", F.col("shard").cast("int")).repartitionById(tasks, "number")
+    dealt.groupBy("number").applyInArrow(build_shard, SHARD_SCHEMA).write.parquet(path)
     shards = spark.read.parquet(path)
     totals = shards.agg(F.sum("tokens"), F.sum("types"), F.sum(F.length("bloom") + F.length("vocabulary"))).first()
     return NgramModel(shards, order, shard_bits, *(total or 0 for total in totals))
@@ -202,7 +222,7 @@ def score_batch(
     batch: pa.RecordBatch, look_up: Lookup, order: int, shard_bits: int, total: float
 ) -> Iterator[pa.RecordBatch]:
     """Rows of ``SCORE_SCHEMA``. Each length of n-gram is interpolated with the probability of the next shorter."""
-    for rows, texts in text_slices(batch["text"], SLICE_BYTES // 2):
+    for rows, texts in text_slices(batch["text"], SCORING_BYTES):
         keys, starts = ngram_keys(texts, order, shard_bits)
         distinct, places = np.unique(keys, return_inverse=True)
         heights, exact = look_up(distinct)
@@ -236,19 +256,14 @@ def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 2
     order, shard_bits, total = model.order, model.shard_bits, model.tokens + ADDED_COUNT * (model.types + 1)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     shards = model.shards.select("shard", "bloom", "vocabulary")
-    no_entries = (bytes(8), b"")
 
     if model.n_bytes <= max_broadcast_bytes:
-        held = spark.sparkContext.broadcast({row.shard: row[1:] for row in shards.toLocalIterator()})
-
-        def look_up_locally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            ranges = shard_ranges(keys, shard_bits)
-            found = [Shard(*held.value.get(shard, no_entries)).look_up(keys[part]) for shard, part in ranges]
-            return tuple(np.concatenate(column) for column in zip(*found))
+        fields = spark.sparkContext.broadcast(tuple(load_tables(shards.toLocalIterator(), range(1 << shard_bits))))
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            look_up = partial(Tables(*fields.value).look_up, shard_bits=shard_bits)
             for batch in batches:
-                yield from score_batch(batch, look_up_locally, order, shard_bits, total)
+                yield from score_batch(batch, look_up, order, shard_bits, total)
 
         return texts.mapInArrow(score_partition, SCORE_SCHEMA)
 
@@ -256,19 +271,20 @@ def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 2
     # many keys as it was built from.
     text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
     copies = math.ceil(text_bytes / (TEXT_BYTES_PER_SHARD << shard_bits))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(text_bytes / SLICE_BYTES)))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(text_bytes / COUNTING_BYTES)))
 
     def ask(block_docs: pa.Table) -> pa.Table:
-        slices = text_slices(block_docs["text"].combine_chunks(), SLICE_BYTES)
+        slices = text_slices(block_docs["text"].combine_chunks(), COUNTING_BYTES)
         keys, _ = np.unique(np.hstack([ngram_keys(run, order, shard_bits)[0] for _, run in slices]), return_counts=True)
         parts = {shard: pack(keys[part]) for shard, part in shard_ranges(keys, shard_bits)}
         askers = pa.repeat(block_docs["block"][0], len(parts))
         return pa.table({"asker": askers, "shard": list(parts), "keys": list(parts.values())})
 
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        entries = (stored["bloom"][0].as_py(), stored["vocabulary"][0].as_py()) if stored.num_rows else no_entries
-        shard, asked = Shard(*entries), (unpack(keys, 1)[0] for keys in questions["keys"].to_pylist())
-        found = pa.array([pack(keys, *shard.look_up(keys)) for keys in asked], pa.binary())
+    def answer(group: tuple[pa.Scalar, ...], questions: pa.Table, stored: pa.Table) -> pa.Table:
+        shard = group[0].as_py()
+        tables = load_tables(zip(*stored.drop_columns("copy").to_pydict().values()), range(shard, shard + 1))
+        asked = (unpack(keys, 1)[0] for keys in questions["keys"].to_pylist())
+        found = pa.array([pack(keys, *tables.look_up(keys, shard_bits)) for keys in asked], pa.binary())
         return pa.table({"asker": questions["asker"], "shard": questions["shard"], "found": found})
 
     def score_block(block_docs: pa.Table, answers: pa.Table) -> pa.Table:
