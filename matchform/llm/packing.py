@@ -27,7 +27,7 @@ from matchform.sources.storage import new_scratch_dir
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The leftovers of this many partitions are merged by one task.
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 8
 ROWS_PER_BATCH = 2048
 
 PIECE_SCHEMA = (
@@ -138,7 +138,7 @@ def pack_sequences(
 
     Returns one row per piece of a document: ``doc_id``, the piece's ``start`` and ``length`` among the ``doc_tokens``
     of its document, its ``sequence_id``, its ``offset`` among the ``sequence_tokens`` there, and its ``token_ids`` as
-    little-endian unsigned 32-bit numbers. Sequence ids are unique but not consecutive. Apart from one sequence per 64
+    little-endian unsigned 32-bit numbers. Sequence ids are unique but not consecutive. Apart from one sequence per 8
     partitions, none is more than ``max_padding`` short.
 
     A null or empty text is the end id alone, and a long text spans several sequences. The spelling of a special token

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from matchform.llm.packing import Piece, best_fit, merge_leftovers, pack_sequences, packing_layout
+from matchform.llm.packing import PARTITIONS_PER_MERGE, Piece, best_fit, merge_leftovers, pack_sequences, packing_layout
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 
 
@@ -74,7 +74,8 @@ def test_the_layout_covers_the_ids_of_the_tokenizers_library(spark, sample_dir,
 
 
 def test_odd_rows_are_all_packed(spark, tokenizer_file, ids_of):
-    pieces = pack_sequences(odd_documents(spark), tokenizer_file, sequence_length=64, max_padding=0).collect()
+    docs = odd_documents(spark).repartition(5)
+    pieces = pack_sequences(docs, tokenizer_file, sequence_length=64, max_padding=0).collect()
     packed = Counter(
         (piece.doc_id, place, token)
         for piece in pieces
@@ -84,6 +85,12 @@ def test_odd_rows_are_all_packed(spark, tokenizer_file, ids_of):
     assert set(sequence_lengths(pieces)[1:]) == {64}
 
 
+def test_sequence_ids_stay_unique_over_several_merge_tasks(spark, tokenizer_file):
+    docs = documents(spark, ["word"] * 200).repartition(PARTITIONS_PER_MERGE + 2)
+    lengths = sequence_lengths(pack_sequences(docs, tokenizer_file, sequence_length=7, max_padding=0).collect())
+    assert sum(lengths) == 400 and set(lengths[2:]) == {7}
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer_file):
     assert pack_sequences(documents(spark, []), tokenizer_file).collect() == []
 
