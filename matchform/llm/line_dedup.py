@@ -17,6 +17,9 @@ from matchform.operators.matches import with_position
 from matchform.operators.skew import with_group_totals
 from matchform.sources.storage import new_scratch_dir
 
+# The rank of what follows the end of a suffix.
+NOTHING = -(1 << 63)
+
 RESULT_COLUMNS = ["removed_lines", "longest_repeat"]
 
 
@@ -33,6 +36,7 @@ def repeated_lines(lines: DataFrame, min_lines: int, min_chars: int) -> DataFram
     too_short = [F.sum("chars").over(in_doc.rowsBetween(0, last)) < min_chars for last in range(min_lines - 1)]
     return repeated.withColumn("stretch", F.col("line") - F.row_number().over(in_doc)).select(
         "doc",
+        "doc_id",
         "line",
         "line_id",
         (F.max("line").over(stretch) - F.col("line") + 1).alias("room"),
@@ -51,35 +55,37 @@ def suffix_array(suffixes: DataFrame) -> DataFrame:
     scratch = new_scratch_dir(spark, "line-ranks")
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_doc = Window.partitionBy("doc").orderBy("line")
+    pair = ["first_half", "second_half"]
     longest_stretch = suffixes.agg(F.max("stretch_lines")).first()[0] or 0
 
     active = suffixes.withColumn("ranks", F.array("line_id")).drop("line_id")
     ranked, span = active.where(F.col("stretch_lines") == 1), 1
     while span < longest_stretch:
         rank = F.element_at("ranks", -1)
-        # A suffix that ends within the span has a null second half, which sorts first.
-        second_half = F.when(F.col("room") > span, F.lead(rank, span).over(in_doc))
         paired = active.where(F.col("stretch_lines") > span).withColumns(
             {
-                "pair": F.struct(rank.alias("first_half"), second_half.alias("second_half")),
+                "first_half": rank,
+                "second_half": F.when(F.col("room") > span, F.lead(rank, span).over(in_doc)).otherwise(NOTHING),
                 "salt": F.pmod(F.xxhash64("doc", "line"), F.lit(salts)),
             }
         )
         # Ranks must rise with the pairs but may have gaps. A frequent pair is sorted once per salt, not per copy.
         new_ranks = (
-            paired.select("pair", "salt")
+            paired.select(*pair, "salt")
             .distinct()
-            .repartitionByRange("pair")
-            .sortWithinPartitions("pair", "salt")
+            .repartitionByRange(*pair)
+            .sortWithinPartitions(*pair, "salt")
             .withColumn("rank", F.monotonically_increasing_id())
-            .withColumn("rank", F.min("rank").over(Window.partitionBy("pair")))
+            .withColumn("rank", F.min("rank").over(Window.partitionBy(*pair)))
         )
         span *= 2
-        doubled = paired.join(new_ranks, ["pair", "salt"]).withColumn("ranks", F.array_append("ranks", F.col("rank")))
+        doubled = paired.join(new_ranks, [*pair, "salt"]).withColumn("ranks", F.array_append("ranks", F.col("rank")))
         doubled.select(active.columns).write.parquet(f"{scratch}/{span}")
         active = spark.read.schema(active.schema).parquet(f"{scratch}/{span}")
         ranked = ranked.unionByName(active.where(F.col("stretch_lines") <= span))
-    return with_position(ranked.drop("stretch_lines"), ["ranks", "doc", "line"]).drop("row_count")
+    # A plain number as the first key settles most comparisons without looking into the arrays.
+    ranked = ranked.drop("stretch_lines").withColumn("line_id", F.col("ranks")[0])
+    return with_position(ranked, ["line_id", "ranks", "doc", "line"]).drop("row_count")
 
 
 def with_common_prefixes(array: DataFrame) -> DataFrame:
@@ -101,6 +107,7 @@ def with_common_prefixes(array: DataFrame) -> DataFrame:
         .withColumn("equal_levels", F.coalesce(F.array_size(F.array_remove(same_ranks, False)), F.lit(0)))
         .select(
             "doc",
+            "doc_id",
             "line",
             "position",
             "needed",
@@ -114,7 +121,7 @@ def with_common_prefixes(array: DataFrame) -> DataFrame:
     continues = (F.lag("at_least").over(in_doc) > 1) & (F.lag(diagonal).over(in_doc) == diagonal)
     pairs = bounded.withColumn("continues", F.coalesce(continues, F.lit(False))).checkpoint()
 
-    line_ids = array.select("doc", F.col("line").alias("probe"), F.col("ranks")[0].alias("line_id"))
+    line_ids = array.select("doc", F.col("line").alias("probe"), "line_id")
     other_ids = line_ids.toDF("other_doc", "other_probe", "other_id")
     unknown_lines = F.sequence(F.col("line") + F.col("at_least"), F.col("line") + F.col("at_most") - 1)
     mismatches = (
@@ -129,7 +136,8 @@ def with_common_prefixes(array: DataFrame) -> DataFrame:
     )
     match_end = F.when(~F.col("continues"), F.coalesce("mismatch", F.col("line") + F.col("at_most")))
     lcp = F.last(match_end, ignorenulls=True).over(in_doc) - F.col("line")
-    return pairs.join(mismatches, ["doc", "line"], "left").select("doc", "line", "position", "needed", lcp.alias("lcp"))
+    measured = pairs.join(mismatches, ["doc", "line"], "left")
+    return measured.select("doc", "doc_id", "line", "position", "needed", lcp.alias("lcp"))
 
 
 def run_occurrences(array: DataFrame, min_lines: int) -> DataFrame:
@@ -160,14 +168,14 @@ def run_occurrences(array: DataFrame, min_lines: int) -> DataFrame:
         blocks.join(following, "position", "left")
         .join(F.broadcast(carried), "block")
         .withColumns({"intervals": intervals, "repeat_lines": F.greatest("lcp", "next_lcp")})
-        .select("doc", "line", "needed", "repeat_lines", F.posexplode("intervals").alias("level", "interval"))
+        .select("doc", "doc_id", "line", "needed", "repeat_lines", F.posexplode("intervals").alias("level", "interval"))
         .withColumn("depth", F.col("level") + 1)
         .where(F.col("depth").between(F.col("needed"), F.col("repeat_lines")))
-        .select("doc", "line", "repeat_lines", "depth", "interval")
+        .select("doc", "doc_id", "line", "repeat_lines", "depth", "interval")
         .checkpoint()
     )
-    place = F.struct("doc", "line")
-    earliest = with_group_totals(members, ["depth", "interval"], spread_by=["doc", "line"], least=place)
+    place = F.struct("doc_id", "doc", "line")
+    earliest = with_group_totals(members, ["interval", "depth"], spread_by=["doc", "line"], least=place)
     return earliest.select("doc", "line", "depth", "repeat_lines", (place != F.col("group_least")).alias("is_copy"))
 
 
@@ -187,12 +195,13 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 20
         raise ValueError("min_lines must be positive")
     spark = docs.sparkSession
     scratch = new_scratch_dir(spark, "line-dedup")
-    doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+    # Ids may be null or shared, so a document is known by a hash of its id and text.
+    doc = F.xxhash64("doc_id", "text").alias("doc")
 
     lines = (
-        docs.select(doc, "text")
-        .select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .select("doc", "line", F.xxhash64("content").alias("line_id"), F.length("content").alias("chars"))
+        docs.select(doc, "doc_id", "text")
+        .select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+        .select("doc", "doc_id", "line", F.xxhash64("content").alias("line_id"), F.length("content").alias("chars"))
     )
     lines.write.parquet(f"{scratch}/lines")
     repeated_lines(spark.read.parquet(f"{scratch}/lines"), min_lines, min_chars).write.parquet(f"{scratch}/suffixes")

@@ -53,8 +53,8 @@ def test_the_suffix_array_is_sorted_and_has_exact_common_prefixes(spark):
     base = rng.choices([-5, 7], k=30)
     sequences = [[9 if rng.random() < 0.05 else value for value in base[rng.randint(0, 9) :]] for _ in range(25)]
     sequences += [[7] * 29, [7], [9, 9]]
-    rows = [(doc, line, value, 1) for doc, own in enumerate(sequences) for line, value in enumerate(own)]
-    lines = spark.createDataFrame(rows, "doc int, line int, line_id long, chars int")
+    rows = [(doc, doc, line, value, 1) for doc, own in enumerate(sequences) for line, value in enumerate(own)]
+    lines = spark.createDataFrame(rows, "doc int, doc_id int, line int, line_id long, chars int")
     array = with_common_prefixes(suffix_array(repeated_lines(lines, 1, 0).checkpoint())).orderBy("position").collect()
 
     suffixes = [sequences[row.doc][row.line :] for row in array]
