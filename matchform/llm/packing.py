@@ -28,7 +28,10 @@ BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 # The leftovers of this many partitions are merged by one task.
 PARTITIONS_PER_MERGE = 8
-ROWS_PER_BATCH = 2048
+ROWS_PER_BATCH = 256
+
+# Leftovers come last in a file, so with small row groups their scan skips nearly all of it. Pieces seldom repeat.
+PARQUET_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.enable.dictionary": False}
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, sequence_tokens long, "
@@ -151,11 +154,15 @@ def pack_sequences(
     ranks = spark.sparkContext.broadcast(read_merge_ranks(tokenizer_file))
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = tiktoken.Encoding("corpus", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        # The special token is never produced. Without any, tiktoken would stop at every byte to look for one.
+        unused = {"<|endoftext|>": len(ranks.value)}
+        encoder = tiktoken.Encoding("bpe", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks.value, special_tokens=unused)
+        end = np.array([end_id], np.uint32)
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), texts.to_pylist()):
-                    ids = np.array([*encoder.encode_ordinary(text.decode(errors="replace")), end_id], "<u4")
+                    text_ids = encoder.encode_to_numpy(text.decode(errors="replace"), disallowed_special=())
+                    ids = np.concatenate([text_ids, end], dtype="<u4")
                     yield Piece(doc_id, 0, len(ids), ids)
 
     # A task's number is the upper half of its sequence ids. Those of the first pass are even, merged ones odd.
@@ -177,7 +184,8 @@ def pack_sequences(
 
     # Stored, so that the texts are tokenised once and finished sequences keep their ids if an executor is lost.
     path = new_scratch_dir(spark, "packed-pieces")
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_partition, PIECE_SCHEMA).write.parquet(path)
+    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_partition, PIECE_SCHEMA)
+    packed.write.options(**PARQUET_OPTIONS).parquet(path)
     pieces = spark.read.parquet(path)
     leftovers = pieces.where(F.col("sequence_id").isNull())
     merged = leftovers.groupBy("merge_group").applyInArrow(merge_partitions, PIECE_SCHEMA)

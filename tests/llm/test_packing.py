@@ -85,6 +85,15 @@ def test_odd_rows_are_all_packed(spark, tokenizer_file, ids_of):
     assert set(sequence_lengths(pieces)[1:]) == {64}
 
 
+def test_awkward_white_space_gets_the_ids_of_the_tokenizers_library(spark, tokenizer_file, ids_of):
+    rng, parts = random.Random(0), [*"  \n\t\u00a0\u3000\x1ca1é!", " word", "'s", "😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3_000)]
+    packed = defaultdict(list)
+    for piece in sorted(pack_sequences(documents(spark, texts), tokenizer_file).collect()):
+        packed[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
+    assert list(packed.values()) == [ids_of(text) for text in texts]
+
+
 def test_sequence_ids_stay_unique_over_several_merge_tasks(spark, tokenizer_file):
     docs = documents(spark, ["word"] * 200).repartition(PARTITIONS_PER_MERGE + 2)
     lengths = sequence_lengths(pack_sequences(docs, tokenizer_file, sequence_length=7, max_padding=0).collect())
