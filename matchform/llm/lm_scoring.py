@@ -38,7 +38,7 @@ HALF_WEIGHT_COUNT = 10
 
 # The text that a task counts, or scores, at a time.
 COUNTING_BYTES = 1 << 21
-SCORING_BYTES = 1 << 18
+SCORING_BYTES = 1 << 20
 
 TEXT_BYTES_PER_SHARD = 1 << 23
 MIN_SHARDS = 64
@@ -144,10 +144,12 @@ class Tables(NamedTuple):
         shards = (keys >> 1 >> (63 - shard_bits)).view(np.int64) - self.first_shard
         starts, sizes = self.bloom_starts[shards], np.diff(self.bloom_starts)[shards]
         heights, exact = np.zeros((2, len(keys)), np.int64)
-        climbing, rung = np.arange(len(keys)), 0
+        climbing, probed, rung = np.arange(len(keys)), keys, 0
         while len(climbing) and rung < len(RUNGS) - 1:
-            words, bits = filter_bits(keys[climbing], rung, sizes[climbing])
-            climbing, rung = climbing[self.bloom[starts[climbing] + words] & bits == bits], rung + 1
+            words, bits = filter_bits(probed, rung, sizes)
+            present = np.flatnonzero(self.bloom.take(starts + words) & bits == bits)
+            climbing, probed, starts, sizes = (column.take(present) for column in (climbing, probed, starts, sizes))
+            rung += 1
             heights[climbing] = rung
         heights[(heights == 1) & (keys & 1 == 0)] = 0
         if len(self.tokens):
@@ -224,14 +226,17 @@ def score_batch(
     """Rows of ``SCORE_SCHEMA``. Each length of n-gram is interpolated with the probability of the next shorter."""
     for rows, texts in text_slices(batch["text"], SCORING_BYTES):
         keys, starts = ngram_keys(texts, order, shard_bits)
-        distinct, places = np.unique(keys, return_inverse=True)
+        distinct, places = np.unique(keys[0], return_inverse=True)
         heights, exact = look_up(distinct)
-        exact, counts = exact[places[0]], RUNG_COUNTS[heights[places[0]]]
+        exact, counts = exact[places], RUNG_COUNTS[heights][places]
         probabilities = np.minimum((counts + ADDED_COUNT) / total, 1)
         for back in range(1, order):
             contexts = np.where(keys[back] != 0, np.roll(counts, 1), 0)
-            # No n-gram is more frequent than its two shorter parts, which cancels most errors of the filter.
-            counts = np.minimum(RUNG_COUNTS[heights[places[back]]], np.minimum(contexts, counts))
+            # No n-gram is more frequent than its two shorter parts, which saves probes and cancels most filter errors.
+            counts = np.minimum(contexts, counts)
+            possible = np.flatnonzero(counts > 0)
+            distinct, places = np.unique(keys[back, possible], return_inverse=True)
+            counts[possible] = np.minimum(counts[possible], RUNG_COUNTS[look_up(distinct)[0]][places])
             weight_per_count = MAX_WEIGHT / back**2 / (contexts + HALF_WEIGHT_COUNT)
             probabilities += weight_per_count * (counts - contexts * probabilities)
         yield pa.record_batch(
