@@ -211,10 +211,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``, its first, with all its columns."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col("is_first"))
-    doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
-    rows = docs.select(doc, F.struct("*").alias("row"))
-    kept = rows.join(firsts.select(F.struct("doc_id", "text_hash").alias("doc")), "doc", "left_semi")
-    return kept.dropDuplicates(["doc"]).select("row.*")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    # With a key of plain columns that are never null, the join and the merging of repeated rows share one shuffle.
+    key = ["id", "no_id", "text_hash"]
+    id_parts = {"id": F.coalesce("doc_id", F.lit(0)), "no_id": F.col("doc_id").isNull()}
+    kept = rows.withColumns(id_parts).join(firsts.withColumns(id_parts), key, "left_semi")
+    return kept.dropDuplicates(key).select("row.*")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,5 +93,18 @@ def test_odd_rows(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(firsts)
 
 
+def test_dropping_shuffles_the_texts_once_and_tells_id_zero_from_no_id(spark, tmp_path):
+    rows = [(0, prose(0, 50)), (None, prose(0, 50)), (None, prose(1, 50)), (None, prose(1, 50))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+        above_text_scan = kept._jdf.queryExecution().executedPlan().toString().partition("FileScan")[0]
+        assert above_text_scan.count("Exchange") == 1
+        assert in_any_order(kept.collect()) == in_any_order([rows[0], rows[2]])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
