@@ -6,6 +6,9 @@ checkpoint folder. That cuts the lineage, survives lost executors, and shows Spa
 which are broadcast while they are small and otherwise joined with salts, so that a placeholder name is spread out.
 """
 
+import math
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ MAX_STEPS = 1_000
 # All players move at once, so two who mostly play each other would swap places forever on a full step.
 STEP_SHARE = 0.85
 
+# A name has so many salts that the meetings of one fill about this share of a shuffle partition at most.
+SALT_SHARE = 0.125
+
 INITIAL_ELO = 1500.0
 ELO_PER_GAME = 32.0
 ELO_PER_MONTH = 700.0
@@ -43,6 +49,45 @@ def with_ratings(meetings: DataFrame, ratings: DataFrame, initial: float) -> Dat
     return rated.fillna(initial, ["rating", "opponent_rating"])
 
 
+def store_bucketed(meetings: DataFrame, path: str) -> DataFrame:
+    """Salt both names of every meeting, and store the meetings in sorted buckets of opponent and salt.
+
+    A player's number of ``salts`` follows the number of opponents: most have one, and a placeholder name has many.
+    """
+    spark = meetings.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = max(math.ceil(SALT_SHARE * meetings.count() / buckets), 1)
+    salts = meetings.groupBy("player").agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    salted = salted_join(meetings, salts, ["player"], ["opponent"])
+    salted = salted_join(salted, salts.toDF("opponent", "opponent_salts"), ["opponent"], ["player"])
+
+    table = f"meetings_{uuid.uuid4().hex}"
+    (
+        salted.withColumn("player_salt", F.pmod(F.xxhash64("opponent"), "salts"))
+        .withColumn("opponent_salt", F.pmod(F.xxhash64("player"), "opponent_salts"))
+        .drop("opponent_salts")
+        .repartition(buckets, "opponent", "opponent_salt")
+        .write.bucketBy(buckets, "opponent", "opponent_salt")
+        .sortBy("opponent", "opponent_salt")
+        .saveAsTable(table, format="parquet", path=path)
+    )
+    bucketed = spark.table(table)
+    # Only the catalog entry goes. The files stay, and the DataFrame still knows their buckets.
+    spark.sql(f"DROP TABLE {table}")
+    return bucketed
+
+
+def with_next_ratings(bucketed: DataFrame, players: DataFrame) -> DataFrame:
+    """Give the meetings of ``store_bucketed`` each side's ``next_rating``, as ``rating`` and ``opponent_rating``.
+
+    The opponent's rating comes to the stored bucket, so a meeting moves only once, to its player.
+    """
+    salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    own = players.select("player", salt.alias("player_salt"), F.col("next_rating").alias("rating"))
+    opposing = own.toDF("opponent", "opponent_salt", "opponent_rating")
+    return bucketed.join(opposing, ["opponent", "opponent_salt"]).join(own, ["player", "player_salt"])
+
+
 def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float = 0.004) -> DataFrame:
     """Bradley-Terry ratings: a player rated a beats one rated b with probability 1 / (1 + e^(b - a)).
 
@@ -53,7 +98,7 @@ def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     work_dir = new_scratch_dir(spark, "strength-ratings")
     _meetings(log).write.parquet(f"{work_dir}/meetings")
-    meetings = spark.read.parquet(f"{work_dir}/meetings")
+    meetings = store_bucketed(spark.read.parquet(f"{work_dir}/meetings"), f"{work_dir}/buckets")
 
     games, wins, rating = F.col("games"), F.col("wins"), F.col("rating")
     chance = 1 / (1 + F.exp(F.col("opponent_rating") - rating))
@@ -64,7 +109,7 @@ def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float
 
     rated = meetings.withColumns({"rating": F.lit(0.0), "opponent_rating": F.lit(0.0)})
     for number in range(MAX_STEPS):
-        step = rated.groupBy("player", "rating").agg(
+        step = rated.groupBy("player", "salts", "rating").agg(
             F.sum(games).alias("games"),
             F.sum(wins).alias("wins"),
             (F.sum(games * chance) + 2 * imagined_chance).alias("expected_wins"),
@@ -75,7 +120,7 @@ def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float
         if players.where(unsettled).isEmpty():
             return players.select("player", "games", "wins", "rating", "expected_wins")
 
-        rated = with_ratings(meetings, players.withColumn("rating", F.col("next_rating")), initial=0.0)
+        rated = with_next_ratings(meetings, players)
     raise RuntimeError(f"The ratings did not settle in {MAX_STEPS} steps")
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.models.ratings import monthly_elo_ratings, with_ratings
+from matchform.models.ratings import monthly_elo_ratings, store_bucketed, with_next_ratings, with_ratings
 from matchform.operators.cities import with_city
 from matchform.operators.features import home_ground
 from matchform.operators.matches import clean, to_timeline
@@ -112,6 +112,20 @@ def test_a_name_that_meets_everyone_gets_its_ratings(session):
         assert (row["rating"], row["opponent_rating"]) == (min(row["player"], 1_000), min(row["opponent"], 1_000))
 
 
+def test_a_rating_step_reads_the_meetings_once_and_joins_them_in_their_buckets(session, tmp_path):
+    one_way = session.range(1, 2_000).select(F.col("id").alias("player"), F.lit(0).cast("long").alias("opponent"))
+    bucketed = store_bucketed(one_way.unionByName(one_way.toDF("opponent", "player")), f"{tmp_path}/buckets")
+    players = bucketed.select("player", "salts", F.col("player").cast("double").alias("next_rating")).distinct()
+    rated = with_next_ratings(bucketed, players.checkpoint())
+
+    above_scan, _ = rated._jdf.queryExecution().executedPlan().toString().split("FileScan")
+    assert above_scan.count("Exchange") == 1
+    rows = spread_rows(rated).to_pylist()
+    assert len(rows) == 2 * 1_999
+    assert all((row["rating"], row["opponent_rating"]) == (row["player"], row["opponent"]) for row in rows)
+    assert not session.catalog.listTables(pattern="meetings_*")
+
+
 def test_form_and_ratings_are_the_same_without_broadcasts(spark, session, hot_dir):
     assert_same_rows(stream_player_form(session, hot_dir).toArrow(), defined_rows("stream_player_form", hot_dir))
     assert_same_rows(monthly_elo_ratings(session, hot_dir).toArrow(), monthly_elo_ratings(spark, hot_dir).toArrow())
