@@ -1,7 +1,5 @@
 """Shared storage: scratch space that outlives executors, the CSV dialect, and Parquet tables that take upserts."""
 
-import tempfile
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
@@ -9,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchform.sources.scratch import ensure_checkpoint_dir, hadoop_path, new_scratch_dir
+
 # A Unicode noncharacter, for the CSV settings that need a character which no text holds.
 UNUSED_CHARACTER = "\uffff"
 
@@ -42,38 +42,15 @@ def require_columns(table: DataFrame, names: Iterable[str], description: str) ->
         raise ValueError(f"Required columns are missing from {description}: {', '.join(missing)}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir`` and make sure that ``checkpoint()`` can use it.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="matchform-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_scratch_dir(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared checkpoint folder, for intermediate tables and for outputs given no place."""
-    return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def finished_outputs(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
     """The subfolders that a Spark job wrote to the end, last name first, each with its finishing time.
 
     Spark adds the ``_SUCCESS`` marker last, so the output of a job that was stopped is not listed.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    parent = hadoop_path(str(folder))
-    file_system = parent.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, parent = hadoop_path(spark, folder)
     children = file_system.listStatus(parent) if file_system.exists(parent) else []
     for name in sorted((child.getPath().getName() for child in children if child.isDirectory()), reverse=True):
-        marker = hadoop_path(parent, f"{name}/_SUCCESS")
+        marker = parent.suffix(f"/{name}/_SUCCESS")
         if file_system.exists(marker):
             yield name, file_system.getFileStatus(marker).getModificationTime()
 
