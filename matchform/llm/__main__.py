@@ -7,11 +7,14 @@ from matchform.llm import (
     line_dedup,
     lm_scoring,
     packing,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     simhash,
     substring_dedup,
+    token_counts,
     toxicity,
+    vector_codes,
 )
 
 JOB_MODULES = [
@@ -24,7 +27,10 @@ JOB_MODULES = [
     substring_dedup,
     simhash,
     decontamination,
+    token_counts,
     packing,
+    prefix_trie,
+    vector_codes,
 ]
 
 if __name__ == "__main__":

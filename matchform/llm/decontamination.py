@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.text import text_slices
-from matchform.sources.storage import new_scratch_dir
+from matchform.sources.scratch import new_scratch_dir
 
 # Document windows start at every eighth byte and items are indexed at eight shifts, so one pair always lines up.
 STRIDE = 8

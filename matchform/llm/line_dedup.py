@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators.matches import with_position
 from matchform.operators.skew import with_group_totals
-from matchform.sources.storage import new_scratch_dir
+from matchform.sources.scratch import new_scratch_dir
 
 # The rank of what follows the end of a suffix.
 NOTHING = -(1 << 63)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.text import hashed_words, text_slices
-from matchform.sources.storage import new_scratch_dir
+from matchform.sources.scratch import new_scratch_dir
 
 END_TOKEN = np.uint64(0x2545F4914F6CDD1D)
 ADDED_COUNT = 0.1

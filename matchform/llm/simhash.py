@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm.text import text_slices
 from matchform.operators.skew import salted_join, with_group_totals
-from matchform.sources.storage import new_scratch_dir
+from matchform.sources.scratch import new_scratch_dir
 
 SHINGLE_SEED = 42
 FAN_OUT = 4

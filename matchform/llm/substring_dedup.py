@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm.text import text_slices
 from matchform.operators.skew import salted_join, with_group_totals
-from matchform.sources.storage import new_scratch_dir
+from matchform.sources.scratch import new_scratch_dir
 
 # Multikey quicksort compares KEY_BYTES at a time and hands groups that agree to SHALLOW_DEPTH to the blind trie.
 KEY_BYTES = 8

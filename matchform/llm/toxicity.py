@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.text import text_slices
-from matchform.sources.storage import ensure_checkpoint_dir
+from matchform.sources.scratch import ensure_checkpoint_dir
 
 TOKEN = re.compile(r"\w+(?:'\w+)?|[.!?\n,;\"“”„«»]")
 

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts here are made up."""
 
+import hashlib
 import random
 
 DOCUMENT_SCHEMA = "doc_id long, text string"
@@ -24,6 +25,7 @@ CLASHING_COLUMNS = [
     "item_id",
     "toxic",
     "target",
+    "n_tokens",
 ]
 
 
@@ -63,3 +65,27 @@ def documents(spark, texts):
 
 def in_any_order(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+def plain_trie(conversations):
+    """The rows of the prefix trie, from lists of (role, text) by id, with every prefix kept in a dictionary."""
+    children, members, ends, parents, words = {(): {}}, {(): []}, {(): []}, {(): None}, {(): 0}
+    for conv_id, turns in sorted(conversations.items()):
+        node = ()
+        members[node].append(conv_id)
+        for depth, turn in enumerate(turns, start=1):
+            parent, node = node, children[node].setdefault(turn, (conv_id, depth))
+            if node not in members:
+                children[node], members[node], ends[node] = {}, [], []
+                parents[node], words[node] = parent, len(turn[1].encode().split())
+            members[node].append(conv_id)
+        ends[node].append(conv_id)
+    leaves, saved, rows = {}, {}, []
+    for node in reversed(members) if conversations else []:
+        below = children[node].values()
+        leaves[node] = sum(leaves[child] for child in below) or 1
+        saved[node] = sum(saved[child] for child in below) + (len(members[node]) - 1) * words[node]
+        digest = hashlib.sha256(",".join(map(str, ends[node])).encode()).hexdigest()
+        place = (members[node][0], node[1], members[parents[node]][0]) if node else (members[node][0], 0, None)
+        rows.append((*place, len(members[node]), len(below), leaves[node], saved[node], digest))
+    return in_any_order(rows)
