@@ -51,7 +51,7 @@ from matchform.operators.weather import (
     with_weather_flags,
 )
 from matchform.sources.match_log import parse_matches
-from matchform.sources.storage import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
 
 logger = logging.getLogger(__name__)
 

@@ -35,12 +35,8 @@ from matchform.operators.weather import (
     with_weather_flags,
 )
 from matchform.sources.match_log import parse_matches
-from matchform.sources.storage import (
-    CSV_READ_OPTIONS,
-    CSV_WRITE_OPTIONS,
-    ensure_checkpoint_dir,
-    new_scratch_dir,
-)
+from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 logger = logging.getLogger(__name__)
 

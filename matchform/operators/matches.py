@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators.skew import salted_join
 from matchform.sources.match_log import parse_matches
-from matchform.sources.storage import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
 
 # The rounds of a tournament in playing order. round_num counts them from 1.
 ROUNDS = ["Q1", "Q2", "Q3", "R128", "R64", "R32", "R16", "QF", "SF", "F"]

@@ -31,7 +31,8 @@ from matchform.operators.matches import (
 )
 from matchform.operators.weather import enriched_log
 from matchform.sources.match_log import parse_matches
-from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, new_scratch_dir, require_columns
+from matchform.sources.scratch import new_scratch_dir
+from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, require_columns
 
 logger = logging.getLogger(__name__)
 

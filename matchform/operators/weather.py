@@ -15,7 +15,8 @@ from matchform.operators.cities import with_city
 from matchform.operators.matches import with_estimated_date
 from matchform.operators.skew import salted_join
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
-from matchform.sources.storage import CSV_WRITE_OPTIONS, ensure_checkpoint_dir, new_scratch_dir, require_columns
+from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.storage import CSV_WRITE_OPTIONS, require_columns
 
 logger = logging.getLogger(__name__)
 

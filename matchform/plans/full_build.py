@@ -26,15 +26,8 @@ from matchform.operators.weather import (
 )
 from matchform.sources.match_files import combine_files, delivered_files
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
-from matchform.sources.storage import (
-    CSV_READ_OPTIONS,
-    CSV_WRITE_OPTIONS,
-    checksum,
-    ensure_checkpoint_dir,
-    finished_outputs,
-    new_scratch_dir,
-    require_columns,
-)
+from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, checksum, finished_outputs, require_columns
 
 logger = logging.getLogger(__name__)
 

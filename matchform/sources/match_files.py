@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from matchform.operators.matches import with_position
 from matchform.operators.skew import salted_join
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
-from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, new_scratch_dir, require_columns
+from matchform.sources.scratch import new_scratch_dir
+from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, require_columns
 
 # A name with one of these words, in any case, marks the output of an earlier run and not a delivery.
 OUTPUT_NAME_WORDS = ["combined", "final"]

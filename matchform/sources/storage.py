@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchform.sources.scratch import ensure_checkpoint_dir, hadoop_path, new_scratch_dir
+from matchform.sources.scratch import hadoop_path
 
 # A Unicode noncharacter, for the CSV settings that need a character which no text holds.
 UNUSED_CHARACTER = "\uffff"

@@ -27,7 +27,8 @@ from matchform.operators.weather import (
 from matchform.plans.incremental import BUCKETS, merge_readings
 from matchform.sources.match_files import parse_files
 from matchform.sources.match_log import AGE_COLUMNS, MATCH_COLUMNS, MATCH_IDENTITY, parse_matches
-from matchform.sources.storage import KeyedTable, ensure_checkpoint_dir, finished_outputs, new_scratch_dir
+from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.storage import KeyedTable, finished_outputs
 
 MATCH_LOG_SCHEMA = ", ".join(
     [

@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from matchform.models.outcome import BoostingSettings
 from matchform.operators.weather import ENRICHED_COLUMNS, ENRICHED_VIEW
 from matchform.plans import full_build, incremental
-from matchform.sources.storage import (
-    CSV_READ_OPTIONS,
-    KeyedTable,
-    ensure_checkpoint_dir,
-    finished_outputs,
-    new_scratch_dir,
-)
+from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.storage import CSV_READ_OPTIONS, KeyedTable, finished_outputs
 from tests.tables import assert_same_rows, defined_rows, messy_tables, numbered, record, write_tables
 
 
