@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchform.operators.ordering import with_position
 from matchform.operators.skew import salted_join
 from matchform.sources.match_log import parse_matches
-from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.scratch import new_scratch_dir
 
 # The rounds of a tournament in playing order. round_num counts them from 1.
 ROUNDS = ["Q1", "Q2", "Q3", "R128", "R64", "R32", "R16", "QF", "SF", "F"]
@@ -153,31 +154,6 @@ def to_timeline(cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each row's exact ``position``, from 0, in an ``order`` without ties, and the ``row_count`` of all rows.
-
-    A global ``row_number()`` would pass every row through one task. Instead the rows are sorted into ranges and
-    numbered within each, and only the size of each range is collected, to shift the ranges after it. Range
-    bounds are sampled and differ between runs, so the ranges are checkpointed before they are counted. The
-    result is sorted.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    ranges = (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"range_id": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
-        .checkpoint()
-    )
-    sizes = sorted(ranges.groupBy("range_id").agg(F.count("*"), F.min("position")).collect())
-
-    shifts, row_count = [0] * (sizes[-1].range_id + 1 if sizes else 1), 0
-    for range_id, size, first_position in sizes:
-        shifts[range_id] = row_count - first_position
-        row_count += size
-    position = F.col("position") + F.get(F.lit(shifts), "range_id")
-    return ranges.withColumns({"position": position, "row_count": F.lit(row_count).cast("long")}).drop("range_id")
-
-
 def estimated_match_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated day of each match, from the tournament start, round, draw size and match number."""
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
