@@ -31,7 +31,8 @@ from matchform.operators.features import (
     to_fixture_timeline,
     with_features,
 )
-from matchform.operators.matches import CLEAN_COLUMNS, clean, to_timeline, with_position
+from matchform.operators.matches import CLEAN_COLUMNS, clean, to_timeline
+from matchform.operators.ordering import with_position
 from matchform.operators.training_set import (
     MISSING_VALUES,
     MODEL_FEATURES,
@@ -51,7 +52,7 @@ from matchform.operators.weather import (
     with_weather_flags,
 )
 from matchform.sources.match_log import parse_matches
-from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.scratch import checkpointed, clears_scratch, new_output_dir
 
 logger = logging.getLogger(__name__)
 
@@ -101,7 +102,6 @@ def fit_model(rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) ->
     spark, row_count = rows.sparkSession, rows.count()
     if row_count == 0:
         return None
-    ensure_checkpoint_dir(spark)
     tasks = math.ceil(max(min(row_count / MIN_ROWS_PER_TASK, PREFERRED_TASKS), row_count / MAX_ROWS_PER_TASK))
     laid_out = rows.select("match_id", "p1_won", *settings.inputs).repartition(tasks, "match_id")
 
@@ -238,13 +238,14 @@ def train_and_evaluate(
     ``feature_csv`` is a feature table stored by ``build_player_features``. Without it, one is built first. The model,
     its scores, the label balance and the ten most important features are stored in ``output_dir``.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "training-run")
+    output_dir = output_dir or new_output_dir(spark, "training-run")
     store_model(build_training_set(spark, data_dir, feature_csv, output_dir), output_dir, settings)
     for row in spark.read.parquet(f"{output_dir}/feature_importances").collect():
         logger.info("Importance of %s: %.4f", row.feature, row.importance)
     return spark.read.parquet(f"{output_dir}/model_scores")
 
 
+@clears_scratch
 def store_training_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -253,16 +254,16 @@ def store_training_reports(
     Returns the reports as one row per ``report`` and ``item``. Station coverage, missing ranks and sizes are
     ``counted``. Label balance, scores and importances are ``measured``, and absent if there was nothing to train on.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "training-run")
+    output_dir = output_dir or new_output_dir(spark, "training-run")
     matches = parse_matches(spark.read.parquet(f"{data_dir}/match_log.parquet"))
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
     stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
 
     days = tournament_days(matches)
-    weather = city_weather(spark, data_dir, tournament_span(days)).checkpoint()
+    weather = checkpointed(city_weather(spark, data_dir, tournament_span(days)))
     enriched = with_weather_flags(clean(enrich(matches, rules, weather, hosts, days)))
-    timeline = to_timeline(enriched.select(*CLEAN_COLUMNS, *VENUE_COLUMNS).checkpoint(), VENUE_COLUMNS)
+    timeline = to_timeline(checkpointed(enriched.select(*CLEAN_COLUMNS, *VENUE_COLUMNS)), VENUE_COLUMNS)
     to_training_set(with_features(timeline)).write.mode("overwrite").parquet(f"{output_dir}/training_set")
     rows = spark.read.parquet(f"{output_dir}/training_set")
     store_model(rows, output_dir, settings)
@@ -531,14 +532,13 @@ def score_scheduled_matches(
     reloaded copy does the scoring. Fixtures without a date have no history to look at and are set aside in
     ``undated_fixtures``. Played and scheduled matches go through the feature code together, once.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "fixture-scores")
-    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_output_dir(spark, "fixture-scores")
     matches = parse_matches(spark.read.parquet(f"{data_dir}/match_log.parquet"))
     fixtures = spark.read.parquet(f"{data_dir}/scheduled_matches.parquet")
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
     days = tournament_days(matches)
-    weather = city_weather(spark, data_dir, tournament_span(days)).checkpoint()
+    weather = checkpointed(city_weather(spark, data_dir, tournament_span(days)))
 
     fixtures.where(F.col("match_date").isNull()).write.mode("overwrite").parquet(f"{output_dir}/undated_fixtures")
     dated = fixtures.where(F.col("match_date").isNotNull()).withColumn("estimated_match_date", F.col("match_date"))
@@ -546,8 +546,8 @@ def score_scheduled_matches(
     played = to_timeline(with_weather_flags(clean(enrich(matches, rules, weather, hosts, days))), VENUE_COLUMNS)
     located = with_weather(with_city(dated, rules), weather, spread_by="fixture_id", hosts=hosts)
     scheduled = to_fixture_timeline(with_weather_flags(located), VENUE_COLUMNS)
-    timeline = played.unionByName(scheduled, allowMissingColumns=True).checkpoint()
-    features = with_features(timeline).checkpoint()
+    timeline = checkpointed(played.unionByName(scheduled, allowMissingColumns=True))
+    features = checkpointed(with_features(timeline))
 
     if model_dir is None:
         rows = to_training_set(features.where(F.col("side").isNull()))

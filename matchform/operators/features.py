@@ -23,8 +23,8 @@ from matchform.operators.matches import (
     UNRANKED,
     clean,
     to_timeline,
-    with_position,
 )
+from matchform.operators.ordering import with_position
 from matchform.operators.skew import salted_join
 from matchform.operators.weather import (
     WEATHER_FLAGS,
@@ -35,7 +35,7 @@ from matchform.operators.weather import (
     with_weather_flags,
 )
 from matchform.sources.match_log import parse_matches
-from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.scratch import checkpointed, clears_scratch, new_output_dir, new_scratch_dir
 from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 logger = logging.getLogger(__name__)
@@ -288,9 +288,8 @@ def with_features(timeline: DataFrame) -> DataFrame:
 def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline of the whole match log with all 22 features, without storing it."""
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    ensure_checkpoint_dir(spark)
     matches = with_weather_flags(clean(enriched_log(spark, data_dir, hosts))).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
-    return with_features(to_timeline(matches.checkpoint(), VENUE_COLUMNS)).select(*FEATURE_TABLE_COLUMNS)
+    return with_features(to_timeline(checkpointed(matches), VENUE_COLUMNS)).select(*FEATURE_TABLE_COLUMNS)
 
 
 def to_fixture_timeline(fixtures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -360,9 +359,10 @@ def store_features(enriched: DataFrame, output_dir: str) -> None:
     feature_table(enriched).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/player_features")
 
 
+@clears_scratch
 def build_player_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature table and store it as the ``player_features`` CSV, beside a snapshot of its input."""
-    output_dir = output_dir or new_scratch_dir(spark, "player-features")
+    output_dir = output_dir or new_output_dir(spark, "player-features")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
     store_features(enriched_log(spark, data_dir, hosts), output_dir)
     stored = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{output_dir}/player_features")
@@ -377,7 +377,7 @@ def player_history_export(
     Without a ``player`` it is the one with the most titles. Features depend on a player's own rows alone, so
     only those are computed.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "player-history")
+    output_dir = output_dir or new_output_dir(spark, "player-history")
     matches = parse_matches(spark.read.parquet(f"{data_dir}/match_log.parquet"))
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
@@ -389,9 +389,8 @@ def player_history_export(
 
     takes_part = (F.col("winner_name") == player) | (F.col("loser_name") == player)
     own_matches = with_weather_flags(clean(enrich(matches.where(takes_part), rules, weather, hosts)))
-    ensure_checkpoint_dir(spark)
-    own_rows = to_timeline(own_matches, VENUE_COLUMNS).where(F.col("player") == player).checkpoint()
-    history = with_features(own_rows).checkpoint().orderBy(*HISTORY_ORDER).select(*FEATURE_TABLE_COLUMNS)
+    own_rows = checkpointed(to_timeline(own_matches, VENUE_COLUMNS).where(F.col("player") == player))
+    history = with_features(own_rows).transform(checkpointed).orderBy(*HISTORY_ORDER).select(*FEATURE_TABLE_COLUMNS)
     history.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/player_history")
     return history
 
@@ -493,8 +492,7 @@ def best_recent_win(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's earlier win rate in heat and wind conditions like those of the coming match."""
     timeline = to_timeline(with_weather_flags(clean(enriched_log(spark, data_dir))), WEATHER_FLAGS)
-    ensure_checkpoint_dir(spark)
-    flagged = timeline.select(*HISTORY_KEY, *WEATHER_FLAGS).checkpoint()
+    flagged = checkpointed(timeline.select(*HISTORY_KEY, *WEATHER_FLAGS))
     return with_history(flagged, [add_weather_form]).select(
         *ROW_KEY, "player", *WEATHER_FLAGS, "extreme_heat_win_pct", "hot_weather_win_pct", "windy_weather_win_pct"
     )

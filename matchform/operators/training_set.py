@@ -7,7 +7,7 @@ so qualifying still counts as history.
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions.columns import finite, parse_number
@@ -15,23 +15,18 @@ from matchform.operators.features import (
     RESULT_FEATURES,
     RESULT_STEPS,
     ROW_KEY,
+    STORED_FEATURE_COLUMNS,
     STORED_FEATURE_SCHEMA,
     feature_table,
     player_features,
 )
 from matchform.operators.history import with_history
-from matchform.operators.matches import (
-    FINAL,
-    FIRST_MAIN_DRAW_ROUND,
-    MATCH_ORDER,
-    UNRANKED,
-    clean,
-    to_timeline,
-    with_position,
-)
+from matchform.operators.matches import FINAL, FIRST_MAIN_DRAW_ROUND, MATCH_ORDER, UNRANKED, clean, to_timeline
+from matchform.operators.ordering import with_position
 from matchform.operators.weather import enriched_log
+from matchform.sources.csv_files import read_csv_columns
 from matchform.sources.match_log import parse_matches
-from matchform.sources.scratch import new_scratch_dir
+from matchform.sources.scratch import checkpointed, clears_scratch, new_output_dir, new_scratch_dir
 from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, require_columns
 
 logger = logging.getLogger(__name__)
@@ -128,7 +123,7 @@ def pair_by_name(sides: DataFrame, carried: Sequence[str]) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = sides.groupBy("match").agg((F.count_if(won).cast("double") * F.count_if(~won)).alias("pairs"))
     cells = F.try_divide(F.col("pairs") * 8 * partitions, sizes.agg(F.sum("pairs")).scalar())
-    grids = sizes.select("match", F.ceil(F.sqrt(cells)).alias("grid")).where(F.col("grid") > 1).checkpoint()
+    grids = checkpointed(sizes.select("match", F.ceil(F.sqrt(cells)).alias("grid")).where(F.col("grid") > 1))
     grid = F.coalesce("grid", F.lit(1))
     dealt = (
         sides.join(F.broadcast(grids), "match", "left")
@@ -221,21 +216,32 @@ def match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_sides(player_features(spark, data_dir))
 
 
+def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A stored feature table, read in parallel however large its files. A record that does not fit is an error."""
+    records = read_csv_columns(spark, path, list(STORED_FEATURE_COLUMNS))
+    problem = F.format_string("Record %d of %s does not fit its header", "record_number", "source")
+    checked = records.where(F.assert_true(F.col("rejected_record").isNull(), problem).isNull())
+    return checked.select(*[F.col(name).cast(data_type) for name, data_type in STORED_FEATURE_COLUMNS.items()])
+
+
 def build_training_set(
     spark: SparkSession, data_dir: str, feature_csv: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One labelled row per main-draw match, with sides drawn by a fair coin and a split by time.
 
-    ``feature_csv`` is a feature table stored by ``build_player_features``. Without it, one is built first. The size
-    and labels of each split are stored as ``label_balance`` in ``output_dir``.
+    ``feature_csv`` has the columns that ``build_player_features`` stores, in files of any size. Without it, such a
+    table is built first. The size and labels of each split are stored as ``label_balance`` in ``output_dir``.
     """
     if feature_csv is None:
         feature_csv = new_scratch_dir(spark, "player-features")
         hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
         feature_table(enriched_log(spark, data_dir, hosts)).write.options(**CSV_WRITE_OPTIONS).csv(feature_csv)
-    features = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(feature_csv)
+        # These files are small enough for one task each.
+        features = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(feature_csv)
+    else:
+        features = read_feature_csv(spark, feature_csv)
     training_set = to_training_set(features).drop("position")
-    store_label_balance(training_set, output_dir or new_scratch_dir(spark, "training-set"))
+    store_label_balance(training_set, output_dir or new_output_dir(spark, "training-set"))
     return training_set
 
 
@@ -272,25 +278,28 @@ def mirror_pairs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@clears_scratch
 def pair_feature_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair the two sides in a feature CSV that has no match id, and give the winner's edge in all 24 model features.
 
-    ``data_dir`` is the CSV file, or a folder of files with the same header. The ``pairs`` are stored in ``output_dir``
-    beside ``pairing_report``, which counts the rows loaded and the pairs made.
+    ``data_dir`` is the CSV file, or a folder of files with their columns in any order. A file of any size is read once,
+    in parallel. The ``pairs`` are stored in ``output_dir`` beside ``pairing_report``, which counts the rows loaded and
+    the pairs made, and the ``rejected_records`` that do not fit their header.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "feature-pairs")
-    # Files from elsewhere may end their lines in CRLF and leave out trailing fields.
-    options = CSV_READ_OPTIONS | {"mode": "PERMISSIVE"}
-    features = spark.read.options(**options).csv(data_dir)
-    if features.columns and features.columns[-1].endswith("\r"):
-        features = spark.read.options(**options | {"lineSep": "\r\n"}).csv(data_dir)
-    pair_feature_table(features).write.mode("overwrite").parquet(f"{output_dir}/pairs")
-    pairs = spark.read.parquet(f"{output_dir}/pairs")
-
-    report = pairs.agg(F.lit(features.count()).cast("long").alias("rows_loaded"), F.count("*").alias("pairs_made"))
-    report.write.mode("overwrite").parquet(f"{output_dir}/pairing_report")
-    logger.info("Loaded %d rows and made %d pairs", *report.first())
-    return pairs
+    output_dir = output_dir or new_output_dir(spark, "feature-pairs")
+    records = read_csv_columns(spark, data_dir, [*NAME_PAIRING_COLUMNS, *MODEL_FEATURES])
+    is_accepted, loaded, made = F.col("rejected_record").isNull(), Observation(), Observation()
+    rejected = records.observe(loaded, F.count_if(is_accepted).alias("rows")).where(~is_accepted)
+    rejected = rejected.select("source", "record_number", "rejected_record")
+    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_records")
+    pairs = pair_feature_table(records.where(is_accepted)).observe(made, F.count("*").alias("rows"))
+    pairs.write.mode("overwrite").parquet(f"{output_dir}/pairs")
+
+    counts = (loaded.get["rows"], made.get["rows"])
+    logger.info("Loaded %d rows and made %d pairs", *counts)
+    report = spark.createDataFrame([counts], "rows_loaded long, pairs_made long")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/pairing_report")
+    return spark.read.parquet(f"{output_dir}/pairs")
 
 
 def pairing_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from matchform.operators.cities import with_city
 from matchform.operators.matches import with_estimated_date
 from matchform.operators.skew import salted_join
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
-from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.scratch import checkpointed, new_output_dir, new_scratch_dir
 from matchform.sources.storage import CSV_WRITE_OPTIONS, require_columns
 
 logger = logging.getLogger(__name__)
@@ -69,11 +69,13 @@ def tournament_span(matches: DataFrame) -> DateRange:
     return first_day, last_day
 
 
-def city_weather(spark: SparkSession, data_dir: str, span: DateRange | None = None) -> DataFrame:
+def city_weather(
+    spark: SparkSession, data_dir: str, span: DateRange | None = None, fetched_before: str | None = None
+) -> DataFrame:
     """One row per listed city and day on which its station has a reading, within ``span`` if one is given.
 
     The station lookup says whether a city's weather comes from daily or from hourly readings. Cities that share
-    a station each get its days.
+    a station each get its days. With ``fetched_before``, a timestamp, it is the weather as it was known until then.
     """
     stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
     daily = spark.read.parquet(f"{data_dir}/station_daily.parquet")
@@ -87,6 +89,9 @@ def city_weather(spark: SparkSession, data_dir: str, span: DateRange | None = No
         daily = daily.where(F.col("time").between(first_day, last_day))
         hourly = hourly.where(F.col("time").cast("date").between(first_day, last_day))
 
+    if fetched_before is not None:
+        daily, hourly = (readings.where(F.col("fetched_at") < fetched_before) for readings in [daily, hourly])
+
     cities = stations.withColumn("is_hourly", F.col("resolution") == "hourly")
     if cities.count() <= MAX_BROADCAST_STATIONS:
         daily = daily.join(F.broadcast(cities.where(~F.col("is_hourly"))), "station_id", "left_semi")
@@ -159,9 +164,8 @@ def with_weather_flags(matches: DataFrame) -> DataFrame:
 
 def tournament_days(matches: DataFrame) -> DataFrame:
     """The checkpointed number of typed ``matches`` per ``TOURNAMENT_DAY`` and tournament start."""
-    ensure_checkpoint_dir(matches.sparkSession)
     per_day = with_estimated_date(matches).groupBy(*TOURNAMENT_DAY, "clean_tourney_date")
-    return per_day.agg(F.count("*").alias("matches")).checkpoint()
+    return checkpointed(per_day.agg(F.count("*").alias("matches")))
 
 
 def enrich(
@@ -262,11 +266,10 @@ def build_city_weather(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     ``station_coverage`` beside it says which stations had data. If none had, earlier weather is left in place.
     """
-    ensure_checkpoint_dir(spark)
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
-    weather = city_weather(spark, data_dir, tournament_span(parse_matches(log))).checkpoint()
-    store_city_weather(weather, stations, output_dir or new_scratch_dir(spark, "city-weather"))
+    weather = checkpointed(city_weather(spark, data_dir, tournament_span(parse_matches(log))))
+    store_city_weather(weather, stations, output_dir or new_output_dir(spark, "city-weather"))
     return weather
 
 
@@ -294,8 +297,7 @@ def enriched_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataF
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
     weather = city_weather(spark, data_dir, tournament_span(parse_matches(log)))
-    ensure_checkpoint_dir(spark)
-    first_records = log.select("match_id", *MATCH_COLUMNS).orderBy("match_id").limit(rows).checkpoint()
+    first_records = checkpointed(log.select("match_id", *MATCH_COLUMNS).orderBy("match_id").limit(rows))
     return enrich(parse_matches(first_records), rules, weather).select(*ENRICHED_COLUMNS).orderBy("match_id")
 
 

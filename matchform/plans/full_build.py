@@ -3,14 +3,13 @@
 import hashlib
 import logging
 from collections.abc import Mapping
-from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.models.outcome import DEFAULT_SETTINGS, BoostingSettings, store_model
 from matchform.operators.features import STORED_FEATURE_SCHEMA, count_missing_ranks, store_features
-from matchform.operators.matches import with_position
+from matchform.operators.ordering import with_position
 from matchform.operators.training_set import MODEL_INPUTS, store_label_balance, to_training_set
 from matchform.operators.weather import (
     CITY_WEATHER_SCHEMA,
@@ -24,10 +23,19 @@ from matchform.operators.weather import (
     store_city_weather,
     tournament_span,
 )
-from matchform.sources.match_files import combine_files, delivered_files
+from matchform.plans.live_view import define_enriched_view, replace_table
+from matchform.sources.match_files import combine_files, delivered_files, file_checksums
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
-from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
-from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, checksum, finished_outputs, require_columns
+from matchform.sources.scratch import checkpointed, clears_scratch, new_output_dir
+from matchform.sources.storage import (
+    CSV_READ_OPTIONS,
+    CSV_WRITE_OPTIONS,
+    finished_outputs,
+    read_signature,
+    require_columns,
+    table_checksum,
+    write_signature,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -41,52 +49,38 @@ STAGE_TABLES = {
     "model_scores": [],
 }
 STAGES = list(STAGE_TABLES)
-SIGNATURE_FILE = "_INPUT"
 
 MATCH_TABLE = "stored_matches"
 WEATHER_TABLE = "stored_city_weather"
+RULE_TABLE = "stored_city_rules"
 
 
 def stage_signatures(files: DataFrame, data_dir: str, settings: BoostingSettings) -> dict[str, str]:
-    """For each stage, a digest of all input that it depends on. Files in a folder count by name, size and time."""
-    digest, signatures = hashlib.sha256(files.agg(checksum(files)).first()[0].encode()), {}
+    """For each stage, a digest of all input that it depends on. Files count by name, content and time."""
+    digest, signatures = hashlib.sha256(table_checksum(file_checksums(files)).encode()), {}
     for stage, names in STAGE_TABLES.items():
         for name in names:
             table = files.sparkSession.read.parquet(f"{data_dir}/{name}.parquet")
-            digest.update(f"{name} {table.agg(checksum(table)).first()[0]}".encode())
+            digest.update(f"{name} {table_checksum(table)}".encode())
         if stage == "model_scores":
             digest.update(repr(settings).encode())
         signatures[stage] = digest.hexdigest()
     return signatures
 
 
-def sign_stage(spark: SparkSession, stage_dir: str, signature: str) -> None:
-    """Record in a stage's folder which input it was finished with. The empty signature withdraws that."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{stage_dir}/{SIGNATURE_FILE}")
-    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)) as stream:
-        stream.writeBytes(signature)
-
-
 def pending_stages(spark: SparkSession, output_dir: str, signatures: Mapping[str, str] | None = None) -> list[str]:
     """The first stage that is unfinished, older than the one before or not signed as given, and all stages after it."""
-
-    def stored_signature(stage: str) -> str | None:
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/{stage}/{SIGNATURE_FILE}")
-        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not file_system.exists(path):
-            return None
-        with closing(file_system.open(path)) as stream:
-            return stream.readLine()
-
     finished = dict(finished_outputs(spark, output_dir))
     input_time = 0
     for index, stage in enumerate(STAGES):
-        if finished.get(stage, -1) < input_time or (signatures and stored_signature(stage) != signatures[stage]):
+        is_stale = signatures and read_signature(spark, f"{output_dir}/{stage}") != signatures[stage]
+        if is_stale or finished.get(stage, -1) < input_time:
             return STAGES[index:]
         input_time = finished[stage]
     return []
 
 
+@clears_scratch
 def run_all_stages(
     spark: SparkSession,
     data_dir: str,
@@ -100,57 +94,56 @@ def run_all_stages(
     with the same folder, the job goes on from the first stage that is unfinished or whose input or settings have
     changed. With ``match_folder``, the CSV files in that folder take the place of the ``match_files`` table.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "full-build")
+    output_dir = output_dir or new_output_dir(spark, "full-build")
     files = delivered_files(spark, data_dir, match_folder)
     signatures = stage_signatures(files, data_dir, settings)
     pending = pending_stages(spark, output_dir, signatures)
     logger.info("Stages to run: %s", ", ".join(pending) or "none")
     # A stage writes several outputs, and must not pass for finished while only some of them have been replaced.
     for stage in dict(finished_outputs(spark, output_dir)).keys() & pending:
-        sign_stage(spark, f"{output_dir}/{stage}", "")
+        write_signature(spark, f"{output_dir}/{stage}", "")
 
     if "matches" in pending:
         records = combine_files(files, output_dir).drop("extras")
         numbered = with_position(records, ["file_name", "record_number"]).withColumnRenamed("position", "match_id")
         numbered.drop("row_count").write.mode("overwrite").parquet(f"{output_dir}/matches")
         files.select("file_name", "received_at").write.mode("overwrite").parquet(f"{output_dir}/files_read")
-        sign_stage(spark, f"{output_dir}/matches", signatures["matches"])
+        write_signature(spark, f"{output_dir}/matches", signatures["matches"])
     matches = spark.read.parquet(f"{output_dir}/matches")
     require_columns(matches, ["match_id", *MATCH_COLUMNS, "clean_tourney_date"], "the combined matches")
 
     if "city_weather" in pending:
-        ensure_checkpoint_dir(spark)
         stations = spark.read.parquet(f"{data_dir}/city_stations.parquet")
-        weather = city_weather(spark, data_dir, tournament_span(matches)).checkpoint()
+        weather = checkpointed(city_weather(spark, data_dir, tournament_span(matches)))
         store_city_weather(weather, stations, output_dir, even_if_empty=True)
-        sign_stage(spark, f"{output_dir}/city_weather", signatures["city_weather"])
+        write_signature(spark, f"{output_dir}/city_weather", signatures["city_weather"])
     weather = spark.read.schema(CITY_WEATHER_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{output_dir}/city_weather")
 
     if "enriched_matches" in pending:
         rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
         hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
         enrich(matches, rules, weather, hosts).write.mode("overwrite").parquet(f"{output_dir}/enriched_matches")
-        sign_stage(spark, f"{output_dir}/enriched_matches", signatures["enriched_matches"])
+        write_signature(spark, f"{output_dir}/enriched_matches", signatures["enriched_matches"])
     enriched = spark.read.parquet(f"{output_dir}/enriched_matches")
     require_columns(enriched, [*ENRICHED_COLUMNS, "tourney_ioc"], "the enriched matches")
 
     if "player_features" in pending:
         store_features(enriched, output_dir)
         count_missing_ranks(enriched).write.mode("overwrite").parquet(f"{output_dir}/missing_ranks")
-        sign_stage(spark, f"{output_dir}/player_features", signatures["player_features"])
+        write_signature(spark, f"{output_dir}/player_features", signatures["player_features"])
     features = spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{output_dir}/player_features")
 
     if "training_set" in pending:
         training_set = to_training_set(features)
         training_set.write.mode("overwrite").parquet(f"{output_dir}/training_set")
         store_label_balance(training_set, output_dir)
-        sign_stage(spark, f"{output_dir}/training_set", signatures["training_set"])
+        write_signature(spark, f"{output_dir}/training_set", signatures["training_set"])
     training_set = spark.read.parquet(f"{output_dir}/training_set")
     require_columns(training_set, ["match_id", "split", "p1_won", "p1_is_underdog", *MODEL_INPUTS], "the training set")
 
     if "model_scores" in pending:
         store_model(training_set, output_dir, settings)
-        sign_stage(spark, f"{output_dir}/model_scores", signatures["model_scores"])
+        write_signature(spark, f"{output_dir}/model_scores", signatures["model_scores"])
     scores = spark.read.parquet(f"{output_dir}/model_scores")
 
     counts = {
@@ -170,36 +163,36 @@ def run_all_stages(
     )
 
 
+@clears_scratch
 def sync_stored_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored match and weather tables, rebuild the enriched view over them, and say what each holds.
 
-    The tables are external tables in the session's catalog, with their files under ``output_dir``. The city
-    mapping and missing weather audits of the new view are written there too. Every step replaces its result, so
-    after a stop the job is simply run again.
+    The tables are external tables in the session's catalog, with their files under ``output_dir``, and the view reads
+    them anew each time. The city mapping and missing weather audits and the ``table_summary`` are written there too.
+    Every step replaces its result, so after a stop the job is simply run again.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "stored-tables")
+    output_dir = output_dir or new_output_dir(spark, "stored-tables")
     spark.catalog.dropTempView(ENRICHED_VIEW)
 
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
-    parse_matches(log).write.saveAsTable(MATCH_TABLE, "parquet", "overwrite", path=f"{output_dir}/{MATCH_TABLE}")
+    replace_table(parse_matches(log), MATCH_TABLE, output_dir)
+    replace_table(spark.read.parquet(f"{data_dir}/city_rules.parquet"), RULE_TABLE, output_dir)
 
     # Without readings the CSV is not replaced, and what an earlier run left there must not be loaded.
     weather = build_city_weather(spark, data_dir, output_dir)
     if not weather.isEmpty():
         weather = spark.read.schema(CITY_WEATHER_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{output_dir}/city_weather")
-    weather.write.saveAsTable(WEATHER_TABLE, "parquet", "overwrite", path=f"{output_dir}/{WEATHER_TABLE}")
+    replace_table(weather, WEATHER_TABLE, output_dir)
 
     matches, weather = spark.table(MATCH_TABLE), spark.table(WEATHER_TABLE)
-    rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
-    enrich(matches, rules, weather).createOrReplaceTempView(ENRICHED_VIEW)
+    define_enriched_view(spark, ENRICHED_VIEW, MATCH_TABLE, WEATHER_TABLE, RULE_TABLE, temporary=True)
     enriched = spark.table(ENRICHED_VIEW)
     for row in enriched.select("match_id", "tourney_name", "target_city", "estimated_match_date", *MEASURES).take(5):
         logger.info("From the view: %s", row.asDict())
 
     # One pass over the view serves both audits and the summary.
-    ensure_checkpoint_dir(spark)
     day_columns = ["tourney_name", "target_city", "indoor", "estimated_match_date", *MEASURES]
-    tournament_days = enriched.groupBy(*day_columns).count().checkpoint()
+    tournament_days = checkpointed(enriched.groupBy(*day_columns).count())
 
     city_mapping = (
         tournament_days.where(F.col("indoor") == "O")
@@ -226,4 +219,6 @@ def sync_stored_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
         )
         for name, days in rows_per_day.items()
     )
-    return match_summary.unionByName(weather_summary).unionByName(view_summary).fillna(0)
+    summary = match_summary.unionByName(weather_summary).unionByName(view_summary).fillna(0)
+    summary.write.mode("overwrite").parquet(f"{output_dir}/table_summary")
+    return spark.read.parquet(f"{output_dir}/table_summary")

@@ -3,36 +3,38 @@
 Spark's CSV reader lines columns up by position, so one read with a header over such files swaps values silently. Here
 every record is first cut into its fields, and column expressions then line it up with the header of its own file.
 
-Files in a folder are cut by Spark's CSV reader and may be of any size. The ``match_files`` table, which also arrives as
-a stream, holds each file's text in a cell, where that reader cannot reach it; regular expressions cut those.
+Files in a folder are cut in parallel by ``csv_files`` and may be of any size. The ``match_files`` table, which also
+arrives as a stream, holds each file's text in a cell, where no file reader can reach it; regular expressions cut those.
 """
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.operators.matches import with_position
 from matchform.operators.skew import salted_join
+from matchform.sources.csv_files import (
+    FIELD,
+    content_checksums,
+    field_positions,
+    lined_up,
+    read_csv_files,
+    split_fields,
+    with_headers,
+)
 from matchform.sources.match_log import MATCH_COLUMNS, parse_matches
-from matchform.sources.scratch import new_scratch_dir
-from matchform.sources.storage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, require_columns
+from matchform.sources.scratch import clears_scratch, hadoop_path, new_output_dir, new_scratch_dir, stored
+from matchform.sources.storage import CSV_WRITE_OPTIONS, require_columns
 
 # A name with one of these words, in any case, marks the output of an earlier run and not a delivery.
 OUTPUT_NAME_WORDS = ["combined", "final"]
 
-# A field is an optional quoted part, then anything up to the next comma or line end. A record is a non-empty
-# run of fields, found after any byte order mark and empty lines. Nothing backtracks, whatever the text's length.
-FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+# A record is a non-empty run of fields, found after any byte order mark and empty lines.
 RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 
 # Records are dealt out to tasks in runs of this length, so that a huge file is not parsed by a single task.
 RECORDS_PER_RUN = 1_000
 
-# Spark's CSV reader fails on a record with more fields than this, or than four times its header if that is more.
-MAX_FIELDS = 20_480
-
 
 def is_match_file(file_name: Column) -> Column:
     """Whether a file counts as a delivery of matches."""
@@ -42,10 +44,10 @@ def is_match_file(file_name: Column) -> Column:
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name``, ``received_at``, ``size`` and ``path`` of the files that lie directly in a folder."""
-    parent = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system, parent = hadoop_path(spark, folder)
     listing = [
         (status.getPath().getName(), status.getModificationTime(), status.getLen(), status.getPath().toString())
-        for status in parent.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(parent)
+        for status in file_system.listStatus(parent)
         if status.isFile()
     ]
     files = spark.createDataFrame(listing, "file_name string, received_at long, size long, path string")
@@ -61,30 +63,17 @@ def delivered_files(spark: SparkSession, table_dir: str | None, match_folder: st
     return files
 
 
-def split_fields(record: Column) -> Column:
-    """The unquoted fields of one CSV record. Most records have no quotes and need only a plain split."""
-
-    def unquote(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inside).otherwise(field)
-
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(record, ","))
-
-
 def _with_positions(headers: DataFrame) -> DataFrame:
-    """Add a header's ``extra_names``, and the ``positions`` of the match columns and those; -1 for an absent one."""
+    """Add a header's ``extra_names``, and the ``positions`` of the match columns and those."""
     header, expected = F.col("header"), F.lit(MATCH_COLUMNS)
-    positions = F.transform(F.concat(expected, "extra_names"), lambda name: F.array_position(header, name) - 1)
     with_extras = headers.withColumn("extra_names", F.array_except(header, expected))
-    return with_extras.withColumn("positions", positions.cast("array<int>"))
+    return with_extras.withColumn("positions", field_positions(header, F.concat(expected, "extra_names")))
 
 
 def _line_up(records: DataFrame) -> DataFrame:
     """Name the ``fields`` of records by their ``positions``. Empty fields become null."""
-    values = F.transform("positions", lambda position: F.get("fields", position))
     extra_values = F.slice("values", len(MATCH_COLUMNS) + 1, F.size("extra_names"))
-    return records.withColumn("values", F.transform(values, lambda value: F.when(value != "", value))).select(
+    return records.withColumn("values", lined_up(F.col("fields"), F.col("positions"))).select(
         "file_name",
         "received_at",
         "record_number",
@@ -117,69 +106,51 @@ def _records_of_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def _records_of_paths(files: DataFrame) -> DataFrame:
-    """The records of the files that ``list_folder`` found, with one CSV read per width of header."""
+def _readable(files: DataFrame) -> tuple[list[str], DataFrame]:
+    """Patterns by which Spark's readers find listed files, and the ``read_as`` name of each, as they report it.
+
+    Those readers pass over names that start with "_" or ".", so such files are read from copies under other names.
+    """
     spark, hadoop = files.sparkSession, files.sparkSession._jvm.org.apache.hadoop.fs
-    scratch, settings = new_scratch_dir(spark, "match-folder"), spark._jsc.hadoopConfiguration()
-
-    # Spark's readers pass over names that start with "_" or ".", so such files are read from copies under other names.
-    # Every path is a pattern to them, and they report names in URI form.
-    patterns, known_as = {}, []
-    for file in files.collect():
-        path = hadoop.Path(file.path)
-        if file.file_name.startswith(("_", ".")):
-            hidden, path = path, hadoop.Path(f"{scratch}/copies/{len(patterns)}")
+    copies, settings = new_scratch_dir(spark, "hidden-files"), spark._jsc.hadoopConfiguration()
+    patterns, names = [], []
+    for file_name, received_at, location in files.select("file_name", "received_at", "path").toLocalIterator():
+        path = hadoop.Path(location)
+        if file_name.startswith(("_", ".")):
+            hidden, path = path, hadoop.Path(f"{copies}/{len(patterns)}")
             source, target = hidden.getFileSystem(settings), path.getFileSystem(settings)
             hadoop.FileUtil.copy(source, hidden, target, path, False, settings)
-        reported_name = path.toUri().getRawPath().rpartition("/")[2]
-        patterns[reported_name] = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path.toString())
-        known_as.append((reported_name, file.file_name, file.received_at))
-    known_as = spark.createDataFrame(known_as, "source string, file_name string, received_at timestamp_ntz")
-    origin = [F.col("_metadata.file_name").alias("source"), F.monotonically_increasing_id().alias("line")]
-
-    widths = (
-        spark.read.text(list(patterns.values()), lineSep="\n")
-        .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
-        .select(*origin, "value")
-        .groupBy("source")
-        .agg(F.min_by("value", "line").alias("header"))
-        .groupBy(F.size(split_fields(F.col("header"))))
-        .agg(F.collect_list("source"))
-        .collect()
-    )
+        patterns.append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path.toString()))
+        names.append((path.toUri().getRawPath().rpartition("/")[2], file_name, received_at))
+    known_as = spark.createDataFrame(names, "read_as string, file_name string, received_at timestamp_ntz")
+    return patterns, stored(known_as.coalesce(1), "file-names")
 
-    # The reader hands over the text of a record whose number of fields is off, and leaves the CR of a CRLF in place.
-    options = CSV_READ_OPTIONS | {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "uneven"}
-    uneven = F.regexp_replace("uneven", r"\A\n+|\r?\n\z", "")
-    parts = [spark.createDataFrame([], "source string, line long, fields array<string>, uneven string")]
-    for width, sources in widths:
-        names = [f"field_{number}" for number in range(width)]
-        reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "uneven"])).options(**options)
-        records = reader.csv([patterns[source] for source in sources], maxColumns=max(MAX_FIELDS, 4 * width))
-        even_fields = F.array(*names[:-1], F.regexp_replace(names[-1], r"\r\z", ""))
-        fields = F.when(F.col("uneven").isNull(), even_fields).otherwise(split_fields(uneven))
-        texts = F.transform(fields, lambda field: F.coalesce(field, F.lit("")))
-        parts.append(records.select(*origin, texts.alias("fields"), uneven.alias("uneven")))
-    reduce(DataFrame.unionByName, parts).write.parquet(f"{scratch}/fields")
-
-    records = spark.read.parquet(f"{scratch}/fields").where(F.col("fields") != F.array(F.lit("")))
-    records = with_position(records, ["source", "line"])
-    first_record = [F.min("position").alias("start"), F.min_by("fields", "position").alias("header")]
-    headers = records.groupBy("source").agg(*first_record)
-    return _line_up(
-        salted_join(records, _with_positions(headers.join(known_as, "source")), ["source"], spread_by=["line"])
-        .withColumn("record_number", F.col("position") - F.col("start"))
-        .where(F.col("record_number") > 0)
-        .withColumn("rejected_record", F.when(F.size("fields") > F.size("header"), F.col("uneven")))
-    )
+
+def _records_of_paths(files: DataFrame) -> DataFrame:
+    """The records of the files that ``list_folder`` found."""
+    patterns, known_as = _readable(files)
+    headers, records = read_csv_files(files.sparkSession, patterns)
+    rows = with_headers(records, _with_positions(headers)).withColumn("read_as", F.substring_index("source", "/", -1))
+    return _line_up(salted_join(rows, known_as, ["read_as"], spread_by=["record_number", "record"]))
+
+
+def file_checksums(files: DataFrame) -> DataFrame:
+    """The ``file_name`` of each of the ``delivered_files``, and a ``checksum`` of its content and time of arrival."""
+    if "path" in files.columns:
+        patterns, known_as = _readable(files)
+        sums = content_checksums(files.sparkSession, patterns).withColumnRenamed("checksum", "content")
+        contents = sums.withColumn("read_as", F.substring_index("source", "/", -1))
+        files = known_as.join(contents, "read_as", "left")
+    digest = F.sha2(F.concat_ws(":", F.col("received_at").cast("string"), "content"), 256)
+    return files.select("file_name", digest.alias("checksum"))
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """One row per record of the ``delivered_files``, with its ``file_name``, ``received_at`` and match columns as text.
 
     ``record_number`` counts from 1 within a file, and ``extras`` maps the file's other columns to their values.
-    A record with more fields than its header cannot be lined up: its text is in ``rejected_record``, which is
-    null for every accepted record.
+    A record with more fields than its header, however many, cannot be lined up: its text is in ``rejected_record``,
+    which is null for every accepted record. In a folder, so are the lines after a quote that is never closed.
     """
     return _records_of_paths(files) if "path" in files.columns else _records_of_cells(files)
 
@@ -190,15 +161,12 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def combine_files(files: DataFrame, output_dir: str) -> DataFrame:
-    """Write the ``combined_matches`` CSV and the ``rejected_records`` table, and return the accepted records.
+    """Store the ``parsed_records``, the ``combined_matches`` CSV and the ``rejected_records``; return the accepted.
 
-    The CSV keeps the extra columns of all files, however many. Both outputs replace those of an earlier run.
+    The CSV keeps the extra columns of all files, however many. All outputs replace those of an earlier run.
     """
-    spark = files.sparkSession
-    # Parsing is the costly step and its result is used four times.
-    records_path = new_scratch_dir(spark, "match-records")
-    parse_files(files).write.parquet(records_path)
-    records = spark.read.parquet(records_path)
+    parse_files(files).write.mode("overwrite").parquet(f"{output_dir}/parsed_records")
+    records = files.sparkSession.read.parquet(f"{output_dir}/parsed_records")
 
     rejected = records.where(F.col("rejected_record").isNotNull())
     rejected = rejected.select("file_name", "record_number", "rejected_record")
@@ -221,20 +189,22 @@ def combine_files(files: DataFrame, output_dir: str) -> DataFrame:
     return accepted
 
 
+@clears_scratch
 def combine_match_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine the table of delivered match files into one typed master list, also written as CSV."""
     files = delivered_files(spark, data_dir)
-    accepted = combine_files(files, output_dir or new_scratch_dir(spark, "combined-matches"))
+    accepted = combine_files(files, output_dir or new_output_dir(spark, "combined-matches"))
     return accepted.select("file_name", *MATCH_COLUMNS)
 
 
+@clears_scratch
 def combine_match_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine the match CSV files that lie directly in a folder into one typed master list, also written as CSV.
 
     The outputs are subfolders and are never read as input, so ``output_dir`` may be the folder itself.
     """
     files = delivered_files(spark, None, match_folder=data_dir)
-    accepted = combine_files(files, output_dir or new_scratch_dir(spark, "combined-matches"))
+    accepted = combine_files(files, output_dir or new_output_dir(spark, "combined-matches"))
     return accepted.select("file_name", *MATCH_COLUMNS)
 
 

@@ -1,13 +1,17 @@
-"""Shared storage: scratch space that outlives executors, the CSV dialect, and Parquet tables that take upserts."""
+"""Stored outputs: the CSV dialect, marks of finished work, and Parquet tables that take upserts and deletions."""
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchform.sources.scratch import hadoop_path
+from matchform.sources.scratch import checkpointed, hadoop_path
+
+logger = logging.getLogger(__name__)
 
 # A Unicode noncharacter, for the CSV settings that need a character which no text holds.
 UNUSED_CHARACTER = "\uffff"
@@ -33,6 +37,11 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+SIGNATURE_FILE = "_INPUT"
+
+# A version of a bucketed table gets the fewest buckets, a power of two, that hold no more rows each than this.
+ROWS_PER_BUCKET = 500_000
+
 
 def require_columns(table: DataFrame, names: Iterable[str], description: str) -> None:
     """Stop with an error that names every column the table lacks."""
@@ -62,16 +71,56 @@ def checksum(table: DataFrame) -> Column:
     return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28, 0)")))
 
 
+def table_checksum(table: DataFrame) -> str:
+    """The ``checksum`` of all rows of a table."""
+    return table.agg(checksum(table)).first()[0]
+
+
+def write_signature(spark: SparkSession, folder: str, signature: str) -> None:
+    """Record in a folder which input it was finished with. The empty signature withdraws that."""
+    file_system, path = hadoop_path(spark, f"{folder}/{SIGNATURE_FILE}")
+    with closing(file_system.create(path, True)) as stream:
+        stream.writeBytes(signature)
+
+
+def read_signature(spark: SparkSession, folder: str) -> str | None:
+    """What ``write_signature`` last recorded in a folder, if anything."""
+    file_system, path = hadoop_path(spark, f"{folder}/{SIGNATURE_FILE}")
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return stream.readLine()
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, replaced: DataFrame) -> None:
+    """In a Parquet table partitioned by an integer ``column``, put ``rows`` in place of the ``replaced`` partitions.
+
+    All other partitions stay as they are. One that gets no rows keeps an empty file, and so does a new, empty table.
+    """
+    spark, (file_system, table) = rows.sparkSession, hadoop_path(rows.sparkSession, path)
+    existed = file_system.exists(table) and len(file_system.globStatus(table.suffix(f"/{column}=*"))) > 0
+    emptied = replaced.select(column).join(rows, column, "left_anti")
+    if existed:
+        emptied = emptied.join(spark.read.schema(rows.schema).parquet(path), column, "left_semi")
+    else:
+        emptied = emptied.limit(int(rows.isEmpty()))
+    for (value,) in checkpointed(emptied).toLocalIterator():
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    writer = rows.hint("rebalance", column).write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+
 class KeyedTable:
-    """A Parquet table with one current row per key, whose upserts happen completely or not at all.
+    """A Parquet table with one current row per key, whose changes happen completely or not at all.
 
-    Each upsert writes only the changed rows, to a numbered subfolder that counts once it is finished. A stop
-    therefore leaves the old table or the new one, and nothing that a reader may be using is ever rewritten.
+    Each upsert writes only the changed rows and deleted keys, to a numbered subfolder that counts once it is finished.
+    A stop therefore leaves the old table or the new one, and nothing that a reader may be using is ever rewritten.
     Every ``compact_after`` upserts a full snapshot is written as well, and reads start from there.
 
-    With a ``partition``, an integer that is the same in all versions of a key, each subfolder is partitioned by it and
-    a delivery reads only the partitions that it touches. Such a table needs its ``schema``, which also lets any table
-    be read as empty before its first upsert.
+    A delivery reads only the partitions that it touches, if the table has a ``partition``, an integer, or columns to
+    ``bucket_by``. Either must be the same in all versions of a key. The number of buckets follows the size of each
+    subfolder, so a small delivery reads a share of the table that shrinks as the table grows. Such a table needs its
+    ``schema``, which also lets any table be read as empty before its first upsert.
 
     Null keys equal each other. A table has one writer at a time.
     """
@@ -83,15 +132,18 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | None = None,
         partition: Column | None = None,
+        bucket_by: Sequence[str] = (),
         compact_after: int = 20,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
-        self.partition = partition
+        self.is_bucketed = bool(bucket_by)
+        self.partition = F.xxhash64(*bucket_by) if bucket_by else partition
         self.compact_after = compact_after
         self.same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
+        self.written: set[str] = set()
 
     def last_version(self) -> int:
         """The number of the last finished upsert, or -1 for a table that does not exist yet."""
@@ -111,27 +163,28 @@ class KeyedTable:
         return version == last_version
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those in the partitions that the rows of ``near`` belong to.
+        """The current rows, or at least those that agree with a row of ``near`` in their partition or bucket columns.
 
         While the changes are small enough to broadcast, the snapshot is not shuffled.
         """
         snapshot, *upserts = self._live_versions(near)
         if not upserts:
-            return snapshot.drop("table_version")
+            return self._present(snapshot)
         changes = reduce(DataFrame.unionByName, upserts)
         unchanged = snapshot.alias("stored").join(changes.alias("other"), self.same_key, "left_anti")
-        changes = self._newest(changes) if len(upserts) > 1 else changes.drop("table_version")
-        return unchanged.drop("table_version").unionByName(changes)
+        changes = self._newest(changes) if len(upserts) > 1 else changes
+        return self._present(unchanged).unionByName(self._present(changes))
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``rows``."""
         versions = reduce(DataFrame.unionByName, self._live_versions(rows)).alias("stored")
         wanted = rows.select(*self.keys).distinct().alias("other")
-        return self._newest(versions.join(wanted, self.same_key, "left_semi"))
+        return self._present(self._newest(versions.join(wanted, self.same_key, "left_semi")))
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Insert ``changes``, which hold each key at most once, in place of the stored rows with the same keys.
+    def upsert(self, changes: DataFrame, version: int | None = None, deletions: DataFrame | None = None) -> None:
+        """Insert ``changes`` in place of the stored rows with the same keys, and delete the keys of ``deletions``.
 
+        Together they hold each key at most once, and ``deletions`` needs the partition or bucket columns as well.
         ``version`` defaults to the next number. A stream passes its batch id instead: the version that the table
         already has is skipped, so a batch that is replayed after a restart counts once.
         """
@@ -141,28 +194,87 @@ class KeyedTable:
             # A stateful stream commits its state only if the batch is computed, even when nothing is stored.
             changes.write.format("noop").mode("append").save()
             return
-        self._write(changes, version, "changes" if self.exists() else "snapshot")
+        if not self.exists():
+            self._write(changes, version, "snapshot")
+            return
+        self._write(changes, version, "changes", deletions)
         if len(self._live_paths()) > self.compact_after:
-            self._write(self.read().hint("rebalance"), version, "snapshot")
+            self.compact()
+
+    def delete(self, rows: DataFrame) -> None:
+        """Delete the keys of ``rows``. The values stay in older subfolders until ``compact`` and ``vacuum``."""
+        self.upsert(self.read().limit(0), deletions=rows)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, self.last_version() + 1, "snapshot")
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, unless they are one already."""
+        if len(self._live_paths()) > 1:
+            self._write(self.read().hint("rebalance"), self.last_version(), "snapshot")
+
+    def vacuum(self) -> list[str]:
+        """Remove the subfolders that this object wrote and a later snapshot has replaced.
+
+        Replaced subfolders of earlier runs are not this run's to remove, and somebody may still be reading them. They
+        are logged and returned, and the table no longer needs them.
+        """
+        finished = {f"{self.path}/{name}" for name, _ in finished_outputs(self.spark, self.path)}
+        replaced = finished.difference(self._live_paths()) if finished else set()
+        for folder in sorted(replaced & self.written):
+            file_system, path = hadoop_path(self.spark, folder)
+            file_system.delete(path, True)
+        if left := sorted(replaced - self.written):
+            logger.warning("Earlier runs left replaced versions that may be removed: %s", ", ".join(left))
+        return left
+
+    def _write(self, rows: DataFrame, version: int, kind: str, deletions: DataFrame | None = None) -> None:
+        located = [] if self.partition is None else [self.partition.alias("part")]
+        rows = rows.select("*", *located, F.lit(False).alias("is_deleted"))
+        if deletions is not None:
+            tombstones = deletions.select(*self.keys, *located, F.lit(True).alias("is_deleted"))
+            rows = rows.unionByName(tombstones, allowMissingColumns=True)
+        if self.is_bucketed:
+            # Bucket numbers run from their count to twice that, so each tells how many there are.
+            buckets = 1 << ((max(rows.count(), 1) - 1) // ROWS_PER_BUCKET).bit_length()
+            rows = rows.withColumn("part", F.pmod("part", F.lit(buckets)) + buckets)
         rows = rows.withColumn("table_version", F.lit(version).cast("long"))
         writer = rows.write
-        if self.partition is not None:
-            writer = rows.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy("part")
-        writer.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+        if located:
+            writer = rows.hint("rebalance", "part").sortWithinPartitions("part", *self.keys).write.partitionBy("part")
+        folder = f"{self.path}/{version:010d}-{kind}"
+        writer.mode("overwrite").parquet(folder)
+        self.written.add(folder)
 
     def _live_versions(self, near: DataFrame | None) -> list[DataFrame]:
         """The rows of the latest snapshot and of each upsert since, in the partitions of ``near`` if it is given."""
         if self.schema is None:
-            return [self.spark.read.parquet(path) for path in self._live_paths()]
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("table_version", "long").add("part", "long"))
+            versions = [self.spark.read.parquet(path) for path in self._live_paths()]
+            kept = {"is_deleted": F.lit(False)}
+            return [rows if "is_deleted" in rows.columns else rows.withColumns(kept) for rows in versions]
+        added = StructType.fromDDL("is_deleted boolean, table_version long, part long")
+        reader = self.spark.read.schema(StructType([*self.schema, *added]))
         if not self.exists():
             return [reader.parquet().drop("part")]
-        wanted = F.lit(True)
-        if near is not None and self.partition is not None:
-            wanted = F.col("part").isin([part for (part,) in near.select(self.partition).distinct().collect()])
-        return [reader.parquet(path).where(wanted).drop("part") for path in self._live_paths()]
+        paths = self._live_paths()
+        if near is None or self.partition is None:
+            return [reader.parquet(path).drop("part") for path in paths]
+        wanted = zip(paths, self._partitions_of(near, paths))
+        return [reader.parquet(path).where(F.col("part").isin(parts)).drop("part") for path, parts in wanted]
+
+    def _partitions_of(self, rows: DataFrame, paths: list[str]) -> list[list[int]]:
+        """For each subfolder, the partitions that the rows belong to."""
+        if not self.is_bucketed:
+            return [[part for (part,) in rows.select(self.partition).distinct().collect()]] * len(paths)
+        counts = [self._bucket_count(path) for path in paths]
+        finest = [part for (part,) in rows.select(F.pmod(self.partition, F.lit(max(counts)))).distinct().collect()]
+        return [sorted({part % count + count for part in finest}) for count in counts]
+
+    def _bucket_count(self, folder: str) -> int:
+        file_system, path = hadoop_path(self.spark, folder)
+        parts = file_system.globStatus(path.suffix("/part=*"))
+        return 1 << (int(parts[0].getPath().getName().partition("=")[2]).bit_length() - 1) if len(parts) else 1
 
     def _live_paths(self) -> list[str]:
         """The latest finished snapshot, followed by the changes made since."""
@@ -178,3 +290,7 @@ class KeyedTable:
         values = F.struct(*versions.drop(*self.keys, "table_version").columns)
         newest = versions.groupBy(*self.keys).agg(F.max_by(values, "table_version").alias("values"))
         return newest.select(*self.keys, "values.*")
+
+    @staticmethod
+    def _present(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("is_deleted").eqNullSafe(True)).drop("is_deleted", "table_version")

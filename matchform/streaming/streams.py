@@ -24,10 +24,10 @@ from matchform.operators.weather import (
     roll_up_hours,
     with_weather_flags,
 )
-from matchform.plans.incremental import BUCKETS, merge_readings
+from matchform.plans.incremental import merge_readings
 from matchform.sources.match_files import parse_files
 from matchform.sources.match_log import AGE_COLUMNS, MATCH_COLUMNS, MATCH_IDENTITY, parse_matches
-from matchform.sources.scratch import ensure_checkpoint_dir, new_scratch_dir
+from matchform.sources.scratch import checkpointed, clears_scratch, new_output_dir, scratch_scope
 from matchform.sources.storage import KeyedTable, finished_outputs
 
 MATCH_LOG_SCHEMA = ", ".join(
@@ -52,8 +52,9 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 FILES_PER_BATCH = 10_000
 
-# By default a file stream ignores files dated more than a week before the newest one it has seen.
-ANY_FILE_AGE = "36500d"
+# By default a file stream ignores files dated more than a week before the newest one it has seen, and takes the
+# subfolders of a partitioned table, such as the imported log, for columns.
+SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": True}
 
 # A result that arrives more than this many days after the match was reported late.
 LATE_REPORT_DAYS = 14
@@ -67,10 +68,10 @@ def stream_match_files(
     The stored ``match_records`` table is partitioned by ``outcome``, which sets the rejected records aside, with
     their file name and text, in the same commit as the accepted ones.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "match-file-stream")
+    output_dir = output_dir or new_output_dir(spark, "match-file-stream")
     files = (
         spark.readStream.schema(MATCH_FILES_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .options(maxFilesPerTrigger=files_per_batch, **SOURCE_OPTIONS)
         .parquet(f"{data_dir}/{{match_files.parquet}}")
     )
     outcome = F.when(F.col("rejected_record").isNull(), "accepted").otherwise("rejected")
@@ -88,6 +89,7 @@ def stream_match_files(
     return stored.where(F.col("outcome") == "accepted").select("file_name", *MATCH_COLUMNS)
 
 
+@clears_scratch
 def stream_enrich_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -96,17 +98,17 @@ def stream_enrich_matches(
     The span of the matches is not known in advance, so the weather covers all dates. It is built once per run,
     not once per micro-batch.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "enrichment-stream")
+    output_dir = output_dir or new_output_dir(spark, "enrichment-stream")
     table_dir = f"{output_dir}/match_weather"
-    ensure_checkpoint_dir(spark)
     rules = spark.read.parquet(f"{data_dir}/city_rules.parquet")
-    weather = city_weather(spark, data_dir).checkpoint()
+    weather = checkpointed(city_weather(spark, data_dir))
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .options(maxFilesPerTrigger=files_per_batch, **SOURCE_OPTIONS)
         .parquet(f"{data_dir}/{{match_log.parquet}}")
     )
 
+    @scratch_scope(spark)
     def append_batch(records: DataFrame, batch_id: int) -> None:
         enriched = with_weather_flags(enrich(parse_matches(records), rules, weather))
         enriched = enriched.select("match_id", "target_city", "estimated_match_date", *MEASURES, *WEATHER_FLAGS)
@@ -132,10 +134,10 @@ def stream_hourly_to_daily(
     stored as well, and every day that a micro-batch touches is rolled up again from them. They are partitioned by
     month, and only the touched months are read.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "weather-stream")
+    output_dir = output_dir or new_output_dir(spark, "weather-stream")
     readings = (
         spark.readStream.schema(STATION_HOURLY_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .options(maxFilesPerTrigger=files_per_batch, **SOURCE_OPTIONS)
         .parquet(f"{data_dir}/{{station_hourly.parquet}}")
     )
     month, day_schema = F.year("time") * 100 + F.month("time"), roll_up_hours(readings).schema
@@ -155,6 +157,8 @@ def stream_hourly_to_daily(
         .start()
     )
     query.awaitTermination()
+    hours.vacuum()
+    days.vacuum()
     return days.read()
 
 
@@ -166,10 +170,10 @@ def stream_latest_match_versions(
     The last record received wins, however late it comes. The state holds one small row per match, so it is kept on
     disk in RocksDB unless the session names another store; in return a micro-batch never reads the stored table.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "match-version-stream")
+    output_dir = output_dir or new_output_dir(spark, "match-version-stream")
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .options(maxFilesPerTrigger=files_per_batch, **SOURCE_OPTIONS)
         .parquet(f"{data_dir}/{{match_log.parquet}}")
     )
     version = F.struct("received_at", "match_id", "winner_name", "loser_name", "score", "minutes")
@@ -196,6 +200,7 @@ def stream_latest_match_versions(
         if chosen_store is None:
             spark.conf.unset(STATE_STORE_SETTING)
     query.awaitTermination()
+    table.vacuum()
     return table.read().select(
         "match_id", "tourney_id", "match_num", "round", "winner_name", "loser_name", "score", "minutes", "deliveries"
     )
@@ -208,10 +213,10 @@ def stream_weekly_upsets(
 
     A late report counts in the week in which the match was played. The state is three counts per week and surface.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "weekly-upset-stream")
+    output_dir = output_dir or new_output_dir(spark, "weekly-upset-stream")
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .options(maxFilesPerTrigger=files_per_batch, **SOURCE_OPTIONS)
         .parquet(f"{data_dir}/{{match_log.parquet}}")
     )
     played_on = F.col("estimated_match_date")
@@ -235,6 +240,7 @@ def stream_weekly_upsets(
         .start()
     )
     query.awaitTermination()
+    table.vacuum()
     return table.read()
 
 
@@ -244,14 +250,13 @@ def stream_player_form(
     """Keep every player's current form in the ``player_form`` table as results arrive, in any order.
 
     Counts, sums and extremes merge whatever the order. A winning streak does not, because a late loss can cut it
-    anywhere, so every win that arrives after its player's last known loss is added to ``streak_wins``. A batch writes
-    only its own wins and players, reads only their buckets, and never gathers a history in one place.
+    anywhere, so ``streak_wins`` holds the wins of every open streak, and a loss deletes those before it. A batch writes
+    only its own wins, deletions and players, reads only their buckets, and never gathers a history in one place.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "player-form-stream")
-    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_output_dir(spark, "player-form-stream")
     log = (
         spark.readStream.schema(MATCH_LOG_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .options(maxFilesPerTrigger=files_per_batch, **SOURCE_OPTIONS)
         .parquet(f"{data_dir}/{{match_log.parquet}}")
     )
 
@@ -269,31 +274,34 @@ def stream_player_form(
         F.when(F.col("match_won") == 0, place).alias("last_loss"),
         F.when(F.col("injury_loss") == 1, F.col("estimated_match_date")).alias("last_injury_date"),
     )
-    bucket = F.pmod(F.xxhash64("player"), F.lit(BUCKETS))
     form_schema = one_match_summaries.withColumn("win_streak", F.col("wins")).schema
     win_schema = one_match_summaries.select("player", "last_match.place").schema
-    table = KeyedTable(spark, f"{output_dir}/player_form", ["player"], form_schema, bucket)
-    streak_wins = KeyedTable(spark, f"{output_dir}/streak_wins", ["player", "place"], win_schema, bucket)
+    table = KeyedTable(spark, f"{output_dir}/player_form", ["player"], form_schema, bucket_by=["player"])
+    streak_wins = KeyedTable(spark, f"{output_dir}/streak_wins", ["player", "place"], win_schema, bucket_by=["player"])
 
+    @scratch_scope(spark)
     def upsert_batch(arrived: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
             return
-        arrived = arrived.checkpoint()
+        arrived = checkpointed(arrived)
         summaries = arrived.unionByName(table.read_matching(arrived).drop("win_streak"))
         merged = summaries.groupBy("player").agg(
             *[F.sum(name).alias(name) for name in ["matches", "wins", "rank_sum", "ranked_matches"]],
             *[F.max(name).alias(name) for name in ["last_match", "last_loss", "last_injury_date"]],
             F.min("best_rank").alias("best_rank"),
         )
-        changed = merged.checkpoint()
+        changed = checkpointed(merged)
 
-        def unbroken(wins: DataFrame) -> DataFrame:
+        def judged(wins: DataFrame) -> DataFrame:
             wins = salted_join(wins, changed.select("player", "last_loss"), ["player"], spread_by=["place"])
-            return wins.where(F.col("last_loss").isNull() | (F.col("place") > F.col("last_loss"))).drop("last_loss")
+            is_open = F.col("last_loss").isNull() | (F.col("place") > F.col("last_loss"))
+            return checkpointed(wins.select("player", "place", is_open.alias("is_open")))
 
-        streak_wins.upsert(unbroken(arrived.where(F.col("wins") == 1).select("player", "last_match.place")), batch_id)
-        streaks = unbroken(streak_wins.read(near=changed)).groupBy("player").agg(F.count("*").alias("win_streak"))
-        table.upsert(changed.join(streaks, "player", "left").fillna({"win_streak": 0}), batch_id)
+        new_wins = judged(arrived.where(F.col("wins") == 1).select("player", "last_match.place"))
+        broken = judged(streak_wins.read(near=changed)).where(~F.col("is_open"))
+        streak_wins.upsert(new_wins.where(F.col("is_open")).drop("is_open"), batch_id, deletions=broken)
+        streaks = streak_wins.read(near=changed).groupBy("player").agg(F.count("*").alias("win_streak"))
+        table.upsert(checkpointed(changed.join(streaks, "player", "left").fillna({"win_streak": 0})), batch_id)
 
     query = (
         one_match_summaries.writeStream.foreachBatch(upsert_batch)
@@ -302,6 +310,8 @@ def stream_player_form(
         .start()
     )
     query.awaitTermination()
+    streak_wins.vacuum()
+    table.vacuum()
     return table.read().select(
         "player",
         "matches",
