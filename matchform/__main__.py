@@ -8,10 +8,11 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.models import baselines, outcome, ratings
+from matchform.models import baselines, effects, outcome, ratings
 from matchform.operators import cities, features, matches, reports, training_set, weather
-from matchform.plans import full_build, incremental
+from matchform.plans import full_build, incremental, live_view, purge
 from matchform.sources import match_files, match_log
+from matchform.sources.scratch import scratch_scope
 from matchform.streaming import streams
 
 JOB_MODULES = [
@@ -24,10 +25,13 @@ JOB_MODULES = [
     training_set,
     reports,
     baselines,
+    effects,
     ratings,
     outcome,
     incremental,
+    purge,
     full_build,
+    live_view,
     streams,
 ]
 
@@ -72,11 +76,12 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
-    result = jobs[name](spark, **options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(truncate=False)
+    with scratch_scope(spark):
+        result = jobs[name](spark, **options)
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show(truncate=False)
 
 
 if __name__ == "__main__":
