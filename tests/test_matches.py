@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.operators.matches import clean_matches, estimated_match_dates, score_breakdown, with_position
+from matchform.operators.matches import clean_matches, estimated_match_dates, score_breakdown
+from matchform.operators.ordering import with_position
 from matchform.sources.match_log import duplicate_match_audit, parse_matches, typed_matches
 from tests.tables import numbered, record, write_tables
 
