@@ -2,7 +2,7 @@
 
 Every row draws one of as many salts as there are shuffle partitions, and the other side is copied only to the salts
 that a key's rows really drew. A rare key therefore costs one copy and a dominant key is spread over the whole cluster,
-without a list of hot keys, a broadcast or adaptive execution. Both functions evaluate ``rows`` twice, so pass a scan
+without a list of hot keys, a broadcast or adaptive execution. All functions evaluate ``rows`` twice, so pass a scan
 or a stored table. As in any equi-join, null keys match nothing.
 """
 
@@ -29,6 +29,22 @@ def salted_join(
     return salted.join(copies, [*keys, "key_salt"], how).drop("key_salt")
 
 
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``lookup`` that has few rows per key and knows in ``counts`` how many rows each meets.
+
+    With the counts at hand no salt is needed. A key with over a quarter of a partition's share of the matches is
+    broadcast, and there are at most four of those per partition. Only the rows of other keys are shuffled. ``how``
+    is "inner" or "left".
+    """
+    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = counts > (lookup.agg(F.sum(counts)).first()[0] or 0) // shares
+    hot = F.broadcast(lookup.where(is_hot))
+    spread = rows.join(hot, list(keys), "left_anti").join(lookup.where(~is_hot), list(keys), how)
+    return rows.join(hot, list(keys)).unionByName(spread)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], least: Column | None = None
 ) -> DataFrame:

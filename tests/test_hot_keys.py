@@ -10,11 +10,13 @@ from matchform.models.ratings import monthly_elo_ratings, store_bucketed, with_n
 from matchform.operators.cities import with_city
 from matchform.operators.features import home_ground
 from matchform.operators.matches import clean, to_timeline
-from matchform.operators.skew import salted_join, with_group_totals
+from matchform.operators.skew import counted_join, salted_join, with_group_totals
 from matchform.operators.training_set import mirror_pairs_by_name
 from matchform.operators.weather import enriched_log
-from matchform.plans.incremental import with_first_new_place
+from matchform.plans.incremental import touched_histories
 from matchform.sources.match_log import typed_matches
+from matchform.sources.scratch import stored
+from matchform.sources.storage import KeyedTable
 from matchform.streaming.streams import stream_player_form
 from tests.tables import DAY_ZERO, RECEIVED, assert_same_rows, defined_rows, numbered, record, write_tables
 
@@ -97,9 +99,11 @@ def test_all_pairs_of_a_much_repeated_match_are_made_by_many_tasks(session, hot_
     assert pairs.columns == defined_rows("mirror_pairs_by_name", hot_dir).sort_by(order).columns
 
 
-def test_the_history_of_a_hot_player_meets_its_new_rows(session, hot_dir):
+def test_the_history_of_a_hot_player_meets_its_new_rows(session, hot_dir, tmp_path):
     timeline = to_timeline(clean(typed_matches(session, hot_dir)))
-    assert spread_rows(with_first_new_place(timeline, timeline, "inner")).num_rows == 3_600
+    table = KeyedTable(session, str(tmp_path), ["match_id", "match_won"], timeline.schema, bucket_by=["player"])
+    table.upsert(timeline)
+    assert spread_rows(touched_histories(table, timeline)).num_rows == 3_600
 
 
 def test_a_name_that_meets_everyone_gets_its_ratings(session):
@@ -129,3 +133,13 @@ def test_a_rating_step_reads_the_meetings_once_and_joins_them_in_their_buckets(s
 def test_form_and_ratings_are_the_same_without_broadcasts(spark, session, hot_dir):
     assert_same_rows(stream_player_form(session, hot_dir).toArrow(), defined_rows("stream_player_form", hot_dir))
     assert_same_rows(monthly_elo_ratings(session, hot_dir).toArrow(), monthly_elo_ratings(spark, hot_dir).toArrow())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_counted_join_equals_a_plain_one_and_leaves_a_dominant_key_where_it_is(spark, how):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(7)
+    rows = spark.range(0, 3_000, numPartitions=6).withColumn("key", key)
+    lookup = stored(rows.where(F.col("key") < 400).groupBy("key").count(), "counts")
+    joined = counted_join(rows, lookup, ["key"], F.col("count"), how)
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "key", how).collect())
+    assert joined.where(F.col("key") == 7).select(F.spark_partition_id()).distinct().count() == 6

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matchform.models import baselines
 from matchform.operators import cities, features, matches, reports, training_set, weather
-from matchform.sources.match_log import player_name_variants
+from matchform.sources.match_log import bad_value_audit, player_name_variants
 from tests.tables import DAY_ZERO, RECEIVED, numbered, record, write_tables
 
 
@@ -298,3 +298,50 @@ def test_the_leakage_audit_catches_planted_leaks(spark, season):
         "h2h_wins": 6,
         "time_on_court_last_match": 3,
     }
+
+
+def test_bad_values_and_frequent_names(spark, tmp_path):
+    odd = [record(minutes="n/a", winner_rank=None), record(minutes="n/a", tourney_date="20260231"), record(best_of="")]
+    usual = [record(winner=f"Player {number}", loser=None, minutes="95.7") for number in range(1_497)]
+    data_dir = write_tables(tmp_path, match_log=numbered([*usual, *odd]))
+    assert sorted(bad_value_audit(spark, data_dir).collect()) == [
+        ("best_of", "", 1, 1_500),
+        ("minutes", "n/a", 2, 1_498),
+        ("tourney_date", "20260231", 1, 1_499),
+    ]
+    # Three rows are 0.2% of the log, and one is under 0.1%.
+    assert sorted(reports.approx_frequent_names(spark, data_dir).collect()) == [
+        ("loser_name", "Bo", 3, 1_500),
+        ("tourney_name", "Alba", 1_500, 1_500),
+        ("winner_name", "Ana", 3, 1_500),
+    ]
+
+
+def test_gaps_in_lookups_and_weather(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        match_log=numbered([record(0), record(1), record(1, indoor="I"), record(1, tourney_name="Cel")]),
+        city_stations=[("Alba", "01", "daily"), ("Unused", "02", "daily")],
+        host_countries=[("Alba", "XAA"), ("Cel", "XBB")],
+        station_daily=[("01", day(0), 20.0, None, 5.0, RECEIVED), ("01", day(1), None, None, 7.0, RECEIVED)],
+    )
+    gaps = cities.lookup_gap_audit(spark, data_dir).collect()
+    assert sorted(gaps) == [("Cel", 1, 1, False, True), ("Unused", 0, 0, True, False)]
+    assert sorted(weather.weather_source_audit(spark, data_dir).collect()) == [
+        ("Alba", "average_temp", 2, 1, 1, 0),
+        ("Alba", "max_temp", 2, 0, 0, 2),
+        ("Alba", "wind_speed_kmh", 2, 2, 0, 0),
+        *[("Cel", measure, 1, 0, 0, 1) for measure in weather.MEASURES],
+    ]
+
+
+def test_pairs_that_names_invent_or_lose(spark, tmp_path):
+    log = [record(), record(), record(0, "Cy", "Di"), record(1, round="F"), record(round="Q1")]
+    audit = training_set.pairing_fanout_audit(spark, write_tables(tmp_path, match_log=numbered(log)))
+    assert audit.collect() == [(2026, 4, 1, 3 * 3, 2 * 2 + 1)]
+
+
+def test_drift_of_the_rank_edge(spark, season):
+    # Matches 2 to 5 train, with edges of 45, -30, 15 and 20. Matches 6 and 7 test, with 1960 and 10.
+    drift = training_set.feature_drift_report(spark, season).where(F.col("feature") == "rank").drop("feature")
+    assert sorted(drift.collect()) == [("test", 2, 2, 0, 0, 985.0, 1960.0), ("train", 4, 3, 0, 1, 27.5, 45.0)]
