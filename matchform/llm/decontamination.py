@@ -6,7 +6,10 @@ small edit distance becomes a small Hamming distance. Sampling a few places of t
 and an edited copy often share, and walks are added until they share one with the wanted probability. Every candidate is
 then verified by its exact edit distance, so no clean document is reported.
 
-The benchmark is indexed in blocks of bounded size, and the corpus is scanned once per block without a shuffle.
+One inverted index of the whole benchmark says which windows are worth the walks, and against which items. It cuts
+each item into more grams than its edits can spoil, so it loses no copy, and a text costs one look-up per byte however
+many items there are. Items too short to be told from chance once edited are searched verbatim, all at once, by an
+Aho-Corasick automaton. The corpus is scanned once, without a shuffle.
 """
 
 import itertools
@@ -15,49 +18,55 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.llm.lineage import DOCUMENT_KEY, without_documents
 from matchform.llm.text import text_slices
 from matchform.sources.scratch import new_scratch_dir
 
-# Document windows start at every eighth byte and items are indexed at eight shifts, so one pair always lines up.
+# Document windows start at every eighth byte and items are embedded at eight shifts, so one pair always lines up.
 STRIDE = 8
 # Items whose lengths are within this factor share a window width.
 BAND_RATIO = 1.25
 # Walks drift apart over longer strings, so a longer item is indexed in equal parts. One of them has at most its share
 # of a copy's edits, and leads to the whole.
 LONGEST_PART = 400
+# A shorter item is searched verbatim.
+SHORTEST_EDITED = 32
 
 KEYS_PER_WALK = 8
 SAMPLES_PER_KEY = 8
 MAX_WALKS = 512
 CALIBRATION_COPIES = 200
 WALKS_PER_BATCH = 1 << 14
+WINDOWS_PER_BATCH = 1024
+REMEMBERED_KEY_BYTES = 1 << 25
 
-# A screen knows the grams of at most this many items and bytes. Clean text shares too many grams with a larger set.
-SCREEN_ITEMS = 16
-SCREEN_BYTES = 4096
-GRAM_TABLE_BITS = 20
+# The index holds this many more grams of a part than a copy has edits. They are short enough to leave some choice.
+INTACT_GRAMS = 3
+GRAMS_PER_KEPT = 1.05
+SHORT_GRAM = 4
+SHORT_GRAM_BITS = 12
+HITS_PER_BATCH = 1 << 21
+PLACE_BITS = 40
 
-BLOCK_ITEMS = 2000
-BLOCK_BYTES = 1 << 20
+# What is broadcast for one scan. Only a benchmark beyond this takes another.
+BLOCK_ITEMS = 500_000
+BLOCK_BYTES = 1 << 24
 
+LEAK_COLUMNS = [*DOCUMENT_KEY, "item_id", "item_bytes", "edit_distance"]
 
-class Band(NamedTuple):
-    """The LSH tables of the items of similar length, merged into one sorted array of ``keys`` with their ``items``.
 
-    Each of the ``screens`` is its number, and for a copy of one of its items the greatest length, the fewest intact
-    grams and the fewest different ones.
-    """
+class Part(NamedTuple):
+    """The ``text`` of a part of an ``item``, and its ``offset`` there."""
 
-    width: int
-    walks: int
-    keys: np.ndarray
-    items: np.ndarray
-    screens: list[tuple[int, int, int, int]]
+    text: bytes
+    item: int
+    offset: int
 
 
 def normalise(text: bytes) -> bytes:
@@ -65,12 +74,67 @@ def normalise(text: bytes) -> bytes:
     return " ".join(text.decode(errors="replace").lower().split()).encode()
 
 
-def gram_slots(data: bytes, gram: int) -> np.ndarray:
-    """The slot in the gram table of the ``gram`` bytes that start at each position."""
-    slots = np.ndarray(len(data), "<u8", data + bytes(8), strides=1) << (64 - 8 * gram)
-    slots *= np.uint64(0x9E3779B97F4A7C15)
-    slots >>= 64 - GRAM_TABLE_BITS
-    return slots.view(np.int64)
+def grams_at(data: bytes, length: int) -> np.ndarray:
+    """The ``length`` bytes that start at each position, as numbers that differ if they do and are well mixed."""
+    grams = np.ndarray(len(data), "<u8", data + bytes(8), strides=1) << (64 - 8 * length) >> (64 - 8 * length)
+    grams *= np.uint64(0x9E3779B97F4A7C15)
+    return grams
+
+
+def short_grams_at(data: bytes) -> np.ndarray:
+    return (grams_at(data, SHORT_GRAM) >> (64 - SHORT_GRAM_BITS)).astype(np.uint16)
+
+
+def counting_up(counts: np.ndarray) -> np.ndarray:
+    """The numbers from 0 to below each count, one run after the other."""
+    return np.arange(counts.sum()) - (np.cumsum(counts) - counts).repeat(counts)
+
+
+class GramIndex:
+    """Parts cut into grams of one ``length``, sorted by gram, each with its part and its offset there.
+
+    Only the ``wanted`` rarest grams of each part are kept, going by how common they are in the whole ``benchmark``.
+    """
+
+    def __init__(self, length: int, parts: dict[int, bytes], wanted: np.ndarray, benchmark: bytes) -> None:
+        sizes = np.array(list(map(len, parts.values())))
+        counts = sizes // length
+        numbers, offsets = np.array(list(parts)).repeat(counts), counting_up(counts) * length
+        grams = grams_at(b"".join(parts.values()), length)[(np.cumsum(sizes) - sizes).repeat(counts) + offsets]
+        shift = 64 - min(len(benchmark).bit_length() + 1, 22)
+        frequencies = np.bincount((grams_at(benchmark, length) >> shift).view(np.int64))[grams >> shift]
+        kept = np.lexsort([frequencies, numbers])[counting_up(counts) < wanted[numbers]]
+        order = kept[np.argsort(grams[kept])]
+        self.length, self.parts, self.offsets = length, numbers[order], offsets[order].astype(np.int16)
+        self.grams, self.starts, self.counts = np.unique(grams[order], return_index=True, return_counts=True)
+        # A table of the grams' top bits turns most of a text away before any search.
+        self.shift = 64 - min(len(self.grams).bit_length() + 6, 25)
+        self.is_known = np.zeros(1 << (64 - self.shift), bool)
+        self.is_known[self.grams >> self.shift] = True
+
+    def diagonals(self, text: bytes) -> Iterator[np.ndarray]:
+        """For every gram found in the text, its part and where that would start, as sorted ``part << 40 | place``.
+
+        Batches overlap by more than the length of a copy, so all grams of a copy lie in one of them.
+        """
+        grams = grams_at(text, self.length)
+        places = np.flatnonzero(self.is_known.take((grams >> self.shift).view(np.int64)))
+        # Looked up in sorted order, the index stays in the processor's cache.
+        order = np.argsort(grams[places])
+        entries = np.empty(len(places), np.int64)
+        entries[order] = np.searchsorted(self.grams, grams[places[order]])
+        found = self.grams.take(entries, mode="clip") == grams[places]
+        places, entries = places[found], entries[found]
+        totals, first = np.cumsum(self.counts[entries]), 0
+        while first < len(places):
+            following = int(np.searchsorted(totals, totals[first] + HITS_PER_BATCH))
+            following = max(following, int(np.searchsorted(places, places[first] + 2 * LONGEST_PART)))
+            some = slice(first, int(np.searchsorted(places, places[following - 1] + 2 * LONGEST_PART)))
+            counts = self.counts[entries[some]]
+            hits = self.starts[entries[some]].repeat(counts) + counting_up(counts)
+            starts = places[some].repeat(counts) - self.offsets[hits] + LONGEST_PART
+            yield np.sort(self.parts[hits] << PLACE_BITS | starts)
+            first = following
 
 
 class Embedding:
@@ -129,87 +193,133 @@ def calibrated_embedding(items: list[bytes], max_edit_rate: float, target_recall
     raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {target_recall}; lower it or max_edit_rate")
 
 
-def index_items(
-    items: list[bytes], gram: int, max_edit_rate: float, target_recall: float, seed: int
-) -> tuple[list[tuple], list[np.ndarray]]:
-    """The bands of items sorted by length, and the gram tables, each with one bit for each of eight screens."""
-    bands, gram_tables, screen_numbers = [], [], itertools.count()
-    for _, members in itertools.groupby(enumerate(items), lambda entry: int(math.log(len(entry[1]), BAND_RATIO))):
-        numbers, texts = map(list, zip(*members))
-        screens, per_screen = [], max(min(SCREEN_ITEMS, SCREEN_BYTES // len(texts[0])), 1)
-        for first in range(0, len(texts), per_screen):
-            screen, group = next(screen_numbers), texts[first : first + per_screen]
-            if screen % 8 == 0:
-                gram_tables.append(np.zeros(1 << GRAM_TABLE_BITS, np.uint8))
-            grams = [gram_slots(text, gram)[: len(text) - gram + 1] for text in group]
-            gram_tables[-1][np.concatenate(grams)] |= 1 << screen % 8
-            spoilt = np.array([[int(max_edit_rate * len(text)) * gram] for text in group])
-            kept = np.array([[len(own), len(np.unique(own))] for own in grams]) - spoilt
-            longest_copy = len(group[-1]) + int(max_edit_rate * len(group[-1]))
-            screens.append((screen, longest_copy, *kept.min(axis=0).tolist()))
-
-        embedding = calibrated_embedding(texts, max_edit_rate, target_recall, seed)
-        keys = embedding.keys([text[shift:] for text in texts for shift in range(STRIDE)]).ravel()
-        order = np.argsort(keys)
-        owners = np.array(numbers, np.int32).repeat(len(keys) // len(numbers))
-        bands.append((embedding.width, embedding.walks, keys[order], owners[order], screens))
-    return bands, gram_tables
-
-
-def screened_windows(
-    screen: tuple[int, int, int, int], slots: np.ndarray, all_flags: list[np.ndarray], bounds: np.ndarray
-) -> np.ndarray:
-    """The starts of the windows around which one text holds as many of a screen's grams as a copy would."""
-    number, length, fewest_grams, fewest_different = screen
-    flags, bit = all_flags[number // 8], number % 8
-    # A copy begins up to one stride before its first window.
-    reach = math.ceil(length / STRIDE)
-    hits = np.bitwise_count(flags.view(np.uint64) & np.uint64(0x0101010101010101 << bit))
-    totals = np.cumsum(np.pad(hits, (2, reach)), dtype=np.int32)
-    starts = STRIDE * np.flatnonzero(totals[reach + 1 : -1] - totals[: len(hits)] >= fewest_grams)
-
-    # A text that repeats one common word passes that count, but not the slower one of different grams.
-    passed = []
-    for batch in np.array_split(starts[:, None], len(starts) * length // (1 << 17) + 1):
-        rows = np.searchsorted(bounds, batch, side="right") - 1
-        places = np.clip(batch + np.arange(1 - STRIDE, length), bounds[rows], bounds[rows + 1] - 1)
-        known = np.sort(np.where(flags.take(places) & (1 << bit), slots.take(places).astype(np.int32), -1))
-        passed.append(batch[np.count_nonzero(np.diff(known, prepend=-1), axis=1) >= fewest_different, 0])
-    return np.concatenate(passed)
-
-
-def candidates(
-    texts: list[bytes], bands: list[tuple[Band, Embedding]], gram_tables: list[np.ndarray], gram: int
-) -> Iterator[tuple[int, int, int]]:
-    """The text, window start and item of every window that shares an LSH key with an item.
-
-    A window is embedded only if enough grams around it are known to one of the band's screens. An edit spoils at most
-    ``gram`` of them, so every true copy passes, while almost all clean text is spared the walks.
-    """
-    padded = [text + bytes(STRIDE - len(text) % STRIDE) for text in texts]
-    bounds = np.cumsum([0, *map(len, padded)])
-    slots = gram_slots(b"".join(padded), gram)
-    flags = [table.take(slots) for table in gram_tables]
-    for band, embedding in bands:
-        starts = np.unique(np.concatenate([screened_windows(screen, slots, flags, bounds) for screen in band.screens]))
-        rows = np.searchsorted(bounds, starts, side="right") - 1
-        places = np.column_stack([rows, starts - bounds[rows]])
-
-        for offset in range(0, len(places), 1024):
-            batch = places[offset : offset + 1024].tolist()
-            keys = embedding.keys([texts[row][start : start + band.width] for row, start in batch])
-            # Looked up in sorted order, the keys stay in the processor's cache.
-            order = np.argsort(keys, axis=None)
-            owners, keys = order // keys.shape[1], keys.take(order)
-            lows = np.searchsorted(band.keys, keys)
-            found = band.keys.take(lows, mode="clip") == keys
-            highs = np.searchsorted(band.keys, keys[found], side="right")
-            pairs = {
-                (window, item)
-                for window, low, high in zip(owners[found].tolist(), lows[found].tolist(), highs.tolist())
-                for item in band.items[low:high].tolist()
-            }
-            yield from ((*batch[window], item) for window, item in sorted(pairs))
+def cut_items(items: list[bytes]) -> list[Part]:
+    """The parts of the items that may be found edited, by length."""
+    parts = []
+    for number, item in enumerate(items):
+        if len(item) >= SHORTEST_EDITED:
+            count = math.ceil(len(item) / LONGEST_PART)
+            cuts = [len(item) * cut // count for cut in range(count + 1)]
+            parts += [Part(item[first:stop], number, first) for first, stop in itertools.pairwise(cuts)]
+    return sorted(parts, key=lambda part: (len(part.text), part))
+
+
+def band_of(part: Part) -> int:
+    return int(math.log(len(part.text), BAND_RATIO))
+
+
+def calibrated_bands(parts: list[Part], max_edit_rate: float, target_recall: float, seed: int) -> dict[int, tuple]:
+    """The window width and the number of walks for each band of lengths."""
+    embeddings = {
+        band: calibrated_embedding([part.text for part in members], max_edit_rate, target_recall, seed)
+        for band, members in itertools.groupby(parts, band_of)
+    }
+    return {band: (embedding.width, embedding.walks) for band, embedding in embeddings.items()}
+
+
+class Searcher:
+    """Everything that a task needs to find a block of normalised items in texts."""
+
+    def __init__(self, items: list[bytes], bands: dict[int, tuple], max_edit_rate: float, seed: int) -> None:
+        self.items, self.parts, self.max_edit_rate = items, cut_items(items), max_edit_rate
+        self.bands = np.array([band_of(part) for part in self.parts], np.int64)
+        self.embeddings = {band: Embedding(width, walks, seed) for band, (width, walks) in bands.items()}
+        self.part_keys: dict[int, np.ndarray] = {}
+
+        sizes = self.sizes = np.array([len(part.text) for part in self.parts], np.int64)
+        self.edits = (max_edit_rate * sizes).astype(np.int64)
+        wanted = self.edits + INTACT_GRAMS
+        lengths = np.clip((sizes / wanted / GRAMS_PER_KEPT).astype(np.int64), 1, 8)
+        benchmark = b"".join(part.text for part in self.parts)
+        self.short_grams, self.part_starts = short_grams_at(benchmark), np.cumsum(sizes) - sizes
+        self.indexes = []
+        for length in np.unique(lengths).tolist():
+            texts = {number: self.parts[number].text for number in np.flatnonzero(lengths == length).tolist()}
+            self.indexes.append(GramIndex(length, texts, wanted, benchmark))
+
+        # Latin-1 turns each byte into one character.
+        self.short_items = ahocorasick.Automaton()
+        for number, item in enumerate(items):
+            if len(item) < SHORTEST_EDITED:
+                self.short_items.add_word(item.decode("latin-1"), number)
+        self.short_items.make_automaton()
+
+    def resembles(self, short_grams: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Whether the text around each hit has as many of its part's short grams as a copy would.
+
+        An edit spoils at most ``SHORT_GRAM`` of them. This is too slow for every window, but far faster than the walks.
+        """
+        parts, starts, rows = hits >> PLACE_BITS, (hits & ((1 << PLACE_BITS) - 1)) - LONGEST_PART, np.arange(len(hits))
+        edits, own = self.edits[parts], self.sizes[parts] - SHORT_GRAM + 1
+        around = own + 2 * edits + STRIDE
+        present = np.zeros((len(hits), 1 << SHORT_GRAM_BITS), bool)
+        places = (starts - edits).repeat(around) + counting_up(around)
+        present[rows.repeat(around), short_grams.take(places, mode="clip")] = True
+        found = present[rows.repeat(own), self.short_grams[self.part_starts[parts].repeat(own) + counting_up(own)]]
+        return np.bincount(rows.repeat(own), found, len(hits)) >= own - SHORT_GRAM * edits
+
+    def named_windows(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Parts, and the starts of the windows around which the text holds as many of their grams as a copy would.
+
+        An edit spoils at most one gram and shifts the later ones by at most one byte.
+        """
+        short_grams = short_grams_at(text)
+        for index in self.indexes:
+            for hits in index.diagonals(text):
+                firsts = hits[: max(len(hits) - INTACT_GRAMS + 1, 0)]
+                enough = np.flatnonzero(hits[INTACT_GRAMS - 1 :] - firsts <= self.edits[firsts >> PLACE_BITS])
+                strides = np.unique(hits[enough] // STRIDE)
+                batches = np.array_split(strides, len(strides) // WINDOWS_PER_BATCH + 1)
+                strides = np.concatenate([some[self.resembles(short_grams, some * STRIDE)] for some in batches])
+                reach = self.edits[strides * STRIDE >> PLACE_BITS] // STRIDE + 2
+                windows = STRIDE * np.unique((strides - reach).repeat(2 * reach + 1) + counting_up(2 * reach + 1))
+                # Close to the start of the text, the first windows of a part run over into the part before.
+                parts, starts = windows >> PLACE_BITS, (windows & ((1 << PLACE_BITS) - 1)) - LONGEST_PART
+                within = (starts >= 0) & (starts < len(text))
+                yield parts[within], starts[within]
+
+    def keys_of(self, parts: list[int], embedding: Embedding) -> np.ndarray:
+        """The LSH keys of parts of one band at every shift. A part is embedded when it is first named."""
+        if len(self.part_keys) * STRIDE * KEYS_PER_WALK * embedding.walks * 8 > REMEMBERED_KEY_BYTES:
+            self.part_keys.clear()
+        if new := [part for part in parts if part not in self.part_keys]:
+            keys = embedding.keys([self.parts[part].text[shift:] for part in new for shift in range(STRIDE)])
+            self.part_keys |= zip(new, keys.reshape(len(new), STRIDE, -1))
+        return np.stack([self.part_keys[part] for part in parts])
+
+    def candidates(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """The part and start of every named window that shares an LSH key with its part."""
+        for named, starts in self.named_windows(text):
+            for band in np.unique(self.bands[named]).tolist():
+                embedding, in_band = self.embeddings[band], np.flatnonzero(self.bands[named] == band)
+                for some in np.array_split(in_band, math.ceil(len(in_band) / WINDOWS_PER_BATCH)):
+                    distinct, owners = np.unique(named[some], return_inverse=True)
+                    part_keys = self.keys_of(distinct.tolist(), embedding)
+                    keys = embedding.keys([text[start : start + embedding.width] for start in starts[some].tolist()])
+                    collides = np.any([(keys == part_keys[owners, shift]).any(axis=1) for shift in range(STRIDE)], 0)
+                    yield from zip(named[some[collides]].tolist(), starts[some[collides]].tolist())
+
+    def search(self, texts: list[bytes]) -> dict[tuple[int, int], int]:
+        """The exact edit distance of every copy found, by the numbers of its normalised text and its item."""
+        # A copy may lack its first or last bytes, so the texts are kept apart by a byte that no item holds.
+        gap = b"\n" * (int(self.max_edit_rate * LONGEST_PART) + 2 * STRIDE)
+        joined = gap.join([b"", *texts, b""])
+        text_starts = np.cumsum([len(gap), *(len(text) + len(gap) for text in texts)])
+
+        def rows_at(places: list[int]) -> list[int]:
+            return (np.searchsorted(text_starts[:-1] - len(gap), places, side="right") - 1).tolist()
+
+        likely_starts, distances = defaultdict(set), {}
+        found = [(self.parts[part], start) for part, start in self.candidates(joined)]
+        for row, (part, start) in zip(rows_at([start for _, start in found]), found):
+            likely_starts[row, part.item].add(start - int(text_starts[row]) - part.offset)
+        for (row, number), starts in likely_starts.items():
+            allowed = int(self.max_edit_rate * len(self.items[number]))
+            if (distance := closest_copy(self.items[number], texts[row], starts, allowed)) <= allowed:
+                distances[row, number] = distance
+        for row, text in enumerate(texts if len(self.short_items) else []):
+            distances |= {(row, number): 0 for _, number in self.short_items.iter(text.decode("latin-1"))}
+        return distances
 
 
 def substring_edit_distance(item: bytes, text: bytes) -> int:
@@ -243,68 +353,45 @@ def closest_copy(item: bytes, text: bytes, starts: Iterable[int], allowed: int)
 
 
 def search_block(
-    corpus: DataFrame, entries: list[tuple[bytes, int | None]], max_edit_rate: float, target_recall: float, seed: int
+    corpus: DataFrame, ids: dict[bytes, set], max_edit_rate: float, target_recall: float, seed: int
 ) -> DataFrame:
-    """The verified copies in ``corpus`` of one block of normalised items with their ids."""
-    parts = []
-    for number, (item, _) in enumerate(entries):
-        cuts = np.linspace(0, len(item), math.ceil(len(item) / LONGEST_PART) + 1, dtype=int).tolist()
-        parts += [(item[first:stop], number, first) for first, stop in itertools.pairwise(cuts)]
-    parts.sort(key=lambda part: (len(part[0]), part[0]))
-    gram = max(length for length in range(1, 9) if length * max_edit_rate < 0.75)
-    tables = index_items([text for text, _, _ in parts], gram, max_edit_rate, target_recall, seed)
-    index = corpus.sparkSession.sparkContext.broadcast((entries, [part[1:] for part in parts], *tables))
-    # A copy that lacks its first bytes may open a text, so windows start earlier, in bytes that no item holds.
-    lead = b"\n" * int(max_edit_rate * LONGEST_PART)
+    """The verified copies in ``corpus`` of one block of normalised items, each with the ids that it goes by."""
+    bands = calibrated_bands(cut_items(list(ids)), max_edit_rate, target_recall, seed)
+    block = corpus.sparkSession.sparkContext.broadcast(ids)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, origins, band_fields, gram_tables = index.value
-        bands = [(band, Embedding(band.width, band.walks, seed)) for band in map(Band._make, band_fields)]
+        items, item_ids = list(block.value), list(block.value.values())
+        searcher = Searcher(items, bands, max_edit_rate, seed)
         for batch in batches:
             for rows, run in text_slices(batch["text"], 1 << 21):
-                texts, starts, distances = [lead + normalise(text) for text in run.to_pylist()], defaultdict(set), {}
-                for row, start, part in candidates(texts, bands, gram_tables, gram):
-                    number, offset = origins[part]
-                    starts[row, number].add(start - offset)
-                for (row, number), likely_starts in starts.items():
-                    item = items[number][0]
-                    allowed = int(max_edit_rate * len(item))
-                    if (distance := closest_copy(item, texts[row], likely_starts, allowed)) <= allowed:
-                        distances[row, number] = distance
-                found = pa.array([rows.start + row for row, _ in distances], pa.int64())
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].take(found),
-                        "text_hash": batch["text_hash"].take(found),
-                        "item_id": pa.array([items[number][1] for _, number in distances], pa.int64()),
-                        "edit_distance": pa.array(list(distances.values()), pa.int32()),
-                    }
-                )
-
-    return corpus.mapInArrow(search, "doc_id long, text_hash long, item_id long, edit_distance int")
+                leaks = [
+                    (rows.start + row, item_id, len(items[number]), distance)
+                    for (row, number), distance in searcher.search(list(map(normalise, run.to_pylist()))).items()
+                    for item_id in item_ids[number]
+                ]
+                if leaks:
+                    found, *columns = (pa.array(column, pa.int64()) for column in zip(*leaks))
+                    yield pa.record_batch([*batch.select(DOCUMENT_KEY).take(found).columns, *columns], LEAK_COLUMNS)
+
+    return corpus.mapInArrow(search, ", ".join(f"{name} long" for name in LEAK_COLUMNS))
 
 
 def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    max_edit_rate: float = 0.1,
-    target_recall: float = 0.97,
-    min_item_bytes: int = 32,
-    seed: int = 42,
+    docs: DataFrame, benchmark: DataFrame, max_edit_rate: float = 0.1, target_recall: float = 0.97, seed: int = 42
 ) -> DataFrame:
-    """One row per document and benchmark item in it: ``doc_id``, ``text_hash``, ``item_id`` and ``edit_distance``.
+    """One row per document and item in it: ``doc_id``, ``text_hash``, ``item_id``, ``item_bytes``, ``edit_distance``.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case and the kind of white space are ignored. A document
     holds an item if some stretch of it is within ``max_edit_rate`` byte edits per byte of the item. Unedited copies are
-    always found, however long the item or the text. ``target_recall`` applies to copies with all allowed edits.
+    always found, however long or short the item. ``target_recall`` applies to copies with all allowed edits. An item
+    under 32 bytes is found only unedited, and may well occur by chance, which ``item_bytes`` lets the caller judge.
 
-    Items that are null or shorter than ``min_item_bytes`` would match by chance and are ignored. Null and empty texts
-    hold nothing, and an empty table on either side gives no rows. Repeated rows count once, null ids are reported as
-    they are, and rows that share an id are told apart by ``text_hash``. Of several copies, the closest gives the
-    distance. Other columns are ignored.
+    Null and blank texts hold nothing and are held by nothing, and an empty table on either side gives no rows. Repeated
+    rows count once, null ids are reported as they are, and rows that share an id are told apart by ``text_hash``. Of
+    several copies, the closest gives the distance. Other columns are ignored.
     """
-    if min_item_bytes < 2 * STRIDE or not 0 <= max_edit_rate < 0.5:
-        raise ValueError(f"min_item_bytes must be at least {2 * STRIDE}, and max_edit_rate from 0 to below 0.5")
+    if not 0 <= max_edit_rate < 0.5:
+        raise ValueError("max_edit_rate must be from 0 to below 0.5")
     spark = docs.sparkSession
     path = new_scratch_dir(spark, "leaks")
     corpus = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -313,22 +400,27 @@ def find_leaks(
     n_items, n_bytes = items.distinct().agg(F.count("*"), F.sum(F.length("text"))).first()
     blocks = max(math.ceil(n_items / BLOCK_ITEMS), math.ceil((n_bytes or 0) / BLOCK_BYTES), 1)
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        entries = [(item, item_id) for item_id, text in rows if len(item := normalise(text)) >= min_item_bytes]
-        search_block(corpus, entries, max_edit_rate, target_recall, seed).write.mode("append").parquet(path)
-    leaks = spark.read.parquet(path)
-    return leaks.groupBy("doc_id", "text_hash", "item_id").agg(F.min("edit_distance").alias("edit_distance"))
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edit_rate: float = 0.1) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds no item."""
-    leaks = find_leaks(docs, benchmark, max_edit_rate)
-    same_row = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_hash"])
-    return docs.join(leaks, same_row, "left_anti")
+        ids = defaultdict(set)
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        for item_id, text in items.where(in_block).distinct().collect():
+            if item := normalise(text):
+                ids[item].add(item_id)
+        search_block(corpus, dict(ids), max_edit_rate, target_recall, seed).write.mode("append").parquet(path)
+    closest = F.min(F.struct(F.col("edit_distance").cast("int").alias("edit_distance"), "item_bytes")).alias("closest")
+    leaks = spark.read.parquet(path).groupBy(*DOCUMENT_KEY, "item_id").agg(closest)
+    return leaks.select(*DOCUMENT_KEY, "item_id", "closest.item_bytes", "closest.edit_distance")
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, max_edit_rate: float = 0.1, min_item_bytes: int = 0
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds no item of ``min_item_bytes``."""
+    leaks = find_leaks(docs, benchmark, max_edit_rate).where(F.col("item_bytes") >= min_item_bytes)
+    return without_documents(docs, leaks)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item with up to a tenth of it edited, with the item and the edits."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return find_leaks(docs, benchmark).select("doc_id", "item_id", "edit_distance")
+    return find_leaks(docs, benchmark).select("doc_id", "item_id", "edit_distance", "item_bytes")
