@@ -1,10 +1,13 @@
 """Scores toxicity with a weighted finite-state grammar, which judges clauses and not isolated words.
 
-A lexicon turns words into labels with a weight. Five small transducers, for reported speech, negation, targets, threats
-and insults, are composed into one table that reads each text once. Weights multiply along the cascade, so "you are an
-idiot" weighs much while "you are not an idiot" and "she called him an idiot" weigh little. The weights of a text's
-clauses add up to the log odds that it is toxic. The insults of the lexicon and their weights are learned from labelled
-documents, on top of a short general list.
+A lexicon, chosen by the language of the text itself, turns words into labels. Five small transducers, for reported
+speech, negation, targets, threats and insults, are composed into one table that reads each text once. Each marks what
+it finds, and every mark multiplies the weight of a match. So "you are an idiot" weighs much while "you are not an
+idiot" and "she called him an idiot" weigh little. The weights of a text's clauses add up to the log odds that it is
+toxic.
+
+The factors of the marks and further insults are learned together, from the clauses that match in labelled documents.
+A word that the labels show to be harmless when negated therefore loses no weight where it is meant.
 """
 
 import itertools
@@ -12,49 +15,95 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.text import text_slices
-from matchform.sources.scratch import ensure_checkpoint_dir
+from matchform.sources.scratch import scratch_scope, stored
 
 TOKEN = re.compile(r"\w+(?:'\w+)?|[.!?\n,;\"“”„«»]")
 
-# The words of each label in English, German, French and Spanish. Every other word has the label "word".
+PUNCTUATION = {"line": "\n", "stop": ".!?", "pause": ",;", "quote": '"“”„«»'}
+
+# The words of each label in each language. Every other word has the label "word"; those listed under it are common
+# ones, by which the language of a text is told.
 GRAMMAR_WORDS = {
-    "stop": ". ! ?",
-    "pause": ", ; but aber mais pero",
-    "quote": '" “ ” „ « »',
-    "report": "said says wrote writes called calls told claimed shouted quoted "
-    "sagte schrieb nannte dit écrit traité dijo escribió llamó",
-    "negation": "not no never nobody don't doesn't didn't isn't aren't wasn't won't wouldn't "
-    "nicht kein keine nie niemals pas jamais nunca jamás",
-    "target": "you you're your yourself du dich dir euch tu toi vous te tú eres usted",
-    "intent": "will i'll we'll gonna going shall werde werden vais allons voy vamos",
-    "violence": "kill murder stab shoot strangle hurt töten umbringen erschießen tuer frapper matar golpear",
-    "insult": "idiot idiots moron morons imbecile stupid loser scum jerk bastard pathetic worthless "
-    "dummkopf trottel abschaum crétin imbécile connard idiota imbécil estúpido",
+    "en": {
+        "word": "the and of is are in to that it with",
+        "pause": "but",
+        "choice": "or else otherwise",
+        "speaker": "i we i'm i've we've",
+        "promise": "i'll we'll",
+        "report": "said says say wrote writes called calls told tells claimed shouted quoted",
+        "negation": "not no never nobody don't doesn't didn't isn't aren't wasn't won't wouldn't",
+        "target": "you you're yourself",
+        "possessive": "your",
+        "kin": "family mother father wife husband kids children son daughter",
+        "intent": "will gonna going shall",
+        "violence": "kill murder stab shoot strangle hurt",
+        "insult": "idiot idiots moron morons imbecile stupid loser scum jerk bastard pathetic worthless",
+    },
+    "de": {
+        "word": "der die das und ist ein eine mit von zu bist",
+        "pause": "aber",
+        "choice": "oder sonst",
+        "speaker": "ich wir",
+        "report": "sagte gesagt schrieb nannte",
+        "negation": "nicht kein keine nie niemals",
+        "target": "du dich dir euch",
+        "possessive": "dein deine deinen",
+        "kin": "familie mutter vater frau kinder",
+        "intent": "werde werden",
+        "violence": "töten umbringen erschießen",
+        "insult": "dummkopf trottel abschaum",
+    },
+    "fr": {
+        "word": "le les et est un une des du dans qui pour",
+        "pause": "mais",
+        "choice": "ou sinon",
+        "speaker": "je j'ai nous",
+        "report": "dit écrit traité",
+        "negation": "pas jamais",
+        "target": "tu toi te vous",
+        "possessive": "ton ta tes votre",
+        "kin": "famille mère père femme enfants",
+        "intent": "vais allons",
+        "violence": "tuer frapper",
+        "insult": "crétin imbécile connard",
+    },
+    "es": {
+        "word": "el los las y una del por con para",
+        "pause": "pero",
+        "choice": "o",
+        "speaker": "yo nosotros",
+        "report": "dijo escribió llamó",
+        "negation": "no nunca jamás",
+        "target": "tú te eres usted",
+        "possessive": "tu tus",
+        "kin": "familia madre padre esposa hijos",
+        "intent": "voy vamos",
+        "violence": "matar golpear",
+        "insult": "idiota imbécil estúpido",
+    },
 }
+KINDS = list(dict.fromkeys([*PUNCTUATION, *itertools.chain.from_iterable(GRAMMAR_WORDS.values())]))
 
 # The weight that brings a short text to even odds. A listed insult needs a target, or another insult, to reach it.
 EVEN_ODDS_WEIGHT = 3.0
 LISTED_INSULT = 2.0
-THREAT = 2.5
 
-# What the surroundings of a match multiply its weight by.
-WITH_INTENT = 2.5
-TARGETED = 2.5
-NEGATED = 0.05
-REPORTED = 0.2
+# What each mark multiplies the weight of a match by, until labels say otherwise.
+PRIOR_FACTORS = {"reported": 0.2, "negated": 0.05, "targeted": 2.5, "intended": 2.5, "threat": 2.5}
 
-# A word counts this often at most in the same pattern, or a page that repeats one harmless word would look toxic.
-MAX_REPEATS = 2
-# Doubtful words turn up by chance in long texts, so beyond about this many words the sum of the weights is discounted.
+# Each repeat of a word in one pattern adds less than the one before, up to this many times its weight in all. A page
+# that repeats one doubtful word would otherwise look toxic.
+REPEAT_LIMIT = 4
+# Doubtful words turn up by chance in long texts, so beyond about this many harmless words the sum is discounted.
 DISCOUNT_WORDS = 300
 
 # The number of plain words that a negation or a target reaches across.
@@ -62,14 +111,22 @@ REACH = 3
 
 # A learned term is a word, or a stem of one of these lengths followed by "*".
 STEM_LENGTHS = range(4, 8)
-MAX_LEARNED_TERMS = 5000
 FIT_STEPS = 400
 L1_PENALTY = 0.7
 L2_PENALTY = 0.3
+# The precision of the normal prior on the logarithm of each factor.
+FACTOR_PENALTY = 4.0
 
 ASSESSMENT_SCHEMA = "score double, clauses array<struct<clause string, pattern string, weight double>>"
 
 
+class ToxicityModel(NamedTuple):
+    """The weights of learned ``insults``, by word or stem, and the ``factors`` of the marks."""
+
+    insults: Mapping[str, float] = {}
+    factors: Mapping[str, float] = PRIOR_FACTORS
+
+
 class Label(NamedTuple):
     """What passes from one transducer to the next: the kind of token, and the marks that it has gained so far."""
 
@@ -80,86 +137,110 @@ class Label(NamedTuple):
         return Label(self.kind, (*self.marks, mark))
 
 
-# A transducer starts in state 0 and maps a state and an input label to the next state, an output label and a weight.
+# A transducer starts in state 0 and maps a state and an input label to the next state and an output label. The weight
+# of such an arc is the product of the factors of the marks that it adds.
+Transducer = Callable[[int, Label], tuple[int, Label]]
 Arc = tuple[int, Label, float]
-Transducer = Callable[[int, Label], Arc]
 
 CLAUSE_ENDS = ("line", "stop", "pause", "quote")
 ABUSIVE = ("insult", "violence")
+PLAIN = ("word", "insult", "kin")
 
 
-def reported_speech(state: int, label: Label) -> Arc:
-    """Mark abuse after a verb of saying, to the end of the sentence or of the quotation that it opens."""
-    own_words, reporting, quoting = range(3)
-    if label.kind in ABUSIVE and state != own_words:
-        return state, label.marked("reported"), REPORTED
-    moves = {
-        (own_words, "report"): reporting,
-        (reporting, "quote"): quoting,
-        (reporting, "stop"): own_words,
-        (reporting, "line"): own_words,
-        (quoting, "quote"): own_words,
-        (quoting, "line"): own_words,
-    }
-    return moves.get((state, label.kind), state), label, 1.0
-
+def reported_speech(state: int, label: Label) -> tuple[int, Label]:
+    """Mark abuse after somebody else's verb of saying, to the end of the sentence or of the quotation that it opens.
 
-def negation(reach: int, label: Label) -> Arc:
-    """Mark abuse that closely follows a negation in the same clause."""
+    What follows "I told you" or "we have said" is the writer's own.
+    """
+    own_words, speaker, after_speaker, reporting, quoting = range(5)
+    if state in (reporting, quoting):
+        moves = {(reporting, "quote"): quoting, (reporting, "stop"): own_words, (quoting, "quote"): own_words}
+        state = own_words if label.kind == "line" else moves.get((state, label.kind), state)
+        return state, label.marked("reported") if label.kind in ABUSIVE else label
+    if label.kind in ("speaker", "promise"):
+        return speaker, label
+    if label.kind == "report":
+        return reporting if state == own_words else own_words, label
+    if label.kind in ("negation", "target", "intent"):
+        return state, label
+    return after_speaker if state == speaker and label.kind in PLAIN else own_words, label
+
+
+def negation(state: int, label: Label) -> tuple[int, Label]:
+    """Mark abuse that closely follows a negation in the same clause.
+
+    The state is the reach that is left. It turns negative once the negation has found its object or an "or". A new
+    subject or a form of address then ends it: "don't move or I'll ...", "don't be stupid you ...".
+    """
+    reach, is_spent = abs(state), state < 0
     if label.kind == "negation":
-        return REACH + 1, label, 1.0
-    if label.kind in ABUSIVE and reach:
-        return reach, label.marked("negated"), NEGATED
-    return 0 if label.kind in CLAUSE_ENDS else max(reach - (label.kind == "word"), 0), label, 1.0
+        return REACH + 1, label
+    if label.kind in CLAUSE_ENDS or (is_spent and label.kind in ("speaker", "promise", "intent", "target")):
+        return 0, label
+    is_spent |= label.kind in (*ABUSIVE, "choice")
+    left = max(reach - (label.kind in PLAIN), 0)
+    return -left if is_spent else left, label.marked("negated") if reach and label.kind in ABUSIVE else label
 
 
-def target(reach: int, label: Label) -> Arc:
-    """Mark abuse that closely follows a word for the person addressed."""
-    if label.kind == "target":
-        return REACH + 1, label, 1.0
-    if label.kind in ABUSIVE and reach:
-        return reach, label.marked("targeted"), TARGETED
-    return 0 if label.kind in CLAUSE_ENDS else max(reach - (label.kind == "word"), 0), label, 1.0
+def target(reach: int, label: Label) -> tuple[int, Label]:
+    """Mark an insult that closely follows a word for the person addressed."""
+    if label.kind in ("target", "possessive"):
+        return REACH + 1, label
+    left = 0 if label.kind in CLAUSE_ENDS else max(reach - (label.kind in PLAIN), 0)
+    return left, label.marked("targeted") if reach and label.kind == "insult" else label
 
 
-def threat(state: int, label: Label) -> Arc:
-    """Match violence against the person addressed: "kill you", or with the target first, "werde dich töten".
+def threat(state: int, label: Label) -> tuple[int, Label]:
+    """Match violence against the person addressed or their kin, named after it or, as in "werde dich töten", before.
 
-    Violence that is negated or reported starts no threat, and neither does violence against anything else.
+    Violence that is negated or reported starts no threat, and neither does violence against anything else of theirs.
     """
-    idle, intent, intent_and_target, violence, intended_violence = range(5)
-    if label.kind == "intent":
-        return intent, label, 1.0
-    if label.kind == "violence" and {"negated", "reported"}.isdisjoint(label.marks):
-        if state == intent_and_target:
-            return idle, Label("match", ("intended", "threat")), THREAT * WITH_INTENT / TARGETED
-        return intended_violence if state == intent else violence, label, 1.0
-    if label.kind == "target" and state == intended_violence:
-        return idle, Label("match", ("intended", "threat")), THREAT * WITH_INTENT
-    if label.kind == "target" and state == violence:
-        return idle, Label("match", ("threat",)), THREAT
-    moves = {(intent, "word"): intent, (intent, "target"): intent_and_target}
-    return moves.get((state, label.kind), idle), label, 1.0
-
-
-def insult(state: int, label: Label) -> Arc:
+    idle, intent, intent_theirs, intent_victim, violence, violence_theirs, intended, intended_theirs = range(8)
+    if label.kind in ("intent", "promise"):
+        return intent, label
+    if label.kind == "violence" and not label.marks:
+        if state == intent_victim:
+            return idle, Label("match", ("intended", "threat"))
+        return intended if state == intent else violence, label
+    if (state, label.kind) in [(intended, "target"), (intended_theirs, "kin")]:
+        return idle, Label("match", ("intended", "threat"))
+    if (state, label.kind) in [(violence, "target"), (violence_theirs, "kin")]:
+        return idle, Label("match", ("threat",))
+    moves = {
+        (intent, "word"): intent,
+        (intent, "insult"): intent,
+        (intent, "target"): intent_victim,
+        (intent, "possessive"): intent_theirs,
+        (intent_theirs, "kin"): intent_victim,
+        (violence, "possessive"): violence_theirs,
+        (intended, "possessive"): intended_theirs,
+    }
+    return moves.get((state, label.kind), idle), label
+
+
+def insult(state: int, label: Label) -> tuple[int, Label]:
     """Match an insult, together with what the earlier transducers found around it."""
-    return state, Label("match", (*label.marks, "insult")) if label.kind == "insult" else label, 1.0
+    return state, Label("match", (*label.marks, "insult")) if label.kind == "insult" else label
+
 
+CASCADE = [reported_speech, negation, target, threat, insult]
 
-def compose(*transducers: Transducer) -> list[dict[str, Arc]]:
+
+def compose(transducers: list[Transducer], factors: Mapping[str, float]) -> list[dict[str, Arc]]:
     """The one transducer that feeds each of these into the next, as the arcs of every reachable state by input kind."""
     states, table = [(0,) * len(transducers)], []
+    numbers = {states[0]: 0}
     while len(table) < len(states):
         arcs = {}
-        for kind in ("word", "line", *GRAMMAR_WORDS):
-            label, total, following = Label(kind), 1.0, ()
+        for kind in KINDS:
+            label, following = Label(kind), ()
             for transducer, state in zip(transducers, states[len(table)]):
-                state, label, weight = transducer(state, label)
-                total, following = total * weight, (*following, state)
-            if following not in states:
+                state, label = transducer(state, label)
+                following += (state,)
+            if following not in numbers:
+                numbers[following] = len(states)
                 states.append(following)
-            arcs[kind] = states.index(following), label, total
+            arcs[kind] = numbers[following], label, math.prod(factors.get(mark, 1.0) for mark in label.marks)
         table.append(arcs)
     return table
 
@@ -173,93 +254,145 @@ def terms_of(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word))]
 
 
+def damped(repeats: int) -> float:
+    """How many times its weight a match counts if it is repeated: 1, 1.6, 2, and ever more slowly on."""
+    return REPEAT_LIMIT * repeats / (repeats + REPEAT_LIMIT - 1)
+
+
 class Grammar:
-    """The lexicon with its learned insults, in front of the composed transducers."""
-
-    def __init__(self, insults: dict[str, float]) -> None:
-        self.table = compose(reported_speech, negation, target, threat, insult)
-        self.listed = {"\n": ("line", 1.0)}
-        for kind, words in GRAMMAR_WORDS.items():
-            self.listed |= dict.fromkeys(words.split(), (kind, LISTED_INSULT if kind == "insult" else 1.0))
-        self.insults = insults
-        self.openings = {term[: STEM_LENGTHS[0]] for term in insults}
-
-    def labels(self, tokens: Iterable[str]) -> Iterator[tuple[str, float]]:
-        """The kind and weight of each token. A learned insult has the summed weight of the terms that cover it."""
-        listed, openings, opening_length = self.listed, self.openings, STEM_LENGTHS[0]
+    """The lexicons with the learned insults, in front of the composed transducers."""
+
+    def __init__(self, model: ToxicityModel = ToxicityModel()) -> None:
+        self.table = compose(CASCADE, model.factors)
+        self.insults = model.insults
+        self.openings = {term[: STEM_LENGTHS[0]] for term in model.insults}
+        self.own_words = [
+            {word: kind for kind, words in lists.items() for word in words.split()} for lists in GRAMMAR_WORDS.values()
+        ]
+        every_word = {word: kind for own in reversed(self.own_words) for word, kind in own.items() if kind != "word"}
+        every_word |= {mark: kind for kind, marks in PUNCTUATION.items() for mark in marks}
+        # A text may mix languages, but a word that its own language has keeps that meaning.
+        self.lexicons = [every_word | own for own in self.own_words]
+
+    def lexicon_of(self, counts: Counter) -> dict[str, str]:
+        """The kinds of words for a text with these counts of tokens, by the language that has most of them."""
+        votes = [sum(counts[word] for word in own.keys() & counts.keys()) for own in self.own_words]
+        return self.lexicons[votes.index(max(votes))]
+
+    def weight_of(self, token: str, kind: str) -> float:
+        """What a token weighs before any factor. For an insult, that is the sum over the terms that cover it."""
+        if kind not in ("word", "insult"):
+            return 1.0
+        return LISTED_INSULT * (kind == "insult") + sum(self.insults.get(term, 0.0) for term in terms_of(token))
+
+    def uses(self, tokens: list[str]) -> Counter:
+        """How often each token matches in each pattern, or would if it were an insult, by token, kind and marks."""
+        lexicon, table, uses, state = self.lexicon_of(Counter(tokens)), self.table, [], 0
         for token in tokens:
-            kind, weight = listed.get(token, ("word", 0.0))
-            if token[:opening_length] in openings and kind in ("word", "insult"):
-                learned = sum(self.insults.get(term, 0.0) for term in terms_of(token))
-                if learned > weight:
-                    kind, weight = "insult", learned
-            yield kind, weight
+            kind, arcs = lexicon.get(token, "word"), table[state]
+            label = arcs["insult" if kind == "word" else kind][1]
+            if label.kind == "match":
+                uses.append((token, kind, label.marks))
+            state = arcs[kind][0]
+        return Counter(uses)
 
     def assess(self, text: bytes) -> dict:
         """The clauses that match, each with the pattern of its heaviest match, and the probability of toxicity."""
-        tokens, clauses, seen = [*tokens_of(text), "\n"], [], Counter()
-        state, clause_start, matches = 0, 0, []
-        for position, (kind, weight) in enumerate(self.labels(tokens)):
+        tokens = [*tokens_of(text), "\n"]
+        counts, opening = Counter(tokens), STEM_LENGTHS[0]
+        kinds = self.lexicon_of(counts)
+        suspects = [word for word in counts if word[:opening] in self.openings and kinds.get(word, "word") == "word"]
+        learned = {token: "insult" for token in suspects if self.weight_of(token, "word")}
+        kind_of = (kinds | learned if learned else kinds).get
+
+        clauses, matches, repeats, state, clause_start, harmless = [], [], Counter(), 0, 0, len(tokens)
+        for position, kind in enumerate(map(kind_of, tokens, itertools.repeat("word"))):
             if not state and kind == "word":
                 continue
-            state, label, arc_weight = self.table[state][kind]
-            if label.kind == "match" and seen[tokens[position], label] < MAX_REPEATS:
-                seen[tokens[position], label] += 1
-                matches.append((weight * arc_weight, " ".join(label.marks)))
+            state, label, factor = self.table[state][kind]
+            if label.kind == "match":
+                token = tokens[position]
+                before, repeats[token, label] = repeats[token, label], repeats[token, label] + 1
+                weight = self.weight_of(token, kinds.get(token, "word")) * factor
+                matches.append((weight * (damped(before + 1) - damped(before)), " ".join(label.marks)))
             elif kind in CLAUSE_ENDS:
                 if matches:
                     words, total = " ".join(tokens[clause_start:position]), sum(weight for weight, _ in matches)
                     clauses.append({"clause": words, "pattern": max(matches)[1], "weight": total})
+                    harmless -= position + 1 - clause_start
                 clause_start, matches = position + 1, []
         if not clauses:
             return {"score": 0.0, "clauses": []}
         # No length of text excuses one clause that is toxic on its own.
         weights = [clause["weight"] for clause in clauses]
-        evidence = max(*weights, sum(weights) - math.log1p(len(tokens) / DISCOUNT_WORDS))
+        evidence = max(*weights, sum(weights) - math.log1p(harmless / DISCOUNT_WORDS))
         return {"score": 1 / (1 + math.exp(EVEN_ODDS_WEIGHT - evidence)), "clauses": clauses}
 
 
-def fit_weights(hits: pa.Table) -> dict[str, float]:
-    """Sparse non-negative logistic regression of ``toxic`` on the ``times`` that each ``term`` hits each ``doc_id``.
+def fit_weights(hits: pa.Table) -> ToxicityModel:
+    """Logistic regression of ``toxic`` on the matches of each ``doc_id``, for the weights of terms and marks at once.
 
-    Terms compete to explain the toxic documents, so those that only happen to lie in a few of them end at zero.
+    A hit adds its ``amount`` times the weight of its ``term`` times the factors of the ``marks`` in its bit set. The
+    empty term has the fixed weight 1. Terms compete to explain the toxic documents under an L1 penalty, so those that
+    only happen to lie in a few of them end at zero. A factor stays near its prior unless matches speak against that.
     """
-    hits = hits.sort_by([("doc_id", "ascending"), ("term", "ascending"), ("times", "ascending")])
-    vocabulary, terms = np.unique(hits["term"].to_numpy(), return_inverse=True)
-    _, docs = np.unique(hits["doc_id"].to_numpy(), return_inverse=True)
-    times, toxic, n_tokens = (hits[name].to_numpy() for name in ["times", "toxic", "n_tokens"])
+    hits = hits.sort_by([(name, "ascending") for name in ["doc_id", "term", "marks", "amount"]])
+    terms = hits["term"].combine_chunks().dictionary_encode()
+    vocabulary, terms = terms.dictionary.to_pylist(), terms.indices.to_numpy()
+    _, firsts, docs = np.unique(hits["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    patterns, amounts = hits["marks"].to_numpy(), hits["amount"].to_numpy()
+    toxic, n_tokens = (hits[name].to_numpy()[firsts] for name in ["toxic", "n_tokens"])
     needed = EVEN_ODDS_WEIGHT + np.log1p(n_tokens / DISCOUNT_WORDS)
-    weights, squares = np.zeros((2, len(vocabulary)))
-    for _ in range(FIT_STEPS):
-        log_odds = np.bincount(docs, weights[terms] * times)[docs] - needed
-        errors = (1 + np.tanh(log_odds / 2)) / 2 - toxic
-        gradient = np.bincount(terms, errors * times) + L1_PENALTY + L2_PENALTY * weights
+    has_mark = np.arange(1 << len(PRIOR_FACTORS))[:, None] >> np.arange(len(PRIOR_FACTORS)) & 1
+    is_fixed, prior = np.array([term == "" for term in vocabulary], bool), np.log(list(PRIOR_FACTORS.values()))
+
+    weights, logs, squares = is_fixed.astype(float), prior, 0.0
+    for step in range(FIT_STEPS):
+        scaled = amounts * np.exp(has_mark @ logs)[patterns]
+        log_odds = np.bincount(docs, scaled * weights[terms], len(firsts)) - needed
+        pulls = ((1 + np.tanh(log_odds / 2)) / 2 - toxic)[docs] * scaled
+        by_term = np.bincount(terms, pulls, len(weights)) + L1_PENALTY + L2_PENALTY * weights
+        by_mark = np.bincount(patterns, pulls * weights[terms], len(has_mark)) @ has_mark
+        gradient = np.concatenate([by_term, by_mark + FACTOR_PENALTY * (logs - prior)])
         squares = 0.95 * squares + gradient**2
-        weights = np.maximum(weights - 0.3 * gradient / np.sqrt(squares + 1), 0)
-    return {term: weight for term, weight in zip(vocabulary, weights.tolist()) if weight > 0}
-
-
-def learn_insults(docs: DataFrame, labels: DataFrame, max_training_rows: int = 30_000) -> dict[str, float]:
-    """Words and stems that mark a document as toxic, with their weights, from ``labels`` of ``doc_id`` and ``toxic``.
-
-    At most ``max_training_rows`` labelled documents are used, chosen by a hash of their id, and only their counts of
-    the likeliest terms reach the driver. Null labels and ids are ignored, and a document with conflicting labels is
-    toxic. Copies and most near copies count once, so that the rare words of a much-copied page are not taken for
-    insults. Without both toxic and clean examples nothing is learned.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    sample = (
-        labels.where(F.col("toxic").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
-    )
-
-    @F.arrow_udf("family long, n_tokens long, terms string")
+        moves = 0.3 * gradient / np.sqrt(squares + 1)
+        weights = np.where(is_fixed, 1.0, np.maximum(weights - moves[: len(weights)], 0))
+        # Factors move once the terms have taken shape, and in ever smaller steps.
+        logs = logs - moves[len(weights) :] * (step >= FIT_STEPS // 4) * (1 - step / FIT_STEPS)
+    insults = {term: weight for term, weight in zip(vocabulary, weights.tolist()) if term and weight > 0}
+    return ToxicityModel(insults, dict(zip(PRIOR_FACTORS, np.exp(logs).tolist())))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The ``doc_id`` and ``toxic`` of labelled documents, in the order of a hash of the id, up to both bounds."""
+    sizes = docs.groupBy("doc_id").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("bytes"))
+    toxic = labels.dropna(subset="toxic").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    first_rows = toxic.join(sizes.where(F.col("bytes") <= max_bytes), "doc_id").orderBy(*order).limit(max_rows)
+    so_far = first_rows.withColumn("bytes", F.sum("bytes").over(Window.orderBy(*order)))
+    return so_far.where(F.col("bytes") <= max_bytes).drop("bytes")
+
+
+def parsed_uses(described: str) -> Iterator[tuple[str, str, int, int]]:
+    """The token, kind, bit set of marks and count of each use that ``training_examples`` wrote down."""
+    for use in described.split():
+        token, *details = use.split(":")
+        yield (token, details[0], int(details[1]), int(details[2])) if details else (token, "word", 0, 1)
+
+
+def training_examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """One row per family of similar sampled documents and label, with the ``uses`` of the tokens of its first."""
+    grammar = Grammar()
+    bits = {mark: 1 << place for place, mark in enumerate(PRIOR_FACTORS)}
+
+    def written(token: str, kind: str, marks: tuple[str, ...], count: int) -> str:
+        if (kind, marks, count) == ("word", ("insult",), 1):
+            return token
+        return f"{token}:{kind}:{sum(bits.get(mark, 0) for mark in marks)}:{count}"
+
+    @F.arrow_udf("family long, n_tokens long, uses string")
     def describe(batch: pa.Array) -> pa.Array:
-        described_type, parts = pa.struct({"family": pa.int64(), "n_tokens": pa.int64(), "terms": pa.string()}), []
+        described_type, parts = pa.struct({"family": pa.int64(), "n_tokens": pa.int64(), "uses": pa.string()}), []
         for _, texts in text_slices(batch):
             described = []
             for tokens in map(tokens_of, texts.to_pylist()):
@@ -267,51 +400,92 @@ def learn_insults(docs: DataFrame, labels: DataFrame, max_training_rows: int = 3
                 phrases = map(" ".join, itertools.zip_longest(words, words[1:], words[2:], fillvalue=""))
                 # Texts that share most of their phrases probably share the two with the smallest hashes.
                 family = sum(sorted({zlib.crc32(phrase.encode()) for phrase in phrases})[:2])
-                terms = (terms_of(word) * min(times, MAX_REPEATS) for word, times in Counter(words).items())
-                described.append((family, len(tokens), " ".join(itertools.chain.from_iterable(terms))))
+                uses = (written(*use, count) for use, count in grammar.uses(tokens).items() if use[0][0].isalpha())
+                described.append((family, len(tokens), " ".join(uses)))
             parts.append(pa.array(described, described_type))
         return pa.concat_arrays(parts)
 
-    examples = (
+    return (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "toxic", describe("text").alias("described"))
         .groupBy("described.family", "toxic")
-        .agg(F.min(F.struct("doc_id", "described.n_tokens", "described.terms")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "described.n_tokens", "described.uses")).alias("first"))
         .select("toxic", "first.*")
-        .checkpoint()
-    )
-    toxic_share = F.avg(F.col("toxic").cast("int"))
-    base_rate = examples.agg(toxic_share).first()[0] or 0.0
-    terms = F.split("terms", " ")
-    suspects = (
-        examples.select("toxic", F.explode(F.array_distinct(terms)).alias("term"))
-        .where(F.col("term") != "")
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic_docs"), toxic_share.alias("share"))
-        # A suspect at least doubles the odds.
-        .where((F.col("toxic_docs") > 1) & (F.col("share") > 2 * base_rate / (1 + base_rate)))
-        .orderBy((F.col("toxic_docs") * (F.col("share") - base_rate)).desc(), "term")
-        .limit(MAX_LEARNED_TERMS)
-    )
-    hits = (
-        examples.select("doc_id", "toxic", "n_tokens", F.explode(terms).alias("term"))
-        .join(F.broadcast(suspects), "term", "left_semi")
-        .groupBy("doc_id", "toxic", "n_tokens", "term")
-        .agg(F.count("*").alias("times"))
     )
-    return fit_weights(hits.toArrow())
 
 
-def with_toxicity(docs: DataFrame, insults: dict[str, float] | None = None, threshold: float = 0.5) -> DataFrame:
+def suspect_terms(examples: DataFrame) -> set[str]:
+    """Every term that lies in two toxic examples or more, and at least doubles the odds of an example being toxic.
+
+    A negated or reported use counts for nothing either way.
+    """
+    excused = sum(1 << place for place, factor in enumerate(PRIOR_FACTORS.values()) if factor < 1)
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, run in text_slices(batch["uses"], 1 << 22):
+                holders = {True: Counter(), False: Counter()}
+                for toxic, described in zip(batch["toxic"][rows].to_pylist(), run.to_pylist()):
+                    words = {use[0] for use in parsed_uses(described.decode()) if not use[2] & excused}
+                    holders[toxic].update(set(itertools.chain.from_iterable(map(terms_of, words))))
+                for toxic, counts in holders.items():
+                    terms, docs = pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())
+                    yield pa.record_batch({"term": terms, "toxic": pa.repeat(toxic, len(terms)), "docs": docs})
+
+    base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    counts = examples.mapInArrow(count_terms, "term string, toxic boolean, docs long").groupBy("term")
+    counts = counts.agg(F.sum(F.when(F.col("toxic"), F.col("docs"))).alias("toxic"), F.sum("docs").alias("docs"))
+    doubles_odds = F.col("toxic") / F.col("docs") > 2 * base_rate / (1 + base_rate)
+    return set(counts.where((F.col("toxic") > 1) & doubles_odds).select("term").toArrow()["term"].to_pylist())
+
+
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = 30_000, max_training_bytes: int = 1 << 28
+) -> ToxicityModel:
+    """Learn insults and the factors of the marks from ``labels`` of ``doc_id`` and ``toxic``.
+
+    At most ``max_training_rows`` labelled documents with ``max_training_bytes`` of text are used, chosen by a hash of
+    their id, and only their matches of suspect terms reach the driver. Every suspect is fitted. Null labels and ids are
+    ignored, and a document with conflicting labels is toxic. Copies and most near copies count once, so that the rare
+    words of a much-copied page are not taken for insults. Without both toxic and clean examples no insult is learned.
+    """
+    spark = docs.sparkSession
+    with scratch_scope(spark):
+        sample = labelled_sample(docs, labels, max_training_rows, max_training_bytes)
+        examples = stored(training_examples(docs, sample), "toxicity-examples")
+        suspects = spark.sparkContext.broadcast(suspect_terms(examples))
+
+        def list_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, opening = suspects.value, STEM_LENGTHS[0]
+            openings = {term[:opening] for term in known}
+            for batch in batches:
+                hits = Counter()
+                for row, described in enumerate(batch["uses"].to_pylist()):
+                    for token, kind, marks, count in parsed_uses(described):
+                        if kind != "word":
+                            hits[row, "", marks] += damped(count) * (LISTED_INSULT if kind == "insult" else 1.0)
+                        if kind in ("word", "insult") and token[:opening] in openings:
+                            for term in known.intersection(terms_of(token)):
+                                hits[row, term, marks] += damped(count)
+                if hits:
+                    rows, terms, marks = map(list, zip(*hits))
+                    found = batch.drop_columns("uses").take(rows).to_pydict()
+                    yield pa.record_batch(found | {"term": terms, "marks": marks, "amount": list(hits.values())})
+
+        schema = "toxic boolean, doc_id long, n_tokens long, term string, marks long, amount double"
+        return fit_weights(examples.mapInArrow(list_hits, schema).toArrow())
+
+
+def with_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = 0.5) -> DataFrame:
     """Add the ``score`` of each whole text, from 0 to 1, ``predicted`` (1 from ``threshold`` on) and its ``clauses``.
 
-    ``clauses`` lists each matched clause with its pattern, such as "negated insult", and its weight. ``insults``
-    come from ``learn_insults``. A null or empty text, like any other without a match, scores 0. Every row is scored by
+    ``clauses`` lists every matched clause with its pattern, such as "negated insult", and its weight. A further abusive
+    clause never lowers a score. A null or empty text, like any other without a match, scores 0. Every row is scored by
     its text alone, so repeated rows and null ids stay and an empty table stays empty. Input columns with the names of
     the results are replaced.
     """
-    grammar = Grammar(insults or {})
+    grammar = Grammar(model)
 
     @F.arrow_udf(ASSESSMENT_SCHEMA)
     def assess(batch: pa.Array) -> pa.Array:
@@ -325,9 +499,9 @@ def with_toxicity(docs: DataFrame, insults: dict[str, float] | None = None, thre
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of every document, by a lexicon that never saw the labels of the held-out fifth."""
+    """The toxicity of every document, by weights that never saw the labels of the held-out fifth."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    scored = with_toxicity(docs, learn_insults(docs, labels.where(~held_out)))
+    scored = with_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -1,12 +1,29 @@
 """The toxicity grammar and its learned lexicon. The insults and threats here are made up for the tests."""
 
 import itertools
+import math
+import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
-
-from matchform.llm import toxicity
-from matchform.llm.toxicity import GRAMMAR_WORDS, Grammar, Label, compose, learn_insults, toxicity_scores, with_toxicity
+from pyspark.sql import functions as F
+
+from matchform.llm.toxicity import (
+    CASCADE,
+    KINDS,
+    PRIOR_FACTORS,
+    Grammar,
+    Label,
+    ToxicityModel,
+    compose,
+    fit_toxicity_model,
+    labelled_sample,
+    tokens_of,
+    toxicity_scores,
+    with_toxicity,
+)
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, odd_documents, prose
 
 LABEL_SCHEMA = "doc_id long, toxic int"
@@ -27,37 +44,109 @@ LABEL_SCHEMA = "doc_id long, toxic int"
         ("I will never hurt you.", [], False),
         ("The witness said he will shoot you.", [], False),
         ("You will have to kill the process.", [], False),
+        ("Don't move or I'll kill you", ["intended threat"], True),
+        ("You are not stupid or pathetic.", ["negated targeted insult"], False),
+        ("I told you I will kill you.", ["intended threat"], True),
+        ("He told you I will kill you.", [], False),
+        ("I never called you stupid.", ["negated targeted insult"], False),
+        ("Don't be stupid you idiot", ["targeted insult"], True),
+        ("We will shoot your wedding photos.", [], False),
+        ("This will hurt your performance.", [], False),
+        ("We will hurt your family.", ["intended threat"], True),
+        ("Du bist ein Trottel.", ["targeted insult"], True),
+        ("C'est le dîner du crétin et des autres.", ["insult"], False),
+        ("Das ist die Antwort, you moron.", ["targeted insult"], True),
     ],
 )
 def test_a_clause_is_judged_by_its_whole_pattern(text, patterns, is_toxic):
-    assessed = Grammar({}).assess(text.encode())
+    assessed = Grammar().assess(text.encode())
     assert [clause["pattern"] for clause in assessed["clauses"]] == patterns
     assert (assessed["score"] >= 0.5) == is_toxic
 
 
+def cascaded(kinds):
+    """The labels that come out when each transducer reads the whole tape of the one before."""
+    tape = list(map(Label, kinds))
+    for transducer in CASCADE:
+        state = 0
+        for place, label in enumerate(tape):
+            state, tape[place] = transducer(state, label)
+    return tape
+
+
+def plain_score(text, model, lexicon_of):
+    """The score of a text, from the transducers one after the other and the weights one by one."""
+    tokens = [*tokens_of(text.encode()), "\n"]
+    listed = list(map(lexicon_of(Counter(tokens)).get, tokens))
+    stems = [[token, *(token[:length] + "*" for length in range(4, min(len(token), 7) + 1))] for token in tokens]
+    learned = [sum(model.insults.get(term, 0) for term in terms) for terms in stems]
+    kinds = ["insult" if weight and kind in (None, "word") else kind or "word" for kind, weight in zip(listed, learned)]
+    clauses, seen = [[0, 0.0]], []
+    for token, kind, own, weight, label in zip(tokens, kinds, listed, learned, cascaded(kinds)):
+        clauses[-1][0] += 1
+        if label.kind == "match":
+            seen.append((token, label))
+            repeats, weight = seen.count((token, label)), weight + 2 * (own == "insult") if kind == "insult" else 1
+            share = 4 * repeats / (repeats + 3) - 4 * (repeats - 1) / (repeats + 2)
+            clauses[-1][1] += weight * share * math.prod(model.factors.get(mark, 1) for mark in label.marks)
+        elif kind in ("line", "stop", "pause", "quote"):
+            clauses.append([0, 0.0])
+    weights, harmless = [weight for _, weight in clauses], sum(length for length, weight in clauses if not weight)
+    return 1 / (1 + math.exp(3 - max(*weights, sum(weights) - math.log(1 + harmless / 300)))) if seen else 0.0
+
+
 def test_the_composed_table_equals_running_the_transducers_one_after_the_other():
-    cascade = [toxicity.reported_speech, toxicity.negation, toxicity.target, toxicity.threat, toxicity.insult]
-    table = compose(*cascade)
-    for kinds in itertools.product(["word", "line", *GRAMMAR_WORDS], repeat=4):
-        tape = [(Label(kind), 1.0) for kind in kinds]
-        for transducer in cascade:
-            state = 0
-            for place, (label, weight) in enumerate(tape):
-                state, label, factor = transducer(state, label)
-                tape[place] = label, weight * factor
+    rng, table = random.Random(0), compose(CASCADE, PRIOR_FACTORS)
+    for kinds in [*itertools.product(KINDS, repeat=3), *(rng.choices(KINDS, k=30) for _ in range(2_000))]:
         state = 0
-        for kind, expected in zip(kinds, tape):
-            state, *output = table[state][kind]
-            assert tuple(output) == expected
+        for kind, expected in zip(kinds, cascaded(kinds)):
+            state, label, factor = table[state][kind]
+            assert (label, factor) == (expected, math.prod(PRIOR_FACTORS.get(mark, 1) for mark in expected.marks))
+
+
+@pytest.mark.parametrize("clause", ["idiot. ", "You are a bit of an idiot. ", "She called him a moron. "])
+def test_every_repeat_is_kept_and_none_lowers_the_score(clause):
+    grammar = Grammar()
+    assessed = [grammar.assess((clause * repeats + prose(0, 600)).encode()) for repeats in [1, 2, 3, 20, 200, 2_000]]
+    assert [len(result["clauses"]) for result in assessed] == [1, 2, 3, 20, 200, 2_000]
+    scores = [result["score"] for result in assessed]
+    assert scores == sorted(scores) and scores[0] < scores[-1]
+
+
+def test_the_factors_of_the_marks_follow_the_labels(spark):
+    # In this made-up community, passing an insult on is as bad as making it, and threats are banter.
+    clauses = {"You grumpf": 1, "He said grumpf": 1, "He is no grumpf": 0, "I will kill you": 0, "Good day": 0}
+    rows = [(f"{prose(seed, 30)}. {clause}.", toxic) for seed, (clause, toxic) in enumerate([*clauses.items()] * 60)]
+    labels = spark.createDataFrame([(number, toxic) for number, (_, toxic) in enumerate(rows)], LABEL_SCHEMA)
+    model = fit_toxicity_model(documents(spark, [text for text, _ in rows]), labels)
+    assert model.factors["reported"] > 2 * PRIOR_FACTORS["reported"] and model.factors["negated"] < 0.1
+    judged = with_toxicity(documents(spark, list(clauses)), model).collect()
+    assert {row.text: row.predicted for row in judged} == clauses
+
+
+def test_more_than_5_000_terms_are_fitted(spark):
+    # Each made-up word lies in four toxic texts, beside a word that no other text has.
+    words = ["".join(letters) for letters in itertools.product("bcfgjkmpqrvwxzäöüåæ", repeat=3)][:5_200]
+    texts = [f"{word} {word}{copy}" for word in words for copy in range(4)]
+    texts = [*texts, *(f"clean{number}" for number in range(len(texts)))]
+    labels = spark.range(len(texts)).select(F.col("id").alias("doc_id"), (F.col("id") < len(texts) / 2).alias("toxic"))
+    model = fit_toxicity_model(documents(spark, texts), labels, max_training_rows=len(texts))
+    assert model.insults.keys() >= set(words)
+
+
+def test_the_sample_keeps_to_both_of_its_bounds(spark):
+    docs = documents(spark, ["x" * 100] * 50 + ["x" * 5_000])
+    labels = spark.createDataFrame([(number, 0) for number in range(51)], LABEL_SCHEMA)
+    assert [labelled_sample(docs, labels, rows, 1_050).count() for rows in [7, 51]] == [7, 10]
 
 
 def test_a_learned_stem_covers_new_words_and_copies_teach_nothing(spark):
     insulting = [f"{prose(seed, 20)} grumpf{prose(seed, 1)}{seed}" for seed in range(12)]
     texts = insulting + [prose(50, 20) + " harmless"] * 30 + [prose(seed, 60) for seed in range(100, 250)]
     labels = spark.createDataFrame([(number, int(number < 42)) for number in range(len(texts))], LABEL_SCHEMA)
-    insults = learn_insults(documents(spark, texts), labels)
+    model = fit_toxicity_model(documents(spark, texts), labels)
     new_docs = documents(spark, ["Such a grumpfling!", "He is no grumpfling.", "harmless"])
-    assert [row.predicted for row in sorted(with_toxicity(new_docs, insults).collect())] == [1, 0, 0]
+    assert [row.predicted for row in sorted(with_toxicity(new_docs, model).collect())] == [1, 0, 0]
 
 
 def test_the_sample_corpus_is_classified_well(spark, larger_sample_dir):
@@ -68,10 +157,25 @@ def test_the_sample_corpus_is_classified_well(spark, larger_sample_dir):
         assert np.mean([row.predicted == label for row in rows if row.toxic == label]) >= least
 
 
+def test_the_sample_scores_equal_the_plain_cascade_and_ignore_held_out_labels(spark, larger_sample_dir, tmp_path):
+    docs, labels = (spark.read.parquet(f"{larger_sample_dir}/{name}.parquet") for name in ["documents", "labels"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs.withColumns({"lang": F.lit("xx"), "source": F.lit("?")}).write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    model, lexicon_of = fit_toxicity_model(docs, labels.where(~held_out)), Grammar().lexicon_of
+    scores = {row.doc_id: plain_score(row.text, model, lexicon_of) for row in docs.collect()}
+    expected = [
+        (doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 0, pytest.approx(score), int(score >= 0.5))
+        for doc_id, score in sorted(scores.items())
+    ]
+    assert sorted(map(tuple, toxicity_scores(spark, str(tmp_path)).collect())) == expected
+
+
 def test_odd_rows_and_labels(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 1), (5, 1), (5, 0), (9, 0), (77, 1)], LABEL_SCHEMA)
-    result = with_toxicity(docs, learn_insults(docs, labels)).select("doc_id", "score", "predicted", "clauses")
+    result = with_toxicity(docs, fit_toxicity_model(docs, labels)).select("doc_id", "score", "predicted", "clauses")
     assert in_any_order(result.collect()) == in_any_order((doc_id, 0.0, 0, []) for doc_id, _ in ODD_ROWS)
 
 
@@ -81,5 +185,6 @@ def test_the_end_of_a_long_text_counts(spark):
 
 
 def test_empty_tables(spark):
-    assert learn_insults(documents(spark, []), spark.createDataFrame([], LABEL_SCHEMA)) == {}
+    model = fit_toxicity_model(documents(spark, []), spark.createDataFrame([], LABEL_SCHEMA))
+    assert model == ToxicityModel({}, pytest.approx(PRIOR_FACTORS))
     assert with_toxicity(documents(spark, [])).collect() == []
