@@ -7,6 +7,7 @@ corpus. Only the windows that are still open at the end of a partition are shuff
 import itertools
 import json
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
@@ -19,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from matchform.llm.text import text_slices
 from matchform.sources.scratch import new_scratch_dir
@@ -26,6 +28,11 @@ from matchform.sources.scratch import new_scratch_dir
 # The pattern by which byte-level BPE cuts a text into words before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken is several times faster than tokenizers, but its pattern matcher runs out of stack on a very long run of
+# white space, and it is slow on a very long word. A text with either goes through tokenizers, which gives the same ids.
+LONG_RUN = 20_000
+HAS_LONG_RUN = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}|(?<!\S)\S{{{LONG_RUN}}}")
+
 # The leftovers of this many partitions are merged by one task.
 PARTITIONS_PER_MERGE = 8
 ROWS_PER_BATCH = 256
@@ -144,14 +151,21 @@ def pack_sequences(
     little-endian unsigned 32-bit numbers. Sequence ids are unique but not consecutive. Apart from one sequence per 8
     partitions, none is more than ``max_padding`` short.
 
-    A null or empty text is the end id alone, and a long text spans several sequences. The spelling of a special token
-    inside a text is ordinary text. Every row is packed, also one that is repeated or has a null id. Of equally good
-    windows the one that has waited longest is taken. Other columns are ignored, and no rows give no pieces.
+    A null or empty text is the end id alone, and a long text spans several sequences, even if it is one word or all
+    white space. The spelling of a special token inside a text is ordinary text. Every row is packed, also one that is
+    repeated or has a null id. Of equally good windows the one that has waited longest is taken. Other columns are
+    ignored, and no rows give no pieces.
     """
     if sequence_length < 1 or open_windows < 1:
         raise ValueError("sequence_length and open_windows must be positive")
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_merge_ranks(tokenizer_file))
+    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    def encode_slowly(text: str) -> np.ndarray:
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.encode_special_tokens = True
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         # The special token is never produced. Without any, tiktoken would stop at every byte to look for one.
@@ -161,7 +175,11 @@ def pack_sequences(
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), texts.to_pylist()):
-                    text_ids = encoder.encode_to_numpy(text.decode(errors="replace"), disallowed_special=())
+                    text = text.decode(errors="replace")
+                    if len(text) >= LONG_RUN and HAS_LONG_RUN.search(text):
+                        text_ids = encode_slowly(text)
+                    else:
+                        text_ids = encoder.encode_to_numpy(text, disallowed_special=())
                     ids = np.concatenate([text_ids, end], dtype="<u4")
                     yield Piece(doc_id, 0, len(ids), ids)
 

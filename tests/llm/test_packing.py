@@ -107,3 +107,44 @@ def test_no_documents_give_no_pieces(spark, tokenizer_file):
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         pack_sequences(documents(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_very_long_runs_of_white_space_or_letters_get_the_ids_of_the_library(spark, tokenizer_file, ids_of):
+    texts = ["a" + " " * 1_200_000 + "b <|endoftext|>", "\u3000" * 100_000, "ab" * 600_000, " " * 19_999 + "c"]
+    pieces = sorted(pack_sequences(documents(spark, texts), tokenizer_file).collect())
+    for doc_id, text in enumerate(texts):
+        packed = b"".join(piece.token_ids for piece in pieces if piece.doc_id == doc_id)
+        assert np.frombuffer(packed, "<u4").tolist() == ids_of(text)
+
+
+def plain_best_fit(lengths, capacity, open_windows, max_padding):
+    """The emitted windows as lists of document, start and length, by a search through all open ones."""
+    windows, emitted = [], []
+
+    def room(window):
+        return capacity - sum(length for *_, length in window)
+
+    for number, total in enumerate(lengths):
+        start = 0
+        while start < total:
+            fitting = [window for window in windows if room(window) >= total - start]
+            may_open = total - start >= capacity or len(windows) < open_windows
+            window = [] if may_open and not fitting else min(fitting or windows, key=room)
+            windows = [other for other in windows if other is not window]
+            length = 0 if window and not fitting and room(window) <= max_padding else min(room(window), total - start)
+            window += [(number, start, length)] * (length > 0)
+            (windows if length and room(window) else emitted).append(window)
+            start += length
+    return emitted
+
+
+def test_the_sample_corpus_is_placed_as_by_a_plain_best_fit(spark, larger_sample_dir, ids_of):
+    docs = spark.read.parquet(f"{larger_sample_dir}/documents.parquet")
+    assert docs.rdd.getNumPartitions() == 1
+    doc_ids, texts = zip(*docs.select("doc_id", "text").collect())
+    windows = plain_best_fit([len(ids_of(text)) for text in texts], 1024, open_windows=64, max_padding=8)
+    sequences = defaultdict(list)
+    for piece in packing_layout(spark, larger_sample_dir).orderBy("sequence_id", "offset").collect():
+        sequences[piece.sequence_id].append(piece[:3])
+    expected = [[(doc_ids[number], start, length) for number, start, length in window] for window in windows]
+    assert [sequences[2 * number] for number in range(len(expected))] == expected != []
