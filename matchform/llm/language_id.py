@@ -1,7 +1,8 @@
 """Identifies the language of documents by multinomial naive Bayes over hashed character n-grams.
 
 Training counts the n-grams of all labelled texts inside the tasks and shuffles only the sums. The model is a matrix
-of log probabilities whose size depends on the number of languages alone, so scoring is one pass without a shuffle.
+of log probabilities whose size depends on the number of languages alone. It is broadcast a block of languages at a
+time, and scoring is one pass without a shuffle for each block.
 """
 
 from collections.abc import Iterator
@@ -9,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.text import text_slices
+from matchform.sources.scratch import stored
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -22,16 +24,25 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 SLICE_BYTES = 1 << 16
 
-# Each language adds 1 MB to the broadcast matrix.
-MAX_LANGUAGES = 512
+# Each language adds 1 MB to the broadcast matrix, and 2 MB to a task that counts.
+LANGUAGES_PER_BLOCK = 64
 
 
 class LanguageModel(NamedTuple):
-    """The sorted languages, the log prior of each, and each one's log probability of every n-gram bucket."""
+    """The sorted languages, the log prior of each, and the stored ``ngrams`` of each ``cell``: language and bucket."""
 
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    counts: DataFrame
+    smoothing: float
+
+    def log_probabilities(self, first: int) -> np.ndarray:
+        """For the block of languages that starts at ``first``, each one's log probability of every bucket."""
+        counts = np.full((len(self.languages[first : first + LANGUAGES_PER_BLOCK]), BUCKETS), float(self.smoothing))
+        cells = self.counts.where(F.col("cell").between(first * BUCKETS, first * BUCKETS + counts.size - 1)).toArrow()
+        counts.ravel()[cells["cell"].to_numpy() - first * BUCKETS] += cells["ngrams"].to_numpy()
+        counts /= counts.sum(axis=1, keepdims=True)
+        return np.log(counts, out=counts).astype(np.float32)
 
 
 def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,47 +65,47 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows that have a language and at least one letter.
 
-    A repeated row counts each time. Without such rows the model knows no language.
+    There may be any number of languages. A repeated row counts each time. Without such rows the model knows none.
     """
     examples = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    documents = dict(examples.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(documents) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different values")
+    documents = dict(sorted(examples.groupBy("lang").count().collect()))
     languages = list(documents)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_cell = {language: number * BUCKETS for number, language in enumerate(languages)}
-        totals = np.zeros(len(languages) * BUCKETS, np.int64)
+        numbers = {language: number for number, language in enumerate(languages)}
+        totals, held_block = np.zeros(min(len(languages), LANGUAGES_PER_BLOCK) * BUCKETS, np.int64), 0
+
+        def handed_over() -> pa.RecordBatch:
+            cells = np.flatnonzero(totals)
+            sums = {"cell": cells + held_block * LANGUAGES_PER_BLOCK * BUCKETS, "ngrams": totals[cells]}
+            totals[cells] = 0
+            return pa.record_batch(sums)
+
         for batch in batches:
-            first_cells = np.array([first_cell[language] for language in batch["lang"].to_pylist()])
-            for part, texts in text_slices(batch["text"], SLICE_BYTES):
-                rows, buckets, counts = ngram_counts(texts)
-                np.add.at(totals, first_cells[part][rows] + buckets, counts)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "ngrams": totals[cells]})
+            blocks, places = np.divmod([numbers[name] for name in batch["lang"].to_pylist()], LANGUAGES_PER_BLOCK)
+            for block in np.unique(blocks).tolist():
+                if block != held_block:
+                    yield handed_over()
+                    held_block = block
+                first_cells = places[blocks == block] * BUCKETS
+                for part, texts in text_slices(batch["text"].filter(blocks == block), SLICE_BYTES):
+                    rows, buckets, counts = ngram_counts(texts)
+                    np.add.at(totals, first_cells[part][rows] + buckets, counts)
+        yield handed_over()
 
     subtotals = examples.mapInArrow(count_partition, "cell long, ngrams long")
-    totals = subtotals.groupBy("cell").agg(F.sum("ngrams").alias("ngrams")).toArrow()
-    counts = np.full((len(languages), BUCKETS), float(smoothing))
-    counts.ravel()[totals["cell"].to_numpy()] += totals["ngrams"].to_numpy()
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    counts = stored(subtotals.groupBy("cell").agg(F.sum("ngrams").alias("ngrams")), "language-model")
     priors = np.array(list(documents.values()), float)
-    return LanguageModel(languages, np.log(priors / priors.sum()), log_probabilities)
+    return LanguageModel(languages, np.log(priors / priors.sum()), counts, smoothing)
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
-
-    A text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no language.
-    A tie goes to the language that sorts first. Every row is scored by its text alone, so repeated rows and null ids
-    stay and an empty table stays empty. Input columns with the names of the two results are replaced.
-    """
-    languages, log_priors = model.languages, model.log_priors
-    if not languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
+def best_of_block(model: LanguageModel, first: int) -> Column:
+    """The likeliest ``language`` of a block, its log ``likelihood``, and the block's ``total`` relative to that."""
+    block = slice(first, first + LANGUAGES_PER_BLOCK)
+    languages, log_priors = model.languages[block], model.log_priors[block]
+    matrix = model.counts.sparkSession.sparkContext.broadcast(model.log_probabilities(first))
 
-    @F.arrow_udf("language string, probability double")
+    @F.arrow_udf("language string, likelihood double, total double")
     def classify(batch: pa.Array) -> pa.Array:
         scores = np.tile(log_priors, (len(batch), 1))
         for part, texts in text_slices(batch, SLICE_BYTES):
@@ -102,17 +113,44 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             row_starts = np.searchsorted(rows, np.arange(len(texts)))
             for number, log_probabilities in enumerate(matrix.value):
                 scores[part, number] += np.add.reduceat(log_probabilities[buckets] * counts, row_starts)
-        probabilities = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(languages).take(scores.argmax(axis=1))
-        return pa.StructArray.from_arrays([best, pa.array(probabilities)], ["language", "probability"])
-
-    has_letter, best = F.col("text").rlike(r"\p{L}"), classify("text")
-    return docs.withColumns(
-        {
-            "lang_pred": F.when(has_letter, best["language"]).otherwise(UNDETERMINED),
-            "score": F.when(has_letter, best["probability"]).otherwise(0.0),
-        }
-    )
+        best = scores.max(axis=1)
+        columns = [pa.array(languages).take(scores.argmax(axis=1)), best, np.exp(scores - best[:, None]).sum(axis=1)]
+        return pa.StructArray.from_arrays(columns, ["language", "likelihood", "total"])
+
+    return classify("row.text")
+
+
+def better_of(earlier: Column, later: Column) -> Column:
+    """The result of ``best_of_block`` for two blocks together."""
+    likelihood = F.greatest(earlier.likelihood, later.likelihood)
+    total = sum(block.total * F.exp(block.likelihood - likelihood) for block in (earlier, later))
+    return F.when(earlier.likelihood == likelihood, earlier).otherwise(later).withField("total", total)
+
+
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
+
+    A text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no language.
+    A tie goes to the language that sorts first. Every row is scored by its text alone, so repeated rows and null ids
+    stay and an empty table stays empty. Input columns with the names of the two results are replaced.
+    """
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    rows = docs.select(F.struct("*").alias("row")).withColumn("best", best_of_block(model, 0))
+    for first in range(LANGUAGES_PER_BLOCK, len(model.languages), LANGUAGES_PER_BLOCK):
+        # Stored between blocks, so that no task holds two matrices.
+        rows = stored(rows, "language-scores").withColumn("block", best_of_block(model, first))
+        rows = rows.select("row", better_of(F.col("best"), F.col("block")).alias("best"))
+
+    has_letter = F.col("row.text").rlike(r"\p{L}")
+    results = {
+        "lang_pred": F.when(has_letter, F.col("best.language")).otherwise(UNDETERMINED),
+        "score": F.when(has_letter, 1 / F.col("best.total")).otherwise(0.0),
+    }
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

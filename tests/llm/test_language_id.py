@@ -1,11 +1,13 @@
 """Language identification: held-out accuracy, and the probabilities of naive Bayes without hashing."""
 
 import math
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchform.llm import language_id
 from matchform.llm.language_id import BUCKETS, document_languages, fit_language_model, with_language
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, odd_documents
 
@@ -38,6 +40,48 @@ def test_the_score_is_the_posterior_of_plain_naive_bayes(spark):
     assert (row.lang_pred, 1 - row.score) == ("yy", pytest.approx(odds["xx"] / sum(odds.values()), rel=1e-3))
 
 
+def test_the_sample_corpus_gets_the_languages_of_plain_naive_bayes_without_its_held_out_labels(
+    spark, sample_dir, tmp_path
+):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    rows, counts, sizes = docs.collect(), {}, Counter()
+    for row in rows:
+        if zlib.crc32(str(row.doc_id).encode()) % 4 != 2 and any(map(str.isalpha, row.text)):
+            counts.setdefault(row.lang, Counter()).update(ngrams(row.text))
+            sizes[row.lang] += 1
+    totals = {language: own.total() + 0.1 * BUCKETS for language, own in counts.items()}
+
+    def likeliest(text):
+        def log_odds(lang):
+            terms = (times * math.log((counts[lang][ngram] + 0.1) / totals[lang]) for ngram, times in own.items())
+            return math.log(sizes[lang]) + sum(terms)
+
+        own = Counter(ngrams(text))
+        return max(sorted(counts), key=log_odds) if any(map(str.isalpha, text)) else "und"
+
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs.withColumn("lang", F.when(held_out, "xx").otherwise(docs.lang)).write.parquet(f"{tmp_path}/documents.parquet")
+    predicted = dict(document_languages(spark, str(tmp_path)).select("doc_id", "lang_pred").collect())
+    # Hashing merges a few n-grams, which may tip a text that has no language to speak of.
+    assert sum(predicted[row.doc_id] != likeliest(row.text) for row in rows) <= len(rows) // 100
+
+
+def test_513_languages_are_told_apart(spark):
+    examples = [(f"l{number:03d}", chr(0x4E00 + number) * 5) for number in range(513)]
+    model = fit_language_model(spark.createDataFrame(examples, LABELLED_SCHEMA).coalesce(2))
+    result = with_language(documents(spark, [text for _, text in examples]).coalesce(2), model)
+    assert [row.lang_pred for row in sorted(result.collect())] == model.languages == [lang for lang, _ in examples]
+
+
+def test_blocks_of_languages_give_the_scores_of_one_matrix(spark, monkeypatch):
+    examples = spark.createDataFrame(zip("vwxyz", ["ab", "abc", "bca", "ab", "cab"]), LABELLED_SCHEMA).coalesce(1)
+    docs = documents(spark, ["a", "ab", "c", None]).coalesce(1)
+    whole = with_language(docs, fit_language_model(examples)).collect()
+    monkeypatch.setattr(language_id, "LANGUAGES_PER_BLOCK", 2)
+    in_blocks = with_language(docs, fit_language_model(examples)).collect()
+    assert list(map(tuple, sorted(in_blocks))) == [(*row[:3], pytest.approx(row.score)) for row in sorted(whole)]
+
+
 def test_odd_rows_and_ties(spark):
     model = fit_language_model(spark.createDataFrame([("yy", "same"), ("xx", "same")], LABELLED_SCHEMA))
     result = with_language(odd_documents(spark), model).select("doc_id", "lang_pred", "score")
