@@ -4,13 +4,17 @@ Counts are quantised to the rungs of a logarithmic ladder, and an n-gram is inse
 reaches. Reading it back is a series of membership probes up the ladder, until one fails. The filter holds no n-grams,
 only a few bits for each, and it can err only upwards.
 
-The n-grams of all training text are counted into shards of bounded size. A model that is small enough is broadcast and
+Smoothing is Witten-Bell's: a context trusts its own counts less the more different successors it has. That number is
+not stored but follows from the context's count by a power law, which is fitted to the corpus's counts of counts.
+
+All n-grams of all training text are counted into shards of bounded size. A model that is small enough is broadcast and
 scores the corpus in one pass. A larger one stays in its shards and the probes travel to it, with the same result.
+Keys travel in compressed parcels, and a task sorts them into a bounded number of those, in several hops if need be. So
+the number of shuffled rows grows only in proportion to the corpus.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.text import hashed_words, text_slices
-from matchform.sources.scratch import new_scratch_dir
+from matchform.sources.scratch import stored
 
 END_TOKEN = np.uint64(0x2545F4914F6CDD1D)
 ADDED_COUNT = 0.1
@@ -28,13 +32,11 @@ ADDED_COUNT = 0.1
 # The lowest count of each rung, about a factor of 1.5 apart, and the count that stands for the whole rung.
 RUNGS = np.unique(np.ceil(1.5 ** np.arange(90))).astype(np.int64)
 RUNG_COUNTS = np.concatenate([[0], np.sqrt(RUNGS[:-1] * (RUNGS[1:] - 1.0))])
-BITS_PER_ENTRY = 10
+BITS_PER_ENTRY = 12
 PROBE_BITS = 5
 
-# The weight of a bigram's own frequency against the token's probability. It is half of MAX_WEIGHT after a context seen
-# HALF_WEIGHT_COUNT times, and falls with the square of the context's length.
-MAX_WEIGHT = 0.4
-HALF_WEIGHT_COUNT = 10
+# The lowest bits of a key tell the length of its n-gram.
+LENGTH_BITS = 8
 
 # The text that a task counts, or scores, at a time.
 COUNTING_BYTES = 1 << 21
@@ -43,15 +45,24 @@ SCORING_BYTES = 1 << 20
 TEXT_BYTES_PER_SHARD = 1 << 23
 MIN_SHARDS = 64
 
-SHARD_SCHEMA = "shard long, bloom binary, vocabulary binary, types long, tokens long"
-SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+BROADCAST_PARTS = 8
+
+# One hop sorts keys by at most this many more bits.
+HOP_BITS = 8
+
+PARCEL_SCHEMA = "address long, parcel binary"
+SHARD_SCHEMA = "shard long, bloom binary, vocabulary binary, spectrum array<long>"
+SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double, n_repeated long"
 
 # Maps sorted keys to the number of rungs that the filter grants each, and to each token's exact count.
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class NgramModel(NamedTuple):
-    """Stored ``shards``, chosen by the top ``shard_bits`` of a key, and the number of training tokens and types."""
+    """Stored ``shards``, chosen by the top ``shard_bits`` of a key, and the number of training tokens and types.
+
+    ``successor_laws`` has a factor and an exponent for each length of context.
+    """
 
     shards: DataFrame
     order: int
@@ -59,6 +70,7 @@ class NgramModel(NamedTuple):
     tokens: int
     types: int
     n_bytes: int
+    successor_laws: list[tuple[float, float]]
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -93,18 +105,47 @@ def ngram_keys(texts: pa.Array, order: int, shard_bits: int) -> tuple[np.ndarray
     places = np.arange(lengths.sum()) - starts.repeat(lengths)
     keys = np.full((order, len(places)), END_TOKEN)
     keys[0, np.arange(len(hashes)) + rows] = hashes | 1
-    unused_bits, history = max(32 - shard_bits, 1), keys[0]
+    unused_bits, history = max(32 - shard_bits, LENGTH_BITS), keys[0]
     for back in range(1, order):
         history = scramble(np.roll(history, 1) * np.uint64(0x9E3779B97F4A7C15) + keys[0])
-        keys[back] = np.where(places >= back - 1, history >> unused_bits << unused_bits, 0)
+        keys[back] = np.where(places >= back - 1, history >> unused_bits << unused_bits | np.uint64(2 * back), 0)
     return keys, starts
 
 
-def shard_ranges(keys: np.ndarray, shard_bits: int) -> Iterator[tuple[int, slice]]:
-    """Each shard among sorted keys, with the range of its keys."""
-    shards = keys >> 1 >> (63 - shard_bits)
-    bounds = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1).tolist(), len(keys)]
-    return ((int(shards[start]), slice(start, stop)) for start, stop in zip(bounds, bounds[1:]))
+def key_ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """Each value of the top bits among sorted keys, with the range of its keys."""
+    tops = keys >> 1 >> (63 - bits)
+    bounds = [0, *(np.flatnonzero(tops[1:] != tops[:-1]) + 1).tolist(), len(keys)]
+    return ((int(tops[start]), slice(start, stop)) for start, stop in zip(bounds, bounds[1:]) if start < stop)
+
+
+def parcels(columns: Iterable[np.ndarray], bits: int) -> pa.RecordBatch:
+    """Rows of ``PARCEL_SCHEMA`` for columns sorted by the first, whose top bits are their address."""
+    columns = list(columns)
+    packed = {top: pack(*(column[part] for column in columns)) for top, part in key_ranges(columns[0], bits)}
+    return pa.record_batch({"address": pa.array(packed, pa.int64()), "parcel": pa.array(packed.values(), pa.binary())})
+
+
+def opened(packed: pa.Array, columns: int) -> np.ndarray:
+    """The columns of some parcels together, sorted by the first."""
+    table = np.hstack([unpack(parcel, columns) for parcel in packed.to_pylist()])
+    return table[:, np.argsort(table[0])]
+
+
+def delivered(posted: DataFrame, columns: int, bits: int, lanes: int = 1) -> DataFrame:
+    """Parcels that were addressed by the bits of one hop, sorted on until they are addressed by all ``bits``.
+
+    An address is dealt out to as many tasks as there are final addresses under it, times ``lanes``.
+    """
+
+    def sort_on(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([parcels(opened(group["parcel"], columns), group["bits"][0].as_py())])
+
+    for reached in range(HOP_BITS, bits, HOP_BITS):
+        lane = F.crc32("parcel") % (lanes << (bits - reached))
+        in_lanes = posted.withColumns({"lane": lane, "bits": F.lit(min(reached + HOP_BITS, bits))})
+        posted = in_lanes.groupBy("address", "lane").applyInArrow(sort_on, PARCEL_SCHEMA)
+    return posted
 
 
 def filter_bits(keys: np.ndarray, rung: int, words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,13 +158,8 @@ def filter_bits(keys: np.ndarray, rung: int, words: int | np.ndarray) -> tuple[n
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A Bloom filter that holds every key once for each rung that its count reaches.
-
-    Longer n-grams that were seen once are left out: they are the great majority and say little. In return, an unseen
-    n-gram is taken for a seen one only if two probes in a row err.
-    """
-    worth_keeping = (keys & 1 == 1) | (counts > 1)
-    keys, heights = keys[worth_keeping], np.searchsorted(RUNGS, counts[worth_keeping], side="right")
+    """A Bloom filter that holds every key once for each rung that its count reaches."""
+    heights = np.searchsorted(RUNGS, counts, side="right")
     bloom = np.zeros(heights.sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for rung in range(heights.max(initial=0)):
         keys, heights = keys[heights > rung], heights[heights > rung]
@@ -151,7 +187,6 @@ class Tables(NamedTuple):
             climbing, probed, starts, sizes = (column.take(present) for column in (climbing, probed, starts, sizes))
             rung += 1
             heights[climbing] = rung
-        heights[(heights == 1) & (keys & 1 == 0)] = 0
         if len(self.tokens):
             is_token = np.flatnonzero(keys & 1)
             places = np.minimum(np.searchsorted(self.tokens, keys[is_token]), len(self.tokens) - 1)
@@ -159,9 +194,9 @@ class Tables(NamedTuple):
         return heights, exact
 
 
-def load_tables(stored: Iterable[tuple[int, bytes, bytes]], shards: range) -> Tables:
+def load_tables(rows: Iterable[tuple[int, bytes, bytes]], shards: range) -> Tables:
     """Put rows of shard, filter and vocabulary together. A shard without a row is empty."""
-    entries = {shard: (bloom, vocabulary) for shard, bloom, vocabulary in stored}
+    entries = {shard: (bloom, vocabulary) for shard, bloom, vocabulary in rows}
     blooms, vocabularies = zip(*(entries.get(shard, (bytes(8), b"")) for shard in shards))
     tokens, counts = map(np.concatenate, zip(*(np.frombuffer(part, np.uint64).reshape(2, -1) for part in vocabularies)))
     bloom_starts = np.cumsum([0, *map(len, blooms)]) // 8
@@ -169,14 +204,50 @@ def load_tables(stored: Iterable[tuple[int, bytes, bytes]], shards: range) -> Ta
     return Tables(shards.start, bloom_starts, np.frombuffer(b"".join(blooms), np.uint64), tokens, counts)
 
 
+def count_spectrum(keys: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+    """The number of n-grams and the sum of their counts, by length and rung."""
+    lengths = np.where(keys & 1, 0, (keys & (1 << LENGTH_BITS) - 1) >> 1).astype(np.int64)
+    cells = lengths * len(RUNGS) + np.searchsorted(RUNGS, counts, side="right") - 1
+    spectrum = [np.bincount(cells, weights, order * len(RUNGS)) for weights in (None, counts)]
+    return np.array(spectrum, np.int64).reshape(2, order, -1)
+
+
+def own_share(contexts: np.ndarray, law: tuple[float, float]) -> np.ndarray:
+    """How far contexts with these counts go by their own successors: the count over itself plus their number."""
+    factor, exponent = law
+    return contexts / (contexts + factor * np.maximum(contexts, 1) ** exponent)
+
+
+def successor_law(context_spectrum: np.ndarray, ngram_spectrum: np.ndarray) -> tuple[float, float]:
+    """The factor and exponent by which a context's count gives the number of its different successors.
+
+    The exponent is Heaps': with it, the successors of all contexts add up to the number of different n-grams. The
+    factor is Good and Turing's: leaving out each token in turn, the model expects as many new n-grams as there are
+    n-grams that were seen once. One more is added to those, so that nothing new is ever impossible.
+    """
+
+    def root(excess: Callable[[float], float], low: float, high: float) -> float:
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if excess(middle) < 0 else (low, middle)
+        return middle
+
+    contexts, uses = context_spectrum[:, context_spectrum[0] > 0]
+    counts, (ngrams, _) = uses / contexts, ngram_spectrum
+    exponent = root(lambda power: contexts @ counts**power - ngrams.sum(), 0, 1)
+    novelties = ngrams[0] + 1
+    log_factor = root(lambda log: uses @ (1 - own_share(counts - 1, (math.exp(log), exponent))) - novelties, -30, 30)
+    return math.exp(log_factor), exponent
+
+
 def fit_ngram_model(docs: DataFrame, order: int = 3) -> NgramModel:
-    """Count the n-grams of up to ``order`` tokens in all texts, and store the model in the shared checkpoint folder.
+    """Count all n-grams of up to ``order`` tokens in all texts, and store the model in the shared checkpoint folder.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text; they are told
     apart by a 63-bit hash. A null text is empty, a repeated row counts each time, and other columns are ignored.
     """
-    if order < 1:
-        raise ValueError("order must be positive")
+    if not 1 <= order <= 1 << (LENGTH_BITS - 1):
+        raise ValueError(f"order must be from 1 to {1 << (LENGTH_BITS - 1)}")
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # The layout follows from the data alone, so the filter makes the same errors on every cluster.
@@ -187,58 +258,58 @@ def fit_ngram_model(docs: DataFrame, order: int = 3) -> NgramModel:
         for batch in batches:
             for _, texts in text_slices(batch["text"], COUNTING_BYTES):
                 keys, _ = ngram_keys(texts, order, shard_bits)
-                keys, counts = np.unique(keys[keys != 0], return_counts=True)
-                parts = {shard: pack(keys[part], counts[part]) for shard, part in shard_ranges(keys, shard_bits)}
-                yield pa.record_batch({"shard": list(parts), "counts": list(parts.values())})
+                yield parcels(np.unique(keys[keys != 0], return_counts=True), min(shard_bits, HOP_BITS))
 
     def build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = counts = np.zeros(0, np.uint64)
         for batch in batches:
-            keys, counts = np.hstack([[keys, counts], *(unpack(part, 2) for part in batch["counts"].to_pylist())])
+            keys, counts = np.hstack([[keys, counts], *(unpack(part, 2) for part in batch["parcel"].to_pylist())])
             by_key = np.argsort(keys)
             keys = keys[by_key]
             firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             keys, counts = keys[firsts], np.add.reduceat(counts[by_key], firsts)
-        is_token = keys & 1 == 1
+        is_token, counts = keys & 1 == 1, counts.view(np.int64)
         yield pa.record_batch(
             {
-                "shard": batch["shard"][:1],
-                "bloom": [build_filter(keys, counts.view(np.int64)).tobytes()],
+                "shard": batch["address"][:1],
+                "bloom": [build_filter(keys, counts).tobytes()],
                 "vocabulary": [keys[is_token].tobytes() + counts[is_token].tobytes()],
-                "types": [int(is_token.sum())],
-                "tokens": [int(counts[is_token].sum())],
+                "spectrum": [count_spectrum(keys, counts, order).ravel()],
             }
         )
 
-    path = new_scratch_dir(spark, "ngram-model")
-    subtotals = docs.select("text").mapInArrow(count_slices, "shard long, counts binary")
+    subtotals = delivered(docs.select("text").mapInArrow(count_slices, PARCEL_SCHEMA), 2, shard_bits)
     tasks = min(1 << shard_bits, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = subtotals.withColumn("number", F.col("shard").cast("int")).repartitionById(tasks, "number")
-    dealt.groupBy("number").applyInArrow(build_shard, SHARD_SCHEMA).write.parquet(path)
-    shards = spark.read.parquet(path)
-    totals = shards.agg(F.sum("tokens"), F.sum("types"), F.sum(F.length("bloom") + F.length("vocabulary"))).first()
-    return NgramModel(shards, order, shard_bits, *(total or 0 for total in totals))
+    dealt = subtotals.withColumn("number", F.col("address").cast("int")).repartitionById(tasks, "number")
+    shards = stored(dealt.groupBy("number").applyInArrow(build_shard, SHARD_SCHEMA), "ngram-model")
+
+    spectrum = np.zeros((2, order, len(RUNGS)), np.int64)
+    for cell, total in shards.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect():
+        spectrum.flat[cell] = total
+    laws = [successor_law(spectrum[:, back - 1], spectrum[:, back]) for back in range(1, order)]
+    types, tokens = spectrum[:, 0].sum(axis=1).tolist()
+    n_bytes = shards.agg(F.sum(F.length("bloom") + F.length("vocabulary"))).first()[0] or 0
+    return NgramModel(shards, order, shard_bits, tokens, types, n_bytes, laws)
 
 
-def score_batch(
-    batch: pa.RecordBatch, look_up: Lookup, order: int, shard_bits: int, total: float
-) -> Iterator[pa.RecordBatch]:
+def score_batch(batch: pa.RecordBatch, look_up: Lookup, model: NgramModel) -> Iterator[pa.RecordBatch]:
     """Rows of ``SCORE_SCHEMA``. Each length of n-gram is interpolated with the probability of the next shorter."""
+    total = model.tokens + ADDED_COUNT * (model.types + 1)
     for rows, texts in text_slices(batch["text"], SCORING_BYTES):
-        keys, starts = ngram_keys(texts, order, shard_bits)
+        keys, starts = ngram_keys(texts, model.order, model.shard_bits)
         distinct, places = np.unique(keys[0], return_inverse=True)
         heights, exact = look_up(distinct)
-        exact, counts = exact[places], RUNG_COUNTS[heights][places]
-        probabilities = np.minimum((counts + ADDED_COUNT) / total, 1)
-        for back in range(1, order):
-            contexts = np.where(keys[back] != 0, np.roll(counts, 1), 0)
+        exact, heights = exact[places], heights[places]
+        probabilities = np.minimum((RUNG_COUNTS[heights] + ADDED_COUNT) / total, 1)
+        for back, law in enumerate(model.successor_laws, start=1):
+            contexts = np.where(keys[back] != 0, np.roll(heights, 1), 0)
             # No n-gram is more frequent than its two shorter parts, which saves probes and cancels most filter errors.
-            counts = np.minimum(contexts, counts)
-            possible = np.flatnonzero(counts > 0)
+            heights = np.minimum(contexts, heights)
+            possible = np.flatnonzero(heights)
             distinct, places = np.unique(keys[back, possible], return_inverse=True)
-            counts[possible] = np.minimum(counts[possible], RUNG_COUNTS[look_up(distinct)[0]][places])
-            weight_per_count = MAX_WEIGHT / back**2 / (contexts + HALF_WEIGHT_COUNT)
-            probabilities += weight_per_count * (counts - contexts * probabilities)
+            heights[possible] = np.minimum(heights[possible], look_up(distinct)[0][places])
+            frequencies = RUNG_COUNTS[heights] / np.maximum(RUNG_COUNTS, 1)[contexts]
+            probabilities += own_share(RUNG_COUNTS, law)[contexts] * (frequencies - probabilities)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"][rows],
@@ -246,75 +317,95 @@ def score_batch(
                 "n_known": np.add.reduceat(exact > 0, starts, dtype=np.int64),
                 "base_score": np.add.reduceat(np.log10((exact + ADDED_COUNT) / total), starts),
                 "score": np.add.reduceat(np.log10(probabilities), starts),
+                "n_repeated": np.add.reduceat(heights > 1, starts, dtype=np.int64),
             }
         )
 
 
-def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+def scored_by_broadcast(texts: DataFrame, model: NgramModel) -> DataFrame:
+    """One pass without a shuffle. The model is broadcast in parts, so the driver never holds all of it."""
+    shards, settings = model.shards.select("shard", "bloom", "vocabulary"), model._replace(shards=None)
+    part_bits, parts = min((BROADCAST_PARTS - 1).bit_length(), model.shard_bits), []
+    size = 1 << (model.shard_bits - part_bits)
+    for first in range(0, 1 << model.shard_bits, size):
+        rows = shards.where(F.col("shard").between(first, first + size - 1)).collect()
+        parts.append(texts.sparkSession.sparkContext.broadcast(tuple(load_tables(rows, range(first, first + size)))))
 
-    ``score`` is the model's log10 probability of the whole text. ``base_score`` is the same by exact token counts with
-    0.1 added, as a yardstick, and ``n_known`` counts the tokens seen in training. A null or empty text is the end token
-    alone. Repeated rows and null ids stay, and other columns are ignored. A model fitted on no rows scores all texts 0.
-    """
-    spark = docs.sparkSession
-    order, shard_bits, total = model.order, model.shard_bits, model.tokens + ADDED_COUNT * (model.types + 1)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    shards = model.shards.select("shard", "bloom", "vocabulary")
+    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = np.zeros((2, len(keys)), np.int64)
+        for part, own in key_ranges(keys, part_bits):
+            found[:, own] = Tables(*parts[part].value).look_up(keys[own], settings.shard_bits)
+        return tuple(found)
 
-    if model.n_bytes <= max_broadcast_bytes:
-        fields = spark.sparkContext.broadcast(tuple(load_tables(shards.toLocalIterator(), range(1 << shard_bits))))
+    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from score_batch(batch, look_up, settings)
 
-        def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            look_up = partial(Tables(*fields.value).look_up, shard_bits=shard_bits)
-            for batch in batches:
-                yield from score_batch(batch, look_up, order, shard_bits, total)
+    return texts.mapInArrow(score_partition, SCORE_SCHEMA)
 
-        return texts.mapInArrow(score_partition, SCORE_SCHEMA)
 
-    # Blocks of documents send their distinct keys to the shards. Shards are copied so that each copy answers about as
-    # many keys as it was built from.
+def scored_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
+    """Blocks of documents send their distinct keys to the shards, which send back what they know of them."""
+    shards, settings = model.shards.select("shard", "bloom", "vocabulary"), model._replace(shards=None)
+    order, shard_bits = model.order, model.shard_bits
     text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
+    block_bits = math.ceil(math.log2(max(text_bytes / COUNTING_BYTES, 2)))
+    # Shards are copied so that each copy answers about as many keys as it was built from.
     copies = math.ceil(text_bytes / (TEXT_BYTES_PER_SHARD << shard_bits))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(text_bytes / COUNTING_BYTES)))
 
     def ask(block_docs: pa.Table) -> pa.Table:
         slices = text_slices(block_docs["text"].combine_chunks(), COUNTING_BYTES)
         keys, _ = np.unique(np.hstack([ngram_keys(run, order, shard_bits)[0] for _, run in slices]), return_counts=True)
-        parts = {shard: pack(keys[part]) for shard, part in shard_ranges(keys, shard_bits)}
-        askers = pa.repeat(block_docs["block"][0], len(parts))
-        return pa.table({"asker": askers, "shard": list(parts), "keys": list(parts.values())})
-
-    def answer(group: tuple[pa.Scalar, ...], questions: pa.Table, stored: pa.Table) -> pa.Table:
-        shard = group[0].as_py()
-        tables = load_tables(zip(*stored.drop_columns("copy").to_pydict().values()), range(shard, shard + 1))
-        asked = (unpack(keys, 1)[0] for keys in questions["keys"].to_pylist())
-        found = pa.array([pack(keys, *tables.look_up(keys, shard_bits)) for keys in asked], pa.binary())
-        return pa.table({"asker": questions["asker"], "shard": questions["shard"], "found": found})
+        askers = np.full(len(keys), block_docs["block"][0].as_py() << (64 - block_bits), np.uint64)
+        return pa.Table.from_batches([parcels([keys, askers], min(shard_bits, HOP_BITS))])
+
+    def answer(group: tuple[pa.Scalar, ...], questions: pa.Table, shard_rows: pa.Table) -> pa.Table:
+        if not len(questions):
+            return questions.select(["address", "parcel"])
+        shard, (keys, askers) = group[0].as_py(), opened(questions["parcel"], 2)
+        tables = load_tables(zip(*shard_rows.drop_columns("copy").to_pydict().values()), range(shard, shard + 1))
+        by_asker = np.argsort(askers, kind="stable")
+        found = (column[by_asker] for column in (askers, keys, *tables.look_up(keys, shard_bits)))
+        return pa.Table.from_batches([parcels(found, min(block_bits, HOP_BITS))])
 
     def score_block(block_docs: pa.Table, answers: pa.Table) -> pa.Table:
-        known = np.hstack([unpack(found, 3) for found in answers.sort_by("shard")["found"].to_pylist()])
+        known = np.hstack([unpack(parcel, 4)[1:] for parcel in answers["parcel"].to_pylist()])
+        known = known[:, np.argsort(known[0], kind="stable")]
 
-        def look_up_answers(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return tuple(known[1:, np.searchsorted(known[0], keys)].astype(np.int64))
 
-        batches = (score_batch(batch, look_up_answers, order, shard_bits, total) for batch in block_docs.to_batches())
+        batches = (score_batch(batch, look_up, settings) for batch in block_docs.to_batches())
         return pa.Table.from_batches([scored for batch in batches for scored in batch])
 
-    blocks = texts.withColumn("block", block).groupBy("block")
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << block_bits))).groupBy("block")
+    questions = delivered(blocks.applyInArrow(ask, PARCEL_SCHEMA), 2, shard_bits, copies)
     shard_copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("long"))))
-    answers = (
-        blocks.applyInArrow(ask, "asker long, shard long, keys binary")
-        .withColumn("copy", F.col("asker") % copies)
-        .groupBy("shard", "copy")
-        .cogroup(shard_copies.groupBy("shard", "copy"))
-        .applyInArrow(answer, "asker long, shard long, found binary")
-    )
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(score_block, SCORE_SCHEMA)
+    by_shard = questions.withColumn("copy", F.crc32("parcel") % copies).groupBy("address", "copy")
+    answers = by_shard.cogroup(shard_copies.groupBy("shard", "copy")).applyInArrow(answer, PARCEL_SCHEMA)
+    by_block = delivered(answers, 4, block_bits).groupBy("address")
+    return blocks.cogroup(by_block).applyInArrow(score_block, SCORE_SCHEMA)
+
+
+def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``n_repeated``.
+
+    ``score`` is the model's log10 probability of the whole text. ``base_score`` is the same by exact token counts with
+    0.1 added, as a yardstick. ``n_known`` counts the tokens seen in training, and ``n_repeated`` those that end a
+    longest n-gram seen there twice or more. A null or empty text is the end token alone. Repeated rows and null ids
+    stay, and other columns are ignored. A model fitted on no rows scores all texts 0.
+    """
+    scored = scored_by_broadcast if model.n_bytes <= max_broadcast_bytes else scored_by_shuffle
+    return scored(docs.select(F.col("doc_id").cast("long"), "text"), model)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log10 probability of every document, by a trigram model that never saw the held-out tenth."""
+    """The log10 probability of every document, by a trigram model that never saw the held-out tenth.
+
+    A document that the model learned from scores far higher than it would have unseen, so compare ``perplexity`` within
+    the held-out rows or within the others. ``repeated_share`` is the share of its trigrams that the model saw more than
+    once, which is close to 1 for a document that the corpus holds twice.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     model = fit_ngram_model(docs.where(~held_out))
@@ -326,4 +417,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        (F.col("n_repeated") / F.col("n_tokens")).alias("repeated_share"),
     )

@@ -6,6 +6,7 @@ from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchform.llm import lm_scoring
@@ -20,14 +21,15 @@ def tokens_of(text):
 class ExactModel:
     """The same quantised counts and smoothing, kept in dictionaries that make no errors."""
 
-    def __init__(self, texts):
+    def __init__(self, texts, laws=()):
+        self.laws = laws
         padded = [(None, *tokens_of(text)) for text in texts]
         self.tokens = Counter(token for own in padded for token in own[1:])
         self.ngrams = Counter(own[i : i + n] for own in padded for n in [2, 3] for i in range(len(own) - n + 1))
         self.total = self.tokens.total() + 0.1 * (len(self.tokens) + 1)
 
     def count(self, ngram):
-        count = self.tokens[ngram[0]] if len(ngram) == 1 else self.ngrams[ngram] * (self.ngrams[ngram] > 1)
+        count = self.tokens[ngram[0]] if len(ngram) == 1 else self.ngrams[ngram]
         rung = bisect_right(RUNGS, count)
         return math.sqrt(RUNGS[rung - 1] * (RUNGS[rung] - 1)) if count else 0
 
@@ -42,7 +44,8 @@ class ExactModel:
             probability = (self.count(own[end : end + 1]) + 0.1) / self.total
             for back in range(1, min(end, 2) + 1):
                 context, count = self.count(own[end - back : end]), self.count(own[end - back : end + 1])
-                weight = lm_scoring.MAX_WEIGHT / back**2 * context / (context + lm_scoring.HALF_WEIGHT_COUNT)
+                factor, exponent = self.laws[back - 1]
+                weight = context and context / (context + factor * context**exponent)
                 probability = (1 - weight) * probability + weight * count / max(context, 1)
             score += math.log10(probability)
         return score
@@ -55,8 +58,9 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     heights, _ = tables.look_up(keys, shard_bits=0)
     true_heights = np.concatenate([np.searchsorted(RUNGS, counts, side="right"), np.zeros(20_000)])
     assert (heights >= true_heights).all() and (heights > true_heights).mean() < 0.02
-    unseen_ngrams, _ = tables.look_up(keys - 1, shard_bits=0)
-    assert unseen_ngrams.astype(bool).mean() < 0.001
+    singletons = build_filter(keys - 1, np.ones(len(keys), int))
+    seen_once, _ = lm_scoring.load_tables([(0, singletons.tobytes(), b"")], range(1)).look_up(keys - 1, shard_bits=0)
+    assert (seen_once >= 1).all() and (seen_once > 1).mean() < 0.03
 
 
 @pytest.mark.parametrize(("bits_per_entry", "error"), [(lm_scoring.BITS_PER_ENTRY, 0.005), (2_000, 1e-5)])
@@ -64,7 +68,8 @@ def test_scores_equal_the_exact_model_up_to_filter_errors(spark, sample_dir, mon
     monkeypatch.setattr(lm_scoring, "BITS_PER_ENTRY", bits_per_entry)
     texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
-    exact = ExactModel(text for doc_id, text in texts.items() if doc_id not in held_out)
+    training = [text for doc_id, text in texts.items() if doc_id not in held_out]
+    exact = ExactModel(training, fit_ngram_model(documents(spark, training)).successor_laws)
     rows = language_model_scores(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
@@ -74,6 +79,34 @@ def test_scores_equal_the_exact_model_up_to_filter_errors(spark, sample_dir, mon
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
+def test_the_fitted_laws_account_for_the_different_and_the_unrepeated_ngrams(spark):
+    texts = [prose(seed % 150, 200) for seed in range(170)]
+    model, exact = fit_ngram_model(documents(spark, texts)), ExactModel(texts)
+    longer = [[count for ngram, count in exact.ngrams.items() if len(ngram) == length] for length in [2, 3]]
+    by_length = [list(exact.tokens.values()), *longer]
+    for law, contexts, ngrams in zip(model.successor_laws, map(np.array, by_length), by_length[1:]):
+        assert (contexts ** law[1]).sum() == pytest.approx(len(ngrams), rel=0.01)
+        assert contexts @ (1 - lm_scoring.own_share(contexts - 1, law)) == pytest.approx(ngrams.count(1), rel=0.01)
+
+
+def test_an_ngram_seen_once_counts_and_a_document_seen_twice_stands_out(spark):
+    texts = [prose(seed, 200) for seed in [*range(40), 0]]
+    model = fit_ngram_model(documents(spark, texts))
+    rows = sorted(score_texts(documents(spark, [*texts, prose(99, 200)]), model).collect())
+    twice, once, never = rows[0], rows[1], rows[-1]
+    assert twice.score > once.score > never.score + 200
+    assert twice.n_repeated == 200 > 10 * once.n_repeated
+
+
+def test_a_task_makes_a_bounded_number_of_parcels_however_many_shards_there_are(spark):
+    keys = np.sort(np.random.default_rng(0).integers(1 << 64, size=3_000, dtype=np.uint64))
+    posted = lm_scoring.parcels([keys], lm_scoring.HOP_BITS)
+    arrived = lm_scoring.delivered(spark.createDataFrame(pa.Table.from_batches([posted])), 1, bits=10).collect()
+    assert len(posted) <= 256 < len(arrived) <= 1024
+    found = [(key, address) for address, parcel in arrived for key in lm_scoring.unpack(parcel, 1)[0].tolist()]
+    assert sorted(found) == [(key, key >> 54) for key in keys.tolist()]
+
+
 def test_word_order_matters_to_the_model_only(spark):
     model = fit_ngram_model(documents(spark, [prose(1, 50)] * 5))
     backwards = " ".join(reversed(prose(1, 50).split()))
@@ -89,6 +122,8 @@ def test_odd_rows_score_the_same_whether_or_not_the_model_is_broadcast(spark, mo
     expected = [(doc_id, *exact.base(text)) for doc_id, text in ODD_ROWS]
     assert in_any_order(row[:4] for row in broadcast) == in_any_order(expected)
 
+    monkeypatch.setattr(lm_scoring, "HOP_BITS", 3)
+    assert sorted(fit_ngram_model(docs).shards.collect()) == sorted(model.shards.collect())
     monkeypatch.setattr(lm_scoring, "TEXT_BYTES_PER_SHARD", 2_000)
     assert in_any_order(score_texts(docs, model, max_broadcast_bytes=0).collect()) == in_any_order(broadcast)
 
@@ -96,5 +131,5 @@ def test_odd_rows_score_the_same_whether_or_not_the_model_is_broadcast(spark, mo
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 1 << 20])
 def test_empty_tables(spark, max_broadcast_bytes):
     model = fit_ngram_model(documents(spark, []))
-    assert score_texts(documents(spark, ["a b"]), model, max_broadcast_bytes).collect() == [(0, 3, 0, 0.0, 0.0)]
+    assert score_texts(documents(spark, ["a b"]), model, max_broadcast_bytes).collect() == [(0, 3, 0, 0.0, 0.0, 0)]
     assert score_texts(documents(spark, []), model, max_broadcast_bytes).collect() == []
