@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators.ordering import with_position
 from matchform.operators.skew import with_group_totals
-from matchform.sources.scratch import new_scratch_dir
+from matchform.sources.scratch import checkpointed, new_scratch_dir
 
 # The rank of what follows the end of a suffix.
 NOTHING = -(1 << 63)
@@ -119,7 +119,7 @@ def with_common_prefixes(array: DataFrame) -> DataFrame:
     )
     diagonal = F.struct("other_doc", "shift")
     continues = (F.lag("at_least").over(in_doc) > 1) & (F.lag(diagonal).over(in_doc) == diagonal)
-    pairs = bounded.withColumn("continues", F.coalesce(continues, F.lit(False))).checkpoint()
+    pairs = checkpointed(bounded.withColumn("continues", F.coalesce(continues, F.lit(False))))
 
     line_ids = array.select("doc", F.col("line").alias("probe"), "line_id")
     other_ids = line_ids.toDF("other_doc", "other_probe", "other_id")
@@ -172,7 +172,7 @@ def run_occurrences(array: DataFrame, min_lines: int) -> DataFrame:
         .withColumn("depth", F.col("level") + 1)
         .where(F.col("depth").between(F.col("needed"), F.col("repeat_lines")))
         .select("doc", "doc_id", "line", "repeat_lines", "depth", "interval")
-        .checkpoint()
+        .transform(checkpointed)
     )
     place = F.struct("doc_id", "doc", "line")
     earliest = with_group_totals(members, ["interval", "depth"], spread_by=["doc", "line"], least=place)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm.text import text_slices
 from matchform.operators.skew import salted_join, with_group_totals
-from matchform.sources.scratch import new_scratch_dir
+from matchform.sources.scratch import checkpointed, new_scratch_dir, stored
 
 SHINGLE_SEED = 42
 FAN_OUT = 4
@@ -127,7 +127,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_bucket_rows: i
     crowded, paths = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
     while not paths or not crowded.isEmpty():
         members = crowded.select("fingerprint", F.explode_outer(narrower_masks("mask")).alias("mask"))
-        members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))).checkpoint()
+        members = checkpointed(members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         sized = with_group_totals(members, ["mask", "bits"], spread_by=["fingerprint"])
         paths.append(f"{scratch}/{len(paths)}")
         sized.where(F.col("group_rows") > 1).write.parquet(paths[-1])
@@ -158,7 +158,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         around = with_group_totals(both_ways, ["node"], spread_by=["other"], least=F.least(node, other))
         large_stars = around.where(other > node).select(other.alias("node"), smallest.alias("other"))
-        below = with_group_totals(large_stars.checkpoint(), ["node"], spread_by=["other"], least=other)
+        below = with_group_totals(checkpointed(large_stars), ["node"], spread_by=["other"], least=other)
         links = below.select(F.when(other == smallest, node).otherwise(other).alias("node"), smallest.alias("other"))
 
 
@@ -176,27 +176,34 @@ def near_duplicate_groups(
     that share an id are told apart by ``text_hash``, and repeated rows all stay. A null id counts as the largest, so
     ``component_id`` is null only in a group without ids. Other columns are ignored.
     """
-    if shingle_words < 1 or not 0 <= max_distance < 64:
-        raise ValueError("shingle_words must be positive and max_distance from 0 to 63")
-    spark = docs.sparkSession
-    scratch = new_scratch_dir(spark, "simhash")
+    return group_fingerprints(document_fingerprints(docs, shingle_words), max_distance, max_bucket_rows)
+
+
+def document_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """The ``doc_id``, ``text_hash`` and ``fingerprint`` of every row. The texts are not shuffled."""
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
 
     @F.arrow_udf("long")
     def fingerprints_of(batch: pa.Array) -> pa.Array:
         bodies = (text for _, texts in text_slices(batch) for text in texts.to_pylist())
         return pa.array([fingerprint(text, shingle_words) for text in bodies], pa.int64())
 
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints_of("text").alias("fingerprint"))
-    hashed.write.parquet(f"{scratch}/documents")
-    hashed = spark.read.parquet(f"{scratch}/documents")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints_of("text").alias("fingerprint"))
+
 
+def group_fingerprints(hashed: DataFrame, max_distance: int = 3, max_bucket_rows: int = 50_000) -> DataFrame:
+    """The rows of ``near_duplicate_groups`` for any selection of ``document_fingerprints``."""
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must be from 0 to 63")
+    hashed = stored(hashed, "fingerprints")
     precedence = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    distinct = hashed.groupBy("fingerprint").agg(F.min(precedence).alias("first")).checkpoint()
+    distinct = checkpointed(hashed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     stars = connected_components(hamming_links(distinct, max_distance, max_bucket_rows))
     rooted = (
         distinct.join(stars, F.col("fingerprint") == F.col("node"), "left")
         .select("fingerprint", "first", F.coalesce("other", "fingerprint").alias("root"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     firsts = with_group_totals(rooted, ["root"], spread_by=["fingerprint"], least=F.col("first"))
     return salted_join(hashed, firsts.select("fingerprint", "group_least"), ["fingerprint"], ["doc_id"]).select(
@@ -210,7 +217,12 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``, its first, with all its columns."""
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col("is_first"))
+    return keep_firsts(docs, near_duplicate_groups(docs, shingle_words, max_distance))
+
+
+def keep_firsts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each document that is the first of one of these groups, with all its columns."""
+    firsts = groups.where(F.col("is_first"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     # With a key of plain columns that are never null, the join and the merging of repeated rows share one shuffle.
     key = ["id", "no_id", "text_hash"]

@@ -1,13 +1,16 @@
 """The pipeline on a corpus with one planted case per stage. The texts and the insult are made up for the tests."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from matchform.llm.simhash import near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, odd_documents, prose
 
 ITEM = "\n".join(prose(seed, 15) for seed in [90, 91, 92])
@@ -23,23 +26,30 @@ TEXTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def data_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("corpus")
-    rows = [(doc_id, text, "xx", None, len(text)) for doc_id, text in TEXTS.items()]
+def write_corpus(spark, folder, texts, item):
+    rows = [(doc_id, text, "xx", None, len(text)) for doc_id, text in texts.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), TEXTS, ITEM)
+
+
+def kept_ids(spark, output_dir):
+    stages = (spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[:-1])
+    return [sorted(row.doc_id for row in stage.collect()) for stage in stages]
+
+
 def test_every_stage_takes_effect(spark, data_dir, tmp_path):
     pieces = run(spark, data_dir, str(tmp_path)).collect()
     stages = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in STAGES[:-1]]
     assert all(stage.dtypes == spark.read.parquet(f"{data_dir}/documents.parquet").dtypes for stage in stages)
-    kept = [sorted(row.doc_id for row in stage.collect()) for stage in stages]
-    assert kept == [[1, 3, 4, 5, 6, 7, 8], [1, 3, 5, 6, 7, 8], [1, 3, 5, 7, 8], [1, 3, 5]]
+    assert kept_ids(spark, tmp_path) == [[1, 3, 4, 5, 6, 7, 8], [1, 3, 5, 6, 7, 8], [1, 3, 5, 7, 8], [1, 3, 5]]
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = {1: TEXTS[1], 3: f"{prose(3, 50)}\n{prose(81, 10)}", 5: TEXTS[5]}
@@ -49,6 +59,32 @@ def test_every_stage_takes_effect(spark, data_dir, tmp_path):
         assert row.n_chars == len(row.text)
 
 
+def test_line_dedup_hides_no_near_copy_and_no_leak_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
+    originals = {number: [prose(100 * number + line, 12) for line in range(20)] for number in range(20)}
+    texts = {number: "\n".join(lines) for number, lines in originals.items()}
+    texts |= {100 + number: text.replace("\n", " added\n", 1) for number, text in texts.items()}
+    item_lines = [prose(9_000 + line, 9) for line in range(6)]
+    texts[200] = f"{prose(9_100, 40)}\n{item_lines[2]}"
+    texts[201] = "\n".join([prose(9_101, 40), *item_lines])
+    texts[202] = f"x{' ' * 1_200_000}y"
+    data_dir = write_corpus(spark, tmp_path / "in", texts, "\n".join(item_lines))
+    groups = near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet")).collect()
+    firsts = sorted(row.doc_id for row in groups if row.is_first)
+    assert len(texts) - len(firsts) >= 10
+
+    output_dir, scratch = tmp_path / "out", Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(scratch.glob("*-*/*"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(corpus_pipeline, "find_leaks", lambda *arguments: 1 / 0)
+        run(spark, data_dir, str(output_dir))
+    finished = set(output_dir.glob("*/part-*"))
+    pieces = run(spark, data_dir, str(output_dir))
+    assert finished <= set(output_dir.glob("*/part-*")) and set(scratch.glob("*-*/*")) == scratch_before
+    clean = [doc_id for doc_id in firsts if doc_id != 201]
+    assert kept_ids(spark, output_dir)[1:] == [sorted(texts), firsts, clean]
+    assert sorted(row.doc_id for row in pieces.where(F.col("start") == 0).select("doc_id").collect()) == clean
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, stage):
     nulls = {"lang": "string", "source": "string", "n_chars": "long"}

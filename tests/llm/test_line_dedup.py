@@ -1,12 +1,19 @@
-"""Line dedup against a comparison of every two places in the corpus."""
+"""Line dedup against a comparison of every two places in the corpus that hold the same line."""
 
 import random
 import re
+from collections import defaultdict
 from os.path import commonprefix
 
 import pytest
 
-from matchform.llm.line_dedup import drop_repeated_lines, repeated_lines, suffix_array, with_common_prefixes
+from matchform.llm.line_dedup import (
+    drop_repeated_lines,
+    line_deduplicated_documents,
+    repeated_lines,
+    suffix_array,
+    with_common_prefixes,
+)
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, documents, in_any_order, odd_documents, prose
 
 
@@ -14,8 +21,10 @@ def brute_force(texts, min_lines, min_chars):
     lines = [text.split("\n") for text in texts]
     places = [(doc, line) for doc, own in enumerate(lines) for line in range(len(own))]
     removed, longest = [set() for _ in texts], [0] * len(texts)
-    for number, (doc, line) in enumerate(places):
-        for other_doc, other_line in places[:number]:
+    alike = defaultdict(list)
+    for doc, line in places:
+        alike[lines[doc][line]].append((doc, line))
+        for other_doc, other_line in alike[lines[doc][line]][:-1]:
             run = commonprefix([lines[doc][line:], lines[other_doc][other_line:]])
             if run and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                 removed[doc].update(range(line, line + len(run)))
@@ -74,3 +83,11 @@ def test_odd_rows_stay_and_the_plan_runs_no_python(spark, tmp_path, capsys):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_the_sample_corpus_matches_brute_force(spark, larger_sample_dir):
+    docs = spark.read.parquet(f"{larger_sample_dir}/documents.parquet")
+    doc_ids, texts = zip(*sorted(docs.select("doc_id", "text").collect()))
+    expected = [(doc_ids[doc], text, len(gone), longest) for doc, text, gone, longest in brute_force(texts, 3, 20)]
+    assert sorted(line_deduplicated_documents(spark, larger_sample_dir).collect()) == expected
+    assert any(removed for _, _, removed, _ in expected)
