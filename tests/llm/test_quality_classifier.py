@@ -1,18 +1,25 @@
 """The factorisation machine: its linear-time score, what only interactions can learn, and held-out accuracy."""
 
 import itertools
+import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from matchform.llm.quality_classifier import (
+    BYTE_CLASSES,
     FEATURES,
+    STATISTICS,
+    WORD_BUCKETS,
     QualityModel,
     featurise,
     fit_quality_model,
     forward,
+    metadata_buckets,
     quality_scores,
     with_quality,
 )
@@ -62,3 +69,38 @@ def test_empty_tables(spark):
     model = fit_quality_model(documents(spark, []), spark.createDataFrame([], LABEL_SCHEMA))
     assert with_quality(documents(spark, ["text"]), model, threshold=0.5).collect() == [(0, "text", 0.5, 1)]
     assert with_quality(documents(spark, []), model).collect() == []
+
+
+def plain_features(text, tag):
+    body = text.encode()
+    words, lines, size = body.lower().split(), body.split(b"\n"), max(len(body), 1)
+    buckets, total = Counter(xxhash.xxh3_64_intdigest(word) % WORD_BUCKETS for word in words), max(len(words), 1)
+    statistics = [math.sqrt(sum(map(body.count, members.encode())) / size) for members in BYTE_CLASSES] + [
+        math.log(1 + len(words)),
+        total**-0.5,
+        math.log(size / total),
+        len(buckets) / total,
+        list(buckets.values()).count(1) / total,
+        math.hypot(*buckets.values()) / total,
+        sum(first == second for first, second in itertools.pairwise(words)) / total,
+        1 - len(set(lines)) / len(lines),
+    ]
+    shares = {FEATURES - WORD_BUCKETS + bucket: math.sqrt(count / total) for bucket, count in buckets.items()}
+    return dict(enumerate(statistics)) | {STATISTICS + tag: 1.0} | shares
+
+
+def test_the_sample_scores_are_sums_over_all_pairs_and_ignore_held_out_labels(spark, sample_dir, tmp_path):
+    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ["documents", "labels"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs.withColumns({"lang": F.lit("xx"), "source": F.lit("?")}).write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    model, expected = fit_quality_model(docs, labels.where(~held_out), metadata=("n_chars",)), {}
+    for doc_id, text, (tag,) in docs.select("doc_id", "text", metadata_buckets(docs, ("n_chars",))).collect():
+        features, values = map(np.array, zip(*plain_features(text, tag).items()))
+        values = np.clip((values - model.centres[features]) / model.scales[features], -8, 8)
+        terms = model.factors[:, features] * values
+        pairs = sum(terms[:, last] @ terms[:, :last].sum(axis=1) for last in range(len(features)))
+        expected[doc_id] = 1 / (1 + math.exp(-model.bias[0] - model.weights[features] @ values - pairs))
+    scores = quality_scores(spark, str(tmp_path)).select("doc_id", "score").collect()
+    assert dict(scores) == pytest.approx(expected, abs=1e-5)

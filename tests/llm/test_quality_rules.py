@@ -1,5 +1,8 @@
 """Quality rules against their SQL definition and hand-worked texts. The junk texts are made up for the tests."""
 
+import unicodedata
+from collections import Counter
+
 import duckdb
 import pytest
 
@@ -65,3 +68,24 @@ def test_odd_rows_each_get_an_entry(spark, tmp_path):
 def test_no_documents_give_no_entries_and_no_ablations(spark, tmp_path):
     empty = build_ledger(documents(spark, []), str(tmp_path / "ledger"))
     assert apply_policy(empty).collect() == rule_ablations(empty).collect() == []
+
+
+def plain_verdict(text):
+    words = text.encode().split()
+    lines = [line for line in text.encode().split(b"\n") if line.split()]
+    phrases = list(zip(words, words[1:], words[2:]))
+    counts = Counter(phrases)
+    repeats = len({start + step for start, phrase in enumerate(phrases) if counts[phrase] > 1 for step in range(3)})
+    chars, symbols = len(b"".join(words).decode()), sum(map(text.count, "#*$%&|<>"))
+    duplicates, letters = len(lines) - len(set(lines)), sum(map(str.isalpha, text))
+    capitals = sum(unicodedata.category(character) == "Lu" for character in text)
+    base_failed = len(words) < 50 or repeats > len(words) / 2
+    is_odd = symbols > len(words) / 10 or (duplicates > 2 and 10 * duplicates > 3 * len(lines))
+    is_prose = 3 * len(words) <= chars <= 12 * len(words) and 10 * letters >= 6 * chars and capitals <= letters / 2
+    return len(words), chars, symbols, duplicates, repeats, base_failed, not base_failed and not is_odd and is_prose
+
+
+def test_the_sample_corpus_gets_the_verdicts_of_plain_python(spark, larger_sample_dir):
+    docs = spark.read.parquet(f"{larger_sample_dir}/documents.parquet").collect()
+    expected = sorted((row.doc_id, *plain_verdict(row.text)) for row in docs)
+    assert sorted(quality_verdicts(spark, larger_sample_dir).collect()) == expected
