@@ -6,34 +6,38 @@ stored as Parquet and read back by the next, so a lost executor costs at most a
 Every stage takes a session, the documents so far and the data folder, and works on whole texts. All but the last return
 ``DOCUMENT_COLUMNS`` and drop any other column, whatever its name. Nulls in the columns that a stage does not judge pass
 through, and an empty table stays empty.
+
+Deleting repeated lines would hide near copies and leaks from the two stages after it. These therefore judge each
+document both as it is and as it was in the data folder, provided that it came from there.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm.decontamination import drop_contaminated
+from matchform.llm.decontamination import find_leaks
 from matchform.llm.line_dedup import drop_repeated_lines
+from matchform.llm.lineage import DOCUMENT_KEY, carried_over, edited_from, without_documents
 from matchform.llm.packing import pack_sequences
-from matchform.llm.simhash import drop_near_duplicates
-from matchform.llm.toxicity import learn_insults, with_toxicity
-from matchform.sources.scratch import new_scratch_dir
+from matchform.llm.simhash import document_fingerprints, group_fingerprints, keep_firsts
+from matchform.llm.toxicity import fit_toxicity_model, with_toxicity
+from matchform.sources.scratch import new_output_dir, scratch_scope, stored
+from matchform.sources.storage import read_signature, table_checksum, write_signature
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
-# A line of a benchmark item with this many words gives the item away on its own.
-TELLING_LINE_WORDS = 13
+INPUT_TABLES = ["documents", "labels", "benchmark"]
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity grammar rejects. Null and empty texts and repeated clean rows stay.
 
-    The lexicon learns from four fifths of the labels, so that the rest can measure what this stage does.
+    The weights are learned from four fifths of the labels, so that the rest can measure this stage.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    insults = learn_insults(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
-    return with_toxicity(docs, insults).where(F.col("predicted") == 0).select(DOCUMENT_COLUMNS)
+    model = fit_toxicity_model(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
+    return with_toxicity(docs, model).where(F.col("predicted") == 0).select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,20 +55,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the smallest id. Null and empty texts form one group."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
+    """Keep one row of each SimHash group, that with the smallest id. Null and empty texts form one group.
+
+    The documents are grouped by their original texts first, and those that stay once more by their present texts.
+    """
+    docs, originals = docs.select(DOCUMENT_COLUMNS), spark.read.parquet(f"{sf_dir}/documents.parquet")
+    as_they_were = carried_over(document_fingerprints(originals, shingle_words=3), edited_from(docs, originals))
+    groups = group_fingerprints(as_they_were, max_distance=3)
+    copies = groups.groupBy(*DOCUMENT_KEY).agg(F.bool_or("is_first").alias("stays")).where(~F.col("stays"))
+    as_they_are = stored(document_fingerprints(docs, shingle_words=3), "fingerprints")
+    others = without_documents(as_they_are, copies, as_they_are["text_hash"])
+    return keep_firsts(docs, group_fingerprints(others, max_distance=3))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts and repeated clean rows stay.
-
-    An item that leaked into several documents has lost its inner lines in all but the first by now. So its long lines
-    are searched for as well as the whole.
-    """
-    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text")
-    lines = items.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
-    telling_lines = lines.where(F.regexp_count("text", F.lit(r"\S+")) >= TELLING_LINE_WORDS)
-    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), items.unionByName(telling_lines))
+    """Drop the documents that hold a benchmark item, or did. Null and empty texts and repeated clean rows stay."""
+    docs, originals = docs.select(DOCUMENT_COLUMNS), spark.read.parquet(f"{sf_dir}/documents.parquet")
+    texts = docs.select("doc_id", "text").unionByName(originals.select("doc_id", "text"))
+    leaks = find_leaks(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(DOCUMENT_KEY).distinct()
+    leaking = leaks.unionByName(carried_over(leaks, edited_from(docs, originals)))
+    # Stored, the leaks have a known size, and while that allows it the texts are not shuffled.
+    return without_documents(docs, stored(leaking.distinct(), "leaking-documents"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -88,11 +99,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir`` and return the packed pieces.
 
-    Each stage is stored under its name in ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+    Each stage is stored under its name in ``output_dir``, by default a new folder under ``spark.checkpoint.dir``, and
+    its scratch tables are then removed. Started again with the same folder, the run goes on from the first stage that
+    was not finished with this very input.
     """
-    output_dir = output_dir or new_scratch_dir(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    output_dir = output_dir or new_output_dir(spark, "corpus")
+    checksums = [table_checksum(spark.read.parquet(f"{sf_dir}/{name}.parquet")) for name in INPUT_TABLES]
+    signature = hashlib.sha256(" ".join(checksums).encode()).hexdigest()
+    docs, is_current = spark.read.parquet(f"{sf_dir}/documents.parquet"), True
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        stage_dir = f"{output_dir}/{name}"
+        is_current = is_current and read_signature(spark, stage_dir) == signature
+        if not is_current:
+            with scratch_scope(spark):
+                result = stage(spark, docs, sf_dir)
+                write_signature(spark, stage_dir, "")
+                result.write.mode("overwrite").parquet(stage_dir)
+            write_signature(spark, stage_dir, signature)
+        docs = spark.read.parquet(stage_dir)
     return docs
