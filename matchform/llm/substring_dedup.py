@@ -9,23 +9,30 @@ the anchor, whose hash names their bucket.
 2. Merge equal pieces, so that a passage with a million copies is sorted once, and fetch the bytes of the others.
 3. Sort their suffixes shard by shard: multikey quicksort to a shallow depth, then a blind trie per remaining group.
 4. Walk the LCP intervals of that suffix array, extending the matches to the left, and cut the repeats out of the texts.
+
+The same steps, at the same time, find the passages that a document shares with others. For that each text is also spelt
+with a code of four bytes per word. Those pieces carry their owner through the LCP intervals, where a match between
+equal owners does not count.
 """
 
 import itertools
 import math
 import random
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchform.llm.text import text_slices
-from matchform.operators.skew import salted_join, with_group_totals
-from matchform.sources.scratch import new_scratch_dir
+from matchform.llm.lineage import DOCUMENT_KEY
+from matchform.llm.text import hashed_words, text_slices
+from matchform.operators.skew import counted_join
+from matchform.sources.scratch import new_scratch_dir, scratch_scope, stored
 
 # Multikey quicksort compares KEY_BYTES at a time and hands groups that agree to SHALLOW_DEPTH to the blind trie.
 KEY_BYTES = 8
@@ -34,9 +41,30 @@ SHALLOW_DEPTH = 32
 WINDOWS_PER_SCAN = 1 << 20
 PIECES_PER_BATCH = 50_000
 PIECES_PER_SHARD = 20_000
-SPLIT_WAYS = 4
+SPLIT_WAYS = 16
+
+# A bucket is split once it exceeds half a task's even share of the pieces, but not while it is this small.
+SMALL_BUCKET = 100
+
+# The number of the spelling by word codes, and the length of a code.
+WORDS = 1
+WORD_BYTES = 4
+
+# What a piece and all its shares keep on their way to the sort.
+CARRIED = ["piece", "spelling", "owner", "copies"]
+
+RESULT_COLUMNS = ["removed_spans", "kept_bytes", "shared_passages"]
+
 
-RESULT_COLUMNS = ["removed_spans", "kept_bytes"]
+class Search(NamedTuple):
+    """The least length of a repeat in one spelling, and how many places, a power of two, an anchor is chosen from."""
+
+    min_length: int
+    choices: int
+
+    @classmethod
+    def of(cls, min_length: int) -> "Search":
+        return cls(min_length, 1 << (max(2 * min_length // 3, 1).bit_length() - 1))
 
 
 def common_prefix(first: bytes, second: bytes) -> int:
@@ -97,11 +125,34 @@ def deep_shallow_sort(suffixes: list[bytes]) -> list[int]:
     return array
 
 
-def repeated_extents(bodies: list[bytes], anchors: list[int], min_length: int) -> dict[int, tuple[int, int]]:
-    """For each piece that shares ``min_length`` bytes around its anchor with another, the range such matches cover.
+def partners(entries: list[tuple], slot: int, owner: int | None) -> Iterator[Iterator[tuple]]:
+    """On each side of a slot, nearest first, the entries that a newcomer there may be the closest stranger to.
+
+    That is the neighbour, and the rest of its run if these have the same owner and so do not count for each other. If
+    the run is the newcomer's own, it is the one entry beyond. An owner of None is a stranger to everybody.
+    """
+
+    def side(places: range) -> Iterator[tuple]:
+        run_owner = entries[places[0]][2]
+        for place in places:
+            in_run = run_owner is not None and entries[place][2] == run_owner
+            if in_run and run_owner == owner:
+                continue
+            if in_run or run_owner in (None, owner):
+                yield entries[place]
+            if not in_run:
+                return
+
+    return (side(places) for places in (range(slot - 1, -1, -1), range(slot, len(entries))) if places)
+
+
+def repeated_extents(
+    bodies: list[bytes], anchors: list[int], owners: list[int | None], min_length: int
+) -> dict[int, tuple[int, int]]:
+    """For each piece that shares ``min_length`` bytes around its anchor with a stranger, the range such matches cover.
 
     LCP intervals are merged from the deepest up. Each keeps its members sorted by the reversed text before their
-    anchors, so the partner that matches furthest to the left is a neighbour and no other pair has to be tried. The
+    anchors, so the stranger that matches furthest to the left is the nearest and no other pair has to be tried. The
     smaller interval is always moved into the larger.
     """
     suffixes = [body[anchor:] for body, anchor in zip(bodies, anchors)]
@@ -110,16 +161,20 @@ def repeated_extents(bodies: list[bytes], anchors: list[int], min_length: int) -
     shallowest = min_length - max(anchors)
     merges = sorted(((depth, place) for place, depth in enumerate(lcp) if depth >= shallowest), reverse=True)
 
-    members = [[(bodies[number][: anchors[number]][::-1], number)] for number in array]
-    other_end, extents = list(range(len(array))), {}
+    members = [[(bodies[number][: anchors[number]][::-1], number, owners[number])] for number in array]
+    sole_owner, other_end, extents = [owners[number] for number in array], list(range(len(array))), {}
     for depth, place in merges:
         first, last = other_end[place], other_end[place + 1]
         smaller, larger = sorted((members[first], members[place + 1]), key=len)
+        if sole_owner[first] != sole_owner[place + 1]:
+            sole_owner[first] = None
         for entry in smaller:
             slot = bisect_left(larger, entry)
-            for before, partner in larger[max(slot - 1, 0) : slot + 1]:
-                back = common_prefix(entry[0], before)
-                if back + depth >= min_length:
+            for side in partners(larger, slot, entry[2]) if sole_owner[first] is None else ():
+                for before, partner, _ in side:
+                    back = common_prefix(entry[0], before)
+                    if back + depth < min_length:
+                        break
                     for number in (entry[1], partner):
                         start, end = extents.get(number, (anchors[number], anchors[number]))
                         extents[number] = min(start, anchors[number] - back), max(end, anchors[number] + depth)
@@ -148,151 +203,229 @@ def cut_pieces(text: bytes, min_length: int, choices: int) -> Iterator[tuple[int
             yield bucket, xxhash.xxh3_64_intdigest(body), offset + start, len(body), anchor - start
 
 
-def split_crowded_buckets(
-    pieces: DataFrame, min_length: int, choices: int, max_bucket_pieces: int
-) -> tuple[DataFrame, DataFrame]:
-    """The pieces in buckets that one task can sort, and the ranges found repeated on the way.
+def word_codes(texts: pa.Array) -> list[bytes]:
+    """Each text with every word as ``WORD_BYTES`` of its hash. Only a word's first byte has the top bit set."""
+    hashes, rows = hashed_words(texts)
+    codes = (hashes & 0x7F7F7F7F | 0x80).astype("<u4").tobytes()
+    bounds = (WORD_BYTES * np.searchsorted(rows, np.arange(len(texts) + 1))).tolist()
+    return [codes[start:stop] for start, stop in itertools.pairwise(bounds)]
+
+
+def spellings(texts: pa.Array) -> list[list[bytes]]:
+    """A run of texts as bytes and as word codes. The place in this list is a piece's ``spelling``."""
+    return [texts.to_pylist(), word_codes(texts)]
+
+
+def by_spelling(values: Iterable[int]) -> Column:
+    return F.lit(list(values))[F.col("spelling")]
+
+
+def has_strangers() -> Column:
+    """An aggregate over equal pieces: whether they count as repeats of each other, not all having one ``owner``."""
+    same_owner = (F.count("owner") == F.count("*")) & (F.min("owner") == F.max("owner"))
+    return (F.count("*") > 1) & ~same_owner
+
+
+def in_shared_buckets(pieces: DataFrame) -> DataFrame:
+    """Of stored pieces, those that are not alone in their ``bucket``, with its number of ``group_rows``."""
+    sizes = pieces.groupBy("bucket").agg(F.count("*").alias("group_rows")).where(F.col("group_rows") > 1)
+    return counted_join(pieces, stored(sizes, "bucket-sizes"), ["bucket"], F.col("group_rows"))
+
+
+def split_crowded_buckets(pieces: DataFrame, searches: list[Search], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The pieces in buckets of at most ``limit``, and the ranges found repeated on the way there.
 
     A common passage in ever different surroundings fills a bucket with different pieces. Their windows are dealt out by
     their distance from the anchor. The windows of one share have more bytes in common, which name a smaller bucket. In
-    the end a bucket is one whole window, so every bucket becomes small and no match is lost.
+    the end a bucket is one whole window and needs no sorting, so every bucket becomes small and no match is lost.
     """
-    spark = pieces.sparkSession
-    scratch = new_scratch_dir(spark, "crowded-pieces")
-    is_crowded, anchor = F.col("group_rows") > max_bucket_pieces, F.col("anchor")
-    whole_range = ["piece", F.col("offset").alias("first"), (F.col("offset") + F.length("body")).alias("stop")]
+    is_crowded, anchor, min_length = F.col("group_rows") > limit, F.col("anchor"), by_spelling(n for n, _ in searches)
+    offset = F.col("offset")
+    whole_range = ["piece", "copies", offset.alias("first"), (offset + F.length("body")).alias("stop")]
     sortable, repeated = pieces.where(~is_crowded), pieces.select(whole_range).limit(0)
+    widths = [search.choices for search in searches]
     while not pieces.where(is_crowded).isEmpty():
-        ways = min(SPLIT_WAYS, choices)
-        choices //= ways
+        ways = [min(SPLIT_WAYS, width) for width in widths]
+        widths = [width // own for width, own in zip(widths, ways)]
+        choices = by_spelling(widths)
         first, last = F.greatest(anchor - choices + 1, F.lit(0)), F.least(anchor, F.length("body") - min_length)
         core = F.substring("body", anchor + 1, min_length - choices + 1)
-        shares = (
+        shares = stored(
             pieces.where(is_crowded)
-            .dropDuplicates(["piece", "offset"])
-            .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+            .withColumn("share", F.explode(F.sequence(F.lit(0), by_spelling(ways) - 1)))
             .withColumn("anchor", anchor - F.col("share") * choices)
             .where(first <= last)
             .select(
-                "piece",
+                *CARRIED,
                 F.xxhash64("bucket", "share", core).alias("bucket"),
-                (F.col("offset") + first).alias("offset"),
+                (offset + first).alias("offset"),
                 (anchor - first).alias("anchor"),
                 F.substring("body", first + 1, last - first + min_length).alias("body"),
             )
-            .withColumn("digest", F.xxhash64("anchor", "body"))
+            .withColumns({"digest": F.xxhash64("bucket", "anchor", "body"), "place": F.xxhash64("piece", "offset")}),
+            "crowded-shares",
         )
-        place = F.struct("piece", "offset")
-        copies = with_group_totals(shares, ["bucket", "digest"], ["piece", "offset"], least=place).checkpoint()
-        repeated = repeated.unionByName(copies.where(F.col("group_rows") > 1).select(whole_range))
-        distinct = copies.where(place == F.col("group_least")).drop("digest", "group_rows", "group_least")
-        sized = with_group_totals(distinct, ["bucket"], spread_by=["piece", "offset"])
-        sized.where(F.col("group_rows") > 1).write.parquet(f"{scratch}/{choices}")
-        pieces = spark.read.parquet(f"{scratch}/{choices}")
+        # Equal shares of strangers are repeats as a whole, and one of them stands for all from here on.
+        facts = [has_strangers().alias("repeats"), F.min("place").alias("chosen"), F.count("*").alias("equals")]
+        groups = stored(shares.groupBy("digest").agg(*facts).where(F.col("repeats")), "equal-shares")
+        judged = stored(counted_join(shares, groups, ["digest"], F.col("equals"), "left"), "judged-shares")
+        repeated = repeated.unionByName(judged.where(F.col("repeats")).select(whole_range))
+        if max(widths) == 1:
+            break
+        is_apart = F.col("repeats").isNull()
+        distinct = judged.where((choices > 1) & (is_apart | (F.col("place") == F.col("chosen"))))
+        distinct = distinct.withColumn("owner", F.when(is_apart, F.col("owner")))
+        pieces = in_shared_buckets(distinct.select(*CARRIED, "bucket", "offset", "anchor", "body"))
+        pieces = stored(pieces, "crowded-pieces")
         sortable = sortable.unionByName(pieces.where(~is_crowded))
     return sortable, repeated
 
 
-def repeated_spans(texts: DataFrame, min_length: int, max_bucket_pieces: int) -> DataFrame:
-    """For each ``doc`` whose ``text`` has repeats, their maximal byte ranges as ``spans`` of ``start`` and ``end``."""
-    spark = texts.sparkSession
-    scratch = new_scratch_dir(spark, "substring-dedup")
-    choices = 1 << (max(2 * min_length // 3, 1).bit_length() - 1)
+def shared_pieces(texts: DataFrame, searches: list[Search]) -> DataFrame:
+    """Where every piece lies that is not alone in its bucket, stored. Only those in words have an ``owner``."""
+    names = ["doc_id", "text_hash", "bucket", "digest", "spelling", "start", "length", "anchor"]
 
     def locate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, run in text_slices(batch["text"]):
-                numbered = enumerate(run.to_pylist(), rows.start)
-                found = ((row, *piece) for row, text in numbered for piece in cut_pieces(text, min_length, choices))
+                found = (
+                    (row, bucket ^ spelling, digest ^ spelling, spelling, *place)
+                    for spelling, spelt in enumerate(spellings(run))
+                    for row, text in enumerate(spelt, rows.start)
+                    for bucket, digest, *place in cut_pieces(text, *searches[spelling])
+                )
                 # A text that repeats one byte has a piece per byte.
                 while some := list(itertools.islice(found, PIECES_PER_BATCH)):
                     row, bucket, digest, *place = np.array(some, np.uint64).view(np.int64).T
-                    columns = [batch["doc"].take(row), bucket, digest, *(column.astype(np.int32) for column in place)]
-                    yield pa.record_batch(columns, ["doc", "bucket", "digest", "start", "length", "anchor"])
+                    keys, place = batch.select(DOCUMENT_KEY).take(row).columns, np.array(place, np.int32)
+                    yield pa.record_batch([*keys, bucket, digest, *place], names)
+
+    spark, types = texts.sparkSession, [dict(texts.dtypes)["doc_id"], *["long"] * 3, *["int"] * 4]
+    path = new_scratch_dir(spark, "shared-pieces")
+    with scratch_scope(spark):
+        located = texts.mapInArrow(locate_pieces, ", ".join(map(" ".join, zip(names, types))))
+        in_shared_buckets(stored(located, "located-pieces")).drop("group_rows").write.parquet(path)
+    owner = F.when(F.col("spelling") == WORDS, F.xxhash64(*DOCUMENT_KEY))
+    return spark.read.parquet(path).withColumn("owner", owner)
+
+
+def with_bodies(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct pieces that are not alone in their bucket, with their ``body`` and the bucket's ``group_rows``."""
 
     def fetch_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, run in text_slices(batch["text"]):
-                wanted, run = batch["wanted"][rows], run.to_pylist()
-                owners, flat = np.arange(len(run)).repeat(wanted.value_lengths()), wanted.flatten()
-                places = zip(owners, flat.field("start").to_pylist(), flat.field("length").to_pylist())
-                bodies = pa.array([run[owner][start : start + length] for owner, start, length in places], pa.binary())
-                yield pa.record_batch({"wanted": flat, "body": bodies})
-
-    def match_shard(shard: pa.Table) -> pa.Table:
-        extents = repeated_extents(shard["body"].to_pylist(), shard["anchor"].to_pylist(), min_length)
-        matched = shard.select(["piece", "offset"]).take(pa.array(list(extents), pa.int64()))
-        first, stop = np.array(list(extents.values()), np.int32).reshape(-1, 2).T + matched["offset"].to_numpy()
-        return pa.table({"piece": matched["piece"], "first": first, "stop": stop})
-
-    doc_type = texts.schema["doc"].dataType.simpleString()
-    located_schema = f"doc {doc_type}, bucket long, digest long, start int, length int, anchor int"
-    texts.mapInArrow(locate_pieces, located_schema).write.parquet(f"{scratch}/located")
-    located = with_group_totals(spark.read.parquet(f"{scratch}/located"), ["bucket"], spread_by=["doc", "start"])
-    shared = located.where(F.col("group_rows") > 1).withColumn("piece", F.struct("bucket", "digest"))
-    shared.select("piece", "doc", "start", "length", "anchor").write.parquet(f"{scratch}/shared")
-    shared = spark.read.parquet(f"{scratch}/shared")
-
-    distinct = (
-        shared.groupBy("piece", "length", "anchor")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start")).alias("place"))
-        .select("piece", "piece.bucket", "length", "anchor", "copies", "place.*")
-        .checkpoint()
-    )
-    requests = (
-        with_group_totals(distinct, ["bucket"], spread_by=["piece"])
-        .where(F.col("group_rows") > 1)
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("piece", "start", "length", "anchor", "group_rows")).alias("wanted"))
-    )
+                wanted, spelt = batch["wanted"][rows], spellings(run)
+                holders, flat = np.arange(len(run)).repeat(wanted.value_lengths()), wanted.flatten()
+                places = zip(holders, *(flat.field(name).to_pylist() for name in ["spelling", "start", "length"]))
+                bodies = [spelt[spelling][row][start : start + length] for row, spelling, start, length in places]
+                yield pa.record_batch({"wanted": flat, "body": pa.array(bodies, pa.binary())})
+
+    kept = [*CARRIED, "bucket", "anchor", "group_rows"]
+    requests = in_shared_buckets(distinct).groupBy("doc")
+    requests = requests.agg(F.collect_list(F.struct(*kept, "start", "length")).alias("wanted"))
     request_type = requests.schema["wanted"].dataType.elementType.simpleString()
-    fetched = texts.join(requests, "doc").mapInArrow(fetch_bodies, f"wanted {request_type}, body binary")
-    fetched.write.parquet(f"{scratch}/fetched")
-    pieces = spark.read.parquet(f"{scratch}/fetched").select(
-        "wanted.piece", "wanted.piece.bucket", F.lit(0).alias("offset"), "wanted.anchor", "body", "wanted.group_rows"
+    # Of repeated rows one is enough.
+    holders = texts.select(F.xxhash64(*DOCUMENT_KEY).alias("doc"), "text").join(requests, "doc").dropDuplicates(["doc"])
+    fetched = holders.mapInArrow(fetch_bodies, f"wanted {request_type}, body binary")
+    fields = [f"wanted.{name}" for name in kept]
+    return stored(fetched.select(*fields, F.lit(0).alias("offset"), "body"), "piece-bodies")
+
+
+def repeated_ranges(texts: DataFrame, searches: list[Search], max_bucket_pieces: int) -> DataFrame:
+    """For each document and ``spelling``, ranges from ``start`` to ``end`` that together cover its repeats."""
+    shared = shared_pieces(texts, searches)
+    doc = F.xxhash64(*DOCUMENT_KEY)
+    one_place = [F.min(doc).alias("doc"), F.min_by("start", doc).alias("start"), F.min("owner").alias("owner")]
+    distinct = (
+        shared.groupBy("bucket", "digest", "spelling", "length", "anchor")
+        .agg(has_strangers().alias("repeats"), F.count("*").alias("copies"), *one_place)
+        .withColumns({"piece": F.struct("bucket", "digest"), "owner": F.when(~F.col("repeats"), F.col("owner"))})
     )
+    distinct = stored(distinct.drop("digest"), "distinct-pieces")
+    pieces = with_bodies(distinct, texts)
+
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(max_bucket_pieces, max(pieces.count() // (2 * tasks), SMALL_BUCKET))
+    sortable, repeated_shares = split_crowded_buckets(pieces, searches, limit)
 
-    sortable, repeated_shares = split_crowded_buckets(pieces, min_length, choices, max_bucket_pieces)
-    shards = max(math.ceil(sortable.count() / PIECES_PER_SHARD), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    def match_shard(shard: pa.Table) -> pa.Table:
+        found = []
+        for spelling in pc.unique(shard["spelling"]).to_pylist():
+            own = shard.filter(pc.field("spelling") == spelling)
+            columns = (own[name].to_pylist() for name in ["body", "anchor", "owner"])
+            extents = repeated_extents(*columns, searches[spelling].min_length)
+            matched = own.select(["piece", "copies", "offset"]).take(pa.array(list(extents), pa.int64()))
+            first, stop = np.array(list(extents.values()), np.int32).reshape(-1, 2).T + matched["offset"].to_numpy()
+            found.append(matched.drop_columns("offset").append_column("first", [first]).append_column("stop", [stop]))
+        return pa.concat_tables(found)
+
+    shards = max(math.ceil(sortable.count() / PIECES_PER_SHARD), tasks)
     matched = (
-        sortable.select("piece", "offset", "anchor", "body", F.pmod("bucket", F.lit(shards)).alias("shard"))
+        sortable.withColumn("shard", F.pmod("bucket", F.lit(shards)).cast("int"))
+        .drop("bucket", "group_rows")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(match_shard, "piece struct<bucket: long, digest: long>, first int, stop int")
-    )
-    copied = distinct.where(F.col("copies") > 1).select("piece", F.lit(0).alias("first"), F.col("length").alias("stop"))
-    ranges = matched.unionByName(copied).unionByName(repeated_shares)
-    covered = salted_join(shared, ranges, ["piece"], spread_by=["doc", "start"]).select(
-        "doc", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("stop")).alias("end")
+        .applyInArrow(match_shard, "piece struct<bucket: long, digest: long>, copies long, first int, stop int")
     )
-
-    in_doc = Window.partitionBy("doc").orderBy("start", "end")
-    after_gap = F.col("start") > F.max("end").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
-    spans = (
-        covered.withColumn("after_gap", after_gap)
-        .withColumn("span", F.count_if("after_gap").over(in_doc))
-        .groupBy("doc", "span")
+    whole = [F.lit(0).alias("first"), F.col("length").alias("stop")]
+    copied = distinct.where(F.col("repeats")).select("piece", "copies", *whole)
+    ranges = stored(matched.unionByName(copied).unionByName(repeated_shares), "repeated-ranges")
+    ends = {"start": F.col("start") + F.col("first"), "end": F.col("start") + F.col("stop")}
+    places = shared.select(*DOCUMENT_KEY, "bucket", "digest", "spelling", "start")
+    return counted_join(places, ranges.select("*", "piece.*"), ["bucket", "digest"], F.col("copies")).withColumns(ends)
+
+
+def maximal_spans(ranges: DataFrame, passage_words: int) -> DataFrame:
+    """Per ``doc``, the ``removed_spans`` and ``shared_passages`` that its ranges make together."""
+    in_words, start, end = F.col("spelling") == WORDS, F.col("start"), F.col("end")
+    # A match of codes may run on by chance into the first or last bytes of a different word.
+    unit = F.when(in_words, WORD_BYTES).otherwise(1)
+    ranges = ranges.select(
+        F.struct(*DOCUMENT_KEY).alias("doc"),
+        "spelling",
+        F.ceil(start / unit).cast("int").alias("start"),
+        F.floor(end / unit).cast("int").alias("end"),
+    ).where(~in_words | (end - start >= passage_words))
+
+    in_order = Window.partitionBy("doc", "spelling").orderBy("start", "end")
+    after_gap = start > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    lists = {"removed_spans": ~in_words, "shared_passages": in_words}
+    spans = {name: F.collect_list(F.when(belongs, F.struct("start", "end"))) for name, belongs in lists.items()}
+    return (
+        ranges.repartition("doc")
+        .withColumn("after_gap", after_gap)
+        .withColumn("span", F.count_if("after_gap").over(in_order))
+        .groupBy("doc", "spelling", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(*[F.sort_array(own).alias(name) for name, own in spans.items()])
     )
-    spans.write.parquet(f"{scratch}/spans")
-    return spark.read.parquet(f"{scratch}/spans")
 
 
-def remove_repeated_substrings(docs: DataFrame, min_length: int = 400, max_bucket_pieces: int = 20_000) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_length: int = 400, max_bucket_pieces: int = 20_000, passage_words: int = 51
+) -> DataFrame:
     """Find every byte of ``text`` that lies in a string of ``min_length`` bytes which also starts anywhere else.
 
     Adds ``removed_spans``, the maximal runs of such bytes from ``start`` up to ``end``, and ``kept_bytes``, the rest of
     the whole UTF-8 text; a cut may fall inside a character. All occurrences go, the first too. They may overlap or lie
     in one document, but never cross two. ``max_bucket_pieces`` bounds a task's work and does not change the result.
 
-    Every row stays. A null text is empty, and a repeated row is a second occurrence of its text. Ids may be null or
-    shared. Other columns pass through, but those with the names of the two results are replaced.
+    Also adds ``shared_passages``: the maximal runs, by word number, of the words that lie in ``passage_words``
+    consecutive words which another document has too. Words lie between ASCII white space, A to Z are lower-cased, and
+    two words are equal if 28 bits of their hashes are. These passages are reported, however few bytes they have.
+
+    Every row stays. A null text is empty. A repeated row is a second occurrence of its text, but not another document.
+    Ids may be null or shared. Other columns pass through, but those with the names of the results are replaced.
     """
-    if min_length < 1 or max_bucket_pieces < 1:
-        raise ValueError("min_length and max_bucket_pieces must be positive")
-    doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
-    spans = repeated_spans(docs.select(doc, "text"), min_length, max_bucket_pieces)
+    if min(min_length, max_bucket_pieces, passage_words) < 1:
+        raise ValueError("min_length, max_bucket_pieces and passage_words must be positive")
+    spark, key = docs.sparkSession, ["doc_id", F.xxhash64("text").alias("text_hash")]
+    searches, path = [Search.of(min_length), Search.of(WORD_BYTES * passage_words)], new_scratch_dir(spark, "spans")
+    with scratch_scope(spark):
+        ranges = repeated_ranges(docs.select(*key, "text"), searches, max_bucket_pieces)
+        maximal_spans(ranges, passage_words).write.parquet(path)
 
     @F.arrow_udf("binary")
     def without_spans(batch: pa.Array, span_starts: pa.Array, span_ends: pa.Array) -> pa.Array:
@@ -306,19 +439,27 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 400, max_bucke
             parts.append(pa.array(kept, pa.binary()))
         return pa.concat_arrays(parts)
 
-    rows = docs.drop(*RESULT_COLUMNS).select(doc, F.struct("*").alias("row"))
-    marked = rows.join(spans, "doc", "left").select("row.*", F.coalesce("spans", F.array()).alias("removed_spans"))
+    rows = docs.drop(*RESULT_COLUMNS).select(F.struct(*key).alias("doc"), F.struct("*").alias("row"))
+    spans = [F.coalesce(name, F.array()).alias(name) for name in ["removed_spans", "shared_passages"]]
+    marked = rows.join(spark.read.parquet(path), "doc", "left").select("row.*", *spans)
     return marked.withColumn("kept_bytes", without_spans("text", "removed_spans.start", "removed_spans.end"))
 
 
 def substring_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeats of 400 bytes or more takes from each document, with a digest of what is left."""
+    """What removing all repeats of 400 bytes or more takes from each document, with a digest of what is left.
+
+    ``n_shared_words`` counts the words in passages of over 50 words that another document holds too.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return remove_repeated_substrings(docs, min_length=400).select(
+
+    def total_length(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
+    return remove_repeated_substrings(docs, min_length=400, passage_words=51).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        total_length("removed_spans").alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        total_length("shared_passages").alias("n_shared_words"),
     )

@@ -1,14 +1,21 @@
 """Substring dedup against counting every window of the corpus."""
 
 import hashlib
+import itertools
+import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from matchform.llm import substring_dedup
-from matchform.llm.substring_dedup import deep_shallow_sort, remove_repeated_substrings, substring_dedup_report
+from matchform.llm.substring_dedup import (
+    deep_shallow_sort,
+    remove_repeated_substrings,
+    repeated_extents,
+    substring_dedup_report,
+)
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, odd_documents, prose
 
 
@@ -27,6 +34,26 @@ def brute_force(rows, min_length):
     return in_any_order(results)
 
 
+def plain_passages(rows, min_words):
+    """The id and the shared runs of words of each distinct row that has any."""
+    words = {row: (row[1] or "").encode().lower().split() for row in rows}
+    windows = {row: list(map(hash, zip(*(own[shift:] for shift in range(min_words))))) for row, own in words.items()}
+    holders, results = defaultdict(int), []
+    for window in itertools.chain.from_iterable(map(set, windows.values())):
+        holders[window] += 1
+    for row, own in windows.items():
+        marks = bytearray(len(words[row]))
+        for start in (start for start, window in enumerate(own) if holders[window] > 1):
+            marks[start : start + min_words] = b"x" * min_words
+        results.append((row[0], [match.span() for match in re.finditer(b"x+", marks)]))
+    return in_any_order(result for result in results if result[1])
+
+
+def passages_of(docs):
+    found = {(row.doc_id, row.text): row.shared_passages for row in docs.collect() if row.shared_passages}
+    return in_any_order((doc_id, list(map(tuple, passages))) for (doc_id, _), passages in found.items())
+
+
 def results_of(docs):
     return in_any_order((row.doc_id, list(map(tuple, row.removed_spans)), row.kept_bytes) for row in docs.collect())
 
@@ -53,6 +80,45 @@ def test_overlapping_periodic_and_edited_repeats_match_brute_force(spark, monkey
     assert results_of(result) == brute_force(list(enumerate(texts)), min_length)
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_owners_are_carried_through_the_intervals_as_if_every_pair_were_compared(seed):
+    rng = random.Random(seed)
+    bodies = [bytes(rng.choices(b"ab", [5, 1], k=16)) for _ in range(80)]
+    anchors, owners = [rng.randint(4, 8) for _ in bodies], rng.choices([1, 2, 3, None], [9, 3, 1, seed % 2], k=80)
+    expected = {}
+    for one, other in itertools.permutations(range(80), 2):
+        back = len(os.path.commonprefix([bodies[number][: anchors[number]][::-1] for number in (one, other)]))
+        depth = len(os.path.commonprefix([bodies[number][anchors[number] :] for number in (one, other)]))
+        if back + depth >= 12 and (owners[one] is None or owners[one] != owners[other]):
+            start, end = expected.get(one, (16, 0))
+            expected[one] = min(start, anchors[one] - back), max(end, anchors[one] + depth)
+    assert repeated_extents(bodies, anchors, owners, 12) == expected
+
+
+@pytest.mark.parametrize(("min_words", "max_bucket_pieces"), [(12, 20_000), (6, 2)])
+def test_only_passages_that_another_document_holds_count_as_shared(spark, min_words, max_bucket_pieces):
+    rng, common, private = random.Random(min_words), prose(0, 60).split(), prose(1, 25)
+    texts = [" ".join(rng.choices("ab", k=rng.randint(0, 30))) for _ in range(40)]
+    for number in range(60):
+        start = rng.randrange(len(common))
+        passage = " ".join(common[start : start + rng.randint(3, 25)])
+        texts.append(" x ".join(f"{prose(100 * number + copy, 3)}\n{passage}" for copy in range(1 + number % 3)))
+    texts += [" ".join(f"{private} {number}" for number in range(9)), "z " * 99, "Y " * min_words, "y\t" * min_words]
+    expected = plain_passages(list(enumerate(texts)), min_words)
+    result = remove_repeated_substrings(documents(spark, texts), 400, max_bucket_pieces, min_words)
+    assert passages_of(result) == expected and results_of(result) == brute_force(list(enumerate(texts)), 400)
+    assert {doc_id for doc_id, _ in expected if doc_id >= 100} == {102, 103}
+
+
+def test_a_passage_of_51_short_words_is_reported_though_it_is_too_short_to_be_removed(spark, tmp_path):
+    words = [f"w{number}" for number in range(51)]
+    passages = [words, words, words[:50] + ["other"], [*words[::-1], *words[::-1], *words[::-1]]]
+    texts = [f"{prose(seed, 30)}{seed} {' '.join(passage)} {seed}" for seed, passage in enumerate(passages)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = substring_dedup_report(spark, str(tmp_path)).select("doc_id", "n_removed", "n_shared_words")
+    assert sorted(report.collect()) == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0)]
+
+
 def test_the_report_on_the_sample_corpus_matches_brute_force(spark, larger_sample_dir):
     texts = dict(spark.read.parquet(f"{larger_sample_dir}/documents.parquet").select("doc_id", "text").collect())
     sizes = {doc_id: len(text.encode()) for doc_id, text in texts.items()}
@@ -60,14 +126,17 @@ def test_the_report_on_the_sample_corpus_matches_brute_force(spark, larger_sampl
         (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, spans, kept in brute_force(list(texts.items()), 400)
     ]
-    assert sorted(substring_dedup_report(spark, larger_sample_dir).collect()) == sorted(expected)
+    shared = {doc_id: sum(end - start for start, end in runs) for doc_id, runs in plain_passages(texts.items(), 51)}
+    report = sorted(substring_dedup_report(spark, larger_sample_dir).collect())
+    assert report == sorted((*row, shared.get(row[0], 0)) for row in expected)
     assert any(0 < removed < size for _, size, removed, _, _ in expected)
 
 
 def test_odd_rows(spark):
-    result = remove_repeated_substrings(odd_documents(spark))
+    result = remove_repeated_substrings(odd_documents(spark), passage_words=2)
     assert results_of(result) == brute_force(ODD_ROWS, 400)
     assert result.select("doc", "spans").distinct().collect() == [("extra", "extra")]
+    assert passages_of(result) == plain_passages(ODD_ROWS, 2)
 
 
 def test_no_documents_give_no_rows(spark):
