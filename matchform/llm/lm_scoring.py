@@ -61,7 +61,8 @@ Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 class NgramModel(NamedTuple):
     """Stored ``shards``, chosen by the top ``shard_bits`` of a key, and the number of training tokens and types.
 
-    ``successor_laws`` has a factor and an exponent for each length of context.
+    ``successor_laws`` has a factor and an exponent for each length of context. The exact vocabulary lies beside the
+    filter, and serves only the yardstick ``base_score``.
     """
 
     shards: DataFrame
@@ -69,7 +70,8 @@ class NgramModel(NamedTuple):
     shard_bits: int
     tokens: int
     types: int
-    n_bytes: int
+    filter_bytes: int
+    vocabulary_bytes: int
     successor_laws: list[tuple[float, float]]
 
 
@@ -288,8 +290,8 @@ def fit_ngram_model(docs: DataFrame, order: int = 3) -> NgramModel:
         spectrum.flat[cell] = total
     laws = [successor_law(spectrum[:, back - 1], spectrum[:, back]) for back in range(1, order)]
     types, tokens = spectrum[:, 0].sum(axis=1).tolist()
-    n_bytes = shards.agg(F.sum(F.length("bloom") + F.length("vocabulary"))).first()[0] or 0
-    return NgramModel(shards, order, shard_bits, tokens, types, n_bytes, laws)
+    sizes = shards.agg(F.sum(F.length("bloom")), F.sum(F.length("vocabulary"))).first()
+    return NgramModel(shards, order, shard_bits, tokens, types, *(size or 0 for size in sizes), laws)
 
 
 def score_batch(batch: pa.RecordBatch, look_up: Lookup, model: NgramModel) -> Iterator[pa.RecordBatch]:
@@ -329,12 +331,14 @@ def scored_by_broadcast(texts: DataFrame, model: NgramModel) -> DataFrame:
     size = 1 << (model.shard_bits - part_bits)
     for first in range(0, 1 << model.shard_bits, size):
         rows = shards.where(F.col("shard").between(first, first + size - 1)).collect()
-        parts.append(texts.sparkSession.sparkContext.broadcast(tuple(load_tables(rows, range(first, first + size)))))
+        *bloom, tokens, counts = load_tables(rows, range(first, first + size))
+        parts.append([texts.sparkSession.sparkContext.broadcast(fields) for fields in (bloom, (tokens, counts))])
 
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = np.zeros((2, len(keys)), np.int64)
         for part, own in key_ranges(keys, part_bits):
-            found[:, own] = Tables(*parts[part].value).look_up(keys[own], settings.shard_bits)
+            bloom, vocabulary = parts[part]
+            found[:, own] = Tables(*bloom.value, *vocabulary.value).look_up(keys[own], settings.shard_bits)
         return tuple(found)
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -394,8 +398,11 @@ def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 2
     0.1 added, as a yardstick. ``n_known`` counts the tokens seen in training, and ``n_repeated`` those that end a
     longest n-gram seen there twice or more. A null or empty text is the end token alone. Repeated rows and null ids
     stay, and other columns are ignored. A model fitted on no rows scores all texts 0.
+
+    The filter and the vocabulary are broadcast apart, if each is within ``max_broadcast_bytes``.
     """
-    scored = scored_by_broadcast if model.n_bytes <= max_broadcast_bytes else scored_by_shuffle
+    fits = max(model.filter_bytes, model.vocabulary_bytes) <= max_broadcast_bytes
+    scored = scored_by_broadcast if fits else scored_by_shuffle
     return scored(docs.select(F.col("doc_id").cast("long"), "text"), model)
 
 
