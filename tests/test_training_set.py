@@ -68,7 +68,7 @@ def test_the_split_is_exact_even_inside_a_day(spark, size, train_size):
 
 def test_a_feature_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "features.csv").write_text("match_id,rank\n1,2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="Required columns are missing from .*features.csv"):
         build_training_set(spark, "unused", str(tmp_path / "features.csv"))
 
 
