@@ -13,6 +13,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -61,6 +63,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_without_shuffles(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``stored``, but Spark frees the shuffle files behind the rows at once, not at some later garbage collection.
+
+    The table does not need them, so a job that runs in such steps needs the local disk of its largest step only.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return stored(rows, label)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows as read back from a reliable checkpoint, which keeps their partitions and their order."""
     ensure_checkpoint_dir(rows.sparkSession)
