@@ -7,12 +7,16 @@ only a few bits for each, and it can err only upwards.
 Smoothing is Witten-Bell's: a context trusts its own counts less the more different successors it has. That number is
 not stored but follows from the context's count by a power law, which is fitted to the corpus's counts of counts.
 
-All n-grams of all training text are counted into shards of bounded size. A model that is small enough is broadcast and
-scores the corpus in one pass. A larger one stays in its shards and the probes travel to it, with the same result.
+All n-grams of all training text are counted into shards of bounded size. The filter of those that were seen more than
+once, which most of the probes are for, is broadcast. The n-grams seen once are the great majority and grow as fast as
+the corpus, so their single rung stays in the shards, beside the exact vocabulary. A block of documents asks the shards
+what the broadcast leaves open. The plan is the same at every size.
+
 Keys travel in compressed parcels, and a task sorts them into a bounded number of those, in several hops if need be. So
 the number of shuffled rows grows only in proportion to the corpus.
 """
 
+import functools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.text import hashed_words, text_slices
-from matchform.sources.scratch import stored
+from matchform.sources.scratch import stored_without_shuffles
 
 END_TOKEN = np.uint64(0x2545F4914F6CDD1D)
 ADDED_COUNT = 0.1
@@ -40,7 +44,10 @@ LENGTH_BITS = 8
 
 # The text that a task counts, or scores, at a time.
 COUNTING_BYTES = 1 << 21
-SCORING_BYTES = 1 << 20
+
+# The blocks are scored in up to this many waves, so that only a share of the corpus lies in shuffle files at a time.
+MAX_WAVES = 3
+MIN_WAVE_BYTES = 1 << 26
 
 TEXT_BYTES_PER_SHARD = 1 << 23
 MIN_SHARDS = 64
@@ -51,18 +58,19 @@ BROADCAST_PARTS = 8
 HOP_BITS = 8
 
 PARCEL_SCHEMA = "address long, parcel binary"
-SHARD_SCHEMA = "shard long, bloom binary, vocabulary binary, spectrum array<long>"
+SHARD_SCHEMA = "shard long, bloom binary, singles binary, vocabulary binary, spectrum array<long>"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double, n_repeated long"
 
-# Maps sorted keys to the number of rungs that the filter grants each, and to each token's exact count.
-Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Maps sorted keys to the number of rungs that a filter grants each.
+Lookup = Callable[[np.ndarray], np.ndarray]
 
 
 class NgramModel(NamedTuple):
     """Stored ``shards``, chosen by the top ``shard_bits`` of a key, and the number of training tokens and types.
 
-    ``successor_laws`` has a factor and an exponent for each length of context. The exact vocabulary lies beside the
-    filter, and serves only the yardstick ``base_score``.
+    A shard has the filter ``bloom`` for repeated n-grams, of at most ``largest_bloom`` bytes, and ``singles`` for the
+    others. Its exact ``vocabulary`` serves only the yardstick ``base_score``. ``successor_laws`` has a factor and an
+    exponent for each length of context.
     """
 
     shards: DataFrame
@@ -70,21 +78,32 @@ class NgramModel(NamedTuple):
     shard_bits: int
     tokens: int
     types: int
-    filter_bytes: int
-    vocabulary_bytes: int
+    largest_bloom: int
     successor_laws: list[tuple[float, float]]
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress columns of 64-bit numbers. Bytes of like significance go together, as most of them are alike."""
-    table = np.column_stack([column.astype(np.uint64, copy=False) for column in columns])
-    return zstandard.compress(table.view(np.uint8).T.tobytes(), 1)
+    """Compress columns of 64-bit numbers: their length, their first row, and the bytes that are not alike in all rows.
+
+    Bytes of like significance go together.
+    """
+    table = np.array([column.astype(np.uint64, copy=False) for column in columns])
+    first = table[:, 0].copy()
+    varying = np.bitwise_or.reduce(table ^ first[:, None], axis=1)
+    planes = table.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    header = np.array([table.shape[1], *first, *varying], np.uint64)
+    return header.tobytes() + zstandard.compress(planes[varying.view(np.uint8).reshape(-1, 8) != 0].tobytes(), 1)
 
 
 def unpack(packed: bytes, columns: int) -> np.ndarray:
     """The columns that ``pack`` was given, as the rows of an array."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8 * columns, -1)
-    return planes.T.ravel().view(np.uint64).reshape(-1, columns).T
+    header = np.frombuffer(packed, np.uint64, 1 + 2 * columns)
+    rows, (first, varying) = int(header[0]), header[1:].reshape(2, columns)
+    table = first[:, None].repeat(rows, axis=1)
+    planes = np.frombuffer(zstandard.decompress(packed[header.nbytes :]), np.uint8).reshape(-1, rows)
+    for place, plane in zip(np.flatnonzero(varying.view(np.uint8)).tolist(), planes):
+        table[place // 8].view(np.uint8)[place % 8 :: 8] = plane
+    return table
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -128,10 +147,10 @@ def parcels(columns: Iterable[np.ndarray], bits: int) -> pa.RecordBatch:
     return pa.record_batch({"address": pa.array(packed, pa.int64()), "parcel": pa.array(packed.values(), pa.binary())})
 
 
-def opened(packed: pa.Array, columns: int) -> np.ndarray:
-    """The columns of some parcels together, sorted by the first."""
+def opened(packed: pa.Array, columns: int, by: int = 0) -> np.ndarray:
+    """The columns of some parcels together, sorted by one of them. Rows that tie keep the order of their parcel."""
     table = np.hstack([unpack(parcel, columns) for parcel in packed.to_pylist()])
-    return table[:, np.argsort(table[0])]
+    return table.take(np.argsort(table[by], kind="stable"), axis=1)
 
 
 def delivered(posted: DataFrame, columns: int, bits: int, lanes: int = 1) -> DataFrame:
@@ -179,6 +198,7 @@ class Tables(NamedTuple):
     counts: np.ndarray
 
     def look_up(self, keys: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The number of rungs that the filter grants each key, and the exact count of each token."""
         shards = (keys >> 1 >> (63 - shard_bits)).view(np.int64) - self.first_shard
         starts, sizes = self.bloom_starts[shards], np.diff(self.bloom_starts)[shards]
         heights, exact = np.zeros((2, len(keys)), np.int64)
@@ -270,11 +290,12 @@ def fit_ngram_model(docs: DataFrame, order: int = 3) -> NgramModel:
             keys = keys[by_key]
             firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             keys, counts = keys[firsts], np.add.reduceat(counts[by_key], firsts)
-        is_token, counts = keys & 1 == 1, counts.view(np.int64)
+        is_token, is_single, counts = keys & 1 == 1, counts == 1, counts.view(np.int64)
         yield pa.record_batch(
             {
                 "shard": batch["address"][:1],
-                "bloom": [build_filter(keys, counts).tobytes()],
+                "bloom": [build_filter(keys[~is_single], counts[~is_single]).tobytes()],
+                "singles": [build_filter(keys[is_single], counts[is_single]).tobytes()],
                 "vocabulary": [keys[is_token].tobytes() + counts[is_token].tobytes()],
                 "spectrum": [count_spectrum(keys, counts, order).ravel()],
             }
@@ -283,112 +304,121 @@ def fit_ngram_model(docs: DataFrame, order: int = 3) -> NgramModel:
     subtotals = delivered(docs.select("text").mapInArrow(count_slices, PARCEL_SCHEMA), 2, shard_bits)
     tasks = min(1 << shard_bits, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     dealt = subtotals.withColumn("number", F.col("address").cast("int")).repartitionById(tasks, "number")
-    shards = stored(dealt.groupBy("number").applyInArrow(build_shard, SHARD_SCHEMA), "ngram-model")
+    shards = stored_without_shuffles(dealt.groupBy("number").applyInArrow(build_shard, SHARD_SCHEMA), "ngram-model")
 
     spectrum = np.zeros((2, order, len(RUNGS)), np.int64)
     for cell, total in shards.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect():
         spectrum.flat[cell] = total
     laws = [successor_law(spectrum[:, back - 1], spectrum[:, back]) for back in range(1, order)]
     types, tokens = spectrum[:, 0].sum(axis=1).tolist()
-    sizes = shards.agg(F.sum(F.length("bloom")), F.sum(F.length("vocabulary"))).first()
-    return NgramModel(shards, order, shard_bits, tokens, types, *(size or 0 for size in sizes), laws)
-
-
-def score_batch(batch: pa.RecordBatch, look_up: Lookup, model: NgramModel) -> Iterator[pa.RecordBatch]:
-    """Rows of ``SCORE_SCHEMA``. Each length of n-gram is interpolated with the probability of the next shorter."""
-    total = model.tokens + ADDED_COUNT * (model.types + 1)
-    for rows, texts in text_slices(batch["text"], SCORING_BYTES):
-        keys, starts = ngram_keys(texts, model.order, model.shard_bits)
-        distinct, places = np.unique(keys[0], return_inverse=True)
-        heights, exact = look_up(distinct)
-        exact, heights = exact[places], heights[places]
-        probabilities = np.minimum((RUNG_COUNTS[heights] + ADDED_COUNT) / total, 1)
-        for back, law in enumerate(model.successor_laws, start=1):
-            contexts = np.where(keys[back] != 0, np.roll(heights, 1), 0)
-            # No n-gram is more frequent than its two shorter parts, which saves probes and cancels most filter errors.
-            heights = np.minimum(contexts, heights)
-            possible = np.flatnonzero(heights)
-            distinct, places = np.unique(keys[back, possible], return_inverse=True)
-            heights[possible] = np.minimum(heights[possible], look_up(distinct)[0][places])
-            frequencies = RUNG_COUNTS[heights] / np.maximum(RUNG_COUNTS, 1)[contexts]
-            probabilities += own_share(RUNG_COUNTS, law)[contexts] * (frequencies - probabilities)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"][rows],
-                "n_tokens": np.diff(starts, append=len(exact)),
-                "n_known": np.add.reduceat(exact > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10((exact + ADDED_COUNT) / total), starts),
-                "score": np.add.reduceat(np.log10(probabilities), starts),
-                "n_repeated": np.add.reduceat(heights > 1, starts, dtype=np.int64),
-            }
-        )
+    largest_bloom = shards.agg(F.max(F.length("bloom"))).first()[0] or 8
+    return NgramModel(shards, order, shard_bits, tokens, types, largest_bloom, laws)
 
 
-def scored_by_broadcast(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """One pass without a shuffle. The model is broadcast in parts, so the driver never holds all of it."""
-    shards, settings = model.shards.select("shard", "bloom", "vocabulary"), model._replace(shards=None)
-    part_bits, parts = min((BROADCAST_PARTS - 1).bit_length(), model.shard_bits), []
-    size = 1 << (model.shard_bits - part_bits)
-    for first in range(0, 1 << model.shard_bits, size):
-        rows = shards.where(F.col("shard").between(first, first + size - 1)).collect()
-        *bloom, tokens, counts = load_tables(rows, range(first, first + size))
-        parts.append([texts.sparkSession.sparkContext.broadcast(fields) for fields in (bloom, (tokens, counts))])
-
-    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = np.zeros((2, len(keys)), np.int64)
-        for part, own in key_ranges(keys, part_bits):
-            bloom, vocabulary = parts[part]
-            found[:, own] = Tables(*bloom.value, *vocabulary.value).look_up(keys[own], settings.shard_bits)
-        return tuple(found)
-
-    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from score_batch(batch, look_up, settings)
+def repeats_only(heights: np.ndarray) -> np.ndarray:
+    """A repeated n-gram reaches two rungs, so a single rung in the filter of those is an error and counts as none."""
+    return np.where(heights > 1, heights, 0)
+
+
+def broadcast_filter(model: NgramModel, shards: int) -> Lookup:
+    """Broadcast the repeated n-grams of the first ``shards``, in parts, so that the driver never holds all of them."""
+    context, shard_bits, parts = model.shards.sparkSession.sparkContext, model.shard_bits, []
+    size = math.ceil(shards / BROADCAST_PARTS) or 1
+    for first in range(0, shards, size):
+        own = range(first, min(first + size, shards))
+        rows = model.shards.where(F.col("shard").between(own[0], own[-1])).select("shard", "bloom", F.lit(b""))
+        parts.append((own, context.broadcast(tuple(load_tables(rows.collect(), own)))))
+
+    def look_up(keys: np.ndarray) -> np.ndarray:
+        heights, homes = np.zeros(len(keys), np.int64), (keys >> 1 >> (63 - shard_bits)).view(np.int64)
+        for own, part in parts:
+            held = slice(*np.searchsorted(homes, [own.start, own.stop]))
+            heights[held] = Tables(*part.value).look_up(keys[held], shard_bits)[0]
+        return repeats_only(heights)
 
-    return texts.mapInArrow(score_partition, SCORE_SCHEMA)
+    return look_up
 
 
-def scored_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Blocks of documents send their distinct keys to the shards, which send back what they know of them."""
-    shards, settings = model.shards.select("shard", "bloom", "vocabulary"), model._replace(shards=None)
+def text_scores(
+    keys: np.ndarray, starts: np.ndarray, found: np.ndarray, exact: np.ndarray, model: NgramModel
+) -> dict[str, np.ndarray]:
+    """The scores of ``SCORE_SCHEMA``, from the rungs ``found`` for all keys and the ``exact`` counts of the tokens.
+
+    Each length of n-gram is interpolated with the probability of the next shorter.
+    """
+    total, heights = model.tokens + ADDED_COUNT * (model.types + 1), found[0]
+    probabilities = np.minimum((RUNG_COUNTS[heights] + ADDED_COUNT) / total, 1)
+    for back, law in enumerate(model.successor_laws, start=1):
+        contexts = np.where(keys[back] != 0, np.roll(heights, 1), 0)
+        # No n-gram is more frequent than its two shorter parts, which cancels most filter errors.
+        heights = np.minimum(np.minimum(contexts, heights), found[back])
+        frequencies = RUNG_COUNTS[heights] / np.maximum(RUNG_COUNTS, 1)[contexts]
+        probabilities += own_share(RUNG_COUNTS, law)[contexts] * (frequencies - probabilities)
+    return {
+        "n_tokens": np.diff(starts, append=len(exact)),
+        "n_known": np.add.reduceat(exact > 0, starts, dtype=np.int64),
+        "base_score": np.add.reduceat(np.log10((exact + ADDED_COUNT) / total), starts),
+        "score": np.add.reduceat(np.log10(probabilities), starts),
+        "n_repeated": np.add.reduceat(heights > 1, starts, dtype=np.int64),
+    }
+
+
+def scored_wave(texts: DataFrame, text_bytes: float, model: NgramModel, near: Lookup) -> DataFrame:
+    """Blocks of documents probe the ``near`` filter, and ask the shards about their tokens and the keys that it lacks.
+
+    An answer does not repeat its key. A block's keys for one shard stay together and in order on the way there and
+    back, so the answers, sorted by shard, line up with the block's sorted questions.
+    """
+    shards, settings = model.shards.select("shard", "bloom", "singles", "vocabulary"), model._replace(shards=None)
     order, shard_bits = model.order, model.shard_bits
-    text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
     block_bits = math.ceil(math.log2(max(text_bytes / COUNTING_BYTES, 2)))
-    # Shards are copied so that each copy answers about as many keys as it was built from.
+    # Shards are copied so that no copy answers more keys than it was built from.
     copies = math.ceil(text_bytes / (TEXT_BYTES_PER_SHARD << shard_bits))
 
+    def block_keys(block_docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return ngram_keys(block_docs["text"].cast(pa.large_binary()).fill_null(b"").combine_chunks(), order, shard_bits)
+
+    def is_open(keys: np.ndarray, heights: np.ndarray) -> np.ndarray:
+        return (heights == 0) | (keys & 1 == 1)
+
     def ask(block_docs: pa.Table) -> pa.Table:
-        slices = text_slices(block_docs["text"].combine_chunks(), COUNTING_BYTES)
-        keys, _ = np.unique(np.hstack([ngram_keys(run, order, shard_bits)[0] for _, run in slices]), return_counts=True)
+        keys, _ = np.unique(block_keys(block_docs)[0], return_counts=True)
+        keys = keys[is_open(keys, near(keys))]
         askers = np.full(len(keys), block_docs["block"][0].as_py() << (64 - block_bits), np.uint64)
         return pa.Table.from_batches([parcels([keys, askers], min(shard_bits, HOP_BITS))])
 
     def answer(group: tuple[pa.Scalar, ...], questions: pa.Table, shard_rows: pa.Table) -> pa.Table:
         if not len(questions):
             return questions.select(["address", "parcel"])
-        shard, (keys, askers) = group[0].as_py(), opened(questions["parcel"], 2)
-        tables = load_tables(zip(*shard_rows.drop_columns("copy").to_pydict().values()), range(shard, shard + 1))
-        by_asker = np.argsort(askers, kind="stable")
-        found = (column[by_asker] for column in (askers, keys, *tables.look_up(keys, shard_bits)))
-        return pa.Table.from_batches([parcels(found, min(block_bits, HOP_BITS))])
+        shard, (keys, askers) = group[0].as_py(), opened(questions["parcel"], 2, by=1)
+        rows, own = shard_rows.to_pylist(), range(shard, shard + 1)
+        singles = load_tables([(shard, row["singles"], row["vocabulary"]) for row in rows], own)
+        heights, exact = singles.look_up(keys, shard_bits)
+        heights = np.minimum(heights, 1)
+        if repeated := [(shard, row["bloom"], b"") for row in rows if row["bloom"]]:
+            heights = np.maximum(heights, repeats_only(load_tables(repeated, own).look_up(keys, shard_bits)[0]))
+        return pa.Table.from_batches([parcels([askers | np.uint64(shard), heights, exact], min(block_bits, HOP_BITS))])
 
     def score_block(block_docs: pa.Table, answers: pa.Table) -> pa.Table:
-        known = np.hstack([unpack(parcel, 4)[1:] for parcel in answers["parcel"].to_pylist()])
-        known = known[:, np.argsort(known[0], kind="stable")]
-
-        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return tuple(known[1:, np.searchsorted(known[0], keys)].astype(np.int64))
-
-        batches = (score_batch(batch, look_up, settings) for batch in block_docs.to_batches())
-        return pa.Table.from_batches([scored for batch in batches for scored in batch])
-
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << block_bits))).groupBy("block")
+        keys, starts = block_keys(block_docs)
+        distinct, places = np.unique(keys.ravel(), return_inverse=True)
+        heights, exact = near(distinct), np.zeros(len(distinct), np.int64)
+        asked = np.flatnonzero(is_open(distinct, heights))
+        _, far_heights, exact[asked] = opened(answers["parcel"], 3).view(np.int64)
+        heights[asked] = np.maximum(heights[asked], far_heights)
+        places = places.reshape(keys.shape)
+        scores = text_scores(keys, starts, heights[places], exact[places[0]], settings)
+        return pa.table({"doc_id": block_docs["doc_id"], **scores})
+
+    # Asking and scoring read the same shuffle of the texts.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << block_bits))
+    blocks = texts.withColumn("block", block).repartition("block").groupBy("block")
     questions = delivered(blocks.applyInArrow(ask, PARCEL_SCHEMA), 2, shard_bits, copies)
     shard_copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("long"))))
     by_shard = questions.withColumn("copy", F.crc32("parcel") % copies).groupBy("address", "copy")
     answers = by_shard.cogroup(shard_copies.groupBy("shard", "copy")).applyInArrow(answer, PARCEL_SCHEMA)
-    by_block = delivered(answers, 4, block_bits).groupBy("address")
-    return blocks.cogroup(by_block).applyInArrow(score_block, SCORE_SCHEMA)
+    by_block = delivered(answers, 3, block_bits).groupBy("address")
+    return stored_without_shuffles(blocks.cogroup(by_block).applyInArrow(score_block, SCORE_SCHEMA), "text-scores")
 
 
 def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
@@ -399,11 +429,18 @@ def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 2
     longest n-gram seen there twice or more. A null or empty text is the end token alone. Repeated rows and null ids
     stay, and other columns are ignored. A model fitted on no rows scores all texts 0.
 
-    The filter and the vocabulary are broadcast apart, if each is within ``max_broadcast_bytes``.
+    As many shards' filters of repeated n-grams are broadcast as fit in ``max_broadcast_bytes``. The others are probed
+    where they lie, so the bound never changes a score.
     """
-    fits = max(model.filter_bytes, model.vocabulary_bytes) <= max_broadcast_bytes
-    scored = scored_by_broadcast if fits else scored_by_shuffle
-    return scored(docs.select(F.col("doc_id").cast("long"), "text"), model)
+    near_shards = min(max_broadcast_bytes // model.largest_bloom, 1 << model.shard_bits)
+    near = broadcast_filter(model, near_shards)
+    far = model._replace(shards=model.shards.withColumn("bloom", F.when(F.col("shard") >= near_shards, F.col("bloom"))))
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
+    waves = min(math.ceil(text_bytes / MIN_WAVE_BYTES), MAX_WAVES)
+    shares = (texts.where(F.pmod(F.hash("doc_id", "text"), F.lit(waves)) == wave) for wave in range(waves))
+    return functools.reduce(DataFrame.union, (scored_wave(share, text_bytes / waves, far, near) for share in shares))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
