@@ -1,6 +1,7 @@
 """Deleting rows, freeing storage, and keeping the work of an update in proportion to the delivery."""
 
 import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators.weather import CITY_WEATHER_SCHEMA, ENRICHED_COLUMNS, MEASURES
 from matchform.plans import full_build, incremental, live_view, purge
-from matchform.sources import storage
+from matchform.sources import scratch, storage
 from matchform.sources.match_files import delivered_files
 from matchform.sources.match_log import duplicate_match_audit
 from matchform.sources.scratch import checkpointed, new_output_dir, release_scratch, scratch_scope, stored
@@ -213,3 +214,18 @@ def test_a_purge_that_stops_between_its_tables_is_finished_by_a_restart(spark, t
 @pytest.mark.parametrize("job", [live_view.live_enriched_view, purge.purge_superseded_matches])
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_a_table_can_be_stored_without_leaving_its_shuffle_files(spark):
+    def shuffle_files():
+        disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for disk in disks.localDirsString() for _, _, names in os.walk(disk) for name in names}
+
+    before, setting = shuffle_files(), spark.conf.get(scratch.SHUFFLE_CLEANUP)
+    table = scratch.stored_without_shuffles(spark.range(1_000).repartition(4), "numbers")
+    # Executors delete the files in the background.
+    deadline = time.monotonic() + 20
+    while (left := [name for name in shuffle_files() - before if "shuffle" in name]) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left and spark.conf.get(scratch.SHUFFLE_CLEANUP) == setting
+    assert sorted(row.id for row in table.collect()) == list(range(1_000))
