@@ -133,3 +133,19 @@ def test_empty_tables(spark, max_broadcast_bytes):
     model = fit_ngram_model(documents(spark, []))
     assert score_texts(documents(spark, ["a b"]), model, max_broadcast_bytes).collect() == [(0, 3, 0, 0.0, 0.0, 0)]
     assert score_texts(documents(spark, []), model, max_broadcast_bytes).collect() == []
+
+
+def test_waves_and_a_partly_broadcast_filter_change_no_score(spark, monkeypatch):
+    docs = documents(spark, [prose(seed % 30, 200) for seed in range(40)])
+    model = fit_ngram_model(docs)
+    at_once = sorted(score_texts(docs, model).collect())
+    monkeypatch.setattr(lm_scoring, "MIN_WAVE_BYTES", 1_000)
+    assert sorted(score_texts(docs, model, max_broadcast_bytes=21 * model.largest_bloom).collect()) == at_once
+
+
+@pytest.mark.parametrize("rows", [1, 2, 1_000])
+def test_parcels_come_back_as_packed_and_spend_nothing_on_a_constant_column(rows):
+    keys = np.random.default_rng(rows).integers(1 << 64, size=rows, dtype=np.uint64)
+    columns = [keys, np.full(rows, (1 << 64) - 3, np.uint64), keys % 300]
+    assert np.array_equal(lm_scoring.unpack(lm_scoring.pack(*columns), 3), columns)
+    assert len(lm_scoring.pack(*columns[:2])) == len(lm_scoring.pack(keys)) + 16
