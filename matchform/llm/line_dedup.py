@@ -1,8 +1,8 @@
 """Deletes later copies of repeated runs of lines, through a suffix array built with Spark's own functions only.
 
-Every line becomes a 64-bit id, so a document is a sequence of ids. Prefix doubling sorts the suffixes of those
-sequences, which puts all occurrences of a run next to each other. The longest common prefix (LCP) of neighbours then
-cuts the array into intervals, one per repeated run. An interval's earliest occurrence stays and the others go.
+Lines with the same 128-bit hash get one id, so a document is a sequence of ids. Prefix doubling sorts the suffixes of
+those sequences, which puts all occurrences of a run next to each other. The longest common prefix (LCP) of neighbours
+then cuts the array into intervals, one per repeated run. An interval's earliest occurrence stays and the others go.
 
 Only ids are shuffled until the last join. A line that occurs once can be in no repeat, so it is left out from the
 start and ends the suffixes before it, as the end of a document does.
@@ -20,17 +20,28 @@ from matchform.sources.scratch import checkpointed, new_scratch_dir
 # The rank of what follows the end of a suffix.
 NOTHING = -(1 << 63)
 
+LINE_HASH = ["hash_high", "hash_low"]
+
 RESULT_COLUMNS = ["removed_lines", "longest_repeat"]
 
 
+def shared_lines(lines: DataFrame) -> DataFrame:
+    """The stored lines whose hash occurs more than once, with the least ``serial`` number among those as ``line_id``.
+
+    Among the lines of a very large corpus 64-bit hashes would collide. Serial numbers are as short and cannot.
+    """
+    grouped = with_group_totals(lines, LINE_HASH, spread_by=["doc", "line"], least=F.col("serial"))
+    shared = grouped.where(F.col("group_rows") > 1)
+    return shared.select("doc", "doc_id", "line", F.col("group_least").alias("line_id"), "chars")
+
+
 def repeated_lines(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The lines whose ``line_id`` occurs more than once. Each starts a suffix.
+    """The ``shared_lines`` of each distinct document. Each starts a suffix.
 
     A stretch is an unbroken series of such lines. ``room`` is the length of the suffix, to the end of its stretch, and
     ``needed`` is the fewest lines from here on that make a run long enough to be deleted.
     """
-    repeated = with_group_totals(lines, ["line_id"], spread_by=["doc", "line"]).where(F.col("group_rows") > 1)
-    repeated = repeated.repartition("doc").dropDuplicates(["doc", "line"])
+    repeated = lines.repartition("doc").dropDuplicates(["doc", "line"])
     in_doc = Window.partitionBy("doc").orderBy("line")
     stretch = Window.partitionBy("doc", "stretch")
     too_short = [F.sum("chars").over(in_doc.rowsBetween(0, last)) < min_chars for last in range(min_lines - 1)]
@@ -182,10 +193,11 @@ def run_occurrences(array: DataFrame, min_lines: int) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 20) -> DataFrame:
     """Delete from ``text`` every line that lies in a later copy of a run of lines, and keep every row.
 
-    Lines end at ``\\n`` and compare exactly. A run counts if it has at least ``min_lines`` lines or ``min_chars``
-    characters, so a lone "Yes." or blank line stays. Copies are ordered by ``doc_id``, null first, and then by line;
-    they may be of any length, lie in one document or overlap. Adds ``removed_lines``, the deleted line numbers from 0,
-    and ``longest_repeat``, the lines in the document's longest counting run that also starts elsewhere.
+    Lines end at ``\\n`` and are equal if a 128-bit hash of their bytes is. A run counts if it has at least
+    ``min_lines`` lines or ``min_chars`` characters, so a lone "Yes." or blank line stays. Copies are ordered by
+    ``doc_id``, null first, and then by line; they may be of any length, lie in one document or overlap. Adds
+    ``removed_lines``, the deleted line numbers from 0, and ``longest_repeat``, the lines in the document's longest
+    counting run that also starts elsewhere.
 
     A null text stays null, and a text that loses every line becomes empty. Rows that share an id but not a text are
     different documents, ordered by a hash of the text. Rows that are equal in both are one document and get the same
@@ -198,13 +210,16 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 20
     # Ids may be null or shared, so a document is known by a hash of its id and text.
     doc = F.xxhash64("doc_id", "text").alias("doc")
 
+    halves = [F.xxhash64(F.lit(seed), "content").alias(name) for seed, name in enumerate(LINE_HASH)]
     lines = (
         docs.select(doc, "doc_id", "text")
         .select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .select("doc", "doc_id", "line", F.xxhash64("content").alias("line_id"), F.length("content").alias("chars"))
+        .select("doc", "doc_id", "line", *halves, F.length("content").alias("chars"))
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     lines.write.parquet(f"{scratch}/lines")
-    repeated_lines(spark.read.parquet(f"{scratch}/lines"), min_lines, min_chars).write.parquet(f"{scratch}/suffixes")
+    shared = shared_lines(spark.read.parquet(f"{scratch}/lines"))
+    repeated_lines(shared, min_lines, min_chars).write.parquet(f"{scratch}/suffixes")
     with_common_prefixes(suffix_array(spark.read.parquet(f"{scratch}/suffixes"))).write.parquet(f"{scratch}/array")
     occurrences = run_occurrences(spark.read.parquet(f"{scratch}/array"), min_lines)
 

@@ -11,6 +11,7 @@ from matchform.llm.line_dedup import (
     drop_repeated_lines,
     line_deduplicated_documents,
     repeated_lines,
+    shared_lines,
     suffix_array,
     with_common_prefixes,
 )
@@ -91,3 +92,10 @@ def test_the_sample_corpus_matches_brute_force(spark, larger_sample_dir):
     expected = [(doc_ids[doc], text, len(gone), longest) for doc, text, gone, longest in brute_force(texts, 3, 20)]
     assert sorted(line_deduplicated_documents(spark, larger_sample_dir).collect()) == expected
     assert any(removed for _, _, removed, _ in expected)
+
+
+def test_lines_that_agree_in_half_of_their_hash_are_different(spark):
+    hashes = [(1, 1), (1, 2), (2, 1), (1, 2), (1, 1), (1, 3)]
+    rows = [(doc, doc, 0, *halves, 30, 100 + doc) for doc, halves in enumerate(hashes)]
+    lines = spark.createDataFrame(rows, ["doc", "doc_id", "line", "hash_high", "hash_low", "chars", "serial"])
+    assert dict(shared_lines(lines).select("doc", "line_id").collect()) == {0: 100, 4: 100, 1: 101, 3: 101}
