@@ -87,9 +87,9 @@ def rule_mask(rules: Iterable[str]) -> int:
 def build_ledger(docs: DataFrame, path: str) -> DataFrame:
     """Measure every whole text, evaluate every rule, store the ledger at ``path`` and return it as stored.
 
-    It holds ``doc_id``, ``failure_bits`` and the ``MEASUREMENTS``. ``word_chars`` counts the code points in words,
-    ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in a three-word
-    phrase that the text holds more than once.
+    It holds ``doc_id``, ``failure_bits``, the ``evaluated_bits`` of all rules known today, and the ``MEASUREMENTS``.
+    ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier line,
+    and ``n_repeat_words`` the words in a three-word phrase that the text holds more than once.
 
     There is one row per input row, also for repeated rows and null ids. A null or empty text measures 0 throughout and
     fails only ``too_few_words``. Repeats are found by sorting, so even a very long text costs only n log n. Other
@@ -132,13 +132,23 @@ def build_ledger(docs: DataFrame, path: str) -> DataFrame:
     failure_bits = F.lit(0).cast("long")
     for bit, fails in enumerate(RULES.values()):
         failure_bits = failure_bits.bitwiseOR(F.shiftleft(fails(measured).cast("long"), bit))
-    measured.withColumn("failure_bits", failure_bits).write.parquet(path)
+    evaluated_bits = F.lit(rule_mask(RULES)).cast("long")
+    measured.withColumns({"failure_bits": failure_bits, "evaluated_bits": evaluated_bits}).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
+def was_evaluated(mask: Column) -> Column:
+    """Whether a ledger's row was judged by all rules of a mask. For another rule, an unset bit does not mean a pass."""
+    return F.col("evaluated_bits").bitwiseAND(mask) == mask
+
+
 def apply_policy(ledger: DataFrame, version: int = CURRENT_POLICY) -> DataFrame:
-    """Add ``policy_version``, the ``failed_rules`` among those it enforces, and whether the document is ``kept``."""
-    bits = F.col("failure_bits")
+    """Add ``policy_version``, the ``failed_rules`` among those it enforces, and whether the document is ``kept``.
+
+    Columns with these names are replaced. A row that was stored before one of the policy's rules existed is an error.
+    """
+    too_old = F.raise_error(f"The ledger lacks rules of policy {version}: build it again")
+    bits = F.when(was_evaluated(F.lit(rule_mask(POLICIES[version]))), F.col("failure_bits")).otherwise(too_old)
     failed = [F.when(bits.bitwiseAND(rule_mask([rule])) != 0, rule) for rule in POLICIES[version]]
     return ledger.withColumns(
         {
@@ -154,9 +164,11 @@ def rule_ablations(ledger: DataFrame) -> DataFrame:
 
     ``failed_docs`` fail the rule. ``rescued_docs`` and their ``rescued_words`` fail nothing else in the policy, so they
     would join its ``kept_docs`` without the rule. ``ever_with`` and ``always_with`` are the bits of the policy's other
-    rules that some, or all, of the failed documents fail too; a rule that is always with another is redundant.
+    rules that some, or all, of the failed documents fail too; a rule that is always with another is redundant. A policy's
+    figures cover the documents on which all its rules were evaluated.
     """
-    patterns = ledger.groupBy("failure_bits").agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
+    totals = [F.count("*").alias("docs"), F.sum("n_words").alias("words")]
+    patterns = ledger.groupBy("failure_bits", "evaluated_bits").agg(*totals)
     cases = [
         F.struct(
             F.lit(version).alias("policy_version"),
@@ -171,6 +183,7 @@ def rule_ablations(ledger: DataFrame) -> DataFrame:
     others = F.col("failure_bits").bitwiseAND(F.col("other_bits"))
     return (
         patterns.select("*", F.inline(F.array(*cases)))
+        .where(was_evaluated(F.col("rule_bit").bitwiseOR(F.col("other_bits"))))
         .groupBy("policy_version", "rule")
         .agg(
             F.sum(F.when(~fails_rule & (others == 0), F.col("docs")).otherwise(0)).alias("kept_docs"),

@@ -5,7 +5,9 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.errors import PySparkException
 
+from matchform.llm import quality_rules
 from matchform.llm.quality_rules import (
     QUALITY_VERDICTS_SQL,
     apply_policy,
@@ -89,3 +91,12 @@ def test_the_sample_corpus_gets_the_verdicts_of_plain_python(spark, larger_sampl
     docs = spark.read.parquet(f"{larger_sample_dir}/documents.parquet").collect()
     expected = sorted((row.doc_id, *plain_verdict(row.text)) for row in docs)
     assert sorted(quality_verdicts(spark, larger_sample_dir).collect()) == expected
+
+
+def test_a_rule_that_is_newer_than_the_ledger_is_not_taken_as_passed(ledger, monkeypatch):
+    monkeypatch.setitem(quality_rules.RULES, "one_line", lambda ledger: ledger.n_lines < 2)
+    monkeypatch.setitem(quality_rules.POLICIES, 4, ["too_few_words", "one_line"])
+    with pytest.raises(PySparkException, match="lacks rules of policy 4"):
+        apply_policy(ledger, 4).select("kept").collect()
+    assert apply_policy(ledger, 3).where("kept").count() == 2
+    assert {row.policy_version for row in rule_ablations(ledger).collect()} == {1, 2, 3}
