@@ -46,12 +46,13 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name``, ``received_at``, ``size`` and ``path`` of the files that lie directly in a folder."""
     file_system, parent = hadoop_path(spark, folder)
     listing = [
-        (status.getPath().getName(), status.getModificationTime(), status.getLen(), status.getPath().toString())
+        (status.getModificationTime(), status.getLen(), status.getPath().toString())
         for status in file_system.listStatus(parent)
         if status.isFile()
     ]
-    files = spark.createDataFrame(listing, "file_name string, received_at long, size long, path string")
-    return files.withColumn("received_at", F.timestamp_millis("received_at").cast("timestamp_ntz"))
+    files = spark.createDataFrame(listing, "received_at long, size long, path string")
+    received_at = F.timestamp_millis("received_at").cast("timestamp_ntz").alias("received_at")
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), received_at, "size", "path")
 
 
 def delivered_files(spark: SparkSession, table_dir: str | None, match_folder: str | None = None) -> DataFrame:
@@ -106,8 +107,13 @@ def _records_of_cells(files: DataFrame) -> DataFrame:
     )
 
 
+def _read_as(source: Column) -> Column:
+    """The plain name of a file that Spark's readers report as a URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.substring_index(source, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 def _readable(files: DataFrame) -> tuple[list[str], DataFrame]:
-    """Patterns by which Spark's readers find listed files, and the ``read_as`` name of each, as they report it.
+    """Patterns by which Spark's readers find listed files, and the name that each is ``read_as``.
 
     Those readers pass over names that start with "_" or ".", so such files are read from copies under other names.
     """
@@ -115,13 +121,13 @@ def _readable(files: DataFrame) -> tuple[list[str], DataFrame]:
     copies, settings = new_scratch_dir(spark, "hidden-files"), spark._jsc.hadoopConfiguration()
     patterns, names = [], []
     for file_name, received_at, location in files.select("file_name", "received_at", "path").toLocalIterator():
-        path = hadoop.Path(location)
         if file_name.startswith(("_", ".")):
-            hidden, path = path, hadoop.Path(f"{copies}/{len(patterns)}")
+            hidden, path = hadoop.Path(location), hadoop.Path(f"{copies}/{len(patterns)}")
             source, target = hidden.getFileSystem(settings), path.getFileSystem(settings)
             hadoop.FileUtil.copy(source, hidden, target, path, False, settings)
-        patterns.append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path.toString()))
-        names.append((path.toUri().getRawPath().rpartition("/")[2], file_name, received_at))
+            location = path.toString()
+        patterns.append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location))
+        names.append((location.rpartition("/")[2], file_name, received_at))
     known_as = spark.createDataFrame(names, "read_as string, file_name string, received_at timestamp_ntz")
     return patterns, stored(known_as.coalesce(1), "file-names")
 
@@ -130,7 +136,7 @@ def _records_of_paths(files: DataFrame) -> DataFrame:
     """The records of the files that ``list_folder`` found."""
     patterns, known_as = _readable(files)
     headers, records = read_csv_files(files.sparkSession, patterns)
-    rows = with_headers(records, _with_positions(headers)).withColumn("read_as", F.substring_index("source", "/", -1))
+    rows = with_headers(records, _with_positions(headers)).withColumn("read_as", _read_as(F.col("source")))
     return _line_up(salted_join(rows, known_as, ["read_as"], spread_by=["record_number", "record"]))
 
 
@@ -139,7 +145,7 @@ def file_checksums(files: DataFrame) -> DataFrame:
     if "path" in files.columns:
         patterns, known_as = _readable(files)
         sums = content_checksums(files.sparkSession, patterns).withColumnRenamed("checksum", "content")
-        contents = sums.withColumn("read_as", F.substring_index("source", "/", -1))
+        contents = sums.withColumn("read_as", _read_as(F.col("source")))
         files = known_as.join(contents, "read_as", "left")
     digest = F.sha2(F.concat_ws(":", F.col("received_at").cast("string"), "content"), 256)
     return files.select("file_name", digest.alias("checksum"))
