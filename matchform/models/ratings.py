@@ -6,8 +6,10 @@ checkpoint folder. That cuts the lineage, survives lost executors, and shows Spa
 which are broadcast while they are small and otherwise joined with salts, so that a placeholder name is spread out.
 """
 
+import json
 import math
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ STEP_SHARE = 0.85
 
 # A name has so many salts that the meetings of one fill about this share of a shuffle partition at most.
 SALT_SHARE = 0.125
+MIN_ROWS_PER_SALT = 100
 
 INITIAL_ELO = 1500.0
 ELO_PER_GAME = 32.0
@@ -41,12 +44,44 @@ def _meetings(log: DataFrame, *periods: Column) -> DataFrame:
     )
 
 
-def with_ratings(meetings: DataFrame, ratings: DataFrame, initial: float) -> DataFrame:
-    """Add the ``rating`` of the player and the ``opponent_rating``, or ``initial`` for someone who has none yet."""
-    rated = salted_join(meetings, ratings.select("player", "rating"), ["player"], ["opponent"], "left")
-    opponents = ratings.select(F.col("player").alias("opponent"), F.col("rating").alias("opponent_rating"))
-    rated = salted_join(rated, opponents, ["opponent"], ["player"], "left")
-    return rated.fillna(initial, ["rating", "opponent_rating"])
+def _dominant_names(meetings: DataFrame, period: Column) -> dict[str, dict[str, int]]:
+    """Per ``period``, the number of salts of each name that needs several.
+
+    Such a name fills a fixed share of a shuffle partition, so the partitions and the calendar bound what is collected.
+    """
+    partitions = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both_names = F.array("player", "opponent").cast("array<string>")
+    names = meetings.select(period.alias("period"), F.explode(both_names).alias("name"))
+    per_salt = F.greatest(F.count("*") * SALT_SHARE / partitions, F.lit(MIN_ROWS_PER_SALT)).alias("rows_per_salt")
+    sizes = names.groupBy("period", "name").count().join(F.broadcast(names.groupBy("period").agg(per_salt)), "period")
+    salts = sizes.select("period", "name", F.ceil(F.col("count") / F.col("rows_per_salt")).alias("salts"))
+    found = {}
+    for row in salts.where(F.col("name").isNotNull() & (F.col("salts") > 1)).collect():
+        found.setdefault(row.period, {})[row.name] = row.salts
+    return found
+
+
+def with_ratings(
+    meetings: DataFrame, ratings: DataFrame, initial: float, salts: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Add the ``rating`` of the player and the ``opponent_rating``, or ``initial`` for someone who has none yet.
+
+    Only dominant names are salted, so a meeting moves at most once per side. Their ``salts`` are counted if not given.
+    """
+    if salts is None:
+        salts = _dominant_names(meetings, F.lit("all")).get("all", {})
+
+    def salts_of(name: str) -> Column:
+        by_name = F.from_json(F.lit(json.dumps(dict(salts))), "map<string, bigint>")
+        return F.coalesce(F.try_element_at(by_name, F.col(name).cast("string")), F.lit(1))
+
+    for side, other, column in [("opponent", "player", "opponent_rating"), ("player", "opponent", "rating")]:
+        lookup = ratings.select("player", "rating").toDF(side, column)
+        if salts:
+            lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts_of(side) - 1)))
+            meetings = meetings.withColumn("salt", F.pmod(F.xxhash64(other), salts_of(side)))
+        meetings = meetings.join(lookup, [side, "salt"] if salts else [side], "left").drop("salt")
+    return meetings.fillna(initial, ["rating", "opponent_rating"])
 
 
 def store_bucketed(meetings: DataFrame, path: str) -> DataFrame:
@@ -137,6 +172,7 @@ def monthly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     meetings.hint("rebalance", "month").write.partitionBy("month").parquet(f"{work_dir}/meetings")
     meetings = spark.read.schema(meetings.schema).parquet(f"{work_dir}/meetings")
     months = sorted(row.month for row in meetings.select("month").distinct().collect())
+    salts = _dominant_names(meetings, F.col("month"))
 
     games, wins, rating = F.sum("games"), F.sum("wins"), F.col("rating")
     expected_wins = F.sum(F.col("games") / (1 + F.pow(10.0, (F.col("opponent_rating") - rating) / 400)))
@@ -158,7 +194,7 @@ def monthly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
             standings.write.parquet(*recent_paths)
             standings = spark.read.parquet(*recent_paths)
         ratings = standings.withColumnRenamed("rating_after", "rating")
-        rated = with_ratings(meetings.where(F.col("month") == month), ratings, INITIAL_ELO)
+        rated = with_ratings(meetings.where(F.col("month") == month), ratings, INITIAL_ELO, salts.get(month, {}))
         results = rated.groupBy("player", "rating").agg(*month_result).withColumnRenamed("rating", "rating_before")
         result_paths.append(f"{work_dir}/results-{month}")
         recent_paths.append(result_paths[-1])
