@@ -1,10 +1,13 @@
 """The work that fitting and scoring do per row, and that saving it leaves the forecasts as they are."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from matchform.models import outcome
 from matchform.operators.training_set import MODEL_INPUTS
+from matchform.sources.scratch import ensure_checkpoint_dir
 
 TINY = outcome.BoostingSettings(trees=2)
 
@@ -47,3 +50,17 @@ def test_scoring_builds_its_vectors_from_arrays_and_equals_the_stored_pipeline(r
 def test_a_missing_input_is_not_scored(rows, model, value, message):
     with pytest.raises(Exception, match=message):
         outcome.with_predictions(rows.withColumn("age_diff", F.lit(value).cast("double")), model).collect()
+
+
+def test_a_fit_reads_its_inputs_once_and_leaves_no_files(spark, rows):
+    reads, scratch = spark.sparkContext.accumulator(0), Path(ensure_checkpoint_dir(spark))
+    before = set(scratch.rglob("part-*"))
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    outcome.fit_model(rows.withColumn("age_diff", counted("age_diff")), TINY)
+    assert reads.value == rows.count()
+    assert set(scratch.rglob("part-*")) <= before
