@@ -4,6 +4,7 @@ from pathlib import Path
 
 from matchform.operators import training_set
 from matchform.sources.scratch import ensure_checkpoint_dir
+from tests.tables import assert_same_rows, defined_rows
 
 
 def test_the_feature_csv_is_compressed_and_only_the_result_stays(spark, messy_dir, tmp_path, monkeypatch):
@@ -20,3 +21,20 @@ def test_the_feature_csv_is_compressed_and_only_the_result_stays(spark, messy_di
     assert while_pairing and all(file.name.endswith(".csv.gz") for file in while_pairing)
     assert len({file.parent for file in set(scratch.rglob("part-*")) - before}) == 1
     assert len(rows.collect()) > 0
+
+
+def test_all_feature_rows_reach_the_pairing_through_one_shuffle(spark, messy_dir, tmp_path, monkeypatch):
+    build, pair, plans, read_back = training_set.feature_table, training_set.to_training_set, [], []
+
+    def watched(*arguments, **options):
+        features = build(*arguments, **options)
+        plans.append(features._jdf.queryExecution().executedPlan().toString())
+        return features
+
+    monkeypatch.setattr(training_set, "feature_table", watched)
+    monkeypatch.setattr(training_set, "to_training_set", lambda rows: read_back.append(rows.toArrow()) or pair(rows))
+    training_set.build_training_set(spark, messy_dir, output_dir=str(tmp_path))
+
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    expected = defined_rows("build_player_features", messy_dir)
+    assert_same_rows(read_back[0].select(expected.column_names), expected)
