@@ -1,5 +1,6 @@
 """The work that fitting and scoring do per row, and that saving it leaves the forecasts as they are."""
 
+import threading
 from pathlib import Path
 
 import pytest
@@ -64,3 +65,12 @@ def test_a_fit_reads_its_inputs_once_and_leaves_no_files(spark, rows):
     outcome.fit_model(rows.withColumn("age_diff", counted("age_diff")), TINY)
     assert reads.value == rows.count()
     assert set(scratch.rglob("part-*")) <= before
+
+
+@pytest.mark.parametrize(("job", "fits"), [(outcome.walk_forward_backtest, 3)])
+def test_fits_that_would_not_share_the_memory_take_turns(spark, run_dir, model, monkeypatch, job, fits):
+    threads = []
+    monkeypatch.setattr(outcome, "CACHED_ROWS_PER_CORE", 1, raising=False)
+    monkeypatch.setattr(outcome, "fit_model", lambda rows, settings: threads.append(threading.get_ident()) or model)
+    assert len(job(spark, run_dir, TINY, run_dir).collect()) == len(threads) == fits
+    assert len(set(threads)) == 1
