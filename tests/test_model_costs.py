@@ -67,7 +67,10 @@ def test_a_fit_reads_its_inputs_once_and_leaves_no_files(spark, rows):
     assert set(scratch.rglob("part-*")) <= before
 
 
-@pytest.mark.parametrize(("job", "fits"), [(outcome.walk_forward_backtest, 3)])
+@pytest.mark.parametrize(
+    ("job", "fits"),
+    [(outcome.walk_forward_backtest, 3), (outcome.tune_model_settings, 4), (outcome.feature_group_ablation, 4)],
+)
 def test_fits_that_would_not_share_the_memory_take_turns(spark, run_dir, model, monkeypatch, job, fits):
     threads = []
     monkeypatch.setattr(outcome, "CACHED_ROWS_PER_CORE", 1, raising=False)
