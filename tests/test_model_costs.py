@@ -77,3 +77,11 @@ def test_fits_that_would_not_share_the_memory_take_turns(spark, run_dir, model,
     monkeypatch.setattr(outcome, "fit_model", lambda rows, settings: threads.append(threading.get_ident()) or model)
     assert len(job(spark, run_dir, TINY, run_dir).collect()) == len(threads) == fits
     assert len(set(threads)) == 1
+
+
+def test_scoring_fixtures_keeps_no_text_beside_the_features(spark, messy_dir, tmp_path, monkeypatch):
+    checkpoint, kept = outcome.checkpointed, []
+    monkeypatch.setattr(outcome, "checkpointed", lambda rows: kept.append(dict(rows.dtypes)) or checkpoint(rows))
+    assert outcome.score_scheduled_matches(spark, messy_dir, str(tmp_path), TINY).collect()
+    (features,) = [types for types in kept if "h2h_wins" in types]
+    assert "string" not in features.values()
