@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators.matches import clean, to_timeline
-from matchform.operators.skew import salted_join
+from matchform.operators.skew import counted_join
 from matchform.sources.match_log import parse_matches
-from matchform.sources.scratch import new_scratch_dir
+from matchform.sources.scratch import new_scratch_dir, stored
 
 MAX_STEPS = 1_000
 
@@ -84,17 +84,38 @@ def with_ratings(
     return meetings.fillna(initial, ["rating", "opponent_rating"])
 
 
+def _numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every ``name`` with its ``number``, and the meetings from both sides with those numbers for the names.
+
+    ``pairs`` is a stored table that holds each meeting from one side only.
+    """
+    counted = pairs.select(F.explode(F.array("player", "opponent")).alias("name")).groupBy("name").count()
+    names = stored(counted.withColumn("number", F.monotonically_increasing_id()), "player-numbers")
+    for side in ["player", "opponent"]:
+        joined = counted_join(pairs, names.withColumnRenamed("name", side), [side], F.col("count"))
+        pairs = stored(joined.withColumn(side, F.col("number")).select(pairs.columns), "numbered-meetings")
+    mirrored = pairs.withColumns(
+        {"player": F.col("opponent"), "opponent": F.col("player"), "wins": F.col("games") - F.col("wins")}
+    )
+    return names.drop("count"), pairs.unionByName(mirrored)
+
+
 def store_bucketed(meetings: DataFrame, path: str) -> DataFrame:
     """Salt both names of every meeting, and store the meetings in sorted buckets of opponent and salt.
 
     A player's number of ``salts`` follows the number of opponents: most have one, and a placeholder name has many.
+    Each name with several fills a fixed share of a bucket, so the buckets bound what is broadcast.
     """
     spark = meetings.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows_per_salt = max(math.ceil(SALT_SHARE * meetings.count() / buckets), 1)
     salts = meetings.groupBy("player").agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    salted = salted_join(meetings, salts, ["player"], ["opponent"])
-    salted = salted_join(salted, salts.toDF("opponent", "opponent_salts"), ["opponent"], ["player"])
+    several = stored(salts.where(F.col("salts") > 1), "player-salts")
+    salted = (
+        meetings.join(F.broadcast(several), "player", "left")
+        .join(F.broadcast(several.toDF("opponent", "opponent_salts")), "opponent", "left")
+        .fillna(1, ["salts", "opponent_salts"])
+    )
 
     table = f"meetings_{uuid.uuid4().hex}"
     (
@@ -118,9 +139,9 @@ def with_next_ratings(bucketed: DataFrame, players: DataFrame) -> DataFrame:
     The opponent's rating comes to the stored bucket, so a meeting moves only once, to its player.
     """
     salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    own = players.select("player", salt.alias("player_salt"), F.col("next_rating").alias("rating"))
-    opposing = own.toDF("opponent", "opponent_salt", "opponent_rating")
-    return bucketed.join(opposing, ["opponent", "opponent_salt"]).join(own, ["player", "player_salt"])
+    own = players.select("player", "salts", salt.alias("player_salt"), F.col("next_rating").alias("rating"))
+    opposing = own.drop("salts").toDF("opponent", "opponent_salt", "opponent_rating")
+    return bucketed.drop("salts").join(opposing, ["opponent", "opponent_salt"]).join(own, ["player", "player_salt"])
 
 
 def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float = 0.004) -> DataFrame:
@@ -129,11 +150,13 @@ def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float
     Everyone is given one imagined win and one imagined loss against a rating of 0, which keeps ratings finite.
     The fit ends when every player's expected wins are within ``tolerance`` per game of their actual wins. The
     update is that of Newman, "Efficient computation of rankings from pairwise comparisons" (2023).
+
+    Every step moves all meetings, so the players go by number until the end.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     work_dir = new_scratch_dir(spark, "strength-ratings")
-    _meetings(log).write.parquet(f"{work_dir}/meetings")
-    meetings = store_bucketed(spark.read.parquet(f"{work_dir}/meetings"), f"{work_dir}/buckets")
+    names, numbered = _numbered(stored(_meetings(log).where(F.col("player") < F.col("opponent")), "meetings"))
+    meetings = store_bucketed(numbered, f"{work_dir}/buckets")
 
     games, wins, rating = F.col("games"), F.col("wins"), F.col("rating")
     chance = 1 / (1 + F.exp(F.col("opponent_rating") - rating))
@@ -153,7 +176,8 @@ def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float
         step.write.parquet(f"{work_dir}/step-{number}")
         players = spark.read.schema(step.schema).parquet(f"{work_dir}/step-{number}")
         if players.where(unsettled).isEmpty():
-            return players.select("player", "games", "wins", "rating", "expected_wins")
+            named = players.join(names.withColumnRenamed("number", "player"), "player")
+            return named.select(F.col("name").alias("player"), "games", "wins", "rating", "expected_wins")
 
         rated = with_next_ratings(meetings, players)
     raise RuntimeError(f"The ratings did not settle in {MAX_STEPS} steps")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from matchform.models.ratings import with_ratings
+from matchform.models.ratings import player_strength_ratings, with_next_ratings, with_ratings
+from tests.tables import numbered, record, write_tables
 
 
 def test_meetings_are_read_once_when_ratings_are_too_large_to_broadcast(spark, tmp_path):
@@ -15,3 +16,18 @@ def test_meetings_are_read_once_when_ratings_are_too_large_to_broadcast(spark, t
 
     assert rated._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
     assert sorted((row.rating, row.opponent_rating) for row in rated.collect()) == [(n, 499 - n) for n in range(500)]
+
+
+def test_the_steps_of_the_strength_ratings_move_no_names(spark, tmp_path, monkeypatch):
+    moved = set()
+
+    def watched(bucketed, players):
+        moved.update(kind for _, kind in bucketed.dtypes + players.dtypes)
+        return with_next_ratings(bucketed, players)
+
+    monkeypatch.setattr("matchform.models.ratings.with_next_ratings", watched)
+    log = numbered([record(0, "A", "B")] * 2 + [record(0, "B", "A"), record(0, "C", "B")])
+    rows = player_strength_ratings(spark, write_tables(tmp_path, match_log=log)).collect()
+
+    assert moved and "string" not in moved
+    assert sorted(row[:3] for row in rows) == [("A", 3, 2), ("B", 4, 1), ("C", 1, 1)]
