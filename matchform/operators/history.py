@@ -52,14 +52,19 @@ def with_history(timeline: DataFrame, steps: Sequence[Callable[[DataFrame], Data
     even_share = F.least(total.scalar() / usual_partitions, F.lit(task_rows))
     long_sizes = sizes.where(F.col("count") > F.greatest(even_share, F.lit(long_history_rows)))
     found = long_sizes.agg(total.scalar(), F.collect_list(F.struct("player", "count"))).first()
-    partitions, long_histories = max(usual_partitions, math.ceil((found[0] or 0) / task_rows)), dict(found[1])
+    tasks, long_histories = math.ceil((found[0] or 0) / task_rows), dict(found[1])
+    partitions = max(usual_partitions, tasks)
 
     player, names = F.col("player"), [name for name in long_histories if name is not None]
     is_long = F.when(player.isNull(), None in long_histories).otherwise(player.isin(names))
     ordinary = timeline.where(~is_long)
-    # Without a number, adaptive execution is free to merge the partitions of a small timeline.
-    is_large = partitions > usual_partitions
-    ordinary = ordinary.repartition(partitions, "player") if is_large else ordinary.repartition("player")
+    # Without a number, adaptive execution merges partitions by their compressed size, to far more rows than a task
+    # should sort. So only a timeline that one task could hold is left to it. Any other gets whole waves of tasks.
+    if tasks > 1:
+        wave = min(usual_partitions, spark.sparkContext.defaultParallelism)
+        ordinary = ordinary.repartition(math.ceil(tasks / wave) * wave, "player")
+    else:
+        ordinary = ordinary.repartition("player")
     for step in steps:
         ordinary = step(ordinary)
     if not long_histories:

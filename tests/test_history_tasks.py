@@ -22,3 +22,21 @@ def test_a_larger_timeline_gets_more_tasks_and_not_larger_ones(spark):
 
     assert sorted((row.match_id, row.earlier) for row in rows) == [(row, row // 2_000) for row in range(6_000)]
     assert max(Counter(row.task for row in rows).values()) < 400
+
+
+def test_many_shuffle_partitions_are_not_merged_into_larger_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.matchform.historyRowsPerTask", "200")
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    timeline = session.range(6_000).select(
+        (F.col("id") % 2_000).cast("string").alias("player"),
+        F.col("id").alias("day_number"),
+        F.lit(4).alias("round_order"),
+        F.col("id").alias("match_id"),
+        F.lit(1).alias("match_won"),
+    )
+    counted = with_history(timeline, [lambda rows: with_earlier(rows, total={"earlier": F.lit(1)})])
+    rows = counted.withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted((row.match_id, row.earlier) for row in rows) == [(row, row // 2_000) for row in range(6_000)]
+    assert max(Counter(row.task for row in rows).values()) < 400
