@@ -292,7 +292,8 @@ def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline of the whole match log with all 22 features, without storing it."""
     hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
     matches = with_weather_flags(clean(enriched_log(spark, data_dir, hosts))).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
-    return with_features(to_timeline(checkpointed(matches), VENUE_COLUMNS)).select(*FEATURE_TABLE_COLUMNS)
+    matches = checkpointed(matches.drop("tourney_name", "indoor"))
+    return with_features(to_timeline(matches, VENUE_COLUMNS)).select(*FEATURE_TABLE_COLUMNS)
 
 
 def to_fixture_timeline(fixtures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

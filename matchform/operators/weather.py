@@ -122,13 +122,15 @@ def with_weather(
     one city and day apart. The rows are read three times, so a large table is best reduced by ``tournament_days``.
     """
     require_columns(weather, ["target_city", "weather_date", *MEASURES], "the city weather")
-    match_days = matches.select("target_city", F.col("estimated_match_date").alias("weather_date"))
+    match_days = matches.select("target_city", F.col("estimated_match_date").alias("weather_date")).distinct()
     same_month = Window.partitionBy("target_city", "weather_month")
+    # One shuffle by city and month, whose days the calendar bounds, serves both the days and the monthly means.
     days = (
         weather.unionByName(match_days.withColumn("has_matches", F.lit(True)), allowMissingColumns=True)
-        .groupBy("target_city", "weather_date")
-        .agg(*[F.max(name).alias(name) for name in [*MEASURES, "has_matches"]])
         .withColumn("weather_month", F.month("weather_date"))
+        .repartition("target_city", "weather_month")
+        .groupBy("target_city", "weather_month", "weather_date")
+        .agg(*[F.max(name).alias(name) for name in [*MEASURES, "has_matches"]])
         .withColumns({f"{name}_fallback": F.avg(name).over(same_month) for name in MEASURES})
     )
     # Rounding to ten places first undoes binary error: the mean of 20.2 and 20.9 is 20.55, not 20.5499...

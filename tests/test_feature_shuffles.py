@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from matchform.operators import features
+from matchform.operators import features, weather
 from tests.tables import assert_same_rows, defined_rows
 
 
@@ -20,3 +20,15 @@ def test_the_log_is_enriched_once_and_sorted_in_bounded_ranges(spark, messy_dir,
     assert sources and not any("match_log" in source for source in sources)
     assert max(size for _, size in table.groupBy(F.col("_metadata.file_path")).count().collect()) == 100
     assert_same_rows(table.toArrow(), defined_rows("build_player_features", messy_dir))
+
+
+def test_the_weather_is_shuffled_once_for_its_days_and_monthly_means(spark, tmp_path):
+    city, day = F.lit("Alba").alias("target_city"), F.date_from_unix_date(F.col("id").cast("int"))
+    measures = [F.col("id").cast("double").alias(name) for name in weather.MEASURES]
+    spark.range(3).select(city, day.alias("weather_date"), *measures).write.parquet(f"{tmp_path}/weather")
+    played = spark.range(4).select("id", city, day.alias("estimated_match_date"), F.lit("O").alias("indoor"))
+    rows = weather.with_weather(played, spark.read.parquet(f"{tmp_path}/weather"), spread_by="id")
+
+    above_scan, _ = rows._jdf.queryExecution().executedPlan().toString().split("FileScan")
+    assert above_scan.partition("Window")[2].count("Exchange") == 1
+    assert sorted(rows.select("id", "max_temp").collect()) == [(0, 0.0), (1, 1.0), (2, 2.0), (3, 1.0)]
