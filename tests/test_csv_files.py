@@ -138,3 +138,10 @@ def test_a_feature_file_without_records_gives_no_pairs(spark, tmp_path):
     (tmp_path / "features.csv").write_text(written([[*NAME_PAIRING_COLUMNS, *MODEL_FEATURES]]))
     assert pair_feature_file(spark, str(tmp_path / "features.csv"), str(tmp_path / "out")).collect() == []
     assert spark.read.parquet(f"{tmp_path}/out/pairing_report").collect() == [(0, 0)]
+
+
+def test_a_filter_on_one_column_does_not_loop_over_the_other_fields(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b,c\n1,2,3\n4,,6\n7\n")
+    rows = read_csv_columns(spark, str(tmp_path), ["c", "b", "a"]).where(F.col("a") > "1").select("a", "b", "c")
+    assert "transform(positions" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(rows.collect()) == [("4", None, "6"), ("7", None, None)]
