@@ -41,7 +41,7 @@ def model(rows):
 
 
 def test_scoring_builds_its_vectors_from_arrays_and_equals_the_stored_pipeline(rows, model):
-    scored = outcome.with_predictions(rows, model)
+    scored = outcome.with_predictions(outcome.with_input_vector(rows, model), model)
     assert "struct(" not in scored._jdf.queryExecution().optimizedPlan().toString()
     expected = {row.match_id: row.probability[1] for row in model.transform(rows).collect()}
     assert {row.match_id: row.p1_win_probability for row in scored.collect()} == expected
@@ -49,8 +49,10 @@ def test_scoring_builds_its_vectors_from_arrays_and_equals_the_stored_pipeline(r
 
 @pytest.mark.parametrize(("value", "message"), [(float("nan"), "NaN"), (None, "(?i)null")])
 def test_a_missing_input_is_not_scored(rows, model, value, message):
-    with pytest.raises(Exception, match=message):
-        outcome.with_predictions(rows.withColumn("age_diff", F.lit(value).cast("double")), model).collect()
+    damaged = rows.withColumn("age_diff", F.lit(value).cast("double"))
+    for given in [damaged, outcome.with_input_vector(damaged, model)]:
+        with pytest.raises(Exception, match=message):
+            outcome.with_predictions(given, model).collect()
 
 
 def test_a_fit_reads_its_inputs_once_and_leaves_no_files(spark, rows):
