@@ -2,8 +2,8 @@
 
 Both methods iterate over one row per player and opponent, however often the two met. The ratings stay a
 distributed table: a step joins them to those rows and sums up per player. Every step is written to the shared
-checkpoint folder. That cuts the lineage, survives lost executors, and shows Spark the true size of the ratings,
-which are broadcast while they are small and otherwise joined with salts, so that a placeholder name is spread out.
+checkpoint folder. That cuts the lineage, survives lost executors, and shows Spark the true size of the ratings.
+They are joined with salts, so that a placeholder name is spread out.
 """
 
 import json
@@ -28,6 +28,11 @@ STEP_SHARE = 0.85
 SALT_SHARE = 0.125
 MIN_ROWS_PER_SALT = 100
 
+# A task of the strength ratings holds the ratings of two blocks of players. Each further block costs two more copies
+# of every rating in every step, so there are only as many as it takes to fill the cores and to bound that memory.
+MIN_BLOCKS = 4
+MAX_PLAYERS_PER_BLOCK = 1_500_000
+
 INITIAL_ELO = 1500.0
 ELO_PER_GAME = 32.0
 ELO_PER_MONTH = 700.0
@@ -100,34 +105,60 @@ def _numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return names.drop("count"), pairs.unionByName(mirrored)
 
 
+def _block(name: str, salt: Column, blocks: int) -> Column:
+    """The row or column of the grid that a name has with this salt."""
+    return F.pmod(F.hash(name).cast("long") + salt, F.lit(blocks)).cast("int")
+
+
+def _joining_in_buckets(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which a join leaves a table in its buckets even if it has further keys than those."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return session
+
+
 def store_bucketed(meetings: DataFrame, path: str) -> DataFrame:
-    """Salt both names of every meeting, and store the meetings in sorted buckets of opponent and salt.
+    """Deal the names into blocks, and store the meetings in a grid, with a bucket for the ``cell`` of each two blocks.
 
-    A player's number of ``salts`` follows the number of opponents: most have one, and a placeholder name has many.
-    Each name with several fills a fixed share of a bucket, so the buckets bound what is broadcast.
+    A player lies in as many blocks as they have ``salts``, which follow the number of opponents: most have one, and
+    a placeholder name has all. Each name with several fills a fixed share of a cell, so the cells bound what is
+    broadcast.
     """
     spark = meetings.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = max(math.ceil(SALT_SHARE * meetings.count() / buckets), 1)
-    salts = meetings.groupBy("player").agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    several = stored(salts.where(F.col("salts") > 1), "player-salts")
+    opponents = stored(meetings.groupBy("player").count(), "opponent-counts")
+    players, total = opponents.agg(F.count("*"), F.sum("count")).first()
+    cores = spark.sparkContext.defaultParallelism
+    blocks = max(MIN_BLOCKS, math.ceil(math.sqrt(cores)), math.ceil(players / MAX_PLAYERS_PER_BLOCK))
+    buckets = blocks * blocks
+
+    rows_per_salt = max(math.ceil(SALT_SHARE * (total or 0) / buckets), 1)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(blocks))
+    several = opponents.select("player", salts.alias("salts")).where(F.col("salts") > 1)
     salted = (
         meetings.join(F.broadcast(several), "player", "left")
         .join(F.broadcast(several.toDF("opponent", "opponent_salts")), "opponent", "left")
         .fillna(1, ["salts", "opponent_salts"])
     )
+    row = _block("player", F.pmod(F.xxhash64("opponent"), "salts"), blocks)
+    column = _block("opponent", F.pmod(F.xxhash64("player"), "opponent_salts"), blocks)
+
+    # Buckets go by hash, so the cells are labelled with numbers that fall into different ones.
+    candidates = spark.range(64 * buckets).groupBy(F.pmod(F.hash("id"), F.lit(buckets)))
+    labels = sorted(label for _, label in candidates.min("id").collect())
+    cell = F.get(F.lit(labels), row * blocks + column).cast("long")
 
     table = f"meetings_{uuid.uuid4().hex}"
     (
-        salted.withColumn("player_salt", F.pmod(F.xxhash64("opponent"), "salts"))
-        .withColumn("opponent_salt", F.pmod(F.xxhash64("player"), "opponent_salts"))
-        .drop("opponent_salts")
-        .repartition(buckets, "opponent", "opponent_salt")
-        .write.bucketBy(buckets, "opponent", "opponent_salt")
-        .sortBy("opponent", "opponent_salt")
+        salted.select(*meetings.columns, "salts", cell.alias("cell", metadata={"labels": labels}))
+        .repartition(buckets, "cell")
+        .write.bucketBy(buckets, "cell")
         .saveAsTable(table, format="parquet", path=path)
     )
-    bucketed = spark.table(table)
+    bucketed = _joining_in_buckets(spark).table(table)
     # Only the catalog entry goes. The files stay, and the DataFrame still knows their buckets.
     spark.sql(f"DROP TABLE {table}")
     return bucketed
@@ -136,12 +167,21 @@ def store_bucketed(meetings: DataFrame, path: str) -> DataFrame:
 def with_next_ratings(bucketed: DataFrame, players: DataFrame) -> DataFrame:
     """Give the meetings of ``store_bucketed`` each side's ``next_rating``, as ``rating`` and ``opponent_rating``.
 
-    The opponent's rating comes to the stored bucket, so a meeting moves only once, to its player.
+    No meeting moves. A rating goes to the cells of its player's row and column, however many opponents there are.
     """
-    salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    own = players.select("player", "salts", salt.alias("player_salt"), F.col("next_rating").alias("rating"))
-    opposing = own.drop("salts").toDF("opponent", "opponent_salt", "opponent_rating")
-    return bucketed.drop("salts").join(opposing, ["opponent", "opponent_salt"]).join(own, ["player", "player_salt"])
+    labels = bucketed.schema["cell"].metadata["labels"]
+    blocks = math.isqrt(len(labels))
+    salted = players.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    copies = salted.withColumn("other", F.explode(F.lit(list(range(blocks)))))
+    block, other = _block("player", F.col("salt"), blocks), F.col("other")
+
+    def sent_to(row: Column, column: Column, side: str, name: str) -> DataFrame:
+        cell = F.get(F.lit(labels), row * blocks + column).cast("long")
+        ratings = copies.select(cell, "player", "next_rating").toDF("cell", side, name)
+        return ratings.repartition(len(labels), "cell").hint("shuffle_hash")
+
+    own, opposing = sent_to(block, other, "player", "rating"), sent_to(other, block, "opponent", "opponent_rating")
+    return bucketed.join(opposing, ["cell", "opponent"]).join(own, ["cell", "player"])
 
 
 def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float = 0.004) -> DataFrame:
@@ -151,7 +191,7 @@ def player_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float
     The fit ends when every player's expected wins are within ``tolerance`` per game of their actual wins. The
     update is that of Newman, "Efficient computation of rankings from pairwise comparisons" (2023).
 
-    Every step moves all meetings, so the players go by number until the end.
+    Every step reads all meetings, so the players go by number until the end.
     """
     log = spark.read.parquet(f"{data_dir}/match_log.parquet")
     work_dir = new_scratch_dir(spark, "strength-ratings")

@@ -123,7 +123,7 @@ def test_a_rating_step_reads_the_meetings_once_and_joins_them_in_their_buckets(s
     rated = with_next_ratings(bucketed, players.checkpoint())
 
     above_scan, _ = rated._jdf.queryExecution().executedPlan().toString().split("FileScan")
-    assert above_scan.count("Exchange") == 1
+    assert above_scan.count("Exchange") == 0
     rows = spread_rows(rated).to_pylist()
     assert len(rows) == 2 * 1_999
     assert all((row["rating"], row["opponent_rating"]) == (row["player"], row["opponent"]) for row in rows)

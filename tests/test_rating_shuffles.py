@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from matchform.models.ratings import player_strength_ratings, with_next_ratings, with_ratings
+from matchform.models.ratings import player_strength_ratings, store_bucketed, with_next_ratings, with_ratings
 from tests.tables import numbered, record, write_tables
 
 
@@ -31,3 +31,17 @@ def test_the_steps_of_the_strength_ratings_move_no_names(spark, tmp_path, monkey
 
     assert moved and "string" not in moved
     assert sorted(row[:3] for row in rows) == [("A", 3, 2), ("B", 4, 1), ("C", 1, 1)]
+
+
+def test_a_step_rates_the_meetings_in_the_tasks_that_read_them(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    everyone = session.range(40 * 40).select((F.col("id") % 40).alias("player"), F.expr("id div 40").alias("opponent"))
+    bucketed = store_bucketed(everyone, f"{tmp_path}/buckets")
+    players = bucketed.select("player", "salts", F.col("player").cast("double").alias("next_rating")).distinct()
+    rated = with_next_ratings(bucketed.withColumn("file", F.col("_metadata.file_name")), players.checkpoint())
+    rows = rated.withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted((row.rating, row.opponent_rating) for row in rows) == [divmod(n, 40) for n in range(40 * 40)]
+    assert len({(row.file, row.task) for row in rows}) == len({row.task for row in rows}) >= 16
+    assert session.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
