@@ -288,11 +288,19 @@ def with_features(timeline: DataFrame) -> DataFrame:
     return with_history(add_home_ground(timeline), [*RESULT_STEPS, add_weather_form])
 
 
-def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timeline of the whole match log with all 22 features, without storing it."""
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
-    matches = with_weather_flags(clean(enriched_log(spark, data_dir, hosts))).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
-    matches = checkpointed(matches.drop("tourney_name", "indoor"))
+def venue_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned matches of the whole log with their ``VENUE_COLUMNS``, checkpointed."""
+    hosts = spark.read.parquet(f"{source_dir}/host_countries.parquet")
+    matches = with_weather_flags(clean(enriched_log(spark, source_dir, hosts))).select(*CLEAN_COLUMNS, *VENUE_COLUMNS)
+    return checkpointed(matches.drop("tourney_name", "indoor"))
+
+
+def player_features(spark: SparkSession, data_dir: str, matches: DataFrame | None = None) -> DataFrame:
+    """The timeline of the whole match log with all 22 features, without storing it.
+
+    A caller that has the log's ``venue_matches`` may pass them.
+    """
+    matches = venue_matches(spark, data_dir) if matches is None else matches
     return with_features(to_timeline(matches, VENUE_COLUMNS)).select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -19,6 +19,7 @@ from matchform.operators.features import (
     STORED_FEATURE_SCHEMA,
     feature_table,
     player_features,
+    venue_matches,
 )
 from matchform.operators.history import with_history
 from matchform.operators.matches import FINAL, FIRST_MAIN_DRAW_ROUND, MATCH_ORDER, UNRANKED, clean, to_timeline
@@ -232,12 +233,12 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     return checked.select(*[F.col(name).cast(data_type) for name, data_type in STORED_FEATURE_COLUMNS.items()])
 
 
-def _scratch_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scratch_feature_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table of the whole log, as read back from a compressed CSV. Nothing else stays on disk."""
     path = new_scratch_dir(spark, "player-features")
-    hosts = spark.read.parquet(f"{data_dir}/host_countries.parquet")
+    hosts = spark.read.parquet(f"{source_dir}/host_countries.parquet")
     with scratch_scope(spark), freeing_shuffles(spark):
-        features = feature_table(enriched_log(spark, data_dir, hosts), in_playing_order=False)
+        features = feature_table(enriched_log(spark, source_dir, hosts), in_playing_order=False)
         features.write.options(**SCRATCH_CSV_OPTIONS).csv(path)
     # These files are small enough for one task each.
     return spark.read.schema(STORED_FEATURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
@@ -366,8 +367,15 @@ def unranked_default_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model feature in the training and the test matches, to spot constant, drifting or too telling ones."""
-    pairs = with_split(match_pairs(spark, data_dir))
+    """Each model feature in the training and the test matches, to spot constant, drifting or too telling ones.
+
+    The split is made on pairs without features, so the edges are summed up as they come and never sorted or stored.
+    """
+    matches, place = venue_matches(spark, data_dir), F.struct(*MATCH_ORDER)
+    split = with_split(pair_sides(to_timeline(matches), names=[]).select(*MATCH_ORDER))
+    first_test = split.where(F.col("split") == "test").agg(F.min(place)).scalar()
+    pairs = pair_sides(player_features(spark, data_dir, matches))
+    pairs = pairs.withColumn("split", F.when(place < first_test, "train").otherwise("test"))
     edges = [F.col(f"{name}_edge").alias(name) for name in MODEL_FEATURES]
     edge, tolerance = F.col("edge"), 1e-12
     return (
