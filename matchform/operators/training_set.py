@@ -395,14 +395,16 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the gap between the two players in each model feature, within 0.1% of the true rank."""
     percentiles = [10, 25, 50, 75, 90, 99]
-    gaps = [F.abs(f"{name}_edge").alias(name) for name in MODEL_FEATURES]
-    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy=1_000)
+    shares = [percentile / 100 for percentile in percentiles]
+    estimates = [
+        F.percentile_approx(F.abs(f"{name}_edge"), shares, accuracy=1_000).alias(name) for name in MODEL_FEATURES
+    ]
     return (
         match_pairs(spark, data_dir)
-        .unpivot([], gaps, "feature", "value")
-        .groupBy("feature")
-        .agg(F.count("*").alias("pairs"), F.map_from_arrays(F.lit(percentiles), estimates).alias("estimates"))
-        .select("*", F.explode("estimates").alias("percentile", "gap"))
+        .agg(F.count("*").alias("pairs"), *estimates)
+        .where(F.col("pairs") > 0)
+        .unpivot("pairs", MODEL_FEATURES, "feature", "estimates")
+        .select("*", F.explode(F.map_from_arrays(F.lit(percentiles), "estimates")).alias("percentile", "gap"))
         .select("feature", "percentile", "pairs", "gap")
     )
 
